@@ -1,5 +1,7 @@
 """Judging the tip and mileage lines, and the valuations of outside models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,15 +16,25 @@ from plumbline.operators.evaluation import (
     with_measures,
 )
 from plumbline.operators.grouping import top_per_group
+from plumbline.operators.missing import complete_rows
 from plumbline.operators.regression import fit_lines
 from plumbline.operators.relational import stack_tables
-from plumbline.plans.inputs import PARCEL, POSTAL_AREA, ROLL, scored_valuations
+from plumbline.plans.inputs import PARCEL, POSTAL_AREA, ROLL
 from plumbline.sources.store import Store
 from plumbline.sources.tables import read_table, small_table
 
 MODEL = "model_name"
 
 
+def _scored_valuations(spark: SparkSession, data_dir: str, also: Sequence[str] = ()) -> DataFrame:
+    """Each valuation with an estimate and an actual value, once however often it was delivered.
+
+    Deliveries of one valuation are equal in all columns, so only the needed ones are shuffled.
+    """
+    scored = complete_rows(read_table(spark, data_dir, "valuations"), ["tax_value", "estimate"])
+    return scored.select("valuation_id", MODEL, "tax_value", "estimate", *also).distinct()
+
+
 def tip_metrics_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -68,7 +80,7 @@ def fit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valuation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every error and fit measure for each outside model."""
-    errors = regression_errors(scored_valuations(spark, data_dir), "tax_value", "estimate", MODEL)
+    errors = regression_errors(_scored_valuations(spark, data_dir), "tax_value", "estimate", MODEL)
     return errors.select(
         *[MODEL, "n", "sse", "mse", "rmse", "ess", "tss"],
         *["r2_explained", "r2_standard", "explained_variance"],
@@ -77,7 +89,7 @@ def valuation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valuation_baseline_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each outside model beats predicting the mean of the rows that it scored."""
-    errors = regression_errors(scored_valuations(spark, data_dir), "tax_value", "estimate", MODEL)
+    errors = regression_errors(_scored_valuations(spark, data_dir), "tax_value", "estimate", MODEL)
     return errors.select(
         MODEL, "n", "rmse", "baseline_sse", "baseline_mse", "baseline_rmse", "verdict", "is_better"
     )
@@ -85,7 +97,7 @@ def valuation_baseline_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valuation_metric_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each outside model, in twelve metrics, with the baseline that its owner supplied."""
-    valuations = scored_valuations(spark, data_dir, also=["baseline_estimate"])
+    valuations = _scored_valuations(spark, data_dir, also=["baseline_estimate"])
     sums = error_sums(valuations, "tax_value", "estimate", MODEL, baseline="baseline_estimate")
     return stacked_metrics(sums, MODEL)
 
@@ -95,7 +107,7 @@ def valuation_errors_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     actual, estimate = F.col("tax_value"), F.col("estimate")
     # Summing per parcel first means that a much-valued parcel brings one row per model to the join.
     per_parcel = (
-        scored_valuations(spark, data_dir, also=[PARCEL])
+        _scored_valuations(spark, data_dir, also=[PARCEL])
         .groupBy(PARCEL, MODEL)
         .agg(
             F.count("*").alias("n"),
@@ -118,7 +130,7 @@ def valuation_errors_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
 def largest_residuals(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """List each outside model's k worst predictions."""
     residual = metrics.residual(F.col("tax_value"), F.col("estimate"))
-    valuations = scored_valuations(spark, data_dir, also=[PARCEL]).withColumn("residual", residual)
+    valuations = _scored_valuations(spark, data_dir, also=[PARCEL]).withColumn("residual", residual)
     worst_first = [F.abs("residual").desc(), "valuation_id"]
     return top_per_group(valuations, MODEL, worst_first, k, "error_rank").select(
         "valuation_id", MODEL, "error_rank", PARCEL, "tax_value", "estimate", "residual"

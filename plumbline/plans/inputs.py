@@ -1,15 +1,11 @@
 """The input tables, and the rules about them that several jobs share."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.operators.missing import complete_rows
-from plumbline.operators.schema import feature_columns, select_columns
+from plumbline.operators.schema import feature_columns
 from plumbline.operators.splits import TEST, TRAIN
 from plumbline.operators.training import TrainingSet
-from plumbline.sources.tables import read_table
 
 ROLL = "properties_2017"
 LAND_USES = "propertylandusetype"
@@ -63,17 +59,6 @@ def appraisal_features(appraisals: DataFrame) -> list[str]:
     return feature_columns(appraisals, exclude=[PARCEL, APPRAISED_VALUE])
 
 
-def appraisal_training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
+def appraisal_training_set(appraisals: DataFrame) -> TrainingSet:
     """The appraisals that have a value and every measurement."""
-    appraisals = read_table(spark, data_dir, "appraisals")
     return TrainingSet.of(appraisals, appraisal_features(appraisals), APPRAISED_VALUE)
-
-
-def scored_valuations(spark: SparkSession, data_dir: str, also: Sequence[str] = ()) -> DataFrame:
-    """Each valuation that has an estimate and an actual value, once however often it was delivered.
-
-    Deliveries of one valuation are equal in all columns, so only the needed ones are shuffled.
-    """
-    scored = complete_rows(read_table(spark, data_dir, "valuations"), ["tax_value", "estimate"])
-    needed = ["valuation_id", "model_name", "tax_value", "estimate", *also]
-    return select_columns(scored, needed).distinct()

@@ -75,12 +75,12 @@ def estimator_prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ols_coefficient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit appraised value on all measurements, with each term's standard error, t and p value."""
-    return coefficient_summary(appraisal_training_set(spark, data_dir))
+    return coefficient_summary(appraisal_training_set(read_table(spark, data_dir, "appraisals")))
 
 
 def lasso_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """See which standardised measurements survive four strengths of L1 penalty, in one pass."""
-    training, _ = appraisal_training_set(spark, data_dir).scaled()
+    training, _ = appraisal_training_set(read_table(spark, data_dir, "appraisals")).scaled()
     rows = [
         (alpha, *term) for alpha in LASSO_ALPHAS for term in Lasso(alpha=alpha).solve(training).terms
     ]

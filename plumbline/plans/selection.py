@@ -131,7 +131,7 @@ def project_best_features(
 
 def rfe_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the measurements by recursive elimination under three scalers, which disagree."""
-    training = appraisal_training_set(spark, data_dir)
+    training = appraisal_training_set(read_table(spark, data_dir, "appraisals"))
     has_rows = F.lit(training.moments.n > 0)
     scalers = {"standard": StandardScaler(), "min_max": MinMaxScaler(), "robust": RobustScaler()}
 
@@ -148,6 +148,6 @@ def rfe_with_lasso(
     spark: SparkSession, data_dir: str, keep: int = 5, alpha: float = 1000.0
 ) -> DataFrame:
     """Narrow the standardised measurements down by recursive elimination with a lasso."""
-    training, _ = appraisal_training_set(spark, data_dir).scaled()
+    training, _ = appraisal_training_set(read_table(spark, data_dir, "appraisals")).scaled()
     ranking = eliminate_features(training, keep, Lasso(alpha=alpha))
     return ranking.drop("selected").where(F.lit(training.moments.n > 0))

@@ -7,8 +7,12 @@ quoting follows RFC 4180 and nothing is lost, except that an empty field means m
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
-_DIALECT = {"header": True, "escape": '"'}
+LINE_BREAK = "\n"
+
+# Left unset, the last option is NUL, and the reader would drop that character next to a quote.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _WRITE_OPTIONS = {
+    "lineSep": LINE_BREAK,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -24,10 +28,13 @@ def write_csv(df: DataFrame, folder: str) -> None:
     df.write.options(**_DIALECT, **_WRITE_OPTIONS).csv(folder, quoteAll=len(df.columns) == 1)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, line_break: str | None = None
+) -> DataFrame:
     """Read CSV files with headers. A header or a value that breaks the schema fails the job.
 
-    Without a schema the types are inferred, which costs one more pass over the files.
+    Without a schema the types are inferred, which costs one more pass over the files. Without a
+    `line_break`, each file's own is detected.
     """
     has_text = schema is None or any(isinstance(field.dataType, StringType) for field in schema)
     return spark.read.options(**_DIALECT).csv(
@@ -36,5 +43,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
         inferSchema=schema is None,
         enforceSchema=False,
         multiLine=has_text,
+        lineSep=line_break,
         mode="FAILFAST",
     )

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from plumbline.functions.columns import quoted
 from plumbline.session import run_together
 from plumbline.sources import files
-from plumbline.sources.csv_files import read_csv, write_csv
+from plumbline.sources.csv_files import LINE_BREAK, read_csv, write_csv
 from plumbline.sources.scratch import new_folder
 
 PARQUET, CSV = "parquet", "csv"
@@ -150,5 +150,5 @@ class Store:
         schema = StructType.fromJson(manifest["schema"])
         paths = [self._path(name, part) for part in manifest["parts"]]
         if manifest["format"] == CSV:
-            return read_csv(self.spark, paths[0], schema)
+            return read_csv(self.spark, paths[0], schema, LINE_BREAK)
         return self.spark.read.schema(schema).parquet(*paths).selectExpr(*map(quoted, schema.names))
