@@ -1,6 +1,6 @@
 """What the jobs return, stated as plain DuckDB SQL over the same tables.
 
-The statements lie in a `sql` folder beside the jobs. They favour clarity over speed, and the tests
+The statements lie in a `sql` folder beside the jobs. They favor clarity over speed, and the tests
 hold each job to its statement. Inside one, `$name` stands for the statement in `name.sql`.
 """
 

@@ -1,5 +1,6 @@
 """Referring to columns by their plain names and reading them as finite numbers."""
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -43,12 +44,11 @@ def double(value: float | None) -> Column:
     return F.lit(None).cast("double") if value is None else F.lit(float(value))
 
 
-def double_array(values: Iterable[float]) -> Column:
-    """A literal array of doubles, sent to the JVM in one call rather than one per element."""
-    text = ",".join(repr(float(value)) for value in values)
-    return F.split(F.lit(text), ",").cast("array<double>")
+def literal(value: list, data_type: str) -> Column:
+    """A large or nested constant, sent to the JVM in one call rather than one per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
 def name_at(names: Iterable[str], position: ColumnOrName) -> Column:
     """The name at a zero-based position: labels results that were grouped by column number."""
-    return F.lit(list(names)).cast("array<string>")[column(position)]
+    return literal(list(names), "array<string>")[column(position)]

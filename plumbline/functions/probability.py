@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plumbline.functions.scalar import clip
+from plumbline.functions.columns import quoted
 
 # Normal scores are clipped here, at a tail probability of about 1e-7.
 NORMAL_LIMIT = 5.199338
@@ -56,27 +56,35 @@ _TAIL_DENOMINATOR = (
 )
 
 
-def normal_quantile(probability: Column) -> Column:
-    """The standard normal quantile, clipped to ±NORMAL_LIMIT.
+def normal_quantile_argument(probability: str) -> Column:
+    """The first step of `normal_quantile`: where its polynomials are evaluated.
 
-    The expression refers to its argument many times, so pass a plain column.
+    They use it thirty times. Only as a column of its own does it keep the generated code small
+    enough for the JVM to compile.
     """
-    offset = probability - 0.5
-    tail = F.least(probability, 1 - probability)
-    central = offset * _rational(
-        0.180625 - offset * offset, _CENTRAL_NUMERATOR, _CENTRAL_DENOMINATOR
-    )
-    outer = _rational(
-        F.sqrt(-F.log(clip(tail, 1e-8, 0.5))) - 1.6, _TAIL_NUMERATOR, _TAIL_DENOMINATOR
-    )
-    return F.when(tail >= 0.075, central).otherwise(
-        F.signum(offset) * F.least(outer, F.lit(NORMAL_LIMIT))
+    p = quoted(probability)
+    tail = f"sqrt(-ln(greatest(least({p}, 1 - {p}), 1e-8D))) - 1.6D"
+    central = f"0.180625D - ({p} - 0.5D) * ({p} - 0.5D)"
+    return F.expr(f"coalesce(IF(abs({p} - 0.5D) <= 0.425D, {central}, {tail}), 0D)")
+
+
+def normal_quantile(probability: str, argument: str) -> Column:
+    """The standard normal quantile of a column, given that of its `normal_quantile_argument`.
+
+    It is clipped to ±NORMAL_LIMIT, and rounding noise around the median gives exactly 0.
+    """
+    offset, x = f"({quoted(probability)} - 0.5D)", quoted(argument)
+    central = f"{_horner(x, _CENTRAL_NUMERATOR)} / {_horner(x, _CENTRAL_DENOMINATOR)}"
+    tail = f"{_horner(x, _TAIL_NUMERATOR)} / {_horner(x, _TAIL_DENOMINATOR)}"
+    return F.expr(
+        f"CASE WHEN abs({offset}) < 4e-10D THEN 0D"
+        f" WHEN abs({offset}) <= 0.425D THEN {offset} * {central}"
+        f" ELSE signum({offset}) * least({tail}, {NORMAL_LIMIT}D) END"
     )
 
 
-def _rational(x: Column, numerator: Sequence[float], denominator: Sequence[float]) -> Column:
-    top, bottom = (reduce(lambda total, c: x * total + c, p) for p in (numerator, denominator))
-    return top / bottom
+def _horner(x: str, coefficients: Sequence[float]) -> str:
+    return reduce(lambda total, c: f"({total} * {x} + {c})", (f"{c!r}D" for c in coefficients))
 
 
 def student_t_p_value(t: float, degrees: int) -> float:

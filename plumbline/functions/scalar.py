@@ -1,5 +1,6 @@
 """Row-level expressions: derived features, rounding and equal-width bins."""
 
+import math
 import operator
 from collections import Counter
 from collections.abc import Sequence
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.columns import ColumnOrName, column, finite
 
+# The smallest and the largest value of a column; both are None if it has no values.
+Range = tuple[float | None, float | None]
+
 
 def round_half_even(value: Column, places: int = 0) -> Column:
     """Round in binary floating point, as NumPy does: 1.015 gives 1.01 where `bround` gives 1.02."""
@@ -79,23 +83,27 @@ def _power_name(feature: str, power: int) -> str:
     return feature + {1: "", 2: "_sq"}.get(power, f"_pow{power}")
 
 
-def bin_index(value: Column, low: Column, high: Column, bins: int) -> Column:
-    """Which of `bins` equal-width bins between low and high holds the value; null for null.
+def bin_index(value: Column, ends: Range, bins: int) -> Column:
+    """Which of `bins` equal-width bins between the ends holds the value; null for null.
 
-    The last bin includes `high`. Equal ends first move half a unit outward.
+    The last bin includes the high end. Equal ends first move half a unit outward.
     """
-    low, high = _widened(low, high)
+    if None in ends:
+        return F.lit(None).cast("int")
+    low, high = _widened(*ends)
     index = F.least(F.floor(bins * (value - low) / (high - low)), F.lit(bins - 1))
     return F.when(value.isNotNull(), index.cast("int"))
 
 
-def bin_edge(index: Column, low: Column, high: Column, bins: int) -> Column:
-    """The lower edge of a `bin_index` bin."""
-    low, high = _widened(low, high)
-    return low + index * (high - low) / bins
+def bin_edges(ends: Range, bins: int) -> list[float | None]:
+    """The `bins + 1` edges of the `bin_index` bins."""
+    if None in ends:
+        return [None] * (bins + 1)
+    low, high = _widened(*ends)
+    return [low + i * (high - low) / bins for i in range(bins + 1)]
 
 
-def _widened(low: Column, high: Column) -> tuple[Column, Column]:
-    # Beyond 2**52 half a unit is lost to rounding, so the margin has to grow with the value.
-    margin = F.when(low == high, F.greatest(F.lit(0.5), F.abs(low) * 2.0**-52)).otherwise(0.0)
+def _widened(low: float, high: float) -> tuple[float, float]:
+    # For very large values half a unit would be lost to rounding.
+    margin = max(0.5, math.ulp(low)) if low == high else 0.0
     return low - margin, high + margin

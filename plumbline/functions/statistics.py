@@ -35,7 +35,7 @@ def sample_deviation(value: Column) -> Column:
 
 
 def line_moments(x: Column, y: Column) -> list[Column]:
-    """n, mean_x, mean_y and the centred sums sxx, syy, sxy. x and y must be null together."""
+    """n, mean_x, mean_y and the centered sums sxx, syy, sxy. x and y must be null together."""
     n = F.count(x)
     return [
         n.alias("n"),
@@ -48,7 +48,7 @@ def line_moments(x: Column, y: Column) -> list[Column]:
 
 
 def correlation(sxx: Column, syy: Column, sxy: Column) -> Column:
-    """Pearson's r from centred sums; null if either side is constant."""
+    """Pearson's r from centered sums; null if either side is constant."""
     return clip(F.try_divide(sxy, F.sqrt(sxx) * F.sqrt(syy)), -1.0, 1.0)
 
 

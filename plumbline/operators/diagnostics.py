@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import column, double
-from plumbline.functions.scalar import bin_index
+from plumbline.functions.scalar import Range, bin_index
 from plumbline.functions.statistics import mean, sample_deviation
 from plumbline.operators.evaluation import BASELINE
 from plumbline.operators.missing import complete_rows
-from plumbline.operators.profiling import Range, column_ranges
+from plumbline.operators.profiling import column_ranges
 from plumbline.operators.regression import PREDICTION, LinearModel, fit_lines
 from plumbline.operators.relational import one_row_per
 
@@ -40,10 +40,7 @@ def residual_profile(
     """
     rows = complete_rows(df, [actual, *axes])
     ranges = axes if isinstance(axes, Mapping) else column_ranges(rows, axes)
-    binned = {
-        name: {"bin": bin_index(column(name), double(low), double(high), bins)}
-        for name, (low, high) in ranges.items()
-    }
+    binned = {name: {"bin": bin_index(column(name), ends, bins)} for name, ends in ranges.items()}
     residuals = complete_rows(rows, predicted).select(
         (column(actual) - column(predicted)).cast("double").alias("residual"),
         one_row_per("axis", binned),
@@ -61,10 +58,10 @@ def residual_profile(
 def fit_curve(
     df: DataFrame, x: str, actual: str, x_range: Range | None = None, bins: int = 10
 ) -> DataFrame:
-    """Along x, the mean actual, fitted and baseline value per non-empty bin of a prediction table."""
+    """A prediction table's mean actual, fitted and baseline value per non-empty bin of x."""
     rows = complete_rows(df, [x, actual])
-    low, high = x_range or column_ranges(rows, [x])[x]
-    return rows.groupBy(bin_index(column(x), double(low), double(high), bins).alias("bin")).agg(
+    index = bin_index(column(x), x_range or column_ranges(rows, [x])[x], bins)
+    return rows.groupBy(index.alias("bin")).agg(
         F.count("*").alias("n"),
         *[mean(column(c).cast("double")).alias(f"mean_{c}") for c in (x, actual, PREDICTION)],
         mean(F.col(BASELINE)).alias("baseline"),

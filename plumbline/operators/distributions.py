@@ -6,17 +6,18 @@ not depend on how many there are.
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import double, finite, name_at
-from plumbline.functions.scalar import bin_edge, bin_index
+from plumbline.functions.columns import double, finite
+from plumbline.functions.scalar import Range, bin_edges, bin_index
 from plumbline.operators.long_form import melt
 from plumbline.operators.outliers import TUKEY_K, tukey_fences
-from plumbline.operators.profiling import Range, column_ranges
+from plumbline.operators.profiling import column_ranges
 from plumbline.operators.quantiles import quantiles
-from plumbline.operators.relational import one_row_per, stack_tables
+from plumbline.operators.relational import laid_out, one_row_per
 from plumbline.operators.scaling import MinMaxScaler, Scaler, with_suffix
 from plumbline.operators.schema import require_columns, select_columns
 from plumbline.sources.tables import small_table
@@ -30,12 +31,6 @@ DENSITY_CELL = 1 / 128
 KERNEL_REACH = 10
 
 
-def range_at(ranges: Sequence[Range], position: Column) -> tuple[Column, Column]:
-    """The low and the high end of the range at a zero-based position."""
-    lows, highs = ([double(ends[side]) for ends in ranges] for side in (0, 1))
-    return tuple(F.array(*ends).cast("array<double>")[position] for ends in (lows, highs))
-
-
 def shared_range(ranges: Mapping[str, Range]) -> dict[str, Range]:
     """Give all the columns the one range that covers them, for histograms on common edges."""
     ends = [end for pair in ranges.values() for end in pair if end is not None]
@@ -44,24 +39,19 @@ def shared_range(ranges: Mapping[str, Range]) -> dict[str, Range]:
 
 def bin_counts(df: DataFrame, ranges: Mapping[str, Range], bins: int) -> DataFrame:
     """feature, bin, bin_low, bin_high and n over ranges that cover the values, empty bins too."""
-    position, index = F.col("_position"), F.col("bin")
-    low, high = range_at(list(ranges.values()), position)
-    binned = melt(df, list(ranges)).select(
-        position, bin_index(F.col("_value"), low, high, bins).alias("bin"), F.lit(1).alias("n")
-    )
-    empty_bins = small_table(
-        df.sparkSession,
-        [(i, b, 0) for i in range(len(ranges)) for b in range(bins)],
-        "_position int, bin int, n int",
-    )
-    counts = binned.unionByName(empty_bins).groupBy(position, index).agg(F.sum("n").alias("n"))
-    return counts.select(
-        name_at(ranges, position).alias("feature"),
-        index,
-        bin_edge(index, low, high, bins).alias("bin_low"),
-        bin_edge(index + 1, low, high, bins).alias("bin_high"),
-        "n",
-    )
+    # Numbering the bins of all columns in one sequence makes the key as cheap as it can be.
+    cells = [
+        i * bins + bin_index(finite(name), ends, bins)
+        for i, (name, ends) in enumerate(ranges.items())
+    ]
+    counts = melt(df, cells).groupBy("_value").agg(F.count("*").alias("n"))
+    layout = [
+        (i * bins + index, name, index, *edges)
+        for i, (name, ends) in enumerate(ranges.items())
+        for index, edges in enumerate(pairwise(bin_edges(ends, bins)))
+    ]
+    schema = "_value int, feature string, bin int, bin_low double, bin_high double"
+    return laid_out(counts, layout, schema).drop("_value").fillna({"n": 0})
 
 
 def histograms(df: DataFrame, columns: Sequence[str], bins: int = 5) -> DataFrame:
@@ -71,7 +61,7 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 5) -> DataFram
 
 
 def min_max_histograms(df: DataFrame, columns: Sequence[str], bins: int = 25) -> DataFrame:
-    """The columns on common edges, in the `stage` 'original' and after min-max scaling, 'scaled'."""
+    """The columns on common edges, in each `stage`: 'original' and min-max 'scaled'."""
     twins = with_suffix(columns)
     ranges = column_ranges(df, columns)
     scaled = MinMaxScaler(twins).from_ranges(ranges).transform(select_columns(df, columns))
@@ -98,23 +88,20 @@ def scaling_effect(df: DataFrame, name: str, scaler: Scaler, bins: int = 10) ->
     low, high = model.transform(small_table(df.sparkSession, ends, "original double")).collect()
 
     def bin_of(stage: str) -> Column:
-        return bin_index(F.col(stage), double(low[stage]), double(high[stage]), bins)
+        return bin_index(F.col(stage), (low[stage], high[stage]), bins)
 
     stages = {
         "original": {"bin": bin_of("original"), "value": F.col("scaled")},
         "scaled": {"bin": bin_of("scaled"), "value": double(None)},
     }
     binned = model.transform(values).select(one_row_per("stage", stages))
-    empty_bins = small_table(df.sparkSession, [(b,) for b in range(bins)], "bin int")
-    return (
-        stack_tables(binned, empty_bins)
-        .groupBy("bin")
-        .agg(
-            *[F.count_if(F.col("stage") == stage).alias(f"n_{stage}") for stage in stages],
-            F.min("value").alias("scaled_min"),
-            F.max("value").alias("scaled_max"),
-        )
+    counts = binned.groupBy("bin").agg(
+        *[F.count_if(F.col("stage") == stage).alias(f"n_{stage}") for stage in stages],
+        F.min("value").alias("scaled_min"),
+        F.max("value").alias("scaled_max"),
     )
+    all_bins = laid_out(counts, [(index,) for index in range(bins)], "bin int")
+    return all_bins.fillna({"n_original": 0, "n_scaled": 0})
 
 
 def box_statistics(df: DataFrame, columns: Sequence[str], k: float = TUKEY_K) -> DataFrame:
@@ -169,18 +156,18 @@ def density_curves(df: DataFrame, columns: Sequence[str], points: int = 200) ->
         values.select("_position", "_value")
         .join(F.broadcast(grids), "_position")
         .groupBy("_position", F.floor(offset / (bandwidth * DENSITY_CELL)))
-        .agg(F.count("*").alias("weight"), F.avg(offset).alias("centre"))
+        .agg(F.count("*").alias("weight"), F.avg(offset).alias("center"))
         .join(F.broadcast(grids), "_position")
     )
     reach = KERNEL_REACH * bandwidth
     nearby = F.sequence(
-        F.greatest(F.floor((F.col("centre") - reach) / step), F.lit(0)).cast("int"),
-        F.least(F.ceil((F.col("centre") + reach) / step), F.lit(points - 1)).cast("int"),
-    )
-    distance = (F.col("point_no") * step - F.col("centre")) / bandwidth
-    kernels = cells.withColumn("point_no", F.explode(nearby)).select(
-        *grids.columns, "point_no", (F.col("weight") * F.exp(-distance * distance / 2)).alias("mass")
+        F.greatest(F.floor((F.col("center") - reach) / step), F.lit(0)).cast("int"),
+        F.least(F.ceil((F.col("center") + reach) / step), F.lit(points - 1)).cast("int"),
     )
+    distance = (F.col("point_no") * step - F.col("center")) / bandwidth
+    mass = F.col("weight") * F.exp(-distance * distance / 2)
+    reached = cells.withColumn("point_no", F.explode(nearby))
+    kernels = reached.select(*grids.columns, "point_no", mass.alias("mass"))
     all_points = grids.selectExpr("*", f"explode(sequence(0, {points - 1})) point_no", "0D mass")
     curves = kernels.unionByName(all_points).groupBy(*grids.columns, "point_no")
     return curves.agg(F.sum("mass").alias("mass")).select(

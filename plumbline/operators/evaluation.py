@@ -1,7 +1,7 @@
-"""Judging predictions against the actual values and against a baseline.
+"""Evaluating predictions against the actual values and against a baseline.
 
 One aggregate, `error_sums`, reads the rows. Every report is a projection of its small result.
-`regression.fit_lines` gives the same sums, so a line is fitted and judged in a single pass.
+`regression.fit_lines` gives the same sums, so a line is fitted and evaluated in a single pass.
 """
 
 from collections.abc import Mapping
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from plumbline.functions import metrics
 from plumbline.functions.columns import Names, as_names, column, double
 from plumbline.functions.scalar import snap_to_zero
+from plumbline.functions.statistics import variance
 from plumbline.operators.missing import complete_rows
 from plumbline.operators.regression import PREDICTION, LeastSquares, Regressor
 from plumbline.operators.relational import one_row_per
@@ -19,9 +20,8 @@ from plumbline.operators.training import TrainingSet
 
 BASELINE = "yhat_baseline"
 
-# The rows of the two metric tables. Each has a twin whose name ends in "_baseline".
+# The metrics that measure error. The others, ESS, TSS and R^2, measure significance.
 ERROR_METRICS = ("SSE", "MSE", "RMSE")
-SIGNIFICANCE_METRICS = ("ESS", "TSS", "R^2")
 
 
 def prediction_table(
@@ -118,6 +118,18 @@ def regression_errors(
     return errors.withColumns({name: snap_to_zero(F.col(name)) for name in shares})
 
 
+def baseline_errors(df: DataFrame, actual: str, by: Names = ()) -> DataFrame:
+    """n, sse, mse and rmse of always predicting the group's mean. No model is needed for this."""
+    y = column(actual).cast("double")
+    groups = complete_rows(df, actual).groupBy(*map(column, as_names(by)))
+    return groups.agg(
+        F.count("*").alias("n"),
+        metrics.tss(y).alias("sse"),
+        variance(y).alias("mse"),
+        F.sqrt(variance(y)).alias("rmse"),
+    )
+
+
 def compare_models(
     df: DataFrame, actual: str, label: str, predictions: Mapping[object, Column], by: Names = ()
 ) -> DataFrame:
@@ -146,7 +158,7 @@ def _model_and_baseline() -> dict[str, tuple[Column, Column]]:
 
 
 def baseline_comparison(sums: DataFrame, by: Names = ()) -> DataFrame:
-    """A row per error metric: the model's and the baseline's error, who wins, and the model's r2."""
+    """Per error metric: the model's and the baseline's error, who wins, and the model's r2."""
     rows = {
         metric: {
             "model_error": model,

@@ -51,7 +51,8 @@ def join_per_group(rows: DataFrame, groups: DataFrame, by: Names, key: Names) ->
         .limit(MAX_SLICED_GROUPS)
     )
     slices = F.coalesce("_slices", F.lit(1))
-    rows, groups = (join_null_safe(side, F.broadcast(sliced), by, "left") for side in (rows, groups))
+    rows = join_null_safe(rows, F.broadcast(sliced), by, "left")
+    groups = join_null_safe(groups, F.broadcast(sliced), by, "left")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*map(column, as_names(key))), slices))
     copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     joined = join_null_safe(salted.drop("_slices"), copies.drop("_slices"), [*by, "_salt"])

@@ -4,13 +4,14 @@ Columns are identified by their zero-based position in the given list, which has
 name. `functions.columns.name_at` puts the names back on the aggregated result.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from plumbline.functions.columns import ColumnOrName, finite, quoted
+from plumbline.functions.columns import ColumnOrName, double, finite, name_at, quoted
 
 FLOATING = (DoubleType, FloatType)
 
@@ -24,36 +25,34 @@ def present_sql(field: StructField) -> str:
 
 
 def melt(
-    df: DataFrame, values: Sequence[ColumnOrName], position: str = "_position", value: str = "_value"
+    df: DataFrame,
+    values: Sequence[ColumnOrName],
+    position: str = "_position",
+    value: str = "_value",
 ) -> DataFrame:
     """Repeat each row once per non-null entry of `values`, adding its `position` and `value`.
 
     A name stands for that column's finite values as doubles.
     """
     entries = [finite(entry) if isinstance(entry, str) else entry for entry in values]
-    array = F.array(*entries) if entries else F.array().cast("array<double>")
+    array = F.array(*entries) if entries else F.array(double(None))
     return df.select("*", F.posexplode(array).alias(position, value)).where(f"{value} IS NOT NULL")
 
 
-def typed_value_counts(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """How often each value occurs in each column, missing included, without casting any value.
+def value_counts_by_type(df: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
+    """column_name, value and n for every value of the columns, missing included, without casts.
 
-    The table has `position`, one value slot per data type, `n` and `is_present`. The list says
-    which slot each column uses; its other slots are null.
+    There is one table per data type. Each reads only its own columns, and keeps its keys narrow.
     """
-    fields = [df.schema[name] for name in columns]
-    types = list(dict.fromkeys(field.dataType for field in fields))
-    slots = [f"slot_{types.index(field.dataType)}" for field in fields]
-    distinct_slots = list(dict.fromkeys(slots))
-
-    def entry(position: int) -> str:
-        cells = [
-            f"{present_sql(fields[position]) if slot == slots[position] else 'NULL'} AS {slot}"
-            for slot in distinct_slots
-        ]
-        return f"struct({position} AS position, {', '.join(cells)})"
-
-    values = df.selectExpr(f"inline(array({', '.join(map(entry, range(len(fields))))}))")
-    counts = values.groupBy("position", *distinct_slots).agg(F.count("*").alias("n"))
-    is_present = " OR ".join(f"{slot} IS NOT NULL" for slot in distinct_slots)
-    return counts.withColumn("is_present", F.expr(is_present)), slots
+    by_type = defaultdict(list)
+    for name in columns:
+        by_type[df.schema[name].dataType].append(df.schema[name])
+
+    def count(fields: list[StructField]) -> DataFrame:
+        entries = ", ".join(map(present_sql, fields))
+        values = df.selectExpr(f"posexplode(array({entries})) AS (position, value)")
+        label = name_at([field.name for field in fields], "position").alias("column_name")
+        counts = values.groupBy("position", "value").count()
+        return counts.select(label, "value", F.col("count").alias("n"))
+
+    return [count(fields) for fields in by_type.values()]

@@ -1,16 +1,18 @@
-"""Missing values: normalising them to null, dropping their rows, or filling them with the mode."""
+"""Missing values: normalizing them to null, dropping their rows, or filling them with the mode."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import Names, as_names, column, quoted
-from plumbline.operators.long_form import FLOATING, present_sql, typed_value_counts
+from plumbline.operators.long_form import FLOATING, present_sql, value_counts_by_type
 from plumbline.operators.relational import one_row_per
 from plumbline.operators.schema import require_columns
 from plumbline.operators.stages import FittedStage, Stage
+from plumbline.session import run_together
 
 
 def null_non_finite(df: DataFrame) -> DataFrame:
@@ -88,10 +90,10 @@ class ModeImputer(Stage):
     def _fit(self, dataset: DataFrame) -> ModeImputerModel:
         require_columns(dataset, self.columns)
         # Spark's own `mode` would hold all distinct values of a column in one task.
-        counts, slots = typed_value_counts(dataset, self.columns)
-        best_first = F.struct((-F.col("n")).alias("rarity"), *dict.fromkeys(slots))
-        winners = counts.where("is_present").groupBy("position").agg(F.min(best_first))
-        modes = dict.fromkeys(self.columns)
-        for position, winner in winners.collect():
-            modes[self.columns[position]] = winner[slots[position]]
-        return ModeImputerModel(modes, self.count_column)
+        winner = F.expr("min(struct(-n, value)).value")
+        searches = [
+            counts.where("value IS NOT NULL").groupBy("column_name").agg(winner).collect
+            for counts in value_counts_by_type(dataset, self.columns)
+        ]
+        modes = dict(chain(*run_together(dataset.sparkSession, *searches)))
+        return ModeImputerModel({name: modes.get(name) for name in self.columns}, self.count_column)

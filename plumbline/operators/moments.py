@@ -1,8 +1,8 @@
-"""Means and centred sums of products, from which correlations and linear fits follow in one pass.
+"""Means and centered sums of products, from which correlations and linear fits follow in one pass.
 
 A few columns are aggregated by Spark's own functions. For many, that would mean thousands of
 aggregates, so each task multiplies blocks of its rows as matrices and Spark pools the results.
-Everything is centred before it is squared: a large offset in a column costs no precision.
+Everything is centered before it is squared: a large offset in a column costs no precision.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from plumbline.functions.columns import column, finite, finite_sql
 from plumbline.functions.scalar import snap_to_zero
 from plumbline.functions.statistics import correlation, line_moments, mean, t_statistic, variance
+from plumbline.operators.relational import laid_out
 from plumbline.operators.schema import require_columns
-from plumbline.sources.tables import small_table
 
 # Up to these sizes Spark's aggregates still fit in generated code, and beat matrix products.
 MAX_NARROW_PAIRS = 4
@@ -37,17 +37,12 @@ def pair_moments(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     where a column is constant on those rows.
     """
     require_columns(df, dict.fromkeys(name for pair in pairs for name in pair))
-    labels = small_table(
-        df.sparkSession,
-        [(i, *pair) for i, pair in enumerate(pairs)],
-        "pair int, x string, y string",
-    )
     if 0 < len(pairs) <= MAX_NARROW_PAIRS:
         moments = _moments_by_aggregates(df, pairs)
     else:
         moments = _moments_by_blocks(df, pairs)
-    # Both sides have at most one row per pair.
-    return labels.join(F.broadcast(moments), "pair", "left").drop("pair").fillna({"n": 0})
+    labels = [(i, *pair) for i, pair in enumerate(pairs)]
+    return laid_out(moments, labels, "pair int, x string, y string").drop("pair").fillna({"n": 0})
 
 
 def _moments_by_aggregates(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
@@ -70,17 +65,17 @@ def _moments_by_blocks(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     )
     # Pool the blocks around the means of the largest (Chan, Golub and LeVeque 1979).
     of_pair = Window.partitionBy("pair")
-    centres = {f"centre_{v}": F.max_by(f"mean_{v}", "n").over(of_pair) for v in "xy"}
-    offsets = {f"d{v}": F.expr(f"mean_{v} - centre_{v} + rest_{v}") for v in "xy"}
+    centers = {f"center_{v}": F.max_by(f"mean_{v}", "n").over(of_pair) for v in "xy"}
+    offsets = {f"d{v}": F.expr(f"mean_{v} - center_{v} + rest_{v}") for v in "xy"}
     pooled = [
         "sum(n) AS n",
-        *[f"max(centre_{v}) + sum(n * d{v}) / sum(n) AS mean_{v}" for v in "xy"],
+        *[f"max(center_{v}) + sum(n * d{v}) / sum(n) AS mean_{v}" for v in "xy"],
         *[
             f"sum(s{u}{v} + n * d{u} * d{v}) - sum(n * d{u}) * sum(n * d{v}) / sum(n) AS s{u}{v}"
             for u, v in ("xx", "yy", "xy")
         ],
     ]
-    blocks = blocks.where(F.lit(bool(pairs))).withColumns(centres).withColumns(offsets)
+    blocks = blocks.withColumns(centers).withColumns(offsets)
     return blocks.groupBy("pair").agg(*map(F.expr, pooled))
 
 
@@ -168,9 +163,9 @@ class Moments:
         return Moments(tuple(columns), self.n, self.means[at], self.covariance[np.ix_(at, at)])
 
     def mapped(self, lines: Mapping[str, tuple[float, float, float]]) -> "Moments":
-        """The moments after replacing columns by (x - centre) * factor + shift, with no new pass."""
-        centre, factor, shift = np.array([lines.get(name, (0, 1, 0)) for name in self.columns]).T
-        means = (self.means - centre) * factor + shift
+        """The moments after replacing some columns by (x - center) * factor + shift."""
+        center, factor, shift = np.array([lines.get(name, (0, 1, 0)) for name in self.columns]).T
+        means = (self.means - center) * factor + shift
         return Moments(self.columns, self.n, means, self.covariance * np.outer(factor, factor))
 
 

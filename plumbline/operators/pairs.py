@@ -10,13 +10,14 @@ from itertools import combinations, combinations_with_replacement, product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import double, finite, name_at
-from plumbline.functions.scalar import bin_index
+from plumbline.functions.columns import ColumnOrName, double, finite, literal, name_at, quoted
+from plumbline.functions.scalar import bin_edges, bin_index
 from plumbline.functions.statistics import mean, variance
-from plumbline.operators.distributions import density_curves, range_at
+from plumbline.operators.distributions import density_curves
 from plumbline.operators.long_form import melt
+from plumbline.operators.missing import complete_rows
 from plumbline.operators.moments import correlations
-from plumbline.operators.profiling import CATEGORICAL, QUANTITATIVE, Feature
+from plumbline.operators.profiling import CATEGORICAL, QUANTITATIVE, Feature, column_ranges
 from plumbline.operators.regression import with_line
 from plumbline.operators.relational import one_row_per
 
@@ -33,10 +34,19 @@ def _names(features: Sequence[Feature], kind: str) -> list[str]:
     return [feature.name for feature in features if feature.kind == kind]
 
 
-def _pair_values(df: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """`_cat`, `cat_value`, `_quant` and `_value` for each pair that a row is complete in."""
-    levels = melt(df, _names(features, CATEGORICAL), "_cat", "_level")
-    pairs = melt(levels, _names(features, QUANTITATIVE), "_quant", "_value")
+def _labels(columns: Sequence[str], rows: Sequence[tuple], position: Column) -> list[Column]:
+    """The leading names in `rows[position]`, as the given columns."""
+    return [name_at([row[i] for row in rows], position).alias(c) for i, c in enumerate(columns)]
+
+
+def _pair_values(
+    df: DataFrame, features: Sequence[Feature], quantities: Sequence[ColumnOrName]
+) -> DataFrame:
+    """`_cat`, `cat_value`, `_quant` and `_value` for each pair that a row is complete in.
+
+    `quantities` gives the value that stands for each quantitative feature.
+    """
+    pairs = melt(melt(df, quantities, "_quant"), _names(features, CATEGORICAL), "_cat", "_level")
     return pairs.selectExpr("_cat", "_quant", "_level AS cat_value", "_value")
 
 
@@ -60,11 +70,25 @@ def feature_pairs(df: DataFrame, features: Sequence[Feature]) -> DataFrame:
     )
 
 
+def scatter_grid(df: DataFrame, x: str, y: str, bins: int = 25) -> DataFrame:
+    """The scatter plot of any two columns: n and the lower corner of each non-empty grid cell."""
+    rows = complete_rows(df, [x, y])
+    ranges, axes = column_ranges(rows, [x, y]), {"x": x, "y": y}
+    indexes = [bin_index(finite(c), ranges[c], bins).alias(f"{a}_bin") for a, c in axes.items()]
+    corners = [
+        literal(bin_edges(ranges[c], bins), "array<double>")[F.col(f"{a}_bin")].alias(f"{a}_low")
+        for a, c in axes.items()
+    ]
+    cells = rows.groupBy(*indexes).agg(F.count("*").alias("n"))
+    return cells.select("x_bin", "y_bin", *corners, "n")
+
+
 def scatter_counts(df: DataFrame, features: Sequence[Feature], bins: int = 25) -> DataFrame:
     """For each categorical and quantitative pair, n by cat_value and bin of the whole column."""
-    ranges = [(f.low, f.high) for f in features if f.kind == QUANTITATIVE]
-    index = bin_index(F.col("_value"), *range_at(ranges, F.col("_quant")), bins).alias("bin")
-    cells = _pair_values(df, features).groupBy("_cat", "_quant", "cat_value", index).count()
+    shown = [feature for feature in features if feature.kind == QUANTITATIVE]
+    indexes = [bin_index(finite(f.name), (f.low, f.high), bins) for f in shown]
+    binned = _pair_values(df, features, indexes).withColumn("bin", F.col("_value").cast("int"))
+    cells = binned.groupBy("_cat", "_quant", "cat_value", "bin").count()
     return cells.select(*_pair_labels(features), "cat_value", "bin", F.col("count").alias("n"))
 
 
@@ -74,14 +98,15 @@ def level_statistics(df: DataFrame, features: Sequence[Feature]) -> DataFrame:
     This is all that the pair's line needs. There are at most `max_levels` rows per pair.
     """
     value = F.col("_value")
-    levels = _pair_values(df, features).groupBy("_cat", "_quant", "cat_value")
-    return levels.agg(
+    values = _pair_values(df, features, _names(features, QUANTITATIVE))
+    levels = values.groupBy("_cat", "_quant", "cat_value").agg(
         F.count("*").alias("level_n"),
         mean(value).alias("level_mean"),
         variance(value).alias("level_variance"),
         F.min(value).alias("level_min"),
         F.max(value).alias("level_max"),
-    ).select(*_pair_labels(features), "*")
+    )
+    return levels.select(*_pair_labels(features), "*").drop("_cat", "_quant")
 
 
 def _levels_with_line(levels: DataFrame) -> DataFrame:
@@ -91,14 +116,14 @@ def _levels_with_line(levels: DataFrame) -> DataFrame:
     def total(value: Column) -> Column:
         return F.sum(weight * value).over(pair)
 
-    def centre(value: Column) -> Column:
+    def center(value: Column) -> Column:
         lowest, highest = F.min(value).over(pair), F.max(value).over(pair)
         return F.when(lowest < highest, total(value) / total(F.lit(1))).otherwise(lowest)
 
     dx, dy = x - F.col("mean_x"), y - F.col("mean_y")
-    centred = levels.withColumns({"n": total(F.lit(1)), "mean_x": centre(x), "mean_y": centre(y)})
+    centered = levels.withColumns({"n": total(F.lit(1)), "mean_x": center(x), "mean_y": center(y)})
     sums = {"sxx": dx * dx, "syy": dy * dy + F.col("level_variance"), "sxy": dx * dy}
-    return with_line(centred.withColumns({name: total(value) for name, value in sums.items()}))
+    return with_line(centered.withColumns({name: total(value) for name, value in sums.items()}))
 
 
 def pair_lines(levels: DataFrame) -> DataFrame:
@@ -133,14 +158,14 @@ def joint_distribution(
 
     Bins span the quantity's extremes on the pair's own rows, taken from its `level_statistics`.
     """
-    pair = ["_cat", "_quant"]
-    ranges = levels.groupBy(*pair).agg(
-        F.min("level_min").alias("low"), F.max("level_max").alias("high")
+    # There is one row per pair.
+    pairs = levels.groupBy(*PAIR).agg(F.min("level_min"), F.max("level_max")).collect()
+    indexes = [bin_index(finite(quant), (low, high), bins) for _, quant, low, high in pairs]
+    level = F.array(*[finite(cat) for cat, *_ in pairs]).cast("array<double>")[F.col("_position")]
+    binned = melt(df, indexes).select(
+        "_position", level.alias("cat_value"), F.col("_value").cast("int").alias("bin")
     )
-    index = bin_index(F.col("_value"), F.col("low"), F.col("high"), bins).alias("bin")
-    # The broadcast side has one row per pair.
-    values = _pair_values(df, features).join(F.broadcast(ranges), pair)
-    cells = values.groupBy(*pair, "cat_value", index).count()
+    cells = binned.dropna().groupBy(*binned.columns).count()
 
     no_bin = F.lit(None).cast("int")
     layers = {
@@ -149,15 +174,14 @@ def joint_distribution(
         "quant_margin": {"cat_value": double(None), "bin": F.col("bin")},
     }
     counts = (
-        cells.repartition(*pair)
-        .select(*pair, "count", one_row_per("layer", layers))
-        .groupBy(*pair, "layer", "cat_value", "bin")
+        cells.repartition("_position")
+        .select("_position", "count", one_row_per("layer", layers))
+        .groupBy("_position", "layer", "cat_value", "bin")
         .agg(F.sum("count").alias("n"))
     )
-    fraction = F.col("n") / F.sum("n").over(Window.partitionBy(*pair, "layer"))
-    return counts.select(
-        *_pair_labels(features), "layer", "cat_value", "bin", "n", fraction.alias("fraction")
-    )
+    fraction = F.col("n") / F.sum("n").over(Window.partitionBy("_position", "layer"))
+    labels = _labels(PAIR, pairs, F.col("_position"))
+    return counts.select(*labels, "layer", "cat_value", "bin", "n", fraction.alias("fraction"))
 
 
 def margin_densities(df: DataFrame, features: Sequence[Feature]) -> DataFrame:
@@ -169,24 +193,20 @@ def margin_densities(df: DataFrame, features: Sequence[Feature]) -> DataFrame:
             margins[str(len(labels))] = F.when(other.isNotNull(), own)
             labels.append((*pair, layer))
     curves = density_curves(df.withColumns(margins), list(margins))
-    named = [
-        name_at([label[i] for label in labels], F.col("feature").cast("int")).alias(name)
-        for i, name in enumerate([*PAIR, "layer"])
-    ]
+    named = _labels([*PAIR, "layer"], labels, F.col("feature").cast("int"))
     return curves.select(*named, "*").drop("feature")
 
 
 def pair_grid(df: DataFrame, features: Sequence[Feature], bins: int = 10) -> DataFrame:
     """Counts on a grid for every two quantitative features, and for each with itself."""
     shown = [feature for feature in features if feature.kind == QUANTITATIVE]
-    indexes = [bin_index(finite(f.name), double(f.low), double(f.high), bins) for f in shown]
-    binned = df.select([index.alias(f"bin_{i}") for i, index in enumerate(indexes)])
-    pairs = list(combinations_with_replacement(range(len(shown)), 2))
-    cells = [F.expr(f"bin_{x} * {bins} + bin_{y}") for x, y in pairs]
-    counts = melt(binned, cells).groupBy("_position", F.col("_value").cast("int").alias("cell"))
-    return counts.count().select(
-        name_at([shown[x].name for x, _ in pairs], "_position").alias("x_feature"),
-        name_at([shown[y].name for _, y in pairs], "_position").alias("y_feature"),
+    indexes = {f.name: bin_index(finite(f.name), (f.low, f.high), bins) for f in shown}
+    pairs = list(combinations_with_replacement(indexes, 2))
+    cells = [F.expr(f"{quoted(x)} * {bins} + {quoted(y)}") for x, y in pairs]
+    binned = melt(df.withColumns(indexes), cells).selectExpr("_position", "int(_value) AS cell")
+    counts = binned.groupBy("_position", "cell").count()
+    return counts.select(
+        *_labels(["x_feature", "y_feature"], pairs, F.col("_position")),
         F.expr(f"int(cell DIV {bins}) AS x_bin"),
         F.expr(f"cell % {bins} AS y_bin"),
         F.col("count").alias("n"),
@@ -202,8 +222,8 @@ def subset_correlations(
     """
     size = len(columns)
     if size > MAX_SUBSET_FEATURES:
-        raise ValueError(f"{size} features have too many subsets; pass {MAX_SUBSET_FEATURES} at most")
-    names = F.lit(list(columns)).cast("array<string>")
+        raise ValueError(f"too many subsets: pass at most {MAX_SUBSET_FEATURES} features")
+    names = literal(list(columns), "array<string>")
     members = F.filter(names, lambda _, i: F.getbit("id", i) == 1)
     subsets = (
         df.sparkSession.range(2**size)

@@ -11,10 +11,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import double, finite
+from plumbline.functions.columns import column, double, finite
 from plumbline.functions.scalar import bin_index
-from plumbline.operators.long_form import melt
 from plumbline.operators.profiling import column_ranges
+from plumbline.operators.relational import one_row_per
 from plumbline.operators.scaling import Scaler, ScalerModel
 from plumbline.operators.schema import require_columns
 
@@ -36,7 +36,7 @@ class PowerScalerModel(ScalerModel):
     method: str
 
     def scaled(self, name: str) -> Column:
-        """The transformed value of one input column, not standardised."""
+        """The transformed value of one input column, not standardized."""
         power = self.powers[name]
         if power is None:
             return double(None)
@@ -57,7 +57,7 @@ class PowerScalerModel(ScalerModel):
 
 @dataclass
 class PowerScaler(Scaler):
-    """Finds the maximum-likelihood power. Box-Cox treats values that are not positive as missing."""
+    """Finds the maximum-likelihood power. For Box-Cox, zero and negative values are missing."""
 
     method: str = YEO_JOHNSON
 
@@ -72,15 +72,13 @@ class PowerScaler(Scaler):
         }
         powers = dict.fromkeys(names)
         if varying:
-            z, position = F.col("_value"), F.col("_position")
-            low, high = (F.lit(list(ends))[position] for ends in zip(*varying.values()))
-            bins = (
-                melt(logs, list(varying))
-                .groupBy(position, bin_index(z, low, high, HISTOGRAM_BINS).alias("bin"))
-                .agg(F.count(z).alias("n"), F.avg(z).alias("z"), F.stddev_pop(z).alias("spread"))
-            )
-            histograms = bins.toArrow().sort_by("bin").to_pandas().groupby("_position")
-            for name, (_, own) in zip(varying, histograms, strict=True):
+            binned = {
+                name: {"z": column(name), "bin": bin_index(column(name), ends, HISTOGRAM_BINS)}
+                for name, ends in varying.items()
+            }
+            bins = logs.select(one_row_per("name", binned)).dropna().groupBy("name", "bin")
+            bins = bins.agg(*map(F.expr, ["count(z) n", "avg(z) z", "stddev_pop(z) spread"]))
+            for name, own in bins.toArrow().sort_by("bin").to_pandas().groupby("name"):
                 # Two points per bin reproduce both its mean and its variance.
                 points = np.concatenate([own.z - own.spread, own.z + own.spread])
                 weights = np.tile(own.n / (2 * own.n.sum()), 2)
@@ -113,8 +111,9 @@ def _likelihood_slope(z: np.ndarray, weights: np.ndarray, rate: np.ndarray | flo
     unit, growth = np.exp(-top), np.exp(a - top)
     near_zero = np.abs(a) < 1e-3
     divisor = np.where(near_zero, 1.0, a)
-    first = np.where(near_zero, unit * (1 + a / 2 + a**2 / 6 + a**3 / 24), (growth - unit) / divisor)
-    second = np.where(near_zero, unit * (1 / 2 + a / 3 + a**2 / 8), (growth - first) / divisor)
+    series = unit * (1 + a / 2 + a**2 / 6 + a**3 / 24), unit * (1 / 2 + a / 3 + a**2 / 8)
+    first = np.where(near_zero, series[0], (growth - unit) / divisor)
+    second = np.where(near_zero, series[1], (growth - first) / divisor)
     t, derivative = z * first, z * z * second
     t, derivative = t - weights @ t, derivative - weights @ derivative
     return weights @ z - (weights @ (t * derivative)) / (weights @ (t * t))

@@ -3,18 +3,19 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from plumbline.functions.columns import column, finite, finite_sql, name_at
+from plumbline.functions.columns import Names, as_names, column, double, finite, finite_sql, quoted
+from plumbline.functions.scalar import Range
 from plumbline.functions.statistics import mean, sample_deviation
 from plumbline.operators.grouping import join_per_group
-from plumbline.operators.long_form import melt, typed_value_counts
+from plumbline.operators.long_form import melt, value_counts_by_type
 from plumbline.operators.quantiles import quantiles
+from plumbline.operators.relational import laid_out, one_row_per, stack_tables
 from plumbline.operators.schema import require_columns
 from plumbline.sources.scratch import checkpointed, staged
-from plumbline.sources.tables import small_table
 
 # A feature with at most this many distinct values is categorical, any other quantitative.
 MAX_LEVELS = 8
@@ -23,7 +24,12 @@ CATEGORICAL, QUANTITATIVE = "categorical", "quantitative"
 # Values are hashed into this many slots to find out whether a column has only a few.
 LEVEL_SLOTS = 1024
 
-Range = tuple[float | None, float | None]
+# Sketch sizes. One standard error is about 0.01% in rank and 0.8% of a distinct count.
+QUANTILE_SKETCH_K = 8000
+DISTINCT_SKETCH_BITS = 14
+
+# The sketches of all input partitions are first merged in this many tasks.
+SKETCH_MERGERS = 512
 
 
 def column_ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, Range]:
@@ -35,34 +41,29 @@ def column_ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, Range]:
     return {name: tuple(found) for name, found in zip(columns, df.selectExpr(*ends).first())}
 
 
-def _per_column(df: DataFrame, columns: Sequence[str], statistics: DataFrame) -> DataFrame:
-    """Label statistics that have one row per `position`. A column without one gets nulls."""
-    labels = small_table(
-        df.sparkSession,
-        [(i, name, i + 1, df.schema[name].dataType.simpleString()) for i, name in enumerate(columns)],
-        "position int, column_name string, ordinal int, data_type string",
-    )
-    return labels.join(F.broadcast(statistics), "position", "left").drop("position")
-
-
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: its place and type, the table's shape, and exact missing and distinct counts."""
-    counts, _ = typed_value_counts(df, df.columns)
-    totals = counts.groupBy("position").agg(
-        F.sum("n").alias("n_rows"),
-        F.sum(F.when(~F.col("is_present"), F.col("n"))).alias("n_missing"),
-        F.sum(F.when(F.col("is_present"), F.col("n"))).alias("n_present"),
-        F.count_if("is_present").alias("n_distinct"),
+    totals = [
+        counts.groupBy("column_name").agg(
+            F.sum("n").alias("n_rows"),
+            F.expr("sum(IF(value IS NULL, n, 0)) AS n_missing"),
+            F.count("value").alias("n_distinct"),
+        )
+        for counts in value_counts_by_type(df, df.columns)
+    ]
+    profile = laid_out(
+        stack_tables(*totals),
+        [(name, ordinal, kind) for ordinal, (name, kind) in enumerate(df.dtypes, start=1)],
+        "column_name string, ordinal int, data_type string",
     )
-    profile = _per_column(df, df.columns, totals).fillna(0)
-    return profile.select(
+    return profile.fillna(0).selectExpr(
         "column_name",
         "ordinal",
         "data_type",
         "n_rows",
-        F.lit(len(df.columns)).alias("n_columns"),
+        f"{len(df.columns)} AS n_columns",
         "n_missing",
-        "n_present",
+        "n_rows - n_missing AS n_present",
         "n_distinct",
     )
 
@@ -73,22 +74,23 @@ def value_counts(df: DataFrame, columns: Sequence[str], keep_missing: bool = Tru
     Numbers go to number_value and everything else to text_value. Both are null for missing.
     """
     require_columns(df, columns)
-    entries = []
-    for position, name in enumerate(columns):
-        is_number = isinstance(df.schema[name].dataType, NumericType)
-        number, text = (finite(name), F.lit(None)) if is_number else (F.lit(None), column(name))
-        entries.append(
-            F.struct(
-                F.lit(position).alias("position"),
-                number.cast("double").alias("number_value"),
-                text.cast("string").alias("text_value"),
+    casts = [
+        f"CAST({quoted(name)} AS"
+        f" {'DOUBLE' if isinstance(df.schema[name].dataType, NumericType) else 'STRING'})"
+        for name in columns
+    ]
+    tables = []
+    for counts in value_counts_by_type(df.selectExpr(*casts), columns):
+        is_number = isinstance(counts.schema["value"].dataType, NumericType)
+        tables.append(
+            (counts if keep_missing else counts.where("value IS NOT NULL")).selectExpr(
+                "column_name",
+                f"double({'value' if is_number else 'NULL'}) AS number_value",
+                f"string({'NULL' if is_number else 'value'}) AS text_value",
+                "n",
             )
         )
-    values = df.select(F.inline(F.array(*entries)))
-    if not keep_missing:
-        values = values.where("number_value IS NOT NULL OR text_value IS NOT NULL")
-    counts = values.groupBy("position", "number_value", "text_value").agg(F.count("*").alias("n"))
-    return counts.select(name_at(columns, "position").alias("column_name"), "*").drop("position")
+    return stack_tables(*tables)
 
 
 def rank_by_frequency(counts: DataFrame) -> DataFrame:
@@ -105,57 +107,73 @@ def rank_by_frequency(counts: DataFrame) -> DataFrame:
     return ranked.drop("_n")
 
 
+def _center_and_spread(value: Column) -> dict[str, Column]:
+    return {
+        "n_rows": F.count("*"),
+        "n_present": F.count(value),
+        "mean": mean(value),
+        "std": sample_deviation(value),
+    }
+
+
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per numeric column: counts, mean, sample deviation, extremes, exact quartiles and range."""
     require_columns(df, columns)
-    rows = []
-    for ordinal, (name, quartiles) in enumerate(quantiles(df, columns).items(), start=1):
+    rows = {}
+    for ordinal, (name, (q1, median, q3)) in enumerate(quantiles(df, columns).items(), start=1):
         value = finite(name)
-        q1, median, q3 = (F.lit(q).cast("double") for q in quartiles)
-        rows.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(ordinal).alias("ordinal"),
-                F.lit(df.schema[name].dataType.simpleString()).alias("data_type"),
-                F.count("*").alias("n_rows"),
-                F.count(value).alias("n_present"),
-                mean(value).alias("mean"),
-                sample_deviation(value).alias("std"),
-                F.min(value).alias("min_value"),
-                q1.alias("q1"),
-                median.alias("median"),
-                q3.alias("q3"),
-                F.max(value).alias("max_value"),
-                (F.max(value) - F.min(value)).alias("value_range"),
-            )
-        )
-    return df.agg(F.array(*rows).alias("columns")).select(F.inline("columns"))
-
-
-def describe_approximately(
-    df: DataFrame, columns: Sequence[str], tolerance: float = 0.0005
-) -> DataFrame:
-    """A one-pass summary from sketches. Count, mean and extremes are exact.
-
-    Quartiles are off by at most `tolerance` in rank, and n_distinct by about 0.5%.
+        rows[name] = {
+            "ordinal": F.lit(ordinal),
+            "data_type": F.lit(df.schema[name].dataType.simpleString()),
+            **_center_and_spread(value),
+            "min_value": F.min(value),
+            "q1": double(q1),
+            "median": double(median),
+            "q3": double(q3),
+            "max_value": F.max(value),
+            "value_range": F.max(value) - F.min(value),
+        }
+    return df.select(one_row_per("column_name", rows))
+
+
+def describe_groups(df: DataFrame, columns: Sequence[str], by: Names) -> DataFrame:
+    """Per group and numeric column, in one pass: counts, mean and sample deviation."""
+    require_columns(df, [*columns, *as_names(by)])
+    rows = {name: _center_and_spread(finite(name)) for name in columns}
+    return df.groupBy(*map(column, as_names(by))).agg(one_row_per("column_name", rows))
+
+
+def describe_approximately(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A one-pass summary: exact n, mean and extremes, with quartiles and n_distinct from sketches.
+
+    The sketches are merged in two steps, since one task could not take in those of a huge table.
     """
     require_columns(df, columns)
-    value = F.col("_value")
-    quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], round(1 / tolerance))
-    statistics = (
-        melt(df, columns)
-        .groupBy(F.col("_position").alias("position"))
-        .agg(
-            F.count(value).alias("n"),
-            mean(value).alias("mean"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            *[quartiles[i].alias(name) for i, name in enumerate(["q1", "median", "q3"])],
-            F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(value), 16)).alias("n_distinct"),
-        )
+    values = df.selectExpr(*[f"{finite_sql(name)} AS v{i}" for i, name in enumerate(columns)])
+    parts = [
+        f"struct({i} AS position, count(v{i}) AS n, sum(v{i}) AS total,"
+        f" min(v{i}) AS low, max(v{i}) AS high,"
+        f" kll_sketch_agg_double(v{i}, {QUANTILE_SKETCH_K}) AS ranks,"
+        f" hll_sketch_agg(nvl2(v{i}, xxhash64(v{i}), NULL), {DISTINCT_SKETCH_BITS}) AS seen)"
+        for i in range(len(columns))
+    ]
+    merger = (F.spark_partition_id() % SKETCH_MERGERS).alias("merger")
+    sketches = values.select("*", merger).groupBy("merger")
+    sketches = sketches.agg(F.expr(f"inline(array({', '.join(parts)}))"))
+
+    ranks = F.when(F.sum("n") > 0, F.kll_merge_agg_double("ranks", QUANTILE_SKETCH_K))
+    quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    mean_value = F.when(F.min("low") < F.max("high"), F.sum("total") / F.sum("n"))
+    summary = sketches.groupBy("position").agg(
+        F.sum("n").alias("n"),
+        mean_value.otherwise(F.min("low")).alias("mean"),
+        F.min("low").alias("min_value"),
+        F.max("high").alias("max_value"),
+        *[F.kll_sketch_get_quantile_double(ranks, F.lit(p)).alias(q) for q, p in quartiles.items()],
+        F.hll_sketch_estimate(F.hll_union_agg("seen")).alias("n_distinct"),
     )
-    summary = _per_column(df, columns, statistics).fillna({"n": 0, "n_distinct": 0})
-    return summary.drop("ordinal", "data_type")
+    summary = laid_out(summary, enumerate(columns), "position int, feature string")
+    return summary.drop("position").fillna({"n": 0, "n_distinct": 0})
 
 
 @dataclass(frozen=True)
@@ -183,13 +201,11 @@ def profile_features(
     """
     require_columns(df, columns)
     features: dict[str, Feature] = {}
-    attempt = 0
+    n_slots = LEVEL_SLOTS
     while unsettled := [name for name in columns if name not in features]:
-        slots = (
-            melt(df, unsettled)
-            .groupBy("_position", F.expr(f"pmod(xxhash64({attempt}, _value), {LEVEL_SLOTS << attempt})"))
-            .agg(F.min("_value").alias("low"), F.max("_value").alias("high"))
-        )
+        slot = F.pmod(F.xxhash64("_value"), F.lit(n_slots))
+        slots = melt(df, unsettled).groupBy("_position", slot)
+        slots = slots.agg(F.min("_value").alias("low"), F.max("_value").alias("high"))
         totals = slots.groupBy("_position").agg(
             F.min("low"), F.max("high"), F.count("*"), F.expr("count_if(low < high)")
         )
@@ -200,5 +216,5 @@ def profile_features(
                 features[name] = Feature(name, low, high, None)
             elif not shared:
                 features[name] = Feature(name, low, high, used)
-        attempt += 1
+        n_slots *= 16
     return [features[name] for name in columns]

@@ -20,8 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import Names, as_names, column, finite, finite_sql, quoted
+from plumbline.functions.columns import Names, as_names, column, finite, quoted
 from plumbline.operators.grouping import join_per_group
+from plumbline.operators.schema import require_columns
 from plumbline.sources.scratch import checkpointed
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -38,15 +39,15 @@ FIRST_GROUP_DIGITS = 5
 Probability = float | Fraction
 
 
-def _bucket_sql(value: str, digits: int | None) -> str:
-    """SQL that rounds a number to its leading binary digits, or keeps all of them for None.
+def _bucket_sql(digits: int | None) -> str:
+    """SQL that rounds `_value` to its leading binary digits, or keeps all of them for None.
 
     This is Veltkamp's splitting (Dekker 1971), scaled down first so that it cannot overflow.
     Rounding never reverses an order, so every bucket is an interval of values.
     """
     if digits is None:
-        return value
-    small = f"(CAST({value} AS DOUBLE) * {2.0**-53!r}D)"
+        return "_value"
+    small = f"(CAST(_value AS DOUBLE) * {2.0**-53!r}D)"
     large = f"({small} * {2.0 ** (53 - digits) + 1!r}D)"
     return f"({large} - ({large} - {small}))"
 
@@ -58,7 +59,7 @@ def _more_digits(digits: int, open_rows: int, open_buckets: int) -> int | None:
 
 
 def _count_buckets(values: DataFrame, by: Sequence[str], digits: int | None) -> DataFrame:
-    bucket = F.expr(f"{_bucket_sql('_value', digits)} AS _bucket")
+    bucket = F.expr(f"{_bucket_sql(digits)} AS _bucket")
     return values.groupBy(*map(column, by), bucket).agg(
         *map(F.expr, ["count(*) AS _size", "min(_value) AS _low", "max(_value) AS _high"])
     )
@@ -94,25 +95,25 @@ def quantile_ranks(probabilities: Iterable[Probability], n: int) -> list[int]:
 class _Search:
     """Narrows one column down to its wanted ranks."""
 
-    def __init__(self, name: str, ranks_of: Callable[[int], Iterable[int]], tolerance: float):
-        self.value = quoted(name)
+    def __init__(self, ranks_of: Callable[[int], Iterable[int]], tolerance: float):
         self.ranks_of = ranks_of
         self.tolerance = tolerance
         self.result = OrderStatistics()
-        self.candidates = "true"
-        self.open_rows = self.open_buckets = 0
-        # Each rank that is still sought, and its rank among the remaining candidates.
+        self.open_rows = 0
+        # Each rank that is still sought, and its rank among the rows of the open buckets.
         self.pending: dict[int, int] | None = None
 
-    def narrow(self, buckets: pa.Table, digits: int | None) -> None:
-        """Settle the ranks that these sorted bucket counts decide, and keep the others' buckets."""
+    def narrow(self, buckets: pa.Table) -> list[int]:
+        """Settle the ranks that these sorted buckets decide. Gives the ids of those still open."""
         sizes = buckets["_size"].to_numpy()
         starts = np.cumsum(sizes) - sizes
         if self.pending is None:
             n = self.result.n = int(sizes.sum())
             self.pending = {rank: rank for rank in sorted(self.ranks_of(n))} if n else {}
+        elif sizes.sum() != self.open_rows:
+            raise RuntimeError("the table gave different values in two passes; stage it first")
 
-        pending, kept_starts, self.open_rows = {}, {}, 0
+        pending, open_starts, self.open_rows = {}, {}, 0
         for rank, place in self.pending.items():
             i = int(np.searchsorted(starts, place, side="right")) - 1
             before = place - int(starts[i])
@@ -121,50 +122,50 @@ class _Search:
             if low == high or min(before, after) <= self.tolerance * self.result.n:
                 self.result.at[rank] = low if before <= after else high
                 continue
-            if i not in kept_starts:
-                kept_starts[i] = self.open_rows
+            if i not in open_starts:
+                open_starts[i] = self.open_rows
                 self.open_rows += int(sizes[i])
-            pending[rank] = kept_starts[i] + before
-
-        self.pending, self.open_buckets = pending, len(kept_starts)
-        if pending:
-            kept = ", ".join(f"{buckets['_bucket'][i].as_py()!r}D" for i in kept_starts)
-            self.candidates += f" AND {_bucket_sql(self.value, digits)} IN ({kept})"
+            pending[rank] = open_starts[i] + before
+        self.pending = pending
+        return [buckets["_id"][i].as_py() for i in open_starts]
 
 
 def order_statistics(
     df: DataFrame, ranks_of: Callable[[int], Iterable[int]], tolerance: float = 0.0
 ) -> list[OrderStatistics]:
-    """For every column of `df`, its non-null values at the ranks `ranks_of(n)`.
+    """For every column of `df`, its finite values at the ranks `ranks_of(n)`.
 
     The columns are of one numeric type and share their passes. With a `tolerance`, a value may be
     off by that share of n in rank.
     """
-    searches = [_Search(name, ranks_of, tolerance) for name in df.columns]
-    active = searches
+    searches = [_Search(ranks_of, tolerance) for _ in df.columns]
+    entries = ", ".join(map(quoted, df.columns))
+    values = df.selectExpr(f"posexplode(array({entries})) AS (_search, _value)")
+    values = values.where("abs(double(_value)) < double('inf')")
     digits = max(1, FIRST_DIGITS + 1 - len(searches).bit_length())
-    while active:
-        entries = ", ".join(f"IF({s.candidates}, {s.value}, NULL)" for s in active)
-        values = df.selectExpr(f"posexplode(array({entries})) AS (_search, _value)")
-        counts = _count_buckets(values.where("_value IS NOT NULL"), ["_search"], digits).toArrow()
-        for i, search in enumerate(active):
-            search.narrow(counts.filter(pc.equal(counts["_search"], i)).sort_by("_low"), digits)
-        active = [search for search in active if search.pending]
-        if active:
-            digits = _more_digits(
-                digits, sum(s.open_rows for s in active), sum(s.open_buckets for s in active)
-            )
+    while searches:
+        counts = _count_buckets(values, ["_search"], digits)
+        counts = counts.selectExpr("*", "xxhash64(_search, _bucket) AS _id").toArrow()
+        open_ids = []
+        for i, search in enumerate(searches):
+            open_ids += search.narrow(counts.filter(pc.equal(counts["_search"], i)).sort_by("_low"))
+        if not open_ids:
+            break
+        listed = ", ".join(f"{bucket}L" for bucket in open_ids)
+        values = values.where(f"xxhash64(_search, {_bucket_sql(digits)}) IN ({listed})")
+        digits = _more_digits(digits, sum(s.open_rows for s in searches), len(open_ids))
     return [search.result for search in searches]
 
 
-def finite_order_statistics(
+def column_order_statistics(
     df: DataFrame,
     columns: Sequence[str],
     ranks_of: Callable[[int], Iterable[int]],
     tolerance: float = 0.0,
 ) -> dict[str, OrderStatistics]:
-    """`order_statistics` over the finite values of the named columns, as doubles."""
-    values = df.selectExpr(*[f"{finite_sql(name)} AS value_{i}" for i, name in enumerate(columns)])
+    """`order_statistics` of the named columns, taken as doubles."""
+    require_columns(df, columns)
+    values = df.selectExpr(*[f"double({quoted(name)}) AS v{i}" for i, name in enumerate(columns)])
     return dict(zip(columns, order_statistics(values, ranks_of, tolerance)))
 
 
@@ -175,7 +176,7 @@ def quantiles(
     tolerance: float = 0.0,
 ) -> dict[str, list[float | None]]:
     """Linearly interpolated quantiles of each column's finite values; None without any."""
-    found = finite_order_statistics(
+    found = column_order_statistics(
         df, columns, lambda n: quantile_ranks(probabilities, n), tolerance
     )
     return {name: [found[name].quantile(p) for p in probabilities] for name in columns}

@@ -1,6 +1,6 @@
 """Linear models under squared error. Spark aggregates the moments; what is left to solve is p by p.
 
-Every model has an unpenalised intercept. Where the weights are not unique, least squares takes
+Every model has an unpenalized intercept. Where the weights are not unique, least squares takes
 those of minimum norm, so a constant feature gets 0.
 """
 
@@ -99,7 +99,7 @@ class MomentRegressor(Regressor):
 def whitening_basis(covariance: np.ndarray) -> np.ndarray:
     """A matrix B with B'CB = I whose columns span the weights that the data can tell apart.
 
-    B B' is the pseudo-inverse of C. The rank is judged on correlations, so units do not affect it.
+    B B' is the pseudo-inverse of C. The rank is decided on correlations, so units do not affect it.
     """
     deviations = np.sqrt(np.diag(covariance))
     varying = deviations > 0
@@ -123,7 +123,7 @@ class MeanBaseline(MomentRegressor):
 
 @dataclass
 class LeastSquares(MomentRegressor):
-    """Minimises SSE/(2n) + alpha/2 * sum(w^2): ordinary least squares, or ridge with an `alpha`."""
+    """Minimizes SSE/(2n) + alpha/2 * sum(w^2): ordinary least squares, or ridge with an `alpha`."""
 
     alpha: float = 0.0
 
@@ -134,9 +134,9 @@ class LeastSquares(MomentRegressor):
 
 @dataclass
 class Lasso(MomentRegressor):
-    """Minimises SSE/(2n) + alpha * sum(|w|), which sets the weights of weak features to exactly 0.
+    """Minimizes SSE/(2n) + alpha * sum(|w|), which sets the weights of weak features to exactly 0.
 
-    It uses the feature-sign search of Lee et al. (2007), which ends at the exact minimiser even on
+    It uses the feature-sign search of Lee et al. (2007), which ends at the exact minimizer even on
     nearly collinear features, where coordinate descent crawls.
     """
 

@@ -1,12 +1,13 @@
 """Filtering, joining, stacking and reshaping tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import ColumnOrName, Names, as_names, column
+from plumbline.sources.tables import small_table
 
 # Up to this many lookup keys become an IN list, which Parquet and JDBC scans can apply themselves.
 MAX_INLINED_KEYS = 200
@@ -33,6 +34,16 @@ def lookup(df: DataFrame, table: DataFrame, key: Names, found: str) -> DataFrame
     return joined.withColumn(found, column(found).isNotNull())
 
 
+def laid_out(results: DataFrame, labels: Iterable[Sequence], schema: str) -> DataFrame:
+    """One row for each of the `labels`, so that an empty bin or column is still listed.
+
+    `results` is an aggregate over the first label column. Having at most one row per label, it is
+    safe to broadcast.
+    """
+    layout = small_table(results.sparkSession, labels, schema)
+    return layout.join(F.broadcast(results), layout.columns[0], "left")
+
+
 def attach_columns(tables: Mapping[str, DataFrame], key: Names) -> DataFrame:
     """Put tables side by side by key, keeping rows that only some have.
 
@@ -50,6 +61,11 @@ def stack_tables(*tables: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def stack_named(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """`stack_tables`, with the name of each row's table in the leading column `label`."""
+    return stack_tables(*[df.select(F.lit(name).alias(label), "*") for name, df in tables.items()])
+
+
 def first_rows(df: DataFrame, n: int, order: Sequence[ColumnOrName], number: str) -> DataFrame:
     """The first n rows in the given order, numbered from 1 in a leading column.
 

@@ -10,25 +10,31 @@ from dataclasses import dataclass, replace
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import double, double_array, finite
-from plumbline.functions.probability import normal_quantile
+from plumbline.functions.columns import double, finite, literal
+from plumbline.functions.probability import normal_quantile, normal_quantile_argument
+from plumbline.functions.scalar import Range
 from plumbline.functions.statistics import mean, variance
 from plumbline.operators.moments import Moments
 from plumbline.operators.profiling import column_ranges
-from plumbline.operators.quantiles import finite_order_statistics, quantile_ranks, quantiles
+from plumbline.operators.quantiles import column_order_statistics, quantile_ranks, quantiles
 from plumbline.operators.schema import require_columns
 from plumbline.operators.splits import SPLIT, TRAIN
 from plumbline.operators.stages import FittedStage, Stage
 
 UNIFORM, NORMAL = "uniform", "normal"
 
+# The JVM does not compile very long methods, and then runs them about twenty times slower. The
+# generated code of a quantile transform stays short enough with this many columns at a time.
+COLUMNS_PER_STAGE = 2
+
 
 def with_suffix(columns: Sequence[str], suffix: str = "_scaled") -> dict[str, str]:
-    """A `columns` argument that makes a scaler add a twin of each column instead of replacing it."""
+    """Makes a scaler add a twin of each of these `columns` instead of replacing it."""
     return {name: name + suffix for name in columns}
 
 
@@ -75,22 +81,22 @@ def scale_sets(df: DataFrame, scaler: Scaler) -> tuple[DataFrame, ScalerModel]:
 
 @dataclass
 class LinearScalerModel(ScalerModel):
-    """(x - centre) / spread, stretched from [0, 1] onto [low, high].
+    """(x - center) / spread, stretched from [0, 1] onto [low, high].
 
-    `lines` holds [centre, spread, low, high] for each input column.
+    `lines` holds [center, spread, low, high] for each input column.
     """
 
     lines: dict[str, list[float | None]]
 
     def scaled(self, name: str) -> Column:
         """The scaled value of one input column."""
-        centre, spread, low, high = self.lines[name]
-        return (finite(name) - double(centre)) / spread * (high - low) + low
+        center, spread, low, high = self.lines[name]
+        return (finite(name) - double(center)) / spread * (high - low) + low
 
     def restored(self, name: str, scaled: Column) -> Column:
         """A scaled value of that input column, back in the original units."""
-        centre, spread, low, high = self.lines[name]
-        return (scaled - low) / (high - low) * spread + double(centre)
+        center, spread, low, high = self.lines[name]
+        return (scaled - low) / (high - low) * spread + double(center)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.outputs)
@@ -104,9 +110,9 @@ class LinearScalerModel(ScalerModel):
         )
 
 
-def _line(centre: float | None, spread: float | None, low: float = 0, high: float = 1) -> list:
+def _line(center: float | None, spread: float | None, low: float = 0, high: float = 1) -> list:
     """A constant column has no spread to divide by, so it is only shifted."""
-    return [centre, spread or 1.0, float(low), float(high)]
+    return [center, spread or 1.0, float(low), float(high)]
 
 
 @dataclass
@@ -121,7 +127,7 @@ class MinMaxScaler(Scaler):
     def _learn(self, dataset: DataFrame, names: list[str]) -> LinearScalerModel:
         return self.from_ranges(column_ranges(dataset, names))
 
-    def from_ranges(self, ranges: Mapping[str, tuple]) -> LinearScalerModel:
+    def from_ranges(self, ranges: Mapping[str, Range]) -> LinearScalerModel:
         """The fitted model for extremes that are known already."""
         lines = {}
         for name in self.columns:
@@ -147,16 +153,14 @@ class StandardScaler(Scaler):
     def from_moments(self, moments: Moments) -> LinearScalerModel:
         """The fitted model for moments that are known already."""
         own = moments.select(list(self.columns))
-        lines = {
-            name: _line(centre if own.n else None, spread)
-            for name, centre, spread in zip(own.columns, own.means.tolist(), own.deviations.tolist())
-        }
+        found = zip(own.columns, own.means.tolist(), own.deviations.tolist())
+        lines = {name: _line(center if own.n else None, spread) for name, center, spread in found}
         return LinearScalerModel(self.outputs, lines)
 
 
 @dataclass
 class RobustScaler(Scaler):
-    """Centres on the median and divides by the interquartile range, which outliers barely move."""
+    """Centers on the median and divides by the interquartile range, which outliers barely move."""
 
     def _learn(self, dataset: DataFrame, names: list[str]) -> LinearScalerModel:
         lines = {
@@ -175,45 +179,49 @@ class QuantileScalerModel(ScalerModel):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.outputs)
-        results, helpers = {}, []
-        for i, (name, output) in enumerate(self.outputs.items()):
-            if not self.knots[name]:
-                results[output] = double(None)
-                continue
-            value, segment, share = (f"_{helper}_{i}" for helper in ("value", "segment", "share"))
-            helpers += [value, segment, share]
-            # Adding 0 turns -0 into 0, which the binary search would tell apart.
-            knots = np.array(self.knots[name]) + 0.0
-            dataset = dataset.withColumn(value, finite(name) + 0.0)
-            splits = [-np.inf, *np.unique(knots).tolist(), np.inf]
-            dataset = Bucketizer(splits=splits, inputCol=value, outputCol=segment).transform(dataset)
-            # Coming out of a generator, the share is never inlined into its many later uses.
-            shares = F.array(_share_below(F.col(value), F.col(segment).cast("int"), knots))
-            dataset = dataset.withColumn(share, F.explode(shares))
-            results[output] = F.col(share) if self.distribution == UNIFORM else _score(F.col(share))
-        return dataset.withColumns(results).drop(*helpers)
-
-
-def _share_below(value: Column, segment: Column, knots: np.ndarray) -> Column:
-    """Interpolate a value's probability. `segment` counts the distinct knots at or below it."""
-    distinct, first, repeats = np.unique(knots, return_index=True, return_counts=True)
-    steps = max(len(knots) - 1, 1)
-    last = first + repeats - 1
+        # Adding 0 turns -0 into 0, which the binary search would tell apart.
+        inputs = {f"_input_{i}": finite(name) + 0.0 for i, name in enumerate(self.outputs)}
+        dataset = dataset.withColumns(inputs)
+        for i, (value, (name, output)) in enumerate(zip(inputs, self.outputs.items())):
+            if i and i % COLUMNS_PER_STAGE == 0:
+                # This merges no partitions, but it ends a stage of generated code.
+                dataset = dataset.coalesce(2**31 - 1)
+            dataset = _with_share(dataset, value, self.knots[name], output)
+            if self.distribution == NORMAL:
+                dataset = dataset.withColumn("_argument", normal_quantile_argument(output))
+                dataset = dataset.withColumn(output, normal_quantile(output, "_argument"))
+        return dataset.drop(*inputs, "_argument")
+
+
+def _with_share(df: DataFrame, value: str, knots: Sequence[float], output: str) -> DataFrame:
+    """Add the value's probability, interpolated between the two knots around it."""
+    if not knots:
+        return df.withColumn(output, double(None))
+    distinct, first, repeats = np.unique(np.add(knots, 0.0), return_index=True, return_counts=True)
+    last, steps = first + repeats - 1, max(len(knots) - 1, 1)
     # A repeated knot stands for the middle of its probabilities, except at the two ends.
     on_knot = (first + last) / (2 * steps)
     on_knot[-1], on_knot[0] = 1.0, 0.0
+    # One segment lies below the first knot, and one starts at each distinct knot.
+    segments = pd.DataFrame(
+        {
+            "knot": [distinct[0], *distinct],
+            "width": [np.inf, *np.diff(distinct), np.inf],
+            "on_knot": [0, *on_knot],
+            "low": [0, *last[:-1] / steps, 1],
+            "high": [0, *first[1:] / steps, 1],
+        }
+    )
+    fields = ", ".join(f"{name} double" for name in segments)
+    table = literal(segments.to_dict("records"), f"array<struct<{fields}>>")
+    splits = [-np.inf, *distinct.tolist(), np.inf]
+    located = Bucketizer(splits=splits, inputCol=value, outputCol="_segment").transform(df)
+    located = located.withColumn("_segment", F.get(table, F.col("_segment").cast("int")))
 
-    left = double_array([distinct[0], *distinct])[segment]
-    width = double_array([np.inf, *np.diff(distinct), np.inf])[segment]
-    start = double_array([0, *last[:-1] / steps, 1])[segment]
-    end = double_array([0, *first[1:] / steps, 1])[segment]
-    between = F.least(start + (value - left) / width * (end - start), end)
-    return F.when(value == left, double_array([0, *on_knot])[segment]).otherwise(between)
-
-
-def _score(share: Column) -> Column:
-    """The normal score of a share. Rounding noise around the median gives exactly 0."""
-    return F.when(F.abs(share - 0.5) < 4e-10, 0.0).otherwise(normal_quantile(share))
+    x, segment = F.col(value), F.col("_segment")
+    between = segment.low + (x - segment.knot) / segment.width * (segment.high - segment.low)
+    share = F.when(x == segment.knot, segment.on_knot).otherwise(F.least(between, segment.high))
+    return located.withColumn(output, share).drop("_segment")
 
 
 @dataclass
@@ -230,13 +238,13 @@ class QuantileScaler(Scaler):
 
     def _learn(self, dataset: DataFrame, names: list[str]) -> QuantileScalerModel:
         if self.distribution not in (UNIFORM, NORMAL):
-            raise ValueError(f"distribution is {UNIFORM!r} or {NORMAL!r}, got {self.distribution!r}")
+            raise ValueError(f"expected {UNIFORM!r} or {NORMAL!r}, got {self.distribution!r}")
 
         def probabilities(n: int) -> list[Fraction]:
             count = min(self.n_knots, n)
             return [Fraction(j, max(count - 1, 1)) for j in range(count)]
 
-        found = finite_order_statistics(
+        found = column_order_statistics(
             dataset, names, lambda n: quantile_ranks(probabilities(n), n), self.tolerance
         )
         knots = {

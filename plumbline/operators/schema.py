@@ -30,7 +30,7 @@ def select_columns(df: DataFrame, names: Names) -> DataFrame:
 
 
 def drop_columns(df: DataFrame, names: Names) -> DataFrame:
-    """Drop columns. Spark ignores a misspelt name, which would leave a leaking column in place."""
+    """Drop columns. Spark would ignore a misspelled name and leave a leaking column in place."""
     names = as_names(names)
     require_columns(df, names)
     return df.drop(*names)

@@ -85,7 +85,7 @@ def three_way_split(
     validate: float = VALIDATE_SHARE,
     seed: int = SEED,
 ) -> DataFrame:
-    """Add `split`: T = ceil(test * N) test rows, ceil(validate * (N - T)) validate, the rest train."""
+    """Add `split`, with T = ceil(test * N) test and ceil(validate * (N - T)) validate rows."""
     test_share, validate_share = _share(test), _share(validate)
 
     def last_ranks(n: int) -> dict[str, int]:
@@ -127,17 +127,15 @@ def _stratified_split(
 def _test_quota(df: DataFrame, by: Sequence[str], test: Fraction, seed: int) -> Column:
     """A class's number of test rows by largest remainders, given its columns and its size `_n`."""
     classes = checkpointed(df.groupBy(*map(column, by)).agg(F.count("*").alias("_n")))
-    # N rows allow fewer than sqrt(2N) different class sizes, however many classes there are.
-    sizes = classes.groupBy("_n").count().collect()
-    n = sum(size * count for size, count in sizes)
+    n = classes.agg(F.sum("_n")).first()[0] or 0
     n_test = ceil(test * n)
-    spare = n_test - sum(n_test * size // n * count for size, count in sizes)
-
     # In decimals, since the product of two row counts overflows 64 bits on large tables.
     claim = f"(CAST(_n AS DECIMAL(18)) * {n_test})"
     whole = F.expr(f"{claim} DIV {max(n, 1)}")
+    spare = n_test - (classes.agg(F.sum(whole)).first()[0] or 0)
     if not spare:
         return whole
+    # The spare places go to the classes from the `spare`-th highest priority up.
     remainder = F.expr(f"CAST({claim} % {n} AS DECIMAL(16)) * {2**64}")
     priority = remainder + _lot(classes, by, seed, "tie")
     (priorities,) = order_statistics(classes.select(priority.alias("p")), lambda m: [m - spare])

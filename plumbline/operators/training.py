@@ -54,8 +54,8 @@ class TrainingSet:
         if isinstance(model, LinearScalerModel) and self._moments is not None:
             moments = self._moments.mapped(
                 {
-                    name: (centre or 0.0, (high - low) / spread, low)
-                    for name, (centre, spread, low, high) in model.lines.items()
+                    name: (center or 0.0, (high - low) / spread, low)
+                    for name, (center, spread, low, high) in model.lines.items()
                 }
             )
         return TrainingSet(model.transform(self.rows), self.features, self.target, moments), model

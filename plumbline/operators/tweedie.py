@@ -1,4 +1,4 @@
-"""Generalised linear models with a Tweedie variance: normal, Poisson, gamma and those between.
+"""Generalized linear models with a Tweedie variance: normal, Poisson, gamma and those between.
 
 MLlib has this family too, but scales its penalty differently and fits one model at a time. Here
 each Newton step is one Spark aggregate that serves all the models being fitted.
@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import column, double_array
+from plumbline.functions.columns import column, literal
 from plumbline.operators.regression import (
     LOG,
     LeastSquares,
@@ -25,12 +25,12 @@ from plumbline.operators.training import TrainingSet
 
 
 class ConvergenceWarning(UserWarning):
-    """A fit found no minimiser. Its model has no coefficients and predicts null."""
+    """A fit found no minimizer. Its model has no coefficients and predicts null."""
 
 
 @dataclass
 class Tweedie(Regressor):
-    """Minimises half the mean Tweedie deviance plus alpha/2 * sum(w^2).
+    """Minimizes half the mean Tweedie deviance plus alpha/2 * sum(w^2).
 
     `power` is 0, with the identity link, or at least 1, with the log link.
     """
@@ -66,21 +66,21 @@ def fit_tweedie_models(training: TrainingSet, estimators: Sequence[Tweedie]) ->
 
 
 def _pool_equal_features(training: TrainingSet) -> DataFrame:
-    """One row per distinct feature vector, centred: the deviance needs only the target's total."""
+    """One row per distinct feature vector, centered: the deviance needs only the target's total."""
     target = column(training.target).cast("double")
-    centred = [
-        (column(name).cast("double") - centre).alias(f"x{i}")
-        for i, (name, centre) in enumerate(zip(training.features, training.moments.means.tolist()))
+    centered = [
+        (column(name).cast("double") - center).alias(f"x{i}")
+        for i, (name, center) in enumerate(zip(training.features, training.moments.means.tolist()))
     ]
-    return training.rows.groupBy(*centred).agg(
+    return training.rows.groupBy(*centered).agg(
         F.count("*").alias("n"), F.sum(target).alias("total"), F.min(target).alias("lowest")
     )
 
 
 def _deviance_sums(pooled: DataFrame, fits: Sequence["_NewtonFit"]) -> list[Row]:
-    """For each fit at its current point: half the deviance (less a constant) and its derivatives."""
+    """Half the deviance, less a constant, and its derivatives at each fit's current point."""
     terms = ["1", *[f"x{i}" for i in range(len(fits[0].coefficients) - 1)]]
-    settings = F.array(*[double_array([fit.estimator.power, *fit.coefficients]) for fit in fits])
+    settings = literal([[f.estimator.power, *f.coefficients] for f in fits], "array<array<double>>")
     eta = " + ".join(f"setting[{i}] * {term}" for i, term in enumerate(terms, start=1))
     rows = (
         pooled.select("*", F.posexplode(settings).alias("fit", "setting"))
@@ -101,7 +101,7 @@ def _deviance_sums(pooled: DataFrame, fits: Sequence["_NewtonFit"]) -> list[Row]
 
 
 class _NewtonFit:
-    """One log-link fit in progress. It moves in whitened coordinates, where steps are comparable."""
+    """One log-link fit in progress. It moves in whitened coordinates, which are free of units."""
 
     def __init__(self, estimator: Tweedie, training: TrainingSet):
         self.estimator, self.training = estimator, training
@@ -119,7 +119,7 @@ class _NewtonFit:
 
     @property
     def coefficients(self) -> np.ndarray:
-        """The intercept and weights for the centred features."""
+        """The intercept and weights for the centered features."""
         return self.axes @ self.point
 
     def step(self, sums: Row) -> None:
@@ -156,7 +156,7 @@ class _NewtonFit:
         if not self.has_converged:
             warnings.warn(
                 f"the Tweedie fit with power {self.estimator.power} and alpha"
-                f" {self.estimator.alpha} found no minimiser in {self.steps} steps",
+                f" {self.estimator.alpha} found no minimizer in {self.steps} steps",
                 ConvergenceWarning,
                 stacklevel=2,
             )

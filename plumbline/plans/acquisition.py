@@ -81,7 +81,7 @@ def homes_from_database(spark: SparkSession, database: Database | None = None) -
 
 
 def land_use_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the parcels of each land use, to show what the home filter keeps and what is unlisted."""
+    """Count the parcels of each land use, showing which are homes and which are unlisted."""
     # Counting first leaves one row per land use to join, though most parcels share a single one.
     counts = read_table(spark, data_dir, ROLL).groupBy(LAND_USE).count()
     described = lookup(counts, read_table(spark, data_dir, LAND_USES), LAND_USE, "is_listed")

@@ -41,7 +41,7 @@ def approx_outlier_fences(
 
 
 def outliers_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove outliers within each postal area, so that dear areas are judged by their own prices."""
+    """Remove outliers within each postal area, so that each is held to its own prices."""
     parcels = read_table(spark, data_dir, ROLL).select(PARCEL, POSTAL_AREA, AREA, VALUE)
     return remove_outliers_by_group(parcels, [AREA, VALUE], by=POSTAL_AREA, key=PARCEL)
 

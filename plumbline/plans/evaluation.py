@@ -1,4 +1,4 @@
-"""Judging the tip and mileage lines, and the valuations of outside models."""
+"""Evaluating the tip and mileage lines, and the valuations of outside models."""
 
 from collections.abc import Sequence
 
@@ -62,8 +62,15 @@ def residual_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.residual_profile(predictions, "tip", ranges)
 
 
+def tip_fit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace actual, fitted and baseline tips along the bill."""
+    bills = read_table(spark, data_dir, "tips")
+    predictions, ranges = diagnostics.line_predictions(bills, "total_bill", "tip")
+    return diagnostics.fit_curve(predictions, "total_bill", "tip", ranges["total_bill"])
+
+
 def mileage_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit highway mileage on engine size, and judge the line against the mean."""
+    """Fit highway mileage on engine size, and compare the line with the mean."""
     line = with_measures(fit_lines(read_table(spark, data_dir, "vehicles"), "displ", "hwy"))
     return line.withColumnRenamed("r2_explained", "r2").select(
         *["n", "slope", "intercept", "sse", "ess", "tss"],
@@ -78,6 +85,13 @@ def fit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.fit_curve(predictions, "displ", "hwy", ranges["displ"])
 
 
+def mileage_residual_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the mileage line's residuals along engine size, where a curve would fit better."""
+    vehicles = read_table(spark, data_dir, "vehicles")
+    predictions, ranges = diagnostics.line_predictions(vehicles, "displ", "hwy")
+    return diagnostics.residual_profile(predictions, "hwy", {"displ": ranges["displ"]}).drop("axis")
+
+
 def valuation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every error and fit measure for each outside model."""
     errors = regression_errors(_scored_valuations(spark, data_dir), "tax_value", "estimate", MODEL)

@@ -72,6 +72,11 @@ def joint_distribution(
     return pairs.joint_distribution(vehicles, features, levels)
 
 
+def mileage_scatter(spark: SparkSession, data_dir: str, bins: int = 25) -> DataFrame:
+    """Turn the scatter plot of highway mileage against engine size into counts on a grid."""
+    return pairs.scatter_grid(read_table(spark, data_dir, "vehicles"), "displ", "hwy", bins)
+
+
 def pair_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the scatter matrix of the districts' indicators, with histograms on its diagonal."""
     districts = read_table(spark, data_dir, "districts")

@@ -22,9 +22,9 @@ from plumbline.operators.distributions import (
 from plumbline.operators.evaluation import BASELINE, regression_errors
 from plumbline.operators.missing import ModeImputer, missing_counts
 from plumbline.operators.outliers import remove_outliers
-from plumbline.operators.profiling import describe, value_counts
+from plumbline.operators.profiling import describe, describe_groups, value_counts
 from plumbline.operators.regression import PREDICTION, LeastSquares
-from plumbline.operators.relational import stack_tables
+from plumbline.operators.relational import stack_named
 from plumbline.operators.report import exploration_report
 from plumbline.operators.scaling import MinMaxScaler, StandardScaler, scale_sets
 from plumbline.operators.schema import (
@@ -97,6 +97,19 @@ def prepare_homes(
     return prepare(cached_homes(Store(spark, cache_dir), data_dir, PARQUET), as_of_year)
 
 
+def home_outlier_effect(
+    spark: SparkSession, data_dir: str, cache_dir: str | None = None
+) -> DataFrame:
+    """Compare the box statistics of the homes 'before' and 'after' their outliers are removed."""
+    homes = cached_homes(Store(spark, cache_dir), data_dir, PARQUET)
+    before, after = run_together(
+        spark,
+        lambda: box_statistics(homes, QUANTITIES),
+        lambda: box_statistics(remove_outliers(homes, QUANTITIES), QUANTITIES),
+    )
+    return stack_named("stage", {"before": before, "after": after})
+
+
 def wrangle_homes(
     spark: SparkSession,
     data_dir: str,
@@ -110,6 +123,14 @@ def wrangle_homes(
     return store.write("sets", homes, partition_by=SPLIT)
 
 
+def home_set_balance(
+    spark: SparkSession, data_dir: str, cache_dir: str | None = None, seed: int = SEED
+) -> DataFrame:
+    """Check that the three sets are alike: their sizes, and each feature's mean and spread."""
+    homes = wrangle(cached_homes(Store(spark, cache_dir), data_dir, PARQUET), seed)
+    return describe_groups(homes, feature_columns(homes, PARCEL), by=SPLIT)
+
+
 def wrangle_homes_xy(
     spark: SparkSession,
     data_dir: str,
@@ -208,9 +229,7 @@ def explore_homes_report(
     homes = wrangle(_acquire(store, data_dir, cache_dir), seed)
     train = store.write("train", separate_sets(homes).train)
     sections = store.write_all(exploration_report(train, feature_columns(train, PARCEL)))
-    return stack_tables(
-        *[table.select(F.lit(name).alias("section"), "*") for name, table in sections.items()]
-    )
+    return stack_named("section", sections)
 
 
 def kbest_home_features(
@@ -220,7 +239,7 @@ def kbest_home_features(
     seed: int = SEED,
     k: int = 2,
 ) -> DataFrame:
-    """Wrangle and standardise the homes, and find the k features that best explain value on train."""
+    """Wrangle and standardize the homes, and find the k best predictors of value on train."""
     homes = wrangle(cached_homes(Store(spark, cache_dir), data_dir, PARQUET), seed)
     features = feature_columns(homes, [PARCEL, TARGET])
     (scaled, _), n_train = run_together(

@@ -79,18 +79,20 @@ def ols_coefficient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lasso_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """See which standardised measurements survive four strengths of L1 penalty, in one pass."""
+    """See which standardized measurements survive four strengths of L1 penalty, in one pass."""
     training, _ = appraisal_training_set(read_table(spark, data_dir, "appraisals")).scaled()
     rows = [
-        (alpha, *term) for alpha in LASSO_ALPHAS for term in Lasso(alpha=alpha).solve(training).terms
+        (alpha, *term)
+        for alpha in LASSO_ALPHAS
+        for term in Lasso(alpha=alpha).solve(training).terms
     ]
     return small_table(spark, rows, "alpha double, term string, coefficient double")
 
 
 def tweedie_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit Tweedie models of the tip on standardised features, with and without an L2 penalty.
+    """Fit Tweedie models of the tip on standardized features, with and without an L2 penalty.
 
-    A fit that does not converge raises a `ConvergenceWarning` and has null coefficients.
+    A fit that does not converge issues a `ConvergenceWarning` and has null coefficients.
     """
     training, _ = TrainingSet(_usable_bills(spark, data_dir), TIP_FEATURES, "tip").scaled()
     estimators = [Tweedie(power=p, alpha=alpha) for p in TWEEDIE_POWERS for alpha in TWEEDIE_ALPHAS]
@@ -159,7 +161,7 @@ def log_target_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ols_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and judge one line of value on area for each postal area, tiny or huge."""
+    """Fit and evaluate one line of value on area for each postal area, tiny or huge."""
     lines = fit_lines(read_table(spark, data_dir, ROLL), AREA, VALUE, by=POSTAL_AREA)
     return with_measures(lines).select(
         POSTAL_AREA, "n", "slope", "intercept", "rmse", "baseline_rmse"
@@ -191,9 +193,9 @@ def model_comparison(
     errors = compare_models(scaler.transform(bills), "tip", "model_name", predictions, by=SPLIT)
 
     rows = errors.collect() if training.moments.n else []
-    judged = {r.model_name: r.rmse for r in rows if r[SPLIT] == VALIDATE and r.rmse is not None}
-    lowest = min(judged.values(), default=0.0)
-    best = [name for name, rmse in judged.items() if math.isclose(rmse, lowest, rel_tol=1e-12)]
+    checked = {r.model_name: r.rmse for r in rows if r[SPLIT] == VALIDATE and r.rmse is not None}
+    lowest = min(checked.values(), default=0.0)
+    best = [name for name, rmse in checked.items() if math.isclose(rmse, lowest, rel_tol=1e-12)]
     is_chosen = F.col("model_name").eqNullSafe(min(best, default=None))
     return small_table(spark, rows, errors.schema).drop("r2").withColumn("is_chosen", is_chosen)
 

@@ -45,10 +45,9 @@ def classify_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the roll's features in one pass, with estimated quartiles and distinct counts."""
+    """Summarize the roll's features in one pass, with estimated quartiles and distinct counts."""
     roll = read_table(spark, data_dir, ROLL)
-    summary = describe_approximately(roll, roll_features(roll))
-    return summary.withColumnRenamed("column_name", "feature")
+    return describe_approximately(roll, roll_features(roll))
 
 
 def correlation_significance(spark: SparkSession, data_dir: str) -> DataFrame:

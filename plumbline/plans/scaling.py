@@ -4,8 +4,6 @@ On the roll, the train rows are the parcels assessed before the current year. Ea
 fitted `scaler`, for reuse on other rows.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from plumbline.functions.columns import double, finite
@@ -13,7 +11,7 @@ from plumbline.functions.scalar import ratio
 from plumbline.operators.distributions import min_max_histograms, scaling_effect
 from plumbline.operators.missing import null_non_finite
 from plumbline.operators.power_scaling import BOX_COX, YEO_JOHNSON, PowerScaler, PowerScalerModel
-from plumbline.operators.relational import one_row_per
+from plumbline.operators.relational import one_row_per, stack_named
 from plumbline.operators.scaling import (
     NORMAL,
     LinearScalerModel,
@@ -27,15 +25,17 @@ from plumbline.operators.scaling import (
     with_suffix,
 )
 from plumbline.operators.schema import rename_columns
-from plumbline.operators.splits import SEED, SPLIT, three_way_split
+from plumbline.operators.splits import SEED, SPLIT, separate_sets, three_way_split
 from plumbline.plans.inputs import AREA, LOT, PARCEL, ROLL, VALUE, assessed_earlier
-from plumbline.session import run_together
+from plumbline.session import run_for_each
 from plumbline.sources.scratch import staged
 from plumbline.sources.store import Store
 from plumbline.sources.tables import read_table
 
 
-def _fit_on_roll(roll: DataFrame, scaler: Scaler, store: Store, name: str = "scaler") -> ScalerModel:
+def _fit_on_roll(
+    roll: DataFrame, scaler: Scaler, store: Store, name: str = "scaler"
+) -> ScalerModel:
     model = scaler.fit(roll.where(assessed_earlier()))
     store.save_model(name, model)
     return model
@@ -98,7 +98,7 @@ def quantile_normal_scaling(
 def approx_quantile_scaling(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tolerance: float = 0.001
 ) -> DataFrame:
-    """Map many-valued columns onto 0..1 through quantiles that may be off by `tolerance` in rank."""
+    """Map many-valued columns onto 0..1 through quantiles within `tolerance` in rank."""
     columns = {VALUE: "tax_value_scaled", "taxamount": "taxamount_scaled", LOT: "lot_scaled"}
     scaler = QuantileScaler(columns, tolerance=tolerance)
     return _scale_roll(Store(spark, output_dir), data_dir, scaler)
@@ -117,8 +117,7 @@ def inverse_scaling(spark: SparkSession, data_dir: str, output_dir: str | None =
         reloaded = store.load_model(name, LinearScalerModel)
         return {"scaled": scaled, "restored": reloaded.restored(AREA, scaled)}
 
-    results = run_together(spark, *[partial(there_and_back, name) for name in scalers])
-    return roll.select(PARCEL, one_row_per("scaler", dict(zip(scalers, results))))
+    return roll.select(PARCEL, one_row_per("scaler", run_for_each(spark, scalers, there_and_back)))
 
 
 def _with_power(df: DataFrame, key: str, model: PowerScalerModel) -> DataFrame:
@@ -148,6 +147,11 @@ def yeo_johnson_scaling(
     return _with_power(errors, "valuation_id", model)
 
 
+def _split_bills(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
+    bills = null_non_finite(read_table(spark, data_dir, "tips"))
+    return three_way_split(bills, "bill_id", test=0.12, validate=0.12, seed=seed)
+
+
 def scale_tip_splits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
@@ -156,14 +160,27 @@ def scale_tip_splits(
     Stores the three `sets` with all their columns, and the `scaler`.
     """
     store, twins = Store(spark, output_dir), with_suffix(["tip", "total_bill", "guests"])
-    bills = null_non_finite(read_table(spark, data_dir, "tips"))
-    split = three_way_split(bills, "bill_id", test=0.12, validate=0.12, seed=seed)
-    scaled, scaler = scale_sets(split, MinMaxScaler(twins))
+    scaled, scaler = scale_sets(_split_bills(spark, data_dir, seed), MinMaxScaler(twins))
     store.save_model("scaler", scaler)
     sets = store.write("sets", scaled, partition_by=SPLIT)
     return sets.select("bill_id", SPLIT, *twins, *twins.values())
 
 
+def tip_scaler_comparison(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Show on the train bills which scalers only move the amounts and which one reshapes them."""
+    train = separate_sets(_split_bills(spark, data_dir, seed)).train
+    scalers = {
+        "min_max": MinMaxScaler(),
+        "standard": StandardScaler(),
+        "robust": RobustScaler(),
+        "quantile_normal": QuantileScaler(distribution=NORMAL),
+    }
+    effects = run_for_each(
+        spark, scalers, lambda name: scaling_effect(train, "total_bill", scalers[name])
+    )
+    return stack_named("scaler", effects)
+
+
 def scaling_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what quantile-normal scaling does to floor area, before and after, bin by bin."""
     roll = read_table(spark, data_dir, ROLL)

@@ -1,13 +1,11 @@
 """Finding the features that matter most for fertility, tips, cylinders and appraised values."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.operators.missing import null_non_finite
 from plumbline.operators.regression import Lasso, Regressor
-from plumbline.operators.relational import stack_tables
+from plumbline.operators.relational import stack_named
 from plumbline.operators.scaling import MinMaxScaler, RobustScaler, Scaler, StandardScaler
 from plumbline.operators.selection import (
     eliminate_features,
@@ -26,7 +24,7 @@ from plumbline.plans.inputs import (
     appraisal_features,
     appraisal_training_set,
 )
-from plumbline.session import run_together
+from plumbline.session import run_for_each
 from plumbline.sources.store import Store
 from plumbline.sources.tables import read_table
 
@@ -72,10 +70,18 @@ def rfe_district_features(
     return ranking.select("feature", n_train, "ranking", "coefficient")
 
 
+def compare_district_selectors(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Rank all indicators of fertility both by F score and by recursive elimination."""
+    districts = read_table(spark, data_dir, "districts")
+    training = scaled_train_set(districts, "district_id", "fertility", seed=seed)
+    both = _k_best(training, k=1).join(eliminate_features(training, keep=1), "feature")
+    return both.selectExpr("feature", "n_train", "f_score", "score_rank", "ranking AS rfe_rank")
+
+
 def compare_tip_selectors(
     spark: SparkSession, data_dir: str, k: int = 2, seed: int = SEED
 ) -> DataFrame:
-    """Compare which k features of a bill the F score and recursive elimination choose for the tip."""
+    """Compare the k best predictors of the tip by F score and by recursive elimination."""
     ratios = tip_ratios()
     bills = read_table(spark, data_dir, "tips").withColumns(ratios)
     features = ["total_bill", "guests", *ratios]
@@ -93,7 +99,7 @@ def compare_tip_selectors(
 def kbest_tip_indicators(
     spark: SparkSession, data_dir: str, k: int = 3, seed: int = SEED
 ) -> DataFrame:
-    """Turn a bill's text flags into indicators, and pick the k features that best explain the tip."""
+    """Turn a bill's text flags into indicators, and pick the k best predictors of the tip."""
     indicators = tip_indicators()
     bills = read_table(spark, data_dir, "tips").withColumns(indicators)
     features = ["total_bill", "guests", *indicators]
@@ -137,17 +143,15 @@ def rfe_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def rank(name: str) -> DataFrame:
         scaled, _ = training.scaled(scalers[name])
-        ranking = eliminate_features(scaled, keep=1)
-        return ranking.select(F.lit(name).alias("scaler"), "feature", "ranking")
+        return eliminate_features(scaled, keep=1).select("feature", "ranking")
 
-    rankings = run_together(spark, *[partial(rank, name) for name in scalers])
-    return stack_tables(*rankings).where(has_rows)
+    return stack_named("scaler", run_for_each(spark, scalers, rank)).where(has_rows)
 
 
 def rfe_with_lasso(
     spark: SparkSession, data_dir: str, keep: int = 5, alpha: float = 1000.0
 ) -> DataFrame:
-    """Narrow the standardised measurements down by recursive elimination with a lasso."""
+    """Narrow the standardized measurements down by recursive elimination with a lasso."""
     training, _ = appraisal_training_set(read_table(spark, data_dir, "appraisals")).scaled()
     ranking = eliminate_features(training, keep, Lasso(alpha=alpha))
     return ranking.drop("selected").where(F.lit(training.moments.n > 0))

@@ -9,6 +9,6 @@ counts AS (
     FROM $roll_values JOIN edges USING (feature)
     GROUP BY ALL
 )
-SELECT feature, bin, lo + bin * (hi - lo) / 5 AS bin_low, lo + (bin + 1) * (hi - lo) / 5 AS bin_high,
-    coalesce(n, 0) AS n
+SELECT feature, bin, lo + bin * (hi - lo) / 5 AS bin_low,
+    lo + (bin + 1) * (hi - lo) / 5 AS bin_high, coalesce(n, 0) AS n
 FROM (SELECT *, unnest(range(5))::INT AS bin FROM edges) LEFT JOIN counts USING (feature, bin)

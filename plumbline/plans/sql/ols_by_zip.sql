@@ -9,11 +9,11 @@ lines AS (
     FROM usable
     GROUP BY regionidzip
 ),
-judged AS (
+checked AS (
     SELECT lines.*, sqrt(avg((intercept + slope * x - y) ^ 2)) AS raw
     FROM lines JOIN usable ON lines.regionidzip IS NOT DISTINCT FROM usable.regionidzip
     GROUP BY ALL
 )
 SELECT regionidzip, n, slope, intercept, if(raw <= 1e-6 * baseline_rmse, 0, raw) AS rmse,
     baseline_rmse
-FROM judged
+FROM checked

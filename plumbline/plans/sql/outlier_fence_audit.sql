@@ -13,11 +13,11 @@ WITH RECURSIVE entering AS (
     ) USING (step)
     WHERE measures[step] > q1 - 1.5 * (q3 - q1) AND measures[step] < q3 + 1.5 * (q3 - q1)
 ),
-judged AS (SELECT step, measures, measures[step] AS v FROM entering),
+checked AS (SELECT step, measures, measures[step] AS v FROM entering),
 fences AS (
     SELECT step, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3,
         q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence
-    FROM judged
+    FROM checked
     GROUP BY step
 )
 SELECT step::INT AS round_no, column_name, count(measures) AS n_in,
@@ -30,5 +30,5 @@ FROM unnest([
     'bedroomcnt', 'bathroomcnt', 'calculatedfinishedsquarefeet', 'taxvaluedollarcnt', 'taxamount'
 ]) WITH ORDINALITY AS listed(column_name, step)
 LEFT JOIN fences USING (step)
-LEFT JOIN judged USING (step)
+LEFT JOIN checked USING (step)
 GROUP BY ALL

@@ -7,7 +7,7 @@ lines AS (
     GROUP BY ALL
     HAVING n >= 3 AND min(cat_value) < max(cat_value)
 ),
-judged AS (
+checked AS (
     SELECT lines.*, sum((intercept + slope * cat_value - v) ^ 2) AS sse,
         list(DISTINCT cat_value) AS levels
     FROM lines JOIN pairs USING (cat_feature, quant_feature)
@@ -16,7 +16,7 @@ judged AS (
 bands AS (
     SELECT *, intercept + slope * cat_value AS fitted,
         1.96 * sqrt(sse / (n - 2) * (1 / n + (cat_value - mean_x) ^ 2 / sxx)) AS reach
-    FROM (SELECT *, unnest(levels) AS cat_value FROM judged)
+    FROM (SELECT *, unnest(levels) AS cat_value FROM checked)
 )
 SELECT cat_feature, quant_feature, cat_value, n, slope, fitted,
     fitted - reach AS band_low, fitted + reach AS band_high

@@ -12,7 +12,8 @@ staged AS (
     WINDOW own AS (PARTITION BY feature)
 ),
 edges AS (
-    SELECT stage, if(min(v) = max(v), 0.5, 0) AS margin, min(v) - margin AS lo, max(v) + margin AS hi
+    SELECT stage, if(min(v) = max(v), 0.5, 0) AS margin,
+        min(v) - margin AS lo, max(v) + margin AS hi
     FROM staged
     GROUP BY stage
 ),

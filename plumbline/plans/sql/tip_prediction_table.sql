@@ -9,5 +9,6 @@ WITH fitted AS (
 SELECT bill_id, total_bill, tip,
     mean_tip + slope * (total_bill - mean_bill) AS yhat, mean_tip AS yhat_baseline,
     yhat - tip AS residual, residual * residual AS residual_sq,
-    mean_tip - tip AS residual_baseline, residual_baseline * residual_baseline AS residual_baseline_sq
+    mean_tip - tip AS residual_baseline,
+    residual_baseline * residual_baseline AS residual_baseline_sq
 FROM fitted

@@ -1,4 +1,4 @@
-WITH centred AS (
+WITH centered AS (
     SELECT model_name, tax_value AS y, estimate AS yhat,
         avg(tax_value) OVER (PARTITION BY model_name) AS mean_y
     FROM $scored_valuations
@@ -8,7 +8,7 @@ sums AS (
         sum((yhat - mean_y) ^ 2) AS ess, if(min(y) < max(y), sum((y - mean_y) ^ 2), 0) AS tss,
         ess / nullif(tss, 0) AS r2_explained, 1 - sse / nullif(tss, 0) AS r2_standard,
         1 - n * var_pop(y - yhat) / nullif(tss, 0) AS explained_variance
-    FROM centred
+    FROM centered
     GROUP BY model_name
 )
 SELECT * REPLACE (

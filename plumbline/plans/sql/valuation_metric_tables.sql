@@ -1,4 +1,4 @@
-WITH centred AS (
+WITH centered AS (
     SELECT model_name, tax_value AS y, estimate AS p, baseline_estimate AS b,
         avg(tax_value) OVER (PARTITION BY model_name) AS mean_y
     FROM $scored_valuations
@@ -8,7 +8,7 @@ sums AS (
     SELECT model_name, count(*) AS n, if(min(y) < max(y), sum((y - mean_y) ^ 2), 0) AS tss,
         sum((p - y) ^ 2) AS sse, sum((p - mean_y) ^ 2) AS ess,
         sum((b - y) ^ 2) AS b_sse, sum((b - mean_y) ^ 2) AS b_ess
-    FROM centred
+    FROM centered
     GROUP BY model_name
 ),
 twins AS (

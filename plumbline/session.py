@@ -1,11 +1,15 @@
 """Starting a Spark session and keeping it busy. The library also works in a session of your own."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -29,7 +33,7 @@ def build_session(
     return builder.config(map={**_SETTINGS, **local, **(settings or {})}).getOrCreate()
 
 
-def run_together(spark: SparkSession, *steps: Callable) -> list:
+def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once, so that no executor idles while one of them finishes.
 
     Results come in the order of the steps. Their Spark jobs stay in the caller's job group.
@@ -37,3 +41,10 @@ def run_together(spark: SparkSession, *steps: Callable) -> list:
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def run_for_each(
+    spark: SparkSession, names: Collection[str], step: Callable[[str], Result]
+) -> dict[str, Result]:
+    """`run_together` one step for each name, giving the results by name."""
+    return dict(zip(names, run_together(spark, *[partial(step, name) for name in names])))

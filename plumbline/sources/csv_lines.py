@@ -4,6 +4,8 @@ Spark's CSV parser accepts `Infinity`, `0x1p3` and `5d` as numbers and keeps the
 broken line. Extracts of unknown origin need a firmer rule: a line is good as a whole or not at all.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
@@ -22,7 +24,8 @@ _FIELD = f' *+(?:"{_VALUE}"|{_VALUE}) *+'
 
 
 def _numbers(line: Column) -> Column:
-    return F.split(F.translate(line, ' "', ""), ",").try_cast("array<double>")
+    bare = F.replace(F.replace(line, F.lit(" ")), F.lit('"'))
+    return F.split(bare, ",").try_cast("array<double>")
 
 
 def line_kind(text: str, schema: StructType) -> Column:
@@ -35,7 +38,8 @@ def line_kind(text: str, schema: StructType) -> Column:
         raise ValueError(f"expected only double columns, got {schema.simpleString()}")
     line = column(text)
     well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
-    overflows = F.arrays_overlap(_numbers(line), F.lit([float("-inf"), float("inf")]))
+    may_overflow = line.contains("e") | line.contains("E") | (F.octet_length(line) > 300)
+    overflows = may_overflow & F.arrays_overlap(_numbers(line), F.lit([-math.inf, math.inf]))
     return (
         F.when(line.isNull() | (line == ""), EMPTY)
         .when(line == ",".join(schema.names), HEADER)

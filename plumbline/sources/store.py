@@ -8,7 +8,6 @@ writer at a time.
 
 import json
 from collections.abc import Callable, Mapping
-from functools import partial
 from typing import TypeVar
 from uuid import uuid4
 
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from plumbline.functions.columns import quoted
-from plumbline.session import run_together
+from plumbline.session import run_for_each
 from plumbline.sources import files
 from plumbline.sources.csv_files import LINE_BREAK, read_csv, write_csv
 from plumbline.sources.scratch import new_folder
@@ -77,8 +76,7 @@ class Store:
         def write(name: str) -> DataFrame:
             return self.write(name, builders[name](), partition_by=partition_by)
 
-        tables = run_together(self.spark, *[partial(write, name) for name in builders])
-        return dict(zip(builders, tables))
+        return run_for_each(self.spark, builders, write)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add rows to a Parquet table, all or none of them, and return the whole table."""

@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,38 +16,62 @@ from plumbline.sources.keyed_table import KeyedTable
 from plumbline.sources.store import Store
 from plumbline.sources.tables import read_table, small_table
 
-# A backlog is worked off in batches of this size, which also bounds what one key can send a task.
+# A backlog is worked off in batches of this size, so that a crash costs little.
 BATCH_BYTES = 32 * 2**30
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No row is ever too late here, so state only grows and must not live on the heap. A batch should
+# neither count all of it nor upload more than it changed.
+_STATE = "spark.sql.streaming.stateStore"
+STATE_DEFAULTS = {
+    f"{_STATE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    """The table `name` as a stream with a declared schema. A feed that lacks a column is refused."""
+    """The table `name` as a stream with a declared schema. A missing column is an error."""
     declared = StructType.fromDDL(schema)
     require_columns(read_table(spark, data_dir, name), declared.names, name)
-    reader = spark.readStream.schema(declared).option("maxBytesPerTrigger", BATCH_BYTES)
+    # By default Spark would skip a late file that is dated a week before the newest one.
+    options = {"maxBytesPerTrigger": BATCH_BYTES, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(declared).options(**options)
     # Given as a pattern, the path may be a single file as well as a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each row once, however often and however far apart it is delivered. `key` is never null.
+
+    On a stream, `dropDuplicates` shuffles every copy, so all copies of a much-repeated row would
+    reach one task. They are thinned out where they are read first.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(np.asarray(batch[key]), return_index=True)[1])
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """No row is ever too late here, so state only grows and must not live on the heap."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ON_DISK)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the STATE_DEFAULTS that the session leaves unset, for a query to copy as it starts."""
+    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_DEFAULTS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def _catch_up(writer: DataStreamWriter, store: Store, name: str) -> None:
     writer = writer.option("checkpointLocation", f"{store.folder}/_progress/{name}")
-    with _state_on_disk(store.spark):
+    with _state_defaults(store.spark):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -54,7 +80,7 @@ def _catch_up(writer: DataStreamWriter, store: Store, name: str) -> None:
 
 
 def append_to_table(rows: DataFrame, store: Store, name: str) -> DataFrame:
-    """Append a stream, exactly once, to the Parquet folder `name`, and return all of that folder."""
+    """Append a stream, exactly once, to the Parquet folder `name`, and return all its rows."""
     folder = f"{store.folder}/{name}"
     _catch_up(rows.writeStream.format("parquet").option("path", folder), store, name)
     return store.spark.read.schema(rows.schema).parquet(folder)
@@ -76,7 +102,7 @@ def aggregate_table(store: Store, name: str, by: Names) -> KeyedTable:
 
 
 def maintain_aggregate(aggregate: DataFrame, store: Store, name: str, by: Names) -> DataFrame:
-    """Keep a streaming aggregate in a stored table, writing only the groups that a batch changes."""
+    """Keep a streaming aggregate in a stored table, writing only the groups that changed."""
     table = aggregate_table(store, name, by)
     merge_into_table(
         aggregate, table, lambda groups, i: groups.withColumn("batch_id", F.lit(i).cast("long"))

@@ -8,7 +8,7 @@ from plumbline.functions.statistics import correlation, variance
 from plumbline.operators.missing import complete_rows
 from plumbline.operators.regression import fit_lines
 from plumbline.sources.store import Store
-from plumbline.streaming.feeds import maintain_aggregate, read_feed
+from plumbline.streaming.feeds import first_deliveries, maintain_aggregate, read_feed
 
 VALUATION_SCHEMA = """
     valuation_id bigint, model_name string, scored_at timestamp_ntz, tax_value double,
@@ -29,7 +29,7 @@ def stream_daily_errors(
     usable = complete_rows(feed, ["tax_value", "estimate"]).where("scored_at IS NOT NULL")
     actual, estimate = F.col("tax_value"), F.col("estimate")
     days = (
-        usable.dropDuplicates(["valuation_id"])
+        first_deliveries(usable, "valuation_id")
         .groupBy("model_name", F.to_date("scored_at").alias("scored_on"))
         .agg(
             F.count("*").alias("n"),

@@ -13,7 +13,12 @@ from plumbline.plans.inputs import AREA, LAND_USES, PARCEL, REVISIONS, ROLL, VAL
 from plumbline.session import run_together
 from plumbline.sources.store import Store
 from plumbline.sources.tables import read_table
-from plumbline.streaming.feeds import append_to_table, merge_into_table, read_feed
+from plumbline.streaming.feeds import (
+    append_to_table,
+    first_deliveries,
+    merge_into_table,
+    read_feed,
+)
 
 REVISION_SCHEMA = """
     revision_id bigint, parcelid bigint, revised_at timestamp_ntz, is_deleted boolean,
@@ -62,7 +67,7 @@ def stream_score_revisions(
     line, fences = _line_and_fences(store, data_dir)
     feed = read_feed(spark, data_dir, REVISIONS, REVISION_SCHEMA).where("NOT is_deleted")
     revisions = null_non_finite(feed.select("revision_id", PARCEL, AREA, VALUE))
-    scored = line.transform(revisions.dropDuplicates(["revision_id"])).select(
+    scored = line.transform(first_deliveries(revisions, "revision_id")).select(
         "revision_id",
         PARCEL,
         PREDICTION,

@@ -29,13 +29,13 @@ def z_scores(frame: pd.DataFrame, train: pd.DataFrame | None = None) -> pd.DataF
 
 
 def least_squares(x: pd.DataFrame, y: pd.Series) -> tuple[float, pd.Series]:
-    centred = (x - x.mean()) * (x.nunique() > 1)
-    weights = pd.Series(np.linalg.lstsq(centred, y - y.mean(), rcond=None)[0], x.columns)
+    centered = (x - x.mean()) * (x.nunique() > 1)
+    weights = pd.Series(np.linalg.lstsq(centered, y - y.mean(), rcond=None)[0], x.columns)
     return y.mean() - x.mean() @ weights, weights
 
 
 def lasso(x: pd.DataFrame, y: pd.Series, alpha: float) -> pd.Series:
-    """Accelerated proximal gradient descent with restarts, on centred features."""
+    """Accelerated proximal gradient descent with restarts, on centered features."""
     gram, pull = (x.T @ x / len(x)).to_numpy(), (x.T @ (y - y.mean()) / len(x)).to_numpy()
     step = 1 / np.linalg.norm(gram, 2)
     weights = ahead = np.zeros(len(pull))
@@ -51,14 +51,14 @@ def lasso(x: pd.DataFrame, y: pd.Series, alpha: float) -> pd.Series:
 
 
 def tweedie_gradient(x: pd.DataFrame, y: pd.Series, intercept, weights, power, alpha) -> np.ndarray:
-    """The gradient of half the mean deviance plus the penalty, which is 0 at the minimiser."""
+    """The gradient of half the mean deviance plus the penalty, which is 0 at the minimizer."""
     eta = intercept + x.to_numpy() @ weights
     slope = eta - y if power == 0 else (np.exp(eta) - y) * np.exp(eta) ** (1 - power)
     return np.array([slope.mean(), *(x.T @ slope / len(x) + alpha * np.asarray(weights))])
 
 
 def tweedie(x: pd.DataFrame, y: pd.Series, power: float) -> tuple[float, np.ndarray]:
-    """Unpenalised, with the log link, by iteratively reweighted least squares."""
+    """Unpenalized, with the log link, by iteratively reweighted least squares."""
     design, mu = np.column_stack([np.ones(len(x)), x]), ((y + y.mean()) / 2).to_numpy()
     for _ in range(300):
         root = mu ** (1 - power / 2)
@@ -94,8 +94,10 @@ def quantile_shares(values: pd.Series, train: pd.Series) -> pd.Series:
     following = ordered[np.minimum(whole + 1, len(ordered) - 1)]
     knots = ordered[whole] + (following - ordered[whole]) * rest / (count - 1)
     shares = np.linspace(0, 1, count)
-    both_ways = (np.interp(values, knots, shares) - np.interp(-values, -knots[::-1], -shares[::-1])) / 2
-    return pd.Series(both_ways, values.index).mask(values >= knots[-1], 1).mask(values <= knots[0], 0)
+    upward = np.interp(values, knots, shares)
+    downward = np.interp(-values, -knots[::-1], shares[::-1])
+    middle = pd.Series((upward + downward) / 2, values.index)
+    return middle.mask(values >= knots[-1], 1).mask(values <= knots[0], 0)
 
 
 def normal_scores(shares: pd.Series) -> pd.Series:
@@ -120,8 +122,8 @@ def is_best_power(transform, x: pd.Series, power: float, within: float = 2e-6) -
     def likelihood(candidate: float):
         return (candidate - 1) * logs.mean() - np.log(transform(x, candidate).var()) / 2
 
-    neighbours = [other for other in (power - within, power + within) if abs(other) <= 5]
-    return all(likelihood(other) < likelihood(power) for other in neighbours)
+    neighbors = [other for other in (power - within, power + within) if abs(other) <= 5]
+    return all(likelihood(other) < likelihood(power) for other in neighbors)
 
 
 def bin_of(values: pd.Series, bins: int) -> pd.Series:

@@ -35,7 +35,7 @@ def test_a_source_without_a_needed_column_fails_clearly(spark, tmp_path):
     tables["properties_2017"] = tables["properties_2017"].drop_columns(["fips", "yearbuilt"])
     made_up_tables.write_all(tables, tmp_path)
 
-    with pytest.raises(ValueError, match=r"properties_2017 lacks the columns \['yearbuilt', 'fips'"):
+    with pytest.raises(ValueError, match=r"properties_2017 lacks .*\['yearbuilt', 'fips'\]"):
         acquisition.acquire_homes(spark, str(tmp_path))
 
 

@@ -1,4 +1,4 @@
-"""The modelling jobs that SQL cannot state."""
+"""The modeling jobs that SQL cannot state."""
 
 import numpy as np
 import pandas as pd
@@ -50,7 +50,7 @@ def test_lasso_coefficients_at_four_strengths(spark, tables):
         assert list(result.loc[alpha][expected.index] == 0) == list(expected == 0)
 
 
-def test_tweedie_coefficients_minimise_the_penalised_deviance(spark, tables):
+def test_tweedie_coefficients_minimize_the_penalized_deviance(spark, tables):
     result = by_key(modeling.tweedie_coefficients(spark, tables.folder), "term")
 
     bills = usable_bills(tables)

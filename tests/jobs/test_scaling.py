@@ -1,5 +1,6 @@
 """The scaling jobs that SQL cannot state."""
 
+import numpy as np
 import pandas as pd
 
 from plumbline.operators.scaling import QuantileScalerModel
@@ -76,3 +77,14 @@ def test_the_scaling_comparison_bins_before_and_after(spark, tables):
     after = scores.groupby(brute_force.bin_of(scores, 10))
     counts = pd.concat([before.size(), after.size()], axis=1).reindex(range(10)).fillna(0)
     assert_close(result, counts.join(before.agg(["min", "max"])))
+
+
+def test_only_the_quantile_scaler_reshapes_the_bills(spark, awkward):
+    result = by_key(scaling.tip_scaler_comparison(spark, awkward.folder), "scaler", "bin")
+
+    sets = by_key(scaling.scale_tip_splits(spark, awkward.folder))
+    amounts = sets.query("split == 'train'").total_bill.dropna()
+    scores = brute_force.normal_scores(brute_force.quantile_shares(amounts, amounts))
+    for scaler, counts in result.n_scaled.groupby("scaler"):
+        shape = scores if scaler == "quantile_normal" else amounts
+        assert list(counts) == list(np.bincount(brute_force.bin_of(shape, 10)))

@@ -66,6 +66,14 @@ def test_elimination_takes_another_estimator_and_scaler(spark, awkward):
     assert_close(by_key(result.drop("n_train")), brute_force.eliminate(scaled, y, 2, fit))
 
 
+def test_both_district_selectors_rank_every_feature(spark, tables):
+    result = by_key(selection.compare_district_selectors(spark, tables.folder))
+
+    x, y = train_rows(spark, tables.frame("districts"), "fertility")
+    assert_close(result.score_rank, brute_force.f_scores(x, y).rank(ascending=False))
+    assert_close(result.rfe_rank, brute_force.eliminate(brute_force.z_scores(x), y, 1).ranking)
+
+
 def test_both_tip_selectors_use_the_same_train_rows(spark, tables):
     result = by_key(selection.compare_tip_selectors(spark, tables.folder))
 

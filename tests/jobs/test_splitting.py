@@ -37,11 +37,12 @@ def test_a_parcel_has_one_set_wherever_it_comes_from(spark, tables):
     result = by_key(splitting.growth_stable_split(spark, tables.folder), "origin", "parcelid").split
 
     assert list(result["roll"].index) == list(tables.frame("properties_2017").index)
-    assert list(result["revisions"].index) == sorted(set(tables.frame("property_revisions").parcelid))
+    revised = set(tables.frame("property_revisions").parcelid)
+    assert list(result["revisions"].index) == sorted(revised)
     assert result.groupby("parcelid").nunique().max() == 1
     n = len(result["roll"])
     for name, share in {"train": 0.56, "validate": 0.24, "test": 0.2}.items():
-        assert abs((result["roll"] == name).sum() - n * share) < 4 * math.sqrt(n * share * (1 - share))
+        assert abs((result["roll"] == name).mean() - share) < 4 * math.sqrt(share * (1 - share) / n)
 
 
 def test_the_sample_holds_distinct_parcels_with_their_own_values(spark, tables):

@@ -1,5 +1,6 @@
 """Streams end at the batch result, whatever the batches, and resume after a crash."""
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -33,7 +34,7 @@ def test_files_that_arrive_between_runs_count_once(spark, awkward, tmp_path, mon
     assert_same_rows(job(spark, str(data), output), awkward.defined(job.__name__))
 
 
-@pytest.mark.parametrize("job", [job for job in FEEDS if job is not revisions.stream_score_revisions])
+@pytest.mark.parametrize("job", [job for job in FEEDS if job != revisions.stream_score_revisions])
 def test_a_crash_right_after_storing_a_batch(spark, awkward, tmp_path, monkeypatch, job):
     monkeypatch.setattr(feeds, "BATCH_BYTES", 1)
     append, stored = Store.append, []
@@ -54,3 +55,17 @@ def test_a_crash_right_after_storing_a_batch(spark, awkward, tmp_path, monkeypat
 def test_a_feed_without_a_declared_column_is_refused(spark, awkward):
     with pytest.raises(ValueError, match=r"tips lacks the columns \['discount'\]"):
         feeds.read_feed(spark, awkward.folder, "tips", "tip double, discount double")
+
+
+def test_copies_of_a_hot_row_are_thinned_before_the_shuffle(spark, tmp_path):
+    ids = pa.table({"id": [*range(1000), *[7] * 50_000]})
+    made_up_tables.write_part(ids, tmp_path, "ids", 0)
+    rows = feeds.first_deliveries(feeds.read_feed(spark, str(tmp_path), "ids", "id bigint"), "id")
+
+    writer = rows.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "state"))
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsUpdated == 1000
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10

@@ -29,7 +29,7 @@ CACHE_LINES = [
     "3,2.0,1500,250000,1960,3100.5,91013",
     "3,2.0,1500,250000,1960,3100.5,91013",
     ' 3 ,"2.5", "1e3" ,-4.5E+2,NA,NaN,NULL',
-    ',,,,,,',
+    ",,,,,,",
     '"","NA",1e-999,0,-0,007,1',
     "",
     " ",
@@ -47,7 +47,7 @@ CACHE_LINES = [
 
 
 def awkward() -> dict[str, pa.Table]:
-    """Enough rows to fit on, strewn with nulls, NaN, infinities, -0, ties, hot keys and odd text."""
+    """Enough rows to fit on, with nulls, NaN, infinities, -0, ties, hot keys and odd text."""
     rng = np.random.default_rng(7)
 
     def pick(options, n, kind=None, weights=None) -> pa.Array:
@@ -55,8 +55,9 @@ def awkward() -> dict[str, pa.Table]:
         return pa.array([options[i] for i in rng.choice(len(options), n, p=chances)], kind)
 
     def dirty(values, share=0.06, odd=(None, NAN, INF, -INF, -0.0, 0.0), kind=pa.float64()):
-        kept = np.asarray(values).tolist()
-        return pa.array([odd[rng.integers(len(odd))] if rng.random() < share else v for v in kept], kind)
+        clean = np.asarray(values).tolist()
+        spoiled = [odd[rng.integers(len(odd))] if rng.random() < share else v for v in clean]
+        return pa.array(spoiled, kind)
 
     def whole(values, share=0.04, kind=pa.int32()) -> pa.Array:
         return dirty(np.asarray(values).astype(int), share, (None,), kind)
@@ -99,17 +100,21 @@ def awkward() -> dict[str, pa.Table]:
     }
     revisions = {
         "revision_id": ids(120),
-        "parcelid": pa.array(FIRST_ID + np.where(rng.random(120) < 0.3, 5, rng.integers(270, 315, 120))),
+        "parcelid": pa.array(
+            FIRST_ID + np.where(rng.random(120) < 0.3, 5, rng.integers(270, 315, 120))
+        ),
         "revised_at": times(120, days=3),
         "received_at": times(120),
         "is_deleted": pick([True, False], 120, weights=[1, 4]),
         **parcels(120),
     }
     actual = np.round(rng.lognormal(12.5, 0.5, 400))
+    valued = [FIRST_ID, None, *range(FIRST_ID + 280, FIRST_ID + 310)]
+    models = ["big", "Big", "big ", "", None, "rare"]
     valuations = {
         "valuation_id": ids(400),
-        "parcelid": pick([FIRST_ID, None, *range(FIRST_ID + 280, FIRST_ID + 310)], 400, weights=[16, 2] + [1] * 30),
-        "model_name": pick(["big", "Big", "big ", "", None, "rare"], 400, weights=[90, 9, 9, 9, 9, 1]),
+        "parcelid": pick(valued, 400, weights=[16, 2] + [1] * 30),
+        "model_name": pick(models, 400, weights=[90, 9, 9, 9, 9, 1]),
         "scored_at": times(400, days=6, share=0.05),
         "received_at": times(400),
         "area": dirty(actual / 200),
@@ -144,7 +149,7 @@ def awkward() -> dict[str, pa.Table]:
     schooling, farming = rng.integers(1, 50, 150), np.round(rng.uniform(1, 99, 150), 1)
     districts = {
         "district_id": ids(150),
-        "fertility": dirty(np.round(80 - schooling * 0.7 + farming * 0.1 + rng.normal(0, 4, 150), 1)),
+        "fertility": dirty((80 - schooling * 0.7 + farming * 0.1 + rng.normal(0, 4, 150)).round(1)),
         "agriculture": dirty(farming),
         "examination": whole(schooling + rng.integers(0, 6, 150)),
         "education": whole(schooling),
@@ -152,12 +157,12 @@ def awkward() -> dict[str, pa.Table]:
         "infant_mortality": dirty(np.round(rng.normal(19, 3, 150), 1)),
     }
     cylinders = rng.choice([3, 4, 5, 6, 8, 12], 200, p=[0.1, 0.4, 0.09, 0.2, 0.2, 0.01])
-    litres = np.round(cylinders * rng.normal(0.55, 0.07, 200), 1)
-    mileage = 12 + 38 / litres + rng.normal(0, 2, 200)
+    liters = np.round(cylinders * rng.normal(0.55, 0.07, 200), 1)
+    mileage = 12 + 38 / liters + rng.normal(0, 2, 200)
     vehicles = {
         "vehicle_id": ids(200),
         "manufacturer": pick(ODD_TEXTS, 200),
-        "displ": dirty(litres),
+        "displ": dirty(liters),
         "model_year": whole(rng.integers(2009, 2018, 200)),
         "cyl": whole(cylinders),
         "cty": whole(mileage * 0.7),
@@ -172,7 +177,10 @@ def awkward() -> dict[str, pa.Table]:
         "line_no": pa.array(positions, pa.int32()),
         "line_text": texts,
     }
-    land_uses = {"propertylandusetypeid": [*LAND_USES], "propertylandusedesc": [*LAND_USES.values()]}
+    land_uses = {
+        "propertylandusetypeid": list(LAND_USES),
+        "propertylandusedesc": list(LAND_USES.values()),
+    }
     return {
         "properties_2017": pa.table(roll),
         "propertylandusetype": pa.table(land_uses),

@@ -34,8 +34,9 @@ def correlation_of(df, x="x", y="y"):
 def test_each_pair_uses_its_own_complete_rows(numbers, frame):
     gappy = frame.mask(np.random.default_rng(6).random(frame.shape) < 0.3)
 
-    result = by_key(moments.correlation_tests(numbers(**gappy), list("abc")), "feature_a", "feature_b")
+    found = moments.correlation_tests(numbers(**gappy), list("abc"))
 
+    result = by_key(found, "feature_a", "feature_b")
     for pair in combinations("abc", 2):
         n, r = len(gappy.dropna(subset=list(pair))), gappy.corr().loc[pair]
         assert_close(result.loc[pair], [n, r, r * np.sqrt((n - 2) / (1 - r * r))])

@@ -17,7 +17,7 @@ SHAPES = {
     "signed": RNG.normal(size=4000),
     "long_tail": RNG.lognormal(12, 2, 4000),
     "far_from_zero": 1e12 + RNG.normal(size=4000),
-    "neighbouring_doubles": 1 + RNG.integers(900, size=4000) * 2.0**-52,
+    "neighboring_doubles": 1 + RNG.integers(900, size=4000) * 2.0**-52,
     "all_magnitudes": RNG.choice([-1, 1], 4000) * 10.0 ** RNG.uniform(-320, 308, 4000),
     "one_hot_value": np.where(RNG.random(4000) < 0.4, 5.0, RNG.normal(5, 1e-3, 4000)),
 }

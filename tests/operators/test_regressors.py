@@ -146,7 +146,7 @@ def test_a_log_link_fit_survives_an_overshoot_and_dependent_features(numbers):
 
 
 @pytest.mark.parametrize("y", [[0, 0, 0, 0], [0, 0, 1, 2]], ids=["all_zero", "separated"])
-def test_a_fit_without_a_minimiser_is_reported(numbers, y):
+def test_a_fit_without_a_minimizer_is_reported(numbers, y):
     df = numbers(x=[0, 0, 1, 1], y=y)
 
     with pytest.warns(ConvergenceWarning):

@@ -23,6 +23,7 @@ def test_the_prediction_table_and_its_errors(predictions):
     assert_close(table.residual_baseline_sq, [4, 0, 1, 0, 1])
     assert_close([errors.sse, errors.ess, errors.tss, errors.mse], [2.4, 3.6, 6, 0.48])
     assert errors.verdict == "Better than baseline"
+    assert_close(evaluation.baseline_errors(predictions, "y").first(), [5, 6, 1.2, 1.2**0.5])
 
 
 def test_the_three_shares_of_variance_differ_for_a_biased_model(numbers):
@@ -56,7 +57,7 @@ def test_diagnostics_find_their_own_ranges(predictions):
     assert_close(curve, [[2, 1.5, 3, 3.1, 4], [3, 4, 14 / 3, 4.6, 4]])
 
 
-def test_histograms_keep_empty_bins_and_centre_a_constant(numbers):
+def test_histograms_keep_empty_bins_and_center_a_constant(numbers):
     df = numbers(x=[1, 2, 3, 10], same=[7] * 4, huge=[1e300] * 4, none=[None] * 4)
 
     counts = by_key(distributions.histograms(df, ["x", "same", "huge", "none"]), "feature", "bin")

@@ -79,7 +79,7 @@ def test_a_repeated_knot_gives_the_middle_of_its_run(numbers):
         (YEO_JOHNSON, [*RNG.normal(0, 0.1, 500), 1e9, -1e3]),
     ],
 )
-def test_the_power_maximises_the_likelihood(numbers, method, values):
+def test_the_power_maximizes_the_likelihood(numbers, method, values):
     power = PowerScaler(["x"], method).fit(numbers(x=values)).powers["x"]
 
     transform = brute_force.box_cox if method == BOX_COX else brute_force.yeo_johnson

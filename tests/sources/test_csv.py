@@ -20,7 +20,8 @@ def round_trip(df, folder) -> list:
 
 def test_every_short_mix_of_special_characters(spark, tmp_path):
     texts = ["".join(mix) for size in (1, 2, 3) for mix in product(SPECIAL, repeat=size)]
-    rows = [(text, i, text) for i, text in enumerate([*texts, "NA", "null", "first", "x" * 200_000])]
+    texts += ["NA", "null", "first", "x" * 200_000]
+    rows = [(text, i, text) for i, text in enumerate(texts)]
 
     back = round_trip(small_table(spark, rows, "first string, i int, last string"), tmp_path)
 

@@ -6,10 +6,14 @@ from statistics import NormalDist
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from plumbline.functions import scalar
-from plumbline.functions.probability import NORMAL_LIMIT, normal_quantile, student_t_p_value
+from plumbline.functions.probability import (
+    NORMAL_LIMIT,
+    normal_quantile,
+    normal_quantile_argument,
+    student_t_p_value,
+)
 from tests.support import assert_close, values_of
 
 
@@ -45,7 +49,8 @@ def test_the_normal_quantile(numbers):
     tails = np.geomspace(2e-7, 0.5, 200)
     inside = [*tails, *(1 - tails)]
 
-    scores = evaluate(numbers(p=[*inside, 0, 1, None]), normal_quantile(F.col("p")))
+    df = numbers(p=[*inside, 0, 1, None]).withColumn("x", normal_quantile_argument("p"))
+    scores = evaluate(df, normal_quantile("p", "x"))
 
     assert_close(scores[:-3], [NormalDist().inv_cdf(p) for p in inside], rtol=1e-14, atol=0)
     assert scores[-3:] == [-NORMAL_LIMIT, NORMAL_LIMIT, None]
