@@ -1,6 +1,5 @@
 """Missing values: normalizing them to null, dropping their rows, or filling them with the mode."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -84,16 +83,17 @@ class ModeImputer(Stage):
     With `count_column`, each row also gets the number of values that were filled in it.
     """
 
-    columns: Sequence[str]
+    columns: Names
     count_column: str | None = None
 
     def _fit(self, dataset: DataFrame) -> ModeImputerModel:
-        require_columns(dataset, self.columns)
+        names = as_names(self.columns)
+        require_columns(dataset, names)
         # Spark's own `mode` would hold all distinct values of a column in one task.
         winner = F.expr("min(struct(-n, value)).value")
         searches = [
             counts.where("value IS NOT NULL").groupBy("column_name").agg(winner).collect
-            for counts in value_counts_by_type(dataset, self.columns)
+            for counts in value_counts_by_type(dataset, names)
         ]
         modes = dict(chain(*run_together(dataset.sparkSession, *searches)))
-        return ModeImputerModel({name: modes.get(name) for name in self.columns}, self.count_column)
+        return ModeImputerModel({name: modes.get(name) for name in names}, self.count_column)

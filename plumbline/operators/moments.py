@@ -5,9 +5,9 @@ aggregates, so each task multiplies blocks of its rows as matrices and Spark poo
 Everything is centered before it is squared: a large offset in a column costs no precision.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations, combinations_with_replacement, compress
 
 import numpy as np
 import pyarrow as pa
@@ -162,12 +162,6 @@ class Moments:
         at = [self.columns.index(name) for name in columns]
         return Moments(tuple(columns), self.n, self.means[at], self.covariance[np.ix_(at, at)])
 
-    def mapped(self, lines: Mapping[str, tuple[float, float, float]]) -> "Moments":
-        """The moments after replacing some columns by (x - center) * factor + shift."""
-        center, factor, shift = np.array([lines.get(name, (0, 1, 0)) for name in self.columns]).T
-        means = (self.means - center) * factor + shift
-        return Moments(self.columns, self.n, means, self.covariance * np.outer(factor, factor))
-
 
 def collect_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of `rows`, which must be complete in these columns. Without rows all are 0."""
@@ -193,5 +187,7 @@ def collect_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
         return Moments(tuple(columns), 0, np.zeros(size), covariance)
     covariance[np.triu_indices(size)] = entries
     covariance += np.triu(covariance, 1).T
+    if overflowed := list(compress(columns, ~np.isfinite(np.diag(covariance)))):
+        raise OverflowError(f"{overflowed} hold values too large to square; remove or rescale them")
     varying = np.diag(covariance) > 0
     return Moments(tuple(columns), n, np.array(means), covariance * np.outer(varying, varying))

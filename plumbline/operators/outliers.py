@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import Names, as_names, column, double, finite
+from plumbline.operators.grouped_quantiles import grouped_quantiles
 from plumbline.operators.grouping import join_per_group
-from plumbline.operators.quantiles import grouped_quantiles, quantiles
+from plumbline.operators.quantiles import quantiles
 from plumbline.operators.relational import one_row_per
 from plumbline.operators.schema import require_columns
 from plumbline.operators.stages import FittedStage, Stage
@@ -83,17 +84,18 @@ class OutlierFilterModel(FittedStage):
 class OutlierFilter(Stage):
     """Learns the fences. A `tolerance` allows that rank error in the quartiles, to save passes."""
 
-    columns: Sequence[str]
+    columns: Names
     k: float = TUKEY_K
     inclusive: bool = False
     tolerance: float = 0.0
 
     def _fit(self, dataset: DataFrame) -> OutlierFilterModel:
-        require_columns(dataset, self.columns)
-        if len(set(self.columns)) < len(self.columns):
-            raise ValueError(f"a column can be fenced only once per filter, got {self.columns}")
+        names = as_names(self.columns)
+        require_columns(dataset, names)
+        if len(set(names)) < len(names):
+            raise ValueError(f"a column can be fenced only once per filter, got {names}")
         model = OutlierFilterModel({}, self.k, self.inclusive)
-        for name in self.columns:
+        for name in names:
             model.quartiles |= quantiles(dataset, [name], (0.25, 0.75), self.tolerance)
             dataset = dataset.where(model.keeps(name))
         return model

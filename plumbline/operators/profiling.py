@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from plumbline.functions.columns import Names, as_names, column, double, finite, finite_sql, quoted
+from plumbline.functions.columns import Names, as_names, column, double, finite, finite_sql
 from plumbline.functions.scalar import Range
 from plumbline.functions.statistics import mean, sample_deviation
 from plumbline.operators.grouping import join_per_group
@@ -74,21 +74,16 @@ def value_counts(df: DataFrame, columns: Sequence[str], keep_missing: bool = Tru
     Numbers go to number_value and everything else to text_value. Both are null for missing.
     """
     require_columns(df, columns)
-    casts = [
-        f"CAST({quoted(name)} AS"
-        f" {'DOUBLE' if isinstance(df.schema[name].dataType, NumericType) else 'STRING'})"
-        for name in columns
-    ]
+    numeric = {field.name for field in df.schema if isinstance(field.dataType, NumericType)}
+    casts = {name: column(name).cast("double" if name in numeric else "string") for name in columns}
     tables = []
-    for counts in value_counts_by_type(df.selectExpr(*casts), columns):
-        is_number = isinstance(counts.schema["value"].dataType, NumericType)
+    for counts in value_counts_by_type(df.withColumns(casts), columns):
+        number, text = F.col("value"), F.lit(None).cast("string")
+        if not isinstance(counts.schema["value"].dataType, NumericType):
+            number, text = double(None), F.col("value")
+        kept = counts if keep_missing else counts.where("value IS NOT NULL")
         tables.append(
-            (counts if keep_missing else counts.where("value IS NOT NULL")).selectExpr(
-                "column_name",
-                f"double({'value' if is_number else 'NULL'}) AS number_value",
-                f"string({'NULL' if is_number else 'value'}) AS text_value",
-                "n",
-            )
+            kept.select("column_name", number.alias("number_value"), text.alias("text_value"), "n")
         )
     return stack_tables(*tables)
 

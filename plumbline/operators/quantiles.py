@@ -1,7 +1,7 @@
 """Exact quantiles without sorting the table and without gathering a column in one task.
 
-Spark's `percentile` keeps all distinct values in one buffer, and `percentile_approx` neither is
-exact nor interpolates. Here each pass counts the values in buckets that share their leading binary
+Spark's `percentile` keeps all distinct values in one buffer, and `percentile_approx` is neither
+exact nor interpolated. Here each pass counts the values in buckets that share their leading binary
 digits, an ordinary aggregate whose size does not depend on the number of rows. The counts tell
 which bucket holds a wanted rank, and the next pass looks at more digits of only those buckets.
 
@@ -17,13 +17,11 @@ from math import ceil, floor
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import Names, as_names, column, finite, quoted
-from plumbline.operators.grouping import join_per_group
+from plumbline.functions.columns import column, quoted
 from plumbline.operators.schema import require_columns
-from plumbline.sources.scratch import checkpointed
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -33,9 +31,6 @@ FIRST_DIGITS = 12
 # A later pass brings back about this many buckets at most, for all columns together.
 MAX_BUCKETS = 2**18
 
-# Within groups the first pass is coarse, so that even small groups shrink before the shuffle.
-FIRST_GROUP_DIGITS = 5
-
 Probability = float | Fraction
 
 
@@ -52,13 +47,14 @@ def _bucket_sql(digits: int | None) -> str:
     return f"({large} - ({large} - {small}))"
 
 
-def _more_digits(digits: int, open_rows: int, open_buckets: int) -> int | None:
+def more_digits(digits: int, open_rows: int, open_buckets: int) -> int | None:
     """As many digits as the next pass can afford; None once it can afford the values themselves."""
     digits += max(1, (MAX_BUCKETS // open_buckets).bit_length() - 1)
     return None if open_rows <= MAX_BUCKETS or digits > 52 else digits
 
 
-def _count_buckets(values: DataFrame, by: Sequence[str], digits: int | None) -> DataFrame:
+def count_buckets(values: DataFrame, by: Sequence[str], digits: int | None) -> DataFrame:
+    """Per group and `_bucket` of `_value`: its `_size`, and its `_low` and `_high` value."""
     bucket = F.expr(f"{_bucket_sql(digits)} AS _bucket")
     return values.groupBy(*map(column, by), bucket).agg(
         *map(F.expr, ["count(*) AS _size", "min(_value) AS _low", "max(_value) AS _high"])
@@ -142,9 +138,10 @@ def order_statistics(
     entries = ", ".join(map(quoted, df.columns))
     values = df.selectExpr(f"posexplode(array({entries})) AS (_search, _value)")
     values = values.where("abs(double(_value)) < double('inf')")
+    # Twice the columns get one digit less, which keeps the number of buckets about the same.
     digits = max(1, FIRST_DIGITS + 1 - len(searches).bit_length())
     while searches:
-        counts = _count_buckets(values, ["_search"], digits)
+        counts = count_buckets(values, ["_search"], digits)
         counts = counts.selectExpr("*", "xxhash64(_search, _bucket) AS _id").toArrow()
         open_ids = []
         for i, search in enumerate(searches):
@@ -153,7 +150,7 @@ def order_statistics(
             break
         listed = ", ".join(f"{bucket}L" for bucket in open_ids)
         values = values.where(f"xxhash64(_search, {_bucket_sql(digits)}) IN ({listed})")
-        digits = _more_digits(digits, sum(s.open_rows for s in searches), len(open_ids))
+        digits = more_digits(digits, sum(s.open_rows for s in searches), len(open_ids))
     return [search.result for search in searches]
 
 
@@ -180,60 +177,3 @@ def quantiles(
         df, columns, lambda n: quantile_ranks(probabilities, n), tolerance
     )
     return {name: [found[name].quantile(p) for p in probabilities] for name in columns}
-
-
-def grouped_order_statistics(
-    df: DataFrame, by: Names, key: Names, value: Column, ranks: Sequence[Column]
-) -> DataFrame:
-    """For each group: `_n`, its number of non-null values, and `_at_<i>`, the value at `ranks[i]`.
-
-    Ranks are zero-based expressions over `_n` and the `by` columns, each within the group. The
-    search state is a table, so there may be any number of groups, and a huge group is seen only as
-    bucket counts. `key` identifies a row.
-    """
-    by, key = as_names(by), as_names(key)
-    values = df.select(*map(column, dict.fromkeys([*by, *key])), value.alias("_value"))
-    values = values.where("_value IS NOT NULL")
-    search = [*by, "_n", "_slot", "_rank"]
-
-    def with_starts(counts: DataFrame, within: Sequence[str]) -> DataFrame:
-        ordered = Window.partitionBy(*map(column, within)).orderBy("_low")
-        so_far = F.sum("_size").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
-        return counts.withColumn("_start", so_far - F.col("_size"))
-
-    def holding_rank(buckets: DataFrame) -> DataFrame:
-        buckets = buckets.withColumn("_rank", F.col("_rank") - F.col("_start"))
-        holding = buckets.where("_rank >= 0 AND _rank < _size")
-        return holding.select(*map(column, search), "_size", "_low", "_high")
-
-    digits = FIRST_GROUP_DIGITS
-    buckets = with_starts(_count_buckets(values, by, digits), by)
-    buckets = buckets.withColumn("_n", F.sum("_size").over(Window.partitionBy(*map(column, by))))
-    state = holding_rank(buckets.select("*", F.posexplode(F.array(*ranks)).alias("_slot", "_rank")))
-    while digits is not None:
-        state = checkpointed(state)
-        unsettled = state.where("_low < _high")
-        largest = unsettled.agg(F.max("_size")).first()[0]
-        if largest is None:
-            break
-        digits = _more_digits(digits, largest, open_buckets=1)
-        inside = join_per_group(values, unsettled, by, key).where("_value BETWEEN _low AND _high")
-        buckets = with_starts(_count_buckets(inside, search, digits), [*by, "_slot"])
-        state = state.where("_low = _high").unionByName(holding_rank(buckets))
-
-    found = [F.expr(f"max(IF(_slot = {i}, _low, NULL)) AS _at_{i}") for i in range(len(ranks))]
-    return checkpointed(state.groupBy(*map(column, by), "_n").agg(*found))
-
-
-def grouped_quantiles(
-    df: DataFrame, by: Names, key: Names, name: str, probabilities: dict[str, float]
-) -> DataFrame:
-    """For each group with finite values in a column: `_n`, and the named interpolated quantiles."""
-    positions = [p * (F.col("_n") - 1) for p in probabilities.values()]
-    ranks = [side(position) for position in positions for side in (F.floor, F.ceil)]
-    found = grouped_order_statistics(df, by, key, finite(name), ranks)
-    results = []
-    for i, (label, position) in enumerate(zip(probabilities, positions)):
-        below, above = F.col(f"_at_{2 * i}"), F.col(f"_at_{2 * i + 1}")
-        results.append((below + (above - below) * (position % 1)).alias(label))
-    return found.select(*map(column, as_names(by)), "_n", *results)

@@ -68,7 +68,7 @@ class Regressor(Stage):
     Operators that take an estimator as an argument call `solve`, and need no columns set on it.
     """
 
-    features: Sequence[str] = ()
+    features: Names = ()
     target: str = ""
 
     @abstractmethod
@@ -76,7 +76,7 @@ class Regressor(Stage):
         """Fit the training set's target on its features."""
 
     def _fit(self, dataset: DataFrame) -> LinearModel:
-        return self.solve(TrainingSet.of(dataset, self.features, self.target))
+        return self.solve(TrainingSet.of(dataset, as_names(self.features), self.target))
 
 
 @dataclass

@@ -4,33 +4,26 @@ Each column is scaled by itself. Missing values are ignored when fitting and sta
 column without any value to learn from comes out null.
 """
 
+import math
 from abc import abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from fractions import Fraction
+from dataclasses import dataclass, field, replace
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import double, finite, literal
-from plumbline.functions.probability import normal_quantile, normal_quantile_argument
+from plumbline.functions.columns import Names, as_names, double, finite
 from plumbline.functions.scalar import Range
 from plumbline.functions.statistics import mean, variance
 from plumbline.operators.moments import Moments
 from plumbline.operators.profiling import column_ranges
-from plumbline.operators.quantiles import column_order_statistics, quantile_ranks, quantiles
+from plumbline.operators.quantiles import quantiles
 from plumbline.operators.schema import require_columns
-from plumbline.operators.splits import SPLIT, TRAIN
+from plumbline.operators.splits import separate_sets
 from plumbline.operators.stages import FittedStage, Stage
 
-UNIFORM, NORMAL = "uniform", "normal"
-
-# The JVM does not compile very long methods, and then runs them about twenty times slower. The
-# generated code of a quantile transform stays short enough with this many columns at a time.
-COLUMNS_PER_STAGE = 2
+UNIT_RANGE = (0.0, 1.0)
 
 
 def with_suffix(columns: Sequence[str], suffix: str = "_scaled") -> dict[str, str]:
@@ -49,9 +42,9 @@ class ScalerModel(FittedStage):
 class Scaler(Stage):
     """A list of `columns` is scaled in place. A mapping names the output column of each."""
 
-    columns: Sequence[str] | Mapping[str, str] = ()
+    columns: Names | Mapping[str, str] = ()
 
-    def on(self, columns: Sequence[str] | Mapping[str, str]) -> "Scaler":
+    def on(self, columns: Names | Mapping[str, str]) -> "Scaler":
         """The same kind of scaler, with the same settings, for other columns."""
         return replace(self, columns=columns)
 
@@ -60,13 +53,13 @@ class Scaler(Stage):
         """The output column of each input column."""
         if isinstance(self.columns, Mapping):
             return dict(self.columns)
-        return {name: name for name in self.columns}
+        return {name: name for name in as_names(self.columns)}
 
     def _fit(self, dataset: DataFrame) -> ScalerModel:
         if not self.columns:
             raise ValueError("a scaler needs at least one column")
-        require_columns(dataset, self.columns)
-        return self._learn(dataset, list(self.columns))
+        require_columns(dataset, self.outputs)
+        return self._learn(dataset, list(self.outputs))
 
     @abstractmethod
     def _learn(self, dataset: DataFrame, names: list[str]) -> ScalerModel:
@@ -75,28 +68,36 @@ class Scaler(Stage):
 
 def scale_sets(df: DataFrame, scaler: Scaler) -> tuple[DataFrame, ScalerModel]:
     """Fit on the train rows of a split table only, and transform all its rows."""
-    model = scaler.fit(df.where(F.col(SPLIT) == TRAIN))
+    model = scaler.fit(separate_sets(df).train)
     return model.transform(df), model
 
 
 @dataclass
 class LinearScalerModel(ScalerModel):
-    """(x - center) / spread, stretched from [0, 1] onto [low, high].
+    """(x - center) / spread, then stretched from 0..1 onto the column's target range, if any."""
 
-    `lines` holds [center, spread, low, high] for each input column.
-    """
+    centers: dict[str, float | None]
+    spreads: dict[str, float]
+    target_ranges: dict[str, list[float]] = field(default_factory=dict)
 
-    lines: dict[str, list[float | None]]
+    @classmethod
+    def of(cls, scaler: Scaler, found: Mapping[str, Sequence]) -> "LinearScalerModel":
+        """The model for each column's (center, spread). A column without spread is only shifted."""
+        centers = {name: center for name, (center, _) in found.items()}
+        spreads = {name: spread or 1.0 for name, (_, spread) in found.items()}
+        if overflowed := [name for name, spread in spreads.items() if not math.isfinite(spread)]:
+            raise OverflowError(f"{overflowed} hold values too large to scale; remove them first")
+        return cls(scaler.outputs, centers, spreads)
 
     def scaled(self, name: str) -> Column:
         """The scaled value of one input column."""
-        center, spread, low, high = self.lines[name]
-        return (finite(name) - double(center)) / spread * (high - low) + low
+        low, high = self.target_ranges.get(name, UNIT_RANGE)
+        return (finite(name) - double(self.centers[name])) / self.spreads[name] * (high - low) + low
 
     def restored(self, name: str, scaled: Column) -> Column:
         """A scaled value of that input column, back in the original units."""
-        center, spread, low, high = self.lines[name]
-        return (scaled - low) / (high - low) * spread + double(center)
+        low, high = self.target_ranges.get(name, UNIT_RANGE)
+        return (scaled - low) / (high - low) * self.spreads[name] + double(self.centers[name])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.outputs)
@@ -109,10 +110,16 @@ class LinearScalerModel(ScalerModel):
             {name: self.restored(name, finite(out)) for name, out in self.outputs.items()}
         )
 
-
-def _line(center: float | None, spread: float | None, low: float = 0, high: float = 1) -> list:
-    """A constant column has no spread to divide by, so it is only shifted."""
-    return [center, spread or 1.0, float(low), float(high)]
+    def transform_moments(self, moments: Moments) -> Moments:
+        """The moments that the rows would have with their columns scaled in place."""
+        means, factors = moments.means.copy(), np.ones(len(moments.columns))
+        for i, name in enumerate(moments.columns):
+            if self.centers.get(name) is not None:
+                low, high = self.target_ranges.get(name, UNIT_RANGE)
+                factors[i] = (high - low) / self.spreads[name]
+                means[i] = (means[i] - self.centers[name]) * factors[i] + low
+        covariance = moments.covariance * np.outer(factors, factors)
+        return replace(moments, means=means, covariance=covariance)
 
 
 @dataclass
@@ -122,23 +129,21 @@ class MinMaxScaler(Scaler):
     `target_range` sets other ends, for all columns or as a mapping for some of them.
     """
 
-    target_range: tuple[float, float] | Mapping[str, tuple[float, float]] = (0.0, 1.0)
+    target_range: tuple[float, float] | Mapping[str, tuple[float, float]] = UNIT_RANGE
 
     def _learn(self, dataset: DataFrame, names: list[str]) -> LinearScalerModel:
         return self.from_ranges(column_ranges(dataset, names))
 
     def from_ranges(self, ranges: Mapping[str, Range]) -> LinearScalerModel:
-        """The fitted model for extremes that are known already."""
-        lines = {}
-        for name in self.columns:
-            low, high = ranges[name]
-            ends = self.target_range
-            if isinstance(ends, Mapping):
-                ends = ends.get(name, (0.0, 1.0))
-            if not ends[0] < ends[1]:
-                raise ValueError(f"the target range of {name!r} must rise, got {ends}")
-            lines[name] = _line(low, None if low is None else high - low, *ends)
-        return LinearScalerModel(self.outputs, lines)
+        """The fitted model for the columns' extremes, where these are known already."""
+        targets = self.target_range
+        if not isinstance(targets, Mapping):
+            targets = dict.fromkeys(self.outputs, targets)
+        if not all(low < high for low, high in targets.values()):
+            raise ValueError(f"a target range must rise, got {self.target_range}")
+        found = {name: (low, _distance(low, high)) for name, (low, high) in ranges.items()}
+        model = LinearScalerModel.of(self, found)
+        return replace(model, target_ranges={name: list(ends) for name, ends in targets.items()})
 
 
 @dataclass
@@ -148,14 +153,14 @@ class StandardScaler(Scaler):
     def _learn(self, dataset: DataFrame, names: list[str]) -> LinearScalerModel:
         values = [finite(name) for name in names]
         found = dataset.agg(*[F.array(mean(x), F.sqrt(variance(x))) for x in values]).first()
-        return LinearScalerModel(self.outputs, {n: _line(*pair) for n, pair in zip(names, found)})
+        return LinearScalerModel.of(self, dict(zip(names, found)))
 
     def from_moments(self, moments: Moments) -> LinearScalerModel:
         """The fitted model for moments that are known already."""
-        own = moments.select(list(self.columns))
-        found = zip(own.columns, own.means.tolist(), own.deviations.tolist())
-        lines = {name: _line(center if own.n else None, spread) for name, center, spread in found}
-        return LinearScalerModel(self.outputs, lines)
+        own = moments.select(list(self.outputs))
+        centers = own.means.tolist() if own.n else [None] * len(own.columns)
+        found = zip(centers, own.deviations.tolist())
+        return LinearScalerModel.of(self, dict(zip(own.columns, found)))
 
 
 @dataclass
@@ -163,92 +168,10 @@ class RobustScaler(Scaler):
     """Centers on the median and divides by the interquartile range, which outliers barely move."""
 
     def _learn(self, dataset: DataFrame, names: list[str]) -> LinearScalerModel:
-        lines = {
-            name: _line(median, None if median is None else q3 - q1)
-            for name, (q1, median, q3) in quantiles(dataset, names).items()
-        }
-        return LinearScalerModel(self.outputs, lines)
-
+        quartiles = quantiles(dataset, names).items()
+        found = {name: (median, _distance(q1, q3)) for name, (q1, median, q3) in quartiles}
+        return LinearScalerModel.of(self, found)
 
-@dataclass
-class QuantileScalerModel(ScalerModel):
-    """Each column's quantiles at evenly spaced probabilities from 0 to 1."""
-
-    knots: dict[str, list[float]]
-    distribution: str = UNIFORM
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        require_columns(dataset, self.outputs)
-        # Adding 0 turns -0 into 0, which the binary search would tell apart.
-        inputs = {f"_input_{i}": finite(name) + 0.0 for i, name in enumerate(self.outputs)}
-        dataset = dataset.withColumns(inputs)
-        for i, (value, (name, output)) in enumerate(zip(inputs, self.outputs.items())):
-            if i and i % COLUMNS_PER_STAGE == 0:
-                # This merges no partitions, but it ends a stage of generated code.
-                dataset = dataset.coalesce(2**31 - 1)
-            dataset = _with_share(dataset, value, self.knots[name], output)
-            if self.distribution == NORMAL:
-                dataset = dataset.withColumn("_argument", normal_quantile_argument(output))
-                dataset = dataset.withColumn(output, normal_quantile(output, "_argument"))
-        return dataset.drop(*inputs, "_argument")
-
-
-def _with_share(df: DataFrame, value: str, knots: Sequence[float], output: str) -> DataFrame:
-    """Add the value's probability, interpolated between the two knots around it."""
-    if not knots:
-        return df.withColumn(output, double(None))
-    distinct, first, repeats = np.unique(np.add(knots, 0.0), return_index=True, return_counts=True)
-    last, steps = first + repeats - 1, max(len(knots) - 1, 1)
-    # A repeated knot stands for the middle of its probabilities, except at the two ends.
-    on_knot = (first + last) / (2 * steps)
-    on_knot[-1], on_knot[0] = 1.0, 0.0
-    # One segment lies below the first knot, and one starts at each distinct knot.
-    segments = pd.DataFrame(
-        {
-            "knot": [distinct[0], *distinct],
-            "width": [np.inf, *np.diff(distinct), np.inf],
-            "on_knot": [0, *on_knot],
-            "low": [0, *last[:-1] / steps, 1],
-            "high": [0, *first[1:] / steps, 1],
-        }
-    )
-    fields = ", ".join(f"{name} double" for name in segments)
-    table = literal(segments.to_dict("records"), f"array<struct<{fields}>>")
-    splits = [-np.inf, *distinct.tolist(), np.inf]
-    located = Bucketizer(splits=splits, inputCol=value, outputCol="_segment").transform(df)
-    located = located.withColumn("_segment", F.get(table, F.col("_segment").cast("int")))
-
-    x, segment = F.col(value), F.col("_segment")
-    between = segment.low + (x - segment.knot) / segment.width * (segment.high - segment.low)
-    share = F.when(x == segment.knot, segment.on_knot).otherwise(F.least(between, segment.high))
-    return located.withColumn(output, share).drop("_segment")
 
-
-@dataclass
-class QuantileScaler(Scaler):
-    """Maps values through their quantiles onto a uniform or a standard normal `distribution`.
-
-    The knots come from all rows, not from a sample. A `tolerance` allows that rank error in them,
-    which usually brings the fit down to one pass.
-    """
-
-    distribution: str = UNIFORM
-    n_knots: int = 1000
-    tolerance: float = 0.0
-
-    def _learn(self, dataset: DataFrame, names: list[str]) -> QuantileScalerModel:
-        if self.distribution not in (UNIFORM, NORMAL):
-            raise ValueError(f"expected {UNIFORM!r} or {NORMAL!r}, got {self.distribution!r}")
-
-        def probabilities(n: int) -> list[Fraction]:
-            count = min(self.n_knots, n)
-            return [Fraction(j, max(count - 1, 1)) for j in range(count)]
-
-        found = column_order_statistics(
-            dataset, names, lambda n: quantile_ranks(probabilities(n), n), self.tolerance
-        )
-        knots = {
-            name: [ranked.quantile(p) for p in probabilities(ranked.n)]
-            for name, ranked in found.items()
-        }
-        return QuantileScalerModel(self.outputs, knots, self.distribution)
+def _distance(low: float | None, high: float | None) -> float | None:
+    return None if low is None else high - low

@@ -24,7 +24,7 @@ _TIE = 1e-10
 
 
 def _f_score(n: int, sxx: float | None, syy: float | None, sxy: float | None) -> float | None:
-    if n < 3 or not sxx or not syy:
+    if n < 3 or not (0 < sxx < math.inf and 0 < syy < math.inf):
         return None
     r2 = sxy / sxx * sxy / syy
     return math.inf if 1 - r2 < PERFECT_FIT else r2 / (1 - r2) * (n - 2)

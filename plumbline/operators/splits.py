@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from plumbline.functions.columns import Names, as_names, column
+from plumbline.operators.grouped_quantiles import grouped_order_statistics
 from plumbline.operators.grouping import join_per_group
-from plumbline.operators.quantiles import grouped_order_statistics, order_statistics
+from plumbline.operators.quantiles import order_statistics
 from plumbline.operators.relational import first_rows
 from plumbline.operators.schema import require_columns
 from plumbline.sources.scratch import checkpointed
@@ -118,10 +119,11 @@ def _stratified_split(
     require_columns(df, by)
     lot = _lot(df, key, seed, "split")
     quota = _test_quota(df, by, test, seed)
-    last_lots = grouped_order_statistics(df, by, key, lot, [F.greatest(quota - 1, F.lit(0))])
-    last_lots = last_lots.withColumn("_at_0", F.when(quota > 0, F.col("_at_0")))
-    assigned = F.when(lot <= F.col("_at_0"), TEST).otherwise(TRAIN)
-    return join_per_group(df, last_lots, by, key).withColumn(SPLIT, assigned).drop("_n", "_at_0")
+    last_rank = F.greatest(quota - 1, F.lit(0))
+    classes = grouped_order_statistics(df, by, key, lot, {"_last_lot": last_rank})
+    classes = classes.withColumn("_last_lot", F.when(quota > 0, F.col("_last_lot")))
+    assigned = F.when(lot <= F.col("_last_lot"), TEST).otherwise(TRAIN)
+    return join_per_group(df, classes, by, key).withColumn(SPLIT, assigned).drop("_n", "_last_lot")
 
 
 def _test_quota(df: DataFrame, by: Sequence[str], test: Fraction, seed: int) -> Column:

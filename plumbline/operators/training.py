@@ -52,10 +52,5 @@ class TrainingSet:
             model = scaler.fit(self.rows)
         moments = None
         if isinstance(model, LinearScalerModel) and self._moments is not None:
-            moments = self._moments.mapped(
-                {
-                    name: (center or 0.0, (high - low) / spread, low)
-                    for name, (center, spread, low, high) in model.lines.items()
-                }
-            )
+            moments = model.transform_moments(self._moments)
         return TrainingSet(model.transform(self.rows), self.features, self.target, moments), model

@@ -22,6 +22,7 @@ from plumbline.operators.regression import (
     whitening_basis,
 )
 from plumbline.operators.training import TrainingSet
+from plumbline.sources.scratch import staged
 
 
 class ConvergenceWarning(UserWarning):
@@ -52,13 +53,10 @@ def fit_tweedie_models(training: TrainingSet, estimators: Sequence[Tweedie]) ->
     """Fit several powers and penalties in the same passes."""
     fits = {i: _NewtonFit(e, training) for i, e in enumerate(estimators) if e.power != 0}
     if any(fit.is_running for fit in fits.values()):
-        pooled = _pool_equal_features(training).persist()
-        try:
-            while running := [fit for fit in fits.values() if fit.is_running]:
-                for fit, sums in zip(running, _deviance_sums(pooled, running), strict=True):
-                    fit.step(sums)
-        finally:
-            pooled.unpersist()
+        pooled = staged(_pool_equal_features(training))
+        while running := [fit for fit in fits.values() if fit.is_running]:
+            for fit, sums in zip(running, _deviance_sums(pooled, running), strict=True):
+                fit.step(sums)
     return [
         fits[i].model() if i in fits else LeastSquares(alpha=estimator.alpha).solve(training)
         for i, estimator in enumerate(estimators)

@@ -11,12 +11,11 @@ from plumbline.functions.scalar import ratio
 from plumbline.operators.distributions import min_max_histograms, scaling_effect
 from plumbline.operators.missing import null_non_finite
 from plumbline.operators.power_scaling import BOX_COX, YEO_JOHNSON, PowerScaler, PowerScalerModel
+from plumbline.operators.quantile_scaling import NORMAL, QuantileScaler
 from plumbline.operators.relational import one_row_per, stack_named
 from plumbline.operators.scaling import (
-    NORMAL,
     LinearScalerModel,
     MinMaxScaler,
-    QuantileScaler,
     RobustScaler,
     Scaler,
     ScalerModel,

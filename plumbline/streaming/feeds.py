@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,9 @@ STATE_DEFAULTS = {
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Settings belong to the whole session, so queries that change them start one at a time.
+_STARTING = Lock()
+
 
 def read_feed(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     """The table `name` as a stream with a declared schema. A missing column is an error."""
@@ -71,7 +75,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 
 def _catch_up(writer: DataStreamWriter, store: Store, name: str) -> None:
     writer = writer.option("checkpointLocation", f"{store.folder}/_progress/{name}")
-    with _state_defaults(store.spark):
+    with _STARTING, _state_defaults(store.spark):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()

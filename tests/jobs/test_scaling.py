@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 
-from plumbline.operators.scaling import QuantileScalerModel
+from plumbline.operators.quantile_scaling import QuantileScalerModel
 from plumbline.plans import scaling
 from plumbline.plans.inputs import AREA, LOT, VALUE
 from plumbline.sources.store import Store

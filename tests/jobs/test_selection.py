@@ -5,8 +5,9 @@ from functools import partial
 import numpy as np
 import pandas as pd
 
+from plumbline.operators.quantile_scaling import QuantileScaler
 from plumbline.operators.regression import Lasso
-from plumbline.operators.scaling import MinMaxScaler, QuantileScaler
+from plumbline.operators.scaling import MinMaxScaler
 from plumbline.operators.splits import train_test_split
 from plumbline.plans import selection
 from plumbline.sources.store import Store

@@ -7,7 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from plumbline.operators import quantiles as module
-from plumbline.operators.quantiles import grouped_quantiles, order_statistics, quantiles
+from plumbline.operators.grouped_quantiles import grouped_quantiles
+from plumbline.operators.quantiles import order_statistics, quantiles
 from plumbline.sources.tables import small_table
 from tests import brute_force
 from tests.support import assert_close, by_key

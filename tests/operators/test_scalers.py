@@ -8,17 +8,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from plumbline.operators.missing import ModeImputer, ModeImputerModel
 from plumbline.operators.outliers import OutlierFilter
 from plumbline.operators.power_scaling import BOX_COX, YEO_JOHNSON, PowerScaler, PowerScalerModel
+from plumbline.operators.quantile_scaling import NORMAL, QuantileScaler
 from plumbline.operators.regression import LeastSquares
-from plumbline.operators.scaling import (
-    NORMAL,
-    MinMaxScaler,
-    QuantileScaler,
-    RobustScaler,
-    StandardScaler,
-    with_suffix,
-)
+from plumbline.operators.scaling import MinMaxScaler, RobustScaler, StandardScaler, with_suffix
 from tests import brute_force
-from tests.support import assert_close, by_key, values_of
+from tests.support import assert_close, by_key, physical_plan, values_of
 
 LIMIT = 5.199338
 LINEAR = [MinMaxScaler(), MinMaxScaler(target_range=(-1, 1)), StandardScaler(), RobustScaler()]
@@ -67,6 +61,17 @@ def test_a_repeated_knot_gives_the_middle_of_its_run(numbers):
     assert [8 * share for share in shares] == [0, 0, 1.5, 3, 3, 4.5, 5.5, 6.5, 8]
 
 
+def test_many_normal_scores_stay_in_compilable_code_even_under_a_filter(spark):
+    names = list("abcdef")
+    df = spark.range(50).selectExpr(*[f"nullif(sqrt(id + {i}), 3)" for i in range(6)]).toDF(*names)
+
+    scored = QuantileScaler(names, NORMAL).fit(df).transform(df).where("a > 0 AND f < 2")
+
+    assert physical_plan(scored).count("bucketizer") == len(names)
+    stages = scored._jdf.queryExecution().debug().codegenToSeq()
+    assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < 8000
+
+
 @pytest.mark.parametrize(
     ("method", "values"),
     [

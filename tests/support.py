@@ -35,9 +35,13 @@ class Tables:
         return by_key(self.query(f"FROM {name}")).replace([np.inf, -np.inf], np.nan)
 
 
+def _arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def by_key(table: DataFrame | pa.Table, *key: str) -> pd.DataFrame:
     """The rows in pandas, indexed and sorted by `key`, which by default is the first column."""
-    frame = (table.toArrow() if isinstance(table, DataFrame) else table).to_pandas()
+    frame = _arrow(table).to_pandas()
     return frame.set_index(list(key) or frame.columns[0]).sort_index()
 
 
@@ -52,9 +56,9 @@ def assert_close(actual, expected, rtol: float = 1e-8, atol: float = 1e-8) -> No
     np.testing.assert_allclose(actual, expected, rtol=rtol, atol=atol, equal_nan=True)
 
 
-def assert_same_rows(df: DataFrame, expected: pa.Table, tolerance: float = 1e-8) -> None:
+def assert_same_rows(df: DataFrame | pa.Table, expected: pa.Table, tolerance: float = 1e-8) -> None:
     """Same columns, types and rows, in any order. Only doubles get a tolerance."""
-    actual = df.toArrow()
+    actual = _arrow(df)
     layout = [(field.name, field.type) for field in expected.schema]
     assert [(field.name, field.type) for field in actual.schema] == layout
     assert actual.num_rows == expected.num_rows
