@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from plumbline.catalog import Job, all_jobs
@@ -38,6 +39,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     options = vars(parser.parse_args(argv))
     name, data_dir, output_dir = options.pop("job"), options.pop("data"), options.pop("output")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("plumbline").setLevel(logging.INFO)
     spark = build_session(options.pop("local_cores"))
     if "output_dir" in inspect.signature(jobs[name]).parameters:
         options["output_dir"] = output_dir

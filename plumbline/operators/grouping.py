@@ -3,6 +3,7 @@
 Null is a group like any other.
 """
 
+import logging
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.columns import ColumnOrName, Names, as_names, column
 
+log = logging.getLogger(__name__)
+
 # A per-group table is broadcast only if it measures at most this.
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -39,10 +42,11 @@ def join_per_group(rows: DataFrame, groups: DataFrame, by: Names, key: Names) ->
     """
     by = as_names(by)
     key_bytes = F.octet_length(F.concat_ws("", *[column(name).cast("string") for name in by]))
-    size = groups.agg(F.sum(key_bytes + 8 * (len(groups.columns) + 2))).first()[0]
-    if (size or 0) <= MAX_BROADCAST_BYTES:
+    size = groups.agg(F.sum(key_bytes + 8 * (len(groups.columns) + 2))).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(groups), by)
 
+    log.info("%d bytes of values per %s are too many to broadcast; salting instead", size, by)
     sliced = (
         groups.where(F.col("_n") > ROWS_PER_SLICE)
         .select(*map(column, by), F.ceil(F.col("_n") / ROWS_PER_SLICE).alias("_slices"))

@@ -1,32 +1,28 @@
 """Means and centered sums of products, from which correlations and linear fits follow in one pass.
 
-A few columns are aggregated by Spark's own functions. For many, that would mean thousands of
-aggregates, so each task multiplies blocks of its rows as matrices and Spark pools the results.
-Everything is centered before it is squared: a large offset in a column costs no precision.
+A few columns are aggregated by Spark's own functions, and many by `operators.wide_moments`. Either
+way values are centered before they are squared, so a large offset in a column does no harm.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations, combinations_with_replacement, compress
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import column, finite, finite_sql
+from plumbline.functions.columns import column, finite
 from plumbline.functions.scalar import snap_to_zero
 from plumbline.functions.statistics import correlation, line_moments, mean, t_statistic, variance
 from plumbline.operators.relational import laid_out
 from plumbline.operators.schema import require_columns
+from plumbline.operators.wide_moments import wide_pair_moments
 
 # Up to these sizes Spark's aggregates still fit in generated code, and beat matrix products.
 MAX_NARROW_PAIRS = 4
 MAX_NARROW_COLUMNS = 5
 
-# The number of values that a task multiplies at a time.
-BLOCK_VALUES = 2**20
-
 Pair = tuple[str, str]
 
 
@@ -38,14 +34,14 @@ def pair_moments(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     """
     require_columns(df, dict.fromkeys(name for pair in pairs for name in pair))
     if 0 < len(pairs) <= MAX_NARROW_PAIRS:
-        moments = _moments_by_aggregates(df, pairs)
+        moments = _narrow_pair_moments(df, pairs)
     else:
-        moments = _moments_by_blocks(df, pairs)
+        moments = wide_pair_moments(df, pairs)
     labels = [(i, *pair) for i, pair in enumerate(pairs)]
     return laid_out(moments, labels, "pair int, x string, y string").drop("pair").fillna({"n": 0})
 
 
-def _moments_by_aggregates(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
+def _narrow_pair_moments(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     results = []
     for i, pair in enumerate(pairs):
         x, y = map(finite, pair)
@@ -54,78 +50,6 @@ def _moments_by_aggregates(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     return df.agg(F.array(*results).alias("pairs")).select(F.inline("pairs"))
 
 
-def _moments_by_blocks(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
-    names = list(dict.fromkeys(name for pair in pairs for name in pair))
-    positions = [(names.index(x), names.index(y)) for x, y in pairs]
-    numbers = df.selectExpr(*[f"{finite_sql(name)} AS c{i}" for i, name in enumerate(names)])
-    blocks = numbers.mapInArrow(
-        _block_summarizer(positions, BLOCK_VALUES // max(len(names), 1)),
-        "pair int, n bigint, mean_x double, rest_x double, mean_y double, rest_y double,"
-        " sxx double, syy double, sxy double",
-    )
-    # Pool the blocks around the means of the largest (Chan, Golub and LeVeque 1979).
-    of_pair = Window.partitionBy("pair")
-    centers = {f"center_{v}": F.max_by(f"mean_{v}", "n").over(of_pair) for v in "xy"}
-    offsets = {f"d{v}": F.expr(f"mean_{v} - center_{v} + rest_{v}") for v in "xy"}
-    pooled = [
-        "sum(n) AS n",
-        *[f"max(center_{v}) + sum(n * d{v}) / sum(n) AS mean_{v}" for v in "xy"],
-        *[
-            f"sum(s{u}{v} + n * d{u} * d{v}) - sum(n * d{u}) * sum(n * d{v}) / sum(n) AS s{u}{v}"
-            for u, v in ("xx", "yy", "xy")
-        ],
-    ]
-    blocks = blocks.withColumns(centers).withColumns(offsets)
-    return blocks.groupBy("pair").agg(*map(F.expr, pooled))
-
-
-def _block_summarizer(positions: Sequence[tuple[int, int]], block_rows: int) -> Callable:
-    """The task function. It is a closure so that executors need not have this package installed."""
-    left, right = np.array(positions, dtype=int).reshape(-1, 2).T
-
-    def moments(block: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pair statistics of a block with one row per column, and which pairs lost precision."""
-        present = ~np.isnan(block)
-        origin = np.nan_to_num(block[np.arange(len(block)), present.argmax(axis=1)])
-        shifted = np.where(present, block - origin[:, None], 0.0)
-        mask = present.astype(float)
-        n = (mask @ mask.T)[x, y]
-        sums, squares = shifted @ mask.T, (shifted * shifted) @ mask.T
-        dx, dy = sums[x, y] / np.maximum(n, 1), sums[y, x] / np.maximum(n, 1)
-        sxx, syy = squares[x, y] - n * dx * dx, squares[y, x] - n * dy * dy
-        sxy = (shifted @ shifted.T)[x, y] - n * dx * dy
-        mean_x, mean_y = origin[x] + dx, origin[y] + dy
-        rest_x, rest_y = origin[x] - mean_x + dx, origin[y] - mean_y + dy
-        shaky = (sxx < 1e-4 * squares[x, y]) | (syy < 1e-4 * squares[y, x])
-        return np.array([n, mean_x, rest_x, mean_y, rest_y, sxx, syy, sxy]), shaky
-
-    def summarize(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        block = np.array([values.to_numpy() for values in pa.Table.from_batches(batches).columns])
-        results, shaky = moments(block, left, right)
-        # A column's origin may lie far from a pair's own rows. Such pairs get an origin of theirs.
-        for i in np.flatnonzero(shaky):
-            both = block[[left[i], right[i]]]
-            both = both[:, ~np.isnan(both).any(axis=0)]
-            results[:, [i]], _ = moments(both, np.array([0]), np.array([1]))
-        seen = np.flatnonzero(results[0])
-        n, *rest = results[:, seen]
-        fields = ["pair", "n", "mean_x", "rest_x", "mean_y", "rest_y", "sxx", "syy", "sxy"]
-        return pa.record_batch([seen.astype("int32"), n.astype("int64"), *rest], names=fields)
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows = [], 0
-        for batch in batches:
-            held.append(batch)
-            rows += batch.num_rows
-            if rows >= block_rows:
-                yield summarize(held)
-                held, rows = [], 0
-        if rows:
-            yield summarize(held)
-
-    return task
-
-
 def correlations(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     """feature_a, feature_b, n and Pearson's r for each pair, on the rows where both are finite."""
     return pair_moments(df, pairs).select(
@@ -176,7 +100,7 @@ def collect_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
         ).first()
     else:
         pairs = list(combinations_with_replacement(columns, 2))
-        found = sorted(_moments_by_blocks(rows, pairs).collect())
+        found = sorted(wide_pair_moments(rows, pairs).collect())
         n = found[0].n if found else 0
         means = [row.mean_x for row, (x, y) in zip(found, pairs) if x == y]
         entries = [row.sxy / n for row in found]

@@ -5,6 +5,7 @@ columns matters. A row must lie strictly between the fences: a missing value rem
 an IQR of 0 removes every row unless `inclusive` is set.
 """
 
+import logging
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from plumbline.operators.relational import one_row_per
 from plumbline.operators.schema import require_columns
 from plumbline.operators.stages import FittedStage, Stage
 
+log = logging.getLogger(__name__)
+
 TUKEY_K = 1.5
 
 
@@ -97,6 +100,7 @@ class OutlierFilter(Stage):
         model = OutlierFilterModel({}, self.k, self.inclusive)
         for name in names:
             model.quartiles |= quantiles(dataset, [name], (0.25, 0.75), self.tolerance)
+            log.info("the quartiles of %s are %s", name, model.quartiles[name])
             dataset = dataset.where(model.keeps(name))
         return model
 

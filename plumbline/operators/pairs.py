@@ -20,6 +20,7 @@ from plumbline.operators.moments import correlations
 from plumbline.operators.profiling import CATEGORICAL, QUANTITATIVE, Feature, column_ranges
 from plumbline.operators.regression import with_line
 from plumbline.operators.relational import one_row_per
+from plumbline.sources.scratch import checkpointed
 
 # The normal quantile for a 95% confidence band.
 BAND_Z = 1.96
@@ -237,5 +238,5 @@ def subset_correlations(
         f"explode(slice(members, i + 2, {size})) AS feature_b",
     )
     # The broadcast side has one row per pair.
-    found = F.broadcast(correlations(df, list(combinations(columns, 2))))
-    return pairs.join(found, ["feature_a", "feature_b"]).select(*pairs.columns, "r")
+    found = checkpointed(correlations(df, list(combinations(columns, 2))))
+    return pairs.join(F.broadcast(found), ["feature_a", "feature_b"]).select(*pairs.columns, "r")

@@ -37,11 +37,10 @@ def lookup(df: DataFrame, table: DataFrame, key: Names, found: str) -> DataFrame
 def laid_out(results: DataFrame, labels: Iterable[Sequence], schema: str) -> DataFrame:
     """One row for each of the `labels`, so that an empty bin or column is still listed.
 
-    `results` is an aggregate over the first label column. Having at most one row per label, it is
-    safe to broadcast.
+    `results` is an aggregate over the first label column, so it has at most one row per label.
     """
     layout = small_table(results.sparkSession, labels, schema)
-    return layout.join(F.broadcast(results), layout.columns[0], "left")
+    return layout.join(results, layout.columns[0], "left")
 
 
 def attach_columns(tables: Mapping[str, DataFrame], key: Names) -> DataFrame:
@@ -76,6 +75,16 @@ def first_rows(df: DataFrame, n: int, order: Sequence[ColumnOrName], number: str
     return df.orderBy(*order).limit(n).select(position.alias(number), "*")
 
 
+def preview(df: DataFrame, key: str, n: int, number: str = "row_no") -> DataFrame:
+    """`first_rows` by a key that is never null, without reading every column of every row.
+
+    The n-th key is found from its own column. Parquet then skips the blocks that lie beyond it.
+    """
+    smallest = df.select(column(key)).orderBy(column(key)).limit(n)
+    last = smallest.agg(F.max(column(key))).first()[0]
+    return first_rows(df.where(column(key) <= F.lit(last)), n, [key], number)
+
+
 def one_row_per(label: str, variants: Mapping[object, Mapping[str, Column]]) -> Column:
     """For a `select`: turn each row into one row per variant, with the variant's name in `label`.
 

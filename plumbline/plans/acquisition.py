@@ -22,6 +22,10 @@ from plumbline.sources.database import Database
 from plumbline.sources.store import CSV, Store
 from plumbline.sources.tables import read_table
 
+# The name of the extract in a cache.
+HOMES = "homes"
+
+# The columns of the earlier CSV extracts, which carry no key.
 EXTRACT_SCHEMA = StructType([StructField(name, DoubleType()) for name in MEASURES.values()])
 
 
@@ -50,15 +54,21 @@ def cached_homes(cache: Store, data_dir: str, file_format: str) -> DataFrame:
     def extract() -> DataFrame:
         return select_homes(*(read_table(cache.spark, data_dir, t) for t in (ROLL, LAND_USES)))
 
-    return cache.cached("homes", extract, file_format)
+    return cache.cached(HOMES, extract, file_format)
 
 
-def acquire_homes(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
+def acquire_homes(
+    spark: SparkSession, data_dir: str, cache_dir: str | None = None, from_database: bool = False
+) -> DataFrame:
     """Extract the single-family homes from the roll, through a CSV cache.
 
-    A complete cache is trusted even if the sources have changed; use a new `cache_dir` to refresh.
+    The roll is read from `data_dir`, or with `from_database` from the database in the settings. A
+    complete cache is trusted even if the sources have changed; use a new `cache_dir` to refresh.
     """
-    return cached_homes(Store(spark, cache_dir), data_dir, CSV)
+    cache = Store(spark, cache_dir)
+    if from_database:
+        return cache.cached(HOMES, lambda: homes_from_database(spark), CSV)
+    return cached_homes(cache, data_dir, CSV)
 
 
 def homes_from_database(spark: SparkSession, database: Database | None = None) -> DataFrame:

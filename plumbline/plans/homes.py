@@ -242,13 +242,11 @@ def kbest_home_features(
     """Wrangle and standardize the homes, and find the k best predictors of value on train."""
     homes = wrangle(cached_homes(Store(spark, cache_dir), data_dir, PARQUET), seed)
     features = feature_columns(homes, [PARCEL, TARGET])
-    (scaled, _), n_train = run_together(
-        spark, lambda: scale_sets(homes, StandardScaler(features)), separate_sets(homes).train.count
-    )
+    scaled, _ = scale_sets(homes, StandardScaler(features))
     scores = score_features(separate_sets(scaled).train, features, TARGET, k)
-    return scores.select(
-        "feature", F.lit(n_train).cast("long").alias("n_train"), "f_score", "selected"
-    )
+    # The fences leave no gaps in the measures, so the fullest feature has every train row.
+    n_train = F.lit(max(row.n for row in scores.collect())).cast("long")
+    return scores.select("feature", n_train.alias("n_train"), "f_score", "selected")
 
 
 def home_value_model(

@@ -47,6 +47,7 @@ from plumbline.sources.store import Store
 from plumbline.sources.tables import read_table, small_table
 
 TIP_FEATURES = ("total_bill", "guests")
+VALUE_FEATURES = ("bedroomcnt", "bathroomcnt", AREA)
 
 LASSO_ALPHAS = (1.0, 100.0, 1000.0, 10000.0)
 TWEEDIE_POWERS = (0.0, 1.0, 1.5)
@@ -200,21 +201,28 @@ def model_comparison(
     return small_table(spark, rows, errors.schema).drop("r2").withColumn("is_chosen", is_chosen)
 
 
+def fit_value_model(train: DataFrame) -> PipelineModel:
+    """The imputer, scaler and regression that estimate a parcel's value from rooms and area."""
+    imputer = ModeImputer(VALUE_FEATURES).fit(train)
+    training, scaler = TrainingSet.of(imputer.transform(train), VALUE_FEATURES, VALUE).scaled()
+    return PipelineModel([imputer, scaler, LeastSquares().solve(training)])
+
+
+def value_parcels(parcels: DataFrame, model: PipelineModel) -> DataFrame:
+    """Each parcel's estimate, and its residual where the value is known."""
+    residual = metrics.residual(finite(VALUE), F.col(PREDICTION))
+    return model.transform(parcels).select(PARCEL, PREDICTION, residual.alias("residual"))
+
+
 def score_with_saved_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, retrain: bool = True
 ) -> DataFrame:
     """Train and save imputer, scaler and regression together, then value every parcel with them.
 
-    Stores the PipelineModel `model`, and the `predictions` of its reloaded copy.
+    Stores the PipelineModel `model`, and the `predictions` of its reloaded copy. Without `retrain`,
+    the model that an earlier run left in `output_dir` is used.
     """
     roll, store = read_table(spark, data_dir, ROLL), Store(spark, output_dir)
-    features = ["bedroomcnt", "bathroomcnt", AREA]
-    train = roll.where(assessed_earlier()).select(*features, VALUE)
-    imputer = ModeImputer(features).fit(train)
-    training, scaler = TrainingSet.of(imputer.transform(train), features, VALUE).scaled()
-    store.save_model("model", PipelineModel([imputer, scaler, LeastSquares().solve(training)]))
-
-    model = store.load_model("model", PipelineModel)
-    residual = metrics.residual(finite(VALUE), F.col(PREDICTION)).alias("residual")
-    scored = model.transform(roll.select(PARCEL, *features, VALUE))
-    return store.write("predictions", scored.select(PARCEL, PREDICTION, residual))
+    if retrain:
+        store.save_model("model", fit_value_model(roll.where(assessed_earlier())))
+    return store.write("predictions", value_parcels(roll, store.load_model("model", PipelineModel)))

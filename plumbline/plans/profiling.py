@@ -11,7 +11,7 @@ from plumbline.operators.profiling import (
     rank_by_frequency,
     value_counts,
 )
-from plumbline.operators.relational import first_rows
+from plumbline.operators.relational import preview
 from plumbline.operators.schema import feature_columns
 from plumbline.plans.inputs import LAND_USE, PARCEL, POSTAL_AREA, ROLL, roll_features
 from plumbline.sources.tables import read_table, small_table
@@ -19,7 +19,7 @@ from plumbline.sources.tables import read_table, small_table
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Show the first n rows of the roll in key order."""
-    return null_non_finite(first_rows(read_table(spark, data_dir, ROLL), n, [PARCEL], "row_no"))
+    return null_non_finite(preview(read_table(spark, data_dir, ROLL), PARCEL, n))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

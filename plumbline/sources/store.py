@@ -7,6 +7,7 @@ writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Callable, Mapping
 from typing import TypeVar
 from uuid import uuid4
@@ -21,6 +22,8 @@ from plumbline.sources import files
 from plumbline.sources.csv_files import LINE_BREAK, read_csv, write_csv
 from plumbline.sources.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 PARQUET, CSV = "parquet", "csv"
 MANIFEST = "_manifest.json"
 
@@ -102,6 +105,7 @@ class Store:
         manifest = self._newest(name)
         if manifest is None:
             return self.write(name, build(), file_format)
+        log.info("using the cached %s in %s", name, self.folder)
         table = self._open(name, manifest)
         return table if manifest["format"] == file_format else self.write(name, table, file_format)
 
@@ -130,6 +134,7 @@ class Store:
     def _commit(self, name: str, manifest: dict) -> None:
         path = f"{self._path(name, manifest['parts'][-1])}/{MANIFEST}"
         files.write_text(self.spark, path, json.dumps(manifest))
+        log.info("stored %s in %s", name, self.folder)
 
     def _newest(self, name: str) -> dict | None:
         for version in reversed(self._versions(name)):

@@ -6,6 +6,7 @@ from threading import Lock
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -38,7 +39,12 @@ _STARTING = Lock()
 def read_feed(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     """The table `name` as a stream with a declared schema. A missing column is an error."""
     declared = StructType.fromDDL(schema)
-    require_columns(read_table(spark, data_dir, name), declared.names, name)
+    try:
+        require_columns(read_table(spark, data_dir, name), declared.names, name)
+    except AnalysisException as error:
+        # A feed's folder may still be waiting for its first file.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     # By default Spark would skip a late file that is dated a week before the newest one.
     options = {"maxBytesPerTrigger": BATCH_BYTES, "maxFileAge": "36500d"}
     reader = spark.readStream.schema(declared).options(**options)

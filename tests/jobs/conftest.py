@@ -1,10 +1,15 @@
 """Running many small jobs at once, since one alone leaves most cores idle."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from plumbline.catalog import all_jobs
+from tests.support import physical_plan
+
+# No job may pair all rows with each other, call Python per row, or gather a group's values.
+SLOW_OPERATORS = r"Cartesian|NestedLoop|BatchEvalPython|collect_list|collect_set|percentile\("
 
 
 @pytest.fixture(scope="module")
@@ -15,7 +20,9 @@ def job_result(request, spark):
     names = {item.callspec.params["name"] for item in selected if "job_result" in item.fixturenames}
 
     def run(name: str, folder: str):
-        return jobs[name](spark, folder).toArrow()
+        df = jobs[name](spark, folder)
+        assert not re.search(SLOW_OPERATORS, physical_plan(df))
+        return df.toArrow()
 
     def result(name: str, folder: str):
         if folder not in started:

@@ -10,7 +10,7 @@ from plumbline.plans import modeling
 from plumbline.plans.inputs import AREA, VALUE
 from plumbline.sources.store import Store
 from plumbline.sources.tables import read_table
-from tests import brute_force
+from tests import brute_force, made_up_tables
 from tests.support import assert_close, by_key
 
 TIP_FEATURES = ["total_bill", "guests"]
@@ -114,3 +114,13 @@ def test_the_saved_model_values_every_parcel(spark, tables, tmp_path):
     model = Store(spark, tmp_path).load_model("model", PipelineModel)
     with pytest.raises(ValueError, match=r"lacks the columns \['bathroomcnt'\]"):
         model.transform(read_table(spark, tables.folder, "properties_2017").drop("bathroomcnt"))
+
+
+def test_an_earlier_model_scores_a_new_roll_without_refitting(spark, awkward, tmp_path):
+    before = by_key(modeling.score_with_saved_model(spark, awkward.folder, tmp_path))
+    roll = {"properties_2017": made_up_tables.awkward()["properties_2017"][:20]}
+    made_up_tables.write_all(roll, tmp_path / "new")
+
+    after = modeling.score_with_saved_model(spark, str(tmp_path / "new"), tmp_path, retrain=False)
+
+    assert by_key(after).equals(before.loc[by_key(roll["properties_2017"]).index])

@@ -1,5 +1,7 @@
 """Streams end at the batch result, whatever the batches, and resume after a crash."""
 
+import os
+
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +11,8 @@ from plumbline.streaming import feeds, monitoring, revisions
 from tests import made_up_tables
 from tests.support import assert_same_rows
 
+YEARS_AGO = 1_500_000_000
+
 FEEDS = {
     revisions.stream_acquire_homes: "property_revisions",
     revisions.stream_score_revisions: "property_revisions",
@@ -21,12 +25,17 @@ FEEDS = {
 def test_files_that_arrive_between_runs_count_once(spark, awkward, tmp_path, monkeypatch, job):
     monkeypatch.setattr(feeds, "BATCH_BYTES", 1)
     tables, data, output = made_up_tables.awkward(), tmp_path / "data", tmp_path / "output"
-    feed = tables[FEEDS[job]]
-    made_up_tables.write_all(tables | {FEEDS[job]: feed[:70]}, data, parts=1)
+    feed = tables.pop(FEEDS[job])
+    made_up_tables.write_all(tables, data, parts=1)
+    (data / f"{FEEDS[job]}.parquet").mkdir()
+    assert job(spark, str(data), output).columns == awkward.defined(job.__name__).schema.names
+
+    made_up_tables.write_part(feed[:70], data, FEEDS[job], 0)
     job(spark, str(data), output)
 
     made_up_tables.write_part(feed[70:140], data, FEEDS[job], 1)
     made_up_tables.write_part(feed[140:], data, FEEDS[job], 2)
+    os.utime(data / f"{FEEDS[job]}.parquet" / "part-2.parquet", (YEARS_AGO, YEARS_AGO))
     # What was taken from the roll at the start must not be taken again.
     made_up_tables.write_part(tables["properties_2017"][:9], data, "properties_2017", 0)
 

@@ -10,12 +10,11 @@ from plumbline.operators import moments
 from tests.support import assert_close, by_key, settings
 
 
-@pytest.fixture(params=["aggregates", "blocks"], autouse=True)
+@pytest.fixture(params=["aggregates", "matrices"], autouse=True)
 def any_method(request, spark, monkeypatch):
     limit = 100 if request.param == "aggregates" else 0
     monkeypatch.setattr(moments, "MAX_NARROW_PAIRS", limit)
     monkeypatch.setattr(moments, "MAX_NARROW_COLUMNS", limit)
-    monkeypatch.setattr(moments, "BLOCK_VALUES", 60)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
         yield
 
@@ -76,3 +75,12 @@ def test_the_covariance_matrix(numbers, frame):
     assert_close(found.means, frame.mean())
     assert_close(found.covariance, frame.cov(ddof=0))
     assert found.means[-1] == 0.1 and not found.covariance[-1].any()
+
+
+def test_a_single_column_has_no_pairs(numbers):
+    assert moments.correlation_tests(numbers(x=[1, 2]), ["x"]).count() == 0
+
+
+def test_values_too_large_to_square_are_an_error(numbers):
+    with pytest.raises(OverflowError, match=r"\['x'\] hold values too large"):
+        moments.collect_moments(numbers(x=[1, 1e200, 3], y=[1, 2, 3]), ["x", "y"])

@@ -5,7 +5,7 @@ from uuid import uuid4
 import pytest
 
 from plumbline.operators.missing import null_non_finite
-from plumbline.plans.acquisition import homes_from_database
+from plumbline.plans.acquisition import acquire_homes
 from plumbline.sources.database import SETTINGS_PREFIX, Database
 from plumbline.sources.tables import read_table
 from tests.support import assert_same_rows, settings
@@ -32,12 +32,12 @@ def test_a_divided_read_gives_every_row_once(spark, database):
     assert database.read(spark, "SELECT k FROM t WHERE id < 0", split_on="k").count() == 0
 
 
-def test_homes_come_from_the_configured_database_whatever_its_collation(spark, database, awkward):
+def test_homes_come_from_the_database_whatever_its_collation(spark, database, awkward, tmp_path):
     for name in ("properties_2017", "propertylandusetype"):
         load(database, name, null_non_finite(read_table(spark, awkward.folder, name)))
 
     with settings(spark, {f"{SETTINGS_PREFIX}.url": database.url}):
-        homes = homes_from_database(spark)
+        homes = acquire_homes(spark, "no-such-tables", tmp_path / "cache", from_database=True)
 
     assert_same_rows(homes, awkward.defined("acquire_homes"), tolerance=0)
 
