@@ -19,6 +19,9 @@ def _add_job(commands, name: str, job: Job) -> None:
     command = commands.add_parser(name, help=summary, description=description)
     command.add_argument("--data", required=True, help="the folder of the Parquet tables")
     command.add_argument("--output", help="store the result and the job's other tables here")
+    command.add_argument(
+        "--skip-result", action="store_true", help="store only the tables that the job itself does"
+    )
     command.add_argument("--local-cores", type=int, help="run on this machine, not on a cluster")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         flag = "--" + parameter.name.replace("_", "-")
@@ -41,10 +44,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     name, data_dir, output_dir = options.pop("job"), options.pop("data"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("plumbline").setLevel(logging.INFO)
-    spark = build_session(options.pop("local_cores"))
+    spark, skip_result = build_session(options.pop("local_cores")), options.pop("skip_result")
     if "output_dir" in inspect.signature(jobs[name]).parameters:
         options["output_dir"] = output_dir
     result = jobs[name](spark, data_dir, **options)
-    if output_dir:
+    if output_dir and not skip_result:
         result = Store(spark, output_dir).write(name, result)
     result.show(truncate=40)

@@ -8,7 +8,7 @@ import math
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import double, finite
@@ -82,19 +82,14 @@ def scaling_effect(df: DataFrame, name: str, scaler: Scaler, bins: int = 10) ->
     the bin's original values end up, which traces the curve from one to the other.
     """
     values = df.select(finite(name).alias("original")).dropna()
-    model = scaler.on({"original": "scaled"}).fit(values)
-    # Scalers keep the order of values, so the extremes after are those before, scaled.
-    ends = [(end,) for end in column_ranges(values, ["original"])["original"]]
-    low, high = model.transform(small_table(df.sparkSession, ends, "original double")).collect()
-
-    def bin_of(stage: str) -> Column:
-        return bin_index(F.col(stage), (low[stage], high[stage]), bins)
-
+    values = scaler.on({"original": "scaled"}).fit(values).transform(values)
+    ranges = column_ranges(values, ["original", "scaled"])
+    indexes = {stage: bin_index(F.col(stage), ends, bins) for stage, ends in ranges.items()}
     stages = {
-        "original": {"bin": bin_of("original"), "value": F.col("scaled")},
-        "scaled": {"bin": bin_of("scaled"), "value": double(None)},
+        "original": {"bin": indexes["original"], "value": F.col("scaled")},
+        "scaled": {"bin": indexes["scaled"], "value": double(None)},
     }
-    binned = model.transform(values).select(one_row_per("stage", stages))
+    binned = values.select(one_row_per("stage", stages))
     counts = binned.groupBy("bin").agg(
         *[F.count_if(F.col("stage") == stage).alias(f"n_{stage}") for stage in stages],
         F.min("value").alias("scaled_min"),
@@ -127,14 +122,8 @@ def box_statistics(df: DataFrame, columns: Sequence[str], k: float = TUKEY_K) ->
     return df.select(one_row_per("feature", boxes))
 
 
-def density_curves(df: DataFrame, columns: Sequence[str], points: int = 200) -> DataFrame:
-    """Gaussian kernel densities with Scott's bandwidth: feature, point_no, x, bandwidth, density.
-
-    Values are first pooled in narrow cells, and each cell adds only to the points within its reach,
-    so the work per row is one count. A column needs two distinct values to give rows.
-    """
-    require_columns(df, columns)
-    values = melt(df, columns)
+def _density_grids(values: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per column that varies: its count, bandwidth, and where its curve starts and ends."""
     spreads = values.groupBy("_position").agg(
         F.count("*"), F.stddev_samp("_value"), F.min("_value"), F.max("_value")
     )
@@ -143,18 +132,27 @@ def density_curves(df: DataFrame, columns: Sequence[str], points: int = 200) ->
         if low < high and deviation > 0:
             bandwidth = deviation * n**-0.2
             start, end = low - DENSITY_MARGIN * bandwidth, high + DENSITY_MARGIN * bandwidth
-            grids.append((position, columns[position], n, bandwidth, start, end - start))
-    grids = small_table(
-        df.sparkSession,
+            grids.append((position, columns[position], n, bandwidth, start, end))
+    return small_table(
+        values.sparkSession,
         grids,
-        "_position int, feature string, n bigint, bandwidth double, start double, length double",
+        "_position int, feature string, n bigint, bandwidth double, start double, finish double",
     )
 
-    bandwidth, step = F.col("bandwidth"), F.col("length") / (points - 1)
+
+def density_curves(df: DataFrame, columns: Sequence[str], points: int = 200) -> DataFrame:
+    """Gaussian kernel densities with Scott's bandwidth: feature, point_no, x, bandwidth, density.
+
+    Values are first pooled in narrow cells, and each cell adds only to the points within its reach,
+    so the work per row is one count. A column needs two distinct values to give rows.
+    """
+    require_columns(df, columns)
+    values = melt(df, columns).select("_position", "_value")
+    grids = _density_grids(values, columns)
+    bandwidth, step = F.col("bandwidth"), (F.col("finish") - F.col("start")) / (points - 1)
     offset = F.col("_value") - F.col("start")
     cells = (
-        values.select("_position", "_value")
-        .join(F.broadcast(grids), "_position")
+        values.join(F.broadcast(grids), "_position")
         .groupBy("_position", F.floor(offset / (bandwidth * DENSITY_CELL)))
         .agg(F.count("*").alias("weight"), F.avg(offset).alias("center"))
         .join(F.broadcast(grids), "_position")

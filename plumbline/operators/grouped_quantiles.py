@@ -63,15 +63,43 @@ def grouped_order_statistics(
     return checkpointed(state.groupBy(*groups, "_n").agg(*found))
 
 
-def grouped_quantiles(
-    df: DataFrame, by: Names, key: Names, name: str, probabilities: Mapping[str, float]
-) -> DataFrame:
-    """For each group with finite values in a column: `_n`, and the named interpolated quantiles."""
+def _interpolation(probabilities: Mapping[str, float]) -> tuple[dict[str, Column], list[Column]]:
+    """The named ranks around each quantile, and the quantiles from columns of those names."""
     ranks, results = {}, []
     for label, probability in probabilities.items():
         position = probability * (F.col("_n") - 1)
         ranks |= {f"{label}_below": F.floor(position), f"{label}_above": F.ceil(position)}
         below, above = column(f"{label}_below"), column(f"{label}_above")
         results.append((below + (above - below) * (position % 1)).alias(label))
+    return ranks, results
+
+
+def grouped_quantiles(
+    df: DataFrame, by: Names, key: Names, name: str, probabilities: Mapping[str, float]
+) -> DataFrame:
+    """For each group with finite values in a column: `_n`, and the named interpolated quantiles."""
+    ranks, results = _interpolation(probabilities)
     found = grouped_order_statistics(df, by, key, finite(name), ranks)
     return found.select(*map(column, as_names(by)), "_n", *results)
+
+
+def with_small_group_quantiles(
+    df: DataFrame, by: Names, name: str, probabilities: Mapping[str, float]
+) -> DataFrame:
+    """The rows that are finite in a column, each with the named quantiles of its own group.
+
+    This sorts a group within one task, so use it after `grouping.separate_large_groups`. In return
+    it needs no join, and repeated calls for the same groups share a single shuffle.
+    """
+    ranks, results = _interpolation(probabilities)
+    value, group = column(name).cast("double"), Window.partitionBy(*map(column, as_names(by)))
+    ordered = group.orderBy(column(name))
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = df.where(finite(name).isNotNull()).withColumns(
+        {"_rank": F.row_number().over(ordered) - 1, "_n": F.count("*").over(whole)}
+    )
+    found = {
+        label: F.max(F.when(F.col("_rank") == rank, value)).over(group)
+        for label, rank in ranks.items()
+    }
+    return placed.withColumns(found).select(*map(column, df.columns), *results)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import ColumnOrName, Names, as_names, column
+from plumbline.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +25,9 @@ ROWS_PER_SLICE = 2_000_000
 # Only this many of the largest groups are sliced. Any other holds under 1/50,000 of the rows.
 MAX_SLICED_GROUPS = 50_000
 
+# A group of at most this many rows is never a burden for one task.
+SMALL_GROUP_ROWS = 30_000
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Names, how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which null matches null. The left side's columns come first."""
@@ -33,8 +37,10 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Names, how: str = "inn
     return joined.drop(*twins.values())
 
 
-def join_per_group(rows: DataFrame, groups: DataFrame, by: Names, key: Names) -> DataFrame:
-    """Inner-join a few values per group onto the rows that they describe.
+def join_per_group(
+    rows: DataFrame, groups: DataFrame, by: Names, key: Names, how: str = "inner"
+) -> DataFrame:
+    """Join a few values per group onto the rows that they describe.
 
     `groups` is read more than once, so it should be checkpointed. Its column `_n` holds the number
     of rows in the group. If it is too large to broadcast, large groups are salted by the row `key`,
@@ -44,7 +50,7 @@ def join_per_group(rows: DataFrame, groups: DataFrame, by: Names, key: Names) ->
     key_bytes = F.octet_length(F.concat_ws("", *[column(name).cast("string") for name in by]))
     size = groups.agg(F.sum(key_bytes + 8 * (len(groups.columns) + 2))).first()[0] or 0
     if size <= MAX_BROADCAST_BYTES:
-        return join_null_safe(rows, F.broadcast(groups), by)
+        return join_null_safe(rows, F.broadcast(groups), by, how)
 
     log.info("%d bytes of values per %s are too many to broadcast; salting instead", size, by)
     sliced = (
@@ -59,10 +65,27 @@ def join_per_group(rows: DataFrame, groups: DataFrame, by: Names, key: Names) ->
     groups = join_null_safe(groups, F.broadcast(sliced), by, "left")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*map(column, as_names(key))), slices))
     copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    joined = join_null_safe(salted.drop("_slices"), copies.drop("_slices"), [*by, "_salt"])
+    joined = join_null_safe(salted.drop("_slices"), copies.drop("_slices"), [*by, "_salt"], how)
     return joined.drop("_salt")
 
 
+def separate_large_groups(
+    df: DataFrame, by: Names, key: Names
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that one task can take whole, and those of the other groups, if any.
+
+    A group is large if it exceeds a slice, or a shuffle partition's fair share of the rows.
+    """
+    sizes = df.groupBy(*map(column, as_names(by))).agg(F.count("*").alias("_n"))
+    total, largest = sizes.agg(F.sum("_n"), F.max("_n")).first()
+    fair_share = (total or 0) // int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = max(SMALL_GROUP_ROWS, min(fair_share, ROWS_PER_SLICE))
+    if (largest or 0) <= limit:
+        return df, None
+    large = checkpointed(sizes.where(F.col("_n") > limit))
+    return tuple(join_per_group(df, large, by, key, how) for how in ("left_anti", "left_semi"))
+
+
 def top_per_group(
     df: DataFrame, by: Names, order: Sequence[ColumnOrName], k: int, rank: str
 ) -> DataFrame:

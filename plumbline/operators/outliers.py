@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import Names, as_names, column, double, finite
-from plumbline.operators.grouped_quantiles import grouped_quantiles
-from plumbline.operators.grouping import join_per_group
+from plumbline.operators.grouped_quantiles import grouped_quantiles, with_small_group_quantiles
+from plumbline.operators.grouping import join_per_group, separate_large_groups
 from plumbline.operators.quantiles import quantiles
 from plumbline.operators.relational import one_row_per
 from plumbline.operators.schema import require_columns
@@ -123,11 +123,19 @@ def remove_outliers_by_group(
     k: float = TUKEY_K,
     inclusive: bool = False,
 ) -> DataFrame:
-    """The rows inside the exact fences of their own group. `key` identifies a row."""
-    by, key = as_names(by), as_names(key)
-    require_columns(df, [*columns, *by, *key])
+    """The rows inside the exact fences of their own group. `key` identifies a row.
+
+    The many small groups are shuffled once for all columns. The rows of the few large ones stay
+    where they are, and get their fences from a bucket search.
+    """
+    require_columns(df, [*columns, *as_names(by), *as_names(key)])
+    quartiles = {"_q1": 0.25, "_q3": 0.75}
+    small, large = separate_large_groups(df, by, key)
     for name in columns:
-        quartiles = grouped_quantiles(df, by, key, name, {"_q1": 0.25, "_q3": 0.75})
-        inside = within(column(name), *tukey_fences(F.col("_q1"), F.col("_q3"), k), inclusive)
-        df = join_per_group(df, quartiles, by, key).where(inside).drop("_n", "_q1", "_q3")
-    return df
+        inside = within(column(name), *tukey_fences(*map(F.col, quartiles), k), inclusive)
+        small = with_small_group_quantiles(small, by, name, quartiles)
+        small = small.where(inside).drop(*quartiles)
+        if large is not None:
+            found = grouped_quantiles(large, by, key, name, quartiles)
+            large = join_per_group(large, found, by, key).where(inside).drop("_n", *quartiles)
+    return small if large is None else small.unionByName(large)

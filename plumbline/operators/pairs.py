@@ -10,7 +10,7 @@ from itertools import combinations, combinations_with_replacement, product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import ColumnOrName, double, finite, literal, name_at, quoted
+from plumbline.functions.columns import double, finite, literal, name_at, quoted
 from plumbline.functions.scalar import bin_edges, bin_index
 from plumbline.functions.statistics import mean, variance
 from plumbline.operators.distributions import density_curves
@@ -40,24 +40,6 @@ def _labels(columns: Sequence[str], rows: Sequence[tuple], position: Column) ->
     return [name_at([row[i] for row in rows], position).alias(c) for i, c in enumerate(columns)]
 
 
-def _pair_values(
-    df: DataFrame, features: Sequence[Feature], quantities: Sequence[ColumnOrName]
-) -> DataFrame:
-    """`_cat`, `cat_value`, `_quant` and `_value` for each pair that a row is complete in.
-
-    `quantities` gives the value that stands for each quantitative feature.
-    """
-    pairs = melt(melt(df, quantities, "_quant"), _names(features, CATEGORICAL), "_cat", "_level")
-    return pairs.selectExpr("_cat", "_quant", "_level AS cat_value", "_value")
-
-
-def _pair_labels(features: Sequence[Feature]) -> list[Column]:
-    return [
-        name_at(_names(features, CATEGORICAL), "_cat").alias("cat_feature"),
-        name_at(_names(features, QUANTITATIVE), "_quant").alias("quant_feature"),
-    ]
-
-
 def feature_pairs(df: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """n and r of every two features. In a pair of both kinds the categorical one comes first."""
     pairs = [
@@ -88,9 +70,16 @@ def scatter_counts(df: DataFrame, features: Sequence[Feature], bins: int = 25) -
     """For each categorical and quantitative pair, n by cat_value and bin of the whole column."""
     shown = [feature for feature in features if feature.kind == QUANTITATIVE]
     indexes = [bin_index(finite(f.name), (f.low, f.high), bins) for f in shown]
-    binned = _pair_values(df, features, indexes).withColumn("bin", F.col("_value").cast("int"))
-    cells = binned.groupBy("_cat", "_quant", "cat_value", "bin").count()
-    return cells.select(*_pair_labels(features), "cat_value", "bin", F.col("count").alias("n"))
+    categorical = _names(features, CATEGORICAL)
+    binned = melt(melt(df, indexes, "_quant", "_bin"), categorical, "_cat", "_level")
+    cells = binned.groupBy("_cat", "_quant", "_level", "_bin").agg(F.count("*").alias("n"))
+    return cells.select(
+        name_at(categorical, "_cat").alias("cat_feature"),
+        name_at(_names(features, QUANTITATIVE), "_quant").alias("quant_feature"),
+        F.col("_level").alias("cat_value"),
+        F.col("_bin").cast("int").alias("bin"),
+        "n",
+    )
 
 
 def level_statistics(df: DataFrame, features: Sequence[Feature]) -> DataFrame:
@@ -98,16 +87,23 @@ def level_statistics(df: DataFrame, features: Sequence[Feature]) -> DataFrame:
 
     This is all that the pair's line needs. There are at most `max_levels` rows per pair.
     """
-    value = F.col("_value")
-    values = _pair_values(df, features, _names(features, QUANTITATIVE))
-    levels = values.groupBy("_cat", "_quant", "cat_value").agg(
-        F.count("*").alias("level_n"),
-        mean(value).alias("level_mean"),
-        variance(value).alias("level_variance"),
-        F.min(value).alias("level_min"),
-        F.max(value).alias("level_max"),
-    )
-    return levels.select(*_pair_labels(features), "*").drop("_cat", "_quant")
+    categorical = _names(features, CATEGORICAL)
+    quantities = {name: finite(name) for name in _names(features, QUANTITATIVE)}
+    statistics = {
+        name: {
+            "level_n": F.count(value),
+            "level_mean": mean(value),
+            "level_variance": variance(value),
+            "level_min": F.min(value),
+            "level_max": F.max(value),
+        }
+        # Without any quantity, an empty one still gives the result its columns.
+        for name, value in (quantities or {"": double(None)}).items()
+    }
+    groups = melt(df, categorical).groupBy("_position", F.col("_value").alias("cat_value"))
+    levels = groups.agg(one_row_per("quant_feature", statistics)).where("level_n > 0")
+    cat_feature = name_at(categorical, "_position").alias("cat_feature")
+    return levels.select(cat_feature, "*").drop("_position")
 
 
 def _levels_with_line(levels: DataFrame) -> DataFrame:

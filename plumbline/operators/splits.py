@@ -12,13 +12,13 @@ from fractions import Fraction
 from math import ceil, floor, sqrt
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from plumbline.functions.columns import Names, as_names, column
+from plumbline.operators import grouping
 from plumbline.operators.grouped_quantiles import grouped_order_statistics
-from plumbline.operators.grouping import join_per_group
 from plumbline.operators.quantiles import order_statistics
 from plumbline.operators.relational import first_rows
 from plumbline.operators.schema import require_columns
@@ -66,7 +66,7 @@ def _lot_at(share: float | Fraction) -> int:
 
 
 def _share(value: float) -> Fraction:
-    """The share as it was written, so that 10% of 30 rows is 3 and not a hair more."""
+    """The share as it was written, so that 7% of 100 rows is 7 and not a hair more."""
     if not 0 <= value <= 1:
         raise ValueError(f"a share lies between 0 and 1, got {value}")
     return Fraction(str(value))
@@ -118,28 +118,34 @@ def _stratified_split(
 ) -> DataFrame:
     require_columns(df, by)
     lot = _lot(df, key, seed, "split")
-    quota = _test_quota(df, by, test, seed)
-    last_rank = F.greatest(quota - 1, F.lit(0))
-    classes = grouped_order_statistics(df, by, key, lot, {"_last_lot": last_rank})
-    classes = classes.withColumn("_last_lot", F.when(quota > 0, F.col("_last_lot")))
-    assigned = F.when(lot <= F.col("_last_lot"), TEST).otherwise(TRAIN)
-    return join_per_group(df, classes, by, key).withColumn(SPLIT, assigned).drop("_n", "_last_lot")
-
-
-def _test_quota(df: DataFrame, by: Sequence[str], test: Fraction, seed: int) -> Column:
-    """A class's number of test rows by largest remainders, given its columns and its size `_n`."""
     classes = checkpointed(df.groupBy(*map(column, by)).agg(F.count("*").alias("_n")))
-    n = classes.agg(F.sum("_n")).first()[0] or 0
-    n_test = ceil(test * n)
+    n, largest = (value or 0 for value in classes.agg(F.sum("_n"), F.max("_n")).first())
+    quota = _quota(classes, n, ceil(test * n), tie_break=_lot(classes, by, seed, "tie"))
+
+    if largest <= grouping.SMALL_GROUP_ROWS:
+        own = Window.partitionBy(*map(column, by))
+        places = {"_n": F.count("*").over(own), "_place": F.rank().over(own.orderBy(lot))}
+        rows, is_test = df.withColumns(places), F.col("_place") <= quota
+    else:
+        # No task may sort a large class, so the lot at which its test rows end is searched for.
+        last_rank = F.greatest(quota - 1, F.lit(0))
+        ends = grouped_order_statistics(df, by, key, lot, {"_last_lot": last_rank})
+        ends = ends.withColumn("_last_lot", F.when(quota > 0, F.col("_last_lot")))
+        rows, is_test = grouping.join_per_group(df, ends, by, key), lot <= F.col("_last_lot")
+    assigned = rows.withColumn(SPLIT, F.when(is_test, TEST).otherwise(TRAIN))
+    return assigned.drop("_n", "_place", "_last_lot")
+
+
+def _quota(classes: DataFrame, n: int, places: int, tie_break: Column) -> Column:
+    """A class's part of the `places` by largest remainders, given its share `_n` of the n rows."""
     # In decimals, since the product of two row counts overflows 64 bits on large tables.
-    claim = f"(CAST(_n AS DECIMAL(18)) * {n_test})"
+    claim = f"(CAST(_n AS DECIMAL(18)) * {places})"
     whole = F.expr(f"{claim} DIV {max(n, 1)}")
-    spare = n_test - (classes.agg(F.sum(whole)).first()[0] or 0)
+    spare = places - (classes.agg(F.sum(whole)).first()[0] or 0)
     if not spare:
         return whole
     # The spare places go to the classes from the `spare`-th highest priority up.
-    remainder = F.expr(f"CAST({claim} % {n} AS DECIMAL(16)) * {2**64}")
-    priority = remainder + _lot(classes, by, seed, "tie")
+    priority = F.expr(f"CAST({claim} % {n} AS DECIMAL(16)) * {2**64}") + tie_break
     (priorities,) = order_statistics(classes.select(priority.alias("p")), lambda m: [m - spare])
     return whole + (priority >= priorities.at[priorities.n - spare]).cast("int")
 

@@ -3,11 +3,13 @@
 import numpy as np
 import pytest
 
+from plumbline.operators import grouping
 from plumbline.operators.missing import ModeImputer, complete_rows, missing_counts, null_non_finite
 from plumbline.operators.outliers import OutlierFilter, remove_outliers, remove_outliers_by_group
 from plumbline.operators.schema import feature_columns, mark_categorical
+from plumbline.plans.cleaning import outliers_by_zip
 from plumbline.sources.tables import read_table, small_table
-from tests.support import by_key, physical_plan, values_of
+from tests.support import assert_same_rows, by_key, physical_plan, values_of
 
 
 def test_the_order_of_the_columns_matters(numbers):
@@ -36,6 +38,23 @@ def test_what_the_fences_keep(numbers, values, options, kept):
     assert values_of(remove_outliers_by_group(df, ["x.1"], "g", "id", **options), "x.1") == kept
 
 
+@pytest.mark.parametrize("small_group_rows", [0, 15])
+def test_large_groups_get_the_same_fences(spark, awkward, monkeypatch, any_join, small_group_rows):
+    monkeypatch.setattr(grouping, "SMALL_GROUP_ROWS", small_group_rows)
+
+    assert_same_rows(outliers_by_zip(spark, awkward.folder), awkward.defined("outliers_by_zip"))
+
+
+def test_only_small_groups_are_shuffled_and_only_once(spark):
+    df = spark.range(120_000).selectExpr("id", "IF(id % 3 = 0, -1, id % 997) g", "id a", "-id b")
+
+    small, large = grouping.separate_large_groups(df, "g", "id")
+    kept = remove_outliers_by_group(df, ["a", "b"], "g", "id")
+
+    assert (small.count(), large.count()) == (80_000, 40_000)
+    assert physical_plan(kept).count("Exchange hashpartitioning") == 1
+
+
 def test_fences_from_train_audit_other_rows(numbers):
     fences = OutlierFilter(["x"]).fit(numbers(x=[1, 2, 3, 10]))
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from plumbline.operators import grouping
 from plumbline.operators.splits import (
     sample_rows,
     separate_sets,
@@ -73,11 +74,14 @@ def test_assigning_rows_needs_no_shuffle(spark):
     assert "Exchange" not in physical_plan(sets.train)
 
 
-def test_stratified_quotas_with_a_hot_class_and_many_tied_ones(spark, any_join):
+def test_stratified_quotas_with_a_hot_class_and_many_tied_ones(spark, monkeypatch, any_join):
     df = spark.range(301).selectExpr("id", "IF(id < 100, NULL, IF(id < 114, -1, id)) AS g")
 
     split = by_key(train_test_split(df, "id", stratify="g"))
+    monkeypatch.setattr(grouping, "SMALL_GROUP_ROWS", 50)
+    searched = train_test_split(df, "id", stratify="g")
 
+    assert "Window" not in physical_plan(searched) and by_key(searched).equals(split)
     held_out = (split.split == "test").groupby(split.g.fillna(-2)).sum()
     assert len(split) == 301
     assert (held_out.sum(), held_out[-2], held_out[-1]) == (61, 21, 3)

@@ -21,7 +21,11 @@ def test_job_parameters_are_options(spark, awkward, tmp_path, capsys):
     assert Store(spark, tmp_path).read("preview_rows").count() == 2
 
 
-def test_other_tables_are_stored_beside_the_result(spark, awkward, tmp_path):
-    main(["load_cache_files", "--data", awkward.folder, "--output", str(tmp_path)])
-
-    assert {path.name for path in tmp_path.iterdir()} == {"load_cache_files", "quarantine"}
+@pytest.mark.parametrize(
+    ("options", "stored"),
+    [([], {"load_cache_files", "quarantine"}), (["--skip-result"], {"quarantine"})],
+)
+def test_other_tables_are_stored_beside_the_result(spark, awkward, tmp_path, options, stored):
+    main(["load_cache_files", "--data", awkward.folder, "--output", str(tmp_path), *options])
+
+    assert {path.name for path in tmp_path.iterdir()} == stored
