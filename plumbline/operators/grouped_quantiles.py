@@ -5,7 +5,7 @@ the few buckets that hold a wanted rank. A huge group is only ever seen as bucke
 """
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,19 +13,13 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.columns import Names, as_names, column, finite
 from plumbline.operators.grouping import join_per_group
-from plumbline.operators.quantiles import count_buckets, more_digits
+from plumbline.operators.quantiles import finer_buckets, first_buckets, more_digits
 from plumbline.sources.scratch import checkpointed
 
 # The first pass is coarse, so that even small groups shrink before the shuffle.
 FIRST_DIGITS = 4
 
 
-def _with_start(buckets: DataFrame, within: Sequence[str], offset: Column) -> DataFrame:
-    """Add `_start`, the rank of each bucket's first value, counting from `offset`."""
-    ordered = Window.partitionBy(*map(column, within)).orderBy("_low")
-    return buckets.withColumn("_start", offset + F.sum("_size").over(ordered) - F.col("_size"))
-
-
 def grouped_order_statistics(
     df: DataFrame, by: Names, key: Names, value: Column, ranks: Mapping[str, Column]
 ) -> DataFrame:
@@ -44,19 +38,15 @@ def grouped_order_statistics(
     state_columns = [*groups, "_n", "_start", "_size", "_low", "_high"]
 
     digits = FIRST_DIGITS
-    buckets = _with_start(count_buckets(values, by, digits), by, offset=F.lit(0))
-    buckets = buckets.withColumn("_n", F.sum("_size").over(Window.partitionBy(*groups)))
-    state = buckets.where(holds_any).select(state_columns)
+    state = first_buckets(values, by, digits).where(holds_any).select(state_columns)
     while digits is not None:
         state = checkpointed(state)
-        unsettled = state.where("_low < _high").withColumnRenamed("_start", "_parent")
+        unsettled = state.where("_low < _high")
         largest = unsettled.agg(F.max("_size")).first()[0]
         if largest is None:
             break
-        digits = more_digits(digits, open_rows=largest, open_buckets=1)
-        inside = join_per_group(values, unsettled, by, key).where("_value BETWEEN _low AND _high")
-        buckets = count_buckets(inside, [*by, "_n", "_parent"], digits)
-        buckets = _with_start(buckets, [*by, "_parent"], offset=F.col("_parent"))
+        digits = more_digits(digits, largest)
+        buckets = finer_buckets(join_per_group(values, unsettled, by, key), by, digits)
         state = state.where("_low = _high").union(buckets.where(holds_any).select(state_columns))
 
     found = [F.max(F.when(held, F.col("_low"))).alias(name) for name, held in holds.items()]

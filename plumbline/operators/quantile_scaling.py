@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.columns import column, double, finite, literal
 from plumbline.functions.probability import normal_quantile, normal_quantile_argument
-from plumbline.operators.quantiles import column_order_statistics, quantile_ranks
+from plumbline.operators.quantiles import near_steps, search_columns
 from plumbline.operators.scaling import Scaler, ScalerModel
 from plumbline.operators.schema import require_columns
 
@@ -98,16 +98,10 @@ class QuantileScaler(Scaler):
     def _learn(self, dataset: DataFrame, names: list[str]) -> QuantileScalerModel:
         if self.distribution not in (UNIFORM, NORMAL):
             raise ValueError(f"expected {UNIFORM!r} or {NORMAL!r}, got {self.distribution!r}")
-
-        def probabilities(n: int) -> list[Fraction]:
-            count = min(self.n_knots, n)
-            return [Fraction(j, max(count - 1, 1)) for j in range(count)]
-
-        found = column_order_statistics(
-            dataset, names, lambda n: quantile_ranks(probabilities(n), n), self.tolerance
-        )
-        knots = {
-            name: [ranked.quantile(p) for p in probabilities(ranked.n)]
-            for name, ranked in found.items()
-        }
+        if self.n_knots < 2:
+            raise ValueError(f"at least two knots are needed, got {self.n_knots}")
+        knots, wanted = {}, near_steps(self.n_knots - 1)
+        for name, ranked in search_columns(dataset, names, wanted, self.tolerance).items():
+            count = min(self.n_knots, ranked.n)
+            knots[name] = [ranked.quantile(Fraction(j, max(count - 1, 1))) for j in range(count)]
         return QuantileScalerModel(self.outputs, knots, self.distribution)

@@ -2,178 +2,185 @@
 
 Spark's `percentile` keeps all distinct values in one buffer, and `percentile_approx` is neither
 exact nor interpolated. Here each pass counts the values in buckets that share their leading binary
-digits, an ordinary aggregate whose size does not depend on the number of rows. The counts tell
-which bucket holds a wanted rank, and the next pass looks at more digits of only those buckets.
+digits, an ordinary aggregate whose size does not depend on the number of rows. Running totals tell
+which buckets hold a wanted rank. Only those are collected, and only their values are looked at in
+the next pass, with more digits.
 
 Columns with few distinct values take one pass, most others two, and a trillion rows about three.
 The result never depends on partitioning, even when a tolerance lets the search stop early.
 """
 
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, field
+from bisect import bisect_right
+from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 from math import ceil, floor
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import column, quoted
 from plumbline.operators.schema import require_columns
+from plumbline.sources.tables import small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 
 # Binary digits of the first pass over one column: 2,048 buckets per power of two that it spans.
 FIRST_DIGITS = 12
 
-# A later pass brings back about this many buckets at most, for all columns together.
-MAX_BUCKETS = 2**18
+# No later pass divides a bucket into more parts than this, since one task adds them up.
+MAX_PARTS = 2**18
 
-Probability = float | Fraction
+# This many values, or a fiftieth of a column, are cheap to shuffle even if they do not shrink.
+FEW_VALUES = 2**22
 
+# A position is interpolated between ranks less than 1 away. The rest allows for rounding.
+REACH = 1.1
 
-def _bucket_sql(digits: int | None) -> str:
-    """SQL that rounds `_value` to its leading binary digits, or keeps all of them for None.
+Share = float | Fraction
+
+
+def _bucket(digits: int | None) -> Column:
+    """`_value` rounded to its leading binary digits, or with all of them for None.
 
     This is Veltkamp's splitting (Dekker 1971), scaled down first so that it cannot overflow.
     Rounding never reverses an order, so every bucket is an interval of values.
     """
     if digits is None:
-        return "_value"
-    small = f"(CAST(_value AS DOUBLE) * {2.0**-53!r}D)"
+        return F.col("_value").alias("_bucket")
+    small = f"(double(_value) * {2.0**-53!r}D)"
     large = f"({small} * {2.0 ** (53 - digits) + 1!r}D)"
-    return f"({large} - ({large} - {small}))"
+    return F.expr(f"{large} - ({large} - {small}) AS _bucket")
 
 
-def more_digits(digits: int, open_rows: int, open_buckets: int) -> int | None:
-    """As many digits as the next pass can afford; None once it can afford the values themselves."""
-    digits += max(1, (MAX_BUCKETS // open_buckets).bit_length() - 1)
-    return None if open_rows <= MAX_BUCKETS or digits > 52 else digits
+def more_digits(digits: int, largest: int, shared_by: int = 1) -> int | None:
+    """The digits for dividing buckets of up to `largest` values; None if single values will do."""
+    parts = max(2, MAX_PARTS // shared_by)
+    digits += parts.bit_length() - 1
+    return None if largest <= parts or digits > 52 else digits
 
 
-def count_buckets(values: DataFrame, by: Sequence[str], digits: int | None) -> DataFrame:
-    """Per group and `_bucket` of `_value`: its `_size`, and its `_low` and `_high` value."""
-    bucket = F.expr(f"{_bucket_sql(digits)} AS _bucket")
-    return values.groupBy(*map(column, by), bucket).agg(
+def _divide(values: DataFrame, within: Sequence[str], digits: int | None) -> DataFrame:
+    """Buckets with `_before`, the number of values in lower ones, and the `_total` of them all."""
+    buckets = values.groupBy(*map(column, within), _bucket(digits)).agg(
         *map(F.expr, ["count(*) AS _size", "min(_value) AS _low", "max(_value) AS _high"])
     )
+    over = f"PARTITION BY {', '.join(map(quoted, within))} ORDER BY _low ROWS BETWEEN"
+    return buckets.selectExpr(
+        "*",
+        f"sum(_size) OVER ({over} UNBOUNDED PRECEDING AND CURRENT ROW) - _size AS _before",
+        f"sum(_size) OVER ({over} UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _total",
+    )
+
+
+def first_buckets(values: DataFrame, by: Sequence[str], digits: int) -> DataFrame:
+    """Divide each group's `_value`s into buckets.
+
+    A bucket has `_size` values from `_low` to `_high`. The first has the zero-based rank `_start`
+    among the `_n` values of its group.
+    """
+    return _divide(values, by, digits).withColumnsRenamed({"_before": "_start", "_total": "_n"})
+
+
+def finer_buckets(candidates: DataFrame, by: Sequence[str], digits: int | None) -> DataFrame:
+    """Divide buckets further, given `_value`s joined to the buckets that they may lie in."""
+    inside = candidates.where("_value BETWEEN _low AND _high")
+    parts = _divide(inside, [*by, "_n", "_start"], digits)
+    return parts.withColumn("_start", F.expr("_start + _before")).drop("_before", "_total")
+
 
+def near_shares(shares: Sequence[Share], reach: float = REACH) -> Column:
+    """Whether a bucket holds a rank within `reach` of `share * (n - 1)` for any of the shares."""
+    if not shares or not all(0 <= share <= 1 for share in shares):
+        raise ValueError(f"expected shares or probabilities between 0 and 1, got {shares}")
+    span = f"BETWEEN _start - {reach}D AND _start + _size - 1 + {reach}D"
+    return F.expr(" OR ".join(f"{float(share)!r}D * (_n - 1) {span}" for share in shares))
 
-@dataclass
-class OrderStatistics:
-    """The number of values in a column, and the value at each wanted zero-based rank."""
 
-    n: int = 0
-    at: dict[int, object] = field(default_factory=dict)
+def near_steps(steps: int) -> Column:
+    """`near_shares` for all multiples of 1 / steps, at the cost of one."""
+    step = f"(greatest(_n - 1, 1) / {steps})"
+    first, last = f"(_start - {REACH}D)", f"(_start + _size - 1 + {REACH}D)"
+    return F.expr(f"ceil({first} / {step}) <= floor({last} / {step})")
 
-    def quantile(self, probability: Probability) -> float | None:
+
+@dataclass(frozen=True)
+class RankedValues:
+    """What a search found in one column: its settled buckets, in order."""
+
+    buckets: Sequence[Row]
+
+    @property
+    def n(self) -> int:
+        """The number of finite values in the column."""
+        return self.buckets[0]["_n"] if self.buckets else 0
+
+    def at(self, rank: int):
+        """The value at one of the zero-based ranks that were searched for."""
+        bucket = self.buckets[bisect_right(self.buckets, rank, key=lambda b: b["_start"]) - 1]
+        place = rank - bucket["_start"]
+        if not 0 <= place < bucket["_size"]:
+            raise LookupError(f"rank {rank} was not searched for, or the table changed meanwhile")
+        return bucket["_low"] if 2 * place < bucket["_size"] else bucket["_high"]
+
+    def quantile(self, probability: Share) -> float | None:
         """The value interpolated at position `probability * (n - 1)`; None without values."""
         if self.n == 0:
             return None
-        position = _position(probability, self.n)
-        below, above = self.at[floor(position)], self.at[ceil(position)]
+        position = Fraction(str(probability)) * (self.n - 1)
+        below, above = self.at(floor(position)), self.at(ceil(position))
         return below + (above - below) * float(position % 1)
 
 
-def _position(probability: Probability, n: int) -> Fraction:
-    if not 0 <= probability <= 1:
-        raise ValueError(f"a probability lies between 0 and 1, got {probability}")
-    return Fraction(str(probability)) * (n - 1)
-
-
-def quantile_ranks(probabilities: Iterable[Probability], n: int) -> list[int]:
-    """The ranks between which these quantiles of n values are interpolated."""
-    return [side(_position(p, n)) for p in probabilities for side in (floor, ceil)]
-
-
-class _Search:
-    """Narrows one column down to its wanted ranks."""
-
-    def __init__(self, ranks_of: Callable[[int], Iterable[int]], tolerance: float):
-        self.ranks_of = ranks_of
-        self.tolerance = tolerance
-        self.result = OrderStatistics()
-        self.open_rows = 0
-        # Each rank that is still sought, and its rank among the rows of the open buckets.
-        self.pending: dict[int, int] | None = None
-
-    def narrow(self, buckets: pa.Table) -> list[int]:
-        """Settle the ranks that these sorted buckets decide. Gives the ids of those still open."""
-        sizes = buckets["_size"].to_numpy()
-        starts = np.cumsum(sizes) - sizes
-        if self.pending is None:
-            n = self.result.n = int(sizes.sum())
-            self.pending = {rank: rank for rank in sorted(self.ranks_of(n))} if n else {}
-        elif sizes.sum() != self.open_rows:
-            raise RuntimeError("the table gave different values in two passes; stage it first")
-
-        pending, open_starts, self.open_rows = {}, {}, 0
-        for rank, place in self.pending.items():
-            i = int(np.searchsorted(starts, place, side="right")) - 1
-            before = place - int(starts[i])
-            after = int(sizes[i]) - 1 - before
-            low, high = buckets["_low"][i].as_py(), buckets["_high"][i].as_py()
-            if low == high or min(before, after) <= self.tolerance * self.result.n:
-                self.result.at[rank] = low if before <= after else high
-                continue
-            if i not in open_starts:
-                open_starts[i] = self.open_rows
-                self.open_rows += int(sizes[i])
-            pending[rank] = open_starts[i] + before
-        self.pending = pending
-        return [buckets["_id"][i].as_py() for i in open_starts]
-
-
-def order_statistics(
-    df: DataFrame, ranks_of: Callable[[int], Iterable[int]], tolerance: float = 0.0
-) -> list[OrderStatistics]:
-    """For every column of `df`, its finite values at the ranks `ranks_of(n)`.
+def search_ranks(df: DataFrame, wanted: Column, tolerance: float = 0.0) -> list[RankedValues]:
+    """Find the finite values at the `wanted` ranks, `near_shares` or `near_steps`, of every column.
 
     The columns are of one numeric type and share their passes. With a `tolerance`, a value may be
     off by that share of n in rank.
     """
-    searches = [_Search(ranks_of, tolerance) for _ in df.columns]
     entries = ", ".join(map(quoted, df.columns))
-    values = df.selectExpr(f"posexplode(array({entries})) AS (_search, _value)")
+    values = df.selectExpr(f"posexplode(array({entries})) AS (_column, _value)")
     values = values.where("abs(double(_value)) < double('inf')")
     # Twice the columns get one digit less, which keeps the number of buckets about the same.
-    digits = max(1, FIRST_DIGITS + 1 - len(searches).bit_length())
-    while searches:
-        counts = count_buckets(values, ["_search"], digits)
-        counts = counts.selectExpr("*", "xxhash64(_search, _bucket) AS _id").toArrow()
-        open_ids = []
-        for i, search in enumerate(searches):
-            open_ids += search.narrow(counts.filter(pc.equal(counts["_search"], i)).sort_by("_low"))
-        if not open_ids:
-            break
-        listed = ", ".join(f"{bucket}L" for bucket in open_ids)
-        values = values.where(f"xxhash64(_search, {_bucket_sql(digits)}) IN ({listed})")
-        digits = more_digits(digits, sum(s.open_rows for s in searches), len(open_ids))
-    return [search.result for search in searches]
-
-
-def column_order_statistics(
-    df: DataFrame,
-    columns: Sequence[str],
-    ranks_of: Callable[[int], Iterable[int]],
-    tolerance: float = 0.0,
-) -> dict[str, OrderStatistics]:
-    """`order_statistics` of the named columns, taken as doubles."""
+    digits = max(1, FIRST_DIGITS + 1 - len(df.columns).bit_length())
+    buckets = first_buckets(values, ["_column"], digits)
+
+    settled = [[] for _ in df.columns]
+    while True:
+        unsettled = []
+        for bucket in buckets.where(wanted).collect():
+            is_near_an_end = (bucket["_size"] - 1) // 2 <= tolerance * bucket["_n"]
+            is_settled = is_near_an_end or bucket["_low"] == bucket["_high"]
+            (settled[bucket["_column"]] if is_settled else unsettled).append(bucket)
+        if not unsettled:
+            return [RankedValues(sorted(own, key=lambda b: b["_start"])) for own in settled]
+
+        # The broadcast side has at most one row per wanted rank.
+        parents = F.broadcast(small_table(df.sparkSession, unsettled, buckets.schema))
+        candidates = values.select("*", _bucket(digits)).join(parents, ["_column", "_bucket"])
+        # Many open values must fall into few parts, so that they shrink before the shuffle.
+        open_values = sum(b["_size"] for b in unsettled)
+        are_many = open_values > max(FEW_VALUES, max(b["_n"] for b in unsettled) // 50)
+        shared_by = len(unsettled) if are_many else 1
+        digits = more_digits(digits, max(b["_size"] for b in unsettled), shared_by)
+        buckets = finer_buckets(candidates, ["_column"], digits)
+
+
+def search_columns(
+    df: DataFrame, columns: Sequence[str], wanted: Column, tolerance: float = 0.0
+) -> dict[str, RankedValues]:
+    """`search_ranks` in the named columns, taken as doubles."""
     require_columns(df, columns)
     values = df.selectExpr(*[f"double({quoted(name)}) AS v{i}" for i, name in enumerate(columns)])
-    return dict(zip(columns, order_statistics(values, ranks_of, tolerance)))
+    return dict(zip(columns, search_ranks(values, wanted, tolerance)))
 
 
 def quantiles(
     df: DataFrame,
     columns: Sequence[str],
-    probabilities: Sequence[Probability] = QUARTILES,
+    probabilities: Sequence[Share] = QUARTILES,
     tolerance: float = 0.0,
 ) -> dict[str, list[float | None]]:
     """Linearly interpolated quantiles of each column's finite values; None without any."""
-    found = column_order_statistics(
-        df, columns, lambda n: quantile_ranks(probabilities, n), tolerance
-    )
+    found = search_columns(df, columns, near_shares(probabilities), tolerance)
     return {name: [found[name].quantile(p) for p in probabilities] for name in columns}

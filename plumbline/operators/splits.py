@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegralType
 from plumbline.functions.columns import Names, as_names, column
 from plumbline.operators import grouping
 from plumbline.operators.grouped_quantiles import grouped_order_statistics
-from plumbline.operators.quantiles import order_statistics
+from plumbline.operators.quantiles import near_shares, search_ranks
 from plumbline.operators.relational import first_rows
 from plumbline.operators.schema import require_columns
 from plumbline.sources.scratch import checkpointed
@@ -72,6 +72,11 @@ def _share(value: float) -> Fraction:
     return Fraction(str(value))
 
 
+def _end_shares(test: float, validate: float) -> dict[str, Fraction]:
+    """The share of all rows at which each held-out set ends. Train takes what follows."""
+    return {TEST: _share(test), VALIDATE: _share(test) + _share(validate) * (1 - _share(test))}
+
+
 def _assign(lot: Column, last_lots: dict[str, int]) -> Column:
     assigned = F.lit(TRAIN)
     for name, last in reversed(last_lots.items()):
@@ -87,17 +92,14 @@ def three_way_split(
     seed: int = SEED,
 ) -> DataFrame:
     """Add `split`, with T = ceil(test * N) test and ceil(validate * (N - T)) validate rows."""
-    test_share, validate_share = _share(test), _share(validate)
-
-    def last_ranks(n: int) -> dict[str, int]:
-        n_test = ceil(test_share * n)
-        n_validate = ceil(validate_share * (n - n_test))
-        ends = [(TEST, n_test, n_test), (VALIDATE, n_validate, n_test + n_validate)]
-        return {name: end - 1 for name, size, end in ends if size}
-
     lot = _lot(df, key, seed, "split")
-    (lots,) = order_statistics(df.select(lot.alias("lot")), lambda n: last_ranks(n).values())
-    last_lots = {name: lots.at[rank] for name, rank in last_ranks(lots.n).items()}
+    # Rounding both sizes up moves the end of a set at most two ranks from its share.
+    wanted = near_shares(list(_end_shares(test, validate).values()), reach=3)
+    (lots,) = search_ranks(df.select(lot.alias("lot")), wanted)
+    n_test = ceil(_share(test) * lots.n)
+    n_validate = ceil(_share(validate) * (lots.n - n_test))
+    ends = [(TEST, n_test, n_test), (VALIDATE, n_validate, n_test + n_validate)]
+    last_lots = {name: lots.at(end - 1) for name, size, end in ends if size}
     return df.withColumn(SPLIT, _assign(lot, last_lots))
 
 
@@ -141,13 +143,15 @@ def _quota(classes: DataFrame, n: int, places: int, tie_break: Column) -> Column
     # In decimals, since the product of two row counts overflows 64 bits on large tables.
     claim = f"(CAST(_n AS DECIMAL(18)) * {places})"
     whole = F.expr(f"{claim} DIV {max(n, 1)}")
-    spare = places - (classes.agg(F.sum(whole)).first()[0] or 0)
+    n_classes, taken = classes.agg(F.count("*"), F.sum(whole)).first()
+    spare = places - (taken or 0)
     if not spare:
         return whole
     # The spare places go to the classes from the `spare`-th highest priority up.
     priority = F.expr(f"CAST({claim} % {n} AS DECIMAL(16)) * {2**64}") + tie_break
-    (priorities,) = order_statistics(classes.select(priority.alias("p")), lambda m: [m - spare])
-    return whole + (priority >= priorities.at[priorities.n - spare]).cast("int")
+    rank = n_classes - spare
+    (found,) = search_ranks(classes.select(priority.alias("p")), near_shares([rank / n_classes], 2))
+    return whole + (priority >= found.at(rank)).cast("int")
 
 
 def stable_split(
@@ -161,8 +165,7 @@ def stable_split(
 
     Sizes are approximate in return. It takes no pass over the data and works on streams too.
     """
-    held_out = _share(test) + _share(validate) * (1 - _share(test))
-    last_lots = {TEST: _lot_at(_share(test)), VALIDATE: _lot_at(held_out)}
+    last_lots = {name: _lot_at(share) for name, share in _end_shares(test, validate).items()}
     return df.withColumn(SPLIT, _assign(_lot(df, key, seed, "split"), last_lots))
 
 

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from plumbline.operators import quantiles as module
 from plumbline.operators.grouped_quantiles import grouped_quantiles
-from plumbline.operators.quantiles import order_statistics, quantiles
+from plumbline.operators.quantiles import near_shares, near_steps, quantiles, search_ranks
 from plumbline.sources.tables import small_table
 from tests import brute_force
 from tests.support import assert_close, by_key
@@ -25,10 +25,11 @@ SHAPES = {
 PROBABILITIES = [0, 0.001, 0.25, 0.5, 0.75, 0.9, 1]
 
 
-@pytest.fixture(params=[module.MAX_BUCKETS, 64])
+@pytest.fixture(params=[module.MAX_PARTS, 64])
 def any_budget(request, monkeypatch):
     """A tiny budget forces the many passes that otherwise only a huge table takes."""
-    monkeypatch.setattr(module, "MAX_BUCKETS", request.param)
+    monkeypatch.setattr(module, "MAX_PARTS", request.param)
+    monkeypatch.setattr(module, "FEW_VALUES", request.param * 16)
 
 
 def test_quartiles_are_interpolated_and_ignore_missing_values(numbers):
@@ -40,16 +41,29 @@ def test_quartiles_are_interpolated_and_ignore_missing_values(numbers):
 def test_every_wanted_rank_is_exact(numbers, any_budget):
     ranks = [0, 1, 999, 1000, 2500, 3999]
 
-    found = order_statistics(numbers(**SHAPES).drop("id"), lambda n: ranks)
+    found = search_ranks(numbers(**SHAPES).drop("id"), near_shares([r / 3999 for r in ranks]))
 
     for result, values in zip(found, SHAPES.values(), strict=True):
-        assert [result.at[rank] for rank in ranks] == np.sort(values)[ranks].tolist()
+        assert [result.at(rank) for rank in ranks] == np.sort(values)[ranks].tolist()
 
 
 def test_integers_beyond_double_precision_stay_apart(spark, any_budget):
     df = small_table(spark, [(2**62 + i,) for i in range(500)], "x bigint")
 
-    assert order_statistics(df, lambda n: [123])[0].at == {123: 2**62 + 123}
+    (found,) = search_ranks(df, near_shares([123 / 499]))
+
+    assert found.at(123) == 2**62 + 123
+    with pytest.raises(LookupError, match="rank 300 was not searched for"):
+        found.at(300)
+
+
+def test_only_the_buckets_at_the_wanted_ranks_are_collected(numbers, any_budget):
+    found = search_ranks(numbers(**SHAPES).drop("id"), near_steps(40))
+
+    for result, values in zip(found, SHAPES.values(), strict=True):
+        assert len(result.buckets) <= 3 * 41
+        shares = np.arange(41) / 40
+        assert_close([result.quantile(p) for p in shares], np.quantile(values, shares), 1e-11, 0)
 
 
 @settings(max_examples=20, deadline=None, database=None, derandomize=True)
