@@ -1,7 +1,8 @@
 """Exact quantiles within any number of groups, of any size.
 
 This is the bucket search of `operators.quantiles`, with its state kept in a table: for each group,
-the few buckets that hold a wanted rank. A huge group is only ever seen as bucket counts.
+the few buckets that hold a wanted rank. A huge group is only ever seen as bucket counts. Groups
+that are known to be small can simply be sorted instead.
 """
 
 import operator

@@ -132,6 +132,15 @@ class RankedValues:
         return below + (above - below) * float(position % 1)
 
 
+def _join_buckets(values: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Join on `_column` and `_bucket`. The buckets are broadcast: there is one per wanted rank."""
+    # One long is a much faster key than two columns. It keeps the columns apart, and a value that
+    # meets the wrong bucket of its own column lies outside that bucket's range.
+    key = F.expr("shiftleft(xxhash64(_bucket), 20) | _column").alias("_key")
+    keyed = buckets.select(key, "_n", "_start", "_low", "_high")
+    return values.select(key, "_column", "_value").join(F.broadcast(keyed), "_key")
+
+
 def search_ranks(df: DataFrame, wanted: Column, tolerance: float = 0.0) -> list[RankedValues]:
     """Find the finite values at the `wanted` ranks, `near_shares` or `near_steps`, of every column.
 
@@ -155,9 +164,8 @@ def search_ranks(df: DataFrame, wanted: Column, tolerance: float = 0.0) -> list[
         if not unsettled:
             return [RankedValues(sorted(own, key=lambda b: b["_start"])) for own in settled]
 
-        # The broadcast side has at most one row per wanted rank.
-        parents = F.broadcast(small_table(df.sparkSession, unsettled, buckets.schema))
-        candidates = values.select("*", _bucket(digits)).join(parents, ["_column", "_bucket"])
+        parents = small_table(df.sparkSession, unsettled, buckets.schema)
+        candidates = _join_buckets(values.select("*", _bucket(digits)), parents)
         # Many open values must fall into few parts, so that they shrink before the shuffle.
         open_values = sum(b["_size"] for b in unsettled)
         are_many = open_values > max(FEW_VALUES, max(b["_n"] for b in unsettled) // 50)
