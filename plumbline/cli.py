@@ -13,6 +13,13 @@ from plumbline.sources.store import Store
 _OPTION_TYPES = {int: int, float: float, str: str, str | None: str}
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    return name, value
+
+
 def _add_job(commands, name: str, job: Job) -> None:
     description = inspect.getdoc(job)
     summary = description.splitlines()[0].replace("%", "%%")
@@ -23,6 +30,9 @@ def _add_job(commands, name: str, job: Job) -> None:
         "--skip-result", action="store_true", help="store only the tables that the job itself does"
     )
     command.add_argument("--local-cores", type=int, help="run on this machine, not on a cluster")
+    command.add_argument(
+        "--conf", action="append", type=_setting, metavar="NAME=VALUE", help="a Spark setting"
+    )
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         flag = "--" + parameter.name.replace("_", "-")
         settings = {"default": parameter.default, "help": f"default: {parameter.default}"}
@@ -44,7 +54,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     name, data_dir, output_dir = options.pop("job"), options.pop("data"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("plumbline").setLevel(logging.INFO)
-    spark, skip_result = build_session(options.pop("local_cores")), options.pop("skip_result")
+    spark = build_session(options.pop("local_cores"), dict(options.pop("conf") or []))
+    skip_result = options.pop("skip_result")
     if "output_dir" in inspect.signature(jobs[name]).parameters:
         options["output_dir"] = output_dir
     result = jobs[name](spark, data_dir, **options)

@@ -29,3 +29,14 @@ def test_other_tables_are_stored_beside_the_result(spark, awkward, tmp_path, opt
     main(["load_cache_files", "--data", awkward.folder, "--output", str(tmp_path), *options])
 
     assert {path.name for path in tmp_path.iterdir()} == stored
+
+
+def test_spark_settings_are_passed_on(spark, awkward, capsys):
+    arguments = ["preview_rows", "--data", awkward.folder, "--conf"]
+
+    main([*arguments, "spark.plumbline.note=a=b"])
+    with pytest.raises(SystemExit):
+        main([*arguments, "no-value"])
+
+    assert spark.conf.get("spark.plumbline.note") == "a=b"
+    assert "expected NAME=VALUE" in capsys.readouterr().err
