@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from plumbline.catalog import Job, all_jobs
 from plumbline.session import build_session
@@ -43,9 +43,15 @@ def _add_job(commands, name: str, job: Job) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, store its result under its own name if asked to, and print the first rows."""
-    jobs = all_jobs()
+    """The command line of the regression jobs."""
     parser = argparse.ArgumentParser("plumbline", description="Regression analytics on Spark.")
+    run_job(parser, all_jobs(), argv)
+
+
+def run_job(
+    parser: argparse.ArgumentParser, jobs: Mapping[str, Job], argv: Sequence[str] | None = None
+) -> None:
+    """Run one job, store its result under its own name if asked to, and print the first rows."""
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         _add_job(commands, name, job)
