@@ -1,9 +1,9 @@
 """Learning which words mark a label, in any language, from labelled documents.
 
 A *term* is a word, or its first four, five or six bytes, which stand for a stem. Its *strength* is
-a lower confidence bound on the share of label 1 among the documents that have it. Innocent words
-can be strong too, by keeping bad company, so each document of label 1 also votes for its strongest
-term, and the terms with votes are the lexicon's *core*.
+a lower confidence bound on the share of label 1 among its uses, where repeating a word in one
+document is not a new use. Innocent words can be strong too, by keeping bad company, so each document
+of label 1 also votes for its strongest term, and the terms with votes are the lexicon's *core*.
 """
 
 import string
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.llm.support.arrays import run_offsets
+from plumbline.llm.support.arrays import mix, run_offsets
 from plumbline.llm.support.hash_table import HashTable
 from plumbline.llm.support.tasks import Columns, map_partitions, map_texts, text_chunks
 from plumbline.llm.support.texts import Spans, Texts, byte_class, hash_bytes
@@ -26,7 +26,7 @@ MAX_CANDIDATES = 100_000
 MAX_TERMS = 4096
 
 _STEM_BYTES = (4, 5, 6)
-_MIN_DOCS = 2
+_MIN_COUNT = 2
 _CONFIDENCE_Z = 2.0
 
 # Digits and signs that stand in for letters, and the letters that they stand for.
@@ -64,16 +64,14 @@ class Terms:
             keys.append(hash_bytes(words.raw, words.starts[word[-1]], np.full(len(word[-1]), size)))
         return cls(words, np.concatenate(keys), np.concatenate(word))
 
-    def rows(self) -> np.ndarray:
-        """The text that each term comes from."""
-        return np.repeat(np.arange(len(self.words.counts)), self.words.counts)[self.word]
-
-    def found_in(self, table: HashTable) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text and the table's value for one of its terms, in order."""
-        entries = table.get(self.keys)
-        known = entries != HashTable.MISSING
-        pairs = np.sort(self.rows()[known] << 32 | entries[known])
-        return np.divmod(pairs[run_offsets(pairs)[:-1]], 2**32)
+    def uses(self) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the key of each term, counting each different word of a text once."""
+        rows = np.repeat(np.arange(len(self.words.counts)), self.words.counts)
+        pairs = self.keys[: len(rows)] ^ mix(rows)
+        order, is_first = np.argsort(pairs), np.zeros(len(rows), bool)
+        is_first[order[run_offsets(pairs[order])[:-1]]] = True
+        counted = is_first[self.word]
+        return rows[self.word[counted]], self.keys[counted]
 
 
 @dataclass(frozen=True)
@@ -103,7 +101,7 @@ def learn_lexicons(sample: DataFrame, folds: int) -> list[Lexicon]:
     context = sample.sparkSession.sparkContext
     marked = sample.where("label = 1")
     keys = _candidates(marked)
-    counts = _document_counts(sample, keys, folds)
+    counts = _use_counts(sample, keys, folds)
     sizes = np.zeros((folds, 2))
     for fold, label, n in sample.groupBy("fold", "label").count().collect():
         sizes[fold, label] = n
@@ -114,42 +112,46 @@ def learn_lexicons(sample: DataFrame, folds: int) -> list[Lexicon]:
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in text_chunks(batches):
-            terms = Terms.of(chunk["text"])
+            uses = Terms.of(chunk["text"]).uses()
             for left_out, table in enumerate(tables.value):
-                rows, entries = terms.found_in(table)
-                firsts = run_offsets(rows)[:-1]
-                chosen = entries[firsts][chunk["fold"].to_numpy()[rows[firsts]] != left_out]
+                strongest = np.full(len(chunk), MAX_TERMS, np.int32)
+                np.minimum.at(strongest, *_look_up(table, *uses))
+                chosen = strongest[(strongest < MAX_TERMS) & (chunk["fold"].to_numpy() != left_out)]
                 yield {"left_out": np.full(len(chosen), left_out), "entry": chosen}
 
     votes = map_partitions(marked, vote, "left_out int, entry int").groupBy("left_out", "entry")
-    for left_out, entry, _ in votes.count().where(F.col("count") >= _MIN_DOCS).collect():
+    for left_out, entry, _ in votes.count().where(F.col("count") >= _MIN_COUNT).collect():
         lexicons[left_out].core[entry] = True
     return lexicons
 
 
+def _look_up(table: HashTable, rows: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    entries = table.get(keys)
+    known = entries != HashTable.MISSING
+    return rows[known], entries[known]
+
+
 def _candidates(marked: DataFrame) -> np.ndarray:
-    """The terms that the most of these documents have."""
+    """The terms that these documents use most."""
 
     def count(chunk: pa.RecordBatch) -> Columns:
-        terms = Terms.of(chunk["text"])
-        pairs = pa.table({"key": terms.keys.view(np.int64), "row": terms.rows()})
-        counts = pairs.group_by("key", use_threads=False).aggregate([("row", "count_distinct")])
-        return {"key": counts["key"].to_numpy(), "n": counts["row_count_distinct"].to_numpy()}
+        keys, n = np.unique(Terms.of(chunk["text"]).uses()[1], return_counts=True)
+        return {"key": keys.view(np.int64), "n": n}
 
     counts = map_texts(marked, count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    common = counts.where(F.col("n") >= _MIN_DOCS).orderBy(F.desc("n"), "key").limit(MAX_CANDIDATES)
+    common = counts.where(F.col("n") >= _MIN_COUNT).orderBy(F.desc("n"), "key").limit(MAX_CANDIDATES)
     return common.toArrow()["key"].to_numpy().view(np.uint64)
 
 
-def _document_counts(sample: DataFrame, keys: np.ndarray, folds: int) -> np.ndarray:
-    """How many documents have each term, by fold, label and term."""
+def _use_counts(sample: DataFrame, keys: np.ndarray, folds: int) -> np.ndarray:
+    """The number of uses by fold, label and term."""
     shape = (folds, 2, len(keys))
     table = sample.sparkSession.sparkContext.broadcast(HashTable.of(keys))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts = np.zeros(shape, np.int32)
         for chunk in text_chunks(batches):
-            rows, entries = Terms.of(chunk["text"]).found_in(table.value)
+            rows, entries = _look_up(table.value, *Terms.of(chunk["text"]).uses())
             cells = chunk["fold"].to_numpy()[rows], chunk["label"].to_numpy()[rows], entries
             np.add.at(counts.ravel(), np.ravel_multi_index(cells, shape), np.int32(1))
         yield {"cell": np.flatnonzero(counts), "n": counts[counts > 0]}
@@ -166,6 +168,6 @@ def _strong_terms(keys: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> Le
     n, squared = np.maximum(counts.sum(axis=0), 1), _CONFIDENCE_Z**2
     margin = _CONFIDENCE_Z * np.sqrt(counts[0] * counts[1] / n + squared / 4)
     strength = (counts[1] + squared / 2 - margin) / (n + squared)
-    strong = (counts[1] >= _MIN_DOCS) & (strength * sizes[0] > 2 * (1 - strength) * sizes[1])
+    strong = (counts[1] >= _MIN_COUNT) & (strength * sizes[0] > 2 * (1 - strength) * sizes[1])
     chosen = np.flatnonzero(strong)[np.argsort(-strength[strong], kind="stable")[:MAX_TERMS]]
     return Lexicon(keys[chosen], strength[chosen], np.zeros(len(chosen), bool))
