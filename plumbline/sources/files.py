@@ -24,14 +24,6 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

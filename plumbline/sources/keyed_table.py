@@ -1,6 +1,6 @@
 """A stored table with one row per key that takes inserts, updates and deletions.
 
-A merge writes only the changed rows and reading lays them over the initial load, so a small feed
+A merge writes only the changed rows and reading lays them over a base, so a small feed
 never rewrites a huge table. The change that is greatest in `order` wins, and deletions are
 remembered. Changes may therefore come late, out of order or twice, and a merge that was stopped
 can simply be run again.
@@ -21,7 +21,8 @@ class KeyedTable:
     """The table `name` in a store.
 
     `deleted` names the boolean column of the changes that strikes a key off. After
-    `max_change_sets` merges the changes are folded into one set, which keeps reading cheap.
+    `max_change_sets` merges the changes are folded into one set, and once they number `base_share`
+    of the base's rows, into the base. So neither merging nor reading gets dearer with time.
     """
 
     store: Store
@@ -30,44 +31,61 @@ class KeyedTable:
     order: Sequence[str]
     deleted: str | None = None
     max_change_sets: int = 16
+    base_share: float = 0.1
 
     @property
-    def _initial(self) -> str:
-        return f"{self.name}/initial"
+    def _base(self) -> str:
+        return f"{self.name}/base"
 
     @property
     def _changes(self) -> str:
         return f"{self.name}/changes"
 
     def load_once(self, build: Callable[[], DataFrame]) -> None:
-        """Store the initial rows, unless an earlier run did. Any change is newer than these."""
-        self.store.cached(self._initial, build)
+        """Before any merge, store the initial rows unless an earlier run did. Changes are newer."""
+        self.store.cached(self._base, build)
 
     def exists(self) -> bool:
         """Whether anything was loaded or merged yet."""
-        return self.store.has(self._changes) or self.store.has(self._initial)
+        return self.store.has(self._changes) or self.store.has(self._base)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a set of changes, all or none of them."""
         stored = self.store.paths(self._changes) if self.store.has(self._changes) else []
         if len(stored) < self.max_change_sets:
             self.store.append(self._changes, self._latest(changes))
-        else:
-            everything = self.store.read(self._changes).unionByName(changes)
-            self.store.write(self._changes, self._latest(everything))
+            return
+        everything = self.store.read(self._changes).unionByName(changes)
+        folded = self.store.write(self._changes, self._latest(everything))
+        base_rows = self.store.read(self._base).count() if self.store.has(self._base) else 0
+        if folded.count() >= self.base_share * base_rows:
+            # Between these two writes the changes are in both places, which does no harm.
+            self.store.write(self._base, self._over_base(folded))
+            self.store.write(self._changes, folded.limit(0))
 
     def read(self) -> DataFrame:
         """The current rows. The `order` columns are null on rows that no change has touched."""
         if not self.store.has(self._changes):
-            return self.store.read(self._initial)
-        changes = self.store.read(self._changes)
-        if len(self.store.paths(self._changes)) > 1:
-            changes = self._latest(changes)
-        live = changes.where(~column(self.deleted)).drop(self.deleted) if self.deleted else changes
-        if not self.store.has(self._initial):
-            return live
-        untouched = join_null_safe(self.store.read(self._initial), changes, self.key, "left_anti")
-        return untouched.unionByName(live, allowMissingColumns=True)
+            rows = self.store.read(self._base)
+        else:
+            # The changes are opened before the base, so a fold in between loses none of them.
+            changes, n_sets = self.store.snapshot(self._changes)
+            rows = self._over_base(self._latest(changes) if n_sets > 1 else changes)
+        if self.deleted not in rows.columns:
+            return rows
+        return rows.where(~column(self.deleted).eqNullSafe(True)).drop(self.deleted)
+
+    def _over_base(self, changes: DataFrame) -> DataFrame:
+        """The newest row of every key, deletions included, given at most one change for each."""
+        if not self.store.has(self._base):
+            return changes
+        base = self.store.read(self._base)
+        untouched = join_null_safe(base, changes, self.key, "left_anti")
+        if set(self.order) <= set(base.columns):
+            # This base has taken in earlier changes, which a late one must not override.
+            touched = join_null_safe(base, changes, self.key, "left_semi")
+            changes = self._latest(touched.unionByName(changes, allowMissingColumns=True))
+        return untouched.unionByName(changes, allowMissingColumns=True)
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         return latest_per_key(changes, self.key, self.order)

@@ -1,13 +1,14 @@
 """A folder of named results that a stopped job can never leave half-written.
 
-Every write goes to a new folder, `<store>/<name>/<version>/`, and counts only once its manifest is
-there. Readers take the newest version that has one. Nothing is overwritten or deleted, so a rerun
-replaces a result without disturbing anyone who is still reading the earlier one. Each name has one
-writer at a time.
+Every write goes to a new folder under `<store>/<name>/`, and counts only once a manifest names it.
+Manifests are numbered without gaps, so the newest is found by a few probes and no folder is ever
+listed. Nothing is overwritten or deleted, so a rerun replaces a result without disturbing anyone who
+is still reading the earlier one. Each name has one writer at a time.
 """
 
 import json
 import logging
+from bisect import bisect_left
 from collections.abc import Callable, Mapping
 from typing import TypeVar
 from uuid import uuid4
@@ -25,7 +26,6 @@ from plumbline.sources.scratch import new_folder
 log = logging.getLogger(__name__)
 
 PARQUET, CSV = "parquet", "csv"
-MANIFEST = "_manifest.json"
 
 Loaded = TypeVar("Loaded", bound=MLReadable)
 
@@ -36,6 +36,7 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "results")
+        self._last_seen: dict[str, dict] = {}
 
     def has(self, name: str) -> bool:
         """Whether a complete version of the table or model exists."""
@@ -47,7 +48,12 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """The current version of a table, with the types and column roles it was written with."""
-        return self._open(name, self._manifest(name))
+        return self.snapshot(name)[0]
+
+    def snapshot(self, name: str) -> tuple[DataFrame, int]:
+        """The current version of a table, and the number of writes and appends that make it up."""
+        manifest = self._manifest(name)
+        return self._open(name, manifest), len(manifest["parts"])
 
     def write(
         self,
@@ -100,14 +106,16 @@ class Store:
     ) -> DataFrame:
         """A read-through cache: `build` is called only if no complete version exists.
 
-        A cache in the other format is converted, which needs no call to `build` either.
+        A cache in the other format is converted once, without a call to `build`, and both are kept.
         """
         manifest = self._newest(name)
         if manifest is None:
             return self.write(name, build(), file_format)
         log.info("using the cached %s in %s", name, self.folder)
         table = self._open(name, manifest)
-        return table if manifest["format"] == file_format else self.write(name, table, file_format)
+        if manifest["format"] == file_format:
+            return table
+        return self.cached(f"{name}/{file_format}-{manifest['number']}", lambda: table, file_format)
 
     def save_model(self, name: str, model: MLWritable) -> None:
         """Replace a fitted model or a whole `PipelineModel`."""
@@ -122,26 +130,36 @@ class Store:
     def _path(self, name: str, version: str) -> str:
         return f"{self.folder}/{name}/{version}"
 
-    def _versions(self, name: str) -> list[str]:
-        entries = files.list_names(self.spark, f"{self.folder}/{name}")
-        return [entry for entry in entries if entry.partition("-")[0].isdecimal()]
+    def _manifest_path(self, name: str, number: int) -> str:
+        return self._path(name, f"_manifests/{number:010d}.json")
 
     def _next_version(self, name: str) -> str:
-        numbers = [int(version.partition("-")[0]) for version in self._versions(name)]
+        newest = self._newest(name)
         # The suffix keeps a retry apart from tasks of a stopped run that may still be writing.
-        return f"{max(numbers, default=0) + 1:010d}-{uuid4().hex[:8]}"
+        return f"{newest['number'] + 1 if newest else 1:010d}-{uuid4().hex[:8]}"
 
     def _commit(self, name: str, manifest: dict) -> None:
-        path = f"{self._path(name, manifest['parts'][-1])}/{MANIFEST}"
-        files.write_text(self.spark, path, json.dumps(manifest))
+        number = int(manifest["parts"][-1].partition("-")[0])
+        manifest = {**manifest, "number": number}
+        files.write_text(self.spark, self._manifest_path(name, number), json.dumps(manifest))
+        self._last_seen[name] = manifest
         log.info("stored %s in %s", name, self.folder)
 
     def _newest(self, name: str) -> dict | None:
-        for version in reversed(self._versions(name)):
-            path = f"{self._path(name, version)}/{MANIFEST}"
-            if files.exists(self.spark, path):
-                return json.loads(files.read_text(self.spark, path))
-        return None
+        """Search on from the last manifest seen, in steps that double and then halve."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(name, number))
+
+        seen = self._last_seen.get(name)
+        known, step = seen["number"] if seen else 0, 1
+        while not is_missing(known + step):
+            known, step = known + step, 2 * step
+        if step > 1:
+            known += bisect_left(range(known + 1, known + step), True, key=is_missing)
+            text = files.read_text(self.spark, self._manifest_path(name, known))
+            seen = self._last_seen[name] = json.loads(text)
+        return seen
 
     def _manifest(self, name: str) -> dict:
         manifest = self._newest(name)

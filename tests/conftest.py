@@ -55,8 +55,10 @@ def tables_named(tmp_path_factory):
             if name in made_up_tables.SETS:
                 folder = tmp_path_factory.mktemp(name)
                 made_up_tables.write_all(made_up_tables.SETS[name](), folder)
+            elif "TEST_DATA_DIR" in os.environ or os.path.isabs(name):
+                folder = os.path.join(os.environ.get("TEST_DATA_DIR", ""), name)
             else:
-                folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+                pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
             opened[name] = Tables(str(folder))
         return opened[name]
 

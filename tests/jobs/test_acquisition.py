@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from plumbline.plans import acquisition, combining
+from plumbline.plans.homes import prepare_homes
 from plumbline.sources.store import Store
 from tests import made_up_tables
 from tests.support import assert_same_rows, physical_plan
@@ -67,3 +68,11 @@ def test_a_rerun_into_the_same_folder_changes_nothing(spark, awkward, tmp_path,
     again = job(spark, awkward.folder, tmp_path)
 
     assert_same_rows(again, awkward.defined(job.__name__), tolerance=0)
+
+
+def test_jobs_that_want_different_formats_keep_one_copy_each(spark, awkward, tmp_path):
+    for job in [acquisition.acquire_homes, prepare_homes] * 2:
+        job(spark, awkward.folder, tmp_path)
+
+    copies = {(file.parent, file.suffix) for file in tmp_path.rglob("part-*")}
+    assert sorted(suffix for _, suffix in copies) == [".csv", ".parquet"]

@@ -5,6 +5,7 @@ import os
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from plumbline.sources.store import Store
 from plumbline.streaming import feeds, monitoring, revisions
@@ -61,6 +62,27 @@ def test_a_crash_right_after_storing_a_batch(spark, awkward, tmp_path, monkeypat
     assert len(stored) == 4
 
 
+def test_scoring_resumes_after_a_crash_in_a_later_batch(spark, awkward, tmp_path, monkeypatch):
+    tables, data, output = made_up_tables.awkward(), tmp_path / "data", tmp_path / "output"
+    feed = tables.pop("property_revisions")
+    made_up_tables.write_all(tables, data, parts=1)
+    made_up_tables.write_part(feed[:70], data, "property_revisions", 0)
+    scored = revisions.stream_score_revisions(spark, str(data), output).toArrow()
+    made_up_tables.write_part(feed[70:], data, "property_revisions", 1)
+    expected = awkward.defined("stream_score_revisions")
+    fatal = max({*expected["revision_id"].to_pylist()} - {*scored["revision_id"].to_pylist()})
+
+    def append_and_crash(rows, store, name):
+        check = F.assert_true(F.col("revision_id") != fatal, "stopped on purpose")
+        return feeds.append_to_table(rows.withColumn("yhat", F.coalesce(check, "yhat")), store, name)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(revisions, "append_to_table", append_and_crash)
+        revisions.stream_score_revisions(spark, str(data), output)
+
+    assert_same_rows(revisions.stream_score_revisions(spark, str(data), output), expected)
+
+
 def test_a_feed_without_a_declared_column_is_refused(spark, awkward):
     with pytest.raises(ValueError, match=r"tips lacks the columns \['discount'\]"):
         feeds.read_feed(spark, awkward.folder, "tips", "tip double, discount double")

@@ -1,11 +1,14 @@
 """Stored tables are replaced and extended whole or not at all."""
 
+from dataclasses import replace
+from itertools import count
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from plumbline.operators.schema import feature_columns, mark_categorical
+from plumbline.sources import files
 from plumbline.sources.keyed_table import KeyedTable
 from plumbline.sources.scratch import shared_folder
 from plumbline.sources.store import CSV, PARQUET, Store
@@ -87,3 +90,43 @@ def test_late_changes_never_override_newer_ones_or_revive_a_deletion(spark, stor
     table.merge(changes((2, "back", 6, False)))
     assert table.read().count() == 4 and current()[2] == "back"
     assert len(store.paths("t/changes")) <= max_change_sets
+
+
+def changes_of(spark, *rows):
+    return small_table(spark, rows, "k int, v string, at int, gone boolean")
+
+
+@pytest.mark.parametrize("base_share", [0.0, 100.0])
+def test_a_fold_at_any_moment_of_a_read_leaves_one_live_row_per_key(
+    spark, store, monkeypatch, base_share
+):
+    writer = KeyedTable(store, "t", ["k"], ["at"], "gone", 2, base_share)
+    reader = replace(writer, store=Store(spark, store.folder))
+    writer.load_once(lambda: small_table(spark, [(1, "a"), (2, "b"), (3, "c")], "k int, v string"))
+    writer.merge(changes_of(spark, (1, "old", 0, False), (2, "old", 0, False)))
+    look = reader.store._newest
+
+    for moment in range(1, 5):
+        writer.merge(changes_of(spark, (1, f"v{moment}", moment, False), (2, None, moment, True)))
+        looks = count(1)
+
+        def look_then_fold(name):
+            manifest = look(name)
+            if next(looks) == moment:
+                writer.merge(changes_of(spark, (1, "late", -1, False), (2, "late", -1, False)))
+            return manifest
+
+        monkeypatch.setattr(reader.store, "_newest", look_then_fold)
+        assert sorted(reader.read().select("k", "v").collect()) == [(1, f"v{moment}"), (3, "c")]
+        assert store.read("t/changes").count() == (2 if base_share else 0)
+
+
+def test_finding_the_newest_version_does_not_get_dearer(spark, store, monkeypatch):
+    for _ in range(100):
+        store.save_model("m", SimpleNamespace(save=lambda path: None))
+    exists, probes = files.exists, []
+    monkeypatch.setattr(files, "exists", lambda *at: probes.append(at) or exists(*at))
+
+    newest = store.paths("m")
+    assert len(probes) == 1
+    assert Store(spark, store.folder).paths("m") == newest and len(probes) <= 15
