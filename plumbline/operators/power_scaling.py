@@ -1,8 +1,9 @@
 """Power transforms that make a column nearly normal (Box and Cox 1964; Yeo and Johnson 2000).
 
 Both have the form (exp(k*z) - 1) / k, where z is a logarithm of the value and the rate k follows
-from the power. The likelihood is a smooth function of z, so a fine histogram of z determines the
-best power to about seven digits. Fitting therefore takes two passes however many powers are tried.
+from the power. The likelihood is a smooth function of z, so a fine histogram of z gives a close
+guess at the best power. A third pass checks on the rows themselves that the likelihood peaks there.
+Only where a far outlier has made the bins too wide does it take a few more to correct the guess.
 """
 
 from dataclasses import dataclass
@@ -22,6 +23,10 @@ BOX_COX, YEO_JOHNSON = "box-cox", "yeo-johnson"
 
 POWER_RANGE = (-5.0, 5.0)
 HISTOGRAM_BINS = 8192
+POWER_TOLERANCE = 1e-6
+
+# After this many secant steps the search bisects, which is sure to end.
+_SECANT_STEPS = 6
 
 
 def _logarithm(value: Column, method: str) -> Column:
@@ -70,7 +75,7 @@ class PowerScaler(Scaler):
             for name, (low, high) in column_ranges(logs, names).items()
             if low != high
         }
-        powers = dict.fromkeys(names)
+        searches = {}
         if varying:
             binned = {
                 name: {"z": column(name), "bin": bin_index(column(name), ends, HISTOGRAM_BINS)}
@@ -82,10 +87,73 @@ class PowerScaler(Scaler):
                 # Two points per bin reproduce both its mean and its variance.
                 points = np.concatenate([own.z - own.spread, own.z + own.spread])
                 weights = np.tile(own.n / (2 * own.n.sum()), 2)
-                powers[name] = _best_power(points, weights, self.method)
+                guess = _best_power(points, weights, self.method)
+                center = float(weights @ points) if self.method == BOX_COX else 0.0
+                searches[name] = _Search(self.method, varying[name], center, guess)
+
+        while unsettled := {name: s for name, s in searches.items() if not s.is_settled}:
+            slopes = iter(_slopes_on_rows(logs, unsettled))
+            for search in unsettled.values():
+                search.update(next(slopes), next(slopes))
+        powers = {name: searches[name].power if name in searches else None for name in names}
         return PowerScalerModel(self.outputs, powers, self.method)
 
 
+@dataclass
+class _Search:
+    """One column's guess, and the bounds that the rows have put on its best power so far."""
+
+    method: str
+    ends: tuple[float, float]
+    center: float
+    power: float
+    low: float = POWER_RANGE[0]
+    high: float = POWER_RANGE[1]
+    steps: int = 0
+
+    @property
+    def probes(self) -> tuple[float, float]:
+        return self.power - POWER_TOLERANCE, self.power + POWER_TOLERANCE
+
+    @property
+    def is_settled(self) -> bool:
+        return self.probes[0] <= self.low and self.high <= self.probes[1]
+
+    def terms(self, z: Column, power: float) -> dict[str, Column]:
+        """z, the exponent a = rate * z and its largest value, as in `_likelihood_slope`."""
+        below_zero = power if self.method == BOX_COX else power - 2
+        z, ends = z - self.center, np.subtract(self.ends, self.center)
+        top = max(0.0, *np.where(ends < 0, below_zero, power) * ends)
+        return {"z": z, "a": F.when(z < 0, below_zero).otherwise(power) * z, "top": double(top)}
+
+    def update(self, *slopes: float) -> None:
+        for probe, slope in zip(self.probes, slopes):
+            if self.low < probe < self.high:
+                self.low, self.high = (probe, self.high) if slope > 0 else (self.low, probe)
+        if self.is_settled:
+            return
+        self.steps += 1
+        fall = slopes[0] - slopes[1]
+        root = self.probes[0] + 2 * POWER_TOLERANCE * slopes[0] / fall if fall > 0 else np.nan
+        is_usable = self.low < root < self.high and self.steps <= _SECANT_STEPS
+        self.power = round(root if is_usable else (self.low + self.high) / 2, 8)
+
+
+def _slopes_on_rows(logs: DataFrame, searches: dict[str, _Search]) -> list[float]:
+    """`_likelihood_slope` at both probes of each search in turn, from one aggregate."""
+    terms = [s.terms(column(name), power) for name, s in searches.items() for power in s.probes]
+    first = "IF(abs(a) < 1e-3, unit * (1 + a / 2 + a * a / 6 + a * a * a / 24), (growth - unit) / a)"
+    second = "IF(abs(a) < 1e-3, unit * (0.5D + a / 3 + a * a / 8), (growth - `first`) / a)"
+    slope = "avg(z) - try_divide(covar_pop(t, derivative), var_pop(t))"
+    rows = (
+        logs.select(one_row_per("probe", dict(enumerate(terms))))
+        .selectExpr("*", "exp(-top) AS unit", "exp(a - top) AS growth")
+        .selectExpr("*", f"{first} AS `first`")
+        .selectExpr("probe", "z", "z * `first` AS t", f"z * z * {second} AS derivative")
+    )
+    return [found or 0.0 for _, found in sorted(rows.groupBy("probe").agg(F.expr(slope)).collect())]
+
+
 def _best_power(z: np.ndarray, weights: np.ndarray, method: str) -> float:
     """Bisect on the slope of the log-likelihood, which is concave in the power."""
     if method == BOX_COX:

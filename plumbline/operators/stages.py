@@ -1,7 +1,7 @@
 """Bases for imputers, scalers and regressors, which makes them stages of a `pyspark.ml` Pipeline.
 
-A stage is a dataclass over named columns, with no vector assembly. A fitted stage holds only a few
-constants, so it is saved as a single JSON file.
+A stage is a dataclass over named columns, with no vector assembly. Fitted or not, it holds only a
+few JSON-ready constants, so it is saved as a single JSON file.
 """
 
 import json
@@ -16,8 +16,17 @@ from plumbline.sources import files
 _METADATA = "metadata/part-00000"
 
 
+class _Saved(MLReadable, MLWritable):
+    def write(self) -> MLWriter:
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _Reader(cls)
+
+
 @dataclass
-class Stage(Estimator):
+class Stage(Estimator, _Saved):
     """Something that learns from a table: subclasses implement `_fit`."""
 
     def __post_init__(self) -> None:
@@ -25,26 +34,19 @@ class Stage(Estimator):
 
 
 @dataclass
-class FittedStage(Model, MLReadable, MLWritable):
-    """What was learned: subclasses implement `_transform` and have only JSON-ready fields."""
+class FittedStage(Model, _Saved):
+    """What was learned: subclasses implement `_transform`."""
 
     def __post_init__(self) -> None:
         Model.__init__(self)
 
-    def write(self) -> MLWriter:
-        return _Writer(self)
-
-    @classmethod
-    def read(cls) -> MLReader:
-        return _Reader(cls)
-
 
 def _class_name(kind: type) -> str:
     return f"{kind.__module__}.{kind.__name__}"
 
 
 class _Writer(MLWriter):
-    def __init__(self, stage: FittedStage):
+    def __init__(self, stage: _Saved):
         super().__init__()
         self.stage = stage
 
@@ -54,11 +56,11 @@ class _Writer(MLWriter):
 
 
 class _Reader(MLReader):
-    def __init__(self, kind: type[FittedStage]):
+    def __init__(self, kind: type[_Saved]):
         super().__init__()
         self.kind = kind
 
-    def load(self, path: str) -> FittedStage:
+    def load(self, path: str) -> _Saved:
         saved = json.loads(files.read_text(self.sparkSession, f"{path}/{_METADATA}"))
         if saved["class"] != _class_name(self.kind):
             raise TypeError(f"{path} holds a {saved['class']}, not a {self.kind.__name__}")

@@ -141,3 +141,27 @@ def test_saving_never_overwrites_and_loading_checks_the_class(numbers, tmp_path)
         model.save(path)
     with pytest.raises(TypeError, match="holds a .*LinearScalerModel"):
         ModeImputerModel.load(path)
+
+
+@pytest.mark.parametrize(
+    ("method", "outliers"), [(BOX_COX, (1e-300, 1e-100)), (YEO_JOHNSON, (1e300, 1e100))]
+)
+def test_one_far_value_does_not_blur_the_power(numbers, method, outliers):
+    usual = np.random.default_rng(0).gamma(50, size=50_000).round()
+    columns = {f"x{i}": pd.Series([*usual, outlier]) for i, outlier in enumerate(outliers)}
+    transform = brute_force.box_cox if method == BOX_COX else brute_force.yeo_johnson
+
+    powers = PowerScaler(list(columns), method).fit(numbers(**columns)).powers
+
+    assert all(brute_force.is_best_power(transform, columns[x], powers[x]) for x in columns)
+
+
+def test_an_unfitted_pipeline_is_saved_and_fits_alike(numbers, tmp_path):
+    df = numbers(x=[1, None, 3, 4, 4], y=[2, 1, 5, 9, 8])
+    scaler = MinMaxScaler(["x"], target_range=(-1, 1))
+    pipeline = Pipeline(stages=[ModeImputer(["x"]), scaler, LeastSquares(["x"], "y", alpha=0.5)])
+
+    pipeline.save(str(tmp_path / "pipeline"))
+
+    loaded = Pipeline.load(str(tmp_path / "pipeline"))
+    assert_close(*[values_of(one.fit(df).transform(df), "yhat") for one in (loaded, pipeline)])
