@@ -10,7 +10,7 @@ from plumbline.session import build_session
 from plumbline.sources.store import Store
 
 # The types of job parameters that can be set with an option of the same name.
-_OPTION_TYPES = {int: int, float: float, str: str, str | None: str}
+_OPTION_TYPES = {int: int, float: float, str: str, int | None: int, str | None: str}
 
 
 def _setting(text: str) -> tuple[str, str]:

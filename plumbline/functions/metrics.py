@@ -64,6 +64,19 @@ def explained_variance(actual: Column, predicted: Column) -> Column:
     return 1 - F.try_divide(F.var_pop(residual(actual, predicted)), variance(actual))
 
 
+def mean_tweedie_deviance(actual: Column, predicted: Column, power: float) -> Column:
+    """The mean deviance for a variance power other than 1 and 2. At power 0 it is the `mse`."""
+    if power == 0:
+        return mse(actual, predicted)
+    half = (
+        F.pow(F.greatest(actual, F.lit(0.0)), 2 - power) / ((1 - power) * (2 - power))
+        - actual * F.pow(predicted, 1 - power) / (1 - power)
+        + F.pow(predicted, 2 - power) / (2 - power)
+    )
+    # Rounding can leave the deviance of a perfect prediction just below 0.
+    return F.avg(2 * F.when(half < 0, 0.0).otherwise(half))
+
+
 def beats(model_error: Column, baseline_error: Column) -> Column:
     """Whether the model's error is lower by more than rounding; false if either is null."""
     return F.coalesce(baseline_error - model_error > _TIE * baseline_error, F.lit(False))

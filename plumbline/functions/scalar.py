@@ -23,8 +23,8 @@ def round_half_even(value: Column, places: int = 0) -> Column:
 
 
 def clip(value: Column, low: float, high: float) -> Column:
-    """Limit a value to [low, high]. Unlike `least` and `greatest`, this keeps null as null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    """Limit a value to [low, high]. Unlike `least` and `greatest`, this keeps null and NaN."""
+    return F.when(value < low, low).when(-value < -high, high).otherwise(value)
 
 
 def snap_to_zero(value: Column, within: float = 1e-9) -> Column:

@@ -8,6 +8,7 @@ import math
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from plumbline.operators.outliers import TUKEY_K, tukey_fences
 from plumbline.operators.profiling import column_ranges
 from plumbline.operators.quantiles import quantiles
 from plumbline.operators.relational import laid_out, one_row_per
-from plumbline.operators.scaling import MinMaxScaler, Scaler, with_suffix
+from plumbline.operators.scaling import MinMaxScaler, Scaler, fit_scalers, with_suffix
 from plumbline.operators.schema import require_columns, select_columns
 from plumbline.sources.tables import small_table
 
@@ -81,21 +82,35 @@ def scaling_effect(df: DataFrame, name: str, scaler: Scaler, bins: int = 10) ->
     n_original and n_scaled are the histograms before and after. scaled_min and scaled_max say where
     the bin's original values end up, which traces the curve from one to the other.
     """
+    return scaling_effects(df, name, {"only": scaler}, bins).drop("scaler")
+
+
+def scaling_effects(
+    df: DataFrame, name: str, scalers: Mapping[str, Scaler], bins: int = 10
+) -> DataFrame:
+    """The `scaling_effect` of each named `scaler`, in shared passes."""
+    outputs = {f"scaled_{i}": scaler for i, scaler in enumerate(scalers.values())}
     values = df.select(finite(name).alias("original")).dropna()
-    values = scaler.on({"original": "scaled"}).fit(values).transform(values)
-    ranges = column_ranges(values, ["original", "scaled"])
-    indexes = {stage: bin_index(F.col(stage), ends, bins) for stage, ends in ranges.items()}
-    stages = {
-        "original": {"bin": indexes["original"], "value": F.col("scaled")},
-        "scaled": {"bin": indexes["scaled"], "value": double(None)},
-    }
-    binned = values.select(one_row_per("stage", stages))
-    counts = binned.groupBy("bin").agg(
-        *[F.count_if(F.col("stage") == stage).alias(f"n_{stage}") for stage in stages],
+    models, ends = fit_scalers(values, "original", outputs)
+    scale = PipelineModel(models).transform
+    # A scaler keeps the order of the values, so the extremes stay the extremes.
+    extremes = small_table(df.sparkSession, [(end,) for end in ends], "original double")
+    ranges = column_ranges(scale(extremes), list(outputs))
+
+    entries, original_bin = {}, bin_index(F.col("original"), ends, bins)
+    for i, output in enumerate(outputs):
+        scaled_bin = bin_index(F.col(output), ranges[output], bins)
+        entries[2 * i] = {"cell": i * bins + original_bin, "value": F.col(output)}
+        entries[2 * i + 1] = {"cell": i * bins + scaled_bin, "value": double(None)}
+    cells = scale(values).select(one_row_per("entry", entries)).groupBy("cell")
+    counts = cells.agg(
+        F.count_if(F.col("entry") % 2 == 0).alias("n_original"),
+        F.count_if(F.col("entry") % 2 == 1).alias("n_scaled"),
         F.min("value").alias("scaled_min"),
         F.max("value").alias("scaled_max"),
     )
-    all_bins = laid_out(counts, [(index,) for index in range(bins)], "bin int")
+    layout = [(i * bins + j, label, j) for i, label in enumerate(scalers) for j in range(bins)]
+    all_bins = laid_out(counts, layout, "cell int, scaler string, bin int").drop("cell")
     return all_bins.fillna({"n_original": 0, "n_scaled": 0})
 
 

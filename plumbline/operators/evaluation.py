@@ -5,18 +5,21 @@ One aggregate, `error_sums`, reads the rows. Every report is a projection of its
 """
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions import metrics
 from plumbline.functions.columns import Names, as_names, column, double
 from plumbline.functions.scalar import snap_to_zero
-from plumbline.functions.statistics import variance
+from plumbline.functions.statistics import PERFECT_FIT, mean, variance
 from plumbline.operators.missing import complete_rows
-from plumbline.operators.regression import PREDICTION, LeastSquares, Regressor
+from plumbline.operators.regression import LOG, PREDICTION, LeastSquares, LinearModel, Regressor
 from plumbline.operators.relational import one_row_per
 from plumbline.operators.training import TrainingSet
+from plumbline.sources.tables import small_table
 
 BASELINE = "yhat_baseline"
 
@@ -84,6 +87,41 @@ def error_sums(
     return groups.agg(*[value.alias(name) for name, value in sums.items()])
 
 
+class ModelSums(NamedTuple):
+    """A model's sums of squares on some rows. They are None without rows or without a fit."""
+
+    n: int
+    sse: float | None = None
+    ess: float | None = None
+    tss: float | None = None
+
+
+def model_sums(rows: TrainingSet, model: LinearModel) -> ModelSums:
+    """What `error_sums` would give. Except under a log link, it follows from the set's moments."""
+    moments = rows.moments.select([*model.coefficients, rows.target])
+    if moments.n == 0 or model.intercept is None:
+        return ModelSums(moments.n)
+    if model.link == LOG:
+        sums = error_sums(model.transform(rows.rows), rows.target)
+        return ModelSums(*sums.select(*ModelSums._fields).first())
+    weights, total = np.array(list(model.coefficients.values())), moments.covariance[-1, -1]
+    bias = model.intercept - (moments.means[-1] - weights @ moments.means[:-1])
+    explained = weights @ moments.covariance[:-1, :-1] @ weights + bias**2
+    unexplained = total - 2 * weights @ moments.covariance[:-1, -1] + explained
+    unexplained = unexplained if unexplained > PERFECT_FIT * total else 0.0
+    return ModelSums(moments.n, *(float(moments.n * s) for s in (unexplained, explained, total)))
+
+
+def estimator_sums(
+    df: DataFrame, features: Names, target: str, estimators: Mapping[str, Regressor]
+) -> DataFrame:
+    """Fit each named `estimator` on the complete rows, and give its sums on those same rows."""
+    training = TrainingSet.of(df, as_names(features), target)
+    rows = [(name, *model_sums(training, e.solve(training))) for name, e in estimators.items()]
+    schema = "estimator string, n bigint, sse double, ess double, tss double"
+    return small_table(df.sparkSession, rows, schema)
+
+
 def with_measures(sums: DataFrame) -> DataFrame:
     """Add what follows from the sums: mean errors, both kinds of R², and the verdict."""
     if "baseline_sse" not in sums.columns:
@@ -119,14 +157,17 @@ def regression_errors(
 
 
 def baseline_errors(df: DataFrame, actual: str, by: Names = ()) -> DataFrame:
-    """n, sse, mse and rmse of always predicting the group's mean. No model is needed for this."""
-    y = column(actual).cast("double")
-    groups = complete_rows(df, actual).groupBy(*map(column, as_names(by)))
-    return groups.agg(
+    """n, the mean as `baseline`, and the sse, mse and rmse of always predicting it, per group."""
+    rows, y = complete_rows(df, actual), column(actual).cast("double")
+    # Measured from one of its own values, a column loses no digits to a large offset.
+    first = None if by else rows.select(y).first()
+    origin = first[0] if first else 0.0
+    return rows.groupBy(*map(column, as_names(by))).agg(
         F.count("*").alias("n"),
-        metrics.tss(y).alias("sse"),
-        variance(y).alias("mse"),
-        F.sqrt(variance(y)).alias("rmse"),
+        (origin + mean(y - origin)).alias("baseline"),
+        metrics.tss(y - origin).alias("sse"),
+        variance(y - origin).alias("mse"),
+        F.sqrt(variance(y - origin)).alias("rmse"),
     )
 
 

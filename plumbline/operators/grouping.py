@@ -76,13 +76,13 @@ def separate_large_groups(
 
     A group is large if it exceeds a slice, or a shuffle partition's fair share of the rows.
     """
-    sizes = df.groupBy(*map(column, as_names(by))).agg(F.count("*").alias("_n"))
+    sizes = checkpointed(df.groupBy(*map(column, as_names(by))).agg(F.count("*").alias("_n")))
     total, largest = sizes.agg(F.sum("_n"), F.max("_n")).first()
     fair_share = (total or 0) // int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     limit = max(SMALL_GROUP_ROWS, min(fair_share, ROWS_PER_SLICE))
     if (largest or 0) <= limit:
         return df, None
-    large = checkpointed(sizes.where(F.col("_n") > limit))
+    large = sizes.where(F.col("_n") > limit)
     return tuple(join_per_group(df, large, by, key, how) for how in ("left_anti", "left_semi"))
 
 

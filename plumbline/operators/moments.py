@@ -1,7 +1,7 @@
 """Means and centered sums of products, from which correlations and linear fits follow in one pass.
 
-A few columns are aggregated by Spark's own functions, and many by `operators.wide_moments`. Either
-way values are centered before they are squared, so a large offset in a column does no harm.
+Two columns or hundreds take the same route, `operators.wide_moments`. Values are scaled and centered
+before they are squared, so neither a large offset nor an extreme value harms a correlation.
 """
 
 from collections.abc import Sequence
@@ -12,52 +12,31 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import column, finite
 from plumbline.functions.scalar import snap_to_zero
-from plumbline.functions.statistics import correlation, line_moments, mean, t_statistic, variance
+from plumbline.functions.statistics import t_statistic
 from plumbline.operators.relational import laid_out
 from plumbline.operators.schema import require_columns
 from plumbline.operators.wide_moments import wide_pair_moments
 
-# Up to these sizes Spark's aggregates still fit in generated code, and beat matrix products.
-MAX_NARROW_PAIRS = 4
-MAX_NARROW_COLUMNS = 5
-
 Pair = tuple[str, str]
 
 
 def pair_moments(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     """One row per pair, over the rows where both its columns are finite.
 
-    The columns are the names x and y, then n, mean_x, mean_y, sxx, syy and sxy. A sum is exactly 0
-    where a column is constant on those rows.
+    The columns are the names x and y, then n, mean_x, mean_y, sxx, syy, sxy and Pearson's r. Where a
+    column is constant on those rows, its sums are exactly 0 and r is null. A sum beyond the range
+    of doubles is infinite, but r is right even then.
     """
     require_columns(df, dict.fromkeys(name for pair in pairs for name in pair))
-    if 0 < len(pairs) <= MAX_NARROW_PAIRS:
-        moments = _narrow_pair_moments(df, pairs)
-    else:
-        moments = wide_pair_moments(df, pairs)
+    moments = wide_pair_moments(df, pairs)
     labels = [(i, *pair) for i, pair in enumerate(pairs)]
     return laid_out(moments, labels, "pair int, x string, y string").drop("pair").fillna({"n": 0})
 
 
-def _narrow_pair_moments(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
-    results = []
-    for i, pair in enumerate(pairs):
-        x, y = map(finite, pair)
-        moments = line_moments(F.when(y.isNotNull(), x), F.when(x.isNotNull(), y))
-        results.append(F.struct(F.lit(i).alias("pair"), *moments))
-    return df.agg(F.array(*results).alias("pairs")).select(F.inline("pairs"))
-
-
 def correlations(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     """feature_a, feature_b, n and Pearson's r for each pair, on the rows where both are finite."""
-    return pair_moments(df, pairs).select(
-        F.col("x").alias("feature_a"),
-        F.col("y").alias("feature_b"),
-        "n",
-        correlation(F.col("sxx"), F.col("syy"), F.col("sxy")).alias("r"),
-    )
+    return pair_moments(df, pairs).selectExpr("x AS feature_a", "y AS feature_b", "n", "r")
 
 
 def correlation_tests(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -89,21 +68,11 @@ class Moments:
 
 def collect_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of `rows`, which must be complete in these columns. Without rows all are 0."""
-    if len(columns) <= MAX_NARROW_COLUMNS:
-        values = [column(name).cast("double") for name in columns]
-        upper = [
-            variance(x) if x is y else F.covar_pop(x, y)
-            for x, y in combinations_with_replacement(values, 2)
-        ]
-        n, means, entries = rows.agg(
-            F.count("*"), F.array(*map(mean, values)), F.array(*upper)
-        ).first()
-    else:
-        pairs = list(combinations_with_replacement(columns, 2))
-        found = sorted(wide_pair_moments(rows, pairs).collect())
-        n = found[0].n if found else 0
-        means = [row.mean_x for row, (x, y) in zip(found, pairs) if x == y]
-        entries = [row.sxy / n for row in found]
+    pairs = list(combinations_with_replacement(columns, 2))
+    found = sorted(wide_pair_moments(rows, pairs).collect())
+    n = found[0].n if found else 0
+    means = [row.mean_x for row, (x, y) in zip(found, pairs) if x == y]
+    entries = [row.sxy / n for row in found]
 
     size = len(columns)
     covariance = np.zeros((size, size))

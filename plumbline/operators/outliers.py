@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from plumbline.functions.columns import Names, as_names, column, double, finite
 from plumbline.operators.grouped_quantiles import grouped_quantiles, with_small_group_quantiles
 from plumbline.operators.grouping import join_per_group, separate_large_groups
-from plumbline.operators.quantiles import quantiles
+from plumbline.operators.quantiles import REPEATS, quantiles
 from plumbline.operators.relational import one_row_per
 from plumbline.operators.schema import require_columns
 from plumbline.operators.stages import FittedStage, Stage
+from plumbline.sources.scratch import staged
 
 log = logging.getLogger(__name__)
 
@@ -85,12 +86,17 @@ class OutlierFilterModel(FittedStage):
 
 @dataclass
 class OutlierFilter(Stage):
-    """Learns the fences. A `tolerance` allows that rank error in the quartiles, to save passes."""
+    """Learns the fences. A `tolerance` allows that rank error in the quartiles, to save passes.
+
+    The first `pooled` columns share one pass, which counts the combinations of their values. That
+    never changes the fences, and pays where there are far fewer combinations than rows.
+    """
 
     columns: Names
     k: float = TUKEY_K
     inclusive: bool = False
     tolerance: float = 0.0
+    pooled: int = 0
 
     def _fit(self, dataset: DataFrame) -> OutlierFilterModel:
         names = as_names(self.columns)
@@ -98,21 +104,29 @@ class OutlierFilter(Stage):
         if len(set(names)) < len(names):
             raise ValueError(f"a column can be fenced only once per filter, got {names}")
         model = OutlierFilterModel({}, self.k, self.inclusive)
+        if pooled := names[: self.pooled]:
+            combinations = dataset.groupBy(*map(column, pooled))
+            counts = staged(combinations.agg(F.count("*").alias(REPEATS)))
         for name in names:
-            model.quartiles |= quantiles(dataset, [name], (0.25, 0.75), self.tolerance)
+            rows = model.transform(counts if name in pooled else dataset)
+            model.quartiles |= quantiles(rows, [name], (0.25, 0.75), self.tolerance)
             log.info("the quartiles of %s are %s", name, model.quartiles[name])
-            dataset = dataset.where(model.keeps(name))
         return model
 
 
 def remove_outliers(
-    df: DataFrame, columns: Sequence[str], k: float = TUKEY_K, inclusive: bool = False
+    df: DataFrame,
+    columns: Sequence[str],
+    k: float = TUKEY_K,
+    inclusive: bool = False,
+    pooled: int = 0,
 ) -> DataFrame:
     """The rows inside the table's own fences, as a plain filter on constants.
 
-    Every column takes its own passes, so `df` should be cheap to read again, like a Parquet table.
+    Every column after the `pooled` ones takes its own passes, so `df` should be cheap to read
+    again, like a Parquet table.
     """
-    return OutlierFilter(columns, k, inclusive).fit(df).transform(df)
+    return OutlierFilter(columns, k, inclusive, pooled=pooled).fit(df).transform(df)
 
 
 def remove_outliers_by_group(
@@ -125,12 +139,13 @@ def remove_outliers_by_group(
 ) -> DataFrame:
     """The rows inside the exact fences of their own group. `key` identifies a row.
 
-    The many small groups are shuffled once for all columns. The rows of the few large ones stay
-    where they are, and get their fences from a bucket search.
+    The many small groups are shuffled once for all columns. The rows of the few large ones are
+    set aside without a shuffle, and get their fences from a bucket search.
     """
     require_columns(df, [*columns, *as_names(by), *as_names(key)])
     quartiles = {"_q1": 0.25, "_q3": 0.75}
     small, large = separate_large_groups(df, by, key)
+    large = None if large is None else staged(large)
     for name in columns:
         inside = within(column(name), *tukey_fences(*map(F.col, quartiles), k), inclusive)
         small = with_small_group_quantiles(small, by, name, quartiles)

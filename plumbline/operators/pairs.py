@@ -5,9 +5,10 @@ result of `profiling.profile_features`, so one profiling pass serves a whole rep
 """
 
 from collections.abc import Sequence
-from itertools import combinations, combinations_with_replacement, product
+from itertools import accumulate, combinations, combinations_with_replacement, product
+from math import comb
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import double, finite, literal, name_at, quoted
@@ -25,9 +26,6 @@ from plumbline.sources.scratch import checkpointed
 # The normal quantile for a 95% confidence band.
 BAND_Z = 1.96
 
-# Subsets are enumerated as bit masks, and there are over a billion of them at this many features.
-MAX_SUBSET_FEATURES = 30
-
 PAIR = ["cat_feature", "quant_feature"]
 
 
@@ -215,18 +213,11 @@ def subset_correlations(
 ) -> DataFrame:
     """The correlation matrix of every subset of the columns, one row per subset and pair.
 
-    A pair has the same r in every subset, so the table is read only once.
+    A pair has the same r in every subset, so the table is read only once. Only subsets of the wanted
+    sizes are generated; without a `max_size`, their number doubles with every column.
     """
     size = len(columns)
-    if size > MAX_SUBSET_FEATURES:
-        raise ValueError(f"too many subsets: pass at most {MAX_SUBSET_FEATURES} features")
-    names = literal(list(columns), "array<string>")
-    members = F.filter(names, lambda _, i: F.getbit("id", i) == 1)
-    subsets = (
-        df.sparkSession.range(2**size)
-        .where(F.bit_count("id").between(min_size, max_size or size))
-        .select(members.alias("members"))
-    )
+    subsets = _subsets(df.sparkSession, columns, range(min_size, min(max_size or size, size) + 1))
     pairs = subsets.selectExpr("members", "posexplode(members) AS (i, feature_a)").selectExpr(
         "array_join(members, ',') AS feature_set",
         "size(members) AS set_size",
@@ -236,3 +227,33 @@ def subset_correlations(
     # The broadcast side has one row per pair.
     found = checkpointed(correlations(df, list(combinations(columns, 2))))
     return pairs.join(F.broadcast(found), ["feature_a", "feature_b"]).select(*pairs.columns, "r")
+
+
+def _subsets(spark: SparkSession, names: Sequence[str], sizes: range) -> DataFrame:
+    """The `members` of every subset of these sizes, each worked out from its serial number."""
+    *firsts, total = accumulate((comb(len(names), size) for size in sizes), initial=0)
+    if total >= 2**63:
+        raise OverflowError(f"{total} subsets cannot be listed; ask for fewer sizes")
+    reached = F.filter(literal(firsts, "array<bigint>"), lambda first: first <= F.col("id"))
+    numbered = spark.range(total).select(
+        (sizes.start + F.size(reached) - 1).alias("size"),
+        (F.col("id") - F.array_max(reached)).alias("rank"),
+    )
+    # For each name, the number of ways to choose 0, 1, 2 and so on of the names after it.
+    choices = [
+        {"name": name, "ways": [min(comb(len(names) - i, m), total) for m in range(sizes.stop)]}
+        for i, name in enumerate(names, start=1)
+    ]
+
+    def state(rank: Column, members: Column) -> Column:
+        return F.struct(rank.alias("rank"), members.alias("members"))
+
+    def take_or_skip(so_far: Column, choice: Column) -> Column:
+        rank, members = so_far["rank"], so_far["members"]
+        with_it = F.coalesce(F.get(choice["ways"], F.col("size") - F.size(members) - 1), F.lit(0))
+        taken = state(rank, F.array_append(members, choice["name"]))
+        return F.when(rank < with_it, taken).otherwise(state(rank - with_it, members))
+
+    choices = literal(choices, "array<struct<name: string, ways: array<bigint>>>")
+    start = state(F.col("rank"), literal([], "array<string>"))
+    return numbered.select(F.aggregate(choices, start, take_or_skip)["members"].alias("members"))

@@ -4,20 +4,20 @@ A window could rank the rows directly, but only by sorting them all in one task.
 a thousand quantiles, the knots, and each row finds its place among them by binary search.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import column, double, finite, literal
 from plumbline.functions.probability import normal_quantile, normal_quantile_argument
-from plumbline.operators.quantiles import near_steps, search_columns
-from plumbline.operators.scaling import Scaler, ScalerModel
+from plumbline.operators.quantiles import RankedValues, near_steps, search_columns
+from plumbline.operators.scaling import RankScaler, ScalerModel
 from plumbline.operators.schema import require_columns
 
 UNIFORM, NORMAL = "uniform", "normal"
@@ -84,7 +84,7 @@ def _with_share(df: DataFrame, value: str, knots: Sequence[float], output: str)
 
 
 @dataclass
-class QuantileScaler(Scaler):
+class QuantileScaler(RankScaler):
     """Maps values through their quantiles onto a uniform or a standard normal `distribution`.
 
     The knots come from all rows, not from a sample. A `tolerance` allows that rank error in them,
@@ -96,12 +96,18 @@ class QuantileScaler(Scaler):
     tolerance: float = 0.0
 
     def _learn(self, dataset: DataFrame, names: list[str]) -> QuantileScalerModel:
+        return self.from_ranks(search_columns(dataset, names, self.wanted_ranks(), self.tolerance))
+
+    def wanted_ranks(self) -> Column:
         if self.distribution not in (UNIFORM, NORMAL):
             raise ValueError(f"expected {UNIFORM!r} or {NORMAL!r}, got {self.distribution!r}")
         if self.n_knots < 2:
             raise ValueError(f"at least two knots are needed, got {self.n_knots}")
-        knots, wanted = {}, near_steps(self.n_knots - 1)
-        for name, ranked in search_columns(dataset, names, wanted, self.tolerance).items():
+        return near_steps(self.n_knots - 1)
+
+    def from_ranks(self, found: Mapping[str, RankedValues]) -> QuantileScalerModel:
+        knots = {}
+        for name, ranked in found.items():
             count = min(self.n_knots, ranked.n)
             knots[name] = [ranked.quantile(Fraction(j, max(count - 1, 1))) for j in range(count)]
         return QuantileScalerModel(self.outputs, knots, self.distribution)

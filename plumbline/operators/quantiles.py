@@ -37,6 +37,9 @@ FEW_VALUES = 2**22
 # A position is interpolated between ranks less than 1 away. The rest allows for rounding.
 REACH = 1.1
 
+# In a table that has this column, each row stands for that many equal rows.
+REPEATS = "_repeats"
+
 Share = float | Fraction
 
 
@@ -62,8 +65,9 @@ def more_digits(digits: int, largest: int, shared_by: int = 1) -> int | None:
 
 def _divide(values: DataFrame, within: Sequence[str], digits: int | None) -> DataFrame:
     """Buckets with `_before`, the number of values in lower ones, and the `_total` of them all."""
+    size = f"sum({REPEATS})" if REPEATS in values.columns else "count(*)"
     buckets = values.groupBy(*map(column, within), _bucket(digits)).agg(
-        *map(F.expr, ["count(*) AS _size", "min(_value) AS _low", "max(_value) AS _high"])
+        *map(F.expr, [f"{size} AS _size", "min(_value) AS _low", "max(_value) AS _high"])
     )
     over = f"PARTITION BY {', '.join(map(quoted, within))} ORDER BY _low ROWS BETWEEN"
     return buckets.selectExpr(
@@ -138,7 +142,7 @@ def _join_buckets(values: DataFrame, buckets: DataFrame) -> DataFrame:
     # meets the wrong bucket of its own column lies outside that bucket's range.
     key = F.expr("shiftleft(xxhash64(_bucket), 20) | _column").alias("_key")
     keyed = buckets.select(key, "_n", "_start", "_low", "_high")
-    return values.select(key, "_column", "_value").join(F.broadcast(keyed), "_key")
+    return values.select(key, "*").drop("_bucket").join(F.broadcast(keyed), "_key")
 
 
 def search_ranks(df: DataFrame, wanted: Column, tolerance: float = 0.0) -> list[RankedValues]:
@@ -147,14 +151,15 @@ def search_ranks(df: DataFrame, wanted: Column, tolerance: float = 0.0) -> list[
     The columns are of one numeric type and share their passes. With a `tolerance`, a value may be
     off by that share of n in rank.
     """
-    entries = ", ".join(map(quoted, df.columns))
-    values = df.selectExpr(f"posexplode(array({entries})) AS (_column, _value)")
+    names = [name for name in df.columns if name != REPEATS]
+    entries = f"posexplode(array({', '.join(map(quoted, names))})) AS (_column, _value)"
+    values = df.selectExpr(entries, *{REPEATS}.intersection(df.columns))
     values = values.where("abs(double(_value)) < double('inf')")
     # Twice the columns get one digit less, which keeps the number of buckets about the same.
-    digits = max(1, FIRST_DIGITS + 1 - len(df.columns).bit_length())
+    digits = max(1, FIRST_DIGITS + 1 - len(names).bit_length())
     buckets = first_buckets(values, ["_column"], digits)
 
-    settled = [[] for _ in df.columns]
+    settled = [[] for _ in names]
     while True:
         unsettled = []
         for bucket in buckets.where(wanted).collect():
@@ -179,7 +184,8 @@ def search_columns(
 ) -> dict[str, RankedValues]:
     """`search_ranks` in the named columns, taken as doubles."""
     require_columns(df, columns)
-    values = df.selectExpr(*[f"double({quoted(name)}) AS v{i}" for i, name in enumerate(columns)])
+    doubles = [f"double({quoted(name)}) AS v{i}" for i, name in enumerate(columns)]
+    values = df.selectExpr(*doubles, *{REPEATS}.intersection(df.columns))
     return dict(zip(columns, search_ranks(values, wanted, tolerance)))
 
 

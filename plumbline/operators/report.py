@@ -10,8 +10,13 @@ from plumbline.operators.profiling import profile_features
 from plumbline.sources.scratch import checkpointed
 
 
-def exploration_report(df: DataFrame, columns: Sequence[str]) -> dict[str, Callable[[], DataFrame]]:
-    """A builder for each section, ready for `Store.write_all`. They share their first passes."""
+def exploration_report(
+    df: DataFrame, columns: Sequence[str], min_size: int = 4, max_size: int | None = None
+) -> dict[str, Callable[[], DataFrame]]:
+    """A builder for each section, ready for `Store.write_all`. They share their first passes.
+
+    The sizes are those of the subsets that get a correlation matrix. A wide table needs a maximum.
+    """
     features = profile_features(df, columns)
     levels = checkpointed(pairs.level_statistics(df, features))
     ranges = {f.name: (f.low, f.high) for f in features if f.low is not None}
@@ -21,6 +26,6 @@ def exploration_report(df: DataFrame, columns: Sequence[str]) -> dict[str, Calla
         "fitted_lines": lambda: pairs.regression_bands(levels),
         "joint_distributions": lambda: pairs.joint_distribution(df, features, levels),
         "margin_densities": lambda: pairs.margin_densities(df, features),
-        "subset_correlations": lambda: pairs.subset_correlations(df, columns),
+        "subset_correlations": lambda: pairs.subset_correlations(df, columns, min_size, max_size),
         "pair_grid": lambda: pairs.pair_grid(df, features),
     }

@@ -5,9 +5,11 @@ column without any value to learn from comes out null.
 """
 
 import math
+import operator
 from abc import abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,7 +20,7 @@ from plumbline.functions.scalar import Range
 from plumbline.functions.statistics import mean, variance
 from plumbline.operators.moments import Moments
 from plumbline.operators.profiling import column_ranges
-from plumbline.operators.quantiles import quantiles
+from plumbline.operators.quantiles import QUARTILES, RankedValues, near_shares, search_columns
 from plumbline.operators.schema import require_columns
 from plumbline.operators.splits import separate_sets
 from plumbline.operators.stages import FittedStage, Stage
@@ -164,13 +166,49 @@ class StandardScaler(Scaler):
 
 
 @dataclass
-class RobustScaler(Scaler):
+class RankScaler(Scaler):
+    """A scaler that learns from the values at some ranks, so that several can share one search."""
+
+    @abstractmethod
+    def wanted_ranks(self) -> Column:
+        """The ranks for `quantiles.search_columns` to find."""
+
+    @abstractmethod
+    def from_ranks(self, found: Mapping[str, RankedValues]) -> ScalerModel:
+        """The fitted model for the result of a search that included those ranks."""
+
+    def _learn(self, dataset: DataFrame, names: list[str]) -> ScalerModel:
+        return self.from_ranks(search_columns(dataset, names, self.wanted_ranks()))
+
+
+@dataclass
+class RobustScaler(RankScaler):
     """Centers on the median and divides by the interquartile range, which outliers barely move."""
 
-    def _learn(self, dataset: DataFrame, names: list[str]) -> LinearScalerModel:
-        quartiles = quantiles(dataset, names).items()
-        found = {name: (median, _distance(q1, q3)) for name, (q1, median, q3) in quartiles}
-        return LinearScalerModel.of(self, found)
+    def wanted_ranks(self) -> Column:
+        return near_shares(QUARTILES)
+
+    def from_ranks(self, found: Mapping[str, RankedValues]) -> LinearScalerModel:
+        quartiles = {name: map(ranked.quantile, QUARTILES) for name, ranked in found.items()}
+        spreads = {name: (median, _distance(q1, q3)) for name, (q1, median, q3) in quartiles.items()}
+        return LinearScalerModel.of(self, spreads)
+
+
+def fit_scalers(
+    df: DataFrame, name: str, scalers: Mapping[str, Scaler]
+) -> tuple[list[ScalerModel], Range]:
+    """Fit scalers, given by their output column, to one column in shared passes; add its range."""
+    scalers = [scaler.on({name: output}) for output, scaler in scalers.items()]
+    wanted = [scaler.wanted_ranks() for scaler in scalers if isinstance(scaler, RankScaler)]
+    found = search_columns(df, [name], reduce(operator.or_, wanted, near_shares([0, 1])))
+    ends = found[name].quantile(0), found[name].quantile(1)
+
+    def fit(scaler: Scaler) -> ScalerModel:
+        if isinstance(scaler, MinMaxScaler):
+            return scaler.from_ranges({name: ends})
+        return scaler.from_ranks(found) if isinstance(scaler, RankScaler) else scaler.fit(df)
+
+    return list(map(fit, scalers)), ends
 
 
 def _distance(low: float | None, high: float | None) -> float | None:

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.functions.columns import Names, as_names
 from plumbline.functions.statistics import PERFECT_FIT
+from plumbline.operators.evaluation import model_sums
 from plumbline.operators.missing import complete_rows
 from plumbline.operators.moments import pair_moments
-from plumbline.operators.regression import LeastSquares, Regressor
+from plumbline.operators.regression import LeastSquares, LinearModel, Regressor
 from plumbline.operators.scaling import Scaler
 from plumbline.operators.schema import feature_columns, select_columns
 from plumbline.operators.splits import SEED, separate_sets, train_test_split
@@ -21,13 +22,13 @@ from plumbline.sources.tables import small_table
 
 # Scores or weights that differ by at most this share are tied: the rest is rounding.
 _TIE = 1e-10
+_SAME_RMSE = 1e-9
 
 
-def _f_score(n: int, sxx: float | None, syy: float | None, sxy: float | None) -> float | None:
-    if n < 3 or not (0 < sxx < math.inf and 0 < syy < math.inf):
+def _f_score(n: int, r: float | None) -> float | None:
+    if n < 3 or r is None:
         return None
-    r2 = sxy / sxx * sxy / syy
-    return math.inf if 1 - r2 < PERFECT_FIT else r2 / (1 - r2) * (n - 2)
+    return math.inf if 1 - r * r < PERFECT_FIT else r * r / (1 - r * r) * (n - 2)
 
 
 def _weakest(strengths: dict[str, float]) -> str:
@@ -35,18 +36,22 @@ def _weakest(strengths: dict[str, float]) -> str:
     return max(name for name, s in strengths.items() if math.isclose(s, lowest, rel_tol=_TIE))
 
 
-def _score_table(spark: SparkSession, sums: Iterable[tuple], k: int) -> DataFrame:
-    """Score and rank features given as (feature, n, sxx, syy, sxy)."""
-    scored = {name: (n, _f_score(n, *rest)) for name, n, *rest in sums}
+def _ranked(correlations: Iterable[tuple]) -> list[tuple]:
+    """(feature, n, f_score, rank) for features given as (feature, n, r)."""
+    scored = {name: (n, _f_score(n, r)) for name, n, r in correlations}
     unranked = {name: -1.0 if score is None else score for name, (_, score) in scored.items()}
     ranks = {}
     while unranked:
         name = _weakest(unranked)
         ranks[name] = len(unranked)
         del unranked[name]
+    return [(name, n, score, ranks[name]) for name, (n, score) in scored.items()]
+
+
+def _score_table(spark: SparkSession, correlations: Iterable[tuple], k: int) -> DataFrame:
     return small_table(
         spark,
-        [(name, n, score, ranks[name], ranks[name] <= k) for name, (n, score) in scored.items()],
+        [(*scored, rank, rank <= k) for *scored, rank in _ranked(correlations)],
         "feature string, n bigint, f_score double, score_rank int, selected boolean",
     )
 
@@ -58,18 +63,51 @@ def score_features(df: DataFrame, features: Sequence[str], target: str, k: int)
     other features have. It is null where r is undefined and infinite for a perfect fit.
     """
     sums = pair_moments(df, [(name, target) for name in features])
-    found = {row.x: row for row in sums.select("x", "n", "sxx", "syy", "sxy").collect()}
+    found = {row.x: row for row in sums.select("x", "n", "r").collect()}
     return _score_table(df.sparkSession, [found[name] for name in features], k)
 
 
+def strongest_features(df: DataFrame, columns: Sequence[str], targets: Names, k: int) -> DataFrame:
+    """For each target only its k best of the other columns, best first, all from one pass.
+
+    The columns are target, score_rank, feature, n and f_score, as in `score_features`.
+    """
+    others = {target: [c for c in columns if c != target] for target in as_names(targets)}
+    pairs = sorted({tuple(sorted((target, c))) for target in others for c in others[target]})
+    found = {frozenset((row.x, row.y)): (row.n, row.r) for row in pair_moments(df, pairs).collect()}
+    rows = [
+        (target, rank, name, n, score)
+        for target, features in others.items()
+        for name, n, score, rank in _ranked((f, *found[frozenset((target, f))]) for f in features)
+        if rank <= k
+    ]
+    schema = "target string, score_rank int, feature string, n bigint, f_score double"
+    return small_table(df.sparkSession, sorted(rows), schema)
+
+
 def select_k_best(training: TrainingSet, k: int) -> DataFrame:
     """`score_features` for a training set, from the moments that it has anyway."""
-    n, covariance = training.moments.n, training.moments.covariance.tolist()
-    sums = [
-        (name, n, covariance[i][i], covariance[-1][-1], covariance[i][-1])
-        for i, name in enumerate(training.features)
+    moments = training.moments
+    spreads = (moments.deviations * moments.deviations[-1]).tolist()
+    correlations = [
+        (name, moments.n, shared / spread if spread else None)
+        for name, shared, spread in zip(training.features, moments.covariance[-1].tolist(), spreads)
     ]
-    return _score_table(training.rows.sparkSession, sums, k)
+    return _score_table(training.rows.sparkSession, correlations, k)
+
+
+def _elimination_path(
+    training: TrainingSet, keep: int, estimator: Regressor | None
+) -> list[LinearModel]:
+    """The fit on all features, and then without the weakest one after another, down to `keep`."""
+    if keep < 1:
+        raise ValueError(f"at least one feature must be kept, got {keep}")
+    estimator = estimator or LeastSquares()
+    fits = [estimator.solve(training)]
+    while len(weights := fits[-1].coefficients) > keep:
+        dropped = _weakest({name: abs(weight or 0.0) for name, weight in weights.items()})
+        fits.append(estimator.solve(training.keeping([f for f in weights if f != dropped])))
+    return fits
 
 
 def eliminate_features(
@@ -81,21 +119,28 @@ def eliminate_features(
     fit, and whether it is `selected`. Weights are compared as they are, so scale the set first.
     Least squares and lasso refit from the moments, without reading the rows again.
     """
-    if keep < 1:
-        raise ValueError(f"at least one feature must be kept, got {keep}")
-    estimator = estimator or LeastSquares()
-    remaining, rankings = list(training.features), {}
-    weights = estimator.solve(training).coefficients
-    while len(remaining) > keep:
-        dropped = _weakest({name: abs(weight or 0.0) for name, weight in weights.items()})
-        rankings[dropped] = len(remaining) - keep + 1
-        remaining.remove(dropped)
-        weights = estimator.solve(training.keeping(remaining)).coefficients
-    return small_table(
-        training.rows.sparkSession,
-        [(f, rankings.get(f, 1), weights.get(f), f in remaining) for f in training.features],
-        "feature string, ranking int, coefficient double, selected boolean",
-    )
+    path = [fit.coefficients for fit in _elimination_path(training, keep, estimator)]
+    rows = [
+        (name, 1 + sum(name not in fit for fit in path), path[-1].get(name), name in path[-1])
+        for name in training.features
+    ]
+    schema = "feature string, ranking int, coefficient double, selected boolean"
+    return small_table(training.rows.sparkSession, rows, schema)
+
+
+def eliminate_on_validation(
+    training: TrainingSet, validation: TrainingSet, estimator: Regressor | None = None
+) -> LinearModel:
+    """Of all fits along a recursive elimination, the smallest with the lowest validation error.
+
+    With least squares or lasso, all of them are fitted and judged in one pass over each set.
+    """
+    fits = _elimination_path(training, 1, estimator)[::-1]
+    errors = [model_sums(validation, fit).sse for fit in fits]
+    if None in errors:
+        return fits[-1]
+    good_enough = min(errors) * (1 + _SAME_RMSE) ** 2
+    return next(fit for fit, error in zip(fits, errors) if error <= good_enough)
 
 
 def scaled_train_set(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.columns import column, literal
 from plumbline.operators.regression import (
+    IDENTITY,
     LOG,
     LeastSquares,
     LinearModel,
@@ -33,7 +34,8 @@ class ConvergenceWarning(UserWarning):
 class Tweedie(Regressor):
     """Minimizes half the mean Tweedie deviance plus alpha/2 * sum(w^2).
 
-    `power` is 0, with the identity link, or at least 1, with the log link.
+    `power` is at most 0, with the identity link, or at least 1, with the log link. Below 0 the
+    predicted mean must be positive on every row.
     """
 
     power: float = 0.0
@@ -42,18 +44,23 @@ class Tweedie(Regressor):
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        if self.power != 0 and self.power < 1:
-            raise ValueError(f"the variance power is 0 or at least 1, got {self.power}")
+        if 0 < self.power < 1:
+            raise ValueError(f"the variance power is at most 0 or at least 1, got {self.power}")
 
     def solve(self, training: TrainingSet) -> LinearModel:
         return fit_tweedie_models(training, [self])[0]
 
 
-def fit_tweedie_models(training: TrainingSet, estimators: Sequence[Tweedie]) -> list[LinearModel]:
-    """Fit several powers and penalties in the same passes."""
+def fit_tweedie_models(
+    training: TrainingSet, estimators: Sequence[Tweedie], pool: bool = False
+) -> list[LinearModel]:
+    """Fit several powers and penalties in the same passes, over a narrow copy of the rows.
+
+    `pool` merges rows with equal features in that copy. It costs a shuffle, and pays if many are.
+    """
     fits = {i: _NewtonFit(e, training) for i, e in enumerate(estimators) if e.power != 0}
     if any(fit.is_running for fit in fits.values()):
-        pooled = staged(_pool_equal_features(training))
+        pooled = staged(_centered_rows(training, pool))
         while running := [fit for fit in fits.values() if fit.is_running]:
             for fit, sums in zip(running, _deviance_sums(pooled, running), strict=True):
                 fit.step(sums)
@@ -63,43 +70,65 @@ def fit_tweedie_models(training: TrainingSet, estimators: Sequence[Tweedie]) ->
     ]
 
 
-def _pool_equal_features(training: TrainingSet) -> DataFrame:
-    """One row per distinct feature vector, centered: the deviance needs only the target's total."""
+def _centered_rows(training: TrainingSet, pool: bool) -> DataFrame:
+    """Centered features, with the number of rows that have them and their target's total."""
     target = column(training.target).cast("double")
     centered = [
         (column(name).cast("double") - center).alias(f"x{i}")
         for i, (name, center) in enumerate(zip(training.features, training.moments.means.tolist()))
     ]
+    if not pool:
+        return training.rows.select(
+            *centered, F.lit(1).alias("n"), target.alias("total"), target.alias("lowest")
+        )
     return training.rows.groupBy(*centered).agg(
         F.count("*").alias("n"), F.sum(target).alias("total"), F.min(target).alias("lowest")
     )
 
 
 def _deviance_sums(pooled: DataFrame, fits: Sequence["_NewtonFit"]) -> list[Row]:
-    """Half the deviance, less a constant, and its derivatives at each fit's current point."""
+    """Half the deviance, less a constant, and its derivatives at each fit's current point.
+
+    Below power 0, a row whose mean is not positive counts as if the mean were 0. The loss stays
+    smooth that way, so a search may stray over that edge and come back.
+    """
     terms = ["1", *[f"x{i}" for i in range(len(fits[0].coefficients) - 1)]]
     settings = literal([[f.estimator.power, *f.coefficients] for f in fits], "array<array<double>>")
     eta = " + ".join(f"setting[{i}] * {term}" for i, term in enumerate(terms, start=1))
     rows = (
         pooled.select("*", F.posexplode(settings).alias("fit", "setting"))
         .selectExpr("*", "setting[0] AS p", f"{eta} AS eta")
-        .selectExpr("*", "n * exp((2 - p) * eta) AS a", "total * exp((1 - p) * eta) AS b")
-        # Beyond power 2 the observed curvature can be negative, so the expected one stands in.
-        .selectExpr("*", "IF(p > 2, a, (2 - p) * a + (p - 1) * b) AS curvature")
+        .selectExpr(
+            "*",
+            "IF(p > 0, eta, coalesce(ln(eta), double('-inf'))) AS log_mean",
+            "IF(p > 0, 1, IF(eta > 0, 1 / eta, 0)) AS log_slope",
+        )
+        .selectExpr("*", "n * exp((2 - p) * log_mean) AS a", "total * exp((1 - p) * log_mean) AS b")
+        .selectExpr(
+            "*",
+            "((IF(p > 0, 2, 1) - p) * (a - b) + b) * log_slope * log_slope AS observed",
+            "a * log_slope * log_slope AS expected",
+        )
     )
-    gradient = [f"sum((a - b) * {u})" for u in terms]
-    hessian = [f"sum(curvature * {u} * {v})" for u, v in combinations_with_replacement(terms, 2)]
+
+    def matrix(curvature: str) -> str:
+        products = combinations_with_replacement(terms, 2)
+        entries = ", ".join(f"sum({curvature} * {u} * {v})" for u, v in products)
+        return f"array({entries}) AS {curvature}"
+
+    gradient = ", ".join(f"sum((a - b) * log_slope * {u})" for u in terms)
     sums = [
         "sum(IF(p = 2, n * eta, a / (2 - p)) - IF(p = 1, total * eta, b / (1 - p))) AS loss",
-        f"array({', '.join(gradient)}) AS gradient",
-        f"array({', '.join(hessian)}) AS hessian",
+        f"array({gradient}) AS gradient",
+        *map(matrix, sorted({curvature for fit in fits for curvature in fit.curvatures})),
         "min(lowest) AS lowest",
+        "min(eta) AS lowest_eta",
     ]
     return sorted(rows.groupBy("fit").agg(*map(F.expr, sums)).collect())
 
 
 class _NewtonFit:
-    """One log-link fit in progress. It moves in whitened coordinates, which are free of units."""
+    """One fit in progress. It moves in whitened coordinates, which are free of units."""
 
     def __init__(self, estimator: Tweedie, training: TrainingSet):
         self.estimator, self.training = estimator, training
@@ -112,7 +141,14 @@ class _NewtonFit:
         self.is_running = moments.means[-1] != 0 or moments.deviations[-1] > 0
         self.has_converged = False
         self.point = np.zeros(self.axes.shape[1])
-        self.point[0] = np.log(moments.means[-1]) if moments.means[-1] > 0 else 0.0
+        if estimator.power < 0:
+            self.link, self.curvatures = IDENTITY, ["observed", "expected"]
+            self.point[0] = self.scale = max(moments.means[-1], moments.deviations[-1] / 10)
+        else:
+            # Beyond power 2 the observed curvature can be negative, so the expected one stands in.
+            self.link, self.curvatures = LOG, ["observed" if estimator.power <= 2 else "expected"]
+            self.point[0] = np.log(moments.means[-1]) if moments.means[-1] > 0 else 0.0
+            self.scale = 1.0
         self.best_point, self.best_loss, self.steps = self.point, np.inf, 0
 
     @property
@@ -123,7 +159,7 @@ class _NewtonFit:
     def step(self, sums: Row) -> None:
         """Take a Newton step, or go half-way back if the last one made things worse."""
         power, n = self.estimator.power, self.training.moments.n
-        if sums.lowest < 0 or (power >= 2 and sums.lowest == 0):
+        if (power > 0 and sums.lowest < 0) or (power >= 2 and sums.lowest == 0):
             raise ValueError(f"variance power {power} does not allow a target of {sums.lowest}")
         self.steps += 1
         self.is_running = self.steps < self.estimator.max_steps
@@ -134,19 +170,26 @@ class _NewtonFit:
             return
         self.best_point, self.best_loss = self.point, loss
 
-        upper = np.zeros((len(self.axes), len(self.axes)))
-        upper[np.triu_indices(len(upper))] = sums.hessian
-        hessian = self.axes.T @ (upper + np.triu(upper, 1).T) @ self.axes / n + self.penalty
-        gradient = self.axes.T @ sums.gradient / n + self.penalty @ self.point
         # Curvature that has vanished in some direction means the loss falls forever along it.
-        if np.linalg.eigvalsh(hessian)[0] < 1e-12 * hessian[0, 0]:
+        hessians = [self._hessian(sums[curvature]) for curvature in self.curvatures]
+        usable = [h for h in hessians if np.linalg.eigvalsh(h)[0] > 1e-12 * abs(h[0, 0])]
+        if not usable:
             self.is_running = False
             return
-        change = np.linalg.solve(hessian, gradient)
+        gradient = self.axes.T @ sums.gradient / n + self.penalty @ self.point
+        change = np.linalg.solve(usable[0], gradient)
         self.point = self.point - change
         # True Newton steps leave an error of about the square of the last change.
-        if np.abs(change).max() < (1e-6 if power <= 2 else 1e-9):
-            self.is_running, self.has_converged = False, True
+        if np.abs(change).max() < self.scale * (1e-6 if power <= 2 else 1e-9):
+            # A mean that is still closing in on 0 is within a few such changes of it.
+            is_inside = self.link == LOG or sums.lowest_eta > 100 * np.abs(change).max()
+            self.is_running, self.has_converged = False, is_inside
+
+    def _hessian(self, entries: Sequence[float]) -> np.ndarray:
+        upper = np.zeros((len(self.axes), len(self.axes)))
+        upper[np.triu_indices(len(upper))] = entries
+        whole = (upper + np.triu(upper, 1).T) / self.training.moments.n
+        return self.axes.T @ whole @ self.axes + self.penalty
 
     def model(self) -> LinearModel:
         """The fitted model, or after a warning the unfitted one."""
@@ -158,7 +201,7 @@ class _NewtonFit:
                 ConvergenceWarning,
                 stacklevel=2,
             )
-            return LinearModel.unfitted(features, LOG)
+            return LinearModel.unfitted(features, self.link)
         level, *weights = self.coefficients.tolist()
         intercept = level - float(moments.means[:-1] @ weights)
-        return LinearModel(dict(zip(features, weights)), intercept, LOG)
+        return LinearModel(dict(zip(features, weights)), intercept, self.link)

@@ -1,8 +1,9 @@
-"""Moments of many pairs of columns, as matrix products.
+"""Moments of pairs of columns, as matrix products.
 
 Forty columns have 820 pairs, which would take thousands of Spark aggregates. Instead each task
 multiplies its Arrow batches as matrices and sends on one row per pair, and Spark pools those rows.
-Both steps merge centered sums as in Chan, Golub and LeVeque (1979).
+Both steps merge centered sums as in Chan, Golub and LeVeque (1979). Values are measured in a *unit*,
+a power of two near the largest of them, so that their squares neither overflow nor vanish.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -14,83 +15,106 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import quoted
+from plumbline.functions.statistics import correlation
 
 # What a task sends per pair. A mean travels with what rounding took from it, its `rest`.
-_SUMS = ("mean_x", "mean_y", "rest_x", "rest_y", "sxx", "syy", "sxy")
+_SUMS = ("unit_x", "unit_y", "mean_x", "mean_y", "rest_x", "rest_y", "sxx", "syy", "sxy")
+_PRODUCTS = ("xx", "yy", "xy")
 
 
 def wide_pair_moments(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """n, mean_x, mean_y, sxx, syy and sxy for each `pair`, by position, that has complete rows."""
+    """n, mean_x, mean_y, sxx, syy, sxy and r for each `pair`, by position, with complete rows."""
     places = {name: i for i, name in enumerate(dict.fromkeys(c for pair in pairs for c in pair))}
     numbers = df.selectExpr(*[f"double({quoted(name)}) AS c{i}" for name, i in places.items()])
     parts = numbers.mapInArrow(
         _summarizer([(places[x], places[y]) for x, y in pairs]),
         ", ".join(["pair int", "n bigint", *[f"{name} double" for name in _SUMS]]),
     )
-    # The means of the largest part serve as the origin from which all parts are measured.
+    # All parts are measured in the largest unit, from the mean of a part that has that unit.
     of_pair = Window.partitionBy("pair")
-    origins = {f"origin_{v}": F.max_by(f"mean_{v}", "n").over(of_pair) for v in "xy"}
-    offsets = {f"d{v}": F.expr(f"mean_{v} - origin_{v} + rest_{v}") for v in "xy"}
-    pooled = [
+    common = {f"origin_{v}": F.max_by(f"mean_{v}", f"unit_{v}").over(of_pair) for v in "xy"}
+    common |= {f"f{v}": F.col(f"unit_{v}") / F.max(f"unit_{v}").over(of_pair) for v in "xy"}
+    offsets = {f"d{v}": F.expr(f"mean_{v} * f{v} - origin_{v} + rest_{v} * f{v}") for v in "xy"}
+    sums = [
         "sum(n) AS n",
+        *[f"max(unit_{v}) AS unit_{v}" for v in "xy"],
         *[f"max(origin_{v}) + sum(n * d{v}) / sum(n) AS mean_{v}" for v in "xy"],
         *[
-            f"sum(s{u}{v} + n * d{u} * d{v}) - sum(n * d{u}) * sum(n * d{v}) / sum(n) AS s{u}{v}"
-            for u, v in ("xx", "yy", "xy")
+            f"sum(s{u}{v} * f{u} * f{v} + n * d{u} * d{v}) - sum(n * d{u}) * sum(n * d{v}) / sum(n)"
+            f" AS s{u}{v}"
+            for u, v in _PRODUCTS
         ],
     ]
-    return parts.withColumns(origins).withColumns(offsets).groupBy("pair").agg(*map(F.expr, pooled))
+    pooled = parts.withColumns(common).withColumns(offsets).groupBy("pair").agg(*map(F.expr, sums))
+    return pooled.withColumn("r", correlation(*[F.col(f"s{uv}") for uv in _PRODUCTS])).selectExpr(
+        "pair",
+        "n",
+        *[f"mean_{v} * unit_{v} AS mean_{v}" for v in "xy"],
+        *[f"s{u}{v} * unit_{u} * unit_{v} AS s{u}{v}" for u, v in _PRODUCTS],
+        "r",
+    )
 
 
 def _summarizer(pairs: Sequence[tuple[int, int]]) -> Callable:
     """The task function. It is a closure so that executors need not have this package installed.
 
-    A summary is (n, origin, offset, squares, sxy), each an array over the pairs. The middle three
-    have a row for x and one for y, and a mean is origin + offset.
+    A summary is (n, unit, origin, offset, squares, sxy), each an array over the pairs. The middle
+    four have a row for x and one for y, and a mean is (origin + offset) * unit.
     """
     wanted = np.array(pairs, dtype=int).reshape(-1, 2).T
+    least_unit = np.finfo(float).smallest_normal
 
-    def multiply(columns: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, ...]:
+    def multiply(columns: np.ndarray, own: np.ndarray) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
+        """The summary, and the pairs for which it cannot be trusted."""
         present = np.isfinite(columns)
-        first = columns[np.arange(len(columns)), present.argmax(axis=1)]
-        origin = np.where(present.any(axis=1), first, 0.0)
-        shifted, mask = np.where(present, columns - origin[:, None], 0.0), present.astype(float)
+        values, mask = np.where(present, columns, 0.0), present.astype(float)
+        unit = np.ldexp(0.5, np.frexp(np.abs(values).max(axis=1, initial=least_unit))[1])
+        values /= unit[:, None]
+        origin = values[np.arange(len(values)), present.argmax(axis=1)]
+        shifted = (values - origin[:, None]) * mask
         other, pair = own[::-1], tuple(own)
         n = (mask @ mask.T)[pair]
         offset = (shifted @ mask.T)[own, other] / np.maximum(n, 1)
         squares = (shifted**2 @ mask.T)[own, other] - n * offset**2
         sxy = (shifted @ shifted.T)[pair] - n * offset.prod(axis=0)
-        return n, origin[own], offset, squares, sxy
+        # A column's origin or unit may be far from a pair's own rows, which costs digits.
+        doubtful = (squares < 1e-4 * n * offset**2 + 1e-200) & shifted.any(axis=1)[own] & (n > 0)
+        summary = n, np.where(n > 0, unit[own], least_unit), origin[own], offset, squares, sxy
+        return summary, np.flatnonzero(doubtful.any(axis=0))
 
     def summarize(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         columns = np.array([np.asarray(values) for values in batch.columns])
-        summary = n, _, offset, squares, _ = multiply(columns, wanted)
-        # A column's origin may lie far from a pair's own rows, which costs digits and hides a
-        # constant. Such a pair is done again by itself.
-        for i in np.flatnonzero((squares < 1e-4 * n * offset**2).any(axis=0)):
+        summary, doubtful = multiply(columns, wanted)
+        for i in doubtful:
             both = columns[wanted[:, i]]
-            alone = multiply(both[:, np.isfinite(both).all(axis=0)], np.array([0, 1]))
+            alone, _ = multiply(both[:, np.isfinite(both).all(axis=0)], np.array([0, 1]))
             for part, value in zip(summary, alone):
                 part[..., i] = value
         return summary
 
+    def in_unit(summary: tuple, unit: np.ndarray) -> tuple[np.ndarray, ...]:
+        n, own_unit, origin, offset, squares, sxy = summary
+        factor = own_unit / unit
+        return n, origin * factor, offset * factor, squares * factor**2, sxy * factor.prod(axis=0)
+
     def merge(first: tuple, second: tuple) -> tuple[np.ndarray, ...]:
-        n1, origin1, offset1, squares1, sxy1 = first
-        n2, origin2, offset2, squares2, sxy2 = second
+        unit = np.maximum(first[1], second[1])
+        n1, origin1, offset1, squares1, sxy1 = in_unit(first, unit)
+        n2, origin2, offset2, squares2, sxy2 = in_unit(second, unit)
         origin = np.where(n1 > 0, origin1, origin2)
         gap, share = (origin2 - origin) + (offset2 - offset1), n2 / np.maximum(n1 + n2, 1)
         squares = squares1 + squares2 + n1 * share * gap**2
         sxy = sxy1 + sxy2 + n1 * share * gap.prod(axis=0)
-        return n1 + n2, origin, offset1 + share * gap, squares, sxy
+        return n1 + n2, unit, origin, offset1 + share * gap, squares, sxy
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         zeros = np.zeros(wanted.shape)
-        nothing = zeros[0], zeros, zeros, zeros, zeros[0]
+        nothing = zeros[0], zeros + least_unit, zeros, zeros, zeros, zeros[0]
         summaries = (summarize(batch) for batch in batches if batch.num_rows and batch.num_columns)
-        n, origin, offset, squares, sxy = reduce(merge, summaries, nothing)
+        n, unit, origin, offset, squares, sxy = reduce(merge, summaries, nothing)
         means = origin + offset
         counts = [np.arange(len(n), dtype="int32"), n.astype("int64")]
-        sums = [*means, *(origin - means + offset), *squares, sxy]
+        sums = [*unit, *means, *(origin - means + offset), *squares, sxy]
         yield pa.record_batch([*counts, *sums], names=["pair", "n", *_SUMS]).filter(n > 0)
 
     return task

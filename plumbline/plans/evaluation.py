@@ -1,6 +1,6 @@
 """Evaluating the tip and mileage lines, and the valuations of outside models."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,9 @@ from plumbline.functions import metrics
 from plumbline.operators import diagnostics
 from plumbline.operators.evaluation import (
     baseline_comparison,
+    baseline_errors,
     error_sums,
+    estimator_sums,
     metric_tables,
     regression_errors,
     stacked_metrics,
@@ -17,14 +19,19 @@ from plumbline.operators.evaluation import (
 )
 from plumbline.operators.grouping import top_per_group
 from plumbline.operators.missing import complete_rows
-from plumbline.operators.regression import fit_lines
-from plumbline.operators.relational import stack_tables
-from plumbline.plans.inputs import PARCEL, POSTAL_AREA, ROLL
+from plumbline.operators.regression import Regressor, fit_lines
+from plumbline.operators.relational import stack_named, stack_tables
+from plumbline.plans.inputs import PARCEL, POSTAL_AREA, ROLL, VALUE
+from plumbline.plans.modeling import default_estimators
+from plumbline.session import run_for_each
 from plumbline.sources.store import Store
 from plumbline.sources.tables import read_table, small_table
 
 MODEL = "model_name"
 
+# Each usual target, and the table that holds it.
+TARGETS = {VALUE: ROLL, "tip": "tips", "hwy": "vehicles", "fertility": "districts"}
+
 
 def _scored_valuations(spark: SparkSession, data_dir: str, also: Sequence[str] = ()) -> DataFrame:
     """Each valuation with an estimate and an actual value, once however often it was delivered.
@@ -50,6 +57,39 @@ def tip_metrics_report(
     return stack_tables(errors, significance)
 
 
+def estimator_metrics_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    estimator: str | None = None,
+    estimators: Mapping[str, Regressor] | None = None,
+) -> DataFrame:
+    """Fit tip on the bill with a chosen estimator, and give its twelve metrics against the mean.
+
+    `estimator` picks one of the `estimators`, which by default are ols, lasso and tweedie; without
+    it all are fitted, in one pass. Stores the report's halves as `errors` and `significance`.
+    """
+    estimators = estimators or default_estimators()
+    if estimator and estimator not in estimators:
+        raise ValueError(f"unknown estimator {estimator!r}; choose one of {list(estimators)}")
+    chosen = {estimator: estimators[estimator]} if estimator else estimators
+    sums = estimator_sums(read_table(spark, data_dir, "tips"), "total_bill", "tip", chosen)
+    errors, significance = metric_tables(sums, by="estimator")
+    Store(spark, output_dir).write_all(
+        {"errors": lambda: errors, "significance": lambda: significance}
+    )
+    return stacked_metrics(sums, by="estimator")
+
+
+def mean_baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each target's mean, and the errors of predicting it that any model has to beat."""
+
+    def errors(target: str) -> DataFrame:
+        return baseline_errors(read_table(spark, data_dir, TARGETS[target]), target)
+
+    return stack_named("target", run_for_each(spark, TARGETS, errors))
+
+
 def tip_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide, metric by metric, whether the tip line beats predicting the mean tip."""
     return baseline_comparison(fit_lines(read_table(spark, data_dir, "tips"), "total_bill", "tip"))

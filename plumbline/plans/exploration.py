@@ -47,10 +47,12 @@ def pair_regression_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.regression_bands(pairs.level_statistics(roll, features))
 
 
-def subset_correlations(spark: SparkSession, data_dir: str, min_size: int = 4) -> DataFrame:
+def subset_correlations(
+    spark: SparkSession, data_dir: str, min_size: int = 4, max_size: int | None = None
+) -> DataFrame:
     """Give a correlation matrix for every subset of at least `min_size` features of the roll."""
     roll = read_table(spark, data_dir, ROLL)
-    return pairs.subset_correlations(roll, roll_features(roll), min_size)
+    return pairs.subset_correlations(roll, roll_features(roll), min_size, max_size)
 
 
 def joint_distribution(

@@ -49,15 +49,22 @@ ALL_MEASURES = tuple(MEASURES.values())
 QUANTITIES = ("bedrooms", "bathrooms", "area", "tax_value", "taxamount")
 CODES = ("year_built", "fips")
 
+# Rooms and whole square feet have a bounded number of combinations, however many homes there are.
+POOLED_MEASURES = 3
+
 # The tax billed is a share of the assessed value, so it would give the target away.
 LEAK = "taxamount"
 
 MODEL_FEATURES = ("bedrooms", "bathrooms", "area")
 
 
+def _fence(homes: DataFrame, measures: Sequence[str]) -> DataFrame:
+    return remove_outliers(homes, measures, pooled=POOLED_MEASURES)
+
+
 def clean(homes: DataFrame, fenced: Sequence[str]) -> DataFrame:
     """Remove the outliers of the `fenced` measures, drop the leaking one and mark the codes."""
-    return mark_categorical(drop_columns(remove_outliers(homes, fenced), LEAK), CODES)
+    return mark_categorical(drop_columns(_fence(homes, fenced), LEAK), CODES)
 
 
 def prepare(homes: DataFrame, as_of_year: int = CURRENT_YEAR) -> DataFrame:
@@ -105,7 +112,7 @@ def home_outlier_effect(
     before, after = run_together(
         spark,
         lambda: box_statistics(homes, QUANTITIES),
-        lambda: box_statistics(remove_outliers(homes, QUANTITIES), QUANTITIES),
+        lambda: box_statistics(_fence(homes, QUANTITIES), QUANTITIES),
     )
     return stack_named("stage", {"before": before, "after": after})
 
@@ -163,7 +170,7 @@ def wrangle_homes_train_imputed(
     fenced measures.
     """
     store = Store(spark, output_dir)
-    fenced = remove_outliers(_acquire(store, data_dir, cache_dir), QUANTITIES)
+    fenced = _fence(_acquire(store, data_dir, cache_dir), QUANTITIES)
 
     def deliver_sets() -> DataFrame:
         homes = mark_categorical(drop_columns(fenced, LEAK), CODES)
@@ -220,6 +227,8 @@ def explore_homes_report(
     output_dir: str | None = None,
     cache_dir: str | None = None,
     seed: int = SEED,
+    min_subset: int = 4,
+    max_subset: int | None = None,
 ) -> DataFrame:
     """Wrangle the homes and explore all of train.
 
@@ -228,8 +237,8 @@ def explore_homes_report(
     store = Store(spark, output_dir)
     homes = wrangle(_acquire(store, data_dir, cache_dir), seed)
     train = store.write("train", separate_sets(homes).train)
-    sections = store.write_all(exploration_report(train, feature_columns(train, PARCEL)))
-    return stack_named("section", sections)
+    report = exploration_report(train, feature_columns(train, PARCEL), min_subset, max_subset)
+    return stack_named("section", store.write_all(report))
 
 
 def kbest_home_features(

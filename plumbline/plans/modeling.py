@@ -24,6 +24,7 @@ from plumbline.operators.regression import (
     LeastSquares,
     LinearModel,
     MeanBaseline,
+    Regressor,
     coefficient_summary,
     fit_lines,
     with_line,
@@ -51,9 +52,15 @@ VALUE_FEATURES = ("bedroomcnt", "bathroomcnt", AREA)
 
 LASSO_ALPHAS = (1.0, 100.0, 1000.0, 10000.0)
 TWEEDIE_POWERS = (0.0, 1.0, 1.5)
+NEGATIVE_POWERS = (-0.5, -1.0)
 TWEEDIE_ALPHAS = (0.0, 1.0)
 
 
+def default_estimators() -> dict[str, Regressor]:
+    """The three pluggable estimators at their default settings."""
+    return {"ols": LeastSquares(), "lasso": Lasso(), "tweedie": Tweedie()}
+
+
 def _usable_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     bills = complete_rows(read_table(spark, data_dir, "tips"), [*TIP_FEATURES, "tip"])
     return bills.where("tip >= 0")
@@ -67,8 +74,8 @@ def tip_prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimator_prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict mileage from engine size with each of the three estimators at its defaults."""
-    estimators = {"ols": LeastSquares(), "lasso": Lasso(), "tweedie": Tweedie()}
-    table = prediction_table(read_table(spark, data_dir, "vehicles"), "displ", "hwy", estimators)
+    vehicles = read_table(spark, data_dir, "vehicles")
+    table = prediction_table(vehicles, "displ", "hwy", default_estimators())
     return table.select(
         "vehicle_id", "estimator", PREDICTION, BASELINE, "residual", "residual_baseline"
     )
@@ -99,7 +106,7 @@ def tweedie_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     estimators = [Tweedie(power=p, alpha=alpha) for p in TWEEDIE_POWERS for alpha in TWEEDIE_ALPHAS]
     rows = [
         (estimator.power, estimator.alpha, *term)
-        for estimator, model in zip(estimators, fit_tweedie_models(training, estimators))
+        for estimator, model in zip(estimators, fit_tweedie_models(training, estimators, pool=True))
         for term in model.terms
     ]
     return small_table(
@@ -107,6 +114,27 @@ def tweedie_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tweedie_negative_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit Tweedie models of the tip with variance powers below 0, and report their deviance.
+
+    Their mean is linear and must be positive on every bill. Where the best fit is not, or is not
+    found, a `ConvergenceWarning` is issued and coefficients and deviance are null.
+    """
+    training, _ = TrainingSet.of(read_table(spark, data_dir, "tips"), TIP_FEATURES, "tip").scaled()
+    estimators = [Tweedie(power=p, alpha=a) for p in NEGATIVE_POWERS for a in TWEEDIE_ALPHAS]
+    fits = list(zip(estimators, fit_tweedie_models(training, estimators, pool=True)))
+    deviances = training.rows.agg(
+        *[metrics.mean_tweedie_deviance(F.col("tip"), fit.prediction(), e.power) for e, fit in fits]
+    )
+    rows = [
+        (estimator.power, estimator.alpha, *term, deviance)
+        for (estimator, model), deviance in zip(fits, deviances.first())
+        for term in model.terms
+    ]
+    settings = "variance_power double, alpha double"
+    return small_table(spark, rows, f"{settings}, term string, coefficient double, mean_deviance double")
+
+
 def polynomial_regression(spark: SparkSession, data_dir: str, max_degree: int = 3) -> DataFrame:
     """Test whether curved surfaces predict mileage better than a plane, on unseen model years."""
     base = ["displ", "cyl"]

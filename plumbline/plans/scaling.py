@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from plumbline.functions.columns import double, finite
 from plumbline.functions.scalar import ratio
-from plumbline.operators.distributions import min_max_histograms, scaling_effect
+from plumbline.operators.distributions import min_max_histograms, scaling_effect, scaling_effects
 from plumbline.operators.missing import null_non_finite
 from plumbline.operators.power_scaling import BOX_COX, YEO_JOHNSON, PowerScaler, PowerScalerModel
 from plumbline.operators.quantile_scaling import NORMAL, QuantileScaler
@@ -174,10 +174,7 @@ def tip_scaler_comparison(spark: SparkSession, data_dir: str, seed: int = SEED)
         "robust": RobustScaler(),
         "quantile_normal": QuantileScaler(distribution=NORMAL),
     }
-    effects = run_for_each(
-        spark, scalers, lambda name: scaling_effect(train, "total_bill", scalers[name])
-    )
-    return stack_named("scaler", effects)
+    return scaling_effects(train, "total_bill", scalers)
 
 
 def scaling_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,31 @@
 """Finding the features that matter most for fertility, tips, cylinders and appraised values."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.operators.missing import null_non_finite
-from plumbline.operators.regression import Lasso, Regressor
+from plumbline.functions.columns import double
+from plumbline.operators.evaluation import BASELINE, regression_errors
+from plumbline.operators.missing import (
+    ModeImputer,
+    ModeImputerModel,
+    complete_rows,
+    null_non_finite,
+)
+from plumbline.operators.regression import PREDICTION, Lasso, Regressor
 from plumbline.operators.relational import stack_named
 from plumbline.operators.scaling import MinMaxScaler, RobustScaler, Scaler, StandardScaler
 from plumbline.operators.selection import (
     eliminate_features,
+    eliminate_on_validation,
     keep_selected,
     scaled_train_set,
     score_features,
     select_k_best,
     selected_features,
+    strongest_features,
 )
-from plumbline.operators.splits import SEED
+from plumbline.operators.splits import SEED, SPLIT, separate_sets, three_way_split
 from plumbline.operators.training import TrainingSet
 from plumbline.plans.features import tip_indicators, tip_ratios
 from plumbline.plans.inputs import (
@@ -120,6 +130,15 @@ def f_scores(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return score_features(appraisals, appraisal_features(appraisals), APPRAISED_VALUE, k)
 
 
+def kbest_sorted_scores(
+    spark: SparkSession, data_dir: str, target: str | None = None, k: int = 3
+) -> DataFrame:
+    """List the k strongest predictors of a column of the appraisals, or of each in turn."""
+    appraisals = read_table(spark, data_dir, "appraisals")
+    columns = [APPRAISED_VALUE, *appraisal_features(appraisals)]
+    return strongest_features(appraisals, columns, target or columns, k)
+
+
 def project_best_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 3
 ) -> DataFrame:
@@ -155,3 +174,37 @@ def rfe_with_lasso(
     training, _ = appraisal_training_set(read_table(spark, data_dir, "appraisals")).scaled()
     ranking = eliminate_features(training, keep, Lasso(alpha=alpha))
     return ranking.drop("selected").where(F.lit(training.moments.n > 0))
+
+
+def appraisal_value_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+) -> DataFrame:
+    """Predict appraised values from as few measurements as the validation set allows.
+
+    Gaps are filled, measurements scaled and eliminated from train alone. Stores imputer, scaler and
+    chosen fit as the PipelineModel `model`, the `predictions`, and each set's `errors`.
+    """
+    store, appraisals = Store(spark, output_dir), read_table(spark, data_dir, "appraisals")
+    features = appraisal_features(appraisals)
+    appraisals = three_way_split(complete_rows(appraisals, APPRAISED_VALUE), PARCEL, seed=seed)
+    train, validate, _ = separate_sets(appraisals)
+
+    modes = ModeImputer(features).fit(train).modes
+    imputer = ModeImputerModel({name: mode or 0.0 for name, mode in modes.items()})
+    training, scaler = TrainingSet(imputer.transform(train), features, APPRAISED_VALUE).scaled()
+    validate = scaler.transform(imputer.transform(validate))
+    fit = eliminate_on_validation(training, TrainingSet(validate, features, APPRAISED_VALUE))
+    model = PipelineModel([imputer, scaler, fit])
+    store.save_model("model", model)
+
+    is_fitted = F.lit(training.moments.n > 0)
+    scored = model.transform(appraisals).select(
+        *[PARCEL, SPLIT, APPRAISED_VALUE],
+        F.when(is_fitted, ",".join(sorted(fit.coefficients))).alias("features"),
+        PREDICTION,
+        F.when(is_fitted, double(training.moments.means[-1])).alias(BASELINE),
+    )
+    predictions = store.write("predictions", scored)
+    errors = regression_errors(predictions, APPRAISED_VALUE, by=SPLIT, baseline=BASELINE)
+    store.write("errors", errors.select(SPLIT, "n", "rmse", "baseline_rmse"))
+    return predictions

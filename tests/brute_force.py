@@ -68,6 +68,27 @@ def tweedie(x: pd.DataFrame, y: pd.Series, power: float) -> tuple[float, np.ndar
     return solution[0], solution[1:]
 
 
+def linear_tweedie(x: pd.DataFrame, y: pd.Series, p: float, alpha: float) -> tuple[np.ndarray, float]:
+    """The terms and mean deviance at a power below 0, by a compass search without derivatives."""
+    design, y = np.column_stack([np.ones(len(x)), x]), y.to_numpy()
+    saturated = np.maximum(y, 0) ** (2 - p) / ((1 - p) * (2 - p))
+
+    def deviance(terms: np.ndarray) -> float:
+        if (mu := design @ terms).min() <= 0:
+            return np.inf
+        return 2 * np.mean(saturated - y * mu ** (1 - p) / (1 - p) + mu ** (2 - p) / (2 - p))
+
+    def loss(terms: np.ndarray) -> float:
+        return deviance(terms) / 2 + alpha / 2 * (terms[1:] ** 2).sum()
+
+    axes = np.eye(design.shape[1])
+    best, step = y.mean() * axes[0], 1.0
+    while step > 1e-9:
+        moved = min([best, *(best + step * axes), *(best - step * axes)], key=loss)
+        best, step = moved, step / 2 if moved is best else step
+    return best, deviance(best)
+
+
 def f_scores(x: pd.DataFrame, y: pd.Series) -> pd.Series:
     r2, n = x.corrwith(y) ** 2, x[y.notna()].count()
     return (r2 / (1 - r2) * (n - 2)).sort_index()

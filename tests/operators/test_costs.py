@@ -4,7 +4,7 @@ import pytest
 
 from plumbline.operators import distributions, evaluation, pairs, profiling, selection
 from plumbline.operators.missing import ModeImputer
-from plumbline.operators.outliers import OutlierFilter
+from plumbline.operators.outliers import OutlierFilter, remove_outliers_by_group
 from plumbline.operators.power_scaling import PowerScaler
 from plumbline.operators.quantile_scaling import QuantileScaler
 from plumbline.operators.regression import Lasso, fit_lines
@@ -12,16 +12,31 @@ from plumbline.operators.scaling import MinMaxScaler, RobustScaler, StandardScal
 from plumbline.operators.splits import stable_split, three_way_split
 from plumbline.operators.training import TrainingSet
 from plumbline.operators.tweedie import Tweedie, fit_tweedie_models
+from plumbline.plans.homes import wrangle
+from plumbline.plans.modeling import default_estimators
 
 ROWS = 60_000
 FEW_VALUED, CONTINUOUS = ["a", "b"], ["c", "d", "e", "f"]
 FEATURES = FEW_VALUED + CONTINUOUS
+SCALERS = dict(zip("abcd", [MinMaxScaler(), StandardScaler(), RobustScaler(), QuantileScaler()]))
 
 
 def training(df) -> TrainingSet:
     return TrainingSet.of(df, FEATURES, "y").scaled()[0]
 
 
+def fence_by_group(df):
+    grouped = df.selectExpr("*", "IF(id < 40000, 0, id % 100) AS area")
+    return remove_outliers_by_group(grouped, CONTINUOUS[:2], "area", "id")
+
+
+def as_homes(df):
+    return df.selectExpr(
+        *["id AS parcelid", "a AS bedrooms", "b AS bathrooms", "rint(3000 * c) AS area"],
+        *["d AS tax_value", "rint(1900 + 100 * e) AS year_built", "f AS taxamount", "a AS fips"],
+    )
+
+
 WORK = {
     "metrics": (1, lambda df: evaluation.regression_errors(df, "y", "c", "a", "d").collect()),
     "line": (1, lambda df: evaluation.stacked_metrics(fit_lines(df, "c", "y")).collect()),
@@ -30,9 +45,15 @@ WORK = {
     "robust": (2, RobustScaler(FEATURES).fit),
     "knots": (2, QuantileScaler(FEATURES).fit),
     "approximate_knots": (1, QuantileScaler(FEATURES, tolerance=0.001).fit),
-    "power": (2, PowerScaler(FEATURES).fit),
+    "power": (3, PowerScaler(FEATURES).fit),
     "modes": (1, ModeImputer(FEATURES).fit),
     "fences": (2 + 2 * 2, OutlierFilter(FEW_VALUED + CONTINUOUS[:2]).fit),
+    "pooled_fences": (1 + 2 * 2, OutlierFilter(FEW_VALUED + CONTINUOUS[:2], pooled=2).fit),
+    "fences_with_a_large_group": (3, lambda df: fence_by_group(df).count()),
+    "scaler_comparison": (4, lambda df: distributions.scaling_effects(df, "c", SCALERS).collect()),
+    "wrangling": (10, lambda df: wrangle(as_homes(df)).count()),
+    "estimators": (1, lambda df: evaluation.estimator_sums(df, "c", "y", default_estimators())),
+    "strongest": (1, lambda df: selection.strongest_features(df, FEATURES, FEATURES, 2)),
     "approximate_fences": (4, OutlierFilter(CONTINUOUS, tolerance=0.0005).fit),
     "exact_split": (2, lambda df: three_way_split(df, "id")),
     "stable_split": (0, lambda df: stable_split(df, "id")),

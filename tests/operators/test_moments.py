@@ -1,4 +1,4 @@
-"""Both ways of computing moments agree with pandas, also on ill-conditioned columns."""
+"""Moments agree with pandas however the rows are batched, also on ill-conditioned columns."""
 
 from itertools import combinations
 
@@ -7,15 +7,15 @@ import pandas as pd
 import pytest
 
 from plumbline.operators import moments
+from plumbline.operators.pairs import feature_pairs, subset_correlations
+from plumbline.operators.profiling import profile_features
+from plumbline.operators.selection import score_features
 from tests.support import assert_close, by_key, settings
 
 
-@pytest.fixture(params=["aggregates", "matrices"], autouse=True)
-def any_method(request, spark, monkeypatch):
-    limit = 100 if request.param == "aggregates" else 0
-    monkeypatch.setattr(moments, "MAX_NARROW_PAIRS", limit)
-    monkeypatch.setattr(moments, "MAX_NARROW_COLUMNS", limit)
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+@pytest.fixture(params=[7, 10_000], autouse=True)
+def any_batch_size(request, spark):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": request.param}):
         yield
 
 
@@ -42,14 +42,15 @@ def test_each_pair_uses_its_own_complete_rows(numbers, frame):
 
 
 def test_a_large_offset_changes_nothing(numbers, frame):
-    shifted = numbers(x=frame.a + 1e9, y=frame.b)
+    shifted = numbers(x=frame.a + 1e15, y=frame.b)
 
     assert_close(correlation_of(shifted), frame.a.corr(frame.b))
 
 
-def test_extreme_values_outside_the_pair_change_nothing(numbers, frame):
+@pytest.mark.parametrize("extreme", [1e18, 1e300])
+def test_extreme_values_outside_the_pair_change_nothing(numbers, frame, extreme):
     outside = frame.index % 5 == 0
-    df = numbers(x=frame.a.mask(outside, 1e18), y=frame.b.mask(outside))
+    df = numbers(x=np.where(outside, extreme, frame.a), y=frame.b.mask(outside))
 
     assert_close(correlation_of(df), frame.a[~outside].corr(frame.b))
 
@@ -84,3 +85,22 @@ def test_a_single_column_has_no_pairs(numbers):
 def test_values_too_large_to_square_are_an_error(numbers):
     with pytest.raises(OverflowError, match=r"\['x'\] hold values too large"):
         moments.collect_moments(numbers(x=[1, 1e200, 3], y=[1, 2, 3]), ["x", "y"])
+
+
+@pytest.mark.parametrize("unit", [1e-300, 1e306])
+def test_the_unit_of_a_column_changes_nothing(numbers, frame, unit):
+    assert_close(correlation_of(numbers(x=frame.a * unit, y=frame.b)), frame.a.corr(frame.b))
+
+
+def test_one_value_too_large_to_square_gives_the_true_r_and_f(numbers, frame):
+    frame.loc[123, "c"] = 1e200
+    df, r = numbers(b=frame.b, c=frame.c), frame.b.corr(frame.c / 1e200)
+
+    reports = [
+        moments.correlation_tests(df, ["b", "c"]),
+        feature_pairs(df, profile_features(df, ["b", "c"])),
+        subset_correlations(df, ["b", "c"], min_size=2),
+    ]
+
+    assert_close([report.first().r for report in reports], [r] * 3)
+    assert_close(score_features(df, ["c"], "b", 1).first().f_score, r * r / (1 - r * r) * 398)

@@ -188,3 +188,22 @@ def test_ties_keep_the_first_name_and_undefined_scores_come_last(numbers):
     assert scores.score_rank.to_dict() == {"perfect": 1, "a": 2, "b": 3, "same": 4}
     assert_close(scores.f_score[["perfect", "same"]], [np.inf, None])
     assert by_key(kept).ranking.to_dict() == {"a": 1, "b": 2, "same": 3}
+
+
+def test_a_negative_power_whose_best_mean_touches_zero_has_no_fit(numbers):
+    df = numbers(x=[0, 1, 2, 3, 4], y=[-9, 0, 1, 8, 20])
+
+    with pytest.warns(ConvergenceWarning):
+        model = Tweedie(["x"], "y", power=-1, alpha=0).fit(df)
+
+    assert terms_of(model) == [None, None]
+
+
+def test_a_negative_power_matches_a_direct_search_without_pooling(numbers):
+    x = pd.DataFrame({"x": np.linspace(-1, 1, 50)})
+    y = 6 + 3 * x.x + np.random.default_rng(0).normal(0, 3, 50)
+
+    model = Tweedie(["x"], "y", power=-0.7, alpha=0.3).fit(numbers(x=x.x, y=y))
+
+    assert y.min() < 0
+    assert_close(terms_of(model), brute_force.linear_tweedie(x, y, -0.7, 0.3)[0], atol=1e-6)

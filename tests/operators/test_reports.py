@@ -23,7 +23,8 @@ def test_the_prediction_table_and_its_errors(predictions):
     assert_close(table.residual_baseline_sq, [4, 0, 1, 0, 1])
     assert_close([errors.sse, errors.ess, errors.tss, errors.mse], [2.4, 3.6, 6, 0.48])
     assert errors.verdict == "Better than baseline"
-    assert_close(evaluation.baseline_errors(predictions, "y").first(), [5, 6, 1.2, 1.2**0.5])
+    baseline = evaluation.baseline_errors(predictions, "y")
+    assert_close(baseline.drop("baseline").first(), [5, 6, 1.2, 1.2**0.5])
 
 
 def test_the_three_shares_of_variance_differ_for_a_biased_model(numbers):
