@@ -17,6 +17,7 @@ Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lo
 """
 
 import string
+from collections import ChainMap
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -50,21 +51,22 @@ class _Winnowing:
         """The number of k-grams in the shortest of the windows."""
         return min(self.lengths) - self.k + 1
 
-    def fingerprint(self, hashes: Column, start: Column) -> Column:
-        """The smallest k-gram hash of the stretch from `start`, given the hashes of the words."""
-        return _least(self._kgrams(hashes, start, range(self.stretch)))
+    def kgrams(self, word: Callable[[int], Column], first: int = 0) -> dict[str, Column]:
+        """Named hashes of the k-grams up to the end of a stretch, given the hash of its i-th word."""
+        return {
+            f"kgram_{self.k}_{start + 1}": F.xxhash64(*map(word, range(start, start + self.k)))
+            for start in range(first, self.stretch)
+        }
 
-    def selects(self, hashes: Column, start: Column) -> Column:
-        """Whether a stretch's minimum has just come in, or that of the one before has just left.
+    def new_fingerprint(self) -> Column:
+        """From the columns `kgrams(first=-1)`: the stretch's minimum, or null if it is inherited.
 
-        Otherwise it inherits its fingerprint, which fewer than `stretch` can do in a row.
+        It is new if it has just come in or the one before has just left, so fewer than `stretch`
+        stretches in a row can inherit theirs.
         """
-        left, *stayed, entered = self._kgrams(hashes, start, range(-1, self.stretch))
+        left, *stayed, entered = map(F.col, self.kgrams(F.lit, first=-1))
         changed = F.least(left, entered) <= _least(stayed) if stayed else F.lit(True)
-        return (start == 0) | changed
-
-    def _kgrams(self, hashes: Column, start: Column, steps: range) -> list[Column]:
-        return [F.xxhash64(*[F.get(hashes, start + i) for i in range(j, j + self.k)]) for j in steps]
+        return F.when((F.col("at") == 0) | changed, _least([*stayed, entered]))
 
     def extensions(self, hits: Column, words: Column) -> list[Column]:
         """For each length, the runs (start, end, phrase) that begin with a stretch that was hit."""
@@ -173,37 +175,43 @@ class Decontaminator:
 
 def _fingerprints(texts: DataFrame, winnowings: list[_Winnowing]) -> DataFrame:
     """The fingerprints (k, start, fingerprint) of each text. Every text has one that `is_first`."""
-    hashes, at = F.col("hashes"), F.col("at")
-    reach = _PAGE_WORDS + max(winnowings[-1].lengths)
-    page_starts = F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(_PAGE_WORDS))
-    pages = F.transform(page_starts, lambda start: F.slice(hashes, start, reach))
-    places = F.sequence(F.lit(0), F.greatest(F.least(F.size(hashes), F.lit(_PAGE_WORDS)) - 1, F.lit(0)))
-
-    def by_winnowing(value: Callable[[_Winnowing, Column, Column], Column]) -> Column:
-        return F.coalesce(*[F.when(F.col("k") == way.k, value(way, hashes, at)) for way in winnowings])
-
-    start = F.col("page") * _PAGE_WORDS + at
-    return (
+    hashes, at, longest = F.col("hashes"), F.col("at"), winnowings[-1]
+    last = F.greatest(F.size(hashes), F.lit(1))
+    pages = F.transform(
+        F.sequence(F.lit(1), last, F.lit(_PAGE_WORDS)),
+        lambda start: F.slice(hashes, start, _PAGE_WORDS + min(longest.lengths)),
+    )
+    positions = (
         texts.select(*_KEY, _hashed(_words(F.col("text"))).alias("hashes"))
         .select(*_KEY, F.size(hashes).alias("n_words"), pages.alias("pages"))
         .select(*_KEY, "n_words", F.posexplode_outer("pages").alias("page", "hashes"))
         .withColumn("k", F.explode(F.lit([way.k for way in winnowings])))
-        .withColumn("at", F.explode(places))
-        .where(by_winnowing(_Winnowing.selects))
-        .select(
-            *[*_KEY, "n_words", "k", start.alias("start")],
-            ((start == 0) & (F.col("k") == winnowings[-1].k)).alias("is_first"),
-            by_winnowing(_Winnowing.fingerprint).alias("fingerprint"),
-        )
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.least(last, F.lit(_PAGE_WORDS)) - 1)))
+    )
+
+    # Each hash gets a column of its own, and a generator keeps the filter from copying them all.
+    # Otherwise the generated method grows too long for the JVM to compile.
+    words = {f"word_{i + 1}": F.get(hashes, at + i) for i in range(-1, min(longest.lengths))}
+    kgrams = ChainMap(*[way.kgrams(lambda i: F.col(f"word_{i + 1}"), -1) for way in winnowings])
+    found = F.coalesce(*[F.when(F.col("k") == way.k, way.new_fingerprint()) for way in winnowings])
+    start = F.col("page") * _PAGE_WORDS + at
+    is_first = (start == 0) & (F.col("k") == longest.k)
+    return (
+        positions.withColumns(words)
+        .withColumns(dict(kgrams))
+        .withColumn("found", found)
+        .withColumn("fingerprint", F.explode(F.array("found")))
+        .where(F.col("fingerprint").isNotNull())
+        .select(*_KEY, "n_words", "k", "fingerprint", start.alias("start"), is_first.alias("is_first"))
     )
 
 
 def _window_fingerprints(windows: DataFrame, winnowings: list[_Winnowing]) -> DataFrame:
     """The distinct `fingerprint`s of the first stretch of each window."""
-    found = [
-        F.when(F.col("length").isin(*way.lengths), way.fingerprint(F.col("hashes"), F.lit(0)))
-        for way in winnowings
-    ]
+    found = []
+    for way in winnowings:
+        kgrams = way.kgrams(lambda i: F.get("hashes", i))
+        found.append(F.when(F.col("length").isin(*way.lengths), _least(list(kgrams.values()))))
     hashed = windows.withColumn("hashes", _hashed(F.split("phrase", " ")))
     fingerprints = hashed.select(F.coalesce(*found).alias("fingerprint"))
     return broadcast_if_small(staged(fingerprints.distinct()))
