@@ -12,10 +12,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm.support.components import connected_components, join_sets
+from plumbline.llm.support.tables import numbered
 from plumbline.llm.support.tasks import Columns, map_groups
 from plumbline.operators.grouping import join_per_group
 from plumbline.sources.scratch import staged
@@ -23,7 +24,7 @@ from plumbline.sources.scratch import staged
 # Finds the links of a tile, in any number of portions: two arrays of rows, and the similarities.
 FindLinks = Callable[[pa.RecordBatch], Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]]
 
-_TILE = ("group", "low", "high")
+_TILE = ("task", "group", "low", "high")
 
 
 def collapse_copies(rows: DataFrame, *content: str) -> DataFrame:
@@ -36,17 +37,25 @@ def collapse_copies(rows: DataFrame, *content: str) -> DataFrame:
 def into_tiles(members: DataFrame, loads: DataFrame) -> DataFrame:
     """Repeat each member (group, id, ...) of a group once for every tile that it belongs to.
 
-    `loads` has a row (group, load) for each member: the share of one slice that it fills.
+    `loads` has a row (group, load) for each member: the share of one slice that it fills. Tiles of
+    large groups are dealt to the tasks in turn, since hashing would pile up several of them.
     """
-    slices = F.least(F.ceil(F.sum("load")), F.count("*")).alias("slices")
-    large = loads.groupBy("group").agg(F.count("*").alias("_n"), slices).where("slices > 1")
-    members = join_per_group(members, staged(large), "group", "id", "left")
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = F.least(F.ceil(F.sum("load")), F.count("*")).alias("slices")
+    large = loads.groupBy("group").agg(F.count("*").alias("_n"), needed).where("slices > 1")
+    large = numbered(large, F.col("group"), "first_tile", _triangle(F.col("slices")))
+
     slices = F.coalesce("slices", F.lit(1))
+    tile_number = F.col("first_tile") + _triangle(F.col("high")) + F.col("low")
+    task = F.pmod(F.coalesce(tile_number, F.xxhash64("group")), F.lit(tasks))
     return (
-        members.withColumn("slice", F.pmod(F.xxhash64("id"), slices))
+        join_per_group(members, large, "group", "id", "left")
+        .withColumn("slice", F.pmod(F.xxhash64("id"), slices))
         .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
         .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
-        .drop("_n", "slices", "other")
+        .withColumn("task", task.cast("int"))
+        .drop("_n", "slices", "first_tile", "other")
+        .repartitionById(tasks, "task")
     )
 
 
@@ -93,6 +102,11 @@ def linked_classes(
     )
 
 
+def _triangle(slices: Column) -> Column:
+    """The number of tiles among this many slices."""
+    return F.shiftright(slices * (slices + 1), 1)
+
+
 def _summarize(find: FindLinks, tile: pa.RecordBatch) -> Columns:
     tile = tile.take(np.argsort(tile["id"].to_numpy()))
     ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()

@@ -2,7 +2,7 @@
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import column, literal
@@ -58,11 +58,15 @@ def one_per_id(df: DataFrame, id_col: str, *content: str) -> DataFrame:
     return rows.join(repeated, "id", "left_anti").select("row.*").union(chosen.select("row.*"))
 
 
-def numbered(df: DataFrame, order: Column, name: str) -> DataFrame:
-    """Number the rows from 0 in the given order. Only one count per partition is collected."""
+def numbered(df: DataFrame, order: Column, name: str, width: Column | int = 1) -> DataFrame:
+    """Number the rows from 0 in the given order, each taking up `width` numbers, and stage them.
+
+    Only one total per partition is collected.
+    """
     rows = staged(df.orderBy(order).withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _ROW_BITS).cast("int")
-    counts = dict(rows.groupBy(partition).count().collect())
-    sizes = [counts.get(number, 0) for number in range(max(counts, default=0))]
+    partition, width = F.shiftright(name, _ROW_BITS).cast("int"), F.lit(width)
+    totals = dict(rows.groupBy(partition).agg(F.sum(width)).collect())
+    sizes = [totals.get(number, 0) for number in range(max(totals, default=0))]
     bases = literal(list(accumulate(sizes, initial=0)), "array<bigint>")
-    return rows.withColumn(name, bases[partition] + F.col(name) % 2**_ROW_BITS)
+    earlier = F.sum(width).over(Window.partitionBy(partition).orderBy(name)) - width
+    return staged(rows.withColumn(name, bases[partition] + earlier))
