@@ -108,12 +108,16 @@ def repeated_passages(spark: SparkSession, data_dir: str, window: int = 50) -> D
 
 
 def write_and_list(
-    docs: DataFrame, output_dir: str | None = None, tokenizer: str = TOKENIZER, end_id: int = END_ID
+    docs: DataFrame,
+    output_dir: str | None = None,
+    tokenizer: str = TOKENIZER,
+    end_id: int = END_ID,
+    resume: bool = False,
 ) -> DataFrame:
     """Write `tokens` in the output folder, and list doc_id, start, n_tokens and ids_crc32."""
     spark = docs.sparkSession
     folder = f"{output_dir}/tokens" if output_dir else new_folder(spark, "tokens")
-    corpus = write_token_files(docs, folder, Tokenizer(tokenizer), end_id)
+    corpus = write_token_files(docs, folder, Tokenizer(tokenizer), end_id, resume=resume)
     log.info("wrote the tokens of %d documents to %s", len(corpus), corpus.folder)
     checksum = F.crc32("ids").alias("ids_crc32")
     return corpus.read(spark, packed=True).select("doc_id", "start", "n_tokens", checksum)

@@ -127,18 +127,21 @@ def write_token_files(
     end_id: int,
     id_col: str = "doc_id",
     text_col: str = "text",
+    resume: bool = False,
 ) -> TokenFiles:
     """Encode each text, append `end_id`, and write all ids in ascending order of the documents' ids.
 
-    `folder` must be shared by all executors and hold no corpus yet. Each shuffle partition becomes
-    a part; a task's memory does not depend on the size of its part.
+    `folder` must be shared by all executors. A finished corpus there is an error, or with `resume`
+    the result. Each shuffle partition becomes a part, and its size does not affect a task's memory.
     """
     spark = docs.sparkSession
     if not 0 <= end_id < 2**31:
         raise ValueError("the end id must be a non-negative 32-bit integer")
+    uri = files.make_folder(spark, folder)
     if files.exists(spark, f"{folder}/{MANIFEST}"):
+        if resume:
+            return TokenFiles.open(uri)
         raise FileExistsError(f"{folder} already holds a corpus")
-    uri = files.make_folder(spark, folder)
     id_type = "<u2" if max(tokenizer.n_ids - 1, end_id) < 2**16 else "<u4"
     shared = spark.sparkContext.broadcast(tokenizer)
 
