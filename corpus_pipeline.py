@@ -47,7 +47,7 @@ def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the token files, and list each document's place and checksum in them."""
-    return jobs.write_and_list(docs, output_dir)
+    return jobs.write_and_list(docs, output_dir, resume=True)
 
 
 STAGES = [
