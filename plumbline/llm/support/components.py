@@ -47,9 +47,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         if _are_disjoint(stars):
             return stars
         above = stars.groupBy(F.col("id").alias("node")).agg(F.min("parent").alias("grandparent"))
-        links = stars.join(above, F.col("parent") == F.col("node"), "left").select(
-            "id", F.coalesce("grandparent", "parent").alias("parent")
-        )
+        skipping = stars.join(above, F.col("parent") == F.col("node"), "left")
+        # Many tasks find the same link between two hubs, and one copy of it is enough.
+        links = skipping.select("id", F.coalesce("grandparent", "parent").alias("parent")).distinct()
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
