@@ -135,11 +135,12 @@ def _parse_chained(segments: DataFrame, model: TranscriptModel) -> DataFrame:
 
     so_far = F.sum("n_opened").over(Window.partitionBy("conv_id").orderBy("segment"))
     bases = decoded.select(*_SEGMENT, (so_far - F.col("n_opened")).alias("base"))
-    fragments = join_null_safe(decoded, bases, _SEGMENT).select(*_SEGMENT, "base", F.inline("fragments"))
+    placed = join_null_safe(decoded, bases, _SEGMENT)
+    fragments = placed.select(*_SEGMENT, "base", F.inline("fragments"))
+    turn = (F.col("base") + F.col("number")).alias("turn")
     in_order = F.sort_array(F.collect_list(F.struct("segment", "text")))["text"]
-    return fragments.groupBy("conv_id", (F.col("base") + F.col("number")).alias("turn"), "role").agg(
-        F.array_join(in_order, "\n").alias("text")
-    )
+    text = F.array_join(in_order, "\n").alias("text")
+    return fragments.groupBy("conv_id", turn, "role").agg(text)
 
 
 def _find_seams(summaries: pa.RecordBatch) -> Columns:

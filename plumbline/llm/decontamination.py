@@ -52,7 +52,7 @@ class _Winnowing:
         return min(self.lengths) - self.k + 1
 
     def kgrams(self, word: Callable[[int], Column], first: int = 0) -> dict[str, Column]:
-        """Named hashes of the k-grams up to the end of a stretch, given the hash of its i-th word."""
+        """Named hashes of the k-grams up to the end of a stretch, given its i-th word's hash."""
         return {
             f"kgram_{self.k}_{start + 1}": F.xxhash64(*map(word, range(start, start + self.k)))
             for start in range(first, self.stretch)
@@ -202,7 +202,8 @@ def _fingerprints(texts: DataFrame, winnowings: list[_Winnowing]) -> DataFrame:
         .withColumn("found", found)
         .withColumn("fingerprint", F.explode(F.array("found")))
         .where(F.col("fingerprint").isNotNull())
-        .select(*_KEY, "n_words", "k", "fingerprint", start.alias("start"), is_first.alias("is_first"))
+        .withColumns({"start": start, "is_first": is_first})
+        .select(*_KEY, "n_words", "k", "fingerprint", "start", "is_first")
     )
 
 

@@ -158,7 +158,8 @@ class JaccardJoin:
 
     def _verify(self, tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
         left, right, same_slice = linking.sides(tile)
-        candidates = _owned_collisions(as_matrix(tile["bands"]), tile["led"].to_numpy(), left, right)
+        buckets, led = as_matrix(tile["bands"]), tile["led"].to_numpy()
+        candidates = _owned_collisions(buckets, led, left, right)
         if same_slice:
             candidates &= left[:, None] < right
         if not candidates.any():

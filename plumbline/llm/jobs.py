@@ -104,7 +104,8 @@ def repeated_passages(spark: SparkSession, data_dir: str, window: int = 50) -> D
     """Remove the passages that an earlier document has too, and report what is left."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), window)
     kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    checksum = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", checksum)
 
 
 def write_and_list(

@@ -45,7 +45,7 @@ _DECIDED_WITHIN = 1e-9
 
 
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Round all but `LANDING_ROWS` chances, keeping their expectations, sum and size-weighted sum."""
+    """Round all but `LANDING_ROWS` chances, keeping their expectations, sum and sum by size."""
     chances = chances.copy()
     while len(undecided := np.flatnonzero((chances > 0) & (chances < 1))) > LANDING_ROWS:
         # Three chances under two equations are free along one line. Disjoint triples move at once.
@@ -107,7 +107,7 @@ class SourceMixer:
             raise ValueError("a document must be allowed at least once")
 
     def plan(self, docs: DataFrame) -> DataFrame:
-        """One row per document: doc_id, source, size, source_size, target, copies and taken words."""
+        """One row per document: doc_id, source, size, source_size, target, copies, taken words."""
         return self._sample(docs).select(
             *["doc_id", "source", "size", "source_size", "target", "copies"],
             (F.col("copies") * F.col("size")).alias("taken"),

@@ -43,7 +43,8 @@ class BoostedTrees:
             slope, curvature = (np.bincount(nodes, part, 2**depth) for part in (slopes, curvatures))
             leaves.append(rate * slope / (curvature + _LEAF_PENALTY))
             margins += leaves[-1][nodes]
-        return cls(base, *(np.reshape(part, (trees, -1)) for part in (features, thresholds, leaves)))
+        arrays = [np.reshape(part, (trees, -1)) for part in (features, thresholds, leaves)]
+        return cls(base, *arrays)
 
     def margins(self, x: np.ndarray) -> np.ndarray:
         """The log-odds of label 1 for each row."""

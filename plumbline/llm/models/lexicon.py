@@ -2,7 +2,7 @@
 
 A *term* is a word, or its first four, five or six bytes, which stand for a stem. Its *strength* is
 a lower confidence bound on the share of label 1 among its uses, where repeating a word in one
-document is not a new use. Innocent words can be strong too, by keeping bad company, so each document
+document is not a new use. Innocent words can be strong too, by association, so each document
 of label 1 also votes for its strongest term, and the terms with votes are the lexicon's *core*.
 """
 
@@ -97,7 +97,7 @@ class Lexicon:
 
 
 def learn_lexicons(sample: DataFrame, folds: int) -> list[Lexicon]:
-    """From rows (text, label, fold): a lexicon that leaves out each fold, and last one of them all."""
+    """From rows (text, label, fold): a lexicon without each fold, and last one of all folds."""
     context = sample.sparkSession.sparkContext
     marked = sample.where("label = 1")
     keys = _candidates(marked)
@@ -106,8 +106,8 @@ def learn_lexicons(sample: DataFrame, folds: int) -> list[Lexicon]:
     for fold, label, n in sample.groupBy("fold", "label").count().collect():
         sizes[fold, label] = n
 
-    learned_from = [np.arange(folds) != left_out for left_out in range(folds + 1)]
-    lexicons = [_strong_terms(keys, counts[used].sum(0), sizes[used].sum(0)) for used in learned_from]
+    used = [np.arange(folds) != left_out for left_out in range(folds + 1)]
+    lexicons = [_strong_terms(keys, counts[some].sum(0), sizes[some].sum(0)) for some in used]
     tables = context.broadcast([lexicon.table() for lexicon in lexicons])
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -139,8 +139,8 @@ def _candidates(marked: DataFrame) -> np.ndarray:
         return {"key": keys.view(np.int64), "n": n}
 
     counts = map_texts(marked, count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    common = counts.where(F.col("n") >= _MIN_COUNT).orderBy(F.desc("n"), "key").limit(MAX_CANDIDATES)
-    return common.toArrow()["key"].to_numpy().view(np.uint64)
+    common = counts.where(F.col("n") >= _MIN_COUNT).orderBy(F.desc("n"), "key")
+    return common.limit(MAX_CANDIDATES).toArrow()["key"].to_numpy().view(np.uint64)
 
 
 def _use_counts(sample: DataFrame, keys: np.ndarray, folds: int) -> np.ndarray:
@@ -164,7 +164,7 @@ def _use_counts(sample: DataFrame, keys: np.ndarray, folds: int) -> np.ndarray:
 
 
 def _strong_terms(keys: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> Lexicon:
-    """The terms that are confidently at least twice as likely under label 1, as yet without a core."""
+    """The terms that are confidently at least twice as likely under label 1, with no core yet."""
     n, squared = np.maximum(counts.sum(axis=0), 1), _CONFIDENCE_Z**2
     margin = _CONFIDENCE_Z * np.sqrt(counts[0] * counts[1] / n + squared / 4)
     strength = (counts[1] + squared / 2 - margin) / (n + squared)

@@ -76,7 +76,8 @@ def assign_shards(
     # With √n pieces per group, neither a piece nor the list of a group's pieces exceeds about √n.
     n_rows = rows.count()
     rows = rows.withColumn("piece", F.pmod(F.xxhash64("doc_id"), F.lit(math.isqrt(n_rows) + 1)))
-    pieces = rows.groupBy("item", "piece").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
+    totals = [F.sum("size").alias("bytes"), F.count("*").alias("n")]
+    pieces = rows.groupBy("item", "piece").agg(*totals)
     earlier = F.sum("n").over(Window.partitionBy("item").orderBy("piece")) - F.col("n")
     pieces = staged(pieces.withColumn("earlier", earlier))
 

@@ -133,7 +133,8 @@ class _Search:
 
         next_word = np.append(words.starts, len(texts.raw))[ends]
         cut_bytes = np.minimum(next_word, texts.bounds[row + 1]) - words.starts[firsts]
-        kept = np.delete(np.frombuffer(texts.raw, np.uint8), ranges(words.starts[firsts], cut_bytes))
+        gone = ranges(words.starts[firsts], cut_bytes)
+        kept = np.delete(np.frombuffer(texts.raw, np.uint8), gone)
         places = [firsts - words.offsets[row], ends - words.offsets[row]]
         return {
             "doc_id": chunk["doc_id"],
@@ -193,7 +194,8 @@ def _marked_words(marks: pa.ListArray, words: Spans) -> tuple[np.ndarray, np.nda
     """The row and the number of each marked word of a chunk, in ascending order."""
     rows = np.repeat(np.arange(len(marks)), pc.list_value_length(marks).fill_null(0).to_numpy())
     blocks, bits = (field.to_numpy() for field in marks.flatten().flatten())
-    entry, bit = np.divmod(np.flatnonzero(np.unpackbits(bits.view(np.uint8), bitorder="little")), 64)
+    flags = np.unpackbits(bits.view(np.uint8), bitorder="little")
+    entry, bit = np.divmod(np.flatnonzero(flags), 64)
     return rows[entry], words.offsets[rows[entry]] + 64 * blocks[entry] + bit
 
 

@@ -59,7 +59,8 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
 def as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """A ragged array as an Arrow column that holds the bytes of each row."""
     bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
+    buffers = [None, bounds, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def as_matrix(lists: pa.ListArray) -> np.ndarray:

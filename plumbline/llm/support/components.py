@@ -49,7 +49,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         above = stars.groupBy(F.col("id").alias("node")).agg(F.min("parent").alias("grandparent"))
         skipping = stars.join(above, F.col("parent") == F.col("node"), "left")
         # Many tasks find the same link between two hubs, and one copy of it is enough.
-        links = skipping.select("id", F.coalesce("grandparent", "parent").alias("parent")).distinct()
+        links = skipping.selectExpr("id", "coalesce(grandparent, parent) AS parent").distinct()
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -57,7 +57,7 @@ class Part:
 
 @dataclass(frozen=True)
 class TokenFiles:
-    """A written corpus. `folder` is a URI that Arrow can open: a mounted path, HDFS, S3 and so on."""
+    """A written corpus. `folder` is a URI that Arrow can open: a mounted path, HDFS or S3."""
 
     folder: str
     tokenizer: str
@@ -129,7 +129,7 @@ def write_token_files(
     text_col: str = "text",
     resume: bool = False,
 ) -> TokenFiles:
-    """Encode each text, append `end_id`, and write all ids in ascending order of the documents' ids.
+    """Encode each text, append `end_id`, and write all ids in ascending order of document id.
 
     `folder` must be shared by all executors. A finished corpus there is an error, or with `resume`
     the result. Each shuffle partition becomes a part, and its size does not affect a task's memory.

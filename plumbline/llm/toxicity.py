@@ -138,6 +138,7 @@ def _training_sample(texts: DataFrame, labels: DataFrame, size: int, seed: int)
     chosen = staged(known.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(size))
     labelled = texts.join(broadcast_if_small(chosen), "doc_id").groupBy("doc_id", "label")
     distinct = labelled.agg(F.max("text").alias("text")).groupBy("text")
+    sample = distinct.agg(F.max("label").alias("label"))
     lot = F.xxhash64(F.lit(seed), "text")
     fold = F.pmod(lot, F.lit(FOLDS)).cast("int")
-    return staged(distinct.agg(F.max("label").alias("label")).withColumns({"lot": lot, "fold": fold}))
+    return staged(sample.withColumns({"lot": lot, "fold": fold}))

@@ -39,8 +39,8 @@ def assert_exact_report(corpus, items, texts: list, item_texts: list, search: De
 def test_windows_are_found_at_every_place_through_case_and_punctuation(corpus, items):
     questions = [prose(25, seed) for seed in range(12)]
     lists = [
-        prose(before, 50 + before) + questions[before % 12][3:][: 9 + before % 4] + ["end"] * (before % 3)
-        for before in [*range(20), *range(240, 275)]
+        prose(at, 50 + at) + questions[at % 12][3:][: 9 + at % 4] + ["end"] * (at % 3)
+        for at in [*range(20), *range(240, 275)]
     ]
     long = prose(20_000, 40) + questions[10] + prose(20_000, 41) + questions[2] + questions[10]
     texts = [*map(" ".join, [*lists, long]), "-_".join(questions[0]).upper(), *AWKWARD_TEXTS]

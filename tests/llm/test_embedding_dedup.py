@@ -45,7 +45,7 @@ def test_components_and_link_counts_are_exact(embeddings):
     assert_exact_components(embeddings, 64)
 
 
-def test_cells_slices_and_uneven_blocks_lose_and_repeat_no_link(embeddings, no_broadcasts, monkeypatch):
+def test_cells_slices_and_uneven_blocks_stay_exact(embeddings, no_broadcasts, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 25)
 
     assert_exact_components(embeddings, 21)

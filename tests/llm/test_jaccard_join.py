@@ -40,7 +40,7 @@ def test_classes_and_link_counts_are_exact(corpus):
     assert_exact_classes(corpus, JaccardJoin())
 
 
-def test_sliced_buckets_and_shuffled_joins_lose_and_repeat_no_link(corpus, no_broadcasts, monkeypatch):
+def test_sliced_buckets_and_shuffled_joins_stay_exact(corpus, no_broadcasts, monkeypatch):
     monkeypatch.setattr(jaccard_join, "SLICE_TEXTS", 9)
 
     assert_exact_classes(corpus, JaccardJoin(n=3, threshold=0.85, seed=7))

@@ -14,7 +14,12 @@ from tests.llm.corpora import words_of
 from tests.llm.test_tokens import library
 from tests.support import assert_close, assert_same_rows, by_key
 
-DEFINED = ["benchmark_contamination", "embedding_duplicates", "near_duplicates", "repeated_passages"]
+DEFINED = [
+    "benchmark_contamination",
+    "embedding_duplicates",
+    "near_duplicates",
+    "repeated_passages",
+]
 
 
 @pytest.fixture

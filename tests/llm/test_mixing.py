@@ -42,7 +42,7 @@ def test_targets_follow_code_points_and_reshare_their_excess(corpus):
     assert {row.source: row.copies for row in plan} == {"B": 3, "a": 3, "z": 0, "é": 1, None: 1}
 
 
-def test_words_and_documents_are_balanced_whatever_the_partitioning(corpus, no_broadcasts, monkeypatch):
+def test_totals_are_balanced_whatever_the_partitioning(corpus, no_broadcasts, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK_ROWS", 100)
     random = np.random.default_rng(1)
     texts = ["w " * size for size in random.lognormal(3, 1, 3000).astype(int)] + AWKWARD_TEXTS

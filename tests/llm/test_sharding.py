@@ -30,7 +30,12 @@ def distinct_texts(n: int) -> list[str]:
 
 @pytest.mark.parametrize(
     ("sizes", "k", "sums"),
-    [([8, 7, 6, 5, 4], 2, [16, 14]), ([8, 7, 6, 5, 4], 3, [11, 11, 8]), ([3, 3], 4, [3, 3]), ([], 2, [])],
+    [
+        ([8, 7, 6, 5, 4], 2, [16, 14]),
+        ([8, 7, 6, 5, 4], 3, [11, 11, 8]),
+        ([3, 3], 4, [3, 3]),
+        ([], 2, []),
+    ],
 )
 def test_differencing_gives_the_textbook_partitions(sizes, k, sums):
     assert [sum(sizes[i] for i in members) for members in difference(sizes, k)] == sums
@@ -60,7 +65,8 @@ def test_odd_rows_are_all_written_with_their_columns(spark, corpus, tmp_path):
     write_shards(docs, str(tmp_path / "shards"), 8)
 
     written = spark.read.parquet(str(tmp_path / "shards"))
-    assert sorted(written.select("shard", "slot").collect()) == [(0, 0), (0, 1), (0, 2), (1, 0), (2, 0)]
+    places = written.select("shard", "slot").collect()
+    assert sorted(places) == [(0, 0), (0, 1), (0, 2), (1, 0), (2, 0)]
     assert sorted(written.select("row.*").collect(), key=str) == sorted(docs.collect(), key=str)
 
 

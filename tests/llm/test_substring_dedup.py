@@ -36,7 +36,8 @@ def test_passages_are_found_at_every_shift_and_only_from_fifty_words(corpus):
     lists = [long, edited(long, 500, 2), ["la"] * 300, ["la"] * 70, prose(60, 3) * 3]
     for shift in range(70):
         passage = long[101 * shift :][: 49 + shift % 3]
-        lists += [prose(shift, 100 + shift) + passage + prose(shift % 4, 200 + shift)] * (1 + shift % 2)
+        words = prose(shift, 100 + shift) + passage + prose(shift % 4, 200 + shift)
+        lists += [words] * (1 + shift % 2)
 
     assert_exact_removal(corpus, [*map(" ".join, lists), *AWKWARD_TEXTS * 2], 50)
 
@@ -49,7 +50,7 @@ def test_a_tiny_vocabulary_where_most_anchors_match_by_chance(corpus, no_broadca
 
 
 def test_white_space_stays_and_odd_ids_remove_nothing(corpus):
-    rows = [(1, "a b c"), (1, "a b c"), (None, "a b c"), (None, "x y z"), (2, " é\ta b\nc  x y z\n")]
+    rows = [*[(1, "a b c")] * 2, (None, "a b c"), (None, "x y z"), (2, " é\ta b\nc  x y z\n")]
 
     found = remove_repeated_passages(corpus(rows), 3).select("doc_id", "text").collect()
 

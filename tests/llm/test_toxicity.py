@@ -70,7 +70,9 @@ def test_a_saved_model_scores_alike(spark, model, tmp_path):
     assert np.array_equal(loaded.probabilities(texts), model.probabilities(texts))
 
 
-@pytest.mark.parametrize(("known", "score"), [([], 0), ([(0, 0), (1, 0)], 0), ([(0, 1), (1, 1)], 1)])
+@pytest.mark.parametrize(
+    ("known", "score"), [([], 0), ([(0, 0), (1, 0)], 0), ([(0, 1), (1, 1)], 1)]
+)
 def test_labels_of_one_kind_or_none_give_a_constant_score(corpus, labels, known, score):
     fitted = fit_toxicity(corpus(["a b", "a c"]), labels(known))
 
@@ -78,7 +80,8 @@ def test_labels_of_one_kind_or_none_give_a_constant_score(corpus, labels, known,
 
 
 def test_features_by_hand():
-    lexicon = Lexicon(plain_words(pa.array(["snorgle"])).hashes(), np.array([0.5]), np.array([True]))
+    keys = plain_words(pa.array(["snorgle"])).hashes()
+    lexicon = Lexicon(keys, np.array([0.5]), np.array([True]))
     texts = pa.array(["YOU big sn0rgle!!", "snorgle sooo", ""])
 
     aimed, unaimed, empty = (dict(zip(FEATURES, row)) for row in abuse_features(texts, lexicon))
