@@ -39,7 +39,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, under its own id, so that sources meet their weights."""
+    """Take each document up to three times, under its own id, to meet the sources' weights."""
     return SourceMixer(jobs.SOURCE_WEIGHTS).mix(docs)
 
 
