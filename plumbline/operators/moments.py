@@ -1,6 +1,6 @@
 """Means and centered sums of products, from which correlations and linear fits follow in one pass.
 
-Two columns or hundreds take the same route, `operators.wide_moments`. Values are scaled and centered
+Few columns or many take the same route, `operators.wide_moments`. Values are scaled and centered
 before they are squared, so neither a large offset nor an extreme value harms a correlation.
 """
 
@@ -24,7 +24,7 @@ Pair = tuple[str, str]
 def pair_moments(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     """One row per pair, over the rows where both its columns are finite.
 
-    The columns are the names x and y, then n, mean_x, mean_y, sxx, syy, sxy and Pearson's r. Where a
+    The columns are the names x and y, then n, mean_x, mean_y, sxx, syy, sxy and r. Where a
     column is constant on those rows, its sums are exactly 0 and r is null. A sum beyond the range
     of doubles is infinite, but r is right even then.
     """

@@ -213,7 +213,7 @@ def subset_correlations(
 ) -> DataFrame:
     """The correlation matrix of every subset of the columns, one row per subset and pair.
 
-    A pair has the same r in every subset, so the table is read only once. Only subsets of the wanted
+    A pair has the same r in every subset, so the table is read once. Only subsets of the wanted
     sizes are generated; without a `max_size`, their number doubles with every column.
     """
     size = len(columns)

@@ -142,7 +142,7 @@ class _Search:
 def _slopes_on_rows(logs: DataFrame, searches: dict[str, _Search]) -> list[float]:
     """`_likelihood_slope` at both probes of each search in turn, from one aggregate."""
     terms = [s.terms(column(name), power) for name, s in searches.items() for power in s.probes]
-    first = "IF(abs(a) < 1e-3, unit * (1 + a / 2 + a * a / 6 + a * a * a / 24), (growth - unit) / a)"
+    first = "IF(abs(a) < 1e-3, unit * (1 + a / 2 + a * a * (4 + a) / 24), (growth - unit) / a)"
     second = "IF(abs(a) < 1e-3, unit * (0.5D + a / 3 + a * a / 8), (growth - `first`) / a)"
     slope = "avg(z) - try_divide(covar_pop(t, derivative), var_pop(t))"
     rows = (

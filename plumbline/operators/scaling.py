@@ -190,7 +190,7 @@ class RobustScaler(RankScaler):
 
     def from_ranks(self, found: Mapping[str, RankedValues]) -> LinearScalerModel:
         quartiles = {name: map(ranked.quantile, QUARTILES) for name, ranked in found.items()}
-        spreads = {name: (median, _distance(q1, q3)) for name, (q1, median, q3) in quartiles.items()}
+        spreads = {name: (q2, _distance(q1, q3)) for name, (q1, q2, q3) in quartiles.items()}
         return LinearScalerModel.of(self, spreads)
 
 

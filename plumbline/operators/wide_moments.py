@@ -2,7 +2,7 @@
 
 Forty columns have 820 pairs, which would take thousands of Spark aggregates. Instead each task
 multiplies its Arrow batches as matrices and sends on one row per pair, and Spark pools those rows.
-Both steps merge centered sums as in Chan, Golub and LeVeque (1979). Values are measured in a *unit*,
+Both steps merge centered sums as in Chan, Golub and LeVeque (1979). Values are taken in a *unit*,
 a power of two near the largest of them, so that their squares neither overflow nor vanish.
 """
 

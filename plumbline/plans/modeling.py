@@ -131,8 +131,8 @@ def tweedie_negative_power(spark: SparkSession, data_dir: str) -> DataFrame:
         for (estimator, model), deviance in zip(fits, deviances.first())
         for term in model.terms
     ]
-    settings = "variance_power double, alpha double"
-    return small_table(spark, rows, f"{settings}, term string, coefficient double, mean_deviance double")
+    schema = "variance_power double, alpha double, term string, coefficient double"
+    return small_table(spark, rows, f"{schema}, mean_deviance double")
 
 
 def polynomial_regression(spark: SparkSession, data_dir: str, max_degree: int = 3) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Every write goes to a new folder under `<store>/<name>/`, and counts only once a manifest names it.
 Manifests are numbered without gaps, so the newest is found by a few probes and no folder is ever
-listed. Nothing is overwritten or deleted, so a rerun replaces a result without disturbing anyone who
-is still reading the earlier one. Each name has one writer at a time.
+listed. Nothing is overwritten or deleted, so a rerun replaces a result without disturbing anyone
+who is still reading the earlier one. Each name has one writer at a time.
 """
 
 import json

@@ -68,7 +68,7 @@ def tweedie(x: pd.DataFrame, y: pd.Series, power: float) -> tuple[float, np.ndar
     return solution[0], solution[1:]
 
 
-def linear_tweedie(x: pd.DataFrame, y: pd.Series, p: float, alpha: float) -> tuple[np.ndarray, float]:
+def linear_tweedie(x: pd.DataFrame, y: pd.Series, p, alpha) -> tuple[np.ndarray, float]:
     """The terms and mean deviance at a power below 0, by a compass search without derivatives."""
     design, y = np.column_stack([np.ones(len(x)), x]), y.to_numpy()
     saturated = np.maximum(y, 0) ** (2 - p) / ((1 - p) * (2 - p))

@@ -18,8 +18,8 @@ def twelve_metrics(y: pd.Series, yhat: pd.Series) -> pd.Series:
     for suffix, predicted in (("", yhat), ("_baseline", 0 * y + y.mean())):
         sse, ess = ((predicted - y) ** 2).sum(), ((predicted - y.mean()) ** 2).sum()
         tss, mse = ((y - y.mean()) ** 2).sum(), sse / len(y)
-        values = {"SSE": sse, "MSE": mse, "RMSE": mse**0.5, "ESS": ess, "TSS": tss, "R^2": ess / tss}
-        found |= {name + suffix: value for name, value in values.items()}
+        own = {"SSE": sse, "MSE": mse, "RMSE": mse**0.5, "ESS": ess, "TSS": tss, "R^2": ess / tss}
+        found |= {name + suffix: value for name, value in own.items()}
     return pd.Series(found).sort_index()
 
 
@@ -52,7 +52,8 @@ def test_both_metric_reports_store_their_two_tables(spark, awkward, tmp_path):
     evaluation.estimator_metrics_report(spark, awkward.folder, tmp_path / "lasso", "lasso")
 
     for name in ("ols", "lasso"):
-        assert_close(stored_metrics(spark, tmp_path / name).sort_index(), tip_metrics(awkward)[name])
+        stored = stored_metrics(spark, tmp_path / name)
+        assert_close(stored.sort_index(), tip_metrics(awkward)[name])
 
 
 def test_the_joint_distribution_stores_lines_and_densities(spark, awkward, tmp_path):
@@ -126,5 +127,6 @@ def test_the_appraisal_model_is_chosen_on_validate_and_can_be_reused(spark, tabl
     store = Store(spark, tmp_path)
     expected = [validate.sum(), errors[chosen], brute_force.rmse(y[validate], y[train].mean())]
     assert_close(by_key(store.read("errors")).loc["validate"], expected, rtol=1e-6)
-    again = store.load_model("model", PipelineModel).transform(read_table(spark, tables.folder, "appraisals"))
+    model = store.load_model("model", PipelineModel)
+    again = model.transform(read_table(spark, tables.folder, "appraisals"))
     assert_close(by_key(again.select("parcelid", "yhat")).yhat[found.index], found.yhat)

@@ -74,7 +74,8 @@ def test_scoring_resumes_after_a_crash_in_a_later_batch(spark, awkward, tmp_path
 
     def append_and_crash(rows, store, name):
         check = F.assert_true(F.col("revision_id") != fatal, "stopped on purpose")
-        return feeds.append_to_table(rows.withColumn("yhat", F.coalesce(check, "yhat")), store, name)
+        crashing = rows.withColumn("yhat", F.coalesce(check, "yhat"))
+        return feeds.append_to_table(crashing, store, name)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(revisions, "append_to_table", append_and_crash)

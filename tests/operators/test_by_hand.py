@@ -55,7 +55,8 @@ def test_the_column_profile_counts_nan_and_infinity_as_missing(spark):
 
     profile = profile_columns(small_table(spark, rows, "x double, s string"))
 
-    assert rows_of(profile) == [("s", 2, "string", 5, 2, 1, 4, 3), ("x", 1, "double", 5, 2, 3, 2, 1)]
+    expected = [("s", 2, "string", 5, 2, 1, 4, 3), ("x", 1, "double", 5, 2, 3, 2, 1)]
+    assert rows_of(profile) == expected
 
 
 def test_clipping_keeps_nan_and_logarithms_need_positive_values(numbers):
@@ -86,7 +87,8 @@ def test_the_error_and_significance_tables(sums):
         expected = [[model, model - baseline, None], [None, None, baseline]]
         assert_close(errors.loc[[name, f"{name}_baseline"]], expected)
     for name, model, baseline in [("ESS", 16, 0), ("TSS", 20, 20), ("R^2", 0.8, 0)]:
-        assert_close(significance.loc[[name, f"{name}_baseline"]], [[model, None], [None, baseline]])
+        expected = [[model, None], [None, baseline]]
+        assert_close(significance.loc[[name, f"{name}_baseline"]], expected)
 
 
 def test_baseline_errors_ignore_a_huge_offset(numbers):
