@@ -2,7 +2,7 @@
 
 The hidden state is the role that is speaking, and whether the line opens its turn, continues it or
 is blank. A line shows its speaker marker, its indentation, its length and its ending, which are
-taken as independent given the state. So a marker is evidence and not a rule: one that is quoted
+taken as independent given the state. So a marker is evidence and not a rule: one that stands
 inside a turn can be overruled, and a turn whose marker is missing or unknown can still be found.
 """
 
@@ -39,7 +39,7 @@ N_STATES = BEFORE + 1
 
 _NAME = r"([^\W\d_]\w{0,23})"
 _CLOCK = r"(?:\[?\d\d?:\d\d(?::\d\d)?\]? )?"
-_MARKER = re.compile(rf"[ \t>]*{_CLOCK}(?:{'|'.join(s.format(_NAME) for s in MARKER_STYLES)}) ?")
+_MARKER = re.compile(rf"[ \t]*{_CLOCK}(?:{'|'.join(s.format(_NAME) for s in MARKER_STYLES)}) ?")
 _ROLE_NAMED = {name: role for role, names in enumerate(SPEAKERS.values()) for name in names}
 
 # The values of the four features, numbered in one range. A marker is a style and a role or none.
