@@ -37,7 +37,7 @@ from plumbline.llm.support.arrays import (
     run_offsets,
     unroll,
 )
-from plumbline.llm.support.tables import broadcast_if_small, id_and_text, one_per_id
+from plumbline.llm.support.tables import broadcast_if_small, fits_broadcast, id_and_text, one_per_id
 from plumbline.llm.support.tasks import Columns, map_texts
 from plumbline.llm.support.texts import Spans, Texts
 from plumbline.sources.scratch import staged
@@ -75,18 +75,19 @@ def remove_repeated_passages(
         raise ValueError("a window needs at least one word")
     search = _Search(window)
     texts = id_and_text(one_per_id(docs, id_col, text_col), id_col, text_col)
-    named = texts.where(F.col("doc_id").isNotNull())
-    same_hash = Window.partitionBy("key", "check")
+    named, unnamed = texts.where("doc_id IS NOT NULL"), texts.where("doc_id IS NULL")
 
-    anchors = map_texts(named, search.anchors, _OCCURRENCES)
-    shared = F.col("matched") | (F.count("*").over(same_hash) > 1)
-    shared_anchors = _marks(anchors.withColumn("matched", shared))
+    shared_anchors = staged(_shared_anchors(named, search))
+    mark_bytes = 32 * F.size("marks")
+    if fits_broadcast(shared_anchors, mark_bytes):
+        repeats = _repeated_windows(named, F.broadcast(shared_anchors), search)
+        repeats = broadcast_if_small(staged(repeats), mark_bytes)
+    else:
+        # While both joins are part of one plan, Spark shuffles the texts once for the two.
+        repeats = _repeated_windows(named, shared_anchors, search)
 
-    windows = map_texts(named.join(shared_anchors, "doc_id"), search.extend, _OCCURRENCES)
-    repeated = F.col("matched") | (F.col("doc_id") > F.min("doc_id").over(same_hash))
-    repeated_windows = _marks(windows.withColumn("matched", repeated))
-
-    return map_texts(texts.join(repeated_windows, "doc_id", "left"), search.cut, _RESULT)
+    marked = named.join(repeats, "doc_id", "left").unionByName(unnamed, allowMissingColumns=True)
+    return map_texts(marked, search.cut, _RESULT)
 
 
 @dataclass(frozen=True)
@@ -145,6 +146,20 @@ class _Search:
         }
 
 
+def _shared_anchors(texts: DataFrame, search: _Search) -> DataFrame:
+    """The `marks` of the anchors that another document has too."""
+    anchors = map_texts(texts, search.anchors, _OCCURRENCES)
+    shared = F.count("*").over(Window.partitionBy("key", "check")) > 1
+    return _marks(anchors.withColumn("matched", F.col("matched") | shared))
+
+
+def _repeated_windows(texts: DataFrame, shared_anchors: DataFrame, search: _Search) -> DataFrame:
+    """The `marks` of the windows around those anchors that an earlier document has too."""
+    windows = map_texts(texts.join(shared_anchors, "doc_id"), search.extend, _OCCURRENCES)
+    repeated = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("key", "check"))
+    return _marks(windows.withColumn("matched", F.col("matched") | repeated))
+
+
 def _combine(
     keys: np.ndarray,
     checks: np.ndarray,
@@ -181,13 +196,13 @@ def _combine(
 
 
 def _marks(occurrences: DataFrame) -> DataFrame:
-    """Each document's matched starts as a sparse bitmap `marks`, ready to join to the texts."""
+    """Each document's matched starts as a sparse bitmap, `marks`."""
     starts = occurrences.where("matched").select("doc_id", F.explode("starts").alias("start"))
     blocks = starts.groupBy("doc_id", F.shiftright("start", 6).alias("block")).agg(
         F.bit_or(F.expr("shiftleft(1L, start % 64)")).alias("bits")
     )
     marks = F.sort_array(F.collect_list(F.struct("block", "bits"))).alias("marks")
-    return broadcast_if_small(staged(blocks.groupBy("doc_id").agg(marks)), 32 * F.size("marks"))
+    return blocks.groupBy("doc_id").agg(marks)
 
 
 def _marked_words(marks: pa.ListArray, words: Spans) -> tuple[np.ndarray, np.ndarray]:

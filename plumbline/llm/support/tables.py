@@ -23,7 +23,10 @@ def text_of(text_col: str) -> Column:
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str, *others: Column) -> DataFrame:
     """The columns `doc_id` and `text`, which is never null, followed by the `others`."""
-    doc_id = column(id_col).cast("long").alias("doc_id")
+    doc_id = column(id_col)
+    # An alias that changes nothing would keep Spark from reusing a shuffle of these rows.
+    if docs.select(doc_id).dtypes != [("doc_id", "bigint")]:
+        doc_id = doc_id.cast("long").alias("doc_id")
     return docs.select(doc_id, text_of(text_col).alias("text"), *others)
 
 
@@ -32,14 +35,15 @@ def whole_row(df: DataFrame) -> Column:
     return F.struct(df["*"]).alias("row")
 
 
-def broadcast_if_small(table: DataFrame, variable_bytes: Column | int = 0) -> DataFrame:
-    """Measure a staged table and mark it for broadcast if it is small; if not, joins shuffle.
-
-    `variable_bytes` is the size of a row's strings and arrays.
-    """
+def fits_broadcast(table: DataFrame, variable_bytes: Column | int = 0) -> bool:
+    """Measure a staged table, where `variable_bytes` is the size of a row's strings and arrays."""
     row_bytes = F.lit(8 * (len(table.columns) + 4)) + variable_bytes
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame, variable_bytes: Column | int = 0) -> DataFrame:
+    """Mark a staged table for broadcast if it `fits_broadcast`; if not, joins with it shuffle."""
+    return F.broadcast(table) if fits_broadcast(table, variable_bytes) else table
 
 
 def one_per_id(df: DataFrame, id_col: str, *content: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Removing repeated passages, against a dictionary of all windows."""
 
 import random
+import re
 
 import pytest
 
 from plumbline.llm.substring_dedup import DIFFERENCE_COVERS, remove_repeated_passages
+from plumbline.sources.scratch import staged
 from tests.llm.corpora import AWKWARD_TEXTS, by_id, edited, prose, words_of
+from tests.support import physical_plan
 
 
 def assert_exact_removal(corpus, texts: list, window: int):
@@ -49,6 +52,14 @@ def test_a_tiny_vocabulary_where_most_anchors_match_by_chance(corpus, no_broadca
     assert_exact_removal(corpus, texts + AWKWARD_TEXTS * 2, window)
 
 
+def test_without_broadcasts_both_joins_share_one_shuffle_of_the_texts(corpus, no_broadcasts):
+    text = " ".join(prose(80, 1))
+    cut = remove_repeated_passages(staged(corpus([(1, text), (2, text), (None, text)])))
+
+    assert {row.doc_id: row.n_removed for row in cut.collect()} == {1: 0, 2: 80, None: 0}
+    assert re.search(r"ReusedExchange \[doc_id#\w+, text#", physical_plan(cut))
+
+
 def test_white_space_stays_and_odd_ids_remove_nothing(corpus):
     rows = [*[(1, "a b c")] * 2, (None, "a b c"), (None, "x y z"), (2, " é\ta b\nc  x y z\n")]
 
