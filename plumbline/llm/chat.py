@@ -10,7 +10,7 @@ Odd rows:
 
 - A null text has no lines, and a transcript with only blank lines has no turns. Nothing is cut off.
 - Null is a conversation id like any other, and a null position comes first.
-- Pieces that tie on position are ordered by their text, and repeated ones all count.
+- Pieces that tie on position are ordered by their text, or in training by role. Repeats all count.
 - In training, turns whose role is null or unknown are skipped. Without any, the prior is the model.
 - An empty table gives an empty result.
 """
@@ -27,8 +27,15 @@ from pyspark.sql import functions as F
 from plumbline.functions.columns import column
 from plumbline.llm.models import transcript_hmm as hmm
 from plumbline.llm.models.transcript_hmm import TranscriptModel
-from plumbline.llm.support.arrays import as_matrix
-from plumbline.llm.support.tasks import Columns, columns_of, extended, map_groups, map_partitions
+from plumbline.llm.support.arrays import as_matrix, offsets_of
+from plumbline.llm.support.tasks import (
+    Columns,
+    columns_of,
+    extended,
+    map_groups,
+    map_partitions,
+    map_texts,
+)
 from plumbline.operators.grouping import join_null_safe, join_per_group
 from plumbline.sources.scratch import staged
 
@@ -49,21 +56,23 @@ def fit_transcript_model(
     text_col: str = "text",
     role_col: str = "role",
 ) -> TranscriptModel:
-    """Learn from pieces that are one turn each, as written with their markers, and their roles."""
-    segments = _segments(turns, id_col, position_col, text_col, column(role_col).alias("role"))
+    """Learn from pieces that are one turn each, as written with their markers, and their roles.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(hmm.COUNTS_SHAPE, np.int64)
-        for batch in batches:
-            for segment, pieces in zip(batch["segment"].to_pylist(), batch["pieces"]):
-                lines, states = _labelled_lines(pieces.as_py())
-                before = hmm.BEFORE if segment == 0 else -1
-                counts += hmm.count_events(states, hmm.observe(lines)[0], before)
-        yield {"cell": np.flatnonzero(counts), "n": counts[counts > 0]}
+    Lines are counted where they are read. Only each turn's first and last state are shuffled, to
+    count the moves from one turn to the next.
+    """
+    turns = _pieces(turns, id_col, position_col, text_col, column(role_col).alias("role"))
+    schema = extended(turns.drop("text", "role"), "first int, last int, counts array<long>")
+    counted = staged(map_texts(turns, _count_within_turns, schema))
+    within = counted.select(F.posexplode("counts").alias("cell", "n"))
+
+    in_order = Window.partitionBy(*_SEGMENT).orderBy("position", "first", "last")
+    before = F.coalesce(F.lag("last").over(in_order), F.when(F.col("segment") == 0, hmm.BEFORE))
+    moves = counted.withColumn("before", before).where("before >= 0 AND first >= 0")
+    across = moves.select(F.col("before") * hmm.COUNTS_SHAPE[1] + F.col("first"), F.lit(1))
 
     counts = np.zeros(hmm.COUNTS_SHAPE)
-    totals = map_partitions(segments, count, "cell int, n long").groupBy("cell").sum("n")
-    for cell, n in totals.collect():
+    for cell, n in within.union(across).groupBy("cell").sum("n").collect():
         counts.flat[cell] = n
     return TranscriptModel.from_counts(counts)
 
@@ -80,7 +89,7 @@ def parse_transcripts(
     The text is without its marker, a closing ChatML delimiter and the blank lines around it.
     """
     model = model or TranscriptModel.from_counts()
-    segments = _segments(pieces, id_col, position_col, text_col)
+    segments = _segments(_pieces(pieces, id_col, position_col, text_col))
     sizes = segments.groupBy("conv_id").agg(F.count("*").alias("_n"))
     long = staged(sizes.where("_n > 1"))
     if long.count() == 0:
@@ -103,17 +112,24 @@ def render_turns(turns: DataFrame) -> DataFrame:
     return turns.select("conv_id", "turn", "role", "text", rendered.alias("rendered"), trained_on)
 
 
-def _segments(
+def _pieces(
     df: DataFrame, id_col: str, position_col: str, text_col: str, *others: Column
 ) -> DataFrame:
-    """(conv_id, segment, pieces), with the pieces in order."""
+    """(conv_id, segment, position, text, *others) of the pieces that have a text."""
     position, text = column(position_col).cast("long"), column(text_col).cast("string")
-    segment = position - F.pmod(position, F.lit(SEGMENT_POSITIONS))
-    piece = F.struct(position.alias("position"), text.alias("text"), *others).alias("piece")
-    rows = df.where(text.isNotNull()).select(
-        column(id_col).alias("conv_id"), segment.alias("segment"), piece
+    return df.where(text.isNotNull()).select(
+        column(id_col).alias("conv_id"),
+        (position - F.pmod(position, F.lit(SEGMENT_POSITIONS))).alias("segment"),
+        position.alias("position"),
+        text.alias("text"),
+        *others,
     )
-    return rows.groupBy(*_SEGMENT).agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+
+
+def _segments(pieces: DataFrame) -> DataFrame:
+    """(conv_id, segment, pieces), with the pieces in order."""
+    in_order = F.sort_array(F.collect_list(F.struct("position", "text")))
+    return pieces.groupBy(*_SEGMENT).agg(in_order.alias("pieces"))
 
 
 def _parse_whole(segments: DataFrame, model: TranscriptModel) -> DataFrame:
@@ -181,18 +197,31 @@ def _lines(pieces: pa.ListScalar) -> list[str]:
     return [line for text in texts for line in _LINE_BREAK.split(text)]
 
 
-def _labelled_lines(turns: list[dict]) -> tuple[list[str], np.ndarray]:
-    """The lines of some turns and their states, which are -1 where they are not known."""
-    lines, states = [], []
-    for turn in turns:
-        opened = False
-        for line in _LINE_BREAK.split(turn["text"]):
-            kind = hmm.BLANK if not line.strip() else hmm.CONTINUES if opened else hmm.OPENS
-            opened = opened or kind == hmm.OPENS
-            known = opened and turn["role"] in hmm.ROLES
-            lines.append(line)
-            states.append(3 * hmm.ROLES.index(turn["role"]) + kind if known else -1)
-    return lines, np.array(states)
+def _count_within_turns(turns: pa.RecordBatch) -> Columns:
+    """Each turn's `first` and `last` state. The first row carries the `counts` of all of them."""
+    lines, states, lengths = [], [], []
+    for text, role in zip(turns["text"].to_pylist(), turns["role"].to_pylist()):
+        own = _LINE_BREAK.split(text)
+        # A line of unknown state after each turn keeps it apart from the next row's.
+        lines += [*own, ""]
+        states += [*_states_of_turn(own, role), -1]
+        lengths.append(len(own) + 1)
+    states, bounds = np.array(states), offsets_of(lengths)
+    counts = hmm.count_events(states, hmm.observe(lines)[0], before=-1)
+    return columns_of(turns) | {
+        "first": states[bounds[:-1]],
+        "last": states[bounds[1:] - 2],
+        "counts": [counts.ravel(), *[None] * (len(turns) - 1)],
+    }
+
+
+def _states_of_turn(lines: list[str], role: str | None) -> Iterator[int]:
+    """The state of each line of one turn, or -1 where it is not known."""
+    opened = False
+    for line in lines:
+        kind = hmm.BLANK if not line.strip() else hmm.CONTINUES if opened else hmm.OPENS
+        opened = opened or kind == hmm.OPENS
+        yield 3 * hmm.ROLES.index(role) + kind if opened and role in hmm.ROLES else -1
 
 
 def _tidy(turns: DataFrame) -> DataFrame:

@@ -73,6 +73,20 @@ def test_training_finds_held_out_turns_that_have_no_role_in_their_marker(pieces)
     assert found == {key: expected[key] for key in range(100, 120)}
 
 
+def test_training_counts_the_lines_as_if_each_transcript_were_read_in_order(pieces):
+    turns = [("User: a\nb\n", "user"), ("Bot: c", "assistant"), ("Kim: d", None), ("e", "user")]
+    rows = [(conv_id, i, *turn) for conv_id in (1, 2, None) for i, turn in enumerate(turns)]
+
+    model = fit_transcript_model(pieces(random.Random(0).sample(rows, len(rows))))
+
+    user, assistant = (3 * hmm.ROLES.index(role) for role in ("user", "assistant"))
+    states = np.array([user, user + hmm.CONTINUES, user + hmm.BLANK, assistant, -1, user])
+    features, _ = hmm.observe(["User: a", "b", "", "Bot: c", "Kim: d", "e"])
+    expected = hmm.TranscriptModel.from_counts(3 * hmm.count_events(states, features, hmm.BEFORE))
+    np.testing.assert_array_equal(model.transitions, expected.transitions)
+    np.testing.assert_array_equal(model.emissions, expected.emissions)
+
+
 def test_segments_decode_as_the_whole_transcript_does(pieces, monkeypatch):
     # Random counts, lengths and endings keep two paths from being equally likely.
     chance, starts = random.Random(1), ["User: ", "Bot: ", "Kim: ", "", "", "> User: ", None]
