@@ -9,7 +9,8 @@ precision on the original vectors: no link is missed and none is false.
 A block's space is divided into cells by the signs of its first coordinates, more of them for a
 larger label. A vector goes to each cell within half the block's radius, so a close pair meets in
 the cell of its midpoint. That cell, in the first block that admits the pair, is the one to verify
-it. Rotated coordinates are rounded to integers, so that all tasks agree exactly on that.
+it. Rotated coordinates are rounded to integers, so that all tasks agree exactly on that. A label
+that is too small to gain from cells has a single one, which serves the range joins of all blocks.
 
 Odd rows:
 
@@ -131,9 +132,8 @@ class CosineJoin:
 
         sized = heads.drop("digest").withColumn("dims", F.size("vector"))
         labels = staged(sized.groupBy("label", "dims").agg(F.count("*").alias("_n")))
-        halvings = F.ceil(F.log(_SHARE_PER_HALF, CELL_ROWS / F.col("_n")))
-        depth = F.least(F.greatest(halvings, F.lit(0)), F.lit(_MAX_DEPTH)).cast("int")
-        sized = join_per_group(sized, labels, ["label", "dims"], "id").withColumn("depth", depth)
+        labels = labels.withColumn("depth", self._depth(F.col("_n"), F.col("dims")))
+        sized = join_per_group(sized, labels, ["label", "dims"], "id")
         schema = extended(sized.drop("_n"), "point array<short>, cells array<long>")
         placed = staged(map_partitions(sized, self._place, schema))
 
@@ -144,6 +144,12 @@ class CosineJoin:
         loads = members.select("group", F.lit(1 / CELL_ROWS).alias("load"))
         return rows, heads, linking.into_tiles(members, loads)
 
+    def _depth(self, n_vectors: Column, dims: Column) -> Column:
+        """How often to halve a label: never while its slices take fewer copies than its blocks."""
+        halvings = F.ceil(F.log(_SHARE_PER_HALF, CELL_ROWS / n_vectors))
+        divided = n_vectors > CELL_ROWS * F.ceil(dims / self.block_dims)
+        return F.when(divided, F.least(halvings, F.lit(_MAX_DEPTH))).otherwise(0).cast("int")
+
     def _blocks(self, dims: int) -> list[_Block]:
         edges = np.linspace(0, dims, math.ceil(dims / self.block_dims) + 1).round().astype(int)
         # Rounding moves a difference by up to 1 on each axis.
@@ -159,7 +165,7 @@ class CosineJoin:
                 vectors, norms = _with_norms(alike["vector"])
                 points = np.rint((vectors / norms[:, None]) @ _rotation(dims, self.seed) * _SCALE)
                 rows, cells = [], []
-                for number, block in enumerate(self._blocks(dims)):
+                for number, block in enumerate(self._blocks(dims)[: None if depth else 1]):
                     block_rows, block_cells = block.cells_within_reach(points, depth)
                     rows.append(block_rows)
                     cells.append(block_cells + (number << _MAX_DEPTH))
@@ -171,19 +177,20 @@ class CosineJoin:
 
     def _range_join(self, tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
         group = tile["group"][0].as_py()
-        number, cell = divmod(group["cell"], 2**_MAX_DEPTH)
-        *earlier_blocks, block = self._blocks(group["dims"])[: number + 1]
+        own_block, cell = divmod(group["cell"], 2**_MAX_DEPTH)
+        blocks, depth = self._blocks(group["dims"]), group["depth"]
         points = as_matrix(tile["point"]).astype(np.float32)
         vectors, norms = _with_norms(tile["vector"])
-        for left, right, candidates in _sweep(block, points, *linking.sides(tile)):
-            ours, theirs = points[left], points[right]
-            candidates &= block.meet_in(cell, group["depth"], ours, theirs)
-            for earlier in earlier_blocks:
-                candidates &= ~earlier.admits(ours, theirs)
-            if candidates.any():
-                cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
-                i, j = np.nonzero(candidates & (cosines >= self.threshold))
-                yield left[i], right[j], cosines[i, j]
+        for number in [own_block] if depth else range(len(blocks)):
+            for left, right, candidates in _sweep(blocks[number], points, *linking.sides(tile)):
+                ours, theirs = points[left], points[right]
+                candidates &= blocks[number].meet_in(cell, depth, ours, theirs)
+                for earlier in blocks[:number]:
+                    candidates &= ~earlier.admits(ours, theirs)
+                if candidates.any():
+                    cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
+                    i, j = np.nonzero(candidates & (cosines >= self.threshold))
+                    yield left[i], right[j], cosines[i, j]
 
 
 def _sweep(

@@ -51,6 +51,12 @@ def test_cells_slices_and_uneven_blocks_stay_exact(embeddings, no_broadcasts, mo
     assert_exact_components(embeddings, 21)
 
 
+def test_slices_of_an_undivided_label_stay_exact(embeddings, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 50)
+
+    assert_exact_components(embeddings, 64)
+
+
 def test_pairs_give_true_cosines_without_labels(embeddings):
     vectors = clustered(16)[0][:100]
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
