@@ -43,8 +43,7 @@ def join_per_group(
     """Join a few values per group onto the rows that they describe.
 
     `groups` is read more than once, so it should be checkpointed. Its column `_n` holds the number
-    of rows in the group. If it is too large to broadcast, large groups are salted by the row `key`,
-    which unlike a random salt sends a row to the same task when a lost executor's work is redone.
+    of rows in the group. If it is too large to broadcast, this is `join_salted`.
     """
     by = as_names(by)
     key_bytes = F.octet_length(F.concat_ws("", *[column(name).cast("string") for name in by]))
@@ -53,6 +52,18 @@ def join_per_group(
         return join_null_safe(rows, F.broadcast(groups), by, how)
 
     log.info("%d bytes of values per %s are too many to broadcast; salting instead", size, by)
+    return join_salted(rows, groups, by, key, how)
+
+
+def join_salted(
+    rows: DataFrame, groups: DataFrame, by: Names, key: Names, how: str = "inner"
+) -> DataFrame:
+    """A shuffling join that spreads each group with a large `_n` over several tasks.
+
+    The salt is a hash of the row `key`, which unlike a random one sends a row to the same task when
+    a lost executor's work is redone. `_n` may be null for a small group.
+    """
+    by = as_names(by)
     sliced = (
         groups.where(F.col("_n") > ROWS_PER_SLICE)
         .select(*map(column, by), F.ceil(F.col("_n") / ROWS_PER_SLICE).alias("_slices"))
