@@ -11,7 +11,7 @@ The result never depends on partitioning, even when a tolerance lets the search
 """
 
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from math import ceil, floor
@@ -43,15 +43,16 @@ REPEATS = "_repeats"
 Share = float | Fraction
 
 
-def _bucket(digits: int | None) -> Column:
-    """`_value` rounded to its leading binary digits, or with all of them for None.
+def _bucket(values: DataFrame, digits: int | None) -> Column:
+    """`_value`, less any `_origin`, rounded to its leading binary digits; as it is for None.
 
     This is Veltkamp's splitting (Dekker 1971), scaled down first so that it cannot overflow.
     Rounding never reverses an order, so every bucket is an interval of values.
     """
     if digits is None:
         return F.col("_value").alias("_bucket")
-    small = f"(double(_value) * {2.0**-53!r}D)"
+    offset = "(double(_value) - _origin)" if "_origin" in values.columns else "double(_value)"
+    small = f"({offset} * {2.0**-53!r}D)"
     large = f"({small} * {2.0 ** (53 - digits) + 1!r}D)"
     return F.expr(f"{large} - ({large} - {small}) AS _bucket")
 
@@ -66,7 +67,7 @@ def more_digits(digits: int, largest: int, shared_by: int = 1) -> int | None:
 def _divide(values: DataFrame, within: Sequence[str], digits: int | None) -> DataFrame:
     """Buckets with `_before`, the number of values in lower ones, and the `_total` of them all."""
     size = f"sum({REPEATS})" if REPEATS in values.columns else "count(*)"
-    buckets = values.groupBy(*map(column, within), _bucket(digits)).agg(
+    buckets = values.groupBy(*map(column, within), _bucket(values, digits)).agg(
         *map(F.expr, [f"{size} AS _size", "min(_value) AS _low", "max(_value) AS _high"])
     )
     over = f"PARTITION BY {', '.join(map(quoted, within))} ORDER BY _low ROWS BETWEEN"
@@ -145,16 +146,20 @@ def _join_buckets(values: DataFrame, buckets: DataFrame) -> DataFrame:
     return values.select(key, "*").drop("_bucket").join(F.broadcast(keyed), "_key")
 
 
-def search_ranks(df: DataFrame, wanted: Column, tolerance: float = 0.0) -> list[RankedValues]:
+def search_ranks(
+    df: DataFrame, wanted: Column, tolerance: float = 0.0, origins: Sequence[float] = ()
+) -> list[RankedValues]:
     """Find the finite values at the `wanted` ranks, `near_shares` or `near_steps`, of every column.
 
     The columns are of one numeric type and share their passes. With a `tolerance`, a value may be
-    off by that share of n in rank.
+    off by that share of n in rank. Buckets are finest around the columns' `origins`, by default 0.
     """
     names = [name for name in df.columns if name != REPEATS]
     entries = f"posexplode(array({', '.join(map(quoted, names))})) AS (_column, _value)"
     values = df.selectExpr(entries, *{REPEATS}.intersection(df.columns))
     values = values.where("abs(double(_value)) < double('inf')")
+    if origins:
+        values = values.withColumn("_origin", F.lit([*map(float, origins)])[F.col("_column")])
     # Twice the columns get one digit less, which keeps the number of buckets about the same.
     digits = max(1, FIRST_DIGITS + 1 - len(names).bit_length())
     buckets = first_buckets(values, ["_column"], digits)
@@ -170,7 +175,7 @@ def search_ranks(df: DataFrame, wanted: Column, tolerance: float = 0.0) -> list[
             return [RankedValues(sorted(own, key=lambda b: b["_start"])) for own in settled]
 
         parents = small_table(df.sparkSession, unsettled, buckets.schema)
-        candidates = _join_buckets(values.select("*", _bucket(digits)), parents)
+        candidates = _join_buckets(values.select("*", _bucket(values, digits)), parents)
         # Many open values must fall into few parts, so that they shrink before the shuffle.
         open_values = sum(b["_size"] for b in unsettled)
         are_many = open_values > max(FEW_VALUES, max(b["_n"] for b in unsettled) // 50)
@@ -179,6 +184,18 @@ def search_ranks(df: DataFrame, wanted: Column, tolerance: float = 0.0) -> list[
         buckets = finer_buckets(candidates, ["_column"], digits)
 
 
+def search_near_guesses(
+    df: DataFrame, value: Column, guesses: Mapping[Share, float], reach: float = REACH
+) -> dict[Share, RankedValues]:
+    """Find the ranks within `reach` of each share, given a guess of the `value` there.
+
+    A close guess saves a pass. A poor one costs passes, but the result is as exact.
+    """
+    copies = df.select(*[value.alias(f"v{i}") for i in range(len(guesses))])
+    wanted = F.array(*[near_shares([share], reach) for share in guesses])[F.col("_column")]
+    return dict(zip(guesses, search_ranks(copies, wanted, origins=list(guesses.values()))))
+
+
 def search_columns(
     df: DataFrame, columns: Sequence[str], wanted: Column, tolerance: float = 0.0
 ) -> dict[str, RankedValues]:

@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegralType
 from plumbline.functions.columns import Names, as_names, column
 from plumbline.operators import grouping
 from plumbline.operators.grouped_quantiles import grouped_order_statistics
-from plumbline.operators.quantiles import near_shares, search_ranks
+from plumbline.operators.quantiles import near_shares, search_near_guesses, search_ranks
 from plumbline.operators.relational import first_rows
 from plumbline.operators.schema import require_columns
 from plumbline.sources.scratch import checkpointed
@@ -93,13 +93,15 @@ def three_way_split(
 ) -> DataFrame:
     """Add `split`, with T = ceil(test * N) test and ceil(validate * (N - T)) validate rows."""
     lot = _lot(df, key, seed, "split")
+    shares = _end_shares(test, validate)
+    guesses = {share: _lot_at(share) for share in shares.values()}
     # Rounding both sizes up moves the end of a set at most two ranks from its share.
-    wanted = near_shares(list(_end_shares(test, validate).values()), reach=3)
-    (lots,) = search_ranks(df.select(lot.alias("lot")), wanted)
-    n_test = ceil(_share(test) * lots.n)
-    n_validate = ceil(_share(validate) * (lots.n - n_test))
+    lots = search_near_guesses(df, lot, guesses, reach=3)
+    n = lots[shares[TEST]].n
+    n_test = ceil(_share(test) * n)
+    n_validate = ceil(_share(validate) * (n - n_test))
     ends = [(TEST, n_test, n_test), (VALIDATE, n_validate, n_test + n_validate)]
-    last_lots = {name: lots.at(end - 1) for name, size, end in ends if size}
+    last_lots = {name: lots[shares[name]].at(end - 1) for name, size, end in ends if size}
     return df.withColumn(SPLIT, _assign(lot, last_lots))
 
 

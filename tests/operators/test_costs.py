@@ -51,11 +51,11 @@ WORK = {
     "pooled_fences": (1 + 2 * 2, OutlierFilter(FEW_VALUED + CONTINUOUS[:2], pooled=2).fit),
     "fences_with_a_large_group": (3, lambda df: fence_by_group(df).count()),
     "scaler_comparison": (4, lambda df: distributions.scaling_effects(df, "c", SCALERS).collect()),
-    "wrangling": (10, lambda df: wrangle(as_homes(df)).count()),
+    "wrangling": (9, lambda df: wrangle(as_homes(df)).count()),
     "estimators": (1, lambda df: evaluation.estimator_sums(df, "c", "y", default_estimators())),
     "strongest": (1, lambda df: selection.strongest_features(df, FEATURES, FEATURES, 2)),
     "approximate_fences": (4, OutlierFilter(CONTINUOUS, tolerance=0.0005).fit),
-    "exact_split": (2, lambda df: three_way_split(df, "id")),
+    "exact_split": (1, lambda df: three_way_split(df, "id")),
     "stable_split": (0, lambda df: stable_split(df, "id")),
     "f_scores": (1, lambda df: selection.score_features(df, FEATURES, "y", 2)),
     "elimination": (1, lambda df: selection.eliminate_features(training(df), 1, Lasso())),

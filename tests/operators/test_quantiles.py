@@ -96,3 +96,18 @@ def test_grouped_quantiles_with_hot_tiny_and_null_groups(numbers, any_budget, an
 
     expected = pd.Series(values).groupby(groups, dropna=False).describe()
     assert_close(result, expected[["count", "25%", "75%"]], rtol=1e-15, atol=1e-15)
+
+
+@pytest.mark.parametrize("error", [0, 2.0**40, -(2.0**64)])
+def test_a_guess_of_any_quality_leaves_the_ranks_exact(spark, error):
+    draw = np.random.default_rng(2).integers
+    # Half of the values are so close together that many round to the same double.
+    values = sorted([*draw(-(2**63), 0, 1000).tolist(), *(2**62 + draw(0, 5000, 1001)).tolist()])
+    df = small_table(spark, [(value,) for value in values], "x long")
+    ranks = {0.25: 500, 0.75: 1500}
+
+    guesses = {share: values[rank] + error for share, rank in ranks.items()}
+    found = module.search_near_guesses(df, df["x"], guesses)
+
+    for share, rank in ranks.items():
+        assert (found[share].n, found[share].at(rank)) == (len(values), values[rank])
