@@ -38,9 +38,16 @@ from plumbline.llm.support.arrays import (
     ranges,
     run_offsets,
 )
-from plumbline.llm.support.tables import broadcast_if_small, id_and_text, one_per_id, whole_row
+from plumbline.llm.support.tables import (
+    broadcast_if_small,
+    fits_broadcast,
+    id_and_text,
+    one_per_id,
+    whole_row,
+)
 from plumbline.llm.support.tasks import Columns, map_texts
 from plumbline.llm.support.texts import Texts
+from plumbline.operators.grouping import join_salted
 from plumbline.sources.scratch import staged
 
 # The bands that a leader leads are noted in the bits of one long.
@@ -173,10 +180,14 @@ class JaccardJoin:
 def _followers(heads: DataFrame) -> DataFrame:
     """(id, group, led): each leader of a shared bucket of a head, and the bands that it leads."""
     banded = heads.select("id", F.posexplode("bands").alias("band", "bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("id").alias("group"), F.count("*").alias("size"))
-    leaders = staged(buckets.where("size > 1").drop("size"))
+    buckets = banded.groupBy("bucket").agg(F.min("id").alias("group"), F.count("*").alias("_n"))
+    shared = staged(buckets.where("_n > 1"))
+    if fits_broadcast(leaders := shared.drop("_n")):
+        following = banded.join(F.broadcast(leaders), "bucket")
+    else:
+        following = join_salted(banded, shared, "bucket", "id")
     led = F.bit_or(F.expr("shiftleft(1L, band)")).alias("led")
-    return banded.join(broadcast_if_small(leaders), "bucket").groupBy("id", "group").agg(led)
+    return following.groupBy("id", "group").agg(led)
 
 
 def _owned_collisions(
