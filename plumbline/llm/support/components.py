@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.llm.support.tables import look_up
 from plumbline.llm.support.tasks import Columns, map_partitions
 from plumbline.sources.scratch import staged
 
@@ -36,8 +37,8 @@ def join_sets(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndar
 def connected_components(links: DataFrame) -> DataFrame:
     """For each node that can reach a smaller one, the smallest that it can reach: (id, parent).
 
-    Each link leads from `id` to a smaller `parent`. Links are dealt out by `id`, so a hub with very
-    many children burdens no task. `links` is read more than once and should be staged.
+    Each link leads from `id` to a smaller `parent`. Links are dealt out and salted by `id`, so a hub
+    with very many children burdens no task. `links` is read more than once and should be staged.
     """
     links = links.select("id", "parent")
     tasks = max(1, math.ceil(links.count() / LINKS_PER_TASK))
@@ -46,8 +47,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         stars = staged(stars)
         if _are_disjoint(stars):
             return stars
-        above = stars.groupBy(F.col("id").alias("node")).agg(F.min("parent").alias("grandparent"))
-        skipping = stars.join(above, F.col("parent") == F.col("node"), "left")
+        above = staged(stars.groupBy("id").agg(F.min("parent")).toDF("parent", "grandparent"))
+        skipping = look_up(stars, above, "parent", "id", "left")
         # Many tasks find the same link between two hubs, and one copy of it is enough.
         links = skipping.selectExpr("id", "coalesce(grandparent, parent) AS parent").distinct()
 

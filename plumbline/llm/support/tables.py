@@ -5,8 +5,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import column, literal
-from plumbline.operators.grouping import top_per_group
+from plumbline.functions.columns import Names, column, literal
+from plumbline.operators import grouping
 from plumbline.sources.scratch import staged
 
 # A table that grows with the corpus is broadcast only if it measures at most this.
@@ -46,6 +46,29 @@ def broadcast_if_small(table: DataFrame, variable_bytes: Column | int = 0) -> Da
     return F.broadcast(table) if fits_broadcast(table, variable_bytes) else table
 
 
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str,
+    key: Names,
+    how: str = "inner",
+    variable_bytes: Column | int = 0,
+) -> DataFrame:
+    """Join a staged table onto rows of which very many may share one value of `on`, never null.
+
+    Unless the table `fits_broadcast`, a first pass counts the rows, and crowded values are salted
+    by the row `key`.
+    """
+    if fits_broadcast(table, variable_bytes):
+        return rows.join(F.broadcast(table), on, how)
+    counts = rows.groupBy(on).agg(F.count("*").alias("_n"))
+    crowded = broadcast_if_small(
+        staged(counts.where(F.col("_n") > grouping.ROWS_PER_SLICE)),
+        F.octet_length(F.col(on).cast("string")),
+    )
+    return grouping.join_salted(rows, table.join(crowded, on, "left"), on, key, how).drop("_n")
+
+
 def one_per_id(df: DataFrame, id_col: str, *content: str) -> DataFrame:
     """Of rows that share an id, keep the one with the greatest `content`. Null ids all stay.
 
@@ -58,7 +81,7 @@ def one_per_id(df: DataFrame, id_col: str, *content: str) -> DataFrame:
     repeated = broadcast_if_small(staged(repeated))
     rows = df.select(column(id_col).alias("id"), whole_row(df))
     order = [*[F.col("row")[name].desc() for name in content], F.col("row").cast("string")]
-    chosen = top_per_group(rows.join(repeated, "id", "left_semi"), "id", order, 1, "rank")
+    chosen = grouping.top_per_group(rows.join(repeated, "id", "left_semi"), "id", order, 1, "rank")
     return rows.join(repeated, "id", "left_anti").select("row.*").union(chosen.select("row.*"))
 
 
