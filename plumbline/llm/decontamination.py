@@ -8,6 +8,9 @@ each stretch of k-grams as a fingerprint. Stretches are no longer than a window,
 of a window shares a fingerprint with it, while only about two k-grams in seven are joined. Each hit
 is then extended to the whole windows around it, and these are compared word for word.
 
+The benchmark's fingerprints are broadcast if they are few. Otherwise a Bloom filter of fixed size
+is, and only the fingerprints that pass it are shuffled, salted where many documents share one.
+
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. Odd rows:
 
 - A null or wordless text has no words and no windows. Texts of any length are used whole.
@@ -25,7 +28,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import column
-from plumbline.llm.support.tables import broadcast_if_small, id_and_text, text_of, whole_row
+from plumbline.llm.support.bloom import flag_possible_members
+from plumbline.llm.support.tables import (
+    broadcast_if_small,
+    fits_broadcast,
+    id_and_text,
+    look_up,
+    text_of,
+    whole_row,
+)
 from plumbline.operators.grouping import join_null_safe
 from plumbline.sources.scratch import staged
 
@@ -37,6 +48,7 @@ _PAGE_WORDS = 256
 
 # The hash of its text tells a document from others whose id is the same, or null as well.
 _KEY = ["doc_id", "text_hash"]
+_PLACE = [*_KEY, "start"]
 
 
 @dataclass(frozen=True)
@@ -106,7 +118,7 @@ class Decontaminator:
         holds, as sorted strings, the items of which a window occurs.
         """
         sizes, matches = self._search(docs, benchmark)
-        positions = F.flatten(F.collect_list(F.sequence("start", F.col("end") - 1)))
+        positions = F.flatten(F.collect_set(F.sequence("start", F.col("end") - 1)))
         findings = matches.groupBy(*_KEY).agg(
             F.sort_array(F.array_distinct(positions)).alias("hit"),
             F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
@@ -136,11 +148,7 @@ class Decontaminator:
         windows = self._windows(benchmark)
         winnowings = self._winnowings(windows)
         texts = self._keyed(docs)
-
-        # Each row's first fingerprint stays even without a hit, to carry its number of words.
-        known = _window_fingerprints(windows, winnowings).withColumn("is_hit", F.lit(True))
-        probed = _fingerprints(texts, winnowings).join(known, "fingerprint", "left")
-        probed = staged(probed.where("is_first OR is_hit").drop("fingerprint"))
+        probed = _probe(_fingerprints(texts, winnowings), _window_fingerprints(windows, winnowings))
 
         hits = F.collect_set(F.struct("k", "start")).alias("hits")
         suspects = staged(probed.where("is_hit").groupBy(*_KEY).agg(hits))
@@ -150,7 +158,7 @@ class Decontaminator:
             *_KEY, F.inline(F.concat(*runs))
         )
         window_bytes = F.octet_length("phrase") + 32 * F.size("item_ids")
-        matches = extended.join(broadcast_if_small(windows, window_bytes), "phrase")
+        matches = look_up(extended, windows, "phrase", _PLACE, variable_bytes=window_bytes)
         return probed.where("is_first").select(*_KEY, "n_words"), matches
 
     def _windows(self, benchmark: DataFrame) -> DataFrame:
@@ -215,7 +223,20 @@ def _window_fingerprints(windows: DataFrame, winnowings: list[_Winnowing]) -> Da
         found.append(F.when(F.col("length").isin(*way.lengths), _least(list(kgrams.values()))))
     hashed = windows.withColumn("hashes", _hashed(F.split("phrase", " ")))
     fingerprints = hashed.select(F.coalesce(*found).alias("fingerprint"))
-    return broadcast_if_small(staged(fingerprints.distinct()))
+    return staged(fingerprints.distinct())
+
+
+def _probe(found: DataFrame, known: DataFrame) -> DataFrame:
+    """The places of the fingerprints that are `known`, marked `is_hit`.
+
+    Each text's first fingerprint stays even without a hit, to carry its number of words.
+    """
+    known = known.withColumn("is_hit", F.lit(True))
+    if not fits_broadcast(known):
+        screened = flag_possible_members(found, known, "fingerprint", "may_hit")
+        found = staged(screened.where("is_first OR may_hit").drop("may_hit"))
+    probed = look_up(found, known, "fingerprint", _PLACE, "left")
+    return staged(probed.where("is_first OR is_hit").drop("fingerprint"))
 
 
 def _words(text: Column) -> Column:

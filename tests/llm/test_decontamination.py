@@ -58,6 +58,13 @@ def test_short_items_and_tied_hashes_without_broadcasts(corpus, items, no_broadc
     assert_exact_report(corpus, items, texts, item_texts, Decontaminator())
 
 
+def test_a_passage_in_most_documents_is_found_without_broadcasts(corpus, items, no_broadcasts):
+    question = prose(14, 1)
+    texts = [" ".join(prose(i % 9, 10 + i) + question[: 14 if i % 4 else 9]) for i in range(120)]
+
+    assert_exact_report(corpus, items, texts, [" ".join(question)], Decontaminator())
+
+
 def test_rows_with_null_or_repeated_ids_are_judged_by_their_own_text(corpus, items):
     docs = corpus([(1, "a leak"), (1, "a leak"), (1, "fine"), (None, "leak!"), (None, None)])
     benchmark = items([(None, "leak"), (7, "a leak"), (7, "a leak")])

@@ -6,10 +6,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from plumbline.llm.support import components
+from plumbline.llm.support import bloom, components
 from plumbline.llm.support.arrays import hash_runs, mix
 from plumbline.llm.support.hash_table import HashTable
-from plumbline.llm.support.tables import numbered, one_per_id
+from plumbline.llm.support.tables import look_up, numbered, one_per_id
 from plumbline.llm.support.texts import Texts
 from plumbline.sources.tables import small_table
 from tests.llm.corpora import classes_of, words_of
@@ -75,3 +75,39 @@ def test_one_row_stays_per_id_and_all_without_one(corpus):
 
     assert kept.columns == docs.columns
     assert sorted(row.text for row in kept.collect()) == ["b", "c", "d", "d"]
+
+
+def test_a_crowded_value_is_looked_up_by_many_tasks(spark, no_broadcasts):
+    rows = spark.range(1200).selectExpr("id", "IF(id < 800, 0, id) AS value")
+    table = spark.range(0, 1200, 2).selectExpr("id AS value", "id + 1 AS found")
+
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        joined = look_up(rows, table, "value", "id", "left")
+        placed = joined.select("id", "found", F.spark_partition_id().alias("task")).collect()
+
+    expected = [1] * 800 + [None if i % 2 else i + 1 for i in range(800, 1200)]
+    assert sorted(joined.columns) == ["found", "id", "value"]
+    assert [row.found for row in sorted(placed)] == expected
+    assert np.bincount([row.task for row in placed]).max() < 400
+
+
+def test_a_hub_moves_to_a_smaller_root_without_broadcasts(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 40)
+    links = spark.range(1, 100).selectExpr("id", "bigint(id > 1) AS parent")
+
+    found = components.connected_components(links)
+
+    assert sorted(found.collect()) == [(i, 0) for i in range(1, 100)]
+
+
+def test_the_bloom_filter_passes_all_members_and_few_strangers(spark, monkeypatch):
+    # As full as the whole filter is with ten million members.
+    monkeypatch.setattr(bloom, "BLOCKS", 64)
+    rows = spark.range(-1, 100_000).selectExpr("id", "IF(id < 0, NULL, xxhash64(id)) AS hash")
+
+    flagged = bloom.flag_possible_members(rows, rows.where("id < 10000"), "hash", "passes")
+
+    passed = {row.id for row in flagged.where("passes").collect()}
+    assert flagged.columns == ["id", "hash", "passes"]
+    assert passed >= set(range(10_000)) and -1 not in passed
+    assert len(passed) - 10_000 < 0.015 * 90_000
