@@ -45,7 +45,7 @@ from plumbline.llm.support.tables import (
     one_per_id,
     whole_row,
 )
-from plumbline.llm.support.tasks import Columns, map_texts
+from plumbline.llm.support.tasks import Columns, map_texts, text_chunks
 from plumbline.llm.support.texts import Texts
 from plumbline.operators.grouping import join_salted
 from plumbline.sources.scratch import staged
@@ -143,6 +143,11 @@ class JaccardJoin:
         ngrams = hash_runs(words.hashes(), ranges(words.offsets[:-1], counts), lengths)
         return ngrams, offsets_of(counts)
 
+    def _tile_ngrams(self, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """`_ngrams` of a whole tile, hashed chunk by chunk to keep the working arrays small."""
+        ngrams, offsets = zip(*[self._ngrams(chunk["text"]) for chunk in text_chunks([tile])])
+        return np.concatenate(ngrams), offsets_of(np.concatenate([*map(np.diff, offsets)]))
+
     def _sketch(self, chunk: pa.RecordBatch) -> Columns:
         ngrams, offsets = self._ngrams(chunk["text"])
         bands, rows = self.banding()
@@ -171,7 +176,7 @@ class JaccardJoin:
             candidates &= left[:, None] < right
         if not candidates.any():
             return
-        sizes, shared = _overlaps(*self._ngrams(tile["text"]), left, right)
+        sizes, shared = _overlaps(*self._tile_ngrams(tile), left, right)
         similarity = shared / (sizes[left, None] + sizes[right] - shared)
         i, j = np.nonzero(candidates & (similarity >= self.threshold))
         yield left[i], right[j], similarity[i, j]

@@ -1,6 +1,8 @@
 """Running NumPy and Arrow code inside Spark tasks, on a bounded amount of data at a time."""
 
+import ctypes
 import os
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
 
@@ -61,7 +63,12 @@ def map_partitions(
 ) -> DataFrame:
     """`mapInArrow` for a step that yields plain columns. Only those of the schema are kept."""
     schema, build = _output(df, schema)
-    return df.mapInArrow(lambda batches: map(build, step(batches)), schema)
+
+    def run(batches):
+        yield from map(build, step(batches))
+        _release_freed_memory()
+
+    return df.mapInArrow(run, schema)
 
 
 def map_texts(
@@ -81,11 +88,21 @@ def map_groups(
     schema, build = _output(df, schema)
 
     def run(group):
-        return pa.Table.from_batches([build(step(group.combine_chunks().to_batches()[0]))])
+        result = build(step(group.combine_chunks().to_batches()[0]))
+        if group.get_total_buffer_size() > CHUNK_BYTES:
+            _release_freed_memory()
+        return pa.Table.from_batches([result])
 
     return df.groupBy(*by).applyInArrow(run, schema)
 
 
+def _release_freed_memory() -> None:
+    """Workers outlive their tasks, and their allocators would hold on to what a large one took."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _output(
     df: DataFrame, schema: str | StructType
 ) -> tuple[StructType, Callable[[Columns], pa.RecordBatch]]:
