@@ -1,7 +1,10 @@
 """Small files and folder listings, on whatever file system the cluster uses."""
 
+import errno
+import os
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -35,7 +38,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all. An existing file is an error."""
+    """Create a small file that appears whole or not at all. An existing file is an error.
+
+    Of several writers at once exactly one succeeds, on mounted folders and wherever renaming never
+    replaces a file, as on HDFS. An object store that renames by copying may let the last one win.
+    """
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
@@ -46,5 +53,25 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+    try:
+        _publish(file_system, draft, location)
+    except (OSError, Py4JJavaError) as error:
+        if file_system.exists(location):
+            raise FileExistsError(path) from error
+        raise
+    finally:
+        file_system.delete(draft, False)
+
+
+def _publish(file_system, draft, location) -> None:
+    """Give a draft its final name, unless that is taken."""
+    if file_system.getUri().getScheme() == "file":
+        # A POSIX rename would replace a rival's file, and a hard link does not.
+        try:
+            os.link(*(file_system.makeQualified(p).toUri().getPath() for p in (draft, location)))
+            return
+        except OSError as error:
+            if error.errno not in (errno.EPERM, errno.ENOTSUP, errno.ENOSYS):
+                raise
     if not file_system.rename(draft, location):
-        raise OSError(f"could not create {path}")
+        raise OSError(f"could not create {location}")

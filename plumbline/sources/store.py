@@ -3,7 +3,11 @@
 Every write goes to a new folder under `<store>/<name>/`, and counts only once a manifest names it.
 Manifests are numbered without gaps, so the newest is found by a few probes and no folder is ever
 listed. Nothing is overwritten or deleted, so a rerun replaces a result without disturbing anyone
-who is still reading the earlier one. Each name has one writer at a time.
+who is still reading the earlier one.
+
+Writers take no locks. Of those that aim for the same manifest number only one can create it. The
+others then adopt its version if they were filling a cache, add to it if they were appending, and
+get a `WriteConflict` if they were replacing it.
 """
 
 import json
@@ -30,6 +34,10 @@ PARQUET, CSV = "parquet", "csv"
 Loaded = TypeVar("Loaded", bound=MLReadable)
 
 
+class WriteConflict(FileExistsError):
+    """Another writer committed a version of the same name first."""
+
+
 class Store:
     """Tables and fitted models in `folder`, by default a new one under `spark.checkpoint.dir`."""
 
@@ -66,16 +74,7 @@ class Store:
 
         With `partition_by`, each value of that column gets a subfolder that is a table by itself.
         """
-        version = self._next_version(name)
-        if file_format == PARQUET:
-            df.write.parquet(self._path(name, version), partitionBy=partition_by)
-        elif file_format == CSV and partition_by is None:
-            write_csv(df, self._path(name, version))
-        else:
-            raise ValueError(f"tables are stored as {PARQUET} or as unpartitioned {CSV}")
-        manifest = {"format": file_format, "schema": df.schema.jsonValue(), "parts": [version]}
-        self._commit(name, manifest)
-        return self._open(name, manifest)
+        return self._write_after(self._newest(name), name, df, file_format, partition_by)
 
     def write_all(
         self, builders: Mapping[str, Callable[[], DataFrame]], partition_by: str | None = None
@@ -89,29 +88,32 @@ class Store:
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add rows to a Parquet table, all or none of them, and return the whole table."""
-        earlier = self._newest(name)
-        if earlier is None:
-            return self.write(name, df)
-        columns = StructType.fromJson(earlier["schema"]).simpleString()
-        if earlier["format"] != PARQUET or columns != df.schema.simpleString():
-            raise ValueError(f"cannot append {df.schema.simpleString()} to {name!r} of {columns}")
-        version = self._next_version(name)
+        earlier = self._appendable(name, df)
+        version = self._version_after(earlier)
         df.write.parquet(self._path(name, version))
-        manifest = {**earlier, "parts": [*earlier["parts"], version]}
-        self._commit(name, manifest)
-        return self._open(name, manifest)
+        while True:
+            manifest = earlier or {"format": PARQUET, "schema": df.schema.jsonValue(), "parts": []}
+            try:
+                parts = [*manifest["parts"], version]
+                return self._open(name, self._commit(name, {**manifest, "parts": parts}, earlier))
+            except WriteConflict:
+                earlier = self._appendable(name, df)
 
     def cached(
         self, name: str, build: Callable[[], DataFrame], file_format: str = PARQUET
     ) -> DataFrame:
         """A read-through cache: `build` is called only if no complete version exists.
 
+        Jobs that miss it at the same time each build it, and all return the one committed first.
         A cache in the other format is converted once, without a call to `build`, and both are kept.
         """
-        manifest = self._newest(name)
-        if manifest is None:
-            return self.write(name, build(), file_format)
+        if not self.has(name):
+            try:
+                return self._write_after(None, name, build(), file_format)
+            except WriteConflict:
+                log.info("another job has filled the cache %s in %s first", name, self.folder)
         log.info("using the cached %s in %s", name, self.folder)
+        manifest = self._manifest(name)
         table = self._open(name, manifest)
         if manifest["format"] == file_format:
             return table
@@ -119,9 +121,10 @@ class Store:
 
     def save_model(self, name: str, model: MLWritable) -> None:
         """Replace a fitted model or a whole `PipelineModel`."""
-        version = self._next_version(name)
+        earlier = self._newest(name)
+        version = self._version_after(earlier)
         model.save(self._path(name, version))
-        self._commit(name, {"parts": [version]})
+        self._commit(name, {"parts": [version]}, earlier)
 
     def load_model(self, name: str, kind: type[Loaded]) -> Loaded:
         """The current version of a saved model of class `kind`."""
@@ -133,17 +136,47 @@ class Store:
     def _manifest_path(self, name: str, number: int) -> str:
         return self._path(name, f"_manifests/{number:010d}.json")
 
-    def _next_version(self, name: str) -> str:
-        newest = self._newest(name)
-        # The suffix keeps a retry apart from tasks of a stopped run that may still be writing.
-        return f"{newest['number'] + 1 if newest else 1:010d}-{uuid4().hex[:8]}"
+    def _version_after(self, earlier: dict | None) -> str:
+        # The suffix keeps rivals apart, and a retry from a stopped run that may still be writing.
+        return f"{_number_after(earlier):010d}-{uuid4().hex[:8]}"
 
-    def _commit(self, name: str, manifest: dict) -> None:
-        number = int(manifest["parts"][-1].partition("-")[0])
-        manifest = {**manifest, "number": number}
-        files.write_text(self.spark, self._manifest_path(name, number), json.dumps(manifest))
+    def _write_after(
+        self,
+        earlier: dict | None,
+        name: str,
+        df: DataFrame,
+        file_format: str,
+        partition_by: str | None = None,
+    ) -> DataFrame:
+        version = self._version_after(earlier)
+        if file_format == PARQUET:
+            df.write.parquet(self._path(name, version), partitionBy=partition_by)
+        elif file_format == CSV and partition_by is None:
+            write_csv(df, self._path(name, version))
+        else:
+            raise ValueError(f"tables are stored as {PARQUET} or as unpartitioned {CSV}")
+        manifest = {"format": file_format, "schema": df.schema.jsonValue(), "parts": [version]}
+        return self._open(name, self._commit(name, manifest, earlier))
+
+    def _appendable(self, name: str, df: DataFrame) -> dict | None:
+        """The newest manifest, if any, which must be of a Parquet table with the same columns."""
+        if earlier := self._newest(name):
+            columns, added = StructType.fromJson(earlier["schema"]).simpleString(), df.schema
+            if earlier["format"] != PARQUET or columns != added.simpleString():
+                raise ValueError(f"cannot append {added.simpleString()} to {name!r} of {columns}")
+        return earlier
+
+    def _commit(self, name: str, manifest: dict, earlier: dict | None) -> dict:
+        """Make a manifest the successor of the `earlier` one, unless that has one already."""
+        manifest = {**manifest, "number": _number_after(earlier)}
+        path = self._manifest_path(name, manifest["number"])
+        try:
+            files.write_text(self.spark, path, json.dumps(manifest))
+        except FileExistsError as error:
+            raise WriteConflict(f"another job has just stored {name!r} in {self.folder}") from error
         self._last_seen[name] = manifest
         log.info("stored %s in %s", name, self.folder)
+        return manifest
 
     def _newest(self, name: str) -> dict | None:
         """Search on from the last manifest seen, in steps that double and then halve."""
@@ -173,3 +206,7 @@ class Store:
         if manifest["format"] == CSV:
             return read_csv(self.spark, paths[0], schema, LINE_BREAK)
         return self.spark.read.schema(schema).parquet(*paths).selectExpr(*map(quoted, schema.names))
+
+
+def _number_after(manifest: dict | None) -> int:
+    return manifest["number"] + 1 if manifest else 1

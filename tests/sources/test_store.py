@@ -1,7 +1,9 @@
 """Stored tables are replaced and extended whole or not at all."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from itertools import count
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +13,7 @@ from plumbline.operators.schema import feature_columns, mark_categorical
 from plumbline.sources import files
 from plumbline.sources.keyed_table import KeyedTable
 from plumbline.sources.scratch import shared_folder
-from plumbline.sources.store import CSV, PARQUET, Store
+from plumbline.sources.store import CSV, PARQUET, Store, WriteConflict
 from plumbline.sources.tables import small_table
 
 
@@ -130,3 +132,58 @@ def test_finding_the_newest_version_does_not_get_dearer(spark, store, monkeypatc
     newest = store.paths("m")
     assert len(probes) == 1
     assert Store(spark, store.folder).paths("m") == newest and len(probes) <= 15
+
+
+def race(monkeypatch, writers):
+    """Run the writers so that all find the first manifest missing before any creates it."""
+    publish, together, calls = files._publish, Barrier(len(writers), timeout=120), count()
+
+    def publish_together(*arguments):
+        if next(calls) < len(writers):
+            together.wait()
+        publish(*arguments)
+
+    monkeypatch.setattr(files, "_publish", publish_together)
+    with ThreadPoolExecutor(len(writers)) as pool:
+        return [pool.submit(writer) for writer in writers]
+
+
+@pytest.mark.parametrize("formats", [(PARQUET,) * 4, (CSV, PARQUET)])
+def test_jobs_that_fill_a_cache_at_once_get_the_same_rows(spark, store, monkeypatch, formats):
+    def job(number, file_format):
+        own = Store(spark, store.folder)
+        return lambda: own.cached("t", lambda: spark.range(number, number + 1), file_format)
+
+    results = race(monkeypatch, [job(*numbered) for numbered in enumerate(formats)])
+
+    assert all(one.result().collect() == store.read("t").collect() for one in results)
+    assert store.read("t").count() == 1
+
+
+def test_a_cache_that_is_filled_during_a_slow_build_is_not_replaced(spark, store):
+    def slow_build():
+        Store(spark, store.folder).cached("t", lambda: spark.range(2))
+        return spark.range(5)
+
+    assert store.cached("t", slow_build).count() == store.read("t").count() == 2
+
+
+def test_appends_at_once_lose_no_rows(spark, store, monkeypatch):
+    def job(number):
+        return lambda: Store(spark, store.folder).append("t", spark.range(number, number + 1))
+
+    for one in race(monkeypatch, [job(number) for number in range(3)]):
+        one.result()
+
+    assert sorted(row.id for row in store.read("t").collect()) == [0, 1, 2]
+
+
+def test_of_two_replacements_at_once_one_is_refused(spark, store, monkeypatch, tmp_path):
+    def job(size):
+        return lambda: Store(spark, store.folder).write("t", spark.range(size))
+
+    lost, won = sorted(race(monkeypatch, [job(1), job(2)]), key=lambda one: not one.exception())
+
+    assert isinstance(lost.exception(), WriteConflict)
+    assert won.result().count() == store.read("t").count()
+    assert not list(tmp_path.rglob("*_draft*"))
