@@ -29,12 +29,17 @@ def write_csv(df: DataFrame, folder: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, line_break: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    line_break: str | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV files with headers. A header or a value that breaks the schema fails the job.
 
     Without a schema the types are inferred, which costs one more pass over the files. Without a
-    `line_break`, each file's own is detected.
+    `line_break`, each file's own is detected. A file whose text may hold line breaks is read by a
+    single task. Turn off `multi_line` if every record is one line, and large files are split.
     """
     has_text = schema is None or any(isinstance(field.dataType, StringType) for field in schema)
     return spark.read.options(**_DIALECT).csv(
@@ -42,7 +47,7 @@ def read_csv(
         schema=schema,
         inferSchema=schema is None,
         enforceSchema=False,
-        multiLine=has_text,
+        multiLine=multi_line and has_text,
         lineSep=line_break,
         mode="FAILFAST",
     )

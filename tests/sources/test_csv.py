@@ -9,6 +9,7 @@ import pytest
 from plumbline.sources.csv_files import read_csv
 from plumbline.sources.store import CSV, Store
 from plumbline.sources.tables import small_table
+from tests.support import settings
 
 # Made up for the test: characters that CSV writers and readers treat specially.
 SPECIAL = ["a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "\0", "\ufeff", "\u2028", "\U0001f355"]
@@ -51,3 +52,15 @@ def test_types_are_inferred_without_a_schema_and_checked_with_one(spark, tmp_pat
     for wrong in ("a int, b double", "b int, a string"):
         with pytest.raises(Exception, match="FAILED_READ_FILE"):
             read_csv(spark, str(tmp_path), small_table(spark, [], wrong).schema).collect()
+
+
+def test_a_file_without_line_breaks_in_its_fields_is_split_among_tasks(spark, tmp_path):
+    rows = [(i, f'say "{i}", twice') for i in range(5000)]
+    lines = ["id,remark", *[f'{i},"say ""{i}"", twice"' for i, _ in rows]]
+    (tmp_path / "large.csv").write_text("\r\n".join(lines))
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 20_000}):
+        whole, split = (read_csv(spark, str(tmp_path), multi_line=flag) for flag in (True, False))
+
+        assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 5
+        assert sorted(split.collect()) == sorted(whole.collect()) == rows
