@@ -1,9 +1,9 @@
-"""The two distribution functions that Spark lacks."""
+"""Distribution functions that Spark lacks: the normal, on columns and arrays, and Student's t."""
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,6 +55,31 @@ _TAIL_DENOMINATOR = (
     1.0,
 )
 
+# The same for the normal tail over exp(-z²/2): approximation 5666 of Hart et al. (1968), "Computer
+# Approximations", as given by West (2005), "Better approximations to cumulative normal functions".
+_CDF_NUMERATOR = (
+    0.0352624965998911,
+    0.700383064443688,
+    6.37396220353165,
+    33.912866078383,
+    112.079291497871,
+    221.213596169931,
+    220.206867912376,
+)
+_CDF_DENOMINATOR = (
+    0.0883883476483184,
+    1.75566716318264,
+    16.064177579207,
+    86.7807322029461,
+    296.564248779674,
+    637.333633378831,
+    793.826512519948,
+    440.413735824752,
+)
+
+# Beyond this score the normal tail is less than the smallest double.
+_LAST_SCORE = 40.0
+
 
 def normal_quantile_argument(probability: str) -> Column:
     """The first step of `normal_quantile`: where its polynomials are evaluated.
@@ -87,28 +112,44 @@ def _horner(x: str, coefficients: Sequence[float]) -> str:
     return reduce(lambda total, c: f"({total} * {x} + {c})", (f"{c!r}D" for c in coefficients))
 
 
+def normal_quantiles(probabilities: np.ndarray) -> np.ndarray:
+    """`normal_quantile` for an array, by the same arithmetic."""
+    offset = probabilities - 0.5
+    x = 0.180625 - offset * offset
+    scores = offset * _polynomial(x, _CENTRAL_NUMERATOR) / _polynomial(x, _CENTRAL_DENOMINATOR)
+    far = np.abs(offset) > 0.425
+    x = np.sqrt(-np.log(np.maximum(np.minimum(probabilities, 1 - probabilities)[far], 1e-8))) - 1.6
+    tail = _polynomial(x, _TAIL_NUMERATOR) / _polynomial(x, _TAIL_DENOMINATOR)
+    scores[far] = np.sign(offset[far]) * np.minimum(tail, NORMAL_LIMIT)
+    return np.where(np.abs(offset) < 4e-10, 0.0, scores)
+
+
+def normal_cdf(score: Column) -> Column:
+    """The standard normal probability below a score, to within 1e-15. NaN gives null."""
+    z = F.least(F.abs(score), F.lit(_LAST_SCORE))
+    tail = F.exp(z * z * -0.5) * _polynomial(z, _CDF_NUMERATOR) / _polynomial(z, _CDF_DENOMINATOR)
+    return F.abs(F.when(~F.isnan(score), score > 0).cast("double") - tail)
+
+
+def normal_probabilities(scores: np.ndarray) -> np.ndarray:
+    """`normal_cdf` for an array, by the same arithmetic."""
+    z = np.minimum(np.abs(scores), _LAST_SCORE)
+    tail = np.exp(z * z * -0.5) * _polynomial(z, _CDF_NUMERATOR) / _polynomial(z, _CDF_DENOMINATOR)
+    return np.abs((scores > 0) - tail)
+
+
+def _polynomial(x: Column | np.ndarray, coefficients: Sequence[float]) -> Column | np.ndarray:
+    return reduce(lambda total, coefficient: x * total + coefficient, coefficients)
+
+
 def student_t_p_value(t: float, degrees: int) -> float:
-    """The two-sided p value of a t statistic."""
-    if t == 0:
-        return 1.0
-    if degrees > 1_000_000:
-        # Differences of log-gammas lose their digits here, and the corrected normal tail is exact
-        # to eight digits.
-        z = abs(t) * (1 - 1 / (4 * degrees)) / math.sqrt(1 + t * t / (2 * degrees))
-        return math.erfc(z / math.sqrt(2))
-    a, b = degrees / 2, 0.5
-    x, rest = degrees / (degrees + t * t), t * t / (degrees + t * t)
-    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)) * x**a * rest**b
-    if x < (a + 1) / (a + b + 2):
-        return front * _beta_fraction(a, b, x) / a
-    return 1 - front * _beta_fraction(b, a, rest) / b
-
-
-def _beta_fraction(a: float, b: float, x: float, depth: int = 300) -> float:
-    """The continued fraction of the incomplete beta function (DLMF 8.17.22), from the bottom up."""
-    value = 1.0
-    for m in range(depth, -1, -1):
-        odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
-        even = (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2))
-        value = 1 + odd / (1 + even / value)
-    return 1 / value
+    """The two-sided p value of a t statistic, to twelve digits for any degrees of freedom.
+
+    Craig's form of the normal tail, averaged over the variance estimate, makes it the mean of
+    (1 + t² / (degrees sin² a))^(-degrees/2) over the angles a up to a right one. With tan a = exp u
+    the integrand is smooth and dies away, so that a plain sum over u converges exponentially.
+    """
+    u = np.linspace(-40, 40, 4001)
+    with np.errstate(over="ignore"):
+        heights = np.exp(-degrees / 2 * np.log1p(t * t / degrees * (1 + np.exp(-2 * u))))
+    return float(np.average(heights, weights=1 / np.cosh(u)))

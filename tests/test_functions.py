@@ -10,6 +10,8 @@ import pytest
 from plumbline.functions import scalar
 from plumbline.functions.probability import (
     NORMAL_LIMIT,
+    normal_cdf,
+    normal_probabilities,
     normal_quantile,
     normal_quantile_argument,
     student_t_p_value,
@@ -56,6 +58,23 @@ def test_the_normal_quantile(numbers):
     assert scores[-3:] == [-NORMAL_LIMIT, NORMAL_LIMIT, None]
 
 
+def test_the_normal_distribution_function(numbers):
+    scores = np.linspace(-9, 9, 1441)
+    df = numbers(z=[*scores, -1e300, np.inf, np.nan, None])
+
+    found = evaluate(df, normal_cdf(df.z))
+
+    exact = [math.erfc(-z / math.sqrt(2)) / 2 for z in scores]
+    assert_close([found[:-4], normal_probabilities(scores)], [exact] * 2, rtol=0, atol=1e-15)
+    assert found[-4:] == [0, 1, None, None]
+
+
+@pytest.mark.parametrize("t", [1e-9, 0.3, 2, 6, 30])
+def test_small_p_values_keep_twelve_digits_at_any_degrees(t):
+    assert_close(student_t_p_value(t, 1), 2 / math.pi * math.atan(1 / t), rtol=1e-12, atol=0)
+    assert_close(student_t_p_value(t, 10**20), math.erfc(t / math.sqrt(2)), rtol=1e-12, atol=0)
+
+
 @pytest.mark.parametrize("t", [0, 1e-9, -0.3, 1, 1.75, -2.5, 6, 40])
 def test_p_values_against_closed_forms(t):
     assert_close(student_t_p_value(t, 1), 1 - 2 / math.pi * math.atan(abs(t)))
