@@ -1,7 +1,8 @@
 """Referring to columns by their plain names and reading them as finite numbers."""
 
 import json
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +45,20 @@ def double(value: float | None) -> Column:
     return F.lit(None).cast("double") if value is None else F.lit(float(value))
 
 
+def double_sql(value: float | None) -> str:
+    """`double` as SQL text."""
+    if value is None or not math.isfinite(value):
+        return "double(NULL)" if value is None else f"double('{value}')"
+    return f"({float(value)!r}D)"
+
+
+def sum_sql(terms: Sequence[str]) -> str:
+    """The sum of one or more SQL terms, added in pairs so that thousands still nest shallowly."""
+    while len(terms) > 1:
+        terms = [f"({' + '.join(terms[i : i + 2])})" for i in range(0, len(terms), 2)]
+    return terms[0]
+
+
 def literal(value: list, data_type: str) -> Column:
     """A large or nested constant, sent to the JVM in one call rather than one per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

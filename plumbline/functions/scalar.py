@@ -3,7 +3,7 @@
 import math
 import operator
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import combinations_with_replacement
 
@@ -27,6 +27,11 @@ def clip(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(-value < -high, high).otherwise(value)
 
 
+def evaluated_once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """`then(value)` for a costly value, which Spark would otherwise repeat at each of its uses."""
+    return F.aggregate(F.array(), value, lambda held, _: held, then)
+
+
 def snap_to_zero(value: Column, within: float = 1e-9) -> Column:
     """Give exactly 0 for what is only rounding noise around it."""
     return F.when(F.abs(value) <= within, 0.0).otherwise(value)

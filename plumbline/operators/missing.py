@@ -7,12 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import Names, as_names, column, quoted
+from plumbline.functions.vectors import all_finite_sql, doubles_sql
 from plumbline.operators.long_form import FLOATING, present_sql, value_counts_by_type
 from plumbline.operators.relational import one_row_per
 from plumbline.operators.schema import require_columns
 from plumbline.operators.stages import FittedStage, Stage
 from plumbline.session import run_together
 
+# Spark walks a chain of conditions recursively, and thousands overflow its stack. So only this many
+# columns get conditions of their own, which a scan can use, and any others are tested as one array.
+_PUSHED_COLUMNS = 8
+
 
 def null_non_finite(df: DataFrame) -> DataFrame:
     """Turn NaN and the infinities into null in every column. Types and column roles are kept."""
@@ -34,8 +39,10 @@ def complete_rows(df: DataFrame, columns: Names) -> DataFrame:
         f"{quoted(name)} > double('-inf') AND {quoted(name)} < double('inf')"
         if isinstance(df.schema[name].dataType, FLOATING)
         else f"{quoted(name)} IS NOT NULL"
-        for name in columns
+        for name in columns[:_PUSHED_COLUMNS]
     ]
+    if others := columns[_PUSHED_COLUMNS:]:
+        conditions.append(all_finite_sql(doubles_sql(others)))
     return df.where(" AND ".join(conditions) or "true")
 
 

@@ -16,10 +16,10 @@ _ROLE, _CATEGORICAL = "role", "categorical"
 
 def require_columns(df: DataFrame, names: Names, table: str = "the input") -> None:
     """Fail, naming every one of the columns that the table lacks."""
-    present = df.columns
+    present = set(df.columns)
     missing = [name for name in as_names(names) if name not in present]
     if missing:
-        raise ValueError(f"{table} lacks the columns {missing}; it has {present}")
+        raise ValueError(f"{table} lacks the columns {missing}; it has {df.columns}")
 
 
 def select_columns(df: DataFrame, names: Names) -> DataFrame:
@@ -29,6 +29,13 @@ def select_columns(df: DataFrame, names: Names) -> DataFrame:
     return df.selectExpr(*map(quoted, names))
 
 
+def with_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """`withColumns` for SQL texts, which reach the JVM much sooner if there are thousands."""
+    columns = {name: quoted(name) for name in df.columns}
+    columns |= {name: f"{sql} AS {quoted(name)}" for name, sql in expressions.items()}
+    return df.selectExpr(*columns.values())
+
+
 def drop_columns(df: DataFrame, names: Names) -> DataFrame:
     """Drop columns. Spark would ignore a misspelled name and leave a leaking column in place."""
     names = as_names(names)

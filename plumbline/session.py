@@ -1,8 +1,10 @@
 """Starting a Spark session and keeping it busy. The library also works in a session of your own."""
 
+import os
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,6 +35,15 @@ def build_session(
     return builder.config(map={**_SETTINGS, **local, **(settings or {})}).getOrCreate()
 
 
+def make_importable(spark: SparkSession) -> None:
+    """Let Python workers look for the library where this process found it, as a checkout needs."""
+    root = str(Path(__file__).resolve().parents[1])
+    environment = spark.sparkContext.environment
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once, so that no executor idles while one of them finishes.
 

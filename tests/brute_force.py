@@ -1,6 +1,7 @@
 """Slow, obvious NumPy versions of what the library computes, working on whole columns."""
 
 import math
+from fractions import Fraction
 from statistics import NormalDist
 
 import numpy as np
@@ -34,6 +35,54 @@ def least_squares(x: pd.DataFrame, y: pd.Series) -> tuple[float, pd.Series]:
     return y.mean() - x.mean() @ weights, weights
 
 
+def exact_least_squares(columns, y) -> pd.DataFrame:
+    """Coefficients, standard errors and sequential sums of squares, in rational arithmetic."""
+    data = np.array([[Fraction(v) for v in own] for own in ([1] * len(y), *columns, y)])
+    table, k, added = data @ data.T, len(data) - 1, []
+    for i in range(k):
+        pivot, column = table[i, i], table[:, i].copy()
+        added.append(column[-1] ** 2 / pivot)
+        table = table - np.outer(column, column) / pivot
+        table[i], table[:, i], table[i, i] = column / pivot, column / pivot, -1 / pivot
+    variance = table[-1, -1] / (len(y) - k)
+    result = {
+        "coefficient": table[:-1, -1],
+        "std_error": [math.sqrt(-variance * table[i, i]) for i in range(k)],
+        "ess_added": [None, *added[1:]],
+        "f_added": [None, *[own / variance for own in added[1:]]],
+    }
+    return pd.DataFrame(result).astype(float)
+
+
+def ridge(x: np.ndarray, y: np.ndarray, penalty: float) -> tuple[float, np.ndarray]:
+    centered = x - x.mean(axis=0)
+    weights = np.linalg.solve(centered.T @ centered + penalty * np.eye(x.shape[1]), centered.T @ y)
+    return y.mean() - x.mean(axis=0) @ weights, weights
+
+
+def assert_lasso_optimum(x, y, intercept, weights, alpha: float, within: float) -> None:
+    """No weight can move and lower the loss."""
+    x, weights = np.asarray(x, float), np.asarray(weights)
+    errors = np.asarray(y) - intercept - x @ weights
+    pull = errors @ (x - x.mean(axis=0)) / len(x)
+    assert abs(errors.mean()) <= within and np.abs(pull).max() <= alpha + within
+    assert np.abs(pull - alpha * np.sign(weights))[weights != 0].max(initial=0) <= within
+
+
+def best_tree_sse(x: np.ndarray, y: np.ndarray, depth: int) -> float:
+    """The squared error of the tree that always takes the best split of any feature."""
+    y, best, cut = y - y.mean(), 0.0, None
+    for values in x.T if depth else ():
+        order, sizes = np.argsort(values), np.arange(1, len(y))
+        gains = np.cumsum(y[order])[:-1] ** 2 / (sizes * (len(y) - sizes))
+        gains *= np.diff(values[order]) > 0
+        if gains.max(initial=0) > best:
+            best, cut = gains.max(), values <= values[order][gains.argmax()]
+    if cut is None:
+        return float(y @ y)
+    return sum(best_tree_sse(x[side], y[side], depth - 1) for side in (cut, ~cut))
+
+
 def lasso(x: pd.DataFrame, y: pd.Series, alpha: float) -> pd.Series:
     """Accelerated proximal gradient descent with restarts, on centered features."""
     gram, pull = (x.T @ x / len(x)).to_numpy(), (x.T @ (y - y.mean()) / len(x)).to_numpy()
@@ -108,13 +157,26 @@ def rmse(actual: pd.Series, predicted) -> float:
     return math.sqrt(((actual - predicted) ** 2).mean())
 
 
-def quantile_shares(values: pd.Series, train: pd.Series) -> pd.Series:
+def quantile_knots(train: pd.Series) -> np.ndarray:
     ordered = np.sort(train.dropna())
     count = min(1000, len(ordered))
     whole, rest = np.divmod(np.arange(count) * (len(ordered) - 1), count - 1)
     following = ordered[np.minimum(whole + 1, len(ordered) - 1)]
-    knots = ordered[whole] + (following - ordered[whole]) * rest / (count - 1)
-    shares = np.linspace(0, 1, count)
+    return ordered[whole] + (following - ordered[whole]) * rest / (count - 1)
+
+
+def quantile_values(shares: pd.Series, train: pd.Series) -> np.ndarray:
+    knots = quantile_knots(train)
+    return np.interp(shares, np.linspace(0, 1, len(knots)), knots)
+
+
+def normal_shares(scores: pd.Series) -> pd.Series:
+    return scores.map(NormalDist().cdf).mask(scores.abs() >= 5.199338, scores.clip(0, 1))
+
+
+def quantile_shares(values: pd.Series, train: pd.Series) -> pd.Series:
+    knots = quantile_knots(train)
+    shares = np.linspace(0, 1, len(knots))
     upward = np.interp(values, knots, shares)
     downward = np.interp(-values, -knots[::-1], shares[::-1])
     middle = pd.Series((upward + downward) / 2, values.index)

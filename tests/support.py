@@ -2,12 +2,15 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.definitions import sql_definition
@@ -77,6 +80,42 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@dataclass
+class Traffic:
+    """What the jobs of a block moved: rows and bytes shuffled, and bytes sent to the driver."""
+
+    shuffled_rows: int = 0
+    shuffled_bytes: int = 0
+    largest_result: int = 0
+
+
+@contextmanager
+def traffic(spark: SparkSession) -> Iterator[Traffic]:
+    """Add up Spark's own stage metrics for the jobs of a block, once it ends."""
+    context, group, found = spark.sparkContext, uuid4().hex, Traffic()
+    context.setJobGroup(group, "measured")
+    try:
+        yield found
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        found.shuffled_rows += stage.shuffleWriteRecords()
+        found.shuffled_bytes += stage.shuffleWriteBytes()
+        found.largest_result = max(found.largest_result, stage.resultSize())
+
+
+def table_of(spark: SparkSession, frame: pd.DataFrame, folder: Path, parts: int = 4) -> DataFrame:
+    """A wide frame as a Parquet table of several files, with its index as `id`."""
+    table = pa.Table.from_pandas(frame.rename_axis("id").reset_index())
+    for part, rows in enumerate(np.array_split(np.arange(len(frame)), parts)):
+        pq.write_table(table.take(rows), folder / f"part-{part}.parquet")
+    return spark.read.parquet(str(folder))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict) -> Iterator[None]:
     """Change Spark settings for the length of a block."""
