@@ -7,7 +7,7 @@ One aggregate, `error_sums`, reads the rows. Every report is a projection of its
 from collections.abc import Mapping
 from typing import NamedTuple
 
-import numpy as np
+from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +15,10 @@ from plumbline.functions import metrics
 from plumbline.functions.columns import Names, as_names, column, double
 from plumbline.functions.scalar import snap_to_zero
 from plumbline.functions.statistics import PERFECT_FIT, mean, variance
+from plumbline.operators.deviance import IDENTITY
 from plumbline.operators.missing import complete_rows
-from plumbline.operators.regression import LOG, PREDICTION, LeastSquares, LinearModel, Regressor
+from plumbline.operators.outside import as_regressor
+from plumbline.operators.regression import PREDICTION, LinearModel, RegressionModel
 from plumbline.operators.relational import one_row_per
 from plumbline.operators.training import TrainingSet
 from plumbline.sources.tables import small_table
@@ -31,20 +33,23 @@ def prediction_table(
     df: DataFrame,
     features: Names,
     target: str,
-    estimator: Regressor | Mapping[str, Regressor] | None = None,
+    estimator: Estimator | Mapping[str, Estimator] | None = None,
 ) -> DataFrame:
     """Fit on the complete rows and give each its prediction, the mean baseline and both residuals.
 
-    The estimator is least squares by default. Several named ones share the fitting pass and give
-    one row each, with the name in `estimator`.
+    The estimator is any that `as_regressor` takes. Several named ones share the fitting pass where
+    they can, and give one row each, with the name in `estimator`.
     """
     training = TrainingSet.of(df, as_names(features), target)
     if isinstance(estimator, Mapping):
-        fits = {name: {PREDICTION: e.solve(training).prediction()} for name, e in estimator.items()}
-        rows = training.rows.select("*", one_row_per("estimator", fits))
+        rows, outputs = training.rows, {name: f"_fit_{i}" for i, name in enumerate(estimator)}
+        for name, output in outputs.items():
+            rows = as_regressor(estimator[name]).solve(training).predict(rows, output)
+        fits = {name: {PREDICTION: F.col(output)} for name, output in outputs.items()}
+        rows = rows.select("*", one_row_per("estimator", fits)).drop(*outputs.values())
     else:
-        rows = (estimator or LeastSquares()).solve(training).transform(training.rows)
-    baseline = double(training.moments.means[-1])
+        rows = as_regressor(estimator).solve(training).transform(training.rows)
+    baseline = double(training.target_mean)
     error = metrics.residual(column(target), F.col(PREDICTION))
     baseline_error = metrics.residual(column(target), baseline)
     return rows.withColumns(
@@ -96,28 +101,29 @@ class ModelSums(NamedTuple):
     tss: float | None = None
 
 
-def model_sums(rows: TrainingSet, model: LinearModel) -> ModelSums:
-    """What `error_sums` would give. Except under a log link, it follows from the set's moments."""
-    moments = rows.moments.select([*model.coefficients, rows.target])
-    if moments.n == 0 or model.intercept is None:
-        return ModelSums(moments.n)
-    if model.link == LOG:
+def model_sums(rows: TrainingSet, model: RegressionModel) -> ModelSums:
+    """What `error_sums` would give. For a linear prediction it follows from the set's moments."""
+    is_linear = isinstance(model, LinearModel)
+    if is_linear and (rows.moments.n == 0 or model.intercept is None):
+        return ModelSums(rows.moments.n)
+    if not is_linear or model.link != IDENTITY:
         sums = error_sums(model.transform(rows.rows), rows.target)
         return ModelSums(*sums.select(*ModelSums._fields).first())
-    weights, total = np.array(list(model.coefficients.values())), moments.covariance[-1, -1]
-    bias = model.intercept - (moments.means[-1] - weights @ moments.means[:-1])
-    explained = weights @ moments.covariance[:-1, :-1] @ weights + bias**2
-    unexplained = total - 2 * weights @ moments.covariance[:-1, -1] + explained
+    moments, total = rows.moments, rows.moments.deviations[-1] ** 2
+    bias, scatter = moments.combined({**model.coefficients, rows.target: -1.0})
+    bias += model.intercept
+    explained, unexplained = moments.combined(model.coefficients)[1] + bias**2, scatter + bias**2
     unexplained = unexplained if unexplained > PERFECT_FIT * total else 0.0
     return ModelSums(moments.n, *(float(moments.n * s) for s in (unexplained, explained, total)))
 
 
 def estimator_sums(
-    df: DataFrame, features: Names, target: str, estimators: Mapping[str, Regressor]
+    df: DataFrame, features: Names, target: str, estimators: Mapping[str, Estimator]
 ) -> DataFrame:
     """Fit each named `estimator` on the complete rows, and give its sums on those same rows."""
     training = TrainingSet.of(df, as_names(features), target)
-    rows = [(name, *model_sums(training, e.solve(training))) for name, e in estimators.items()]
+    fits = {name: as_regressor(estimator).solve(training) for name, estimator in estimators.items()}
+    rows = [(name, *model_sums(training, fit)) for name, fit in fits.items()]
     schema = "estimator string, n bigint, sse double, ess double, tss double"
     return small_table(df.sparkSession, rows, schema)
 

@@ -1,12 +1,14 @@
 """Means and centered sums of products, from which correlations and linear fits follow in one pass.
 
-Few columns or many take the same route, `operators.wide_moments`. Values are scaled and centered
-before they are squared, so neither a large offset nor an extreme value harms a correlation.
+Correlations use each pair's own rows and come from `operators.wide_moments`. Fits use the rows that
+are complete in all their columns and come from `operators.tall_qr`. Either way few columns or many
+take the same route, and values are centered first, so a large offset costs no digits.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations, combinations_with_replacement, compress
+from functools import cached_property, reduce
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,11 +16,12 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.scalar import snap_to_zero
 from plumbline.functions.statistics import t_statistic
-from plumbline.operators.relational import laid_out
 from plumbline.operators.schema import require_columns
-from plumbline.operators.wide_moments import wide_pair_moments
+from plumbline.operators.tall_qr import Factor, factor_groups
+from plumbline.operators.wide_moments import Pair, all_pair_moments, listed_pair_moments
 
-Pair = tuple[str, str]
+# Column names, or names for products of columns, each with its factors.
+Terms = Sequence[str] | Mapping[str, Sequence[str]]
 
 
 def pair_moments(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
@@ -29,58 +32,114 @@ def pair_moments(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     of doubles is infinite, but r is right even then.
     """
     require_columns(df, dict.fromkeys(name for pair in pairs for name in pair))
-    moments = wide_pair_moments(df, pairs)
-    labels = [(i, *pair) for i, pair in enumerate(pairs)]
-    return laid_out(moments, labels, "pair int, x string, y string").drop("pair").fillna({"n": 0})
+    return listed_pair_moments(df, pairs)
 
 
 def correlations(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     """feature_a, feature_b, n and Pearson's r for each pair, on the rows where both are finite."""
-    return pair_moments(df, pairs).selectExpr("x AS feature_a", "y AS feature_b", "n", "r")
+    return _as_correlations(pair_moments(df, pairs))
+
+
+def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The `correlations` of each column with every later one, for thousands of columns too."""
+    require_columns(df, columns)
+    return _as_correlations(all_pair_moments(df, columns))
 
 
 def correlation_tests(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The `correlations` of every two columns, each with its t statistic."""
-    pairs = correlations(df, list(combinations(columns, 2)))
-    pairs = pairs.withColumn("r", snap_to_zero(F.col("r")))
+    """The `correlation_matrix`, with the t statistic of each pair."""
+    pairs = correlation_matrix(df, columns).withColumn("r", snap_to_zero(F.col("r")))
     return pairs.withColumn("t_stat", t_statistic(F.col("r"), F.col("n")))
 
 
+def closest_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each `feature` with the `closest` other one by |r|, and their n and r: what is redundant.
+
+    Correlations that agree to nine places tie, and the name that sorts first wins. A feature
+    without any correlation, such as a constant, gets nulls.
+    """
+    both_ways = correlation_matrix(df, columns).selectExpr(
+        "stack(2, feature_a, feature_b, feature_b, feature_a) AS (feature, closest)", "n", "r"
+    )
+    best = F.expr("min(IF(r IS NULL, NULL, struct(-round(abs(r), 9), closest, n, r))) AS best")
+    found = both_ways.groupBy("feature").agg(best)
+    return found.select("feature", "best.closest", "best.n", "best.r")
+
+
+def _as_correlations(moments: DataFrame) -> DataFrame:
+    return moments.selectExpr("x AS feature_a", "y AS feature_b", "n", "r")
+
+
 @dataclass(frozen=True)
 class Moments:
-    """The row count, means and population covariance matrix of some columns."""
+    """The row count and means of some columns, and a matrix `root` with the covariances root'root.
+
+    The root holds twice as many digits of a near dependency as the covariances do.
+    """
 
     columns: tuple[str, ...]
     n: int
     means: np.ndarray
-    covariance: np.ndarray
-
-    @property
+    root: np.ndarray
+
+    @classmethod
+    def of(cls, columns: Sequence[str], factor: Factor | None) -> "Moments":
+        """The moments in a factor. Without one all are 0."""
+        if factor is None:
+            return cls(tuple(columns), 0, np.zeros(len(columns)), np.zeros((1, len(columns))))
+        means, root = factor.origin + factor.offset, factor.rows / np.sqrt(factor.n)
+        moments = cls(tuple(columns), factor.n, means, root)
+        if overflowed := list(compress(columns, ~np.isfinite(moments.deviations))):
+            raise OverflowError(
+                f"{overflowed} hold values too large to square; remove or rescale them"
+            )
+        return moments
+
+    @classmethod
+    def pooled(cls, parts: Sequence["Moments"]) -> "Moments":
+        """The moments of the rows of one or more parts together."""
+        factors = [Factor(m.n, m.means, 0 * m.means, m.root * np.sqrt(m.n)) for m in parts if m.n]
+        return cls.of(parts[0].columns, reduce(Factor.merge, factors) if factors else None)
+
+    @cached_property
+    def covariance(self) -> np.ndarray:
+        """The population covariance matrix."""
+        return self.root.T @ self.root
+
+    @cached_property
     def deviations(self) -> np.ndarray:
         """Population standard deviations, exactly 0 for a constant."""
-        return np.sqrt(np.diag(self.covariance))
+        return np.sqrt(np.einsum("ij,ij->j", self.root, self.root))
+
+    @cached_property
+    def places(self) -> dict[str, int]:
+        """The position of each column."""
+        return {name: i for i, name in enumerate(self.columns)}
 
     def select(self, columns: Sequence[str]) -> "Moments":
         """The moments of fewer columns, in the given order."""
-        at = [self.columns.index(name) for name in columns]
-        return Moments(tuple(columns), self.n, self.means[at], self.covariance[np.ix_(at, at)])
+        at = [self.places[name] for name in columns]
+        return Moments(tuple(columns), self.n, self.means[at], self.root[:, at])
+
+    def combined(self, weights: Mapping[str, float]) -> tuple[float, float]:
+        """The mean and the variance of a weighted sum of some of the columns."""
+        factors = np.zeros(len(self.columns))
+        factors[[self.places[name] for name in weights]] = list(weights.values())
+        return float(self.means @ factors), float(np.sum((self.root @ factors) ** 2))
 
 
-def collect_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
+def collect_moments(rows: DataFrame, terms: Terms) -> Moments:
     """The moments of `rows`, which must be complete in these columns. Without rows all are 0."""
-    pairs = list(combinations_with_replacement(columns, 2))
-    found = sorted(wide_pair_moments(rows, pairs).collect())
-    n = found[0].n if found else 0
-    means = [row.mean_x for row, (x, y) in zip(found, pairs) if x == y]
-    entries = [row.sxy / n for row in found]
-
-    size = len(columns)
-    covariance = np.zeros((size, size))
-    if n == 0:
-        return Moments(tuple(columns), 0, np.zeros(size), covariance)
-    covariance[np.triu_indices(size)] = entries
-    covariance += np.triu(covariance, 1).T
-    if overflowed := list(compress(columns, ~np.isfinite(np.diag(covariance)))):
-        raise OverflowError(f"{overflowed} hold values too large to square; remove or rescale them")
-    varying = np.diag(covariance) > 0
-    return Moments(tuple(columns), n, np.array(means), covariance * np.outer(varying, varying))
+    return Moments.of(terms, factor_groups(rows, _factors_of(terms)).get(0))
+
+
+def collect_moments_by(
+    rows: DataFrame, terms: Terms, by: str, keys: Sequence[int]
+) -> list[Moments]:
+    """`collect_moments` for each of a few `keys` of a whole-number column, all in one pass."""
+    found = factor_groups(rows, _factors_of(terms), by)
+    return [Moments.of(terms, found.get(key)) for key in keys]
+
+
+def _factors_of(terms: Terms) -> list[Sequence[str]]:
+    return list(terms.values()) if isinstance(terms, Mapping) else [[name] for name in terms]

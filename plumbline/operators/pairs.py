@@ -17,7 +17,7 @@ from plumbline.functions.statistics import mean, variance
 from plumbline.operators.distributions import density_curves
 from plumbline.operators.long_form import melt
 from plumbline.operators.missing import complete_rows
-from plumbline.operators.moments import correlations
+from plumbline.operators.moments import correlation_matrix, correlations
 from plumbline.operators.profiling import CATEGORICAL, QUANTITATIVE, Feature, column_ranges
 from plumbline.operators.regression import with_line
 from plumbline.operators.relational import one_row_per
@@ -225,7 +225,7 @@ def subset_correlations(
         f"explode(slice(members, i + 2, {size})) AS feature_b",
     )
     # The broadcast side has one row per pair.
-    found = checkpointed(correlations(df, list(combinations(columns, 2))))
+    found = checkpointed(correlation_matrix(df, columns))
     return pairs.join(F.broadcast(found), ["feature_a", "feature_b"]).select(*pairs.columns, "r")
 
 

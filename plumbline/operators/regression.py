@@ -1,21 +1,27 @@
-"""Linear models under squared error. Spark aggregates the moments; what is left to solve is p by p.
+"""Linear models under squared error, and what all regressors and their models have in common.
 
-Every model has an unpenalized intercept. Where the weights are not unique, least squares takes
-those of minimum norm, so a constant feature gets 0.
+By default a fit is `DIRECT`: Spark reduces the rows to a triangular factor in one pass, and what is
+left to solve is p by p. An `ITERATIVE` fit takes many passes instead and nothing of that size,
+which suits thousands of features. Every model has an unpenalized intercept. Where the weights are
+not unique, least squares takes those of minimum norm, so a constant feature gets 0.
 """
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import Names, as_names, column, double, finite
+from plumbline.functions.columns import Names, as_names, column, double_sql, finite_sql, sum_sql
 from plumbline.functions.probability import student_t_p_value
 from plumbline.functions.statistics import PERFECT_FIT, line_moments
+from plumbline.operators.descent import Descent, Fit
+from plumbline.operators.deviance import IDENTITY, LOG
+from plumbline.operators.least_squares import Solution
 from plumbline.operators.missing import complete_rows
+from plumbline.operators.moments import Moments
 from plumbline.operators.schema import require_columns
 from plumbline.operators.stages import FittedStage, Stage
 from plumbline.operators.training import TrainingSet
@@ -23,17 +29,36 @@ from plumbline.sources.tables import small_table
 
 PREDICTION = "yhat"
 INTERCEPT = "intercept"
-IDENTITY, LOG = "identity", "log"
+DIRECT, ITERATIVE = "direct", "iterative"
 
-# A direction of the correlation matrix with less than this share of the top variance is noise.
-RANK_CUTOFF = 1e-13
+# This share of ridge keeps the lasso solvable on exactly dependent features.
+_TRACE_OF_RIDGE = 1e-13
 
 
 @dataclass
-class LinearModel(FittedStage):
-    """Weights by feature name. All numbers are None if there was nothing to fit."""
+class RegressionModel(FittedStage):
+    """A fitted regressor. It has a coefficient for each feature, or None in place of them all."""
 
     coefficients: dict[str, float | None]
+
+    @property
+    def importances(self) -> dict[str, float]:
+        """How much each feature matters, by which elimination compares them."""
+        return {name: abs(weight or 0.0) for name, weight in self.coefficients.items()}
+
+    @abstractmethod
+    def predict(self, df: DataFrame, output: str) -> DataFrame:
+        """Add the prediction as the column `output`; null where a feature is missing."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        require_columns(dataset, self.coefficients)
+        return self.predict(dataset, PREDICTION)
+
+
+@dataclass
+class LinearModel(RegressionModel):
+    """Weights by feature name. All numbers are None if there was nothing to fit."""
+
     intercept: float | None
     link: str = IDENTITY
 
@@ -42,6 +67,24 @@ class LinearModel(FittedStage):
         """The model that predicts null."""
         return cls(dict.fromkeys(features), None, link)
 
+    @classmethod
+    def of(cls, features: Sequence[str], fit: Fit, link: str = IDENTITY) -> "LinearModel":
+        """The model that an iterative search found, if any."""
+        if fit.weights is None:
+            return cls.unfitted(features, link)
+        return cls(dict(zip(features, fit.weights, strict=True)), fit.intercept, link)
+
+    @classmethod
+    def through_means(
+        cls, moments: Moments, features: Sequence[str], weights: np.ndarray
+    ) -> "LinearModel":
+        """The model with these weights that is right on average about the moments' last column."""
+        if moments.n == 0:
+            return cls.unfitted(features)
+        means = moments.means[[moments.places[name] for name in features]]
+        intercept = float(moments.means[-1] - weights @ means)
+        return cls(dict(zip(features, (weights + 0.0).tolist())), intercept)
+
     @property
     def terms(self) -> list[tuple[str, float | None]]:
         """The intercept and then each feature, as (name, coefficient)."""
@@ -49,16 +92,12 @@ class LinearModel(FittedStage):
 
     def prediction(self) -> Column:
         """The predicted mean; null where a feature is missing."""
-        terms = [double(weight) * finite(name) for name, weight in self.coefficients.items()]
-        # Adding in pairs keeps the expression shallow for hundreds of features.
-        while len(terms) > 1:
-            terms = [sum(terms[i + 1 : i + 2], terms[i]) for i in range(0, len(terms), 2)]
-        total = sum(terms, double(self.intercept))
+        terms = [f"{double_sql(w)} * {finite_sql(name)}" for name, w in self.coefficients.items()]
+        total = F.expr(f"{double_sql(self.intercept)} + {sum_sql(terms or ['0D'])}")
         return F.exp(total) if self.link == LOG else total
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        require_columns(dataset, self.coefficients)
-        return dataset.withColumn(PREDICTION, self.prediction())
+    def predict(self, df: DataFrame, output: str) -> DataFrame:
+        return df.withColumn(output, self.prediction())
 
 
 @dataclass
@@ -72,80 +111,85 @@ class Regressor(Stage):
     target: str = ""
 
     @abstractmethod
-    def solve(self, training: TrainingSet) -> LinearModel:
+    def solve(self, training: TrainingSet) -> RegressionModel:
         """Fit the training set's target on its features."""
 
-    def _fit(self, dataset: DataFrame) -> LinearModel:
-        return self.solve(TrainingSet.of(dataset, as_names(self.features), self.target))
-
-
-@dataclass
-class MomentRegressor(Regressor):
-    """A regressor that needs nothing of the rows but their covariances."""
-
-    @abstractmethod
-    def _weights(self, covariance: np.ndarray, with_target: np.ndarray) -> np.ndarray:
-        """The weights, from the features' covariances with each other and with the target."""
-
-    def solve(self, training: TrainingSet) -> LinearModel:
-        moments = training.moments
-        if moments.n == 0:
-            return LinearModel.unfitted(training.features)
-        weights = self._weights(moments.covariance[:-1, :-1], moments.covariance[:-1, -1]) + 0.0
-        intercept = moments.means[-1] - weights @ moments.means[:-1]
-        return LinearModel(dict(zip(training.features, weights.tolist())), float(intercept))
+    def refitter(self, training: TrainingSet) -> Callable[[Sequence[str]], RegressionModel]:
+        """A function that fits some of the features. It may reuse the work of its last call."""
+        return lambda features: self.solve(training.keeping(features))
 
+    def _fit(self, dataset: DataFrame) -> RegressionModel:
+        return self.solve(TrainingSet.of(dataset, as_names(self.features), self.target))
 
-def whitening_basis(covariance: np.ndarray) -> np.ndarray:
-    """A matrix B with B'CB = I whose columns span the weights that the data can tell apart.
 
-    B B' is the pseudo-inverse of C. The rank is decided on correlations, so units do not affect it.
-    """
-    deviations = np.sqrt(np.diag(covariance))
-    varying = deviations > 0
-    scale = deviations[varying, None]
-    values, vectors = np.linalg.eigh(covariance[np.ix_(varying, varying)] / scale / scale.T)
-    real = values > RANK_CUTOFF * values.max(initial=0.0)
-    directions = vectors[:, real] / scale / np.sqrt(values[real])
-    redundant, _ = np.linalg.qr(vectors[:, ~real] / scale)
-    basis = np.zeros((len(covariance), real.sum()))
-    basis[varying] = directions - redundant @ (redundant.T @ directions)
-    return basis
+def is_iterative(solver: str) -> bool:
+    """Whether a regressor's `solver` is the iterative one."""
+    if solver not in (DIRECT, ITERATIVE):
+        raise ValueError(f"the solver is {DIRECT!r} or {ITERATIVE!r}, got {solver!r}")
+    return solver == ITERATIVE
 
 
 @dataclass
-class MeanBaseline(MomentRegressor):
+class MeanBaseline(Regressor):
     """Always predicts the mean: the model that any other has to beat."""
 
-    def _weights(self, covariance: np.ndarray, with_target: np.ndarray) -> np.ndarray:
-        return np.zeros(len(with_target))
+    def solve(self, training: TrainingSet) -> LinearModel:
+        weights = np.zeros(len(training.features))
+        return LinearModel.through_means(training.moments, training.features, weights)
 
 
 @dataclass
-class LeastSquares(MomentRegressor):
+class LeastSquares(Regressor):
     """Minimizes SSE/(2n) + alpha/2 * sum(w^2): ordinary least squares, or ridge with an `alpha`."""
 
     alpha: float = 0.0
+    solver: str = DIRECT
 
-    def _weights(self, covariance: np.ndarray, with_target: np.ndarray) -> np.ndarray:
-        basis = whitening_basis(covariance + self.alpha * np.eye(len(covariance)))
-        return basis @ (basis.T @ with_target)
+    def solve(self, training: TrainingSet) -> LinearModel:
+        if is_iterative(self.solver):
+            return LinearModel.of(training.features, Descent(l2=self.alpha).fit(training.design))
+        return self.refitter(training)(training.features)
+
+    def refitter(self, training: TrainingSet) -> Callable[[Sequence[str]], LinearModel]:
+        """With one feature less than in the last call, the last solution is only updated."""
+        if is_iterative(self.solver):
+            return super().refitter(training)
+        moments, fitted, solution = training.moments, [], None
+
+        def refit(features: Sequence[str]) -> LinearModel:
+            nonlocal fitted, solution
+            gone = next((i for i, (a, b) in enumerate(zip(fitted, [*features, None])) if a != b), 0)
+            is_update = fitted[:gone] + fitted[gone + 1 :] == list(features)
+            solution = solution.without(gone) if is_update else None
+            if solution is None:
+                solution = Solution.of(training.keeping(features).moments, self.alpha)
+            fitted = list(features)
+            return LinearModel.through_means(moments, features, solution.weights)
+
+        return refit
 
 
 @dataclass
-class Lasso(MomentRegressor):
+class Lasso(Regressor):
     """Minimizes SSE/(2n) + alpha * sum(|w|), which sets the weights of weak features to exactly 0.
 
-    It uses the feature-sign search of Lee et al. (2007), which ends at the exact minimizer even on
-    nearly collinear features, where coordinate descent crawls.
+    The direct solver is the feature-sign search of Lee et al. (2007), which ends at the exact
+    minimizer even on nearly collinear features, where coordinate descent crawls.
     """
 
     alpha: float = 1.0
+    solver: str = DIRECT
+
+    def solve(self, training: TrainingSet) -> LinearModel:
+        if is_iterative(self.solver):
+            return LinearModel.of(training.features, Descent(l1=self.alpha).fit(training.design))
+        covariance = training.moments.covariance
+        weights = self._weights(covariance[:-1, :-1], covariance[:-1, -1])
+        return LinearModel.through_means(training.moments, training.features, weights)
 
     def _weights(self, covariance: np.ndarray, with_target: np.ndarray) -> np.ndarray:
         size = len(with_target)
-        # The trace of ridge keeps exactly dependent features solvable.
-        covariance = covariance + RANK_CUTOFF * np.diag(np.diag(covariance))
+        covariance = covariance + _TRACE_OF_RIDGE * np.diag(np.diag(covariance))
         weights, signs = np.zeros(size), np.zeros(size)
         for _ in range(100 * (size + 1)):
             active = signs != 0
@@ -170,29 +214,61 @@ class Lasso(MomentRegressor):
         raise ArithmeticError(f"the lasso with alpha {self.alpha} did not converge")
 
 
+@dataclass(frozen=True)
+class Estimates:
+    """The least-squares `values` of the intercept and each weight, and how uncertain they are.
+
+    `errors @ errors.T` is their classical covariance matrix, which rests on the residual `variance`
+    with its `degrees` of freedom. A constant feature is no fitted term, and has only zeros.
+    """
+
+    values: np.ndarray
+    errors: np.ndarray
+    variance: float
+    degrees: int
+
+    @classmethod
+    def of(cls, moments: Moments) -> "Estimates | None":
+        """None if the fitted terms are dependent or leave no degree of freedom."""
+        solution, fitted = Solution.of(moments), int(np.sum(moments.deviations[:-1] > 0))
+        degrees = moments.n - fitted - 1
+        if degrees <= 0 or solution.rank < fitted:
+            return None
+        unexplained = 0.0 if solution.is_perfect(moments) else solution.unexplained
+        errors = np.pad(solution.basis, ((1, 0), (1, 0)))
+        errors[0] = [1.0, *(-moments.means[:-1] @ solution.basis)]
+        intercept = moments.means[-1] - moments.means[:-1] @ solution.weights
+        return cls(
+            np.append(intercept, solution.weights) + 0.0,
+            errors * np.sqrt(unexplained / degrees),
+            moments.n * unexplained / degrees,
+            degrees,
+        )
+
+    @property
+    def std_errors(self) -> np.ndarray:
+        """The standard error of each value."""
+        return np.linalg.norm(self.errors, axis=1)
+
+    def combined(self, matrix: np.ndarray) -> "Estimates":
+        """The estimates of the linear combinations of the terms that are the matrix's rows."""
+        return Estimates(matrix @ self.values, matrix @ self.errors, self.variance, self.degrees)
+
+
 def coefficient_summary(training: TrainingSet) -> DataFrame:
     """The least-squares fit by term: n, coefficient, std_error, t_stat and two-sided p_value.
 
     A constant feature gets the coefficient 0 and no statistics. If the other terms are dependent,
     or leave no degree of freedom, only n is given. p values under 1e-9 are given as 0.
     """
-    moments, model = training.moments, LeastSquares().solve(training)
-    basis = whitening_basis(moments.covariance[:-1, :-1])
-    is_fitted = np.array([True, *(moments.deviations[:-1] > 0)])
-    degrees = moments.n - int(is_fitted.sum())
-
-    if degrees <= 0 or basis.shape[1] < is_fitted.sum() - 1:
-        rows = [(term, moments.n, None, None, None, None) for term, _ in model.terms]
-    else:
-        total = moments.covariance[-1, -1]
-        unexplained = total - np.sum((basis.T @ moments.covariance[:-1, -1]) ** 2)
-        if unexplained < RANK_CUTOFF * total:
-            unexplained = 0.0
-        inflation = [1 + np.sum((moments.means[:-1] @ basis) ** 2), *np.sum(basis**2, axis=1)]
-        errors = np.sqrt(unexplained / degrees * np.array(inflation)).tolist()
+    moments, terms = training.moments, [INTERCEPT, *training.features]
+    rows = [(term, moments.n, None, None, None, None) for term in terms]
+    if fit := Estimates.of(moments):
+        is_fitted = [True, *(moments.deviations[:-1] > 0)]
+        found = zip(terms, fit.values.tolist(), fit.std_errors.tolist(), is_fitted)
         rows = [
-            (term, moments.n, value, error if fitted else None, *_t_test(value, error, degrees))
-            for (term, value), error, fitted in zip(model.terms, errors, is_fitted)
+            (term, moments.n, value, error if fitted else None, *_t_test(value, error, fit.degrees))
+            for term, value, error, fitted in found
         ]
     return small_table(
         training.rows.sparkSession,

@@ -15,13 +15,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import Names, as_names, double, finite
+from plumbline.functions.columns import Names, as_names, double, double_sql, finite, finite_sql
 from plumbline.functions.scalar import Range
 from plumbline.functions.statistics import mean, variance
 from plumbline.operators.moments import Moments
 from plumbline.operators.profiling import column_ranges
 from plumbline.operators.quantiles import QUARTILES, RankedValues, near_shares, search_columns
-from plumbline.operators.schema import require_columns
+from plumbline.operators.schema import require_columns, with_expressions
 from plumbline.operators.splits import separate_sets
 from plumbline.operators.stages import FittedStage, Stage
 
@@ -39,6 +39,17 @@ class ScalerModel(FittedStage):
 
     outputs: dict[str, str]
 
+    def restored(self, name: str, scaled: Column) -> Column:
+        """A scaled value of that input column, such as a prediction, back in the original units."""
+        raise NotImplementedError(f"a {type(self).__name__} has no inverse")
+
+    def inverse_transform(self, dataset: DataFrame) -> DataFrame:
+        """Rebuild the input columns from the output columns alone."""
+        require_columns(dataset, self.outputs.values())
+        return dataset.withColumns(
+            {name: self.restored(name, finite(out)) for name, out in self.outputs.items()}
+        )
+
 
 @dataclass
 class Scaler(Stage):
@@ -93,24 +104,22 @@ class LinearScalerModel(ScalerModel):
 
     def scaled(self, name: str) -> Column:
         """The scaled value of one input column."""
+        return F.expr(self._scaled_sql(name))
+
+    def _scaled_sql(self, name: str) -> str:
         low, high = self.target_ranges.get(name, UNIT_RANGE)
-        return (finite(name) - double(self.centers[name])) / self.spreads[name] * (high - low) + low
+        center, spread = double_sql(self.centers[name]), double_sql(self.spreads[name])
+        width, start = double_sql(high - low), double_sql(low)
+        return f"({finite_sql(name)} - {center}) / {spread} * {width} + {start}"
 
     def restored(self, name: str, scaled: Column) -> Column:
-        """A scaled value of that input column, back in the original units."""
         low, high = self.target_ranges.get(name, UNIT_RANGE)
         return (scaled - low) / (high - low) * self.spreads[name] + double(self.centers[name])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.outputs)
-        return dataset.withColumns({out: self.scaled(name) for name, out in self.outputs.items()})
-
-    def inverse_transform(self, dataset: DataFrame) -> DataFrame:
-        """Rebuild the input columns from the output columns alone."""
-        require_columns(dataset, self.outputs.values())
-        return dataset.withColumns(
-            {name: self.restored(name, finite(out)) for name, out in self.outputs.items()}
-        )
+        scaled = {out: self._scaled_sql(name) for name, out in self.outputs.items()}
+        return with_expressions(dataset, scaled)
 
     def transform_moments(self, moments: Moments) -> Moments:
         """The moments that the rows would have with their columns scaled in place."""
@@ -120,8 +129,7 @@ class LinearScalerModel(ScalerModel):
                 low, high = self.target_ranges.get(name, UNIT_RANGE)
                 factors[i] = (high - low) / self.spreads[name]
                 means[i] = (means[i] - self.centers[name]) * factors[i] + low
-        covariance = moments.covariance * np.outer(factors, factors)
-        return replace(moments, means=means, covariance=covariance)
+        return replace(moments, means=means, root=moments.root * factors)
 
 
 @dataclass

@@ -5,7 +5,9 @@ Ties keep the name that sorts first.
 
 import math
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.functions.columns import Names, as_names
@@ -13,7 +15,8 @@ from plumbline.functions.statistics import PERFECT_FIT
 from plumbline.operators.evaluation import model_sums
 from plumbline.operators.missing import complete_rows
 from plumbline.operators.moments import pair_moments
-from plumbline.operators.regression import LeastSquares, LinearModel, Regressor
+from plumbline.operators.outside import as_regressor
+from plumbline.operators.regression import RegressionModel
 from plumbline.operators.scaling import Scaler
 from plumbline.operators.schema import feature_columns, select_columns
 from plumbline.operators.splits import SEED, separate_sets, train_test_split
@@ -31,9 +34,10 @@ def _f_score(n: int, r: float | None) -> float | None:
     return math.inf if 1 - r * r < PERFECT_FIT else r * r / (1 - r * r) * (n - 2)
 
 
-def _weakest(strengths: dict[str, float]) -> str:
+def _weakest(strengths: dict[str, float], tie: float | None = None) -> str:
     lowest = min(strengths.values())
-    return max(name for name, s in strengths.items() if math.isclose(s, lowest, rel_tol=_TIE))
+    limit = lowest + (_TIE * abs(lowest) if tie is None else tie)
+    return max(name for name, strength in strengths.items() if strength <= limit)
 
 
 def _ranked(correlations: Iterable[tuple]) -> list[tuple]:
@@ -96,46 +100,76 @@ def select_k_best(training: TrainingSet, k: int) -> DataFrame:
     return _score_table(training.rows.sparkSession, correlations, k)
 
 
-def _elimination_path(
-    training: TrainingSet, keep: int, estimator: Regressor | None
-) -> list[LinearModel]:
-    """The fit on all features, and then without the weakest one after another, down to `keep`."""
-    if keep < 1:
-        raise ValueError(f"at least one feature must be kept, got {keep}")
-    estimator = estimator or LeastSquares()
-    fits = [estimator.solve(training)]
-    while len(weights := fits[-1].coefficients) > keep:
-        dropped = _weakest({name: abs(weight or 0.0) for name, weight in weights.items()})
-        fits.append(estimator.solve(training.keeping([f for f in weights if f != dropped])))
-    return fits
+@dataclass(frozen=True)
+class Elimination:
+    """The `fits` of a recursive elimination: on all features, then on one fewer each time."""
+
+    training: TrainingSet
+    fits: Sequence[RegressionModel]
+
+    @classmethod
+    def of(
+        cls,
+        training: TrainingSet,
+        keep: int,
+        estimator: Estimator | None = None,
+        tie: float | None = None,
+    ) -> "Elimination":
+        """Fit, drop the least important feature, and repeat until `keep` remain.
+
+        The estimator is any that `as_regressor` takes. Importance is the absolute weight, so scale
+        the set first, or else what the model itself reports. Importances tie if they agree to ten
+        digits, or with `tie` if they exceed the least by at most that.
+
+        Least squares and lasso refit from the moments, without reading the rows again.
+        """
+        if keep < 1:
+            raise ValueError(f"at least one feature must be kept, got {keep}")
+        refit = as_regressor(estimator).refitter(training)
+        fits = [refit(training.features)]
+        while len(features := fits[-1].coefficients) > keep:
+            dropped = _weakest(fits[-1].importances, tie)
+            fits.append(refit([name for name in features if name != dropped]))
+        return cls(training, fits)
+
+    @property
+    def model(self) -> RegressionModel:
+        """The fit on the features that are kept."""
+        return self.fits[-1]
+
+    def ranking(self, with_r2: bool = False) -> DataFrame:
+        """Per feature: its ranking, its coefficient in the `model`, and whether it is `selected`.
+
+        The ranking is 1 if kept, 2 if dropped last, and so on. `with_r2` adds 1 - SSE/TSS of the
+        last fit that had the feature, which shows what each step cost.
+        """
+        last = {name: step for step, fit in enumerate(self.fits) for name in fit.coefficients}
+        kept = self.model.coefficients
+        rows = [(f, len(self.fits) - step, kept.get(f), f in kept) for f, step in last.items()]
+        schema = "feature string, ranking int, coefficient double, selected boolean"
+        if with_r2:
+            sums = [model_sums(self.training, fit) for fit in self.fits]
+            r2 = [1 - own.sse / own.tss if own.tss else None for own in sums]
+            rows = [(*row, r2[step]) for row, step in zip(rows, last.values())]
+            schema += ", r2 double"
+        return small_table(self.training.rows.sparkSession, rows, schema)
 
 
 def eliminate_features(
-    training: TrainingSet, keep: int, estimator: Regressor | None = None
+    training: TrainingSet, keep: int, estimator: Estimator | None = None
 ) -> DataFrame:
-    """Fit, drop the feature with the smallest absolute weight, and repeat until `keep` remain.
-
-    Per feature: its ranking (1 if kept, 2 if dropped last, and so on), its coefficient in the final
-    fit, and whether it is `selected`. Weights are compared as they are, so scale the set first.
-    Least squares and lasso refit from the moments, without reading the rows again.
-    """
-    path = [fit.coefficients for fit in _elimination_path(training, keep, estimator)]
-    rows = [
-        (name, 1 + sum(name not in fit for fit in path), path[-1].get(name), name in path[-1])
-        for name in training.features
-    ]
-    schema = "feature string, ranking int, coefficient double, selected boolean"
-    return small_table(training.rows.sparkSession, rows, schema)
+    """The `ranking` of an `Elimination` down to `keep` features."""
+    return Elimination.of(training, keep, estimator).ranking()
 
 
 def eliminate_on_validation(
-    training: TrainingSet, validation: TrainingSet, estimator: Regressor | None = None
-) -> LinearModel:
+    training: TrainingSet, validation: TrainingSet, estimator: Estimator | None = None
+) -> RegressionModel:
     """Of all fits along a recursive elimination, the smallest with the lowest validation error.
 
     With least squares or lasso, all of them are fitted and judged in one pass over each set.
     """
-    fits = _elimination_path(training, 1, estimator)[::-1]
+    fits = Elimination.of(training, 1, estimator).fits[::-1]
     errors = [model_sums(validation, fit).sse for fit in fits]
     if None in errors:
         return fits[-1]

@@ -1,14 +1,15 @@
 """Bases for imputers, scalers and regressors, which makes them stages of a `pyspark.ml` Pipeline.
 
 A stage is a dataclass over named columns, with no vector assembly. Fitted or not, it holds only a
-few JSON-ready constants, so it is saved as a single JSON file.
+few JSON-ready constants, so it is saved as a single JSON file. If it wraps a stage of another
+library, that one is saved beside the file in its own way.
 """
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
 
 from plumbline.sources import files
 
@@ -51,7 +52,11 @@ class _Writer(MLWriter):
         self.stage = stage
 
     def saveImpl(self, path: str) -> None:
-        saved = {"class": _class_name(type(self.stage)), "fields": asdict(self.stage)}
+        values = {field.name: getattr(self.stage, field.name) for field in fields(self.stage)}
+        wrapped = [name for name, value in values.items() if isinstance(value, MLWritable)]
+        for name in wrapped:
+            values.pop(name).save(f"{path}/{name}")
+        saved = {"class": _class_name(type(self.stage)), "fields": values, "wrapped": wrapped}
         files.write_text(self.sparkSession, f"{path}/{_METADATA}", json.dumps(saved))
 
 
@@ -64,4 +69,8 @@ class _Reader(MLReader):
         saved = json.loads(files.read_text(self.sparkSession, f"{path}/{_METADATA}"))
         if saved["class"] != _class_name(self.kind):
             raise TypeError(f"{path} holds a {saved['class']}, not a {self.kind.__name__}")
-        return self.kind(**saved["fields"])
+        wrapped = {
+            name: DefaultParamsReader.loadParamsInstance(f"{path}/{name}", self.sparkSession)
+            for name in saved.get("wrapped", ())
+        }
+        return self.kind(**saved["fields"], **wrapped)

@@ -1,23 +1,36 @@
 """The rows that a model learns from, with their moments computed at most once."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from plumbline.functions.columns import finite, quoted
+from plumbline.functions.statistics import mean
+from plumbline.functions.vectors import doubles_sql
+from plumbline.operators.design import Design
 from plumbline.operators.missing import complete_rows
 from plumbline.operators.moments import Moments, collect_moments
 from plumbline.operators.scaling import LinearScalerModel, Scaler, ScalerModel, StandardScaler
+from plumbline.operators.schema import select_columns
+from plumbline.sources.scratch import staged
 
 
 class TrainingSet:
     """Rows that are complete in the features and the target. Make one with `TrainingSet.of`.
 
     Rescaling linearly or dropping features carries the moments along. Any number of scalers,
-    penalties and elimination steps can therefore share a single pass over the data.
+    penalties and elimination steps can therefore share a single pass over the data. An estimator
+    that needs no moments never pays for them.
     """
 
     def __init__(
-        self, rows: DataFrame, features: Sequence[str], target: str, moments: Moments | None = None
+        self,
+        rows: DataFrame,
+        features: Sequence[str],
+        target: str,
+        moments: Moments | None = None,
+        wider: "TrainingSet | None" = None,
     ):
         if not features or target in features:
             raise ValueError(f"expected features other than the target {target!r}, got {features}")
@@ -25,23 +38,50 @@ class TrainingSet:
         self.features = list(features)
         self.target = target
         self._moments = moments
+        self._wider = wider
 
     @classmethod
     def of(cls, df: DataFrame, features: Sequence[str], target: str) -> "TrainingSet":
         """The rows of `df` where the features and the target are all finite."""
         return cls(complete_rows(df, [*features, target]), features, target)
 
+    @property
+    def columns(self) -> list[str]:
+        """The features and, last, the target."""
+        return [*self.features, self.target]
+
     @property
     def moments(self) -> Moments:
-        """The moments of the features and, last, the target."""
-        if self._moments is None:
-            self._moments = collect_moments(self.rows, [*self.features, self.target])
+        """The moments of the `columns`."""
+        if self._moments is None and self._wider:
+            self._moments = self._wider.moments.select(self.columns)
+        elif self._moments is None:
+            self._moments = collect_moments(self.rows, self.columns)
         return self._moments
 
+    @cached_property
+    def target_mean(self) -> float | None:
+        """The baseline prediction; None without rows."""
+        if self._moments is None:
+            return self.rows.agg(mean(finite(self.target))).first()[0]
+        return float(self._moments.means[-1]) if self._moments.n else None
+
+    @cached_property
+    def staged_rows(self) -> DataFrame:
+        """The `columns` in a table written once, for estimators that read them again and again."""
+        if self._wider:
+            return select_columns(self._wider.staged_rows, self.columns)
+        return staged(select_columns(self.rows, self.columns))
+
+    @cached_property
+    def design(self) -> Design | None:
+        """The rows packed for an iterative fit; None without rows."""
+        vectors = f"{doubles_sql(self.features)} AS features", f"{quoted(self.target)} AS target"
+        return Design.of(self.rows.selectExpr(*vectors), "features", "target")
+
     def keeping(self, features: Sequence[str]) -> "TrainingSet":
         """The same rows with fewer features."""
-        moments = self.moments.select([*features, self.target])
-        return TrainingSet(self.rows, features, self.target, moments)
+        return TrainingSet(self.rows, features, self.target, wider=self)
 
     def scaled(self, scaler: Scaler | None = None) -> tuple["TrainingSet", ScalerModel]:
         """The set with its features scaled in place, by default to z-scores, and the scaler."""

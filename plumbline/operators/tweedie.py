@@ -1,80 +1,96 @@
 """Generalized linear models with a Tweedie variance: normal, Poisson, gamma and those between.
 
 MLlib has this family too, but scales its penalty differently and fits one model at a time. Here
-each Newton step is one Spark aggregate that serves all the models being fitted.
+each Newton step is one pass of matrix products that serves all the models being fitted. The
+iterative solver takes quasi-Newton steps instead, which cost p and not p² operations per row.
 """
 
 import warnings
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import column, literal
+from plumbline.functions.columns import column, double_sql, quoted
+from plumbline.operators.descent import ConvergenceWarning, Descent
+from plumbline.operators.deviance import LOG, Deviance, check_target, link_of, starting_point
+from plumbline.operators.least_squares import Solution
 from plumbline.operators.regression import (
-    IDENTITY,
-    LOG,
+    DIRECT,
     LeastSquares,
     LinearModel,
     Regressor,
-    whitening_basis,
+    is_iterative,
 )
+from plumbline.operators.summaries import as_columns, summarize_table, task_count
 from plumbline.operators.training import TrainingSet
 from plumbline.sources.scratch import staged
 
 
-class ConvergenceWarning(UserWarning):
-    """A fit found no minimizer. Its model has no coefficients and predicts null."""
-
-
 @dataclass
 class Tweedie(Regressor):
     """Minimizes half the mean Tweedie deviance plus alpha/2 * sum(w^2).
 
     `power` is at most 0, with the identity link, or at least 1, with the log link. Below 0 the
     predicted mean must be positive on every row.
+
+    The direct solver takes up to `max_steps` Newton steps, the iterative one up to `max_passes`.
+    That one starts from the features' moments so that collinearity cannot slow it down; turn off
+    `whiten` where even one p by p matrix is too much.
     """
 
     power: float = 0.0
     alpha: float = 1.0
     max_steps: int = 60
+    solver: str = DIRECT
+    max_passes: int = Descent.max_passes
+    whiten: bool = True
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        if 0 < self.power < 1:
-            raise ValueError(f"the variance power is at most 0 or at least 1, got {self.power}")
+        link_of(self.power)
 
     def solve(self, training: TrainingSet) -> LinearModel:
+        if is_iterative(self.solver):
+            descent = Descent(self.power, self.alpha, max_passes=self.max_passes)
+            whitening = training.moments if self.whiten and self.power else None
+            fit = descent.fit(training.design, whitening)
+            return LinearModel.of(training.features, fit, link_of(self.power))
+        if self.power == 0:
+            return LeastSquares(alpha=self.alpha).solve(training)
         return fit_tweedie_models(training, [self])[0]
 
 
 def fit_tweedie_models(
     training: TrainingSet, estimators: Sequence[Tweedie], pool: bool = False
 ) -> list[LinearModel]:
-    """Fit several powers and penalties in the same passes, over a narrow copy of the rows.
+    """Fit several powers and penalties. Newton steps share passes over a narrow copy of the rows.
 
     `pool` merges rows with equal features in that copy. It costs a shuffle, and pays if many are.
     """
-    fits = {i: _NewtonFit(e, training) for i, e in enumerate(estimators) if e.power != 0}
+    fits = {
+        i: _NewtonFit(estimator, training)
+        for i, estimator in enumerate(estimators)
+        if estimator.power != 0 and not is_iterative(estimator.solver)
+    }
     if any(fit.is_running for fit in fits.values()):
         pooled = staged(_centered_rows(training, pool))
+        tasks = task_count(pooled)
         while running := [fit for fit in fits.values() if fit.is_running]:
-            for fit, sums in zip(running, _deviance_sums(pooled, running), strict=True):
+            for fit, sums in zip(running, _deviance_sums(pooled, tasks, running), strict=True):
                 fit.step(sums)
-    return [
-        fits[i].model() if i in fits else LeastSquares(alpha=estimator.alpha).solve(training)
-        for i, estimator in enumerate(estimators)
-    ]
+    return [fits[i].model() if i in fits else e.solve(training) for i, e in enumerate(estimators)]
 
 
 def _centered_rows(training: TrainingSet, pool: bool) -> DataFrame:
     """Centered features, with the number of rows that have them and their target's total."""
     target = column(training.target).cast("double")
     centered = [
-        (column(name).cast("double") - center).alias(f"x{i}")
+        F.expr(f"double({quoted(name)}) - {double_sql(center)}").alias(f"x{i}")
         for i, (name, center) in enumerate(zip(training.features, training.moments.means.tolist()))
     ]
     if not pool:
@@ -86,69 +102,57 @@ def _centered_rows(training: TrainingSet, pool: bool) -> DataFrame:
     )
 
 
-def _deviance_sums(pooled: DataFrame, fits: Sequence["_NewtonFit"]) -> list[Row]:
-    """Half the deviance, less a constant, and its derivatives at each fit's current point.
+class _Sums(NamedTuple):
+    """Half the deviance, less a constant, and its derivatives at one fit's current point."""
 
-    Below power 0, a row whose mean is not positive counts as if the mean were 0. The loss stays
-    smooth that way, so a search may stray over that edge and come back.
-    """
-    terms = ["1", *[f"x{i}" for i in range(len(fits[0].coefficients) - 1)]]
-    settings = literal([[f.estimator.power, *f.coefficients] for f in fits], "array<array<double>>")
-    eta = " + ".join(f"setting[{i}] * {term}" for i, term in enumerate(terms, start=1))
-    rows = (
-        pooled.select("*", F.posexplode(settings).alias("fit", "setting"))
-        .selectExpr("*", "setting[0] AS p", f"{eta} AS eta")
-        .selectExpr(
-            "*",
-            "IF(p > 0, eta, coalesce(ln(eta), double('-inf'))) AS log_mean",
-            "IF(p > 0, 1, IF(eta > 0, 1 / eta, 0)) AS log_slope",
-        )
-        .selectExpr("*", "n * exp((2 - p) * log_mean) AS a", "total * exp((1 - p) * log_mean) AS b")
-        .selectExpr(
-            "*",
-            "((IF(p > 0, 2, 1) - p) * (a - b) + b) * log_slope * log_slope AS observed",
-            "a * log_slope * log_slope AS expected",
-        )
-    )
+    loss: float
+    gradient: np.ndarray
+    hessians: np.ndarray
+    lowest: float
+    lowest_eta: float
+
+    def merge(self, other: "_Sums") -> "_Sums":
+        with np.errstate(all="ignore"):
+            return _Sums(*map(np.add, self[:3], other[:3]), *map(min, self[3:], other[3:]))
 
-    def matrix(curvature: str) -> str:
-        products = combinations_with_replacement(terms, 2)
-        entries = ", ".join(f"sum({curvature} * {u} * {v})" for u, v in products)
-        return f"array({entries}) AS {curvature}"
-
-    gradient = ", ".join(f"sum((a - b) * log_slope * {u})" for u in terms)
-    sums = [
-        "sum(IF(p = 2, n * eta, a / (2 - p)) - IF(p = 1, total * eta, b / (1 - p))) AS loss",
-        f"array({gradient}) AS gradient",
-        *map(matrix, sorted({curvature for fit in fits for curvature in fit.curvatures})),
-        "min(lowest) AS lowest",
-        "min(eta) AS lowest_eta",
-    ]
-    return sorted(rows.groupBy("fit").agg(*map(F.expr, sums)).collect())
+
+def _deviance_sums(pooled: DataFrame, tasks: int, fits: Sequence["_NewtonFit"]) -> list[_Sums]:
+    settings = [(fit.estimator.power, fit.coefficients, fit.curvatures) for fit in fits]
+
+    def summarize(batch: pa.RecordBatch) -> Iterator[list[_Sums]]:
+        *features, n, total, lowest = as_columns(batch)
+        terms, found = np.array([np.ones(len(n)), *features]), []
+        with np.errstate(all="ignore"):
+            for power, coefficients, curvatures in settings:
+                eta = coefficients @ terms
+                rows = Deviance.at(power, eta, total, n)
+                hessians = np.array([terms * getattr(rows, kind) @ terms.T for kind in curvatures])
+                gradient = terms @ rows.slope
+                found.append(_Sums(rows.loss.sum(), gradient, hessians, lowest.min(), eta.min()))
+        yield found
+
+    return summarize_table(pooled, summarize, lambda a, b: list(map(_Sums.merge, a, b)), tasks)
 
 
 class _NewtonFit:
     """One fit in progress. It moves in whitened coordinates, which are free of units."""
 
     def __init__(self, estimator: Tweedie, training: TrainingSet):
-        self.estimator, self.training = estimator, training
-        moments = training.moments
-        basis = whitening_basis(moments.covariance[:-1, :-1])
-        self.axes = np.pad(basis, ((1, 0), (1, 0)))
+        self.estimator, self.training, self.link = estimator, training, link_of(estimator.power)
+        mean, deviation = training.moments.means[-1], training.moments.deviations[-1]
+        self.axes = np.pad(Solution.of(training.moments).basis, ((1, 0), (1, 0)))
         self.penalty = estimator.alpha * self.axes.T @ self.axes
         self.axes[0, 0] = 1.0
         # With a target that is all 0, the intercept would fall without end.
-        self.is_running = moments.means[-1] != 0 or moments.deviations[-1] > 0
+        self.is_running = mean != 0 or deviation > 0
         self.has_converged = False
         self.point = np.zeros(self.axes.shape[1])
+        self.point[0], self.scale = starting_point(estimator.power, mean, deviation)
         if estimator.power < 0:
-            self.link, self.curvatures = IDENTITY, ["observed", "expected"]
-            self.point[0] = self.scale = max(moments.means[-1], moments.deviations[-1] / 10)
+            self.curvatures = ["observed", "expected"]
         else:
             # Beyond power 2 the observed curvature can be negative, so the expected one stands in.
-            self.link, self.curvatures = LOG, ["observed" if estimator.power <= 2 else "expected"]
-            self.point[0] = np.log(moments.means[-1]) if moments.means[-1] > 0 else 0.0
-            self.scale = 1.0
+            self.curvatures = ["observed" if estimator.power <= 2 else "expected"]
         self.best_point, self.best_loss, self.steps = self.point, np.inf, 0
 
     @property
@@ -156,11 +160,10 @@ class _NewtonFit:
         """The intercept and weights for the centered features."""
         return self.axes @ self.point
 
-    def step(self, sums: Row) -> None:
+    def step(self, sums: _Sums) -> None:
         """Take a Newton step, or go half-way back if the last one made things worse."""
         power, n = self.estimator.power, self.training.moments.n
-        if (power > 0 and sums.lowest < 0) or (power >= 2 and sums.lowest == 0):
-            raise ValueError(f"variance power {power} does not allow a target of {sums.lowest}")
+        check_target(power, sums.lowest)
         self.steps += 1
         self.is_running = self.steps < self.estimator.max_steps
 
@@ -171,7 +174,7 @@ class _NewtonFit:
         self.best_point, self.best_loss = self.point, loss
 
         # Curvature that has vanished in some direction means the loss falls forever along it.
-        hessians = [self._hessian(sums[curvature]) for curvature in self.curvatures]
+        hessians = self.axes.T @ sums.hessians @ self.axes / n + self.penalty
         usable = [h for h in hessians if np.linalg.eigvalsh(h)[0] > 1e-12 * abs(h[0, 0])]
         if not usable:
             self.is_running = False
@@ -185,12 +188,6 @@ class _NewtonFit:
             is_inside = self.link == LOG or sums.lowest_eta > 100 * np.abs(change).max()
             self.is_running, self.has_converged = False, is_inside
 
-    def _hessian(self, entries: Sequence[float]) -> np.ndarray:
-        upper = np.zeros((len(self.axes), len(self.axes)))
-        upper[np.triu_indices(len(upper))] = entries
-        whole = (upper + np.triu(upper, 1).T) / self.training.moments.n
-        return self.axes.T @ whole @ self.axes + self.penalty
-
     def model(self) -> LinearModel:
         """The fitted model, or after a warning the unfitted one."""
         features, moments = self.training.features, self.training.moments

@@ -1,120 +1,194 @@
-"""Moments of pairs of columns, as matrix products.
+"""Moments of pairs of columns, as tiles of matrix products.
 
-Forty columns have 820 pairs, which would take thousands of Spark aggregates. Instead each task
-multiplies its Arrow batches as matrices and sends on one row per pair, and Spark pools those rows.
-Both steps merge centered sums as in Chan, Golub and LeVeque (1979). Values are taken in a *unit*,
-a power of two near the largest of them, so that their squares neither overflow nor vanish.
+A thousand columns have half a million pairs, far too many for Spark aggregates. Instead the matrix
+of pairs is cut into tiles. Each task multiplies its Arrow batches as matrices and sends on one row
+per tile, those rows merge in a tree, and only the whole tile is spread into one row per pair.
+Centered sums merge as in Chan, Golub and LeVeque (1979). Values are taken in a *unit*, a power of
+two near the largest of them, so that their squares neither overflow nor vanish.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import quoted
 from plumbline.functions.statistics import correlation
+from plumbline.operators.summaries import Batches, Summaries, as_columns
+from plumbline.sources.tables import small_table
 
-# What a task sends per pair. A mean travels with what rounding took from it, its `rest`.
-_SUMS = ("unit_x", "unit_y", "mean_x", "mean_y", "rest_x", "rest_y", "sxx", "syy", "sxy")
-_PRODUCTS = ("xx", "yy", "xy")
+# A tile pairs two bands of this many columns, so its summary has at most 1.3 MB.
+BAND_COLUMNS = 128
 
+# One scan serves the tiles of this many bands by as many, which bounds what a task holds.
+BANDS_PER_SCAN = 8
 
-def wide_pair_moments(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """n, mean_x, mean_y, sxx, syy, sxy and r for each `pair`, by position, with complete rows."""
-    places = {name: i for i, name in enumerate(dict.fromkeys(c for pair in pairs for c in pair))}
-    numbers = df.selectExpr(*[f"double({quoted(name)}) AS c{i}" for name, i in places.items()])
-    parts = numbers.mapInArrow(
-        _summarizer([(places[x], places[y]) for x, y in pairs]),
-        ", ".join(["pair int", "n bigint", *[f"{name} double" for name in _SUMS]]),
-    )
-    # All parts are measured in the largest unit, from the mean of a part that has that unit.
-    of_pair = Window.partitionBy("pair")
-    common = {f"origin_{v}": F.max_by(f"mean_{v}", f"unit_{v}").over(of_pair) for v in "xy"}
-    common |= {f"f{v}": F.col(f"unit_{v}") / F.max(f"unit_{v}").over(of_pair) for v in "xy"}
-    offsets = {f"d{v}": F.expr(f"mean_{v} * f{v} - origin_{v} + rest_{v} * f{v}") for v in "xy"}
-    sums = [
-        "sum(n) AS n",
-        *[f"max(unit_{v}) AS unit_{v}" for v in "xy"],
-        *[f"max(origin_{v}) + sum(n * d{v}) / sum(n) AS mean_{v}" for v in "xy"],
-        *[
-            f"sum(s{u}{v} * f{u} * f{v} + n * d{u} * d{v}) - sum(n * d{u}) * sum(n * d{v}) / sum(n)"
-            f" AS s{u}{v}"
-            for u, v in _PRODUCTS
-        ],
-    ]
-    pooled = parts.withColumns(common).withColumns(offsets).groupBy("pair").agg(*map(F.expr, sums))
-    return pooled.withColumn("r", correlation(*[F.col(f"s{uv}") for uv in _PRODUCTS])).selectExpr(
-        "pair",
-        "n",
-        *[f"mean_{v} * unit_{v} AS mean_{v}" for v in "xy"],
-        *[f"s{u}{v} * unit_{u} * unit_{v} AS s{u}{v}" for u, v in _PRODUCTS],
-        "r",
-    )
+Pair = tuple[str, str]
 
+_LEAST_UNIT = np.finfo(float).smallest_normal
+_SUMS = ("unit_x", "unit_y", "mean_x", "mean_y", "sxx", "syy", "sxy")
+_SCHEMA = ", ".join(["x string, y string, n bigint", *[f"{name} double" for name in _SUMS]])
 
-def _summarizer(pairs: Sequence[tuple[int, int]]) -> Callable:
-    """The task function. It is a closure so that executors need not have this package installed.
 
-    A summary is (n, unit, origin, offset, squares, sxy), each an array over the pairs. The middle
-    four have a row for x and one for y, and a mean is (origin + offset) * unit.
-    """
-    wanted = np.array(pairs, dtype=int).reshape(-1, 2).T
-    least_unit = np.finfo(float).smallest_normal
-
-    def multiply(columns: np.ndarray, own: np.ndarray) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
-        """The summary, and the pairs for which it cannot be trusted."""
-        present = np.isfinite(columns)
-        values, mask = np.where(present, columns, 0.0), present.astype(float)
-        unit = np.ldexp(0.5, np.frexp(np.abs(values).max(axis=1, initial=least_unit))[1])
+class _Tile(NamedTuple):
+    """Pairs of a `left` and a `right` column: those `listed` by position, or else all of them."""
+
+    left: Sequence[str]
+    right: Sequence[str]
+    listed: np.ndarray | None = None
+
+    def pairs(self) -> np.ndarray:
+        if self.listed is not None:
+            return self.listed
+        if self.left == self.right:
+            return np.array(np.triu_indices(len(self.left), 1))
+        return np.indices((len(self.left), len(self.right))).reshape(2, -1)
+
+
+class _Band(NamedTuple):
+    """Some columns of a batch, also `shifted` to one of their values and 0 where missing."""
+
+    raw: np.ndarray
+    unit: np.ndarray
+    origin: np.ndarray
+    present: np.ndarray
+    shifted: np.ndarray
+
+    @classmethod
+    def of(cls, raw: np.ndarray) -> "_Band":
+        present = np.isfinite(raw)
+        values = np.where(present, raw, 0.0)
+        unit = np.ldexp(0.5, np.frexp(np.abs(values).max(axis=1, initial=_LEAST_UNIT))[1])
         values /= unit[:, None]
         origin = values[np.arange(len(values)), present.argmax(axis=1)]
-        shifted = (values - origin[:, None]) * mask
-        other, pair = own[::-1], tuple(own)
-        n = (mask @ mask.T)[pair]
-        offset = (shifted @ mask.T)[own, other] / np.maximum(n, 1)
-        squares = (shifted**2 @ mask.T)[own, other] - n * offset**2
-        sxy = (shifted @ shifted.T)[pair] - n * offset.prod(axis=0)
+        return cls(raw, unit, origin, present.astype(float), (values - origin[:, None]) * present)
+
+
+class _Sums(NamedTuple):
+    """Arrays over a tile's pairs. The middle four have a row for x and one for y.
+
+    A mean is (origin + offset) * unit.
+    """
+
+    n: np.ndarray
+    unit: np.ndarray
+    origin: np.ndarray
+    offset: np.ndarray
+    squares: np.ndarray
+    sxy: np.ndarray
+
+    @classmethod
+    def of(cls, left: _Band, right: _Band, pairs: np.ndarray) -> "_Sums":
+        sums = cls._multiplied(left, right, pairs)
         # A column's origin or unit may be far from a pair's own rows, which costs digits.
-        doubtful = (squares < 1e-4 * n * offset**2 + 1e-200) & shifted.any(axis=1)[own] & (n > 0)
-        summary = n, np.where(n > 0, unit[own], least_unit), origin[own], offset, squares, sxy
-        return summary, np.flatnonzero(doubtful.any(axis=0))
-
-    def summarize(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        columns = np.array([np.asarray(values) for values in batch.columns])
-        summary, doubtful = multiply(columns, wanted)
-        for i in doubtful:
-            both = columns[wanted[:, i]]
-            alone, _ = multiply(both[:, np.isfinite(both).all(axis=0)], np.array([0, 1]))
-            for part, value in zip(summary, alone):
+        varies = np.array([band.shifted.any(axis=1)[at] for band, at in zip((left, right), pairs)])
+        doubtful = (sums.squares < 1e-4 * sums.n * sums.offset**2 + 1e-200) & varies & (sums.n > 0)
+        for i in np.flatnonzero(doubtful.any(axis=0)):
+            both = np.array([left.raw[pairs[0, i]], right.raw[pairs[1, i]]])
+            x, y = (_Band.of(own[None]) for own in both[:, np.isfinite(both).all(axis=0)])
+            for part, value in zip(sums, cls._multiplied(x, y, np.zeros(2, int))):
                 part[..., i] = value
-        return summary
-
-    def in_unit(summary: tuple, unit: np.ndarray) -> tuple[np.ndarray, ...]:
-        n, own_unit, origin, offset, squares, sxy = summary
-        factor = own_unit / unit
-        return n, origin * factor, offset * factor, squares * factor**2, sxy * factor.prod(axis=0)
-
-    def merge(first: tuple, second: tuple) -> tuple[np.ndarray, ...]:
-        unit = np.maximum(first[1], second[1])
-        n1, origin1, offset1, squares1, sxy1 = in_unit(first, unit)
-        n2, origin2, offset2, squares2, sxy2 = in_unit(second, unit)
-        origin = np.where(n1 > 0, origin1, origin2)
-        gap, share = (origin2 - origin) + (offset2 - offset1), n2 / np.maximum(n1 + n2, 1)
-        squares = squares1 + squares2 + n1 * share * gap**2
-        sxy = sxy1 + sxy2 + n1 * share * gap.prod(axis=0)
-        return n1 + n2, unit, origin, offset1 + share * gap, squares, sxy
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        zeros = np.zeros(wanted.shape)
-        nothing = zeros[0], zeros + least_unit, zeros, zeros, zeros, zeros[0]
-        summaries = (summarize(batch) for batch in batches if batch.num_rows and batch.num_columns)
-        n, unit, origin, offset, squares, sxy = reduce(merge, summaries, nothing)
-        means = origin + offset
-        counts = [np.arange(len(n), dtype="int32"), n.astype("int64")]
-        sums = [*unit, *means, *(origin - means + offset), *squares, sxy]
-        yield pa.record_batch([*counts, *sums], names=["pair", "n", *_SUMS]).filter(n > 0)
-
-    return task
+        return sums
+
+    @classmethod
+    def _multiplied(cls, left: _Band, right: _Band, pairs: np.ndarray) -> "_Sums":
+        x, y = pairs
+
+        def totals(of_left: np.ndarray, of_right: np.ndarray) -> np.ndarray:
+            return np.array([(of_left @ right.present.T)[x, y], (left.present @ of_right.T)[x, y]])
+
+        n = (left.present @ right.present.T)[x, y]
+        offset = totals(left.shifted, right.shifted) / np.maximum(n, 1)
+        return cls(
+            n,
+            np.where(n > 0, [left.unit[x], right.unit[y]], _LEAST_UNIT),
+            np.array([left.origin[x], right.origin[y]]),
+            offset,
+            totals(left.shifted**2, right.shifted**2) - n * offset**2,
+            (left.shifted @ right.shifted.T)[x, y] - n * offset.prod(axis=0),
+        )
+
+    def merge(self, other: "_Sums") -> "_Sums":
+        unit = np.maximum(self.unit, other.unit)
+        a, b = self._in_unit(unit), other._in_unit(unit)
+        origin = np.where(a.n > 0, a.origin, b.origin)
+        gap, share = (b.origin - origin) + (b.offset - a.offset), b.n / np.maximum(a.n + b.n, 1)
+        squares = a.squares + b.squares + a.n * share * gap**2
+        sxy = a.sxy + b.sxy + a.n * share * gap.prod(axis=0)
+        return _Sums(a.n + b.n, unit, origin, a.offset + share * gap, squares, sxy)
+
+    def _in_unit(self, unit: np.ndarray) -> "_Sums":
+        factor = self.unit / unit
+        products = self.squares * factor**2, self.sxy * factor.prod(axis=0)
+        return _Sums(self.n, unit, self.origin * factor, self.offset * factor, *products)
+
+
+def listed_pair_moments(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
+    """x, y, n, mean_x, mean_y, sxx, syy, sxy and r for each of the pairs."""
+    names = list(dict.fromkeys(name for pair in pairs for name in pair))
+    places = {name: divmod(i, BAND_COLUMNS) for i, name in enumerate(names)}
+    listed = defaultdict(list)
+    for x, y in pairs:
+        corner, inside = zip(places[x], places[y])
+        listed[corner].append(inside)
+    bands = _bands(names)
+    tiles = {(i, j): _Tile(bands[i], bands[j], np.array(own).T) for (i, j), own in listed.items()}
+    return _tiled_moments(df, tiles)
+
+
+def all_pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`listed_pair_moments` of each column with every later one. The pairs are never listed."""
+    bands = _bands(list(columns))
+    corners = combinations_with_replacement(range(len(bands)), 2)
+    return _tiled_moments(df, {(i, j): _Tile(bands[i], bands[j]) for i, j in corners})
+
+
+def _bands(names: list[str]) -> list[tuple[str, ...]]:
+    return [tuple(names[i : i + BAND_COLUMNS]) for i in range(0, len(names), BAND_COLUMNS)]
+
+
+def _tiled_moments(df: DataFrame, tiles: dict[tuple[int, int], _Tile]) -> DataFrame:
+    scans = defaultdict(list)
+    for (i, j), tile in tiles.items():
+        scans[i // BANDS_PER_SCAN, j // BANDS_PER_SCAN].append(tile)
+    parts = [_scan(df, own) for own in scans.values()]
+    sums = reduce(DataFrame.union, parts or [small_table(df.sparkSession, [], _SCHEMA)])
+    return sums.withColumn("r", correlation(*map(F.col, _SUMS[-3:]))).selectExpr(
+        *["x", "y", "n"],
+        *[f"mean_{v} * unit_{v} AS mean_{v}" for v in "xy"],
+        *[f"s{u}{v} * unit_{u} * unit_{v} AS s{u}{v}" for u, v in ("xx", "yy", "xy")],
+        "r",
+    )
+
+
+def _scan(df: DataFrame, tiles: Sequence[_Tile]) -> DataFrame:
+    """The sums of some tiles' pairs, in their units, from one pass over just their columns."""
+    bands = list(dict.fromkeys(band for tile in tiles for band in (tile.left, tile.right)))
+    places = {name: i for i, name in enumerate(name for band in bands for name in band)}
+
+    def summarize(batches: Batches) -> Iterator[tuple[int, _Sums]]:
+        found = {}
+        for batch in batches:
+            own = {b: _Band.of(as_columns(batch.select([places[c] for c in b]))) for b in bands}
+            for key, tile in enumerate(tiles):
+                part = _Sums.of(own[tile.left], own[tile.right], tile.pairs())
+                found[key] = found[key].merge(part) if key in found else part
+        yield from found.items()
+
+    def rows_of(key: int, sums: _Sums | None) -> pa.RecordBatch:
+        tile = tiles[key]
+        names = [pa.array(band).take(at) for band, at in zip(tile[:2], tile.pairs())]
+        n, *values = np.zeros((1 + len(_SUMS), len(names[0])))
+        if sums is not None:
+            n, values = sums.n, [*sums.unit, *(sums.origin + sums.offset), *sums.squares, sums.sxy]
+        columns = [*names, n.astype("int64"), *[pa.array(own, mask=n == 0) for own in values]]
+        return pa.record_batch(columns, names=["x", "y", "n", *_SUMS])
+
+    numbers = df.selectExpr(*[f"double({quoted(name)}) AS c{i}" for name, i in places.items()])
+    return Summaries.of(numbers, summarize, _Sums.merge).expand(len(tiles), rows_of, _SCHEMA)

@@ -20,6 +20,7 @@ from plumbline.operators.selection import (
     select_k_best,
     selected_features,
 )
+from plumbline.operators.tall_qr import Factor
 from plumbline.operators.training import TrainingSet
 from plumbline.operators.tweedie import ConvergenceWarning, Tweedie
 from tests import brute_force
@@ -70,7 +71,7 @@ def test_the_lasso_meets_its_optimality_conditions(seed):
     x[:, 2], x[:, 3] = x[:, 4] - x[:, 5], 0
     data = np.column_stack([x * 10.0 ** rng.integers(-2, 3, 12), x @ rng.normal(size=12)])
     covariance, alpha = np.cov(data.T, ddof=0), 10.0 ** rng.integers(-4, 1)
-    moments = Moments((*"abcdefghijkl", "y"), len(x), data.mean(axis=0), covariance)
+    moments = Moments.of((*"abcdefghijkl", "y"), Factor.of(data).reduced())
 
     model = Lasso(alpha=alpha).solve(TrainingSet(None, moments.columns[:-1], "y", moments))
 
