@@ -24,7 +24,7 @@ from plumbline.operators.relational import first_rows
 from plumbline.operators.schema import require_columns
 from plumbline.sources.scratch import checkpointed
 
-SPLIT = "split"
+SPLIT, FOLD = "split", "fold"
 TRAIN, VALIDATE, TEST = "train", "validate", "test"
 
 # The defaults: 20% test, then 30% of the rest to validate, which leaves 56% to train on.
@@ -156,6 +156,16 @@ def _quota(classes: DataFrame, n: int, places: int, tie_break: Column) -> Column
     return whole + (priority >= found.at(rank)).cast("int")
 
 
+def k_fold_split(df: DataFrame, key: Names, folds: int, seed: int = SEED) -> DataFrame:
+    """Add `fold`, from 1 to `folds`. Their sizes differ by at most one."""
+    if folds < 2:
+        raise ValueError(f"at least two folds are needed, got {folds}")
+    lot, shares = _lot(df, key, seed, "fold"), [Fraction(i, folds) for i in range(1, folds)]
+    lots = search_near_guesses(df, lot, {share: _lot_at(share) for share in shares}, reach=3)
+    last_lots = [found.at(ceil(share * found.n) - 1) for share, found in lots.items() if found.n]
+    return df.withColumn(FOLD, sum(((lot > last).cast("int") for last in last_lots), F.lit(1)))
+
+
 def stable_split(
     df: DataFrame,
     key: Names,

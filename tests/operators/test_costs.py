@@ -1,13 +1,16 @@
 """Operators read their input no more often than the design notes say."""
 
 import pytest
+from pyspark.ml.regression import LinearRegression
 
 from plumbline.operators import distributions, evaluation, pairs, profiling, selection
+from plumbline.operators.cross_validation import CrossValidation
 from plumbline.operators.missing import ModeImputer
 from plumbline.operators.outliers import OutlierFilter, remove_outliers_by_group
+from plumbline.operators.polynomials import with_interactions
 from plumbline.operators.power_scaling import PowerScaler
 from plumbline.operators.quantile_scaling import QuantileScaler
-from plumbline.operators.regression import Lasso, fit_lines
+from plumbline.operators.regression import ITERATIVE, Lasso, LeastSquares, fit_lines
 from plumbline.operators.scaling import MinMaxScaler, RobustScaler, StandardScaler
 from plumbline.operators.splits import stable_split, three_way_split
 from plumbline.operators.training import TrainingSet
@@ -30,6 +33,15 @@ def fence_by_group(df):
     return remove_outliers_by_group(grouped, CONTINUOUS[:2], "area", "id")
 
 
+def eliminate_with_mllib(df):
+    return selection.eliminate_features(TrainingSet.of(df, FEATURES, "y"), 4, LinearRegression())
+
+
+def cross_validate(df):
+    dealt = TrainingSet.of(df.selectExpr("*", "id % 5 + 1 AS fold"), FEATURES, "y")
+    return CrossValidation.of(dealt, 5, {"ols": LeastSquares(), "lasso": Lasso()}).refit()
+
+
 def as_homes(df):
     return df.selectExpr(
         *["id AS parcelid", "a AS bedrooms", "b AS bathrooms", "rint(3000 * c) AS area"],
@@ -60,6 +72,10 @@ WORK = {
     "f_scores": (1, lambda df: selection.score_features(df, FEATURES, "y", 2)),
     "elimination": (1, lambda df: selection.eliminate_features(training(df), 1, Lasso())),
     "tweedie": (2, lambda df: fit_tweedie_models(training(df), [Tweedie(power=p) for p in (1, 2)])),
+    "iterative": (1, LeastSquares(FEATURES, "y", solver=ITERATIVE).fit),
+    "outside_elimination": (1, eliminate_with_mllib),
+    "interactions": (2, lambda df: selection.Elimination.of(with_interactions(training(df)), 1)),
+    "cross_validation": (1, cross_validate),
     "histograms": (2, lambda df: distributions.histograms(df, FEATURES).collect()),
     "boxes": (3, lambda df: distributions.box_statistics(df, FEATURES).collect()),
     "densities": (2, lambda df: distributions.density_curves(df, FEATURES).collect()),
