@@ -55,6 +55,20 @@ class PowerScalerModel(ScalerModel):
             return at(power)
         return F.when(value >= 0, at(power)).otherwise(at(power - 2))
 
+    def restored(self, name: str, scaled: Column) -> Column:
+        """Null where no value has that transform: with some powers it stays below a bound."""
+        power = self.powers[name]
+        if power is None:
+            return double(None)
+
+        def logarithm(rate: float) -> Column:
+            return F.log1p(rate * scaled) / rate if rate else scaled
+
+        if self.method == BOX_COX:
+            return F.exp(logarithm(power))
+        below_zero = -F.expm1(-logarithm(power - 2))
+        return F.when(scaled >= 0, F.expm1(logarithm(power))).otherwise(below_zero)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.outputs)
         return dataset.withColumns({out: self.scaled(name) for name, out in self.outputs.items()})

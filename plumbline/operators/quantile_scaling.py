@@ -1,21 +1,30 @@
 """Mapping a column through its quantiles onto a uniform or a normal distribution.
 
 A window could rank the rows directly, but only by sorting them all in one task. Here the fit keeps
-a thousand quantiles, the knots, and each row finds its place among them by binary search.
+a thousand quantiles, the knots, and each row finds its place among them by binary search. A few
+columns do that as expressions in the JVM, and many all at once in `operators.knots`. The arithmetic
+is the same, so only the plan depends on their number.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import column, double, finite, literal
-from plumbline.functions.probability import normal_quantile, normal_quantile_argument
+from plumbline.functions.probability import (
+    NORMAL_LIMIT,
+    normal_cdf,
+    normal_probabilities,
+    normal_quantile,
+    normal_quantile_argument,
+    normal_quantiles,
+)
+from plumbline.functions.scalar import clip, evaluated_once
+from plumbline.operators.knots import Segments, map_through_knots, shares_among, values_at
 from plumbline.operators.quantiles import RankedValues, near_steps, search_columns
 from plumbline.operators.scaling import RankScaler, ScalerModel
 from plumbline.operators.schema import require_columns
@@ -26,16 +35,53 @@ UNIFORM, NORMAL = "uniform", "normal"
 # generated code of a quantile transform stays short enough with this many columns at a time.
 COLUMNS_PER_STAGE = 2
 
+# More columns than this go through the knot matrix.
+MAX_EXPRESSION_COLUMNS = 6
+
 
 @dataclass
 class QuantileScalerModel(ScalerModel):
-    """Each column's quantiles at evenly spaced probabilities from 0 to 1."""
+    """Each column's quantiles at evenly spaced probabilities from 0 to 1.
+
+    The inverse restores values within the train range. Any others come back as its nearer end.
+    """
 
     knots: dict[str, list[float]]
     distribution: str = UNIFORM
 
+    def restored(self, name: str, scaled: Column) -> Column:
+        knots = self.knots[name]
+        if not knots:
+            return double(None)
+        starts = literal(knots, "array<double>")
+        rises = literal([*np.diff(knots).tolist(), 0.0], "array<double>")
+
+        def share_of(score: Column) -> Column:
+            return F.when(F.abs(score) >= NORMAL_LIMIT, score).otherwise(normal_cdf(score))
+
+        def value_at(share: Column) -> Column:
+            place = clip(share, 0.0, 1.0) * (len(knots) - 1)
+            below = place.cast("int")
+            return F.get(starts, below) + F.get(rises, below) * (place - below)
+
+        scaled = F.nanvl(scaled, double(None))
+        share = evaluated_once(scaled, share_of) if self.distribution == NORMAL else scaled
+        return evaluated_once(share, value_at)
+
+    def inverse_transform(self, dataset: DataFrame) -> DataFrame:
+        if len(self.outputs) <= MAX_EXPRESSION_COLUMNS:
+            return super().inverse_transform(dataset)
+        inputs = {output: name for name, output in self.outputs.items()}
+        require_columns(dataset, inputs)
+        convert = _values_at_scores if self.distribution == NORMAL else values_at
+        return map_through_knots(dataset, inputs, [self.knots[n] for n in self.outputs], convert)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.outputs)
+        if len(self.outputs) > MAX_EXPRESSION_COLUMNS:
+            convert = _scores_among if self.distribution == NORMAL else shares_among
+            knots = [self.knots[name] for name in self.outputs]
+            return map_through_knots(dataset, self.outputs, knots, convert)
         # Adding 0 turns -0 into 0, which the binary search would tell apart.
         inputs = {f"_input_{i}": finite(name) + 0.0 for i, name in enumerate(self.outputs)}
         dataset = dataset.withColumns(inputs)
@@ -52,28 +98,24 @@ class QuantileScalerModel(ScalerModel):
         return dataset.drop(*inputs, "_argument")
 
 
+def _scores_among(knots: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return normal_quantiles(shares_among(knots, values))
+
+
+def _values_at_scores(knots: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    is_beyond = np.abs(scores) >= NORMAL_LIMIT
+    return values_at(knots, np.where(is_beyond, scores, normal_probabilities(scores)))
+
+
 def _with_share(df: DataFrame, value: str, knots: Sequence[float], output: str) -> DataFrame:
     """Add the value's probability, interpolated between the two knots around it."""
     if not knots:
         return df.withColumn(output, double(None))
-    distinct, first, repeats = np.unique(np.add(knots, 0.0), return_index=True, return_counts=True)
-    last, steps = first + repeats - 1, max(len(knots) - 1, 1)
-    # A repeated knot stands for the middle of its probabilities, except at the two ends.
-    on_knot = (first + last) / (2 * steps)
-    on_knot[-1], on_knot[0] = 1.0, 0.0
-    # One segment lies below the first knot, and one starts at each distinct knot.
-    segments = pd.DataFrame(
-        {
-            "knot": [distinct[0], *distinct],
-            "width": [np.inf, *np.diff(distinct), np.inf],
-            "on_knot": [0, *on_knot],
-            "low": [0, *last[:-1] / steps, 1],
-            "high": [0, *first[1:] / steps, 1],
-        }
-    )
-    fields = ", ".join(f"{name} double" for name in segments)
-    table = literal(segments.to_dict("records"), f"array<struct<{fields}>>")
-    splits = [-np.inf, *distinct.tolist(), np.inf]
+    segments = Segments.of(knots)
+    fields = ", ".join(f"{name} double" for name in Segments._fields)
+    records = [dict(zip(Segments._fields, own)) for own in np.transpose(segments).tolist()]
+    table = literal(records, f"array<struct<{fields}>>")
+    splits = [-np.inf, *segments.knot[1:].tolist(), np.inf]
     located = Bucketizer(splits=splits, inputCol=value, outputCol="_segment").transform(df)
     located = located.withColumn("_segment", F.get(table, F.col("_segment").cast("int")))
 
@@ -106,8 +148,5 @@ class QuantileScaler(RankScaler):
         return near_steps(self.n_knots - 1)
 
     def from_ranks(self, found: Mapping[str, RankedValues]) -> QuantileScalerModel:
-        knots = {}
-        for name, ranked in found.items():
-            count = min(self.n_knots, ranked.n)
-            knots[name] = [ranked.quantile(Fraction(j, max(count - 1, 1))) for j in range(count)]
+        knots = {name: own.evenly_spaced(min(self.n_knots, own.n)) for name, own in found.items()}
         return QuantileScalerModel(self.outputs, knots, self.distribution)

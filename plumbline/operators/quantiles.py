@@ -10,18 +10,19 @@ Columns with few distinct values take one pass, most others two, and a trillion
 The result never depends on partitioning, even when a tolerance lets the search stop early.
 """
 
-from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from math import ceil, floor
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import column, quoted
 from plumbline.operators.schema import require_columns
-from plumbline.sources.tables import small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -113,20 +114,32 @@ def near_steps(steps: int) -> Column:
 class RankedValues:
     """What a search found in one column: its settled buckets, in order."""
 
-    buckets: Sequence[Row]
+    buckets: pa.Table
 
     @property
     def n(self) -> int:
         """The number of finite values in the column."""
-        return self.buckets[0]["_n"] if self.buckets else 0
+        return self.buckets["_n"][0].as_py() if len(self.buckets) else 0
 
     def at(self, rank: int):
         """The value at one of the zero-based ranks that were searched for."""
-        bucket = self.buckets[bisect_right(self.buckets, rank, key=lambda b: b["_start"]) - 1]
-        place = rank - bucket["_start"]
-        if not 0 <= place < bucket["_size"]:
-            raise LookupError(f"rank {rank} was not searched for, or the table changed meanwhile")
-        return bucket["_low"] if 2 * place < bucket["_size"] else bucket["_high"]
+        return self._at_each(np.array([rank]))[0].as_py()
+
+    def _at_each(self, ranks: np.ndarray) -> pa.ChunkedArray:
+        starts, sizes = self.buckets["_start"].to_numpy(), self.buckets["_size"].to_numpy()
+        found = np.searchsorted(starts, ranks, side="right") - 1
+        places = ranks - starts[found]
+        if len(lost := ranks[(places < 0) | (places >= sizes[found])]):
+            raise LookupError(f"rank {lost[0]} was not searched for, or the table has changed")
+        low, high = (self.buckets[end].take(found) for end in ("_low", "_high"))
+        return pc.if_else(2 * places < sizes[found], low, high)
+
+    def evenly_spaced(self, count: int) -> list[float]:
+        """The `quantile` at each of `count` evenly spaced probabilities from 0 to 1."""
+        steps = max(count - 1, 1)
+        ranks, rest = np.divmod(np.arange(count) * (self.n - 1), steps)
+        below, above = (self._at_each(own).to_numpy() for own in (ranks, ranks + (rest > 0)))
+        return (below + (above - below) * (rest / steps)).tolist()
 
     def quantile(self, probability: Share) -> float | None:
         """The value interpolated at position `probability * (n - 1)`; None without values."""
@@ -164,26 +177,31 @@ def search_ranks(
     digits = max(1, FIRST_DIGITS + 1 - len(names).bit_length())
     buckets = first_buckets(values, ["_column"], digits)
 
-    settled = [[] for _ in names]
+    settled = []
     while True:
-        unsettled = []
-        for bucket in buckets.where(wanted).collect():
-            is_near_an_end = (bucket["_size"] - 1) // 2 <= tolerance * bucket["_n"]
-            is_settled = is_near_an_end or bucket["_low"] == bucket["_high"]
-            (settled[bucket["_column"]] if is_settled else unsettled).append(bucket)
-        if not unsettled:
-            return [RankedValues(sorted(own, key=lambda b: b["_start"])) for own in settled]
-
-        parents = small_table(df.sparkSession, unsettled, buckets.schema)
+        found = buckets.where(wanted).toArrow()
+        sizes, totals = found["_size"].to_numpy(), found["_n"].to_numpy()
+        is_open = (sizes - 1) // 2 > tolerance * totals
+        is_open &= pc.not_equal(found["_low"], found["_high"]).to_numpy()
+        settled.append(found.filter(~is_open))
+        if not is_open.any():
+            return _by_column(pa.concat_tables(settled, promote_options="default"), len(names))
+
+        parents = df.sparkSession.createDataFrame(found.filter(is_open), buckets.schema)
         candidates = _join_buckets(values.select("*", _bucket(values, digits)), parents)
         # Many open values must fall into few parts, so that they shrink before the shuffle.
-        open_values = sum(b["_size"] for b in unsettled)
-        are_many = open_values > max(FEW_VALUES, max(b["_n"] for b in unsettled) // 50)
-        shared_by = len(unsettled) if are_many else 1
-        digits = more_digits(digits, max(b["_size"] for b in unsettled), shared_by)
+        are_many = sizes[is_open].sum() > max(FEW_VALUES, totals[is_open].max() // 50)
+        shared_by = int(is_open.sum()) if are_many else 1
+        digits = more_digits(digits, int(sizes[is_open].max()), shared_by)
         buckets = finer_buckets(candidates, ["_column"], digits)
 
 
+def _by_column(buckets: pa.Table, n_columns: int) -> list[RankedValues]:
+    ordered = buckets.sort_by([("_column", "ascending"), ("_start", "ascending")])
+    bounds = np.searchsorted(ordered["_column"].to_numpy(), np.arange(n_columns + 1))
+    return [RankedValues(ordered[start:end]) for start, end in zip(bounds, bounds[1:])]
+
+
 def search_near_guesses(
     df: DataFrame, value: Column, guesses: Mapping[Share, float], reach: float = REACH
 ) -> dict[Share, RankedValues]:

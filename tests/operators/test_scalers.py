@@ -5,14 +5,15 @@ import pandas as pd
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
+from plumbline.operators import quantile_scaling
 from plumbline.operators.missing import ModeImputer, ModeImputerModel
 from plumbline.operators.outliers import OutlierFilter
 from plumbline.operators.power_scaling import BOX_COX, YEO_JOHNSON, PowerScaler, PowerScalerModel
-from plumbline.operators.quantile_scaling import NORMAL, QuantileScaler
+from plumbline.operators.quantile_scaling import NORMAL, UNIFORM, QuantileScaler
 from plumbline.operators.regression import LeastSquares
 from plumbline.operators.scaling import MinMaxScaler, RobustScaler, StandardScaler, with_suffix
 from tests import brute_force
-from tests.support import assert_close, by_key, physical_plan, values_of
+from tests.support import assert_close, by_key, physical_plan, table_of, values_of
 
 LIMIT = 5.199338
 LINEAR = [MinMaxScaler(), MinMaxScaler(target_range=(-1, 1)), StandardScaler(), RobustScaler()]
@@ -53,6 +54,79 @@ def test_the_inverse_restores_values_outside_the_train_range_too(numbers, scaler
     assert_close(values_of(model.inverse_transform(scaled), "x"), [-50, 2.5, 1e6, None])
 
 
+@pytest.fixture(params=["expressions", "matrix"])
+def any_knot_search(request, monkeypatch):
+    if request.param == "matrix":
+        monkeypatch.setattr(quantile_scaling, "MAX_EXPRESSION_COLUMNS", 0)
+
+
+def reloaded(model, folder):
+    model.save(str(folder / "scaler"))
+    return type(model).load(str(folder / "scaler"))
+
+
+@pytest.mark.parametrize("distribution", [UNIFORM, NORMAL])
+def test_a_reloaded_quantile_scaler_restores_the_train_range(
+    numbers, tmp_path, any_knot_search, distribution
+):
+    train = np.round(np.random.default_rng(1).lognormal(3, 1, 3000)) - 20
+    values = [*train[:200], *np.linspace(train.min() - 5, train.max() + 5, 200), None, np.inf]
+    scaler = QuantileScaler(with_suffix(["x", "same", "none"]), distribution)
+    model = scaler.fit(numbers(x=train, same=[7] * 3000, none=[None] * 3000))
+
+    scaled = model.transform(numbers(x=values, same=values, none=values)).drop("x", "same", "none")
+    restored = by_key(reloaded(model, tmp_path).inverse_transform(scaled))
+
+    assert_close(restored.x, [*np.clip(values[:-2], train.min(), train.max()), None, None])
+    assert_close(restored[["same", "none"]], [[7, None]] * 400 + [[None, None]] * 2)
+
+
+def test_scaled_values_beyond_the_ends_give_the_end_knots(numbers, any_knot_search):
+    train, scaled = numbers(x=[1, 2, 3, 10]), numbers(x=[-9, -LIMIT, 0, 0.5, 1, LIMIT, np.nan])
+
+    uniform, normal = (QuantileScaler(["x"], kind).fit(train) for kind in (UNIFORM, NORMAL))
+
+    assert values_of(uniform.inverse_transform(scaled), "x") == [1, 1, 1, 2.5, 10, 10, None]
+    expected = [1, 1, 2.5, 3.520711687, 6.668239667, 10, None]
+    assert_close(values_of(normal.inverse_transform(scaled), "x"), expected, rtol=1e-9, atol=0)
+
+
+@pytest.mark.parametrize("method", [BOX_COX, YEO_JOHNSON])
+@pytest.mark.parametrize("power", [-1.5, 0, 1e-9, 0.5, 2, 3.25, None])
+def test_a_reloaded_power_scaler_restores_every_value(numbers, tmp_path, method, power):
+    values = pd.Series([-300, -1e-9, 0, 1e-3, 0.5, 1, 70, None])
+    model = PowerScalerModel({"x": "y"}, {"x": power}, method)
+
+    scaled = model.transform(numbers(x=values)).drop("x")
+    restored = values_of(reloaded(model, tmp_path).inverse_transform(scaled), "x")
+
+    is_defined = ((values > 0) | (method == YEO_JOHNSON)) & (power is not None)
+    assert_close(restored, values.where(is_defined), rtol=1e-6, atol=0)
+
+
+def test_a_value_that_no_power_transform_gives_has_no_inverse(numbers):
+    model = PowerScalerModel({"x": "x"}, {"x": -0.5}, BOX_COX)
+
+    assert_close(values_of(model.inverse_transform(numbers(x=[1, 2, 3])), "x"), [4, None, None])
+
+
+@pytest.mark.parametrize("distribution", [UNIFORM, NORMAL])
+def test_three_hundred_columns_get_the_values_of_a_few(spark, tmp_path, distribution):
+    rng = np.random.default_rng(2)
+    frame = pd.DataFrame(rng.lognormal(0, 1, (2500, 300)) - 1).add_prefix("c.")
+    frame = frame.round(dict.fromkeys(frame.columns[::2], 0)).mask(rng.random(frame.shape) < 0.1)
+    df, few = table_of(spark, frame, tmp_path), list(frame.columns[-4:])
+
+    scaled = QuantileScaler(list(frame), distribution).fit(df.where("id < 2000")).transform(df)
+
+    assert physical_plan(scaled).count("ArrowEvalPython") == 1
+    found, shares = by_key(scaled), frame.apply(lambda c: brute_force.quantile_shares(c, c[:2000]))
+    expected = shares if distribution == UNIFORM else shares.apply(brute_force.normal_scores)
+    assert_close(found, expected)
+    narrow = QuantileScaler(few, distribution).fit(df.where("id < 2000")).transform(df)
+    assert_close(found[few], by_key(narrow)[few], rtol=1e-15 * (distribution == NORMAL), atol=0)
+
+
 def test_a_repeated_knot_gives_the_middle_of_its_run(numbers):
     model = QuantileScaler(["x"]).fit(numbers(x=[-4, -4, -0.0, 0, 0, 2, 2, 4, 4]))
 
