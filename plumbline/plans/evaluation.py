@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from plumbline.operators.evaluation import (
 )
 from plumbline.operators.grouping import top_per_group
 from plumbline.operators.missing import complete_rows
-from plumbline.operators.regression import Regressor, fit_lines
+from plumbline.operators.regression import fit_lines
 from plumbline.operators.relational import stack_named, stack_tables
 from plumbline.plans.inputs import PARCEL, POSTAL_AREA, ROLL, VALUE
 from plumbline.plans.modeling import default_estimators
@@ -62,7 +63,7 @@ def estimator_metrics_report(
     data_dir: str,
     output_dir: str | None = None,
     estimator: str | None = None,
-    estimators: Mapping[str, Regressor] | None = None,
+    estimators: Mapping[str, Estimator] | None = None,
 ) -> DataFrame:
     """Fit tip on the bill with a chosen estimator, and give its twelve metrics against the mean.
 

@@ -1,6 +1,7 @@
 """Fitting linear models and comparing them."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from plumbline.functions import metrics
 from plumbline.functions.columns import finite
 from plumbline.functions.scalar import polynomial_features
 from plumbline.functions.statistics import correlation, line_moments
+from plumbline.operators.cross_validation import CrossValidation
 from plumbline.operators.evaluation import (
     BASELINE,
     compare_models,
@@ -18,7 +20,9 @@ from plumbline.operators.evaluation import (
 )
 from plumbline.operators.missing import ModeImputer, complete_rows
 from plumbline.operators.moments import pair_moments
+from plumbline.operators.polynomials import polynomial_trend
 from plumbline.operators.regression import (
+    ITERATIVE,
     PREDICTION,
     Lasso,
     LeastSquares,
@@ -31,10 +35,21 @@ from plumbline.operators.regression import (
 )
 from plumbline.operators.relational import one_row_per
 from plumbline.operators.scaling import StandardScaler, scale_sets
-from plumbline.operators.splits import SPLIT, TEST, TRAIN, VALIDATE, separate_sets
+from plumbline.operators.schema import rename_columns
+from plumbline.operators.splits import (
+    FOLD,
+    SEED,
+    SPLIT,
+    TEST,
+    TRAIN,
+    VALIDATE,
+    k_fold_split,
+    separate_sets,
+)
 from plumbline.operators.training import TrainingSet
 from plumbline.operators.tweedie import Tweedie, fit_tweedie_models
 from plumbline.plans.inputs import (
+    APPRAISED_VALUE,
     AREA,
     PARCEL,
     POSTAL_AREA,
@@ -97,6 +112,56 @@ def lasso_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "alpha double, term string, coefficient double")
 
 
+def cross_validated_penalty(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folds: int = 5,
+    alphas: Sequence[float] = LASSO_ALPHAS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Choose a lasso penalty by cross-validation, valuing each parcel by a fit that never saw it.
+
+    Of tied penalties the largest `is_chosen`. Stores the held-out `errors` of each alpha and fold,
+    and the PipelineModel `model` refitted on all rows. Fewer rows than folds give no result.
+    """
+    whole = appraisal_training_set(read_table(spark, data_dir, "appraisals"))
+    dealt = TrainingSet(k_fold_split(whole.rows, PARCEL, folds, seed), whole.features, whole.target)
+    candidates = {float(alpha): Lasso(alpha=alpha) for alpha in sorted(alphas)}
+    validation = CrossValidation.of(dealt, folds, candidates)
+
+    if is_enough := validation.training.moments.n >= folds:
+        store = Store(spark, output_dir)
+        store.write("errors", validation.errors("alpha"))
+        store.save_model("model", validation.refit())
+    is_chosen = (F.col("alpha") == validation.chosen).alias("is_chosen")
+    predictions = validation.predictions("alpha").where(F.lit(is_enough))
+    return predictions.select(PARCEL, "alpha", FOLD, APPRAISED_VALUE, PREDICTION, is_chosen)
+
+
+def year_built_trend(spark: SparkSession, data_dir: str, degree: int = 4) -> DataFrame:
+    """Fit value on area and raw powers of the building year, with what each term explains."""
+    roll = rename_columns(read_table(spark, data_dir, ROLL), {AREA: "area", "yearbuilt": "year"})
+    return polynomial_trend(roll, VALUE, "year", degree, controls=["area"])
+
+
+def appraisal_gamma_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, alpha: float = 0.001
+) -> DataFrame:
+    """Tell by what factor each of the forty measurements changes the appraised value.
+
+    This is a gamma regression with the log link on the standardized measurements of the positive
+    values, fitted by quasi-Newton steps. `factor` is the effect of one standard deviation, or for
+    the intercept the value of an average parcel. Stores scaler and fit together as `model`.
+    """
+    appraisals = read_table(spark, data_dir, "appraisals").where(F.col(APPRAISED_VALUE) > 0)
+    training, scaler = appraisal_training_set(appraisals).scaled()
+    fit = Tweedie(power=2, alpha=alpha, solver=ITERATIVE).solve(training)
+    Store(spark, output_dir).save_model("model", PipelineModel([scaler, fit]))
+    terms = small_table(spark, fit.terms, "term string, coefficient double")
+    return terms.withColumn("factor", F.exp("coefficient"))
+
+
 def tweedie_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit Tweedie models of the tip on standardized features, with and without an L2 penalty.
 

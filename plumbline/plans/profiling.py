@@ -1,9 +1,10 @@
 """A first look at the roll and the appraisals."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plumbline.operators.missing import null_non_finite
-from plumbline.operators.moments import correlation_tests
+from plumbline.operators.moments import closest_columns, correlation_tests
 from plumbline.operators.profiling import (
     describe_approximately,
     profile_columns,
@@ -13,7 +14,14 @@ from plumbline.operators.profiling import (
 )
 from plumbline.operators.relational import preview
 from plumbline.operators.schema import feature_columns
-from plumbline.plans.inputs import LAND_USE, PARCEL, POSTAL_AREA, ROLL, roll_features
+from plumbline.plans.inputs import (
+    LAND_USE,
+    PARCEL,
+    POSTAL_AREA,
+    ROLL,
+    appraisal_features,
+    roll_features,
+)
 from plumbline.sources.tables import read_table, small_table
 
 
@@ -54,3 +62,10 @@ def correlation_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every two columns of the appraisals, and give each correlation's t statistic."""
     appraisals = read_table(spark, data_dir, "appraisals")
     return correlation_tests(appraisals, feature_columns(appraisals, exclude=PARCEL))
+
+
+def redundant_measurements(spark: SparkSession, data_dir: str, limit: float = 0.95) -> DataFrame:
+    """Find each measurement's most closely correlated other, and flag those that only repeat it."""
+    appraisals = read_table(spark, data_dir, "appraisals")
+    closest = closest_columns(appraisals, appraisal_features(appraisals))
+    return closest.withColumn("is_redundant", F.coalesce(F.abs("r") >= limit, F.lit(False)))

@@ -4,14 +4,24 @@ On the roll, the train rows are the parcels assessed before the current year. Ea
 fitted `scaler`, for reuse on other rows.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plumbline.functions.columns import double, finite
 from plumbline.functions.scalar import ratio
 from plumbline.operators.distributions import min_max_histograms, scaling_effect, scaling_effects
 from plumbline.operators.missing import null_non_finite
+from plumbline.operators.moments import pair_moments
 from plumbline.operators.power_scaling import BOX_COX, YEO_JOHNSON, PowerScaler, PowerScalerModel
-from plumbline.operators.quantile_scaling import NORMAL, QuantileScaler
+from plumbline.operators.quantile_scaling import (
+    NORMAL,
+    UNIFORM,
+    QuantileScaler,
+    QuantileScalerModel,
+)
+from plumbline.operators.regression import PREDICTION, LinearModel, with_line
 from plumbline.operators.relational import one_row_per
 from plumbline.operators.scaling import (
     LinearScalerModel,
@@ -25,7 +35,15 @@ from plumbline.operators.scaling import (
 )
 from plumbline.operators.schema import rename_columns
 from plumbline.operators.splits import SEED, SPLIT, separate_sets, three_way_split
-from plumbline.plans.inputs import AREA, LOT, PARCEL, ROLL, VALUE, assessed_earlier
+from plumbline.plans.inputs import (
+    AREA,
+    LOT,
+    PARCEL,
+    ROLL,
+    VALUE,
+    appraisal_features,
+    assessed_earlier,
+)
 from plumbline.session import run_for_each
 from plumbline.sources.scratch import staged
 from plumbline.sources.store import Store
@@ -103,6 +121,21 @@ def approx_quantile_scaling(
     return _scale_roll(Store(spark, output_dir), data_dir, scaler)
 
 
+def appraisal_percentiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Put all forty measurements of the appraisals on one scale, by their quantiles in the table.
+
+    Stores the `scaler` and the wide table `percentiles`, and returns a row per parcel and feature.
+    """
+    appraisals, store = read_table(spark, data_dir, "appraisals"), Store(spark, output_dir)
+    features = appraisal_features(appraisals)
+    model = QuantileScaler(features).fit(appraisals)
+    store.save_model("scaler", model)
+    scaled = store.write("percentiles", model.transform(appraisals))
+    return scaled.unpivot(PARCEL, features, "feature", "share")
+
+
 def inverse_scaling(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Scale floor area in three ways, then restore it with the saved and reloaded scalers.
 
@@ -119,6 +152,32 @@ def inverse_scaling(spark: SparkSession, data_dir: str, output_dir: str | None =
     return roll.select(PARCEL, one_row_per("scaler", run_for_each(spark, scalers, there_and_back)))
 
 
+def quantile_target_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fit value on area on two quantile scales, and bring values and fits back to dollars.
+
+    Stores the scalers as `uniform` and `normal`. The way back uses only their reloaded copies.
+    """
+    scaled, store = read_table(spark, data_dir, ROLL), Store(spark, output_dir)
+    fitted, names = QuantileScaler([VALUE]).fit(scaled.where(assessed_earlier())), (UNIFORM, NORMAL)
+    for name in names:
+        scaler = replace(fitted, outputs={VALUE: name}, distribution=name)
+        store.save_model(name, scaler)
+        scaled = scaler.transform(scaled)
+    moments = pair_moments(scaled.where(assessed_earlier()), [(AREA, name) for name in names])
+
+    in_dollars = {}
+    for line in with_line(moments).collect():
+        reloaded = store.load_model(line.y, QuantileScalerModel)
+        on_scale = LinearModel({AREA: line.slope}, line.intercept).prediction()
+        in_dollars[line.y] = {
+            "restored": reloaded.restored(VALUE, F.col(line.y)),
+            PREDICTION: reloaded.restored(VALUE, on_scale),
+        }
+    return scaled.select(PARCEL, one_row_per("scaler", in_dollars))
+
+
 def _with_power(df: DataFrame, key: str, model: PowerScalerModel) -> DataFrame:
     ((name, power),) = model.powers.items()
     return df.select(

@@ -1,6 +1,7 @@
 """Finding the features that matter most for fertility, tips, cylinders and appraised values."""
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +13,13 @@ from plumbline.operators.missing import (
     complete_rows,
     null_non_finite,
 )
-from plumbline.operators.regression import PREDICTION, Lasso, Regressor
+from plumbline.operators.polynomials import with_interactions
+from plumbline.operators.regression import PREDICTION, Lasso
 from plumbline.operators.relational import stack_named
 from plumbline.operators.scaling import MinMaxScaler, RobustScaler, Scaler, StandardScaler
+from plumbline.operators.schema import feature_columns, select_columns
 from plumbline.operators.selection import (
+    Elimination,
     eliminate_features,
     eliminate_on_validation,
     keep_selected,
@@ -25,7 +29,7 @@ from plumbline.operators.selection import (
     selected_features,
     strongest_features,
 )
-from plumbline.operators.splits import SEED, SPLIT, separate_sets, three_way_split
+from plumbline.operators.splits import SEED, SPLIT, separate_sets, three_way_split, train_test_split
 from plumbline.operators.training import TrainingSet
 from plumbline.plans.features import tip_indicators, tip_ratios
 from plumbline.plans.inputs import (
@@ -38,6 +42,9 @@ from plumbline.session import run_for_each
 from plumbline.sources.store import Store
 from plumbline.sources.tables import read_table
 
+# Standardized weights within this share of the target's deviation are tied in the search for terms.
+TERM_TIE = 1e-9
+
 
 def _k_best(training: TrainingSet, k: int) -> DataFrame:
     return select_k_best(training, k).withColumnRenamed("n", "n_train")
@@ -65,7 +72,7 @@ def rfe_district_features(
     data_dir: str,
     target: str = "fertility",
     keep: int = 3,
-    estimator: Regressor | None = None,
+    estimator: Estimator | None = None,
     scaler: Scaler | None = None,
     stratify: bool = False,
     seed: int = SEED,
@@ -80,6 +87,32 @@ def rfe_district_features(
     return ranking.select("feature", n_train, "ranking", "coefficient")
 
 
+def caller_estimator_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    estimator: Estimator | None = None,
+    keep: int = 3,
+    scaler: Scaler | None = None,
+    seed: int = SEED,
+) -> DataFrame:
+    """Eliminate indicators of fertility and predict it with any estimator, by default a tree.
+
+    The estimator may be MLlib's or your own. If it has coefficients and not importances, give a
+    `scaler` too. Selection and fit use the 80% of train rows only. Stores the PipelineModel
+    `model`, the `predictions`, and each set's `errors`.
+    """
+    estimator = estimator or DecisionTreeRegressor(maxDepth=5, maxBins=256, seed=seed)
+    districts, key, target = read_table(spark, data_dir, "districts"), "district_id", "fertility"
+    features = feature_columns(districts, exclude=[key, target])
+    districts = train_test_split(complete_rows(districts, [*features, target]), key, seed=seed)
+    training, stages = TrainingSet(separate_sets(districts).train, features, target), []
+    if scaler:
+        training, *stages = training.scaled(scaler)
+    model = PipelineModel([*stages, Elimination.of(training, keep, estimator).model])
+    return _deliver(Store(spark, output_dir), model, districts, key, training)
+
+
 def compare_district_selectors(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Rank all indicators of fertility both by F score and by recursive elimination."""
     districts = read_table(spark, data_dir, "districts")
@@ -176,6 +209,31 @@ def rfe_with_lasso(
     return ranking.drop("selected").where(F.lit(training.moments.n > 0))
 
 
+def interaction_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    target: str = APPRAISED_VALUE,
+    keep: int = 20,
+) -> DataFrame:
+    """Rank the measurements and all their products of two by elimination, with each step's R².
+
+    Measurements are standardized, multiplied and standardized again. All fits follow from two
+    passes. Stores the key, the standardized terms that are kept and the target as `terms`.
+    """
+    appraisals = read_table(spark, data_dir, "appraisals")
+    features = feature_columns(appraisals, exclude=[PARCEL, target])
+    standardized, _ = TrainingSet.of(appraisals, features, target).scaled()
+    training, _ = with_interactions(standardized).scaled()
+    spread = float(training.moments.deviations[-1])
+    elimination = Elimination.of(training, keep, tie=TERM_TIE * spread)
+
+    kept = select_columns(training.rows, [PARCEL, *elimination.model.coefficients, target])
+    Store(spark, output_dir).write("terms", kept)
+    ranking = elimination.ranking(with_r2=True).where(F.lit(spread > 0))
+    return ranking.selectExpr("feature AS term", "ranking", "r2", "coefficient")
+
+
 def appraisal_value_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
@@ -184,7 +242,7 @@ def appraisal_value_model(
     Gaps are filled, measurements scaled and eliminated from train alone. Stores imputer, scaler and
     chosen fit as the PipelineModel `model`, the `predictions`, and each set's `errors`.
     """
-    store, appraisals = Store(spark, output_dir), read_table(spark, data_dir, "appraisals")
+    appraisals = read_table(spark, data_dir, "appraisals")
     features = appraisal_features(appraisals)
     appraisals = three_way_split(complete_rows(appraisals, APPRAISED_VALUE), PARCEL, seed=seed)
     train, validate, _ = separate_sets(appraisals)
@@ -195,16 +253,22 @@ def appraisal_value_model(
     validate = scaler.transform(imputer.transform(validate))
     fit = eliminate_on_validation(training, TrainingSet(validate, features, APPRAISED_VALUE))
     model = PipelineModel([imputer, scaler, fit])
-    store.save_model("model", model)
+    return _deliver(Store(spark, output_dir), model, appraisals, PARCEL, training)
 
-    is_fitted = F.lit(training.moments.n > 0)
-    scored = model.transform(appraisals).select(
-        *[PARCEL, SPLIT, APPRAISED_VALUE],
-        F.when(is_fitted, ",".join(sorted(fit.coefficients))).alias("features"),
+
+def _deliver(
+    store: Store, model: PipelineModel, rows: DataFrame, key: str, training: TrainingSet
+) -> DataFrame:
+    """Store a model of selected features, its predictions for split rows, and each set's errors."""
+    store.save_model("model", model)
+    features = ",".join(sorted(model.stages[-1].coefficients))
+    scored = model.transform(rows).select(
+        *[key, SPLIT, training.target],
+        F.when(F.lit(training.target_mean is not None), features).alias("features"),
         PREDICTION,
-        F.when(is_fitted, double(training.moments.means[-1])).alias(BASELINE),
+        double(training.target_mean).alias(BASELINE),
     )
     predictions = store.write("predictions", scored)
-    errors = regression_errors(predictions, APPRAISED_VALUE, by=SPLIT, baseline=BASELINE)
+    errors = regression_errors(predictions, training.target, by=SPLIT, baseline=BASELINE)
     store.write("errors", errors.select(SPLIT, "n", "rmse", "baseline_rmse"))
     return predictions
