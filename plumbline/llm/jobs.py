@@ -1,7 +1,7 @@
 """The corpus operators as jobs over the tables in `data_dir`, with their production settings.
 
-They read `documents` (doc_id, text, source), `labels` (doc_id, toxic), `benchmark` (item_id, text)
-and `embeddings` (vec_id, embedding, label). Reports carry checksums in place of texts.
+They read `documents` (doc_id, text, source), `labels` (doc_id, toxic, quality), `benchmark`
+(item_id, text) and `embeddings` (vec_id, embedding, label). Reports carry checksums, not texts.
 """
 
 import logging
@@ -13,6 +13,8 @@ from plumbline.llm.decontamination import Decontaminator
 from plumbline.llm.embedding_dedup import CosineJoin
 from plumbline.llm.jaccard_join import JaccardJoin
 from plumbline.llm.mixing import SourceMixer
+from plumbline.llm.periodic_runs import collapse_runs, longest_run
+from plumbline.llm.quality import QualityClassifier
 from plumbline.llm.sharding import assign_shards
 from plumbline.llm.substring_dedup import remove_repeated_passages
 from plumbline.llm.support.tables import text_of
@@ -20,7 +22,9 @@ from plumbline.llm.token_counts import count_tokens
 from plumbline.llm.token_files import write_token_files
 from plumbline.llm.tokenizer import Tokenizer
 from plumbline.llm.toxicity import ToxicityModel, fit_toxicity
+from plumbline.llm.whitening import Whitener
 from plumbline.sources.scratch import new_folder
+from plumbline.sources.store import Store
 from plumbline.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -29,6 +33,7 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SOURCE_WEIGHTS = (5, 2, 1)
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.3
 
 
 def token_files(
@@ -47,6 +52,16 @@ def embedding_duplicates(spark: SparkSession, data_dir: str, threshold: float =
     return CosineJoin(threshold).components(read_table(spark, data_dir, "embeddings"))
 
 
+def whitened_embeddings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, components: int = 16
+) -> DataFrame:
+    """Give each embedding its whitened leading components, and store the `whitening` for reuse."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    model = Whitener(components).fit(embeddings)
+    Store(spark, output_dir).save_model("whitening", model)
+    return model.transform(embeddings).drop("embedding")
+
+
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """Deal the documents into shards of nearly equal bytes, keeping equal texts together."""
     checksum = F.crc32(text_of("text").cast("binary")).alias("text_crc32")
@@ -100,12 +115,40 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = TOXIC
     return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted)
 
 
+def quality_scores(spark: SparkSession, data_dir: str, threshold: float = GOOD_FROM) -> DataFrame:
+    """Learn quality from four fifths of the labels, and score every document by its text alone."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(parts=5, part=0)
+    model = QualityClassifier().fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return model.transform(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def periodic_runs(
+    spark: SparkSession, data_dir: str, min_words: int = 6, min_repeats: float = 4.0
+) -> DataFrame:
+    """Find where documents repeat themselves back to back, and report what collapsing leaves."""
+    docs = read_table(spark, data_dir, "documents")
+    return run_report(collapse_runs(docs, min_words, min_repeats))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str, window: int = 50) -> DataFrame:
     """Remove the passages that an earlier document has too, and report what is left."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), window)
-    kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    checksum = F.sha2(kept_words, 256).alias("kept_sha256")
-    return cut.select("doc_id", "n_words", "n_removed", checksum)
+    return cut.select("doc_id", "n_words", "n_removed", _words_checksum().alias("kept_sha256"))
+
+
+def run_report(collapsed: DataFrame) -> DataFrame:
+    """Per collapsed document: its number of runs, the longest, and checksums of runs and text."""
+    lines = F.expr("transform(runs, r -> concat_ws(',', r.start, r.length, r.period) || '\\n')")
+    return collapsed.withColumn("longest", longest_run("runs")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length DIV longest.period AS exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        _words_checksum().alias("collapsed_sha256"),
+        "n_dropped",
+    )
 
 
 def write_and_list(
@@ -129,13 +172,21 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     return fit_toxicity(docs, read_table(docs.sparkSession, data_dir, "labels").where(~_held_out()))
 
 
-def _held_out() -> Column:
-    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+def _held_out(parts: int = 4, part: int = 2) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts).eqNullSafe(part)
+
+
+def _words_checksum() -> Column:
+    """The SHA-256 of the words of `text`, joined by single spaces."""
+    return F.sha2(F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")), 256)
 
 
 JOBS = (
     toxicity_scores,
+    quality_scores,
+    periodic_runs,
     near_duplicates,
+    whitened_embeddings,
     embedding_duplicates,
     repeated_passages,
     benchmark_contamination,

@@ -1,5 +1,7 @@
 """Finding and hashing the words of many texts at once, without a Python object per word."""
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +19,11 @@ def byte_class(members: bytes) -> bytes:
 
 WHITESPACE = byte_class(b" \t\n\v\f\r")
 
+# Counts that add up are taken over about this many bytes at a time, however long a text is.
+PAGE_BYTES = 2**21
+
+_SPACE_OR_END = re.compile(rb"\s|\Z")
+
 
 @dataclass(frozen=True)
 class Spans:
@@ -37,6 +44,13 @@ class Spans:
         bounds = zip(self.starts[which].tolist(), self.ends[which].tolist())
         return [self.raw[start:end].decode(errors="replace") for start, end in bounds]
 
+    def as_bytes(self) -> pa.LargeBinaryArray:
+        """The spans, which must not overlap, as an Arrow column."""
+        with_gaps = np.append(np.stack([self.starts, self.ends], axis=1), len(self.raw))
+        buffers = [None, pa.py_buffer(with_gaps), pa.py_buffer(self.raw)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(with_gaps) - 1, buffers)
+        return pieces.take(np.arange(0, len(pieces), 2))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each span."""
         return hash_bytes(self.raw, self.starts, self.ends - self.starts)
@@ -57,6 +71,21 @@ class Texts:
         bounds = np.frombuffer(bounds, np.int64, len(strings) + 1, 8 * strings.offset)
         return cls(data[bounds[0] : bounds[-1]].to_pybytes(), bounds - bounds[0])
 
+    def pages(self) -> Iterator["Texts"]:
+        """The same rows again and again, each time with their part of the next `PAGE_BYTES` or so.
+
+        A page ends with a text or a line, or else, inside a line longer than a page, with a word.
+        """
+        start = 0
+        while (least := start + PAGE_BYTES) < len(self.raw):
+            text_end = int(self.bounds[np.searchsorted(self.bounds, least)])
+            latest = min(text_end, least + PAGE_BYTES)
+            end = self.raw.find(b"\n", least, latest) + 1
+            end = end or _SPACE_OR_END.search(self.raw, latest, text_end).end()
+            yield Texts(self.raw[start:end], np.clip(self.bounds, start, end) - start)
+            start = end
+        yield Texts(self.raw[start:], np.maximum(self.bounds - start, 0))
+
     def among(self, members: bytes) -> np.ndarray:
         """For each byte, whether it belongs to a `byte_class`."""
         return np.frombuffer(self.raw.translate(members), bool)

@@ -28,14 +28,8 @@ from plumbline.llm.models.abuse_features import FEATURES, abuse_features
 from plumbline.llm.models.boosting import BoostedTrees, Isotonic
 from plumbline.llm.models.lexicon import Lexicon, learn_lexicons
 from plumbline.llm.support.tables import broadcast_if_small, id_and_text, text_of
-from plumbline.llm.support.tasks import (
-    Columns,
-    columns_of,
-    make_importable,
-    map_partitions,
-    map_texts,
-    text_chunks,
-)
+from plumbline.llm.support.tasks import Columns, columns_of, map_partitions, map_texts, text_chunks
+from plumbline.session import make_importable
 from plumbline.sources import files
 from plumbline.sources.scratch import staged
 

@@ -10,7 +10,8 @@ from plumbline.llm.__main__ import main
 from plumbline.llm.definitions import sql_definition
 from plumbline.llm.token_files import TokenFiles
 from plumbline.sources.store import Store
-from tests.llm.corpora import words_of
+from tests.llm.corpora import by_id, words_of
+from tests.llm.test_periodic_runs import report_of
 from tests.llm.test_tokens import library
 from tests.support import assert_close, assert_same_rows, by_key
 
@@ -71,3 +72,29 @@ def test_toxicity_is_right_on_held_out_labels(spark, sample):
     judged = found[found.held_out].join(sample.frame("labels"), how="inner")
     hits = (judged.predicted & judged.toxic).sum()
     assert hits >= 0.7 * judged.toxic.sum() and hits >= 0.7 * judged.predicted.sum()
+
+
+def test_quality_is_right_on_held_out_labels(spark, sample):
+    found = by_key(jobs.quality_scores(spark, sample.folder))
+
+    assert found.held_out.tolist() == [zlib.crc32(b"%d" % key) % 5 == 0 for key in found.index]
+    judged = found[found.held_out].join(sample.frame("labels"), how="inner")
+    assert (judged.predicted == judged.quality).groupby(judged.quality).mean().min() >= 0.8
+    scores = judged.groupby("quality").score
+    assert scores.max()[0] < scores.quantile(0.05)[1]
+
+
+def test_the_whitened_embeddings_are_uncorrelated(spark, sample):
+    whitened = np.stack(by_key(jobs.whitened_embeddings(spark, sample.folder)).whitened)
+
+    assert len(whitened) == len(sample.query("FROM embeddings"))
+    assert_close(np.cov(np.unique(whitened, axis=0).T, ddof=0), np.eye(16))
+
+
+def test_the_run_report_matches_a_plain_search(spark, tables_named):
+    tables = tables_named("sf0.001")
+
+    found = by_id(jobs.periodic_runs(spark, tables.folder))
+
+    expected = tables.frame("documents").text.map(words_of).map(report_of)
+    assert {doc_id: row[1:] for doc_id, row in found.items()} == expected.to_dict()
