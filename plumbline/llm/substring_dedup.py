@@ -15,6 +15,7 @@ Words stand between ASCII white space and are compared unchanged. Odd rows:
 - A null text is empty, and a text shorter than the window loses nothing. Long texts are used whole.
 - Rows that share an id count as one document, with the greatest of their texts.
 - A row without an id is neither earlier nor later than any other, and is left as it is.
+- Other columns are not read, whatever their names.
 - An empty table gives an empty result.
 """
 
@@ -119,9 +120,8 @@ class _Search:
         ends = np.minimum(anchors, words.offsets[row + 1] - self.window) + 1
         row, firsts, ends = _merge_ranges(row, firsts, ends)
         starts, row = ranges(firsts, ends - firsts), np.repeat(row, ends - firsts)
-        hashes = words.hashes()
-        keys = hash_runs(hashes, starts, self.window)
-        checks = hash_runs(mix(hashes), starts, self.window).astype(np.int32)
+        keys = hash_runs(words.hashes(), starts, self.window)
+        checks = hash_runs(words.hashes(seed=1), starts, self.window).astype(np.int32)
         doc_ids = chunk["doc_id"].to_numpy()[row]
         return _combine(keys, checks, doc_ids, starts - words.offsets[row], first_matches=False)
 

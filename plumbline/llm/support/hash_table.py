@@ -1,7 +1,9 @@
-"""A hash table in two flat arrays: compact to broadcast, and probed a whole batch at a time."""
+"""Hash tables in two flat arrays: compact to broadcast, and probed a whole batch at a time."""
 
 import numpy as np
 
+from plumbline.llm.support.arrays import GOLDEN, mix
+
 
 class HashTable:
     """Maps up to `capacity` 64-bit hashes to signed integers, by linear probing."""
@@ -47,3 +49,53 @@ class HashTable:
             held = self._keys[slots[searching]]
             searching = searching[(held != keys[searching]) & (held != 0)]
         return slots
+
+
+class Numbering:
+    """Numbers up to `capacity` keys of two 64-bit halves from 0, comparing both halves."""
+
+    MISSING = -1
+
+    def __init__(self, capacity: int):
+        bits = max(2 * capacity - 1, 2**14).bit_length()
+        self.capacity, self.size = capacity, 0
+        self._shift = 64 - bits
+        self._numbers = np.full(2**bits, self.MISSING, np.int32)
+        self._keys = np.zeros((capacity + 1, 2), np.uint64)
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each key, or `MISSING`."""
+        return self._search(keys)[1]
+
+    def add(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each key, and for each new number in turn a place that has its key.
+
+        The caller keeps the total within the capacity.
+        """
+        slots, numbers = self._search(keys)
+        waiting, added = np.flatnonzero(numbers == self.MISSING), [np.zeros(0, np.int64)]
+        while len(waiting):
+            self._numbers[slots[waiting]] = waiting
+            added.append(placed := waiting[self._numbers[slots[waiting]] == waiting])
+            self._numbers[slots[placed]] = self.size + np.arange(len(placed))
+            self._keys[self.size : self.size + len(placed)] = keys[placed]
+            self.size += len(placed)
+            slots[waiting], numbers[waiting] = self._search(keys[waiting])
+            waiting = waiting[numbers[waiting] == self.MISSING]
+        return numbers, np.concatenate(added)
+
+    def _search(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slot at which the search for each key ends, and the number that is there."""
+
+        def holds_another(numbers: np.ndarray, own: np.ndarray) -> np.ndarray:
+            different = self._keys.take(numbers, axis=0) != own
+            return (different[:, 0] | different[:, 1]) & (numbers != self.MISSING)
+
+        slots = (mix(keys[:, 0] ^ keys[:, 1] * GOLDEN) >> self._shift).view(np.int64)
+        numbers = self._numbers[slots]
+        searching = np.flatnonzero(holds_another(numbers, keys))
+        while len(searching):
+            slots[searching] = (slots[searching] + 1) & (len(self._numbers) - 1)
+            numbers[searching] = self._numbers[slots[searching]]
+            searching = searching[holds_another(numbers[searching], keys.take(searching, axis=0))]
+        return slots, numbers

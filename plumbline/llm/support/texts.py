@@ -1,7 +1,8 @@
 """Finding and hashing the words of many texts at once, without a Python object per word."""
 
+import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,9 +52,25 @@ class Spans:
         pieces = pa.Array.from_buffers(pa.large_binary(), len(with_gaps) - 1, buffers)
         return pieces.take(np.arange(0, len(pieces), 2))
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each span."""
-        return hash_bytes(self.raw, self.starts, self.ends - self.starts)
+    def hashes(self, seed: int = 0) -> np.ndarray:
+        """A 64-bit hash of each span. Those of different seeds are independent."""
+        return hash_bytes(self.raw, self.starts, self.ends - self.starts, seed)
+
+    def keys(self) -> np.ndarray:
+        """Two 64-bit halves for each span that no other span can be made to share.
+
+        They hold its length and, up to 15 bytes, the span itself. Beyond that it is a BLAKE2 hash.
+        """
+        read, lengths = _reader(self.raw), self.ends - self.starts
+        keys = np.empty((len(lengths), 2), np.uint64)
+        keys[:, 0], keys[:, 1] = read(self.starts, lengths), lengths.view(np.uint64) << 56
+        longer = np.flatnonzero(lengths > 8)
+        keys[longer, 1] |= read(self.starts[longer] + 8, lengths[longer] - 8)
+        hashed = longer[lengths[longer] > 15]
+        bounds = zip(self.starts[hashed].tolist(), self.ends[hashed].tolist())
+        digests = [hashlib.blake2s(self.raw[a:b]).digest()[:15] + b"\xff" for a, b in bounds]
+        keys[hashed] = np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2)
+        return keys
 
 
 @dataclass(frozen=True)
@@ -106,18 +123,25 @@ class Texts:
         return self.spans(~self.among(WHITESPACE))
 
 
-def hash_bytes(raw: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_bytes(raw: bytes, starts: np.ndarray, lengths: np.ndarray, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of each byte range, read eight bytes at a time."""
-    eight_from = np.ndarray(len(raw) + 1, "<u8", raw + bytes(8), strides=(1,))
+    read = _reader(raw)
 
-    def read(places: np.ndarray, available: np.ndarray) -> np.ndarray:
-        return eight_from[places] & _LOW_BYTES[np.minimum(available, 8)]
+    def scrambled(data: np.ndarray, position: np.ndarray) -> np.ndarray:
+        # Mixing can be undone. With the data added back, one cannot solve for a word's twin.
+        return mix(data ^ (position + (seed << 48)).view(np.uint64) * GOLDEN) + data
 
-    hashes = mix(read(starts, lengths) + lengths.view(np.uint64) * GOLDEN)
+    hashes = scrambled(read(starts, lengths), lengths)
     long = np.flatnonzero(lengths > 8)
     further_reads = (lengths[long] - 1) // 8
     row, step = unroll(further_reads)
     skipped = 8 * (step + 1)
     tails = read(starts[long][row] + skipped, lengths[long][row] - skipped)
-    hashes[long] += reduce_rows(np.add, mix(tails ^ mix(skipped)), offsets_of(further_reads))
+    hashes[long] += reduce_rows(np.add, scrambled(tails, -skipped), offsets_of(further_reads))
     return hashes
+
+
+def _reader(raw: bytes) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that reads a number from each place, of the bytes available there up to eight."""
+    eight_from = np.ndarray(len(raw) + 1, "<u8", raw + bytes(8), strides=(1,))
+    return lambda places, available: eight_from[places] & _LOW_BYTES[np.minimum(available, 8)]

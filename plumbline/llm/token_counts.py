@@ -5,7 +5,8 @@ encoded by the tokenizer's library and remembered in the worker's own cache. The
 from a sample of documents; which pre-tokens it holds affects only speed, never a count.
 
 Odd rows: a null text is empty and has no tokens, texts of any length are counted whole, and every
-row gets a result row whether its id is null or repeated. An empty table gives an empty result.
+row gets a result row whether its id is null or repeated. Other columns are not read, whatever their
+names. An empty table gives an empty result.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from plumbline.llm.support.arrays import row_sums
-from plumbline.llm.support.hash_table import HashTable
+from plumbline.llm.support.hash_table import Numbering
 from plumbline.llm.support.tables import id_and_text
 from plumbline.llm.support.tasks import Columns, map_partitions, map_texts, text_chunks
 from plumbline.llm.tokenizer import Tokenizer
@@ -27,6 +28,7 @@ from plumbline.llm.tokenizer import Tokenizer
 _SAMPLE_TASKS = 4
 
 _MAX_LENGTH = np.iinfo(np.int8).max
+_HALVES = ["low", "high"]
 
 
 def count_tokens(
@@ -39,7 +41,7 @@ def count_tokens(
 ) -> DataFrame:
     """One row per document: doc_id, n_bytes in UTF-8, and n_tokens.
 
-    The broadcast table holds up to `table_size` pre-tokens, at 18 bytes each.
+    The broadcast table holds up to `table_size` pre-tokens, at 25 bytes each.
     """
     context = docs.sparkSession.sparkContext
     texts = id_and_text(docs, id_col, text_col)
@@ -49,9 +51,10 @@ def count_tokens(
 
     def count(chunk: pa.RecordBatch) -> Columns:
         pretokens = shared.value.pretokens(chunk["text"])
-        keys = pretokens.hashes()
-        lengths = frequent.value.get(keys).astype(np.int64)
-        missed = np.flatnonzero(lengths == HashTable.MISSING)
+        keys, (table, known_lengths) = pretokens.keys(), frequent.value
+        numbers = table.get(keys)
+        lengths = known_lengths[numbers].astype(np.int64)
+        missed = np.flatnonzero(numbers == Numbering.MISSING)
         lengths[missed] = shared.value.lengths(pretokens, missed, keys[missed])
         return {
             "doc_id": chunk["doc_id"],
@@ -62,25 +65,33 @@ def count_tokens(
     return map_texts(texts, count, "doc_id long, n_bytes long, n_tokens long")
 
 
-def frequent_lengths(sample: DataFrame, tokenizer: Broadcast, size: int) -> HashTable:
-    """The lengths of about the `size` most frequent pre-tokens in the `text` of a sample."""
+def frequent_lengths(
+    sample: DataFrame, tokenizer: Broadcast, size: int
+) -> tuple[Numbering, np.ndarray]:
+    """About the `size` most frequent pre-tokens in the `text` of a sample, and their lengths.
+
+    One more length, the last, stands for any that are missing.
+    """
 
     def most_frequent(*tallies: pd.DataFrame | None) -> pd.DataFrame:
-        merged = pd.concat(tallies).groupby("key", as_index=False, sort=False)
+        merged = pd.concat(tallies).groupby(_HALVES, as_index=False, sort=False)
         return merged.agg({"n": "sum", "length": "first"}).nlargest(size, "n")
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         tally = None
         for chunk in text_chunks(batches):
             pretokens = tokenizer.value.pretokens(chunk["text"])
-            keys, firsts, n = np.unique(pretokens.hashes(), return_index=True, return_counts=True)
-            lengths = tokenizer.value.lengths(pretokens, firsts, keys)
-            found = pd.DataFrame({"key": keys.view(np.int64), "n": n, "length": lengths})
+            keys = pretokens.keys()
+            numbers, firsts = Numbering(len(keys)).add(keys)
+            lengths = tokenizer.value.lengths(pretokens, firsts, keys[firsts])
+            found = pd.DataFrame(keys[firsts].view(np.int64), columns=_HALVES)
+            found = found.assign(n=np.bincount(numbers), length=lengths)
             tally = most_frequent(tally, found[lengths <= _MAX_LENGTH])
         if tally is not None:
             yield tally
 
     spread = sample.select("text").repartition(_SAMPLE_TASKS)
-    proposals = map_partitions(spread, propose, "key long, n long, length byte")
-    chosen = most_frequent(proposals.toArrow().to_pandas())
-    return HashTable.of(chosen["key"].to_numpy().view(np.uint64), chosen["length"].to_numpy())
+    proposals = map_partitions(spread, propose, "low long, high long, n long, length byte")
+    chosen, table = most_frequent(proposals.toArrow().to_pandas()), Numbering(size)
+    _, places = table.add(chosen[_HALVES].to_numpy().view(np.uint64))
+    return table, np.pad(chosen["length"].to_numpy()[places], (0, 1))

@@ -12,7 +12,7 @@ stopped job or a lost executor never leaves a corpus that is half there.
 
 Odd rows: a null text is empty, and so holds just the end id. Texts of any length are encoded whole.
 Every row is written: null ids come first, and rows that share an id follow a hash of their texts.
-An empty table gives a corpus without parts.
+Other columns are not read, whatever their names. An empty table gives a corpus without parts.
 """
 
 import json
@@ -57,13 +57,17 @@ class Part:
 
 @dataclass(frozen=True)
 class TokenFiles:
-    """A written corpus. `folder` is a URI that Arrow can open: a mounted path, HDFS or S3."""
+    """A written corpus. `folder` is a URI that Arrow can open: a mounted path, HDFS or S3.
+
+    The `fingerprint` stands for the documents, the tokenizer and the end id that it was made from.
+    """
 
     folder: str
     tokenizer: str
     id_type: str
     end_id: int
     parts: tuple[Part, ...]
+    fingerprint: str = ""
 
     @classmethod
     def open(cls, folder: str) -> "TokenFiles":
@@ -131,17 +135,26 @@ def write_token_files(
 ) -> TokenFiles:
     """Encode each text, append `end_id`, and write all ids in ascending order of document id.
 
-    `folder` must be shared by all executors. A finished corpus there is an error, or with `resume`
-    the result. Each shuffle partition becomes a part, and its size does not affect a task's memory.
+    `folder` must be shared by all executors. A finished corpus there is an error, unless `resume`
+    is set and it was made from the same input. Each shuffle partition becomes a part, and its size
+    does not affect a task's memory.
     """
     spark = docs.sparkSession
     if not 0 <= end_id < 2**31:
         raise ValueError("the end id must be a non-negative 32-bit integer")
     uri = files.make_folder(spark, folder)
+    texts = id_and_text(docs, id_col, text_col).withColumn("tie", F.xxhash64("doc_id", "text"))
+
+    def fingerprint(checksum: int) -> str:
+        return f"{checksum % 2**64:016x}-{tokenizer.digest}-{end_id}"
+
     if files.exists(spark, f"{folder}/{MANIFEST}"):
-        if resume:
-            return TokenFiles.open(uri)
-        raise FileExistsError(f"{folder} already holds a corpus")
+        if not resume:
+            raise FileExistsError(f"{folder} already holds a corpus")
+        (checksum,) = texts.agg(F.sum(F.col("tie").cast("decimal(28)"))).first()
+        if (finished := TokenFiles.open(uri)).fingerprint != fingerprint(int(checksum or 0)):
+            raise FileExistsError(f"{folder} holds a corpus of other documents or settings")
+        return finished
     id_type = "<u2" if max(tokenizer.n_ids - 1, end_id) < 2**16 else "<u4"
     shared = spark.sparkContext.broadcast(tokenizer)
 
@@ -150,15 +163,16 @@ def write_token_files(
         if (first := next(chunks, None)) is not None:
             yield _write_part(chain([first], chunks), uri, shared.value, end_id, id_type)
 
-    texts = id_and_text(docs, id_col, text_col).withColumn("tie", F.xxhash64("text"))
     ordered = texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    written = map_partitions(ordered, write, "name string, n_docs long, n_tokens long").collect()
+    schema = "name string, n_docs long, n_tokens long, checksum long"
+    written = map_partitions(ordered, write, schema).collect()
 
     parts, first_doc, base = [], 0, 0
-    for name, n_docs, n_tokens in sorted(written):
+    for name, n_docs, n_tokens, _ in sorted(written):
         parts.append(Part(name, n_docs, n_tokens, first_doc, base))
         first_doc, base = first_doc + n_docs, base + n_tokens
-    corpus = TokenFiles(uri, tokenizer.name, id_type, end_id, tuple(parts))
+    made_from = fingerprint(sum(part.checksum for part in written))
+    corpus = TokenFiles(uri, tokenizer.name, id_type, end_id, tuple(parts), made_from)
     manifest = {name: value for name, value in asdict(corpus).items() if name != "folder"}
     files.write_text(spark, f"{folder}/{MANIFEST}", json.dumps(manifest))
     return corpus
@@ -170,7 +184,7 @@ def _write_part(
     # Every attempt has a name of its own, so a retry never meets a straggler's files.
     name = f"tokens-{TaskContext.get().partitionId():09d}-{uuid4().hex[:12]}"
     file_system, path = _locate(folder)
-    n_docs = n_tokens = 0
+    n_docs = n_tokens = checksum = 0
     with ExitStack() as stack:
         ids_file, offsets_file, docs_file = (
             stack.enter_context(file_system.open_output_stream(f"{path}/{name}.{kind}"))
@@ -186,7 +200,8 @@ def _write_part(
             offsets_file.write(ends.astype(_OFFSET))
             docs_file.write(docs.tobytes())
             n_docs, n_tokens = n_docs + len(chunk), int(ends[-1])
-    return {"name": [name], "n_docs": [n_docs], "n_tokens": [n_tokens]}
+            checksum = chunk["tie"].to_numpy().sum(initial=checksum)
+    return {"name": [name], "n_docs": [n_docs], "n_tokens": [n_tokens], "checksum": [checksum]}
 
 
 def _locate(folder: str) -> tuple[FileSystem, str]:

@@ -2,9 +2,10 @@
 
 Texts are cut only where the tokenizer itself never lets a token cross, so the pieces' ids, laid end
 to end, are those that its library gives for the whole text. Where its settings promise no such
-place, a whole text is one pre-token: slower, but as right. Pre-tokens are known by 63-bit hashes.
+place, a whole text is one pre-token: slower, but as right. Pre-tokens are known by `Spans.keys`.
 """
 
+import hashlib
 import json
 import os
 import string
@@ -19,7 +20,7 @@ import sentencepiece
 import tokenizers
 
 from plumbline.llm.support.arrays import offsets_of, ranges
-from plumbline.llm.support.hash_table import HashTable
+from plumbline.llm.support.hash_table import Numbering
 from plumbline.llm.support.texts import WHITESPACE, Spans, Texts, byte_class
 
 # A worker's cache starts afresh when it holds this many pre-tokens, or this many ids.
@@ -61,6 +62,7 @@ class Tokenizer:
             raise ValueError(f"{path} is neither a .json nor a .model file")
         self.name = path.name
         self._definition = path.read_bytes()
+        self.digest = hashlib.sha256(self._definition).hexdigest()
         library = self._load()
         if path.suffix == ".json":
             self.n_ids = max(library.get_vocab().values()) + 1
@@ -74,13 +76,13 @@ class Tokenizer:
         return self._cut(Texts.of(texts))
 
     def lengths(self, pretokens: Spans, which: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """The number of ids of some pre-tokens, given their hashes."""
+        """The number of ids of some pre-tokens, given their keys."""
         return self._cache.locate(pretokens, which, keys)[1]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets at which each text's begin."""
         pretokens = self.pretokens(texts)
-        keys = pretokens.hashes()
+        keys = pretokens.keys()
         starts, lengths = self._cache.locate(pretokens, np.arange(len(keys)), keys)
         return self._cache.ids[ranges(starts, lengths)], offsets_of(lengths)[pretokens.offsets]
 
@@ -119,19 +121,15 @@ class _Cache:
         """Where in `ids` the ids of some pre-tokens start, and how many there are."""
         if self._size + len(keys) > self._table.capacity or self._offsets[self._size] > CACHE_IDS:
             self._clear(max(CACHE_ENTRIES, len(keys)))
-        entries = self._table.get(keys)
-        unknown = np.flatnonzero(entries == HashTable.MISSING)
-        new_keys, firsts, numbers = np.unique(keys[unknown], return_index=True, return_inverse=True)
-        entries[unknown] = self._size + numbers
-        self._table.put(new_keys, self._size + np.arange(len(new_keys)))
-        new = which[unknown[firsts]]
+        entries, firsts = self._table.add(keys)
+        new = which[firsts]
         for start in range(0, len(new), _ENCODED_AT_ONCE):
             self._append(self._encode(pretokens.strings(new[start : start + _ENCODED_AT_ONCE])))
         starts = self._offsets[entries]
         return starts, self._offsets[entries + 1] - starts
 
     def _clear(self, capacity: int) -> None:
-        self._table, self._size = HashTable(capacity), 0
+        self._table, self._size = Numbering(capacity), 0
         self._offsets = np.zeros(capacity + 1, np.int64)
         self.ids = np.empty(0, np.uint32)
 

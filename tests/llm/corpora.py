@@ -22,6 +22,9 @@ AWKWARD_TEXTS = [
     "x" * 3000,
 ]
 
+# Two words whose bytes, read as a number, differ by just what a simple hash adds for their lengths.
+TWINS = ("d耠滥", "Ol6!-Bnb")
+
 
 def prose(n_words: int, seed: int, vocabulary: int = 5000) -> list[str]:
     """Invented words."""

@@ -5,7 +5,7 @@ import pytest
 
 from plumbline.llm import jaccard_join
 from plumbline.llm.jaccard_join import JaccardJoin, choose_banding
-from tests.llm.corpora import AWKWARD_TEXTS, by_id, classes_of, edited, prose, words_of
+from tests.llm.corpora import AWKWARD_TEXTS, TWINS, by_id, classes_of, edited, prose, words_of
 
 
 def similarities(texts: list, n: int = 5) -> np.ndarray:
@@ -22,7 +22,7 @@ def varied_texts() -> list:
     unrelated = [prose(40, seed) + base[:30] for seed in range(100, 130)]
     lists = [*family, *chain, *exactly_at_threshold, *unrelated, long, edited(long, 200, 5)]
     copies = [" ".join(base)] * 40 + ["\n".join(base).upper()]
-    return [*map(" ".join, lists), *copies, *AWKWARD_TEXTS, "one", "ONE two"]
+    return [*map(" ".join, lists), *copies, *AWKWARD_TEXTS, *TWINS, "one", "ONE two"]
 
 
 def assert_exact_classes(corpus, join: JaccardJoin):

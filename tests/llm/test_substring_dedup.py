@@ -7,7 +7,7 @@ import pytest
 
 from plumbline.llm.substring_dedup import DIFFERENCE_COVERS, remove_repeated_passages
 from plumbline.sources.scratch import staged
-from tests.llm.corpora import AWKWARD_TEXTS, by_id, edited, prose, words_of
+from tests.llm.corpora import AWKWARD_TEXTS, TWINS, by_id, edited, prose, words_of
 from tests.support import physical_plan
 
 
@@ -37,6 +37,7 @@ def test_every_distance_is_a_difference_of_the_cover(period, cover):
 def test_passages_are_found_at_every_shift_and_only_from_fifty_words(corpus):
     long = prose(40_000, 1)
     lists = [long, edited(long, 500, 2), ["la"] * 300, ["la"] * 70, prose(60, 3) * 3]
+    lists += [[*prose(49, 4), twin] for twin in TWINS]
     for shift in range(70):
         passage = long[101 * shift :][: 49 + shift % 3]
         words = prose(shift, 100 + shift) + passage + prose(shift % 4, 200 + shift)

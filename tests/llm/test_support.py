@@ -7,8 +7,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from plumbline.llm.support import bloom, components
-from plumbline.llm.support.arrays import hash_runs, mix
-from plumbline.llm.support.hash_table import HashTable
+from plumbline.llm.support.arrays import GOLDEN, hash_runs, mix
+from plumbline.llm.support.hash_table import HashTable, Numbering
 from plumbline.llm.support.tables import look_up, numbered, one_per_id
 from plumbline.llm.support.texts import Texts
 from plumbline.sources.tables import small_table
@@ -43,6 +43,17 @@ def test_the_hash_table_finds_its_keys_and_no_others():
     assert table.get(keys).tolist() == [*range(65_536), *[HashTable.MISSING] * (100_000 - 65_536)]
 
 
+def test_keys_that_fall_on_one_slot_get_numbers_of_their_own():
+    high = np.random.default_rng(0).integers(0, 60, 500).astype(np.uint64)
+    keys, numbering = np.stack([high * GOLDEN, high], axis=1), Numbering(100)
+
+    numbers, firsts = numbering.add(keys)
+
+    assert len(firsts) == len(set(high)) and (keys[firsts][numbers] == keys).all()
+    assert (numbering.get(keys) == numbers).all() and len(numbering.add(keys)[1]) == 0
+    assert (numbering.get(keys + np.uint64(1)) == Numbering.MISSING).all()
+
+
 def test_components_of_a_path_a_hub_and_random_links_over_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(components, "LINKS_PER_TASK", 100)
     random = np.random.default_rng(1)

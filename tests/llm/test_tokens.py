@@ -19,7 +19,7 @@ from plumbline.llm import tokenizer as tokenizer_module
 from plumbline.llm.token_counts import count_tokens
 from plumbline.llm.token_files import TokenFiles, write_token_files
 from plumbline.llm.tokenizer import Tokenizer
-from tests.llm.corpora import AWKWARD_TEXTS, by_id, prose
+from tests.llm.corpora import AWKWARD_TEXTS, TWINS, by_id, prose
 from tests.support import physical_plan, settings
 
 WORD_BPE = "word_bpe_49k.json"
@@ -84,6 +84,28 @@ def test_counts_are_exact_whatever_the_table_holds(corpus, table_size):
     assert "Exchange" not in physical_plan(counts)
 
 
+def test_words_that_differ_little_or_would_hash_alike_keep_their_own_ids(corpus):
+    stem = "abcdefghijklmnopq"
+    texts = [*TWINS, *[stem[:size] + end for size in range(6, 18) for end in ("", "z", "\0")]]
+
+    counts = count_tokens(corpus(texts), Tokenizer(WORD_BPE))
+
+    assert [row.n_tokens for row in counts.collect()] == [len(library(WORD_BPE)(t)) for t in texts]
+    for ordered in (texts, texts[::-1]):
+        assert_encodes_as_library(Tokenizer(WORD_BPE), WORD_BPE, ordered)
+
+
+def test_only_a_corpus_of_the_same_input_is_resumed(corpus, tmp_path):
+    def write(texts=("a b", "c"), tokenizer=WORD_BPE, end_id=2):
+        tokenizer = shared_tokenizer(tokenizer)
+        return write_token_files(corpus(texts), str(tmp_path), tokenizer, end_id, resume=True)
+
+    assert write() == write()
+    for other in ({"texts": ["a b", "d"]}, {"tokenizer": "byte_bpe_50k.json"}, {"end_id": 3}):
+        with pytest.raises(FileExistsError, match="other documents or settings"):
+            write(**other)
+
+
 def test_counts_of_odd_ids_and_of_no_documents(corpus):
     tokenizer = shared_tokenizer(WORD_BPE)
 
