@@ -4,11 +4,13 @@ A *term* is a word, or its first four, five or six bytes, which stand for a stem
 a lower confidence bound on the share of label 1 among its uses, where repeating a word in one
 document is not a new use. Innocent words can be strong too, by association, so each document
 of label 1 also votes for its strongest term, and the terms with votes are the lexicon's *core*.
+Every term of the sample is judged, however rare, and every one that passes is kept.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +22,10 @@ from plumbline.llm.support.arrays import mix, run_offsets
 from plumbline.llm.support.hash_table import HashTable
 from plumbline.llm.support.tasks import Columns, map_partitions, map_texts, text_chunks
 from plumbline.llm.support.texts import Spans, Texts, byte_class, hash_bytes
+from plumbline.sources.scratch import staged
 
-# The most terms that are counted in all documents of the sample, and that a lexicon keeps.
-MAX_CANDIDATES = 100_000
-MAX_TERMS = 4096
+# About this many terms are broadcast and counted in one pass over the sample.
+TERMS_PER_PASS = 400_000
 
 _STEM_BYTES = (4, 5, 6)
 _MIN_COUNT = 2
@@ -82,13 +84,21 @@ class Lexicon:
     strength: np.ndarray
     core: np.ndarray
 
+    @classmethod
+    def of(cls, portions: Sequence[tuple[np.ndarray, np.ndarray]]) -> "Lexicon":
+        """The lexicon of some portions of keys with their strengths, with no core yet."""
+        keys, strength = map(np.concatenate, zip(*portions))
+        order = np.lexsort((keys, -strength))
+        return cls(keys[order], strength[order], np.zeros(len(keys), bool))
+
+    @cached_property
     def table(self) -> HashTable:
         """From each key to its position."""
         return HashTable.of(self.keys)
 
     def rate(self, terms: Terms) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the strength of its strongest term, and of its strongest core term."""
-        entries = self.table().get(terms.keys)
+        entries = self.table.get(terms.keys)
         known = np.flatnonzero(entries != HashTable.MISSING)
         strength, core_strength = np.zeros((2, len(terms.words.starts)))
         np.maximum.at(strength, terms.word[known], self.strength[entries[known]])
@@ -96,27 +106,34 @@ class Lexicon:
         return strength, core_strength
 
 
-def learn_lexicons(sample: DataFrame, folds: int) -> list[Lexicon]:
-    """From rows (text, label, fold): a lexicon without each fold, and last one of all folds."""
-    context = sample.sparkSession.sparkContext
+def learn_lexicons(sample: DataFrame, folds: int, max_terms: int) -> list[Lexicon]:
+    """From rows (text, label, fold): a lexicon without each fold, and last one of all folds.
+
+    Lexicons are broadcast, so one of more than `max_terms` is an error. None is ever cut short.
+    """
     marked = sample.where("label = 1")
-    keys = _candidates(marked)
-    counts = _use_counts(sample, keys, folds)
     sizes = np.zeros((folds, 2))
     for fold, label, n in sample.groupBy("fold", "label").count().collect():
         sizes[fold, label] = n
 
     used = [np.arange(folds) != left_out for left_out in range(folds + 1)]
-    lexicons = [_strong_terms(keys, counts[some].sum(0), sizes[some].sum(0)) for some in used]
-    tables = context.broadcast([lexicon.table() for lexicon in lexicons])
+    found = [[] for _ in used]
+    for keys in _candidates(marked):
+        counts = _use_counts(sample, keys, folds)
+        for portions, some in zip(found, used):
+            portions.append(_strong_terms(keys, counts[some].sum(0), sizes[some].sum(0)))
+            if sum(len(strong) for strong, _ in portions) > max_terms:
+                raise ValueError(f"more than {max_terms} terms mark the label")
+    lexicons, context = list(map(Lexicon.of, found)), sample.sparkSession.sparkContext
+    tables = context.broadcast([HashTable.of(lexicon.keys) for lexicon in lexicons])
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in text_chunks(batches):
             uses = Terms.of(chunk["text"]).uses()
             for left_out, table in enumerate(tables.value):
-                strongest = np.full(len(chunk), MAX_TERMS, np.int32)
+                strongest = np.full(len(chunk), max_terms, np.int32)
                 np.minimum.at(strongest, *_look_up(table, *uses))
-                chosen = strongest[(strongest < MAX_TERMS) & (chunk["fold"].to_numpy() != left_out)]
+                chosen = strongest[(strongest < max_terms) & (chunk["fold"].to_numpy() != left_out)]
                 yield {"left_out": np.full(len(chosen), left_out), "entry": chosen}
 
     votes = map_partitions(marked, vote, "left_out int, entry int").groupBy("left_out", "entry")
@@ -131,16 +148,19 @@ def _look_up(table: HashTable, rows: np.ndarray, keys: np.ndarray) -> tuple[np.n
     return rows[known], entries[known]
 
 
-def _candidates(marked: DataFrame) -> np.ndarray:
-    """The terms that these documents use most."""
+def _candidates(marked: DataFrame) -> Iterator[np.ndarray]:
+    """All terms that these documents use often enough to be strong, in hashed portions."""
 
     def count(chunk: pa.RecordBatch) -> Columns:
         keys, n = np.unique(Terms.of(chunk["text"]).uses()[1], return_counts=True)
         return {"key": keys.view(np.int64), "n": n}
 
     counts = map_texts(marked, count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    common = counts.where(F.col("n") >= _MIN_COUNT).orderBy(F.desc("n"), "key")
-    return common.limit(MAX_CANDIDATES).toArrow()["key"].to_numpy().view(np.uint64)
+    keys = staged(counts.where(F.col("n") >= _MIN_COUNT).select("key"))
+    portions = keys.count() // TERMS_PER_PASS + 1
+    for portion in range(portions):
+        own = keys.where(F.pmod("key", F.lit(portions)) == portion)
+        yield own.toArrow()["key"].to_numpy().view(np.uint64)
 
 
 def _use_counts(sample: DataFrame, keys: np.ndarray, folds: int) -> np.ndarray:
@@ -163,11 +183,12 @@ def _use_counts(sample: DataFrame, keys: np.ndarray, folds: int) -> np.ndarray:
     return counts
 
 
-def _strong_terms(keys: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> Lexicon:
-    """The terms that are confidently at least twice as likely under label 1, with no core yet."""
+def _strong_terms(
+    keys: np.ndarray, counts: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that are confidently at least twice as likely under label 1, and their strength."""
     n, squared = np.maximum(counts.sum(axis=0), 1), _CONFIDENCE_Z**2
     margin = _CONFIDENCE_Z * np.sqrt(counts[0] * counts[1] / n + squared / 4)
     strength = (counts[1] + squared / 2 - margin) / (n + squared)
     strong = (counts[1] >= _MIN_COUNT) & (strength * sizes[0] > 2 * (1 - strength) * sizes[1])
-    chosen = np.flatnonzero(strong)[np.argsort(-strength[strong], kind="stable")[:MAX_TERMS]]
-    return Lexicon(keys[chosen], strength[chosen], np.zeros(len(chosen), bool))
+    return keys[strong], strength[strong]

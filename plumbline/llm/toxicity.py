@@ -11,6 +11,7 @@ Odd rows:
 - Every row is scored, whether its id is null or repeated. Equal texts are learned from once.
 - Labels that are null, or have a null or unknown id, are ignored. Conflicting ones count as toxic.
 - With labels of only one kind every score is that label, and without any it is 0.
+- Other columns pass through `clean`, whatever their names.
 - An empty table gives an empty result.
 """
 
@@ -38,7 +39,7 @@ FOLDS = 4
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted classifier. Its size is fixed: a bounded lexicon and sixty small trees."""
+    """A fitted classifier. It holds a lexicon of bounded size and sixty small trees."""
 
     lexicon: Lexicon
     trees: BoostedTrees
@@ -98,12 +99,16 @@ def fit_toxicity(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
+    max_terms: int = 500_000,
 ) -> ToxicityModel:
-    """Learn from a hashed sample of at most `max_training_rows` of the labelled documents."""
+    """Learn from a hashed sample of at most `max_training_rows` of the labelled documents.
+
+    The lexicon keeps every term that marks the label. More than `max_terms` of them are an error.
+    """
     label = (column(label_col).cast("int") != 0).cast("int").alias("label")
     labels = labels.select(column(id_col).alias("doc_id"), label).dropna()
     sample = _training_sample(id_and_text(docs, id_col, text_col), labels, max_training_rows, seed)
-    *without_fold, lexicon = learn_lexicons(sample, FOLDS)
+    *without_fold, lexicon = learn_lexicons(sample, FOLDS, max_terms)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in text_chunks(batches):

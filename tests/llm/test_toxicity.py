@@ -1,11 +1,14 @@
 """The toxicity classifier and its parts. The insults here are made up for the test."""
 
 import random
+import string
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from plumbline.llm.models import lexicon as lexicon_module
 from plumbline.llm.models.abuse_features import FEATURES, abuse_features
 from plumbline.llm.models.boosting import BoostedTrees, Isotonic
 from plumbline.llm.models.lexicon import Lexicon, plain_words
@@ -50,6 +53,32 @@ def test_disguised_and_inflected_insults_count_even_at_the_end_of_a_long_text(mo
     assert (model.probabilities(pa.array([clean, f"{clean} {insult}"])) >= 0.3).tolist() == [0, 1]
 
 
+def test_rare_insults_are_learned_among_very_many_commoner_words(corpus, labels, monkeypatch):
+    chance = random.Random(0)
+    words = ["".join(chance.choices(string.ascii_lowercase, k=8)) for _ in range(40_150)]
+    texts = [
+        " ".join(chance.choices(words[150:], k=500) + [words[i // 3 % 150]] * (i % 3 == 0))
+        for i in range(4500)
+    ]
+    counting = Mock(wraps=lexicon_module._use_counts)
+    monkeypatch.setattr(lexicon_module, "_use_counts", counting)
+    monkeypatch.setattr(lexicon_module, "TERMS_PER_PASS", 100_000)
+
+    fitted = fit_toxicity(corpus(texts), labels((i, int(i % 3 == 0)) for i in range(4050)))
+
+    flagged = fitted.probabilities(pa.array(texts[4050:])) >= 0.3
+    portions = [len(call.args[1]) for call in counting.call_args_list]
+    assert len(portions) == 2 and sum(portions) > 150_000
+    assert flagged[::3].mean() >= 0.95 and flagged.reshape(-1, 3)[:, 1:].mean() <= 0.02
+
+
+def test_a_lexicon_beyond_its_bound_is_an_error(corpus, labels):
+    docs, known = corpus(map(text_of, range(100))), [(i, int(i % 5 == 0)) for i in range(100)]
+
+    with pytest.raises(ValueError, match="more than 2 terms"):
+        fit_toxicity(docs, labels(known), max_terms=2)
+
+
 def test_odd_rows_are_scored_and_only_toxic_ones_dropped(corpus, model):
     rows = [*[(1, text) for text in AWKWARD_TEXTS], (None, "fine"), (None, text_of(5))]
     docs = corpus(rows)
@@ -107,3 +136,34 @@ def test_isotonic_calibration_pools_violators_and_ties():
     calibrate = Isotonic.fit(np.array([1.0, 2, 3, 3, 4, 5]), np.array([0, 1, 0, 1, 0, 1]))
 
     assert calibrate(np.array([0, 1.5, 2, 4, 9])).tolist() == [0, 0.25, 0.5, 0.5, 1]
+
+
+def test_isotonic_calibration_matches_the_max_min_formula():
+    y = (np.random.default_rng(1).random(40) < np.linspace(0, 1, 40)).astype(int)
+
+    calibrate = Isotonic.fit(np.arange(40.0), y)
+
+    for i in range(40):
+        best = max(min(y[start:end].mean() for end in range(i + 1, 41)) for start in range(i + 1))
+        assert calibrate(np.array(i)) == pytest.approx(best)
+
+
+def test_boosting_matches_trying_every_split_of_every_node():
+    chance = np.random.default_rng(2)
+    x = chance.integers(0, 20, (400, 3)).astype(float)
+    y = (chance.random(400) < x[:, 0] * x[:, 1] / 400).astype(int)
+    margins = np.full(400, np.log((y.sum() + 0.5) / (400.5 - y.sum())))
+
+    def tree(rows: np.ndarray, chances: np.ndarray, depth: int) -> np.ndarray:
+        def leaf(own: np.ndarray) -> float:
+            return (y - chances) @ own / ((chances * (1 - chances)) @ own + 1)
+
+        cuts = [(rows & (values <= at), rows & (values > at)) for values in x.T for at in range(19)]
+        options = [(rows,), *[cut for cut in cuts if depth and min(map(sum, cut)) >= 3]]
+        best = max(options, key=lambda cut: sum(leaf(own) * (y - chances) @ own for own in cut))
+        return sum(tree(own, chances, depth - 1) for own in best) if depth else leaf(rows) * rows
+
+    for _ in range(4):
+        margins += 0.2 * tree(np.ones(400, bool), 1 / (1 + np.exp(-margins)), 2)
+
+    assert BoostedTrees.fit(x, y, trees=4, depth=2).margins(x) == pytest.approx(margins)
