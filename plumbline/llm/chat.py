@@ -12,6 +12,7 @@ Odd rows:
 - Null is a conversation id like any other, and a null position comes first.
 - Pieces that tie on position are ordered by their text, or in training by role. Repeats all count.
 - In training, turns whose role is null or unknown are skipped. Without any, the prior is the model.
+- Other columns are not read, whatever their names.
 - An empty table gives an empty result.
 """
 
@@ -28,6 +29,7 @@ from plumbline.functions.columns import column
 from plumbline.llm.models import transcript_hmm as hmm
 from plumbline.llm.models.transcript_hmm import TranscriptModel
 from plumbline.llm.support.arrays import as_matrix, offsets_of
+from plumbline.llm.support.tables import numbered
 from plumbline.llm.support.tasks import (
     Columns,
     columns_of,
@@ -59,17 +61,21 @@ def fit_transcript_model(
     """Learn from pieces that are one turn each, as written with their markers, and their roles.
 
     Lines are counted where they are read. Only each turn's first and last state are shuffled, to
-    count the moves from one turn to the next.
+    count the moves from one turn to the next. Only the order of the positions matters.
     """
     turns = _pieces(turns, id_col, position_col, text_col, column(role_col).alias("role"))
-    schema = extended(turns.drop("text", "role"), "first int, last int, counts array<long>")
-    counted = staged(map_texts(turns, _count_within_turns, schema))
+    keys, added = turns.select("conv_id", "position"), "first int, last int, counts array<long>"
+    counted = map_texts(turns, _count_within_turns, extended(keys, added))
+    # Turns that tie in all else are interchangeable, and this lets several tasks share them.
+    counted = staged(counted.withColumn("tie", F.monotonically_increasing_id()))
     within = counted.select(F.posexplode("counts").alias("cell", "n"))
 
-    in_order = Window.partitionBy(*_SEGMENT).orderBy("position", "first", "last")
-    before = F.coalesce(F.lag("last").over(in_order), F.when(F.col("segment") == 0, hmm.BEFORE))
-    moves = counted.withColumn("before", before).where("before >= 0 AND first >= 0")
-    across = moves.select(F.col("before") * hmm.COUNTS_SHAPE[1] + F.col("first"), F.lit(1))
+    ordered = numbered(counted.drop("counts"), F.struct(*counted.drop("counts").columns), "number")
+    previous = ordered.selectExpr("number + 1 AS number", "conv_id AS its_id", "last AS its_last")
+    before = F.coalesce(F.expr("IF(its_id <=> conv_id, its_last, NULL)"), F.lit(hmm.BEFORE))
+    moves = ordered.join(previous, "number", "left").withColumn("before", before)
+    cell = F.col("before") * hmm.COUNTS_SHAPE[1] + F.col("first")
+    across = moves.where("before >= 0 AND first >= 0").select(cell, F.lit(1))
 
     counts = np.zeros(hmm.COUNTS_SHAPE)
     for cell, n in within.union(across).groupBy("cell").sum("n").collect():

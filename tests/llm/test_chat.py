@@ -73,9 +73,10 @@ def test_training_finds_held_out_turns_that_have_no_role_in_their_marker(pieces)
     assert found == {key: expected[key] for key in range(100, 120)}
 
 
-def test_training_counts_the_lines_as_if_each_transcript_were_read_in_order(pieces):
+@pytest.mark.parametrize("positions", [(0, 1, 2, 3), (None, -5000, 1023, 2**40)])
+def test_training_counts_the_lines_as_if_each_transcript_were_read_in_order(pieces, positions):
     turns = [("User: a\nb\n", "user"), ("Bot: c", "assistant"), ("Kim: d", None), ("e", "user")]
-    rows = [(conv_id, i, *turn) for conv_id in (1, 2, None) for i, turn in enumerate(turns)]
+    rows = [(conv_id, i, *turn) for conv_id in (1, 2, None) for i, turn in zip(positions, turns)]
 
     model = fit_transcript_model(pieces(random.Random(0).sample(rows, len(rows))))
 
