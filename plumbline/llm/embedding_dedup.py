@@ -16,8 +16,9 @@ Odd rows:
 
 - A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
   So does a row with a null label, and one with a null id, whose component is null.
-- Vectors of different lengths are never compared.
+- Vectors of different lengths are never compared. A cosine of exactly the threshold links.
 - Rows that share an id count as one, with the greatest of their vectors.
+- Other columns are not read, whatever their names.
 - An empty table gives an empty result.
 """
 

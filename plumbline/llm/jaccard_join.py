@@ -14,6 +14,7 @@ Words stand between ASCII white space and are lower-cased. Odd rows:
 - Texts of any length are used whole.
 - Rows that share an id count as one document, with the greatest of their texts.
 - A row without an id links with nothing, has a null class and is kept.
+- Other columns pass through `deduplicate`, whatever their names.
 - An empty table gives an empty result.
 """
 

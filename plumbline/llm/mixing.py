@@ -13,6 +13,7 @@ and the seed, not on their order or partitioning. Odd rows:
 - A null text has size 0 and is copied at its source's rate. Long texts are counted and taken whole.
 - A null source is a source like any other. One without words has target 0 and gives no documents.
 - Every row is sampled by itself, whether its id is null or repeated.
+- Other columns pass through `mix`, whatever their names.
 - An empty table gives an empty result.
 """
 

@@ -11,7 +11,8 @@ fill the gaps that the bundles leave. Only hashes and sizes are shuffled.
 
 A document's size is its UTF-8 bytes plus 1 for a separator. Odd rows: a null text is empty, and a
 group larger than a fair share gets a shard to itself. Every row gets a slot of its own, whether its
-id is null or repeated. Ties fall by hash. An empty table gives an empty result.
+id is null or repeated. Ties fall by hash. A very long text is only measured and hashed, and is
+never split. Other columns may have any names. An empty table gives an empty result.
 """
 
 import heapq

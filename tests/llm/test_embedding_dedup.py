@@ -81,5 +81,11 @@ def test_odd_vectors_link_with_nothing_and_extreme_ones_by_direction(embeddings)
     assert all(row == (key, 0, key, True) for key, row in found.items())
 
 
+def test_a_cosine_of_exactly_the_threshold_links(embeddings):
+    rows = [(1, [1.0, 0.0], 0), (2, [4.0, 3.0], 0), (3, [4.0, -3.000001], 0)]
+
+    assert CosineJoin(0.8).pairs(embeddings(rows)).collect() == [(1, 2, 0.8)]
+
+
 def test_no_vectors_give_no_components(embeddings):
     assert CosineJoin().components(embeddings([])).collect() == []

@@ -1,5 +1,6 @@
 """The corpus jobs on the sample tables, against SQL definitions, libraries and held-out labels."""
 
+import hashlib
 import zlib
 
 import numpy as np
@@ -33,6 +34,18 @@ def test_job_matches_its_definition(spark, sample, name):
     assert_same_rows(getattr(jobs, name)(spark, sample.folder), sample.query(sql_definition(name)))
 
 
+def test_checksums_are_those_of_plain_python(spark, corpus, tmp_path):
+    corpus(["a b\té c", " x\na b  é\ry "]).write.parquet(f"{tmp_path}/documents.parquet")
+    items = corpus([(10, "A B"), (9, "b é")]).withColumnRenamed("doc_id", "item_id")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    passages = by_id(jobs.repeated_passages(spark, str(tmp_path), window=3))
+    leaks = by_id(jobs.benchmark_contamination(spark, str(tmp_path)))
+
+    expected = [hashlib.sha256(text.encode()).hexdigest() for text in ("a b é c", "x y", "10,9")]
+    assert [passages[0].kept_sha256, passages[1].kept_sha256, leaks[1].items_sha256] == expected
+
+
 def test_token_counts_and_files_match_the_library(spark, sample, tmp_path):
     counts = by_key(jobs.token_counts(spark, sample.folder))
     main(["token_files", "--data", sample.folder, "--output", str(tmp_path)])

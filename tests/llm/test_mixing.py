@@ -1,6 +1,7 @@
 """The cube method's invariants, and the mixes that it gives."""
 
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -30,6 +31,23 @@ def test_a_landing_takes_the_rounding_that_meets_the_target():
     assert landings == {(1, 0, 0, 1, 1), (0, 1, 1, 0, 1)}
 
 
+def test_small_sources_get_the_best_of_all_roundings_of_plainly_reshared_targets(corpus):
+    sizes = np.random.default_rng(2).integers(1, 50, (4, 7)) * [[1], [30], [2], [9]]
+    rows = [(7 * s + i, "w " * size, "abcd"[s]) for (s, i), size in np.ndenumerate(sizes)]
+    weights, caps = np.array([5, 2, 1, 5]), 3 * sizes.sum(axis=1)
+    targets = sizes.sum() * weights / weights.sum()
+    while excess := np.maximum(targets - caps, 0).sum():
+        open_weights = weights * (targets < caps)
+        targets = np.minimum(targets, caps) + excess * open_weights / open_weights.sum()
+
+    plan = SourceMixer([5, 2, 1]).plan(corpus(rows)).toPandas().groupby("source")
+
+    assert plan.target.first().tolist() == pytest.approx(targets)
+    for own, target, taken in zip(sizes, targets, plan.taken.sum()):
+        options = (np.array(list(product([0, 1], repeat=7))) + target // own.sum()) @ own
+        assert abs(taken - target) <= max(np.abs(options - target).min() + 1e-6, 1e-4 * target)
+
+
 def test_targets_follow_code_points_and_reshare_their_excess(corpus):
     sizes = {"B": 10, "a": 60, "é": 500, None: 430, "z": 0}
     docs = corpus([(i, "w " * size, source) for i, (source, size) in enumerate(sizes.items())])

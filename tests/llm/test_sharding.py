@@ -41,6 +41,24 @@ def test_differencing_gives_the_textbook_partitions(sizes, k, sums):
     assert [sum(sizes[i] for i in members) for members in difference(sizes, k)] == sums
 
 
+@pytest.mark.parametrize("k", [2, 3, 8])
+def test_differencing_matches_the_method_on_whole_lists_of_sums(k):
+    sizes = np.random.default_rng(k).integers(1, 10**12, 60).tolist()
+    partitions = [np.array([size, *[0] * (k - 1)]) for size in sizes]
+    while len(partitions) > 1:
+        *partitions, second, widest = sorted(partitions, key=np.ptp)
+        partitions.append(np.sort(widest) + np.sort(second)[::-1])
+
+    found = difference(sizes, k)
+
+    assert sorted(sum(found, [])) == list(range(60))
+    assert [sum(sizes[i] for i in members) for members in found[::-1]] == sorted(partitions[0])
+
+
+def test_a_very_long_text_gets_a_shard_to_itself(corpus):
+    assert shard_bytes(corpus, ["é" * 3_000_000, "a", "bc"], 2).tolist() == [6_000_001, 5]
+
+
 def test_many_levels_balance_to_the_byte_around_a_large_group(corpus, monkeypatch):
     monkeypatch.setattr(sharding, "BLOCK_ITEMS", 100)
 
