@@ -10,6 +10,7 @@ that share an id stays, and no documents give no tokens.
 """
 
 import argparse
+import json
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,9 @@ from plumbline.llm import jobs
 from plumbline.llm.decontamination import Decontaminator
 from plumbline.llm.jaccard_join import JaccardJoin
 from plumbline.llm.mixing import SourceMixer
+from plumbline.llm.tokenizer import Tokenizer
 from plumbline.session import build_session
+from plumbline.sources import files
 from plumbline.sources.store import Store
 from plumbline.sources.tables import read_table
 
@@ -59,13 +62,43 @@ STAGES = [
 ]
 
 
+def _describe_run(spark: SparkSession, sf_dir: str) -> dict[str, str]:
+    """What the results depend on: the settings, and each table's file names, sizes and times."""
+    description = {
+        "toxicity": str(jobs.TOXIC_FROM),
+        "near_duplicates": repr(JaccardJoin()),
+        "decontamination": repr(Decontaminator()),
+        "source_mix": repr(SourceMixer(jobs.SOURCE_WEIGHTS)),
+        "token_files": f"{Tokenizer(jobs.TOKENIZER).digest} {jobs.END_ID}",
+    }
+    file = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+    for table in ("documents", "labels", "benchmark"):
+        listed = read_table(spark, sf_dir, table).selectExpr(f"{file} AS file").distinct()
+        description[table] = str(listed.selectExpr("bit_xor(file)").first()[0])
+    return description
+
+
+def _claim_folder(spark: SparkSession, sf_dir: str, folder: str) -> None:
+    """Note in a new output folder what it is for, and refuse one that was for another run."""
+    path, description = f"{folder}/_run.json", _describe_run(spark, sf_dir)
+    try:
+        files.write_text(spark, path, json.dumps(description))
+    except FileExistsError:
+        earlier = json.loads(files.read_text(spark, path))
+        if changed := [name for name, value in description.items() if earlier.get(name) != value]:
+            raise ValueError(f"{folder} holds a run with other {changed}; use a new one") from None
+
+
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, storing each result as Parquet, and return the last.
 
     The token files go to `tokens` in the same folder, by default a new one under the checkpoint
-    folder. A run that is given the folder of a stopped one resumes after its last complete stage.
+    folder. A run that is given the folder of a stopped one resumes after its last complete stage,
+    unless the tables or the settings have changed, which is an error.
     """
     store = Store(spark, output_dir)
+    if output_dir:
+        _claim_folder(spark, sf_dir, store.folder)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         options = {"output_dir": store.folder} if stage is write_tokens else {}
