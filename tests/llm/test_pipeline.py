@@ -1,6 +1,7 @@
 """The whole pipeline on a corpus with planted cases. Its words and insults are made up."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
@@ -65,3 +66,27 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, write_tables
 
 def test_empty_tables_give_no_tokens(spark, write_tables):
     assert corpus_pipeline.run(spark, write_tables([], [], [])).collect() == []
+
+
+def test_a_run_stopped_before_any_stage_resumes_but_not_on_other_input(
+    spark, corpus, write_tables, tmp_path, monkeypatch
+):
+    labels = [(i, int(i % 5 == 0)) for i in range(60)]
+    folder = write_tables([text_of(i) for i in range(60)], labels, [(1, text_of(7))])
+    output, stages = str(tmp_path / "out"), corpus_pipeline.STAGES
+    stop = Mock(side_effect=InterruptedError)
+
+    for following, _ in stages[:-1]:
+        only_one = [(name, stage if name == following else stop) for name, stage in stages]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", only_one)
+        with pytest.raises(InterruptedError):
+            corpus_pipeline.run(spark, folder, output)
+        assert Store(spark, output).has(following)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+
+    resumed, unbroken = (corpus_pipeline.run(spark, folder, own) for own in (output, None))
+    assert sorted(resumed.collect()) == sorted(unbroken.collect()) != []
+    corpus(["more"]).write.mode("append").parquet(f"{folder}/documents.parquet")
+    monkeypatch.setattr(jobs, "TOXIC_FROM", 0.5)
+    with pytest.raises(ValueError, match=r"other \['toxicity', 'documents'\]"):
+        corpus_pipeline.run(spark, folder, output)
