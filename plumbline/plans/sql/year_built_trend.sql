@@ -8,7 +8,7 @@ WITH RECURSIVE parcels AS (
     WHERE calculatedfinishedsquarefeet + taxvaluedollarcnt + yearbuilt IS NOT NULL
 ),
 shift AS (
-    SELECT -min(origin) AS s FROM parcels
+    SELECT count(*) AS n, -min(origin) AS s FROM parcels
 ),
 start AS (
     SELECT i, 1 AS weight, [1, area, t, t ^ 2, t ^ 3, t ^ 4, y] AS v FROM parcels
@@ -36,12 +36,12 @@ sizes AS (
     SELECT step, j, sum(weight * v * v) AS squares FROM swept GROUP BY ALL
 ),
 whole AS (
-    SELECT (SELECT count(*) FROM parcels) AS n,
-        max(left_over.squares) FILTER (j = 7) / nullif(n - 6, 0) AS variance,
+    SELECT n, max(left_over.squares) FILTER (j = 7) / nullif(n - 6, 0) AS variance,
         n > 6 AND count(*) FILTER (j < 7 AND left_over.squares > 1e-22 * raw.squares) = 6
             AS is_fitted
-    FROM sizes left_over JOIN sizes raw USING (j)
+    FROM shift, sizes left_over JOIN sizes raw USING (j)
     WHERE left_over.step = j AND raw.step = 1
+    GROUP BY n
 ),
 estimates AS (
     SELECT -i AS ordinal, -max(v) FILTER (j = 7) AS coefficient,
@@ -63,5 +63,5 @@ statistics AS (
     WHERE (SELECT is_fitted FROM whole)
 )
 SELECT ['intercept', 'area', 'year', 'year^2', 'year^3', 'year^4'][ordinal] AS term,
-    ordinal::INT AS ordinal, (SELECT n FROM whole) AS n, coefficient, std_error, ess_added, f_added
+    ordinal::INT AS ordinal, (SELECT n FROM shift) AS n, coefficient, std_error, ess_added, f_added
 FROM range(1, 7) AS terms(ordinal) LEFT JOIN statistics USING (ordinal)
