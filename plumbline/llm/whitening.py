@@ -16,19 +16,19 @@ Odd rows:
 - Other columns are not read, whatever their names. An empty table gives an empty result.
 """
 
+import operator
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from plumbline.functions.columns import column
-from plumbline.functions.vectors import all_finite_sql
 from plumbline.llm.models.spectrum import leading_eigenpairs
-from plumbline.llm.support.arrays import as_lists, as_matrix
+from plumbline.llm.support.arrays import as_lists, as_matrix, offsets_of, row_sums
 from plumbline.llm.support.tasks import Columns, columns_of, extended, map_partitions
 from plumbline.operators.stages import FittedStage, Stage
 from plumbline.operators.summaries import summarize_table
@@ -60,16 +60,17 @@ class WhiteningModel(FittedStage):
         return [variance / self.total_variance for variance in self.variances]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        rows = _usable(dataset, self.id_col, self.vector_col)
+        ids = column(self.id_col).cast("long").alias("vec_id")
+        rows, size = dataset.select(ids, _doubles(self.vector_col)), len(self.origin)
         whiten = _Projection.of(self.origin, self.offset, self.components, self.variances)
 
         def project(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in filter(len, batches):
-                found = whiten(as_matrix(batch["embedding"]))
-                offsets = np.arange(len(batch) + 1) * found.shape[1]
-                yield columns_of(batch) | {"whitened": as_lists(found.ravel(), offsets)}
+            for batch in batches:
+                if usable := _usable(batch, size):
+                    found = whiten(as_matrix(usable["embedding"]))
+                    offsets = np.arange(len(usable) + 1) * found.shape[1]
+                    yield columns_of(usable) | {"whitened": as_lists(found.ravel(), offsets)}
 
-        rows = rows.where(F.size("embedding") == len(self.origin))
         return map_partitions(rows, project, extended(rows, "whitened array<double>"))
 
 
@@ -83,20 +84,19 @@ class Whitener(Stage):
 
     def _fit(self, dataset: DataFrame) -> WhiteningModel:
         names = self.id_col, self.vector_col
-        vectors = staged(_usable(dataset, *names).select("embedding").distinct())
-        size = vectors.groupBy(F.size("embedding").alias("size")).count()
-        size = size.agg(F.max(F.struct("count", "size"))["size"]).first()[0]
-        if size is None:
+        vectors = staged(dataset.select(_doubles(self.vector_col)).distinct())
+        sizes = summarize_table(vectors, _count_sizes, operator.add)
+        if not sizes:
             return WhiteningModel(0, [], [], [], [], 0.0, 0.0, *names)
 
-        vectors = vectors.where(F.size("embedding") == size)
-        raw = _scatter_of(vectors, np.asarray)
+        size = max(sizes, key=lambda own: (sizes[own], own))
+        raw = _scatter_of(vectors, size, np.asarray)
         if not np.isfinite(raw.covariance).all():
             raise OverflowError(f"{self.vector_col} holds values too large to square")
         variances, components = leading_eigenpairs(raw.covariance, self.n_components)
         found = [own.tolist() for own in (raw.origin, raw.offset, components, variances)]
 
-        white = _scatter_of(vectors, _Projection.of(*found))
+        white = _scatter_of(vectors, size, _Projection.of(*found))
         error = np.abs(white.covariance - np.eye(len(variances))).max(initial=0.0)
         return WhiteningModel(raw.n, *found, float(np.trace(raw.covariance)), float(error), *names)
 
@@ -142,14 +142,28 @@ class _Scatter(NamedTuple):
         return _Scatter(self.n + other.n, self.origin, self.offset + share * gap, products)
 
 
-def _scatter_of(vectors: DataFrame, mapped: Callable[[np.ndarray], np.ndarray]) -> _Scatter:
-    def summarize(batch: pa.RecordBatch) -> list[_Scatter]:
-        return [_Scatter.of(mapped(as_matrix(batch["embedding"])))]
+def _scatter_of(vectors: DataFrame, size: int, mapped: Callable) -> _Scatter:
+    def summarize(batch: pa.RecordBatch) -> Iterator[_Scatter]:
+        if usable := _usable(batch, size):
+            yield _Scatter.of(mapped(as_matrix(usable["embedding"])))
 
     return summarize_table(vectors, summarize, _Scatter.merge)
 
 
-def _usable(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    vector = column(vector_col).cast("array<double>").alias("embedding")
-    rows = df.select(column(id_col).cast("long").alias("vec_id"), vector)
-    return rows.where(f"size(embedding) > 0 AND {all_finite_sql('embedding')}")
+def _doubles(vector_col: str) -> Column:
+    return column(vector_col).cast("array<double>").alias("embedding")
+
+
+def _finite_sizes(vectors: pa.ListArray) -> np.ndarray:
+    """The length of each vector, or 0 unless it and all its entries are there and finite."""
+    sizes = vectors.value_lengths().fill_null(0).to_numpy()
+    flaws = row_sums(~np.isfinite(np.asarray(vectors.flatten())), offsets_of(sizes))
+    return np.where(flaws, 0, sizes)
+
+
+def _count_sizes(batch: pa.RecordBatch) -> list[Counter]:
+    return [Counter(filter(None, _finite_sizes(batch["embedding"]).tolist()))]
+
+
+def _usable(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
+    return batch.filter((_finite_sizes(batch["embedding"]) == size) & (size > 0))
