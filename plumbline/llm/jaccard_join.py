@@ -8,6 +8,9 @@ Only band hashes are shuffled for the whole corpus. A text that shares a bucket
 bucket's *leader*, its smallest id, once however many bands they share. A pair is verified under the
 leader of the first band in which it collides, and nowhere else.
 
+Pages with a common template crowd into the same buckets without being similar. So before a crowded
+group is tiled, the texts leave it that have too many n-grams to themselves to reach the threshold.
+
 Words stand between ASCII white space and are lower-cased. Odd rows:
 
 - A text of fewer than n words is one n-gram. Null and wordless texts are copies of each other.
@@ -25,7 +28,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import column
@@ -48,7 +51,7 @@ from plumbline.llm.support.tables import (
 )
 from plumbline.llm.support.tasks import Columns, map_texts, text_chunks
 from plumbline.llm.support.texts import Texts
-from plumbline.operators.grouping import join_salted
+from plumbline.operators.grouping import join_per_group, join_salted
 from plumbline.sources.scratch import staged
 
 # The bands that a leader leads are noted in the bits of one long.
@@ -58,6 +61,9 @@ MAX_BANDS = 63
 SLICE_TEXTS = 256
 SLICE_NGRAMS = 500_000
 
+# A group of more slices than this is crowded: counting its n-grams costs less than its tiles might.
+CROWDED_SLICES = 2
+
 # Intersections are counted over this many distinct n-grams at a time.
 _NGRAMS_AT_ONCE = 4096
 
@@ -131,11 +137,44 @@ class JaccardJoin:
         heads = linking.collapse_copies(sketches, "n_ngrams", "bands")
 
         members = staged(_followers(heads).join(heads.drop("digest"), "id"))
-        load = F.greatest(F.lit(1 / SLICE_TEXTS), F.col("n_ngrams") / SLICE_NGRAMS)
+        members = self._without_loners(members, texts)
         with_text = texts.join(broadcast_if_small(members, 8 * self.banding()[0]), "id")
-        tiles = linking.into_tiles(with_text, members.select("group", load.alias("load")))
+        tiles = linking.into_tiles(with_text, members.select("group", _load().alias("load")))
         return sketches, heads, tiles
 
+    def _without_loners(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """Take out of crowded groups the texts that cannot link with any text of such a group.
+
+        A similarity is at most the share of a text's n-grams that any of the others has too.
+        """
+        sizes = [F.count("*").alias("_n"), F.sum(_load()).alias("load")]
+        groups = members.groupBy("group").agg(*sizes)
+        crowded = staged(groups.where(F.col("load") > CROWDED_SLICES).drop("load"))
+        if crowded.isEmpty():
+            return members
+        flagged = join_per_group(members, crowded, "group", "id", "left")
+        judged = staged(flagged.where("_n IS NOT NULL").select("id", "n_ngrams").distinct())
+        their_texts = texts.join(broadcast_if_small(judged.select("id")), "id")
+        uses = map_texts(their_texts, self._ngram_holders, "ngram long, id long").groupBy("ngram")
+        unshared = uses.agg(F.expr("IF(count(*) = 1, max(id), NULL) AS id")).groupBy("id").count()
+        at_most = (F.col("n_ngrams") - F.col("count")) / F.col("n_ngrams")
+        loners = judged.join(unshared, "id").where(at_most < self.threshold)
+        loners = broadcast_if_small(staged(loners.select("id", F.lit(True).alias("is_loner"))))
+        remaining = flagged.join(loners, "id", "left").where("_n IS NULL OR is_loner IS NULL")
+        return staged(remaining.select(members.columns))
+
+    def _ngram_holders(self, chunk: pa.RecordBatch) -> Columns:
+        """Each distinct `ngram` of a chunk, with the `id` of its text; null if several have it."""
+        ngrams, offsets = self._ngrams(chunk["text"])
+        order = np.argsort(ngrams)
+        ids = np.repeat(chunk["id"].to_numpy(), np.diff(offsets))[order]
+        firsts = run_offsets(ngrams[order])[:-1]
+        is_shared = np.minimum.reduceat(ids, firsts) < np.maximum.reduceat(ids, firsts)
+        return {
+            "ngram": ngrams[order[firsts]].view(np.int64),
+            "id": pa.array(ids[firsts], mask=is_shared),
+        }
+
     def _ngrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The hashed n-grams of each text, as a ragged array without empty rows."""
         words = Texts.of(pc.utf8_lower(texts)).words()
@@ -183,6 +222,11 @@ class JaccardJoin:
         yield left[i], right[j], similarity[i, j]
 
 
+def _load() -> Column:
+    """The share of a slice that a text fills."""
+    return F.greatest(F.lit(1 / SLICE_TEXTS), F.col("n_ngrams") / SLICE_NGRAMS)
+
+
 def _followers(heads: DataFrame) -> DataFrame:
     """(id, group, led): each leader of a shared bucket of a head, and the bands that it leads."""
     banded = heads.select("id", F.posexplode("bands").alias("band", "bucket"))

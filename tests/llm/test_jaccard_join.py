@@ -6,6 +6,7 @@ import pytest
 from plumbline.llm import jaccard_join
 from plumbline.llm.jaccard_join import JaccardJoin, choose_banding
 from tests.llm.corpora import AWKWARD_TEXTS, TWINS, by_id, classes_of, edited, prose, words_of
+from tests.support import traffic
 
 
 def similarities(texts: list, n: int = 5) -> np.ndarray:
@@ -46,6 +47,27 @@ def test_sliced_buckets_and_shuffled_joins_stay_exact(corpus, no_broadcasts, mon
     assert_exact_classes(corpus, JaccardJoin(n=3, threshold=0.85, seed=7))
 
 
+def test_pages_of_one_template_are_not_tiled_and_lose_no_link(corpus):
+    template = prose(300, 0)
+    pages = [template + prose(100, seed) for seed in range(1, 8001)]
+    texts = list(map(" ".join, pages + [edited(page, 2, 0) for page in pages[:20]]))
+    docs = corpus(texts)
+
+    with traffic(docs.sparkSession) as moved:
+        linked = JaccardJoin().classes(docs).where("n_links > 0").collect()
+
+    assert sorted(linked) == [(i + j, 1, i, j == 0) for j in (0, 8000) for i in range(20)]
+    assert moved.shuffled_bytes < 2 * sum(map(len, texts))
+
+
+def test_pairs_at_exactly_the_threshold_are_found(corpus):
+    pairs = [(words, words[:44]) for words in (prose(54, seed) for seed in range(3000))]
+
+    found = JaccardJoin().pairs(corpus(" ".join(words) for pair in pairs for words in pair))
+
+    assert sorted(found.collect()) == [(2 * i, 2 * i + 1, 0.8) for i in range(3000)]
+
+
 def test_pairs_name_the_first_of_their_copies_and_give_true_similarities(corpus):
     texts = [" ".join(edited(prose(150, 1), seed % 3 + 1, seed)) for seed in range(25)]
     expected = similarities(texts)
