@@ -41,13 +41,13 @@ def frame() -> pd.DataFrame:
 
 def test_two_thousand_features_match_numpy_while_the_driver_holds_little(spark, tmp_path):
     rng = np.random.default_rng(1)
-    x = pd.DataFrame(rng.normal(size=(6000, 2000)) * rng.uniform(0.5, 2, 2000) + 50).add_prefix("x")
-    y = x.iloc[:, ::50] @ rng.normal(size=40) + rng.normal(size=6000)
-    df = table_of(spark, x.assign(y=y), tmp_path)
+    x = pd.DataFrame(rng.normal(size=(5000, 2000)) * rng.uniform(0.5, 2, 2000) + 50).add_prefix("x")
+    y = x.iloc[:, ::50] @ rng.normal(size=40) + rng.normal(size=5000)
+    df = table_of(spark, x.assign(y=y), tmp_path, parts=2)
     training = TrainingSet.of(df, list(x), "y")
 
     with traffic(spark) as moved:
-        assert training.design.spread.n == 6000
+        assert training.design.spread.n == 5000
         tracemalloc.start()
         plain = LeastSquares(solver=ITERATIVE).solve(training)
         sparse = Lasso(alpha=0.05, solver=ITERATIVE).solve(training)
@@ -109,7 +109,7 @@ def test_dependent_features_and_fewer_rows_than_features(numbers):
 
 
 def test_mllib_vectors_dense_and_sparse_alike_in_a_saved_pipeline(numbers, frame, tmp_path):
-    df, features = numbers(**frame), ["d", "e"]
+    df, features = numbers(**frame.assign(f=frame.d * frame.e, g=0)), list("defg")
     assembler = VectorAssembler(inputCols=features, outputCol="v")
     Pipeline(stages=[assembler, VectorRegression("v", "y", power=2)]).fit(df).save(f"{tmp_path}/m")
 
