@@ -183,7 +183,7 @@ def search_ranks(
         sizes, totals = found["_size"].to_numpy(), found["_n"].to_numpy()
         is_open = (sizes - 1) // 2 > tolerance * totals
         is_open &= pc.not_equal(found["_low"], found["_high"]).to_numpy()
-        settled.append(found.filter(~is_open))
+        settled.append(found.filter(~is_open).drop_columns("_bucket"))
         if not is_open.any():
             return _by_column(pa.concat_tables(settled, promote_options="default"), len(names))
 
