@@ -50,7 +50,8 @@ class Descent:
     """Minimizes half the mean Tweedie deviance + l2/2 * sum(w^2) + l1 * sum(|w|).
 
     At `power` 0 the first part is SSE/(2n). The intercept is not penalized. Where least-squares
-    weights are not unique, those of the standardized features have minimum norm.
+    weights are not unique, those of the standardized features have minimum norm. With
+    more features than rows, a nearly vanishing penalty may need more than `max_passes`.
     """
 
     power: float = 0.0
@@ -93,10 +94,10 @@ class Descent:
             _, gradients = design.evaluate(points, _without_target)
             return (gradients + self.l2 * points)[:, 1:] * units
 
-        start = np.append(level, 0 * units)
-        pull = -design.evaluate(start[None], partial(_loss, 0.0))[1][0, 1:] * units
+        _, (gradient,) = design.evaluate(np.zeros((1, len(units) + 1)), partial(_loss, 0.0, level))
+        pull = -gradient[1:] * units
         if not pull.any():
-            return start, 1
+            return np.append(level, pull), 1
         probes = np.random.default_rng(0).normal(size=(width, len(units)))
         residuals, passes = np.vstack([pull, curvature_along(probes)[1:]]), 2
         residuals /= np.linalg.norm(residuals, axis=1, keepdims=True)
@@ -133,28 +134,31 @@ class Descent:
 
         def objective(coordinates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             points = outward(coordinates)
-            losses, gradients = design.evaluate(points, partial(_loss, self.power))
+            losses, gradients = design.evaluate(points, partial(_loss, self.power, level))
             losses += self.l2 / 2 * np.sum(points[:, 1:] ** 2, axis=1)
             gradients[:, 1:] += self.l2 * points[:, 1:]
             return losses / curvature, inward(gradients) / curvature
 
-        start = np.append(level, 0 * l1[1:])
         with np.errstate(all="ignore"):
-            found, passes = _minimize(objective, start, l1, self.tolerance * scale, self.max_passes)
-        if found is not None and self.power < 0:
-            near_zero = partial(_below, np.sqrt(self.tolerance) * scale)
-            if design.evaluate(outward(found)[None], near_zero)[0].any():
-                return None, passes + 1
-        return None if found is None else outward(found), passes
+            found, passes = _minimize(objective, l1, self.tolerance * scale, self.max_passes)
+        if found is None:
+            return None, passes
+        point = outward(found)
+        point[0] += level
+        near_zero = partial(_below, np.sqrt(self.tolerance) * scale)
+        if self.power < 0 and design.evaluate(point[None], near_zero)[0].any():
+            return None, passes + 1
+        return point, passes
 
 
 def _minimize(
-    objective: _Objective, point: np.ndarray, l1: np.ndarray, within: float, max_passes: int
+    objective: _Objective, l1: np.ndarray, within: float, max_passes: int
 ) -> tuple[np.ndarray | None, int]:
-    """Orthant-wise limited-memory BFGS (Andrew and Gao 2007); without `l1` it is plain L-BFGS.
+    """Orthant-wise limited-memory BFGS (Andrew and Gao 2007) from 0; without `l1`, plain L-BFGS.
 
     It ends once the next step, its own estimate of the distance left, is `within` that size.
     """
+    point = np.zeros(len(l1))
     (loss,), (gradient,) = objective(point[None])
     history, reach = deque(maxlen=MEMORY), 1.0
     for passes in range(1, max_passes):
@@ -177,6 +181,9 @@ def _minimize(
             reach /= 32
             if reach < 1e-12:
                 return None, passes + 1
+            # Curvature learned in other orthants can mislead for good.
+            if reach < 1e-3 and l1.any() and history:
+                history, reach = deque(maxlen=MEMORY), 1.0
             continue
         best = np.where(is_enough, changes, np.inf).argmin()
         history.append((trials[best] - point, gradients[best] - gradient))
@@ -210,15 +217,20 @@ def _units(design: Design, ridge: float) -> np.ndarray:
 def _orthonormal(rows: np.ndarray) -> np.ndarray:
     """A basis of the rows, without the directions in which they hold only rounding noise."""
     _, sizes, basis = np.linalg.svd(rows, full_matrices=False)
-    return basis[sizes > max(1e-8 * sizes[0], 1e-15)]
+    return basis[sizes > max(1e-12 * sizes[0], 1e-15)]
 
 
 def _times(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return rows @ matrix
 
 
-def _loss(power: float, eta: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return Deviance.at(power, eta, target)[:2]
+def _loss(
+    power: float, level: float, change: np.ndarray, target: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The loss of the predictor `level + change`. Squared errors lose no digits to a high level."""
+    if power == 0:
+        return Deviance.at(power, change, target - level)[:2]
+    return Deviance.at(power, level + change, target)[:2]
 
 
 def _without_target(eta: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -117,14 +117,15 @@ class _Sums(NamedTuple):
 
 
 def _deviance_sums(pooled: DataFrame, tasks: int, fits: Sequence["_NewtonFit"]) -> list[_Sums]:
-    settings = [(fit.estimator.power, fit.coefficients, fit.curvatures) for fit in fits]
+    """Rows are whitened before they are multiplied, so near dependencies keep their digits."""
+    axes, settings = fits[0].axes, [(f.estimator.power, f.point, f.curvatures) for f in fits]
 
     def summarize(batch: pa.RecordBatch) -> Iterator[list[_Sums]]:
         *features, n, total, lowest = as_columns(batch)
-        terms, found = np.array([np.ones(len(n)), *features]), []
+        terms, found = axes.T @ [np.ones(len(n)), *features], []
         with np.errstate(all="ignore"):
-            for power, coefficients, curvatures in settings:
-                eta = coefficients @ terms
+            for power, point, curvatures in settings:
+                eta = point @ terms
                 rows = Deviance.at(power, eta, total, n)
                 hessians = np.array([terms * getattr(rows, kind) @ terms.T for kind in curvatures])
                 gradient = terms @ rows.slope
@@ -155,11 +156,6 @@ class _NewtonFit:
             self.curvatures = ["observed" if estimator.power <= 2 else "expected"]
         self.best_point, self.best_loss, self.steps = self.point, np.inf, 0
 
-    @property
-    def coefficients(self) -> np.ndarray:
-        """The intercept and weights for the centered features."""
-        return self.axes @ self.point
-
     def step(self, sums: _Sums) -> None:
         """Take a Newton step, or go half-way back if the last one made things worse."""
         power, n = self.estimator.power, self.training.moments.n
@@ -174,12 +170,12 @@ class _NewtonFit:
         self.best_point, self.best_loss = self.point, loss
 
         # Curvature that has vanished in some direction means the loss falls forever along it.
-        hessians = self.axes.T @ sums.hessians @ self.axes / n + self.penalty
+        hessians = sums.hessians / n + self.penalty
         usable = [h for h in hessians if np.linalg.eigvalsh(h)[0] > 1e-12 * abs(h[0, 0])]
         if not usable:
             self.is_running = False
             return
-        gradient = self.axes.T @ sums.gradient / n + self.penalty @ self.point
+        gradient = sums.gradient / n + self.penalty @ self.point
         change = np.linalg.solve(usable[0], gradient)
         self.point = self.point - change
         # True Newton steps leave an error of about the square of the last change.
@@ -199,6 +195,6 @@ class _NewtonFit:
                 stacklevel=2,
             )
             return LinearModel.unfitted(features, self.link)
-        level, *weights = self.coefficients.tolist()
+        level, *weights = (self.axes @ self.point).tolist()
         intercept = level - float(moments.means[:-1] @ weights)
         return LinearModel(dict(zip(features, weights)), intercept, self.link)

@@ -12,6 +12,7 @@ from plumbline.operators.regression import LeastSquares, coefficient_summary
 from plumbline.operators.selection import Elimination
 from plumbline.operators.tall_qr import Factor
 from plumbline.operators.training import TrainingSet
+from plumbline.operators.tweedie import Tweedie
 from tests import brute_force
 from tests.support import assert_close, by_key, settings
 
@@ -46,6 +47,17 @@ def test_a_raw_cubic_in_nine_years_is_fitted_in_full(spark, numbers, batch_rows)
     assert_close(by_key(model.transform(df)).yhat, centered @ solved, atol=1e-5)
 
 
+def test_a_log_link_fit_keeps_a_raw_quartic_too(numbers):
+    year, y = years(2009)
+    df = numbers(a=year, b=year**2, c=year**3, d=year**4, y=np.exp(y / 3))
+
+    model = Tweedie(list("abcd"), "y", power=2, alpha=0).fit(df)
+
+    centered = pd.DataFrame({k: (year - 2013) ** k for k in range(1, 5)})
+    _, weights = brute_force.tweedie(centered, pd.Series(np.exp(y / 3)), 2)
+    assert_close(model.coefficients["d"], weights[-1], rtol=1e-4, atol=0)
+
+
 @pytest.mark.parametrize("case", ["three_years", "rounded_sum", "many_flags"])
 def test_truly_dependent_terms_still_give_nulls(spark, case):
     columns = {

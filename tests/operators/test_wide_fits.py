@@ -97,6 +97,14 @@ def test_both_solvers_find_the_same_weights(numbers, frame, kind, options):
     assert_close(terms_of(iterative.solve(training)), terms_of(direct.solve(training)), rtol=1e-6)
 
 
+def test_a_target_far_from_zero_does_not_stall_the_lasso(numbers, frame):
+    training = TrainingSet.of(numbers(a=frame.a, y=1e9 + frame.y), ["a"], "y")
+
+    found = Lasso(alpha=0.1, solver=ITERATIVE).solve(training)
+
+    assert_close(terms_of(found), terms_of(Lasso(alpha=0.1).solve(training)))
+
+
 def test_dependent_features_and_fewer_rows_than_features(numbers):
     x = pd.DataFrame(np.random.default_rng(3).normal(size=(25, 40))).add_prefix("x")
     x["twin"], y = x.x0, x.x0 + x.x1
