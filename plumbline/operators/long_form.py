@@ -5,16 +5,20 @@ name. `functions.columns.name_at` puts the names back on the aggregated result.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from plumbline.functions.columns import ColumnOrName, double, finite, name_at, quoted
+from plumbline.functions.vectors import doubles_sql
 
 FLOATING = (DoubleType, FloatType)
 
+# Up to this many columns get aggregates of their own, which is faster per row.
+MAX_AGGREGATED_COLUMNS = 12
+
 
 def present_sql(field: StructField) -> str:
     """SQL for a column of any type, with NaN and the infinities turned into null."""
@@ -39,6 +43,24 @@ def melt(
     return df.select("*", F.posexplode(array).alias(position, value)).where(f"{value} IS NOT NULL")
 
 
+def aggregate_each(
+    df: DataFrame, columns: Sequence[str], *aggregates: Callable[[Column], Column]
+) -> dict[str, tuple]:
+    """The same aggregates of each column's finite values, in one pass; None without any.
+
+    Many columns are turned into rows first, so that the plan does not grow with their number.
+    """
+
+    def all_of(name: str) -> Column:
+        return F.array(*[aggregate(finite(name)) for aggregate in aggregates])
+
+    if len(columns) <= MAX_AGGREGATED_COLUMNS:
+        return dict(zip(columns, map(tuple, df.agg(*map(all_of, columns)).first())))
+    values = df.selectExpr(f"posexplode({doubles_sql(columns)}) AS (position, value)")
+    found = dict(values.groupBy("position").agg(all_of("value")).collect())
+    return {name: tuple(found.get(i, [None] * len(aggregates))) for i, name in enumerate(columns)}
+
+
 def value_counts_by_type(df: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
     """column_name, value and n for every value of the columns, missing included, without casts.
 

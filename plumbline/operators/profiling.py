@@ -11,7 +11,7 @@ from plumbline.functions.columns import Names, as_names, column, double, finite,
 from plumbline.functions.scalar import Range
 from plumbline.functions.statistics import mean, sample_deviation
 from plumbline.operators.grouping import join_per_group
-from plumbline.operators.long_form import melt, value_counts_by_type
+from plumbline.operators.long_form import aggregate_each, melt, value_counts_by_type
 from plumbline.operators.quantiles import quantiles
 from plumbline.operators.relational import laid_out, one_row_per, stack_tables
 from plumbline.operators.schema import require_columns
@@ -35,10 +35,7 @@ SKETCH_MERGERS = 512
 def column_ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, Range]:
     """The smallest and largest finite value of each column, in one pass; None without any."""
     require_columns(df, columns)
-    if not columns:
-        return {}
-    ends = [f"array(min({finite_sql(name)}), max({finite_sql(name)}))" for name in columns]
-    return {name: tuple(found) for name, found in zip(columns, df.selectExpr(*ends).first())}
+    return aggregate_each(df, columns, F.min, F.max) if columns else {}
 
 
 def profile_columns(df: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.columns import Names, as_names, double, double_sql, finite, finite_sql
 from plumbline.functions.scalar import Range
 from plumbline.functions.statistics import mean, variance
+from plumbline.operators.long_form import aggregate_each
 from plumbline.operators.moments import Moments
 from plumbline.operators.profiling import column_ranges
 from plumbline.operators.quantiles import QUARTILES, RankedValues, near_shares, search_columns
@@ -161,9 +162,8 @@ class StandardScaler(Scaler):
     """Gives z-scores, from the mean and the population standard deviation."""
 
     def _learn(self, dataset: DataFrame, names: list[str]) -> LinearScalerModel:
-        values = [finite(name) for name in names]
-        found = dataset.agg(*[F.array(mean(x), F.sqrt(variance(x))) for x in values]).first()
-        return LinearScalerModel.of(self, dict(zip(names, found)))
+        found = aggregate_each(dataset, names, mean, lambda x: F.sqrt(variance(x)))
+        return LinearScalerModel.of(self, found)
 
     def from_moments(self, moments: Moments) -> LinearScalerModel:
         """The fitted model for moments that are known already."""

@@ -84,7 +84,10 @@ class TrainingSet:
         return TrainingSet(self.rows, features, self.target, wider=self)
 
     def scaled(self, scaler: Scaler | None = None) -> tuple["TrainingSet", ScalerModel]:
-        """The set with its features scaled in place, by default to z-scores, and the scaler."""
+        """The set with its features scaled in place, by default to z-scores, and the scaler.
+
+        z-scores come from the moments. Where those are too large, scale the table beforehand.
+        """
         scaler = (scaler or StandardScaler()).on(self.features)
         if isinstance(scaler, StandardScaler):
             model = scaler.from_moments(self.moments)

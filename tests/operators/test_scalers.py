@@ -127,6 +127,19 @@ def test_three_hundred_columns_get_the_values_of_a_few(spark, tmp_path, distribu
     assert_close(found[few], by_key(narrow)[few], rtol=1e-15 * (distribution == NORMAL), atol=0)
 
 
+def test_linear_scalers_on_hundreds_of_columns(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    frame = pd.DataFrame(rng.normal(1e6, 3, (200, 300))).add_prefix("c.").assign(same=0.1)
+    frame = frame.mask(rng.random(frame.shape) < 0.1).assign(none=np.nan)
+    df = table_of(spark, frame, tmp_path)
+
+    standard, min_max = (kind(list(frame)).fit(df) for kind in (StandardScaler, MinMaxScaler))
+
+    assert_close(by_key(standard.transform(df)), brute_force.z_scores(frame))
+    assert_close(list(min_max.centers.values()), frame.min(), rtol=0, atol=0)
+    assert set(StandardScaler(list(frame)).fit(df.where("false")).centers.values()) == {None}
+
+
 def test_a_repeated_knot_gives_the_middle_of_its_run(numbers):
     model = QuantileScaler(["x"]).fit(numbers(x=[-4, -4, -0.0, 0, 0, 2, 2, 4, 4]))
 
