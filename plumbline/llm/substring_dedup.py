@@ -8,7 +8,8 @@ same distance of less than one period, both fall in the set (Burkhardt and Kärk
 *anchors* are hashed at those positions only, 6 in 31 for windows of 50 words, and any two equal
 windows hold an equal anchor at the same place. Each anchor that two documents share is extended to
 the whole windows around it, and these are matched by 96-bit hashes. No step pairs up documents, so
-a passage in a million documents costs a million rows.
+a passage in a million documents costs a million rows. Those of a passage so common that a sample
+shows it are settled where they are read, so that no task has to take them all.
 
 Words stand between ASCII white space and are compared unchanged. Odd rows:
 
@@ -19,12 +20,13 @@ Words stand between ASCII white space and are compared unchanged. Odd rows:
 - An empty table gives an empty result.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.llm.support.arrays import (
@@ -57,6 +59,12 @@ DIFFERENCE_COVERS = {
     133: (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109),
 }
 
+# One document in this many is in the sample, which affects the plan and never the result. A hash is
+# common if it has this many rows there. The commonest are broadcast, about 28 MB of them at most.
+SAMPLE_ONE_IN = 256
+COMMON_ROWS = 4
+MAX_COMMON = 500_000
+
 _OCCURRENCES = "key long, check int, doc_id long, starts array<int>, matched boolean"
 _RESULT = (
     "doc_id long, text string, n_words long, n_removed long, "
@@ -148,18 +156,41 @@ class _Search:
 
 def _shared_anchors(texts: DataFrame, search: _Search) -> DataFrame:
     """The `marks` of the anchors that another document has too."""
-    anchors = map_texts(texts, search.anchors, _OCCURRENCES)
+    anchors = _occurrences(texts, search.anchors, F.col("witness").isNotNull())
     shared = F.count("*").over(Window.partitionBy("key", "check")) > 1
     return _marks(anchors.withColumn("matched", F.col("matched") | shared))
 
 
 def _repeated_windows(texts: DataFrame, shared_anchors: DataFrame, search: _Search) -> DataFrame:
     """The `marks` of the windows around those anchors that an earlier document has too."""
-    windows = map_texts(texts.join(shared_anchors, "doc_id"), search.extend, _OCCURRENCES)
+    anchored = texts.join(shared_anchors, "doc_id")
+    windows = _occurrences(anchored, search.extend, F.col("doc_id") > F.col("witness"))
     repeated = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("key", "check"))
     return _marks(windows.withColumn("matched", F.col("matched") | repeated))
 
 
+def _occurrences(
+    texts: DataFrame, find: Callable[[pa.RecordBatch], Columns], is_settled: Column
+) -> DataFrame:
+    """What `find` gives, with the rows of common hashes `matched` already where that is certain.
+
+    A common hash is shared, and its `witness` is the first document of the sample that has it.
+    Settled rows are salted by their document. About `SAMPLE_ONE_IN` earlier ones stay behind.
+    """
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_ONE_IN)) == 0)
+    seen = map_texts(sample, find, _OCCURRENCES).groupBy("key", "check")
+    seen = seen.agg(F.count("*").alias("n"), F.min("doc_id").alias("witness"))
+    common = staged(seen.where(F.col("n") >= COMMON_ROWS))
+    rows = map_texts(texts, find, _OCCURRENCES)
+    if common.isEmpty():
+        return rows
+    commonest = common.orderBy(F.desc("n"), "key", "check").limit(MAX_COMMON).drop("n")
+    rows = rows.join(F.broadcast(commonest), ["key", "check"], "left")
+    key = F.when(is_settled, F.xxhash64("key", "doc_id")).otherwise(F.col("key"))
+    matched = F.col("matched") | is_settled.eqNullSafe(True)
+    return rows.withColumns({"key": key, "matched": matched}).drop("witness")
+
+
 def _combine(
     keys: np.ndarray,
     checks: np.ndarray,

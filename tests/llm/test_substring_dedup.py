@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from plumbline.llm import substring_dedup
 from plumbline.llm.substring_dedup import DIFFERENCE_COVERS, remove_repeated_passages
 from plumbline.sources.scratch import staged
 from tests.llm.corpora import AWKWARD_TEXTS, TWINS, by_id, edited, prose, words_of
@@ -53,6 +54,22 @@ def test_a_tiny_vocabulary_where_most_anchors_match_by_chance(corpus, no_broadca
     assert_exact_removal(corpus, texts + AWKWARD_TEXTS * 2, window)
 
 
+def test_a_passage_in_every_document_is_exact_and_crowds_no_key(corpus, monkeypatch):
+    texts = [" ".join([*prose(i % 31, i), *prose(70, 0), f"end{i}"]) for i in range(300)]
+    occurrences, seen = substring_dedup._occurrences, []
+
+    def watched(*arguments):
+        seen.append(staged(occurrences(*arguments)))
+        return seen[-1]
+
+    monkeypatch.setattr(substring_dedup, "_occurrences", watched)
+    monkeypatch.setattr(substring_dedup, "SAMPLE_ONE_IN", 2)
+
+    assert_exact_removal(lambda rows: corpus(rows).repartition(12), texts, 50)
+
+    assert max(row["count"] for rows in seen for row in rows.groupBy("key").count().collect()) <= 4
+
+
 def test_without_broadcasts_both_joins_share_one_shuffle_of_the_texts(corpus, no_broadcasts):
     text = " ".join(prose(80, 1))
     cut = remove_repeated_passages(staged(corpus([(1, text), (2, text), (None, text)])))
