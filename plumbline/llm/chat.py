@@ -1,8 +1,8 @@
 """From raw chat transcripts to canonical turns: recover the roles by Viterbi, then render.
 
 A transcript comes as *pieces* (conv_id, position, text) of one or more whole lines each: a single
-row, a row per line, or anything between. Pieces need not be turns. Ranges of positions form
-*segments*, and no task holds more text than one segment. For a transcript of several, each is first
+row, a row per line, or anything between. Pieces need not be turns. A long transcript is cut into
+*segments* of about a megabyte, and no task holds more of it than one of these. Each is first
 reduced to its best scores between entering and leaving states; a Viterbi pass over these summaries
 fixes the states at the seams, so the result is a likeliest path through the whole transcript.
 
@@ -41,14 +41,21 @@ from plumbline.llm.support.tasks import (
 from plumbline.operators.grouping import join_null_safe, join_per_group
 from plumbline.sources.scratch import staged
 
-SEGMENT_POSITIONS = 1024
+# A segment exceeds this by less than one piece.
+SEGMENT_BYTES = 2**20
+
+# An assistant's turn is trained on if each of its lines is at least this likely to be its own.
+MIN_CONFIDENCE = 0.9
 
 # The ChatML delimiters of a turn.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 _SEGMENT = ["conv_id", "segment"]
 _LINE_BREAK = re.compile(r"\r?\n")
-_FRAGMENTS = "n_opened long, fragments array<struct<number: long, role: string, text: string>>"
+_FRAGMENTS = (
+    "n_opened long, "
+    "fragments array<struct<number: long, role: string, text: string, confidence: double>>"
+)
 
 
 def fit_transcript_model(
@@ -90,52 +97,59 @@ def parse_transcripts(
     position_col: str = "position",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row per recovered turn: conv_id, turn from 0, role and text.
+    """One row per recovered turn: conv_id, turn from 0, role, text and confidence.
 
-    The text is without its marker, a closing ChatML delimiter and the blank lines around it.
+    The text is without its marker, a closing ChatML delimiter and the blank lines around it. The
+    `confidence` is the posterior probability of the role on the turn's most doubtful line, given
+    the rest of its segment and the states at the seams.
     """
     model = model or TranscriptModel.from_counts()
-    segments = _segments(_pieces(pieces, id_col, position_col, text_col))
-    sizes = segments.groupBy("conv_id").agg(F.count("*").alias("_n"))
-    long = staged(sizes.where("_n > 1"))
+    pieces, size = _pieces(pieces, id_col, position_col, text_col), F.octet_length("text") + 1
+    sizes = pieces.groupBy("conv_id").agg(F.count("*").alias("_n"), F.sum(size).alias("bytes"))
+    long = staged(sizes.where((F.col("_n") > 1) & (F.col("bytes") > SEGMENT_BYTES)))
     if long.count() == 0:
-        return _tidy(_parse_whole(segments, model))
-    segments = staged(segments)
-    whole = join_per_group(segments, long, "conv_id", "segment", "left_anti")
-    chained = join_per_group(segments, long, "conv_id", "segment", "left_semi")
-    return _tidy(_parse_whole(whole, model).unionByName(_parse_chained(chained, model)))
+        return _tidy(_parse_whole(_segments(pieces, F.lit(0)), model))
+    whole, chained = (
+        join_per_group(pieces, long, "conv_id", ["position", "text"], how)
+        for how in ("left_anti", "left_semi")
+    )
+    placed = numbered(chained, F.struct(*chained.columns), "offset", size)
+    segments = staged(_segments(placed, F.expr(f"offset DIV {SEGMENT_BYTES}")))
+    parsed = _parse_whole(_segments(whole, F.lit(0)), model), _parse_chained(segments, model)
+    return _tidy(DataFrame.unionByName(*parsed))
 
 
-def render_turns(turns: DataFrame) -> DataFrame:
+def render_turns(turns: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Parsed turns with their ChatML form, `rendered`, and whether a model is `trained_on` them.
 
+    That is so for the assistant's, unless a turn is doubtful and may hide someone else's words.
     A conversation is its rendered turns end to end. Delimiters inside a text are broken by a space,
     so that it cannot pose as another turn.
     """
     content = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|(?=im_(start|end)\|>)", "<| ")
     rendered = F.concat(F.lit(TURN_START), "role", F.lit("\n"), content, F.lit(f"{TURN_END}\n"))
-    trained_on = F.col("role").eqNullSafe("assistant").alias("trained_on")
-    return turns.select("conv_id", "turn", "role", "text", rendered.alias("rendered"), trained_on)
+    is_sure = (F.col("role") == "assistant") & (F.col("confidence") >= min_confidence)
+    added = rendered.alias("rendered"), is_sure.eqNullSafe(True).alias("trained_on")
+    return turns.select("conv_id", "turn", "role", "text", "confidence", *added)
 
 
 def _pieces(
     df: DataFrame, id_col: str, position_col: str, text_col: str, *others: Column
 ) -> DataFrame:
-    """(conv_id, segment, position, text, *others) of the pieces that have a text."""
+    """(conv_id, position, text, *others) of the pieces that have a text."""
     position, text = column(position_col).cast("long"), column(text_col).cast("string")
     return df.where(text.isNotNull()).select(
         column(id_col).alias("conv_id"),
-        (position - F.pmod(position, F.lit(SEGMENT_POSITIONS))).alias("segment"),
         position.alias("position"),
         text.alias("text"),
         *others,
     )
 
 
-def _segments(pieces: DataFrame) -> DataFrame:
+def _segments(pieces: DataFrame, segment: Column) -> DataFrame:
     """(conv_id, segment, pieces), with the pieces in order."""
     in_order = F.sort_array(F.collect_list(F.struct("position", "text")))
-    return pieces.groupBy(*_SEGMENT).agg(in_order.alias("pieces"))
+    return pieces.groupBy("conv_id", segment.alias("segment")).agg(in_order.alias("pieces"))
 
 
 def _parse_whole(segments: DataFrame, model: TranscriptModel) -> DataFrame:
@@ -162,7 +176,8 @@ def _parse_chained(segments: DataFrame, model: TranscriptModel) -> DataFrame:
     turn = (F.col("base") + F.col("number")).alias("turn")
     in_order = F.sort_array(F.collect_list(F.struct("segment", "text")))["text"]
     text = F.array_join(in_order, "\n").alias("text")
-    return fragments.groupBy("conv_id", turn, "role").agg(text)
+    confidence = F.min("confidence").alias("confidence")
+    return fragments.groupBy("conv_id", turn, "role").agg(text, confidence)
 
 
 def _find_seams(summaries: pa.RecordBatch) -> Columns:
@@ -187,14 +202,14 @@ def _decode_batch(model: TranscriptModel, batch: pa.RecordBatch) -> Columns:
         opens = np.flatnonzero((states % 3 == hmm.OPENS) & (states != hmm.BEFORE)).tolist()
         for line in opens:
             lines[line] = lines[line][marker_lengths[line] :]
+        chances = model.role_chances(features, before.as_py(), last.as_py())
         n_opened.append(len(opens))
-        fragments.append(
-            [
-                (number, hmm.ROLES[states[start] // 3], "\n".join(lines[start:end]))
-                for number, (start, end) in enumerate(zip([0, *opens], [*opens, len(lines)]), -1)
-                if start < end and states[start] != hmm.BEFORE
-            ]
-        )
+        fragments.append([])
+        for number, (start, end) in enumerate(zip([0, *opens], [*opens, len(lines)]), -1):
+            if start < end and states[start] != hmm.BEFORE:
+                role, text = states[start] // 3, "\n".join(lines[start:end])
+                confidence = chances[start:end, role].min()
+                fragments[-1].append((number, hmm.ROLES[role], text, confidence))
     return columns_of(batch) | {"n_opened": n_opened, "fragments": fragments}
 
 

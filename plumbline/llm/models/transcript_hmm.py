@@ -113,6 +113,21 @@ class TranscriptModel:
         steps = (self.transitions + evidence for evidence in self._evidence(features))
         return viterbi(steps, before, last)
 
+    def role_chances(self, features: np.ndarray, before: int, last: int | None) -> np.ndarray:
+        """The posterior probability of each role on each line, by the forward-backward method."""
+        moves, evidence = np.exp(self.transitions), np.exp(self._evidence(features))
+        chances, own = np.empty_like(evidence), np.arange(N_STATES) == before
+        for line, seen in enumerate(evidence):
+            own = own @ moves * seen
+            chances[line] = own = own / own.sum()
+        own = np.ones(N_STATES) if last is None else np.arange(N_STATES) == last
+        for line in reversed(range(len(evidence))):
+            chances[line] *= own
+            own = moves @ (own * evidence[line])
+            own /= own.sum()
+        by_role = chances[:, :BEFORE].reshape(len(chances), len(ROLES), 3).sum(axis=2)
+        return by_role / chances.sum(axis=1, keepdims=True)
+
     def _evidence(self, features: np.ndarray) -> np.ndarray:
         return sum(self.emissions.T[values] for values in features.T)
 

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -100,7 +101,7 @@ def test_segments_decode_as_the_whole_transcript_does(pieces, monkeypatch):
     model = hmm.TranscriptModel.from_counts(counts)
     rows = [(1, 0, "\n".join(lines))]
     rows += [(conv_id, i - 7, line) for conv_id in (2, None) for i, line in enumerate(lines)]
-    monkeypatch.setattr(chat, "SEGMENT_POSITIONS", 3)
+    monkeypatch.setattr(chat, "SEGMENT_BYTES", 500)
 
     found = conversations(parse_transcripts(pieces(rows[::-1]), model))
 
@@ -117,6 +118,39 @@ def test_viterbi_finds_the_best_of_all_paths():
     assert tuple(hmm.viterbi(steps, before=5)) == best
 
 
+def test_the_chance_of_a_role_is_the_share_of_all_paths_that_give_it():
+    model = hmm.TranscriptModel.from_counts()
+    features, _ = hmm.observe(["Bot: yes.", "why?", "Bot: because."])
+    paths = np.array(list(itertools.product(range(hmm.N_STATES), repeat=3)))
+    scores = model.transitions[np.c_[np.full(len(paths), hmm.BEFORE), paths[:, :2]], paths]
+    scores += model.emissions[paths[:, :, None], features].sum(axis=2)
+    weights = np.exp(scores.sum(axis=1))
+
+    found = model.role_chances(features, hmm.BEFORE, None)
+
+    expected = [[weights @ (line // 3 == role) for role in range(4)] for line in paths.T]
+    np.testing.assert_allclose(found, expected / weights.sum())
+
+
+def test_a_turn_that_may_hide_the_user_is_not_trained_on(pieces):
+    transcript = "User: a?\nBot: b.\nwhy?\nBot: c.\nUser: d?\nBot: e."
+
+    turns = render_turns(parse_transcripts(pieces([(1, 0, transcript)]))).collect()
+
+    assert [turn.text for turn in turns if turn.trained_on] == ["c.", "e."]
+
+
+def test_pieces_that_all_tie_are_still_cut_into_small_segments(pieces, monkeypatch):
+    chained = Mock(wraps=chat._parse_chained)
+    monkeypatch.setattr(chat, "_parse_chained", chained)
+    monkeypatch.setattr(chat, "SEGMENT_BYTES", 90)
+
+    found = conversations(parse_transcripts(pieces([(None, None, "User: hi")] * 200)))
+
+    assert found == {None: [("user", "hi")] * 200}
+    assert [len(row.pieces) for row in chained.call_args.args[0].collect()] == [10] * 20
+
+
 def test_odd_pieces(pieces):
     long = "word " * 200_000 + "\nline" * 20_000
     rows = [(1, 0, None), (2, 0, " \n"), (3, 0, "Bot: b"), (3, 0, "Bot: b"), (3, None, "User: a")]
