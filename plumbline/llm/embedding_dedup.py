@@ -6,11 +6,10 @@ gets its proportional share of the budget. A close pair cannot exceed its share
 range joins in the low-dimensional blocks find it. Every candidate is then verified in double
 precision on the original vectors: no link is missed and none is false.
 
-A block's space is divided into cells by the signs of its first coordinates, more of them for a
-larger label. A vector goes to each cell within half the block's radius, so a close pair meets in
-the cell of its midpoint. That cell, in the first block that admits the pair, is the one to verify
-it. Rotated coordinates are rounded to integers, so that all tasks agree exactly on that. A label
-that is too small to gain from cells has a single one, which serves the range joins of all blocks.
+A label travels to its joining task once. A large one is cut into slices, and each two slices meet
+in one task, which runs the range joins of all blocks as sweeps along one of their axes. The first
+block that admits a pair is the one to verify it. Rotated coordinates are rounded to integers, so
+that there is never any doubt about which that is.
 
 Odd rows:
 
@@ -34,23 +33,17 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.columns import column, finite
 from plumbline.llm.support import linking
-from plumbline.llm.support.arrays import as_lists, as_matrix, offsets_of
+from plumbline.llm.support.arrays import as_matrix
 from plumbline.llm.support.tables import one_per_id
-from plumbline.llm.support.tasks import Columns, columns_of, extended, map_partitions
-from plumbline.operators.grouping import join_per_group
-from plumbline.sources.scratch import staged
 
-# Labels are divided until a cell is expected to hold this many vectors. Fuller cells are sliced.
-CELL_ROWS = 8192
-
-# About this share of a cell's vectors lies in, or within reach of, one half of it.
-_SHARE_PER_HALF = 0.7
-_MAX_DEPTH = 12
+# A slice holds about this many coordinates: 65,536 vectors of 64.
+SLICE_VALUES = 2**22
 
 # The length of a rounded unit vector. Squared distances then stay exact in single precision.
 _SCALE = 1500
 
-_STRIP_ROWS = 256
+# A sweep compares this many rows with at most this many others at a time.
+_STRIP_ROWS, _STRIP_TARGETS = 256, 8192
 
 
 @dataclass(frozen=True)
@@ -67,27 +60,6 @@ class _Block:
         distances += (right * right).sum(axis=1)
         return distances <= math.floor(self.radius**2)
 
-    def cells_within_reach(self, points: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point and a cell that it is at most half the radius away from."""
-        rows, cells = np.arange(len(points)), np.zeros(len(points), np.int64)
-        spare = np.full(len(points), (self.radius / 2) ** 2)
-        for bit, axis in enumerate(points[:, self.axes].T[:depth]):
-            values = axis[rows]
-            cells |= (values >= 0).astype(np.int64) << bit
-            crosses = values**2 <= spare
-            rows = np.concatenate([rows, rows[crosses]])
-            cells = np.concatenate([cells, cells[crosses] ^ (1 << bit)])
-            spare = np.concatenate([spare, (spare - values**2)[crosses]])
-        return rows, cells
-
-    def meet_in(self, cell: int, depth: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Which left and right points have their midpoint in the cell."""
-        inside = np.ones((len(left), len(right)), bool)
-        axes = zip(left[:, self.axes].T[:depth], right[:, self.axes].T)
-        for bit, (ours, theirs) in enumerate(axes):
-            inside &= (ours[:, None] + theirs >= 0) == bool(cell >> bit & 1)
-        return inside
-
 
 @dataclass(frozen=True)
 class CosineJoin:
@@ -130,62 +102,26 @@ class CosineJoin:
         )
         rows = one_per_id(rows, "id", "vector", "label").withColumn("digest", _digest())
         heads = linking.collapse_copies(rows, "vector", "label")
-
-        sized = heads.drop("digest").withColumn("dims", F.size("vector"))
-        labels = staged(sized.groupBy("label", "dims").agg(F.count("*").alias("_n")))
-        labels = labels.withColumn("depth", self._depth(F.col("_n"), F.col("dims")))
-        sized = join_per_group(sized, labels, ["label", "dims"], "id")
-        schema = extended(sized.drop("_n"), "point array<short>, cells array<long>")
-        placed = staged(map_partitions(sized, self._place, schema))
-
-        members = placed.withColumn("cell", F.explode("cells")).select(
-            F.struct("label", "dims", "depth", "cell").alias("group"),
-            *["id", "copies", "vector", "point"],
-        )
-        loads = members.select("group", F.lit(1 / CELL_ROWS).alias("load"))
+        group = F.struct("label", F.size("vector").alias("dims")).alias("group")
+        members = heads.select(group, "id", "copies", "vector")
+        loads = members.select("group", (F.size("vector") / SLICE_VALUES).alias("load"))
         return rows, heads, linking.into_tiles(members, loads)
 
-    def _depth(self, n_vectors: Column, dims: Column) -> Column:
-        """How often to halve a label: never while its slices take fewer copies than its blocks."""
-        halvings = F.ceil(F.log(_SHARE_PER_HALF, CELL_ROWS / n_vectors))
-        divided = n_vectors > CELL_ROWS * F.ceil(dims / self.block_dims)
-        return F.when(divided, F.least(halvings, F.lit(_MAX_DEPTH))).otherwise(0).cast("int")
-
     def _blocks(self, dims: int) -> list[_Block]:
         edges = np.linspace(0, dims, math.ceil(dims / self.block_dims) + 1).round().astype(int)
         # Rounding moves a difference by up to 1 on each axis.
         reach = _SCALE * math.sqrt((2 - 2 * self.threshold) / dims) + 1.01
         return [_Block(slice(a, b), reach * math.sqrt(b - a)) for a, b in zip(edges, edges[1:])]
 
-    def _place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Add each vector's rotated `point`, and its `cells` in all blocks."""
-        for batch in batches:
-            shapes = np.stack([batch["dims"].to_numpy(), batch["depth"].to_numpy()], axis=1)
-            for dims, depth in np.unique(shapes, axis=0).tolist():
-                alike = batch.filter((shapes == (dims, depth)).all(axis=1))
-                vectors, norms = _with_norms(alike["vector"])
-                points = np.rint((vectors / norms[:, None]) @ _rotation(dims, self.seed) * _SCALE)
-                rows, cells = [], []
-                for number, block in enumerate(self._blocks(dims)[: None if depth else 1]):
-                    block_rows, block_cells = block.cells_within_reach(points, depth)
-                    rows.append(block_rows)
-                    cells.append(block_cells + (number << _MAX_DEPTH))
-                rows, cells = np.concatenate(rows), np.concatenate(cells)
-                yield columns_of(alike) | {
-                    "point": as_lists(points.ravel(), dims * np.arange(len(alike) + 1)),
-                    "cells": as_lists(cells[np.argsort(rows)], offsets_of(np.bincount(rows))),
-                }
-
     def _range_join(self, tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-        group = tile["group"][0].as_py()
-        own_block, cell = divmod(group["cell"], 2**_MAX_DEPTH)
-        blocks, depth = self._blocks(group["dims"]), group["depth"]
-        points = as_matrix(tile["point"]).astype(np.float32)
         vectors, norms = _with_norms(tile["vector"])
-        for number in [own_block] if depth else range(len(blocks)):
-            for left, right, candidates in _sweep(blocks[number], points, *linking.sides(tile)):
+        points = vectors @ _rotation(vectors.shape[1], self.seed)
+        points *= _SCALE / norms[:, None]
+        points = np.rint(points, out=points).astype(np.float32)
+        blocks = self._blocks(points.shape[1])
+        for number, block in enumerate(blocks):
+            for left, right, candidates in _sweep(block, points, *linking.sides(tile)):
                 ours, theirs = points[left], points[right]
-                candidates &= blocks[number].meet_in(cell, depth, ours, theirs)
                 for earlier in blocks[:number]:
                     candidates &= ~earlier.admits(ours, theirs)
                 if candidates.any():
@@ -208,12 +144,13 @@ def _sweep(
         strip = left[start : start + _STRIP_ROWS]
         first = start if same_slice else np.searchsorted(places, axis[strip[0]] - block.radius)
         last = np.searchsorted(places, axis[strip[-1]] + block.radius, "right")
-        near = block.admits(points[strip], targets[first:last])
-        if same_slice:
-            near[:, : len(strip)] &= ~np.tri(len(strip), dtype=bool)
-        i, j = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-        if len(i):
-            yield strip[i], right[first + j], near[np.ix_(i, j)]
+        for at in range(first, last, _STRIP_TARGETS):
+            near = block.admits(points[strip], targets[at : min(at + _STRIP_TARGETS, last)])
+            if same_slice and at == first:
+                near[:, : len(strip)] &= ~np.tri(len(strip), dtype=bool)
+            i, j = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+            if len(i):
+                yield strip[i], right[at + j], near[np.ix_(i, j)]
 
 
 def _digest() -> Column:

@@ -13,7 +13,8 @@ Odd rows:
 - Every row is scored, whether its id is null or repeated. Equal inputs get equal scores, and are
   learned from once, with the mean of their labels.
 - Labels that are null, or have a null or unknown id, are ignored. Without any, every score is 0.5.
-- Other columns are not read, whatever their names. An empty table gives an empty result.
+- Other columns pass through, whatever their names, except that `transform` replaces a `score`.
+- An empty table gives an empty result.
 """
 
 import base64

@@ -10,6 +10,7 @@ Odd rows:
 
 - A vector that is null or empty, or holds a null or non-finite entry, is left out altogether.
   So is one of another length than most distinct vectors have; if lengths tie, the greater counts.
+- Finite entries beyond about 1e154 cannot be squared, and fail the fit with an `OverflowError`.
 - Repeated rows and rows without an id are all whitened. Equal vectors get equal results.
 - Directions without variance are no components, so one distinct vector, or none, gives none at all.
   Components of tied variance are some orthogonal basis of their space.

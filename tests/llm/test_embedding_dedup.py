@@ -8,6 +8,7 @@ from plumbline.llm import embedding_dedup
 from plumbline.llm.embedding_dedup import CosineJoin
 from plumbline.sources.tables import small_table
 from tests.llm.corpora import CLASHING, by_id, classes_of
+from tests.support import by_key, traffic
 
 
 @pytest.fixture
@@ -45,18 +46,31 @@ def test_components_and_link_counts_are_exact(embeddings):
     assert_exact_components(embeddings, 64)
 
 
-def test_cells_slices_and_uneven_blocks_stay_exact(embeddings, no_broadcasts, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 25)
+def test_slices_and_uneven_blocks_stay_exact(embeddings, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "SLICE_VALUES", 25 * 21)
 
     assert_exact_components(embeddings, 21)
 
 
-def test_slices_of_an_undivided_label_stay_exact(embeddings, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 50)
+def test_slices_of_a_large_label_stay_exact(embeddings, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "SLICE_VALUES", 50 * 64)
 
     assert_exact_components(embeddings, 64)
 
 
+def test_a_label_longer_than_one_sweep_loses_no_link_and_is_shuffled_twice(spark, embeddings):
+    vectors = np.random.default_rng(0).normal(size=(12_000, 16))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = embeddings((i, vector, 0) for i, vector in enumerate(vectors.tolist()))
+
+    with traffic(spark) as moved:
+        found = by_key(CosineJoin().components(table))
+
+    expected = [(part @ units.T >= 0.93).sum(axis=1) - 1 for part in np.split(units, 24)]
+    assert found.n_links.tolist() == np.concatenate(expected).tolist() and found.n_links.any()
+    assert moved.shuffled_bytes < 3 * vectors.nbytes
+
+
 def test_pairs_give_true_cosines_without_labels(embeddings):
     vectors = clustered(16)[0][:100]
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
