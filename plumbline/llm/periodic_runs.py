@@ -11,7 +11,7 @@ This is one pass without a shuffle. Words stand between ASCII white space and ar
 bytes, not by hashes. Odd rows:
 
 - A null text is empty. It has no runs, and its collapsed text is empty.
-- A long text is searched whole, since a period may span a quarter of it. That takes about 200 bytes
+- A long text is searched whole, since a period may span a quarter of it. That takes about 140 bytes
   per word, and n log n steps even if it is one word over and over.
 - Runs may overlap or nest, and all are listed. Those that tie on their start are ordered by period.
 - Every row gets a result of its own, whether its id is null or repeated.
