@@ -16,7 +16,7 @@ from plumbline.session import run_together
 
 # Spark walks a chain of conditions recursively, and thousands overflow its stack. So only this many
 # columns get conditions of their own, which a scan can use, and any others are tested as one array.
-_PUSHED_COLUMNS = 8
+_PUSHED_COLUMNS = 64
 
 
 def null_non_finite(df: DataFrame) -> DataFrame:
@@ -41,9 +41,12 @@ def complete_rows(df: DataFrame, columns: Names) -> DataFrame:
         else f"{quoted(name)} IS NOT NULL"
         for name in columns[:_PUSHED_COLUMNS]
     ]
+    df = df.where(" AND ".join(conditions) or "true")
     if others := columns[_PUSHED_COLUMNS:]:
-        conditions.append(all_finite_sql(doubles_sql(others)))
-    return df.where(" AND ".join(conditions) or "true")
+        # Spark restates a known condition for every subset of its columns that is later renamed,
+        # which never ends for so many. It leaves alone one that seems to depend on the partition.
+        df = df.where(f"{all_finite_sql(doubles_sql(others))} OR spark_partition_id() < 0")
+    return df
 
 
 def missing_counts(df: DataFrame, by: Names = ()) -> DataFrame:

@@ -13,6 +13,7 @@ from plumbline.operators.regression import LeastSquares
 from plumbline.operators.schema import mark_categorical
 from plumbline.operators.selection import eliminate_features, eliminate_on_validation
 from plumbline.operators.training import TrainingSet
+from plumbline.sources.scratch import staged
 from tests.support import assert_close, by_key, values_of
 
 # Two of these are also the names of MLlib's own columns.
@@ -55,6 +56,15 @@ def test_mllib_least_squares_ranks_and_predicts_like_ours(df):
     assert_close(sums.loc["theirs"], sums.loc["ours"])
 
 
+def test_a_hundred_features_are_fitted_scored_and_judged(numbers):
+    frame = pd.DataFrame(np.random.default_rng(1).normal(size=(300, 101))).add_prefix("x")
+    both = {"ours": LeastSquares(), "theirs": LinearRegression()}
+
+    sums = by_key(estimator_sums(staged(numbers(**frame)), list(frame)[:-1], "x100", both))
+
+    assert_close(sums.loc["theirs"], sums.loc["ours"])
+
+
 def test_a_tree_keeps_a_feature_that_no_line_can_use(df):
     halves = [TrainingSet.of(df.where(f"id % 2 = {i}"), FEATURES, "bowl") for i in range(2)]
     tree = DecisionTreeRegressor(maxDepth=3, featuresCol="x", labelCol="y", predictionCol="p")

@@ -15,6 +15,7 @@ from plumbline.operators.regression import ITERATIVE, Lasso, LeastSquares
 from plumbline.operators.training import TrainingSet
 from plumbline.operators.tweedie import Tweedie
 from plumbline.operators.vector_regression import VectorRegression
+from plumbline.sources.scratch import staged
 from plumbline.sources.tables import small_table
 from tests import brute_force
 from tests.operators.test_regressors import terms_of
@@ -76,6 +77,15 @@ def test_a_direct_fit_on_nine_hundred_features_leaves_out_incomplete_rows(spark,
     assert_close(terms_of(model), [intercept, *weights])
 
 
+def test_complete_rows_of_many_columns_can_be_renamed_and_joined(spark):
+    names = [f"c{i}" for i in range(150)]
+    df = spark.range(9).selectExpr(*[f"nullif(double(id), {i - 145}) AS c{i}" for i in range(150)])
+
+    renamed = complete_rows(staged(df), names).toDF(*map(str.upper, names))
+
+    assert len(renamed.join(spark.range(8).toDF("C0"), "C0").collect()) == 3
+
+
 @pytest.mark.parametrize(
     ("kind", "options"),
     [
