@@ -19,6 +19,7 @@ from plumbline.functions.probability import student_t_p_value
 from plumbline.functions.statistics import PERFECT_FIT, line_moments
 from plumbline.operators.descent import Descent, Fit
 from plumbline.operators.deviance import IDENTITY, LOG
+from plumbline.operators.feature_sign import lasso_weights
 from plumbline.operators.least_squares import Solution
 from plumbline.operators.missing import complete_rows
 from plumbline.operators.moments import Moments
@@ -31,9 +32,6 @@ PREDICTION = "yhat"
 INTERCEPT = "intercept"
 DIRECT, ITERATIVE = "direct", "iterative"
 
-# This share of ridge keeps the lasso solvable on exactly dependent features.
-_TRACE_OF_RIDGE = 1e-13
-
 
 @dataclass
 class RegressionModel(FittedStage):
@@ -183,36 +181,9 @@ class Lasso(Regressor):
     def solve(self, training: TrainingSet) -> LinearModel:
         if is_iterative(self.solver):
             return LinearModel.of(training.features, Descent(l1=self.alpha).fit(training.design))
-        covariance = training.moments.covariance
-        weights = self._weights(covariance[:-1, :-1], covariance[:-1, -1])
+        weights = lasso_weights(training.moments, self.alpha)
         return LinearModel.through_means(training.moments, training.features, weights)
 
-    def _weights(self, covariance: np.ndarray, with_target: np.ndarray) -> np.ndarray:
-        size = len(with_target)
-        covariance = covariance + _TRACE_OF_RIDGE * np.diag(np.diag(covariance))
-        weights, signs = np.zeros(size), np.zeros(size)
-        for _ in range(100 * (size + 1)):
-            active = signs != 0
-            goal = np.zeros(size)
-            goal[active] = np.linalg.solve(
-                covariance[np.ix_(active, active)], (with_target - self.alpha * signs)[active]
-            )
-            flipping = np.flatnonzero(goal * signs < 0)
-            if flipping.size:
-                shares = weights[flipping] / (weights[flipping] - goal[flipping])
-                weights += shares.min() * (goal - weights)
-                first = flipping[shares.argmin()]
-                weights[first] = signs[first] = 0.0
-                continue
-            weights = goal
-            pull = with_target - covariance @ weights
-            noise = 1e-11 * (np.abs(with_target) + np.abs(covariance) @ np.abs(weights))
-            excess = np.where(active, 0.0, np.abs(pull) - self.alpha - noise)
-            if excess.max() <= 0:
-                return weights
-            signs[excess.argmax()] = np.sign(pull[excess.argmax()])
-        raise ArithmeticError(f"the lasso with alpha {self.alpha} did not converge")
-
 
 @dataclass(frozen=True)
 class Estimates:
@@ -261,9 +232,14 @@ def coefficient_summary(training: TrainingSet) -> DataFrame:
     A constant feature gets the coefficient 0 and no statistics. If the other terms are dependent,
     or leave no degree of freedom, only n is given. p values under 1e-9 are given as 0.
     """
+    return term_table(training, Estimates.of(training.moments))
+
+
+def term_table(training: TrainingSet, fit: Estimates | None) -> DataFrame:
+    """Any estimates for the terms of a training set, in the form of `coefficient_summary`."""
     moments, terms = training.moments, [INTERCEPT, *training.features]
     rows = [(term, moments.n, None, None, None, None) for term in terms]
-    if fit := Estimates.of(moments):
+    if fit:
         is_fitted = [True, *(moments.deviations[:-1] > 0)]
         found = zip(terms, fit.values.tolist(), fit.std_errors.tolist(), is_fitted)
         rows = [

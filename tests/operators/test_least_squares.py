@@ -5,10 +5,11 @@ import pandas as pd
 import pytest
 
 from plumbline.operators.evaluation import model_sums
+from plumbline.operators.feature_sign import lasso_weights
 from plumbline.operators.least_squares import Solution
 from plumbline.operators.moments import Moments
 from plumbline.operators.polynomials import polynomial_trend, with_interactions
-from plumbline.operators.regression import LeastSquares, coefficient_summary
+from plumbline.operators.regression import Lasso, LeastSquares, coefficient_summary
 from plumbline.operators.selection import Elimination
 from plumbline.operators.tall_qr import Factor
 from plumbline.operators.training import TrainingSet
@@ -47,6 +48,32 @@ def test_a_raw_cubic_in_nine_years_is_fitted_in_full(spark, numbers, batch_rows)
     assert_close(by_key(model.transform(df)).yhat, centered @ solved, atol=1e-5)
 
 
+def test_a_faint_lasso_fits_the_raw_cubic_in_full_too(numbers):
+    year, y = years(2009)
+
+    model = Lasso(list("abc"), "y", alpha=1e-20).fit(numbers(a=year, b=year**2, c=year**3, y=y))
+
+    exact = brute_force.exact_least_squares([(year**k).tolist() for k in (1, 2, 3)], y)
+    assert_close([weight for _, weight in model.terms], exact.coefficient, rtol=1e-6)
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_the_lasso_is_optimal_on_dependent_features_in_mixed_units(seed):
+    rng = np.random.default_rng(seed)
+    x = rng.normal(size=(rng.choice([6, 25, 300]), 25))
+    x[:, 1] = x[:, 0] + rng.choice([0, 1e-7, 1e-3]) * x[:, 1]
+    x[:, 2], x[:, 3], x[:, 6] = x[:, 4] - x[:, 5], 7, x[:, 4]
+    y, alpha = x @ rng.normal(size=25) + rng.normal(size=len(x)), 10.0 ** rng.integers(-5, 1)
+    x *= 10.0 ** rng.integers(-1, 2, 25)
+
+    weights = lasso_weights(moments_of(np.column_stack([x, y])), alpha)
+
+    centered = x - x.mean(axis=0)
+    pull = (y - centered @ weights) @ centered / len(x) / alpha
+    assert np.abs(pull).max() <= 1 + 1e-5
+    assert_close(pull[weights != 0], np.sign(weights[weights != 0]), atol=1e-5)
+
+
 def test_a_log_link_fit_keeps_a_raw_quartic_too(numbers):
     year, y = years(2009)
     df = numbers(a=year, b=year**2, c=year**3, d=year**4, y=np.exp(y / 3))
