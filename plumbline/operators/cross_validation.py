@@ -1,26 +1,32 @@
-"""Choosing among linear estimators by k-fold cross-validation, in one pass over the rows.
+"""Choosing among estimators, this library's or any of `pyspark.ml`, by k-fold cross-validation.
 
-That pass factors each fold by itself. A fold's training moments are the other folds' merged, and
+One pass factors each fold by itself. A fold's training moments are the other folds' merged, and
 its held-out errors follow from its own. So with least squares, ridge or lasso, any number of folds
-and candidates, and the final refit, read no row a second time.
+and candidates, and the final refit, read no row a second time. For outside estimators the rows are
+written once with their folds, and all fits read that one table, the folds at the same time.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial, reduce
 from math import sqrt
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import finite_sql, literal, sum_sql
+from plumbline.functions.columns import column, finite_sql, literal, sum_sql
 from plumbline.operators.deviance import LOG
 from plumbline.operators.evaluation import ModelSums, model_sums
 from plumbline.operators.moments import Moments, collect_moments_by
-from plumbline.operators.regression import PREDICTION, LinearModel, Regressor
+from plumbline.operators.outside import OutsideRegressor, as_regressor
+from plumbline.operators.regression import PREDICTION, LinearModel, RegressionModel, Regressor
 from plumbline.operators.scaling import LinearScalerModel, StandardScaler
+from plumbline.operators.schema import select_columns
 from plumbline.operators.splits import FOLD
 from plumbline.operators.training import TrainingSet
+from plumbline.session import run_together
+from plumbline.sources.scratch import staged
 from plumbline.sources.tables import small_table
 
 # Squared errors that differ by at most this share are tied.
@@ -31,32 +37,41 @@ _TIE = 1e-12
 class CrossValidation:
     """For each fold and candidate, the fit without that fold and its error sums on it.
 
-    Every fit standardizes the features from its own train rows, and is kept in their raw units.
+    Every fit standardizes the features from its own train rows, and predicts from raw ones.
+    A fit that leaves any held-out row without a prediction has no sums there, and loses.
     """
 
+    rows: DataFrame
     training: TrainingSet
     candidates: Mapping[object, Regressor]
-    fits: list[list[LinearModel]]
+    fits: list[list[RegressionModel]]
     sums: list[list[ModelSums]]
 
     @classmethod
     def of(
-        cls, training: TrainingSet, folds: int, candidates: Mapping[object, Regressor]
+        cls, training: TrainingSet, folds: int, candidates: Mapping[object, Estimator]
     ) -> "CrossValidation":
         """Validate named candidates on a set whose rows have a `fold` from 1 to `folds`."""
         if not candidates:
             raise ValueError("cross-validation needs at least one candidate")
-        rows, features, target = training.rows, training.features, training.target
+        regressors = {name: as_regressor(estimator) for name, estimator in candidates.items()}
+        is_staged = any(isinstance(one, OutsideRegressor) for one in regressors.values())
+        rows = training.rows
+        if is_staged:
+            rows = staged(select_columns(rows, [*training.columns, FOLD]))
         parts = collect_moments_by(rows, training.columns, FOLD, range(1, folds + 1))
-        fits, sums = [], []
-        for i, own in enumerate(parts):
+        whole = TrainingSet(
+            rows, training.features, training.target, Moments.pooled(parts), is_staged=is_staged
+        )
+
+        def validate(i: int) -> tuple[list[RegressionModel], list[ModelSums]]:
             is_held_out, others = F.col(FOLD) == i + 1, Moments.pooled(parts[:i] + parts[i + 1 :])
-            train, scaler = TrainingSet(rows.where(~is_held_out), features, target, others).scaled()
-            held_out = TrainingSet(rows.where(is_held_out), features, target, own)
-            fits.append([_unscaled(one.solve(train), scaler) for one in candidates.values()])
-            sums.append([model_sums(held_out, fit) for fit in fits[-1]])
-        whole = TrainingSet(rows, features, target, Moments.pooled(parts))
-        return cls(whole, candidates, fits, sums)
+            train, scaler = whole.where(~is_held_out, others).scaled()
+            fits = [_unscaled(one.solve(train), scaler) for one in regressors.values()]
+            return fits, [_sums_of_all(whole.where(is_held_out, parts[i]), fit) for fit in fits]
+
+        found = run_together(rows.sparkSession, *[partial(validate, i) for i in range(folds)])
+        return cls(training.rows, whole, regressors, *map(list, zip(*found)))
 
     @property
     def chosen(self) -> object:
@@ -86,33 +101,62 @@ class CrossValidation:
         return table.select(name, FOLD, "n", "rmse")
 
     def predictions(self, label: str) -> DataFrame:
-        """Each row once per candidate, named in `label`, with the `yhat` of the fit without it.
-
-        One expression serves all fits, and looks its weights up by fold and candidate.
-        """
-        fits = [
-            [{"is_log": fit.link == LOG, "terms": [w for _, w in fit.terms]} for fit in of_fold]
-            for of_fold in self.fits
-        ]
-        table = literal(fits, "array<array<struct<is_log: boolean, terms: array<double>>>>")
-        own = F.posexplode(F.element_at(table, F.col(FOLD))).alias("_place", "_fit")
+        """Each row once per candidate, named in `label`, with the `yhat` of the fit without it."""
+        linear, tables = [], []
+        for place, by_fold in enumerate(zip(*self.fits)):
+            if all(isinstance(fit, LinearModel) for fit in by_fold):
+                linear.append(place)
+                continue
+            for fold, fit in enumerate(by_fold, start=1):
+                own = fit.predict(self.rows.where(F.col(FOLD) == fold), PREDICTION)
+                tables.append(own.withColumn("_place", F.lit(place)))
+        if linear:
+            tables.append(self._linear_predictions(linear))
+        name = F.lit(list(self.candidates))[F.col("_place")]
+        return reduce(DataFrame.unionByName, tables).withColumn(label, name).drop("_place")
+
+    def _linear_predictions(self, places: list[int]) -> DataFrame:
+        """One expression serves these candidates, and looks its weights up by fold and `_place`."""
+
+        def entry(place: int, fit: LinearModel) -> dict:
+            weights = [weight for _, weight in fit.terms]
+            return {"_place": place, "_is_log": fit.link == LOG, "_terms": weights}
+
+        fits = [[entry(place, of_fold[place]) for place in places] for of_fold in self.fits]
+        fields = "_place: int, _is_log: boolean, _terms: array<double>"
+        own = F.inline(F.element_at(literal(fits, f"array<array<struct<{fields}>>>"), F.col(FOLD)))
         terms = enumerate(["1D", *map(finite_sql, self.training.features)])
         total = F.expr(sum_sql([f"get(_terms, {i}) * {term}" for i, term in terms]))
-        rows = self.training.rows.select("*", own).withColumn("_terms", F.col("_fit.terms"))
-        outputs = {
-            label: F.lit(list(self.candidates))[F.col("_place")],
-            PREDICTION: F.expr("IF(_fit.is_log, exp(_total), _total)"),
-        }
-        predicted = rows.withColumn("_total", total).withColumns(outputs)
-        return predicted.drop("_place", "_fit", "_terms", "_total")
+        rows = self.rows.select("*", own).withColumn("_total", total)
+        predicted = rows.withColumn(PREDICTION, F.expr("IF(_is_log, exp(_total), _total)"))
+        return predicted.drop("_is_log", "_terms", "_total")
+
 
+@dataclass
+class _ScaledModel(RegressionModel):
+    """A `model` of z-scores behind their `scaler`. The features stay raw in what it returns."""
 
-def _unscaled(model: LinearModel, scaler: LinearScalerModel) -> LinearModel:
+    scaler: LinearScalerModel
+    model: RegressionModel
+
+    def predict(self, df: DataFrame, output: str) -> DataFrame:
+        rows = df.select(F.struct(df["*"]).alias("_raw"), *map(column, self.coefficients))
+        scored = self.model.predict(self.scaler.transform(rows), "_scored")
+        kept = scored.select("_raw.*", "_scored")
+        return kept.withColumn(output, F.col("_scored")).drop("_scored")
+
+
+def _unscaled(model: RegressionModel, scaler: LinearScalerModel) -> RegressionModel:
     """The model that predicts from raw features what this one does from their z-scores."""
     if not isinstance(model, LinearModel):
-        raise TypeError(f"cross-validation needs linear models, got a {type(model).__name__}")
+        return _ScaledModel(dict.fromkeys(model.coefficients), scaler, model)
     if model.intercept is None:
         return model
     weights = {name: weight / scaler.spreads[name] for name, weight in model.coefficients.items()}
     shift = sum(weight * scaler.centers[name] for name, weight in weights.items())
     return LinearModel(weights, model.intercept - shift, model.link)
+
+
+def _sums_of_all(held_out: TrainingSet, model: RegressionModel) -> ModelSums:
+    sums = model_sums(held_out, model)
+    return sums if sums.n == held_out.moments.n > 0 else ModelSums(held_out.moments.n)

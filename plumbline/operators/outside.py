@@ -82,7 +82,8 @@ class OutsideRegressor(Regressor):
             return OutsideModel(dict.fromkeys(features))
         vector, label, prediction = (_setting(self.estimator, name) for name in _COLUMNS)
         target = column(training.target).cast("double").alias(label)
-        model = self.estimator.fit(rows.select(_vectors(features, vector), target))
+        # A copy, since fits that run at the same time must not share MLlib's Java object.
+        model = self.estimator.copy().fit(rows.select(_vectors(features, vector), target))
 
         def by_feature(attribute: str) -> dict[str, float] | None:
             values = getattr(getattr(model, "bestModel", model), attribute, None)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from plumbline.functions.columns import finite, quoted
 from plumbline.functions.statistics import mean
@@ -21,7 +21,8 @@ class TrainingSet:
 
     Rescaling linearly or dropping features carries the moments along. Any number of scalers,
     penalties and elimination steps can therefore share a single pass over the data. An estimator
-    that needs no moments never pays for them.
+    that needs no moments never pays for them. `is_staged` says that the rows come straight from a
+    written table, so that reading them again and again needs no further copy.
     """
 
     def __init__(
@@ -31,12 +32,14 @@ class TrainingSet:
         target: str,
         moments: Moments | None = None,
         wider: "TrainingSet | None" = None,
+        is_staged: bool = False,
     ):
         if not features or target in features:
             raise ValueError(f"expected features other than the target {target!r}, got {features}")
         self.rows = rows
         self.features = list(features)
         self.target = target
+        self.is_staged = is_staged
         self._moments = moments
         self._wider = wider
 
@@ -71,7 +74,8 @@ class TrainingSet:
         """The `columns` in a table written once, for estimators that read them again and again."""
         if self._wider:
             return select_columns(self._wider.staged_rows, self.columns)
-        return staged(select_columns(self.rows, self.columns))
+        rows = select_columns(self.rows, self.columns)
+        return rows if self.is_staged else staged(rows)
 
     @cached_property
     def design(self) -> Design | None:
@@ -81,7 +85,11 @@ class TrainingSet:
 
     def keeping(self, features: Sequence[str]) -> "TrainingSet":
         """The same rows with fewer features."""
-        return TrainingSet(self.rows, features, self.target, wider=self)
+        return TrainingSet(self.rows, features, self.target, wider=self, is_staged=self.is_staged)
+
+    def where(self, condition: Column, moments: Moments | None = None) -> "TrainingSet":
+        """Some of the rows, with their moments if these are known."""
+        return self._with_rows(self.rows.where(condition), moments)
 
     def scaled(self, scaler: Scaler | None = None) -> tuple["TrainingSet", ScalerModel]:
         """The set with its features scaled in place, by default to z-scores, and the scaler.
@@ -96,4 +104,7 @@ class TrainingSet:
         moments = None
         if isinstance(model, LinearScalerModel) and self._moments is not None:
             moments = model.transform_moments(self._moments)
-        return TrainingSet(model.transform(self.rows), self.features, self.target, moments), model
+        return self._with_rows(model.transform(self.rows), moments), model
+
+    def _with_rows(self, rows: DataFrame, moments: Moments | None) -> "TrainingSet":
+        return TrainingSet(rows, self.features, self.target, moments, is_staged=self.is_staged)

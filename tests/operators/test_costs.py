@@ -3,7 +3,7 @@
 import pytest
 from pyspark.ml.regression import LinearRegression
 
-from plumbline.operators import distributions, evaluation, pairs, profiling, selection
+from plumbline.operators import distributions, evaluation, influence, pairs, profiling, selection
 from plumbline.operators.cross_validation import CrossValidation
 from plumbline.operators.missing import ModeImputer
 from plumbline.operators.outliers import OutlierFilter, remove_outliers_by_group
@@ -37,9 +37,9 @@ def eliminate_with_mllib(df):
     return selection.eliminate_features(TrainingSet.of(df, FEATURES, "y"), 4, LinearRegression())
 
 
-def cross_validate(df):
+def cross_validate(df, other=Lasso):
     dealt = TrainingSet.of(df.selectExpr("*", "id % 5 + 1 AS fold"), FEATURES, "y")
-    return CrossValidation.of(dealt, 5, {"ols": LeastSquares(), "lasso": Lasso()}).refit()
+    return CrossValidation.of(dealt, 5, {"ols": LeastSquares(), "other": other()}).refit()
 
 
 def as_homes(df):
@@ -76,6 +76,9 @@ WORK = {
     "outside_elimination": (1, eliminate_with_mllib),
     "interactions": (2, lambda df: selection.Elimination.of(with_interactions(training(df)), 1)),
     "cross_validation": (1, cross_validate),
+    "outside_cross_validation": (1, lambda df: cross_validate(df, LinearRegression)),
+    "robust_errors": (2, lambda df: influence.robust_summary(training(df))),
+    "influence": (2, lambda df: influence.with_influence(training(df)).toArrow()),
     "histograms": (2, lambda df: distributions.histograms(df, FEATURES).collect()),
     "boxes": (3, lambda df: distributions.box_statistics(df, FEATURES).collect()),
     "densities": (2, lambda df: distributions.density_curves(df, FEATURES).collect()),

@@ -3,6 +3,9 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Estimator
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 
 from plumbline.operators.cross_validation import CrossValidation
 from plumbline.operators.regression import Lasso, LeastSquares
@@ -57,3 +60,43 @@ def test_of_tied_candidates_the_last_is_chosen(numbers):
     candidates = {alpha: Lasso(alpha=alpha) for alpha in (50, 60)}
 
     assert CrossValidation.of(TrainingSet.of(dealt, ["x"], "y"), 2, candidates).chosen == 60
+
+
+def test_outside_candidates_are_validated_beside_ours_and_leave_the_rows_raw(numbers):
+    rng = np.random.default_rng(1)
+    frame = pd.DataFrame({"x": rng.integers(0, 3, 90) + 1e6, "fold": np.arange(90) % 3 + 1})
+    frame["y"] = 10 * (frame.x % 2) + rng.normal(size=90)
+    dealt = numbers(x=frame.x, y=frame.y).selectExpr("*", "int(id % 3 + 1) AS fold").coalesce(2)
+    candidates = {"tree": DecisionTreeRegressor(), "mllib": LinearRegression(), "ours": None}
+
+    validation = CrossValidation.of(TrainingSet.of(dealt, ["x"], "y"), 3, candidates)
+
+    found = by_key(validation.predictions("name"), "name", "id")
+    errors = by_key(validation.errors("name"), "name", "fold").rmse
+    for fold, own in frame.groupby("fold"):
+        means = own.x.map(frame.drop(own.index).groupby("x").y.mean())
+        assert_close(found.yhat["tree"][own.index], means)
+        assert_close(errors["tree", fold], brute_force.rmse(own.y, means))
+    assert_close(found.loc["mllib"], found.loc["ours"], atol=1e-6)
+    assert_close(errors["mllib"], errors["ours"])
+    assert validation.chosen == "tree"
+    refitted = by_key(validation.refit().transform(dealt)).yhat
+    assert_close(refitted, frame.groupby("x").y.transform("mean"))
+
+
+class Peeking(Estimator):
+    """Is exactly right about small targets, and silent about the others."""
+
+    def _fit(self, dataset):
+        prediction = "IF(_row._raw.y < 3, _row._raw.y, NULL) AS prediction"
+        return SQLTransformer(statement=f"SELECT *, {prediction} FROM __THIS__")
+
+
+def test_a_candidate_cannot_win_by_skipping_rows(numbers):
+    dealt = numbers(x=[1, 2, 3, 4], y=[1, 2, 4, 3]).selectExpr("*", "int(id % 2 + 1) AS fold")
+    candidates = {"line": LeastSquares(), "peeking": Peeking()}
+
+    validation = CrossValidation.of(TrainingSet.of(dealt, ["x"], "y"), 2, candidates)
+
+    errors = by_key(validation.errors("name")).loc["peeking"]
+    assert validation.chosen == "line" and list(errors.n) == [2, 2] and errors.rmse.isna().all()
