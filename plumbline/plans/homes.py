@@ -39,6 +39,7 @@ from plumbline.operators.training import TrainingSet
 from plumbline.plans.acquisition import cached_homes, select_homes
 from plumbline.plans.inputs import CURRENT_YEAR, LAND_USES, MEASURES, PARCEL, ROLL
 from plumbline.session import run_together
+from plumbline.sources.scratch import staged
 from plumbline.sources.store import PARQUET, Store
 from plumbline.sources.tables import read_table
 
@@ -151,7 +152,7 @@ def wrangle_homes_xy(
     if target not in targets:
         raise ValueError(f"unknown target {target!r}; choose one of {targets}")
     store = Store(spark, output_dir)
-    homes = wrangle(_acquire(store, data_dir, cache_dir), seed)
+    homes = staged(wrangle(_acquire(store, data_dir, cache_dir), seed))
     features, labels = features_and_target(homes, [PARCEL, SPLIT], target)
     store.write_all({"features": lambda: features, "target": lambda: labels}, partition_by=SPLIT)
     return homes.select(*features.columns, F.col(target).alias("target"))
