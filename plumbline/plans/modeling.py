@@ -1,9 +1,10 @@
 """Fitting linear models and comparing them."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from plumbline.operators.evaluation import (
     prediction_table,
     with_measures,
 )
+from plumbline.operators.influence import robust_summary, with_influence
 from plumbline.operators.missing import ModeImputer, complete_rows
 from plumbline.operators.moments import pair_moments
 from plumbline.operators.polynomials import polynomial_trend
@@ -33,7 +35,7 @@ from plumbline.operators.regression import (
     fit_lines,
     with_line,
 )
-from plumbline.operators.relational import one_row_per
+from plumbline.operators.relational import one_row_per, stack_named
 from plumbline.operators.scaling import StandardScaler, scale_sets
 from plumbline.operators.schema import rename_columns
 from plumbline.operators.splits import (
@@ -64,6 +66,7 @@ from plumbline.sources.tables import read_table, small_table
 
 TIP_FEATURES = ("total_bill", "guests")
 VALUE_FEATURES = ("bedroomcnt", "bathroomcnt", AREA)
+MILEAGE_FEATURES = ("displ", "cyl", "model_year")
 
 LASSO_ALPHAS = (1.0, 100.0, 1000.0, 10000.0)
 TWEEDIE_POWERS = (0.0, 1.0, 1.5)
@@ -101,6 +104,31 @@ def ols_coefficient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return coefficient_summary(appraisal_training_set(read_table(spark, data_dir, "appraisals")))
 
 
+def tip_robust_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set robust errors of the tip line beside classical ones, as tips spread with the bill.
+
+    `errors` is 'classical' or 'robust', which is HC3 and does not assume equally noisy bills.
+    """
+    training = TrainingSet.of(read_table(spark, data_dir, "tips"), ["total_bill"], "tip")
+    both = {"classical": coefficient_summary(training), "robust": robust_summary(training)}
+    summaries = stack_named("errors", both)
+    return summaries.select("errors", "term", "n", "coefficient", "std_error", "t_stat")
+
+
+def appraisal_influence(spark: SparkSession, data_dir: str, cutoff: float = 4.0) -> DataFrame:
+    """Find the appraisals that steer the fit on all measurements, and deserve a second look.
+
+    Each complete one gets its prediction, leverage, studentized residual and Cook's distance. It
+    `is_influential` if that distance exceeds `cutoff` over their number.
+    """
+    training = appraisal_training_set(read_table(spark, data_dir, "appraisals"))
+    is_influential = (F.col("cooks_distance") * training.moments.n > cutoff).eqNullSafe(True)
+    return with_influence(training).select(
+        *[PARCEL, APPRAISED_VALUE, PREDICTION, "leverage", "studentized", "cooks_distance"],
+        is_influential.alias("is_influential"),
+    )
+
+
 def lasso_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """See which standardized measurements survive four strengths of L1 penalty, in one pass."""
     training, _ = appraisal_training_set(read_table(spark, data_dir, "appraisals")).scaled()
@@ -139,6 +167,36 @@ def cross_validated_penalty(
     return predictions.select(PARCEL, "alpha", FOLD, APPRAISED_VALUE, PREDICTION, is_chosen)
 
 
+def mileage_model_choice(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folds: int = 5,
+    seed: int = SEED,
+    estimators: Mapping[str, Estimator] | None = None,
+) -> DataFrame:
+    """Cross-validate the mean, a plane and a regression tree of mileage, and keep the best.
+
+    Gives each `estimator` and fold its held-out n and rmse, and whether it `is_chosen`. Any named
+    `pyspark.ml` estimators may take their place. Stores the chosen one, refitted on all rows, as
+    the PipelineModel `model`. Fewer rows than folds give no result.
+    """
+    vehicles = complete_rows(read_table(spark, data_dir, "vehicles"), [*MILEAGE_FEATURES, "hwy"])
+    dealt = TrainingSet(k_fold_split(vehicles, "vehicle_id", folds, seed), MILEAGE_FEATURES, "hwy")
+    # Of tied candidates the last is chosen, so the simplest stands there.
+    estimators = estimators or {
+        "tree": DecisionTreeRegressor(seed=seed),
+        "ols": LeastSquares(),
+        "baseline": MeanBaseline(),
+    }
+    validation = CrossValidation.of(dealt, folds, estimators)
+
+    if is_enough := validation.training.moments.n >= folds:
+        Store(spark, output_dir).save_model("model", validation.refit())
+    errors = validation.errors("estimator").where(F.lit(is_enough))
+    return errors.withColumn("is_chosen", F.col("estimator") == validation.chosen)
+
+
 def year_built_trend(spark: SparkSession, data_dir: str, degree: int = 4) -> DataFrame:
     """Fit value on area and raw powers of the building year, with what each term explains."""
     roll = rename_columns(read_table(spark, data_dir, ROLL), {AREA: "area", "yearbuilt": "year"})
