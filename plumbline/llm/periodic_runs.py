@@ -7,17 +7,22 @@ so the suffixes at its two halves share exactly |u| words and part ways in one L
 suffix on the smaller side of such a parting looks up whether the one |u| words before or after it
 lies on the other side. Rotating that square leftward for as long as it stays one gives the run.
 
+Any few consecutive words of a run, five by default, occur again one period away. So the suffix
+array is built only over the stretches whose phrases all recur in their text, which are found page
+by page. No run reaches beyond such a stretch, and phrases that merely hash alike only lengthen one.
+
 This is one pass without a shuffle. Words stand between ASCII white space and are compared by their
 bytes, not by hashes. Odd rows:
 
 - A null text is empty. It has no runs, and its collapsed text is empty.
-- A long text is searched whole, since a period may span a quarter of it. That takes about 140 bytes
-  per word, and n log n steps even if it is one word over and over.
+- A long text is searched whole, since a period may span a quarter of it. That takes about 10 bytes
+  per word, 140 per word of its longest recurring stretch, and n log n steps however it repeats.
 - Runs may overlap or nest, and all are listed. Those that tie on their start are ordered by period.
 - Every row gets a result of its own, whether its id is null or repeated.
 - Other columns are not read, whatever their names. An empty table gives an empty result.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -27,11 +32,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import ColumnOrName, column
-from plumbline.llm.support.arrays import as_binary, as_lists, offsets_of, run_offsets, unroll
+from plumbline.llm.support.arrays import as_lists, hash_runs, mix, row_sums, run_offsets, unroll
+from plumbline.llm.support.passages import Passages, covered_passages
 from plumbline.llm.support.suffix_array import COMPARISONS, SuffixArray, match_lengths
 from plumbline.llm.support.tables import id_and_text
-from plumbline.llm.support.tasks import Columns, chunk_bounds, map_texts
-from plumbline.llm.support.texts import Spans, Texts
+from plumbline.llm.support.tasks import CHUNK_BYTES, Columns, chunk_bounds, map_texts
+from plumbline.llm.support.texts import Page, Spans, Texts
 
 _RESULT = (
     "doc_id long, text string, n_words long, n_dropped long, "
@@ -66,30 +72,70 @@ def longest_run(runs: ColumnOrName) -> Column:
 
 def _collapse(min_words: int, min_repeats: float, chunk: pa.RecordBatch) -> Columns:
     texts = Texts.of(chunk["text"])
-    words = texts.words()
-    # Among the symbols, a unique one stands before each text and after the last.
+    stretches, n_words = _recurring_stretches(texts, _phrase_length(min_words, min_repeats))
+    found = [np.zeros((2, 4, 0), np.int64)]
+    for start, stop in chunk_bounds(stretches.end_byte - stretches.first_byte, CHUNK_BYTES):
+        some = Passages(*(field[start:stop] for field in stretches))
+        found.append(_search(texts, some, min_words, min_repeats))
+    (row, *runs), (cut_row, n_dropped, *cuts) = map(np.hstack, zip(*found))
+    rows = np.arange(len(chunk) + 1)
+    runs = pa.StructArray.from_arrays(runs, ["start", "length", "period"])
+    return {
+        "doc_id": chunk["doc_id"],
+        "text": texts.without(*cuts),
+        "n_words": n_words,
+        "n_dropped": row_sums(n_dropped, np.searchsorted(cut_row, rows)),
+        "runs": as_lists(runs, np.searchsorted(row, rows)),
+    }
+
+
+def _phrase_length(min_words: int, min_repeats: float) -> int:
+    """The most consecutive words of any run that are sure to occur in it twice."""
+    periods = range(1, max(min_words, 1) + 1)
+    return min(max(min_words, math.ceil(min_repeats * q)) - 2 * q + 1 for q in periods)
+
+
+def _recurring_stretches(texts: Texts, length: int) -> tuple[Passages, np.ndarray]:
+    """What the phrases of that length cover which their text has twice, and each text's words."""
+
+    def phrases(page: Page) -> np.ndarray:
+        row, starts = page.windows(length)
+        return (hash_runs(page.spans.hashes(), starts, length) ^ mix(row)).astype(np.uint32)
+
+    by_page = list(map(phrases, texts.paged(Texts.words, length)))
+    ordered = np.concatenate(by_page)
+    ordered.sort()
+    recurring = np.append(ordered[1:][ordered[1:] == ordered[:-1]], np.uint32(2**32 - 1))
+
+    def choose(page: Page) -> tuple[np.ndarray, np.ndarray]:
+        (row, starts), own = page.windows(length), by_page.pop(0)
+        chosen = np.flatnonzero(recurring[np.searchsorted(recurring, own)] == own)
+        return row[chosen], starts[chosen]
+
+    return covered_passages(texts, length, choose)
+
+
+def _search(
+    texts: Texts, stretches: Passages, min_words: int, min_repeats: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The runs (row, start, length, period) and the cuts (row, words, first byte, end byte)."""
+    excerpts = texts.excerpts(stretches.first_byte, stretches.end_byte)
+    words = excerpts.words()
+    # Among the symbols, a unique one stands before each stretch and after the last.
     borders = words.offsets + np.arange(len(words.offsets))
     place, length, period = _find_runs(_symbols(words, borders))
     counted = np.flatnonzero(length >= np.maximum(min_words, min_repeats * period))
     counted = counted[np.lexsort((period[counted], place[counted]))]
     place, length, period = place[counted], length[counted], period[counted]
-    row = np.searchsorted(borders, place) - 1
-    first = place - row - 1
+    own = np.searchsorted(borders, place) - 1
+    first = place - own - 1
+    runs = [stretches.row[own], stretches.first[own] + first - words.offsets[own], length, period]
 
     dropped = _covered(len(words.starts), first + period, first + length)
-    gone = _covered(len(texts.raw), words.ends[first + period - 1], words.ends[first + length - 1])
-    cut_before = offsets_of(np.diff(words.ends, prepend=0) * dropped)[words.offsets]
-    kept = as_binary(np.frombuffer(texts.raw, np.uint8)[~gone], texts.bounds - cut_before)
-    runs = pa.StructArray.from_arrays(
-        [first - words.offsets[row], length, period], ["start", "length", "period"]
-    )
-    return {
-        "doc_id": chunk["doc_id"],
-        "text": kept.view(pa.utf8()),
-        "n_words": words.counts,
-        "n_dropped": np.diff(offsets_of(dropped)[words.offsets]),
-        "runs": as_lists(runs, np.searchsorted(place, borders)),
-    }
+    first, end = np.flatnonzero(np.diff(dropped, prepend=False, append=False)).reshape(-1, 2).T
+    own = np.searchsorted(words.offsets, first) - 1
+    in_bytes = words.ends[[first - 1, end - 1]] + stretches.first_byte[own] - excerpts.bounds[own]
+    return np.array(runs), np.array([stretches.row[own], end - first, *in_bytes])
 
 
 def _symbols(words: Spans, borders: np.ndarray) -> np.ndarray:

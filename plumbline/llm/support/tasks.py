@@ -67,6 +67,18 @@ def map_texts(
     return map_partitions(df, lambda batches: map(step, text_chunks(batches)), schema)
 
 
+def expand_texts(
+    df: DataFrame, step: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str | StructType
+) -> DataFrame:
+    """Like `map_texts`, for a step that has so many rows to give that it yields them in parts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for chunk in text_chunks(batches):
+            yield from step(chunk)
+
+    return map_partitions(df, run, schema)
+
+
 def map_groups(
     df: DataFrame,
     by: Iterable[str],

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from plumbline.llm.support.arrays import GOLDEN, mix, offsets_of, reduce_rows, unroll
+from plumbline.llm.support.arrays import GOLDEN, as_binary, mix, offsets_of, reduce_rows, unroll
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -20,7 +20,7 @@ def byte_class(members: bytes) -> bytes:
 
 WHITESPACE = byte_class(b" \t\n\v\f\r")
 
-# Counts that add up are taken over about this many bytes at a time, however long a text is.
+# Texts are worked through about this many bytes at a time, however long they are.
 PAGE_BYTES = 2**21
 
 _SPACE_OR_END = re.compile(rb"\s|\Z")
@@ -40,6 +40,10 @@ class Spans:
         """The number of spans in each text."""
         return np.diff(self.offsets)
 
+    def head(self, n: int) -> "Spans":
+        """The first n spans."""
+        return Spans(self.raw, self.starts[:n], self.ends[:n], np.minimum(self.offsets, n))
+
     def strings(self, which: np.ndarray) -> list[str]:
         """The text of some of the spans."""
         bounds = zip(self.starts[which].tolist(), self.ends[which].tolist())
@@ -73,6 +77,34 @@ class Spans:
         return keys
 
 
+@dataclass(frozen=True)
+class Page:
+    """Consecutive `spans` of some texts, in the bytes from `base` on.
+
+    Of text i, `before[i]` spans lie on earlier pages and the first `own[i]` belong to this one. Any
+    others are only looked ahead to. The texts in `ending` have nothing on a later page.
+    """
+
+    spans: Spans
+    base: int
+    before: np.ndarray
+    own: np.ndarray
+    ending: slice
+
+    def window_counts(self, size: int) -> np.ndarray:
+        """For each text, how many runs of `size` consecutive spans start on this page."""
+        return np.clip(self.spans.counts - size + 1, 0, self.own)
+
+    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the first span of each of those runs."""
+        row, place = unroll(self.window_counts(size))
+        return row, self.spans.offsets[row] + place
+
+    def in_text(self, row: np.ndarray, spans: np.ndarray) -> np.ndarray:
+        """The numbers that some of the page's spans have in their whole texts."""
+        return spans + (self.before - self.spans.offsets[:-1])[row]
+
+
 @dataclass(frozen=True)
 class Texts:
     """Texts as one run of UTF-8 bytes. Text i lies from `bounds[i]` to `bounds[i + 1]`."""
@@ -99,9 +131,41 @@ class Texts:
             latest = min(text_end, least + PAGE_BYTES)
             end = self.raw.find(b"\n", least, latest) + 1
             end = end or _SPACE_OR_END.search(self.raw, latest, text_end).end()
-            yield Texts(self.raw[start:end], np.clip(self.bounds, start, end) - start)
+            yield self._part(start, end)
             start = end
-        yield Texts(self.raw[start:], np.maximum(self.bounds - start, 0))
+        yield self._part(start, len(self.raw))
+
+    def paged(self, find: Callable[["Texts"], Spans], ahead: int = 0) -> Iterator[Page]:
+        """The spans that `find` gives on the whole texts, page by page, each with `ahead` more.
+
+        What `find` gives from the start of a span on must not depend on the bytes before it. A page
+        grows beyond `PAGE_BYTES` only to hold spans that are as long as that.
+        """
+        start, size, ended, before = 0, PAGE_BYTES, 0, np.zeros(len(self.bounds) - 1, np.int64)
+        while start + size < len(self.raw):
+            spans = find(self._part(start, start + size))
+            # The last span may go on beyond these bytes.
+            whole = len(spans.starts) - 1
+            if whole <= 2 * ahead:
+                size *= 2
+                continue
+            own, end = spans.head(whole - ahead).counts, start + int(spans.starts[whole - ahead])
+            ending = slice(ended, int(np.searchsorted(self.bounds[1:], end, "right")))
+            yield Page(spans.head(whole), start, before, own, ending)
+            start, size, ended, before = end, PAGE_BYTES, ending.stop, before + own
+        spans = find(self._part(start, len(self.raw)))
+        yield Page(spans, start, before, spans.counts, slice(ended, len(before)))
+
+    def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> "Texts":
+        """Some ascending byte ranges, each as a text of its own."""
+        pieces = Spans(self.raw, starts, ends, np.searchsorted(starts, self.bounds)).as_bytes()
+        return Texts.of(pieces.view(pa.large_string()))
+
+    def without(self, starts: np.ndarray, ends: np.ndarray) -> pa.StringArray:
+        """The texts less some ascending byte ranges, each inside one text and none empty."""
+        kept = self.excerpts(np.append(0, ends), np.append(starts, len(self.raw))).raw
+        cut_before = offsets_of(ends - starts)[np.searchsorted(starts, self.bounds)]
+        return as_binary(np.frombuffer(kept, np.uint8), self.bounds - cut_before).view(pa.utf8())
 
     def among(self, members: bytes) -> np.ndarray:
         """For each byte, whether it belongs to a `byte_class`."""
@@ -122,6 +186,9 @@ class Texts:
         """What stands between ASCII white space."""
         return self.spans(~self.among(WHITESPACE))
 
+    def _part(self, start: int, end: int) -> "Texts":
+        return Texts(self.raw[start:end], np.clip(self.bounds, start, end) - start)
+
 
 def hash_bytes(raw: bytes, starts: np.ndarray, lengths: np.ndarray, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of each byte range, read eight bytes at a time."""
