@@ -14,7 +14,7 @@ group is tiled, the texts leave it that have too many n-grams to themselves to r
 Words stand between ASCII white space and are lower-cased. Odd rows:
 
 - A text of fewer than n words is one n-gram. Null and wordless texts are copies of each other.
-- Texts of any length are used whole.
+- Texts of any length are used whole, page by page. Only verifying one holds a hash for each word.
 - Rows that share an id count as one document, with the greatest of their texts.
 - A row without an id links with nothing, has a null class and is kept.
 - Other columns pass through `deduplicate`, whatever their names.
@@ -49,7 +49,7 @@ from plumbline.llm.support.tables import (
     one_per_id,
     whole_row,
 )
-from plumbline.llm.support.tasks import Columns, map_texts, text_chunks
+from plumbline.llm.support.tasks import Columns, expand_texts, map_texts
 from plumbline.llm.support.texts import Texts
 from plumbline.operators.grouping import join_per_group, join_salted
 from plumbline.sources.scratch import staged
@@ -67,6 +67,9 @@ CROWDED_SLICES = 2
 # Intersections are counted over this many distinct n-grams at a time.
 _NGRAMS_AT_ONCE = 4096
 
+# The n-grams of a tile with a very long text are sorted in hashed portions of about this many.
+_SORTED_AT_ONCE = 2**21
+
 
 def choose_banding(threshold: float, recall: float, max_hashes: int) -> tuple[int, int]:
     """The (bands, rows) that find a pair at the threshold with probability `recall` or more.
@@ -155,56 +158,63 @@ class JaccardJoin:
         flagged = join_per_group(members, crowded, "group", "id", "left")
         judged = staged(flagged.where("_n IS NOT NULL").select("id", "n_ngrams").distinct())
         their_texts = texts.join(broadcast_if_small(judged.select("id")), "id")
-        uses = map_texts(their_texts, self._ngram_holders, "ngram long, id long").groupBy("ngram")
-        unshared = uses.agg(F.expr("IF(count(*) = 1, max(id), NULL) AS id")).groupBy("id").count()
+        uses = expand_texts(their_texts, self._ngram_holders, "ngram long, id long")
+        holders = uses.groupBy("ngram").agg(F.expr("IF(count(*) = 1, max(id), NULL) AS id"))
+        unshared = holders.groupBy("id").count()
         at_most = (F.col("n_ngrams") - F.col("count")) / F.col("n_ngrams")
         loners = judged.join(unshared, "id").where(at_most < self.threshold)
         loners = broadcast_if_small(staged(loners.select("id", F.lit(True).alias("is_loner"))))
         remaining = flagged.join(loners, "id", "left").where("_n IS NULL OR is_loner IS NULL")
         return staged(remaining.select(members.columns))
 
-    def _ngram_holders(self, chunk: pa.RecordBatch) -> Columns:
-        """Each distinct `ngram` of a chunk, with the `id` of its text; null if several have it."""
-        ngrams, offsets = self._ngrams(chunk["text"])
-        order = np.argsort(ngrams)
-        ids = np.repeat(chunk["id"].to_numpy(), np.diff(offsets))[order]
-        firsts = run_offsets(ngrams[order])[:-1]
-        is_shared = np.minimum.reduceat(ids, firsts) < np.maximum.reduceat(ids, firsts)
-        return {
-            "ngram": ngrams[order[firsts]].view(np.int64),
-            "id": pa.array(ids[firsts], mask=is_shared),
-        }
+    def _ngram_holders(self, chunk: pa.RecordBatch) -> Iterator[Columns]:
+        """Each distinct `ngram` of a page, with the `id` of its text; null if several have it."""
+        for ngrams, counts in self._ngram_pages(chunk["text"]):
+            order = np.argsort(ngrams)
+            ids = np.repeat(chunk["id"].to_numpy(), counts)[order]
+            firsts = run_offsets(ngrams[order])[:-1]
+            is_shared = np.minimum.reduceat(ids, firsts) < np.maximum.reduceat(ids, firsts)
+            yield {
+                "ngram": ngrams[order[firsts]].view(np.int64),
+                "id": pa.array(ids[firsts], mask=is_shared),
+            }
+
+    def _ngram_pages(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Page by page, the hashed n-grams and their number in each text. Every text has some."""
+        for page in Texts.of(pc.utf8_lower(texts)).paged(Texts.words, self.n - 1):
+            words, begins = page.spans, page.own > 0
+            begins[page.ending] = True
+            counts = np.maximum(page.window_counts(self.n), begins & (page.before == 0))
+            lengths = np.repeat(np.minimum(words.counts, self.n), counts)
+            yield hash_runs(words.hashes(), ranges(words.offsets[:-1], counts), lengths), counts
 
     def _ngrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The hashed n-grams of each text, as a ragged array without empty rows."""
-        words = Texts.of(pc.utf8_lower(texts)).words()
-        counts = np.maximum(words.counts - self.n + 1, 1)
-        lengths = np.repeat(np.minimum(words.counts, self.n), counts)
-        ngrams = hash_runs(words.hashes(), ranges(words.offsets[:-1], counts), lengths)
-        return ngrams, offsets_of(counts)
-
-    def _tile_ngrams(self, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """`_ngrams` of a whole tile, hashed chunk by chunk to keep the working arrays small."""
-        ngrams, offsets = zip(*[self._ngrams(chunk["text"]) for chunk in text_chunks([tile])])
-        return np.concatenate(ngrams), offsets_of(np.concatenate([*map(np.diff, offsets)]))
+        """The hashed n-grams of each text, as a ragged array."""
+        ngrams, counts = zip(*self._ngram_pages(texts))
+        return np.concatenate(ngrams), offsets_of(sum(counts))
 
     def _sketch(self, chunk: pa.RecordBatch) -> Columns:
-        ngrams, offsets = self._ngrams(chunk["text"])
         bands, rows = self.banding()
         # Multiplying by an odd number permutes the 32-bit integers.
         seeds = np.arange(bands * rows) + self.seed * self.max_hashes
-        multipliers = (mix(seeds).astype(np.uint32) | 1).reshape(bands, rows)
-        short, permuted = ngrams.astype(np.uint32), np.empty(len(ngrams), np.uint32)
+        multipliers = mix(seeds).astype(np.uint32) | 1
+        minima = np.full((bands * rows, len(chunk)), 2**32 - 1, np.uint32)
+        digests, n_ngrams = [hashlib.blake2b(digest_size=16) for _ in range(len(chunk))], 0
+        for ngrams, counts in self._ngram_pages(chunk["text"]):
+            filled, short = np.flatnonzero(counts), ngrams.astype(np.uint32)
+            firsts = offsets_of(counts)[filled]
+            own = [np.minimum.reduceat(short * multiplier, firsts) for multiplier in multipliers]
+            minima[:, filled] = np.minimum(minima[:, filled], own)
+            for row, sequence in zip(filled.tolist(), np.split(ngrams, firsts[1:])):
+                digests[row].update(sequence)
+            n_ngrams += counts
         buckets = np.repeat(mix(np.arange(bands))[:, None], len(chunk), axis=1)
-        for band in range(bands):
-            for multiplier in multipliers[band]:
-                np.multiply(short, multiplier, out=permuted)
-                buckets[band] = mix(buckets[band] ^ np.minimum.reduceat(permuted, offsets[:-1]))
-        sequences = np.split(ngrams, offsets[1:-1])
+        for row in range(rows):
+            buckets = mix(buckets ^ minima[row::rows])
         return {
             "id": chunk["id"],
-            "digest": [hashlib.blake2b(part, digest_size=16).digest() for part in sequences],
-            "n_ngrams": np.diff(offsets),
+            "digest": [digest.digest() for digest in digests],
+            "n_ngrams": n_ngrams,
             "bands": as_lists(buckets.T.ravel().view(np.int64), bands * np.arange(len(chunk) + 1)),
         }
 
@@ -216,7 +226,7 @@ class JaccardJoin:
             candidates &= left[:, None] < right
         if not candidates.any():
             return
-        sizes, shared = _overlaps(*self._tile_ngrams(tile), left, right)
+        sizes, shared = _overlaps(*self._ngrams(tile["text"]), left, right)
         similarity = shared / (sizes[left, None] + sizes[right] - shared)
         i, j = np.nonzero(candidates & (similarity >= self.threshold))
         yield left[i], right[j], similarity[i, j]
@@ -252,6 +262,18 @@ def _overlaps(
     ngrams: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The size of each row's n-gram set, and of its intersections between different rows."""
+    n_portions, sizes, shared = len(ngrams) // _SORTED_AT_ONCE + 1, 0, 0
+    portions = ngrams.astype(np.uint16) % n_portions
+    for portion in range(n_portions):
+        at = np.flatnonzero(portions == portion)
+        found = _overlaps_in_portion(ngrams[at], np.searchsorted(at, offsets), left, right)
+        sizes, shared = sizes + found[0], shared + found[1]
+    return sizes, shared
+
+
+def _overlaps_in_portion(
+    ngrams: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     n_rows = len(offsets) - 1
     order = np.argsort(ngrams, kind="stable")
     ngrams, rows = ngrams[order], np.repeat(np.arange(n_rows), np.diff(offsets))[order]

@@ -185,7 +185,8 @@ class SourceMixer:
 
 
 def _with_size(chunk: pa.RecordBatch) -> Columns:
-    return columns_of(chunk) | {"size": Texts.of(chunk["text"]).words().counts}
+    pages = Texts.of(chunk["text"]).paged(Texts.words)
+    return columns_of(chunk) | {"size": sum(page.own for page in pages)}
 
 
 def _fly_block(block: pa.RecordBatch) -> Columns:

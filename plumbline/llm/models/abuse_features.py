@@ -1,12 +1,13 @@
 """Dense features of a whole text that tell abuse from ordinary prose."""
 
 import string
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 
 from plumbline.llm.models.lexicon import LETTER_BYTES, STAND_INS, Lexicon, Terms, plain_words
-from plumbline.llm.support.arrays import reduce_rows
+from plumbline.llm.support.arrays import offsets_of, reduce_rows
 from plumbline.llm.support.hash_table import HashTable
 from plumbline.llm.support.texts import Texts, byte_class
 
@@ -45,37 +46,54 @@ _CAPITALS = byte_class(string.ascii_uppercase.encode())
 _PUNCTUATION = byte_class(string.punctuation.encode())
 _EXCLAMATIONS = byte_class(b"!?")
 _MASKS = byte_class(STAND_INS + b"*#!")
-_PRONOUNS = HashTable.of(plain_words(pa.array([SECOND_PERSON])).hashes())
+_PRONOUNS = HashTable.of(next(plain_words(pa.array([SECOND_PERSON]))).hashes())
 
 
 def abuse_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     """A row of `FEATURES` for each text. All are 0 for an empty one."""
-    features = _word_features(Terms.of(texts), lexicon) | _style_features(Texts.of(texts))
+    features = _word_features(texts, lexicon) | _style_features(Texts.of(texts))
     return np.stack([features[name] for name in FEATURES], axis=1, dtype=float)
 
 
-def _word_features(terms: Terms, lexicon: Lexicon) -> dict[str, np.ndarray]:
-    offsets, n_words = terms.words.offsets, np.maximum(terms.words.counts, 1)
-    strength, core_strength = lexicon.rate(terms)
-    hits = np.flatnonzero(core_strength)
-    pronouns = np.flatnonzero(_PRONOUNS.get(terms.keys[: offsets[-1]]) != HashTable.MISSING)
-    distances = _distances(hits, pronouns, offsets)
-    hit_offsets = np.searchsorted(hits, offsets)
+def _word_features(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray]:
+    """Of each page only sums and maxima are kept, and the places of core words and pronouns."""
+    sums, maxima, places, n_before = Counter(), Counter(), [], 0
+    for terms in map(Terms.of, plain_words(texts)):
+        offsets, (strength, core) = terms.words.offsets, lexicon.rate(terms)
+        sums["words"] += terms.words.counts
+        sums["known"] += _per_text(np.flatnonzero(strength), offsets)
+        sums["strength"] += reduce_rows(np.add, strength, offsets)
+        for name, own in (("strength", strength), ("core_strength", core)):
+            maxima[name] = np.maximum(maxima[name], reduce_rows(np.maximum, own, offsets))
+        is_pronoun = _PRONOUNS.get(terms.keys[: offsets[-1]]) != HashTable.MISSING
+        places.append([n_before + np.flatnonzero(own) for own in (core, is_pronoun)])
+        n_before += offsets[-1]
+
+    hits, pronouns = map(np.concatenate, zip(*places))
+    offsets, n_words = offsets_of(sums["words"]), np.maximum(sums["words"], 1)
+    distances, hit_offsets = _distances(hits, pronouns, offsets), np.searchsorted(hits, offsets)
     return {
-        "core_strength": reduce_rows(np.maximum, core_strength, offsets),
+        **maxima,
         "core_hits": _per_text(hits, offsets),
         "core_density": _per_text(hits, offsets) / n_words,
-        "strength": reduce_rows(np.maximum, strength, offsets),
-        "lexicon_density": _per_text(np.flatnonzero(strength), offsets) / n_words,
-        "strength_density": reduce_rows(np.add, strength, offsets) / n_words,
+        "lexicon_density": sums["known"] / n_words,
+        "strength_density": sums["strength"] / n_words,
         "second_person_rate": _per_text(pronouns, offsets) / n_words,
         "second_person_proximity": reduce_rows(np.maximum, 1 / (1 + distances), hit_offsets),
         "aimed_hits": _per_text(hits[distances <= NEARBY_WORDS], offsets),
-        "words": terms.words.counts,
+        "words": sums["words"],
     }
 
 
 def _style_features(texts: Texts) -> dict[str, np.ndarray]:
+    counts = Counter()
+    for page in texts.pages():
+        for name, on in _style_flags(page).items():
+            counts[name] += _per_text(np.flatnonzero(on), page.bounds)
+    return {name: n / np.maximum(np.diff(texts.bounds), 1) for name, n in counts.items()}
+
+
+def _style_flags(texts: Texts) -> dict[str, np.ndarray]:
     data = np.frombuffer(texts.raw, np.uint8)
     letters, capitals = texts.among(_LETTERS), texts.among(_CAPITALS)
 
@@ -86,7 +104,7 @@ def _style_features(texts: Texts) -> dict[str, np.ndarray]:
         return shifted[:-1]
 
     doubled = letters & (data == after(data))
-    flags = {
+    return {
         "capital_rate": capitals,
         "shouting_rate": capitals & after(capitals),
         "punctuation_rate": texts.among(_PUNCTUATION),
@@ -94,8 +112,6 @@ def _style_features(texts: Texts) -> dict[str, np.ndarray]:
         "masked_rate": letters & after(texts.among(_MASKS) & after(letters)),
         "stretched_rate": doubled & after(doubled),
     }
-    sizes = np.maximum(np.diff(texts.bounds), 1)
-    return {name: _per_text(np.flatnonzero(on), texts.bounds) / sizes for name, on in flags.items()}
 
 
 def _per_text(places: np.ndarray, offsets: np.ndarray) -> np.ndarray:

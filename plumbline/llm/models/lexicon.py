@@ -38,12 +38,12 @@ LETTER_BYTES = string.ascii_letters.encode() + bytes(range(128, 256))
 _LETTERS = byte_class(LETTER_BYTES)
 
 
-def plain_words(texts: pa.Array) -> Spans:
-    """The runs of letters, lower-cased and with stand-ins read as the letters that they hide."""
+def plain_words(texts: pa.Array) -> Iterator[Spans]:
+    """Page by page, the runs of letters, lower-cased and with stand-ins read as what they hide."""
     spaced = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM]", " ")
     lowered = Texts.of(pc.utf8_lower(spaced))
     plain = replace(lowered, raw=lowered.raw.translate(bytes.maketrans(STAND_INS, _STOOD_FOR)))
-    return plain.spans(plain.among(_LETTERS))
+    return (page.spans for page in plain.paged(lambda part: part.spans(part.among(_LETTERS))))
 
 
 @dataclass(frozen=True)
@@ -58,22 +58,27 @@ class Terms:
     word: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Terms":
-        words = plain_words(texts)
+    def of(cls, words: Spans) -> "Terms":
         keys, word = [words.hashes()], [np.arange(len(words.starts))]
         for size in _STEM_BYTES:
             word.append(np.flatnonzero(words.ends - words.starts > size))
             keys.append(hash_bytes(words.raw, words.starts[word[-1]], np.full(len(word[-1]), size)))
         return cls(words, np.concatenate(keys), np.concatenate(word))
 
-    def uses(self) -> tuple[np.ndarray, np.ndarray]:
-        """The text and the key of each term, counting each different word of a text once."""
-        rows = np.repeat(np.arange(len(self.words.counts)), self.words.counts)
-        pairs = self.keys[: len(rows)] ^ mix(rows)
+
+def term_uses(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the key of each term, counting each different word of a text once."""
+    seen, found = np.zeros(0, np.uint64), []
+    for terms in map(Terms.of, plain_words(texts)):
+        rows = np.repeat(np.arange(len(texts)), terms.words.counts)
+        pairs = terms.keys[: len(rows)] ^ mix(rows)
         order, is_first = np.argsort(pairs), np.zeros(len(rows), bool)
-        is_first[order[run_offsets(pairs[order])[:-1]]] = True
-        counted = is_first[self.word]
-        return rows[self.word[counted]], self.keys[counted]
+        firsts = order[run_offsets(pairs[order])[:-1]]
+        is_first[firsts] = ~np.isin(pairs[firsts], seen, assume_unique=True)
+        seen, counted = np.append(seen, pairs[is_first]), is_first[terms.word]
+        found.append((rows[terms.word[counted]], terms.keys[counted]))
+    rows, keys = map(np.concatenate, zip(*found))
+    return rows, keys
 
 
 @dataclass(frozen=True)
@@ -129,7 +134,7 @@ def learn_lexicons(sample: DataFrame, folds: int, max_terms: int) -> list[Lexico
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in text_chunks(batches):
-            uses = Terms.of(chunk["text"]).uses()
+            uses = term_uses(chunk["text"])
             for left_out, table in enumerate(tables.value):
                 strongest = np.full(len(chunk), max_terms, np.int32)
                 np.minimum.at(strongest, *_look_up(table, *uses))
@@ -152,7 +157,7 @@ def _candidates(marked: DataFrame) -> Iterator[np.ndarray]:
     """All terms that these documents use often enough to be strong, in hashed portions."""
 
     def count(chunk: pa.RecordBatch) -> Columns:
-        keys, n = np.unique(Terms.of(chunk["text"]).uses()[1], return_counts=True)
+        keys, n = np.unique(term_uses(chunk["text"])[1], return_counts=True)
         return {"key": keys.view(np.int64), "n": n}
 
     counts = map_texts(marked, count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
@@ -171,7 +176,7 @@ def _use_counts(sample: DataFrame, keys: np.ndarray, folds: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts = np.zeros(shape, np.int32)
         for chunk in text_chunks(batches):
-            rows, entries = _look_up(table.value, *Terms.of(chunk["text"]).uses())
+            rows, entries = _look_up(table.value, *term_uses(chunk["text"]))
             cells = chunk["fold"].to_numpy()[rows], chunk["label"].to_numpy()[rows], entries
             np.add.at(counts.ravel(), np.ravel_multi_index(cells, shape), np.int32(1))
         yield {"cell": np.flatnonzero(counts), "n": counts[counts > 0]}

@@ -13,14 +13,15 @@ shows it are settled where they are read, so that no task has to take them all.
 
 Words stand between ASCII white space and are compared unchanged. Odd rows:
 
-- A null text is empty, and a text shorter than the window loses nothing. Long texts are used whole.
+- A null text is empty, and a text shorter than the window loses nothing.
+- Long texts are used whole, in pages that overlap by a window.
 - Rows that share an id count as one document, with the greatest of their texts.
 - A row without an id is neither earlier nor later than any other, and is left as it is.
 - Other columns are not read, whatever their names.
 - An empty table gives an empty result.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +31,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.llm.support.arrays import (
-    as_binary,
     as_lists,
     hash_runs,
     mix,
@@ -38,11 +38,11 @@ from plumbline.llm.support.arrays import (
     ranges,
     row_sums,
     run_offsets,
-    unroll,
 )
+from plumbline.llm.support.passages import covered_passages, merge_ranges
 from plumbline.llm.support.tables import broadcast_if_small, fits_broadcast, id_and_text, one_per_id
-from plumbline.llm.support.tasks import Columns, map_texts
-from plumbline.llm.support.texts import Spans, Texts
+from plumbline.llm.support.tasks import Columns, expand_texts, map_texts
+from plumbline.llm.support.texts import Page, Texts
 from plumbline.sources.scratch import staged
 
 # Perfect difference sets by period (Singer 1938): the smallest covers that there can be.
@@ -101,7 +101,7 @@ def remove_repeated_passages(
 
 @dataclass(frozen=True)
 class _Search:
-    """The three passes over the texts. Inside a chunk, words are numbered across its documents."""
+    """The three passes over the texts. Inside a page, words are numbered across its documents."""
 
     window: int
 
@@ -110,47 +110,46 @@ class _Search:
         """The longest that leaves anchors a third of the window, lest they match by chance."""
         return max(period for period in DIFFERENCE_COVERS if 3 * (period - 1) <= 2 * self.window)
 
-    def anchors(self, chunk: pa.RecordBatch) -> Columns:
-        words = Texts.of(chunk["text"]).words()
-        length = self.window - self.period + 1
-        row, place = unroll(np.where(words.counts >= self.window, words.counts - length + 1, 0))
+    def anchors(self, chunk: pa.RecordBatch) -> Iterator[Columns]:
+        length, doc_ids = self.window - self.period + 1, chunk["doc_id"].to_numpy()
         in_cover = np.isin(np.arange(self.period), DIFFERENCE_COVERS[self.period])
-        covered = np.flatnonzero(in_cover[place % self.period])
-        row, place = row[covered], place[covered]
-        keys = hash_runs(words.hashes(), words.offsets[row] + place, length)
-        doc_ids = chunk["doc_id"].to_numpy()[row]
-        return _combine(keys, np.zeros(len(keys), np.int32), doc_ids, place, first_matches=True)
-
-    def extend(self, chunk: pa.RecordBatch) -> Columns:
-        words = Texts.of(chunk["text"]).words()
-        row, anchors = _marked_words(chunk["marks"], words)
-        firsts = np.maximum(anchors - self.period + 1, words.offsets[row])
-        ends = np.minimum(anchors, words.offsets[row + 1] - self.window) + 1
-        row, firsts, ends = _merge_ranges(row, firsts, ends)
-        starts, row = ranges(firsts, ends - firsts), np.repeat(row, ends - firsts)
-        keys = hash_runs(words.hashes(), starts, self.window)
-        checks = hash_runs(words.hashes(seed=1), starts, self.window).astype(np.int32)
-        doc_ids = chunk["doc_id"].to_numpy()[row]
-        return _combine(keys, checks, doc_ids, starts - words.offsets[row], first_matches=False)
+        for page in Texts.of(chunk["text"]).paged(Texts.words, self.window):
+            row, starts = page.windows(length)
+            place, n_seen = page.in_text(row, starts), page.before + page.spans.counts
+            covered = np.flatnonzero(in_cover[place % self.period])
+            covered = covered[n_seen[row[covered]] >= self.window]
+            keys = hash_runs(page.spans.hashes(), starts[covered], length)
+            checks = np.zeros(len(keys), np.int32)
+            yield _combine(keys, checks, doc_ids[row[covered]], place[covered], first_matches=True)
+
+    def extend(self, chunk: pa.RecordBatch) -> Iterator[Columns]:
+        doc_ids = chunk["doc_id"].to_numpy()
+        for page in Texts.of(chunk["text"]).paged(Texts.words, self.window):
+            words, n_windows = page.spans, page.window_counts(self.window)
+            row, anchors = _marked_words(chunk["marks"], page, n_windows + self.period - 1)
+            firsts = np.maximum(anchors - self.period + 1, words.offsets[row])
+            ends = np.minimum(anchors + 1, words.offsets[row] + n_windows[row])
+            opens, closes = merge_ranges(row, firsts, ends)
+            counts = ends[closes] - firsts[opens]
+            starts, row = ranges(firsts[opens], counts), np.repeat(row[opens], counts)
+            keys = hash_runs(words.hashes(), starts, self.window)
+            checks = hash_runs(words.hashes(seed=1), starts, self.window).astype(np.int32)
+            places = page.in_text(row, starts)
+            yield _combine(keys, checks, doc_ids[row], places, first_matches=False)
 
     def cut(self, chunk: pa.RecordBatch) -> Columns:
         texts = Texts.of(chunk["text"])
-        words = texts.words()
-        row, starts = _marked_words(chunk["marks"], words)
-        row, firsts, ends = _merge_ranges(row, starts, starts + self.window)
-        per_text = np.searchsorted(row, np.arange(len(chunk) + 1))
-
-        next_word = np.append(words.starts, len(texts.raw))[ends]
-        cut_bytes = np.minimum(next_word, texts.bounds[row + 1]) - words.starts[firsts]
-        gone = ranges(words.starts[firsts], cut_bytes)
-        kept = np.delete(np.frombuffer(texts.raw, np.uint8), gone)
-        places = [firsts - words.offsets[row], ends - words.offsets[row]]
+        gone, n_words = covered_passages(
+            texts, self.window, lambda page: _marked_words(chunk["marks"], page, page.own)
+        )
+        per_text = np.searchsorted(gone.row, np.arange(len(chunk) + 1))
+        places = pa.StructArray.from_arrays([gone.first, gone.end], ["start", "end"])
         return {
             "doc_id": chunk["doc_id"],
-            "text": as_binary(kept, texts.bounds - offsets_of(cut_bytes)[per_text]).view(pa.utf8()),
-            "n_words": words.counts,
-            "n_removed": row_sums(ends - firsts, per_text),
-            "removed": as_lists(pa.StructArray.from_arrays(places, ["start", "end"]), per_text),
+            "text": texts.without(gone.first_byte, gone.end_byte),
+            "n_words": n_words,
+            "n_removed": row_sums(gone.end - gone.first, per_text),
+            "removed": as_lists(places, per_text),
         }
 
 
@@ -170,7 +169,7 @@ def _repeated_windows(texts: DataFrame, shared_anchors: DataFrame, search: _Sear
 
 
 def _occurrences(
-    texts: DataFrame, find: Callable[[pa.RecordBatch], Columns], is_settled: Column
+    texts: DataFrame, find: Callable[[pa.RecordBatch], Iterator[Columns]], is_settled: Column
 ) -> DataFrame:
     """What `find` gives, with the rows of common hashes `matched` already where that is certain.
 
@@ -178,10 +177,10 @@ def _occurrences(
     Settled rows are salted by their document. About `SAMPLE_ONE_IN` earlier ones stay behind.
     """
     sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_ONE_IN)) == 0)
-    seen = map_texts(sample, find, _OCCURRENCES).groupBy("key", "check")
+    seen = expand_texts(sample, find, _OCCURRENCES).groupBy("key", "check")
     seen = seen.agg(F.count("*").alias("n"), F.min("doc_id").alias("witness"))
     common = staged(seen.where(F.col("n") >= COMMON_ROWS))
-    rows = map_texts(texts, find, _OCCURRENCES)
+    rows = expand_texts(texts, find, _OCCURRENCES)
     if common.isEmpty():
         return rows
     commonest = common.orderBy(F.desc("n"), "key", "check").limit(MAX_COMMON).drop("n")
@@ -198,7 +197,7 @@ def _combine(
     starts: np.ndarray,
     first_matches: bool,
 ) -> Columns:
-    """Pre-aggregate a chunk, so that it sends one row per hash however common the passage is.
+    """Pre-aggregate a page, so that it sends one row per hash however common the passage is.
 
     That row is for the first document with the hash. The later ones are known to be `matched`
     already, and each sends such starts in one row, under a key of its own. With `first_matches`,
@@ -236,19 +235,16 @@ def _marks(occurrences: DataFrame) -> DataFrame:
     return blocks.groupBy("doc_id").agg(marks)
 
 
-def _marked_words(marks: pa.ListArray, words: Spans) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the number of each marked word of a chunk, in ascending order."""
+def _marked_words(
+    marks: pa.ListArray, page: Page, reach: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The row and number of each marked word among the first `reach[row]` of a page, in order."""
     rows = np.repeat(np.arange(len(marks)), pc.list_value_length(marks).fill_null(0).to_numpy())
     blocks, bits = (field.to_numpy() for field in marks.flatten().flatten())
-    flags = np.unpackbits(bits.view(np.uint8), bitorder="little")
+    firsts = 64 * blocks - page.before[rows]
+    near = np.flatnonzero((firsts > -64) & (firsts < reach[rows]))
+    flags = np.unpackbits(bits[near].view(np.uint8), bitorder="little")
     entry, bit = np.divmod(np.flatnonzero(flags), 64)
-    return rows[entry], words.offsets[rows[entry]] + 64 * blocks[entry] + bit
-
-
-def _merge_ranges(
-    row: np.ndarray, firsts: np.ndarray, ends: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge ascending ranges that overlap or touch within one row."""
-    apart = np.ones(len(row) + 1, bool)
-    apart[1:-1] = (firsts[1:] > ends[:-1]) | (row[1:] != row[:-1])
-    return row[apart[:-1]], firsts[apart[:-1]], ends[apart[1:]]
+    row, place = rows[near[entry]], firsts[near[entry]] + bit
+    inside = (place >= 0) & (place < reach[row])
+    return row[inside], page.spans.offsets[row[inside]] + place[inside]

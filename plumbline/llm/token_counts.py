@@ -10,6 +10,7 @@ names. An empty table gives an empty result.
 """
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,7 @@ from plumbline.llm.support.arrays import row_sums
 from plumbline.llm.support.hash_table import Numbering
 from plumbline.llm.support.tables import id_and_text
 from plumbline.llm.support.tasks import Columns, map_partitions, map_texts, text_chunks
+from plumbline.llm.support.texts import Spans
 from plumbline.llm.tokenizer import Tokenizer
 
 # Each of this many tasks proposes a table's worth of pre-tokens, which bounds what is collected.
@@ -49,17 +51,20 @@ def count_tokens(
     sample = texts.sample(min(1.0, sample_docs / max(texts.count(), 1)), seed=0)
     frequent = context.broadcast(frequent_lengths(sample, shared, table_size))
 
-    def count(chunk: pa.RecordBatch) -> Columns:
-        pretokens = shared.value.pretokens(chunk["text"])
+    def count_page(pretokens: Spans) -> np.ndarray:
         keys, (table, known_lengths) = pretokens.keys(), frequent.value
         numbers = table.get(keys)
         lengths = known_lengths[numbers].astype(np.int64)
         missed = np.flatnonzero(numbers == Numbering.MISSING)
         lengths[missed] = shared.value.lengths(pretokens, missed, keys[missed])
+        return row_sums(lengths, pretokens.offsets)
+
+    def count(chunk: pa.RecordBatch) -> Columns:
+        pages = shared.value.pretokens(chunk["text"])
         return {
             "doc_id": chunk["doc_id"],
             "n_bytes": pc.binary_length(chunk["text"]),
-            "n_tokens": row_sums(lengths, pretokens.offsets),
+            "n_tokens": sum(count_page(page.spans) for page in pages),
         }
 
     return map_texts(texts, count, "doc_id long, n_bytes long, n_tokens long")
@@ -79,11 +84,11 @@ def frequent_lengths(
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         tally = None
-        for chunk in text_chunks(batches):
-            pretokens = tokenizer.value.pretokens(chunk["text"])
-            keys = pretokens.keys()
+        by_chunk = (tokenizer.value.pretokens(chunk["text"]) for chunk in text_chunks(batches))
+        for page in chain.from_iterable(by_chunk):
+            keys = page.spans.keys()
             numbers, firsts = Numbering(len(keys)).add(keys)
-            lengths = tokenizer.value.lengths(pretokens, firsts, keys[firsts])
+            lengths = tokenizer.value.lengths(page.spans, firsts, keys[firsts])
             found = pd.DataFrame(keys[firsts].view(np.int64), columns=_HALVES)
             found = found.assign(n=np.bincount(numbers), length=lengths)
             tally = most_frequent(tally, found[lengths <= _MAX_LENGTH])

@@ -192,14 +192,14 @@ def _write_part(
         )
         offsets_file.write(np.zeros(1, _OFFSET))
         for chunk in chunks:
-            ids, offsets = tokenizer.encode(chunk["text"])
-            ends = n_tokens + offsets[1:] + np.arange(1, len(offsets))
+            for ids, ends in tokenizer.encode(chunk["text"]):
+                ids_file.write(np.insert(ids.astype(id_type), ends, end_id))
+                offsets_file.write((n_tokens + ends + np.arange(1, len(ends) + 1)).astype(_OFFSET))
+                n_tokens += len(ids) + len(ends)
             docs = np.empty(len(chunk), _DOCUMENT)
             docs["id"], docs["is_null"] = chunk["doc_id"].fill_null(0), chunk["doc_id"].is_null()
-            ids_file.write(np.insert(ids.astype(id_type), offsets[1:], end_id))
-            offsets_file.write(ends.astype(_OFFSET))
             docs_file.write(docs.tobytes())
-            n_docs, n_tokens = n_docs + len(chunk), int(ends[-1])
+            n_docs += len(chunk)
             checksum = chunk["tie"].to_numpy().sum(initial=checksum)
     return {"name": [name], "n_docs": [n_docs], "n_tokens": [n_tokens], "checksum": [checksum]}
 

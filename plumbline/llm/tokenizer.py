@@ -9,7 +9,7 @@ import hashlib
 import json
 import os
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -21,7 +21,7 @@ import tokenizers
 
 from plumbline.llm.support.arrays import offsets_of, ranges
 from plumbline.llm.support.hash_table import Numbering
-from plumbline.llm.support.texts import WHITESPACE, Spans, Texts, byte_class
+from plumbline.llm.support.texts import WHITESPACE, Page, Spans, Texts, byte_class
 
 # A worker's cache starts afresh when it holds this many pre-tokens, or this many ids.
 CACHE_ENTRIES = 2**21
@@ -71,20 +71,21 @@ class Tokenizer:
             self.n_ids = library.get_piece_size()
             self._cut = _cutter_for_pieces(library)
 
-    def pretokens(self, texts: pa.Array) -> Spans:
-        """The pieces of the texts that can be encoded one by one."""
-        return self._cut(Texts.of(texts))
+    def pretokens(self, texts: pa.Array) -> Iterator[Page]:
+        """The pieces of the texts that can be encoded one by one, page by page."""
+        return Texts.of(texts).paged(self._cut)
 
     def lengths(self, pretokens: Spans, which: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """The number of ids of some pre-tokens, given their keys."""
         return self._cache.locate(pretokens, which, keys)[1]
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the offsets at which each text's begin."""
-        pretokens = self.pretokens(texts)
-        keys = pretokens.keys()
-        starts, lengths = self._cache.locate(pretokens, np.arange(len(keys)), keys)
-        return self._cache.ids[ranges(starts, lengths)], offsets_of(lengths)[pretokens.offsets]
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of all texts, page by page, with the places among them at which texts end."""
+        for page in self.pretokens(texts):
+            keys = page.spans.keys()
+            starts, lengths = self._cache.locate(page.spans, np.arange(len(keys)), keys)
+            ends = offsets_of(lengths)[page.spans.offsets[1:][page.ending]]
+            yield self._cache.ids[ranges(starts, lengths)], ends
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_cache"}

@@ -5,6 +5,7 @@ import os
 import pickle
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from plumbline.llm import tokenizer as tokenizer_module
+from plumbline.llm.support import texts as text_support
 from plumbline.llm.token_counts import count_tokens
 from plumbline.llm.token_files import TokenFiles, write_token_files
 from plumbline.llm.tokenizer import Tokenizer
@@ -23,7 +25,7 @@ from tests.llm.corpora import AWKWARD_TEXTS, TWINS, by_id, prose
 from tests.support import physical_plan, settings
 
 WORD_BPE = "word_bpe_49k.json"
-TEXTS = [*AWKWARD_TEXTS, *[" ".join(prose(30 * n, n)) for n in range(20)], "Long, text. " * 120_000]
+TEXTS = [*AWKWARD_TEXTS, *[" ".join(prose(30 * n, n)) for n in range(20)], "Long, text. " * 190_000]
 FRAGMENTS = [*"aZé9 \n\t.,!?'▁ ́ΣJ̌", "  ", "'s", "the", "<|endoftext|>", "<s>"]
 
 
@@ -36,13 +38,13 @@ def library(name: str):
     if name.endswith(".model"):
         return sentencepiece.SentencePieceProcessor(model_file=str(tokenizer_file(name))).encode
     loaded = tokenizers.Tokenizer.from_file(str(tokenizer_file(name)))
-    return lambda text: loaded.encode(text, add_special_tokens=False).ids
+    return cache(lambda text: loaded.encode(text, add_special_tokens=False).ids)
 
 
 def assert_encodes_as_library(tokenizer: Tokenizer, name: str, texts: list):
-    ids, offsets = tokenizer.encode(pa.array(texts, pa.string()))
-    found = [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])]
-    assert found == [library(name)(text or "") for text in texts]
+    pages = tokenizer.encode(pa.array(texts, pa.string()))
+    found = np.concatenate([np.insert(ids.astype(int), ends, -1) for ids, ends in pages])
+    assert found.tolist() == [own for text in texts for own in [*library(name)(text or ""), -1]]
 
 
 shared_tokenizer = cache(Tokenizer)
@@ -53,7 +55,9 @@ shared_tokenizer = cache(Tokenizer)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), max_size=6))
 @example(texts=AWKWARD_TEXTS)
 def test_pretokens_add_up_to_the_whole_text(name, texts):
-    assert_encodes_as_library(shared_tokenizer(name), name, texts)
+    for page_bytes in (text_support.PAGE_BYTES, 7):
+        with patch.object(text_support, "PAGE_BYTES", page_bytes):
+            assert_encodes_as_library(shared_tokenizer(name), name, texts)
 
 
 def test_a_tokenizer_with_unknown_settings_encodes_whole_texts(tmp_path):

@@ -109,7 +109,7 @@ def test_labels_of_one_kind_or_none_give_a_constant_score(corpus, labels, known,
 
 
 def test_features_by_hand():
-    keys = plain_words(pa.array(["snorgle"])).hashes()
+    keys = next(plain_words(pa.array(["snorgle"]))).hashes()
     lexicon = Lexicon(keys, np.array([0.5]), np.array([True]))
     texts = pa.array(["YOU big sn0rgle!!", "snorgle sooo", ""])
 
