@@ -89,6 +89,26 @@ def test_training_counts_the_lines_as_if_each_transcript_were_read_in_order(piec
     np.testing.assert_array_equal(model.emissions, expected.emissions)
 
 
+def test_the_parser_cuts_turns_along_the_best_of_all_paths(pieces):
+    chance, markers = random.Random(2), ["User: ", "Bot: ", "[SYS] ", "Kim: ", ""]
+    counts = np.zeros(hmm.COUNTS_SHAPE)
+    counts[:, -17:] = np.random.default_rng(0).uniform(0, 9, (hmm.N_STATES, 17))
+    model, rows, expected = hmm.TranscriptModel.from_counts(counts), [], {}
+    paths = np.array(list(itertools.product([hmm.BEFORE], *[range(hmm.N_STATES)] * 4)))
+    for conv_id in range(40):
+        said = ["x" * 2 ** chance.randrange(9) + chance.choice(".?!,") for _ in range(4)]
+        lines = [chance.choice(markers) + words for words in said]
+        scores = model.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        scores += model.emissions[paths[:, 1:, None], hmm.observe(lines)[0]].sum(axis=(1, 2))
+        turns = expected[conv_id] = []
+        for state, words, line in zip(paths[scores.argmax(), 1:], said, lines):
+            text = words if state % 3 == hmm.OPENS else f"{turns.pop()[1]}\n{line}"
+            turns.append((hmm.ROLES[state // 3], text))
+        rows.append((conv_id, 0, "\n".join(lines)))
+
+    assert conversations(parse_transcripts(pieces(rows), model)) == expected
+
+
 def test_segments_decode_as_the_whole_transcript_does(pieces, monkeypatch):
     # Random counts, lengths and endings keep two paths from being equally likely.
     chance, starts = random.Random(1), ["User: ", "Bot: ", "Kim: ", "", "", "> User: ", None]
