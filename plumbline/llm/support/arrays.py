@@ -86,3 +86,20 @@ def hash_runs(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int)
     sums = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * powers, out=sums[1:])
     return mix((sums[starts + lengths] - sums[starts]) * inverse_powers[starts])
+
+
+def permute(places: np.ndarray, size: int, seed: int) -> np.ndarray:
+    """Where a seeded permutation of all numbers below `size` takes some of them.
+
+    It is a Feistel network, applied again to whatever lands beyond the size, and needs no table.
+    """
+    half = ((size - 1).bit_length() + 1) // 2
+    keys, mask = mix(mix(np.array([seed])) + np.arange(8, dtype=np.uint64)), 2**half - 1
+    moved, going = places.astype(np.uint64), np.arange(len(places))
+    while len(going):
+        left, right = moved[going] >> half, moved[going] & mask
+        for key in keys:
+            left, right = right, left ^ (mix(right ^ key) & mask)
+        moved[going] = left << half | right
+        going = going[moved[going] >= size]
+    return moved.astype(np.int64)

@@ -17,7 +17,7 @@ Other columns are not read, whatever their names. An empty table gives a corpus
 
 import json
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass
 from itertools import chain
@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.llm.support.arrays import as_binary, as_lists
+from plumbline.llm.support.arrays import as_binary, as_lists, permute
 from plumbline.llm.support.tables import id_and_text
 from plumbline.llm.support.tasks import Columns, chunk_bounds, map_partitions, text_chunks
 from plumbline.llm.tokenizer import Tokenizer
@@ -90,6 +90,17 @@ class TokenFiles:
         with _open_file(self.folder, f"{part.name}.ids") as ids:
             return _read(ids, np.dtype(self.id_type), start, end - start)
 
+    def training_order(self, steps: Sequence[int], seed: int = 0) -> np.ndarray:
+        """The positions to read at some steps of an epoch that takes each document once, shuffled.
+
+        The copies of a document lie side by side in the files, and this spreads them over the
+        epoch. Each seed gives another order without a rewrite, and any step can be resumed from.
+        """
+        steps = np.asarray(steps, np.int64)
+        if np.any((steps < 0) | (steps >= len(self))):
+            raise IndexError(f"an epoch has the steps from 0 to below {len(self)}")
+        return permute(steps, len(self), seed)
+
     def read(self, spark: SparkSession, packed: bool = False) -> DataFrame:
         """One row per document: doc_id, start in the whole corpus, n_tokens and ids.
 

@@ -19,7 +19,7 @@ from hypothesis import strategies as st
 from plumbline.llm import tokenizer as tokenizer_module
 from plumbline.llm.support import texts as text_support
 from plumbline.llm.token_counts import count_tokens
-from plumbline.llm.token_files import TokenFiles, write_token_files
+from plumbline.llm.token_files import Part, TokenFiles, write_token_files
 from plumbline.llm.tokenizer import Tokenizer
 from tests.llm.corpora import AWKWARD_TEXTS, TWINS, by_id, prose
 from tests.support import physical_plan, settings
@@ -158,3 +158,25 @@ def test_leftovers_are_ignored_and_a_finished_corpus_is_not_replaced(spark, corp
     assert TokenFiles.open(str(tmp_path)).read(spark).collect() == []
     with pytest.raises(FileExistsError):
         write_token_files(corpus(["a"]), str(tmp_path), shared_tokenizer(WORD_BPE), 2)
+
+
+def listing_of(n_docs: int) -> TokenFiles:
+    return TokenFiles("", WORD_BPE, "<u2", 2, (Part("tokens", n_docs, n_docs, 0, 0),))
+
+
+@pytest.mark.parametrize("n_docs", [0, 1, 2, 5, 256, 1025])
+def test_an_epoch_takes_each_document_once_and_resumes_anywhere(n_docs):
+    order = listing_of(n_docs).training_order
+
+    assert sorted(order(range(n_docs))) == list(range(n_docs))
+    assert np.array_equal(order(range(n_docs // 2, n_docs)), order(range(n_docs))[n_docs // 2 :])
+    with pytest.raises(IndexError):
+        order([n_docs])
+
+
+def test_neighbors_are_spread_over_the_epoch_anew_for_each_seed():
+    first, second = (np.argsort(listing_of(9000).training_order(range(9000), s)) for s in (0, 1))
+
+    assert np.abs(np.diff(first)).mean() == pytest.approx(3000, rel=0.05)
+    assert abs(np.corrcoef(first, second)[0, 1]) < 0.05
+    assert len(set(listing_of(10**11).training_order(range(1000)) // 10**10)) == 10
