@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from plumbline.operators.design import Design
+from plumbline.operators.design import Design, Penalty
 from plumbline.operators.deviance import Deviance, check_target, starting_point
 from plumbline.operators.least_squares import Solution
 from plumbline.operators.moments import Moments
@@ -60,6 +60,11 @@ class Descent:
     tolerance: float = 1e-10
     max_passes: int = 500
 
+    @property
+    def penalty(self) -> Penalty:
+        """Both penalties on the weights."""
+        return Penalty(self.l2, self.l1)
+
     def fit(self, design: Design | None, whitening: Moments | None = None) -> Fit:
         """Search for the weights, and issue a `ConvergenceWarning` if they are not found.
 
@@ -67,6 +72,8 @@ class Descent:
         """
         if design is None:
             return Fit(None, None, 0)
+        if design.indicators and (self.power or not any(self.penalty)):
+            raise ValueError("indicators can be set apart only for squared errors with a penalty")
         check_target(self.power, design.spread.lowest[-1])
         if self.power or self.l1:
             point, passes = self._by_quasi_newton(design, None if self.l1 else whitening)
@@ -76,9 +83,10 @@ class Descent:
             message = f"{self} found no minimizer in {passes} passes"
             warnings.warn(message, ConvergenceWarning, stacklevel=2)
             return Fit(None, None, passes)
-        log.info("fitted %d weights in %d passes", len(point) - 1, passes)
+        weights = design.all_weights(point, self.penalty)
+        log.info("fitted %d weights in %d passes", len(weights), passes)
         intercept = point[0] - design.spread.means[:-1] @ point[1:]
-        return Fit(float(intercept), (point[1:] + 0.0).tolist(), passes)
+        return Fit(float(intercept), (weights + 0.0).tolist(), passes)
 
     def _by_conjugate_gradients(self, design: Design) -> tuple[np.ndarray | None, int]:
         """Breakdown-free block conjugate gradients (Ji and Li 2017), on standardized features.
@@ -86,33 +94,43 @@ class Descent:
         Only the first residual is the fit's own. The others are random, and let the search resolve
         several near dependencies at once, such as those among sets of indicators.
         """
-        level, units = design.spread.means[-1], _units(design, self.l2)
-        width = min(DIRECTIONS, max(1, MAX_DIRECTION_BYTES // (units.nbytes + 8)))
+        # Centering settles the intercept, unless indicators that are set apart compete with it.
+        units = np.append(1.0 if design.indicators else 0.0, _units(design, self.l2))
+        width = min(DIRECTIONS, max(1, MAX_DIRECTION_BYTES // units.nbytes))
+        level = design.spread.means[-1]
+        start, loss = np.append(level, 0 * units[1:]), partial(_loss, 0.0, level)
 
         def curvature_along(directions: np.ndarray) -> np.ndarray:
-            points = np.pad(directions * units, ((0, 0), (1, 0)))
-            _, gradients = design.evaluate(points, _without_target)
-            return (gradients + self.l2 * points)[:, 1:] * units
+            points = directions * units
+            _, gradients = design.evaluate(points, _without_target, self.penalty)
+            gradients[:, 1:] += self.l2 * points[:, 1:]
+            return gradients * units
 
-        _, (gradient,) = design.evaluate(np.zeros((1, len(units) + 1)), partial(_loss, 0.0, level))
-        pull = -gradient[1:] * units
+        _, (gradient,) = design.evaluate(np.zeros((1, len(units))), loss, self.penalty)
+        pull = -gradient * units
         if not pull.any():
-            return np.append(level, pull), 1
+            return start, 1
         probes = np.random.default_rng(0).normal(size=(width, len(units)))
         residuals, passes = np.vstack([pull, curvature_along(probes)[1:]]), 2
         residuals /= np.linalg.norm(residuals, axis=1, keepdims=True)
 
         solved, directions = 0 * units, _orthonormal(residuals)
-        while np.linalg.norm(residuals[0]) > self.tolerance:
-            if passes >= self.max_passes or not len(directions):
-                return None, passes
+        # Weights that are set apart inherit the errors of all others, which get a closing step.
+        closing_steps = 1 if design.indicators else 0
+        while passes < self.max_passes and len(directions):
+            if np.linalg.norm(residuals[0]) <= self.tolerance:
+                if not closing_steps:
+                    break
+                closing_steps -= 1
             bent, passes = curvature_along(directions), passes + 1
             inverse = np.linalg.pinv(bent @ directions.T, 1e-14, hermitian=True)
             steps = residuals @ directions.T @ inverse
             solved += steps[0] @ directions
             residuals -= steps @ bent
             directions = _orthonormal(residuals - residuals @ bent.T @ inverse @ directions)
-        return np.append(level, np.linalg.norm(pull) * solved * units), passes
+        if np.linalg.norm(residuals[0]) > self.tolerance:
+            return None, passes
+        return start + np.linalg.norm(pull) * solved * units, passes
 
     def _by_quasi_newton(
         self, design: Design, whitening: Moments | None
@@ -133,8 +151,8 @@ class Descent:
             l1 = np.append(0.0, self.l1 / curvature * units[1:])
 
         def objective(coordinates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            points = outward(coordinates)
-            losses, gradients = design.evaluate(points, partial(_loss, self.power, level))
+            points, loss = outward(coordinates), partial(_loss, self.power, level)
+            losses, gradients = design.evaluate(points, loss, self.penalty)
             losses += self.l2 / 2 * np.sum(points[:, 1:] ** 2, axis=1)
             gradients[:, 1:] += self.l2 * points[:, 1:]
             return losses / curvature, inward(gradients) / curvature

@@ -2,17 +2,23 @@
 
 A pass evaluates a loss at a few candidate points and returns an array-valued gradient for each.
 Tasks and the driver hold a small multiple of p numbers; no p by p matrix exists anywhere.
+
+The indicators of one categorical column, of which a larger table tends to have more, can be set
+apart. No row sets two of them, so under squared errors the best weight of each follows from the
+mean row of its group. Tasks allow for that exactly, and a pass moves only the other features.
 """
 
 import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plumbline.functions.columns import finite
 from plumbline.functions.vectors import vector_parts
@@ -25,10 +31,20 @@ BLOCK_VALUES = 2**19
 
 _ROWS_WORTH_A_TASK = 10_000
 
+# A group's rows and targets are added up as two more columns, which sort before the features.
+_COUNT, _TARGET = -2, -1
+
 # From the linear predictors, a row per point, and the targets: each row's loss and its slope.
 Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
+class Penalty(NamedTuple):
+    """l2/2 * sum(w^2) + l1 * sum(|w|), on the scale of the mean loss."""
+
+    l2: float = 0.0
+    l1: float = 0.0
+
+
 class Spread(NamedTuple):
     """For the features and, last, the target: means, centered sums of squares and minima."""
 
@@ -102,21 +118,66 @@ class _Sparse(NamedTuple):
         for own, total in zip(slopes, totals):
             np.add.at(total, self.columns, self.values * own.take(self.rows))
 
+    def without(self, indicators: range) -> tuple["_Sparse", np.ndarray]:
+        """The block of the other columns, and which of these each row sets; -1 for none."""
+        is_apart = (self.columns >= indicators.start) & (self.columns < indicators.stop)
+        is_set = is_apart & (self.values != 0)
+        groups = np.full(len(self.target), -1, np.int32)
+        groups[self.rows[is_set]] = self.columns[is_set] - indicators.start
+        if np.any(self.values[is_set] != 1) or np.sum(groups >= 0) < is_set.sum():
+            raise ValueError(f"a vector may hold one 1 in {indicators}, and otherwise only 0")
+        values, rows, columns = (own[~is_apart] for own in (self.values, self.rows, self.columns))
+        columns[columns >= indicators.stop] -= len(indicators)
+        return _Sparse(self.target, values, rows, columns, self.size - len(indicators)), groups
+
+
+class _Groups(NamedTuple):
+    """For some indicators that are set apart: their numbers, their rows' counts and mean rows."""
+
+    numbers: np.ndarray
+    counts: np.ndarray
+    means: _Sparse
+
+    def best_weights(self, residuals: np.ndarray, penalty: Penalty, n: int) -> np.ndarray:
+        """The weights that do most against the groups' mean residuals, in a fit of `n` rows."""
+        pull = np.maximum(self.counts * np.abs(residuals) - n * penalty.l1, 0)
+        return -np.sign(residuals) * pull / (self.counts + n * penalty.l2)
+
+    def effects(
+        self, residuals: np.ndarray, penalty: Penalty, n: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """What those weights, with their penalty, add to each group's loss and to its slope."""
+        weights = self.best_weights(residuals, penalty, n)
+        return -(self.counts + n * penalty.l2) * weights**2 / 2, self.counts * weights
+
 
 @dataclass(frozen=True)
 class Design:
-    """A checkpointed table with a block in each row, and the `spread` of all their values."""
+    """A checkpointed table with a block in each row, and the `spread` of all their values.
+
+    The `indicators` that are set apart count as no features here. The blocks of their `groups`
+    are among the `blocks`.
+    """
 
     blocks: DataFrame
     tasks: int
     spread: Spread
+    indicators: range = range(0)
+    groups: DataFrame | None = None
 
     @classmethod
-    def of(cls, df: DataFrame, vector: str, target: str) -> "Design | None":
-        """Pack the rows whose target and vector entries are all finite. None if there are none."""
+    def of(
+        cls, df: DataFrame, vector: str, target: str, indicators: range = range(0)
+    ) -> "Design | None":
+        """Pack the rows whose target and vector entries are all finite. None if there are none.
+
+        `indicators` are consecutive 0/1 entries to set apart, of which a row sets at most one.
+        Such a design serves fits of squared errors with a penalty.
+        """
         rows = df.select(vector_parts(df, vector).alias("parts"), finite(target).alias("target"))
         make_importable(df.sparkSession)
-        blocks = checkpointed(rows.select("parts.*", "target").mapInArrow(_pack, "block binary"))
+        pack, schema = partial(_pack, indicators), "block binary, groups array<int>"
+        blocks = checkpointed(rows.select("parts.*", "target").mapInArrow(pack, schema))
         tasks = task_count(blocks)
         spread = summarize_table(blocks, _spreads, Spread.merge, tasks)
         if spread is None:
@@ -127,15 +188,22 @@ class Design:
         busy = min(df.sparkSession.sparkContext.defaultParallelism, spread.n // _ROWS_WORTH_A_TASK)
         if 2 * tasks < busy:
             blocks, tasks = checkpointed(blocks.repartition(busy)), busy
-        return cls(blocks, tasks, spread)
-
-    def evaluate(self, points: np.ndarray, loss: Loss) -> tuple[np.ndarray, np.ndarray]:
+        if not indicators:
+            return cls(blocks.select("block"), tasks, spread)
+        groups = checkpointed(_group_blocks(blocks, spread, tasks))
+        both = blocks.select("block").union(groups)
+        return cls(both, tasks + task_count(groups), spread, indicators, groups)
+
+    def evaluate(
+        self, points: np.ndarray, loss: Loss, penalty: Penalty = Penalty()
+    ) -> tuple[np.ndarray, np.ndarray]:
         """One pass: the mean loss and its gradient at each point.
 
         A point is a row of the predictor's value at the features' means, and then the weights.
+        Indicators that are set apart take their best weights, whose `penalty` the loss includes.
         """
         # Centering would fill in sparse rows, so their means are allowed for out here.
-        means, is_dense = self.spread.means[:-1], self.spread.is_dense
+        n, means, is_dense = self.spread.n, self.spread.means[:-1], self.spread.is_dense
         pending = 0 * means if is_dense else means
         weights = np.ascontiguousarray(points[:, 1:])
         levels = points[:, 0] - weights @ pending
@@ -143,10 +211,13 @@ class Design:
         def add_up(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
             totals = np.zeros((len(weights), len(means) + 2))
             with np.errstate(all="ignore"):
-                for block in (block for batch in batches for block in _unpacked(batch)):
+                for part in (part for batch in batches for part in _unpacked(batch)):
+                    block = part.means if isinstance(part, _Groups) else part
                     if is_dense:
                         block = block._replace(values=block.values - means)
                     values, slopes = loss(block.times(weights) + levels[:, None], block.target)
+                    if isinstance(part, _Groups):
+                        values, slopes = part.effects(slopes, penalty, n)
                     totals[:, 0] += values.sum(axis=1)
                     totals[:, 1] += slopes.sum(axis=1)
                     block.add_gradients(slopes, totals[:, 2:])
@@ -155,26 +226,88 @@ class Design:
         with np.errstate(all="ignore"):
             totals = Summaries.of(self.blocks, add_up, np.add, self.tasks).collect()[0]
             totals[:, 2:] -= np.outer(totals[:, 1], pending)
-        return totals[:, 0] / self.spread.n, totals[:, 1:] / self.spread.n
+        return totals[:, 0] / n, totals[:, 1:] / n
+
+    def all_weights(self, point: np.ndarray, penalty: Penalty) -> np.ndarray:
+        """A weight for each entry of the vector: the point's, and the best for those set apart."""
+        n, weights = self.spread.n, point[1:]
+        if not self.indicators:
+            return weights
+        intercept = point[0] - self.spread.means[:-1] @ weights
+
+        def solve(batches: Batches) -> Batches:
+            for groups in (groups for batch in batches for groups in _unpacked(batch)):
+                residuals = intercept - groups.means.target + groups.means.times(weights[None])[0]
+                best = groups.best_weights(residuals, penalty, n)
+                yield pa.record_batch({"number": groups.numbers, "weight": best})
+
+        found = self.groups.mapInArrow(solve, "number int, weight double").toArrow()
+        apart = np.zeros(len(self.indicators))
+        apart[found["number"].to_numpy()] = found["weight"].to_numpy()
+        return np.insert(weights, self.indicators.start, apart)
 
 
-def _pack(batches: Batches) -> Batches:
+def _pack(indicators: range, batches: Batches) -> Batches:
     for batch in batches:
         usable = pc.and_(batch["values"].is_valid(), batch["target"].is_valid())
         usable = usable.to_numpy(zero_copy_only=False).copy()
         usable[_owners(batch["values"])[~np.isfinite(_entries(batch["values"]))]] = False
-        batch = batch.filter(usable)
-        step = max(1, BLOCK_VALUES * len(batch) // max(len(batch["values"].flatten()), 1))
-        for start in range(0, len(batch), step):
-            yield pa.record_batch({"block": [pickle.dumps(_block(batch.slice(start, step)))]})
+        for rows in _portions(batch.filter(usable)):
+            block, groups = _block(rows, may_be_dense=not indicators), np.empty(0, np.int32)
+            if indicators:
+                block, groups = block.without(indicators)
+            yield pa.record_batch({"block": [pickle.dumps(block)], "groups": [groups]})
+
+
+def _group_blocks(blocks: DataFrame, spread: Spread, tasks: int) -> DataFrame:
+    """The mean row of every group, packed into blocks for at most so many tasks."""
+    size, level = len(spread.means) - 1, float(spread.means[-1])
+    entries = blocks.mapInArrow(partial(_by_group, level), "number int, place long, value double")
+    sums = entries.groupBy("number", "place").agg(F.sum("value").alias("total"))
+    listed = F.sort_array(F.collect_list(F.struct("place", "total"))).alias("sums")
+    count, target = (F.col("sums")[i]["total"] for i in range(2))
+    features = F.slice("sums", 3, size)
+    groups = sums.groupBy("number").agg(listed).coalesce(tasks)
+    return groups.select(
+        "number",
+        count.alias("count"),
+        F.lit(size).alias("size"),
+        features["place"].alias("indices"),
+        F.transform(features["total"], lambda total: total / count).alias("values"),
+        (level + target / count).alias("target"),
+    ).mapInArrow(_pack_groups, "block binary")
+
+
+def _by_group(level: float, batches: Batches) -> Batches:
+    """The entries of the rows that have a group, each with a 1 and its target less the `level`."""
+    for batch in batches:
+        for block, groups in zip(_unpacked(batch), batch["groups"]):
+            groups, n = groups.values.to_numpy(), len(block.target)
+            entries = {
+                "number": np.concatenate([groups, groups, groups[block.rows]]),
+                "place": np.concatenate([np.repeat([_COUNT, _TARGET], n), block.columns]),
+                "value": np.concatenate([np.ones(n), block.target - level, block.values]),
+            }
+            yield pa.record_batch(entries).filter(entries["number"] >= 0)
+
+
+def _pack_groups(batches: Batches) -> Batches:
+    for rows in (rows for batch in batches for rows in _portions(batch)):
+        groups = _Groups(rows["number"].to_numpy(), rows["count"].to_numpy(), _block(rows))
+        yield pa.record_batch({"block": [pickle.dumps(groups)]})
+
+
+def _portions(batch: pa.RecordBatch) -> Batches:
+    step = max(1, BLOCK_VALUES * len(batch) // max(len(batch["values"].flatten()), 1))
+    return (batch.slice(start, step) for start in range(0, len(batch), step))
 
 
-def _block(rows: pa.RecordBatch) -> _Dense | _Sparse:
+def _block(rows: pa.RecordBatch, may_be_dense: bool = True) -> _Dense | _Sparse:
     sizes = rows["size"].unique().to_pylist()
     if len(sizes) > 1:
         raise ValueError(f"all vectors must have the same size, got {sizes}")
     target, values = rows["target"].to_numpy(), _entries(rows["values"])
-    if rows["indices"].null_count == len(rows):
+    if may_be_dense and rows["indices"].null_count == len(rows):
         return _Dense(target, values.reshape(len(rows), sizes[0]))
     # The entries of a dense vector among sparse ones are numbered in order.
     owners = _owners(rows["values"])
@@ -195,7 +328,7 @@ def _owners(lists: pa.ListArray) -> np.ndarray:
     return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
 
 
-def _unpacked(batch: pa.RecordBatch) -> Iterator[_Dense | _Sparse]:
+def _unpacked(batch: pa.RecordBatch) -> Iterator[_Dense | _Sparse | _Groups]:
     return (pickle.loads(packed.as_buffer()) for packed in batch["block"])
 
 

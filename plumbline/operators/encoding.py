@@ -37,6 +37,13 @@ class CategoryEncoderModel(FittedStage):
         """The number of entries in a vector."""
         return len(self.numbers) + sum(map(len, self.categories.values()))
 
+    @property
+    def widest(self) -> range:
+        """The positions of the indicators of the column with the most categories."""
+        sizes = [len(counts) for counts in self.categories.values()]
+        start = len(self.numbers) + sum(sizes[: sizes.index(max(sizes))])
+        return range(start, start + max(sizes))
+
     def describe(self, spark: SparkSession, weights: list[float] | None = None) -> DataFrame:
         """Each entry's position, column_name, category and n_train, with any model's `weight`."""
         entries = [(name, None, None) for name in self.numbers]

@@ -33,7 +33,7 @@ class _EncodedHomes(NamedTuple):
     design: Design | None
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "_EncodedHomes":
+    def read(cls, spark: SparkSession, data_dir: str, is_penalized: bool) -> "_EncodedHomes":
         parcels = flag_homes(*(read_table(spark, data_dir, name) for name in (ROLL, LAND_USES)))
         homes = complete_rows(parcels.where("is_home"), VALUE_FEATURES).select(
             *[PARCEL, *VALUE_FEATURES, *CATEGORIES],
@@ -46,7 +46,9 @@ class _EncodedHomes(NamedTuple):
             lambda: StandardScaler(VALUE_FEATURES).fit(train),
             lambda: CategoryEncoder(CATEGORIES, VALUE_FEATURES).fit(train),
         )
-        design = Design.of(encoder.transform(scaler.transform(train)), VECTOR, "tax_value")
+        # Without a penalty the weights are not unique, and the smallest take a search of them all.
+        apart = encoder.widest if is_penalized else range(0)
+        design = Design.of(encoder.transform(scaler.transform(train)), VECTOR, "tax_value", apart)
         return cls(homes, scaler, encoder, design)
 
 
@@ -60,7 +62,7 @@ def home_value_with_categories(
     `predictions` and `errors`. A fit that does not converge issues a `ConvergenceWarning` and
     predicts null.
     """
-    homes, scaler, encoder, design = _EncodedHomes.read(spark, data_dir)
+    homes, scaler, encoder, design = _EncodedHomes.read(spark, data_dir, penalty > 0)
     n, mean = (design.spread.n, design.spread.means[-1]) if design else (1, None)
     fit = VectorRegression(l2=penalty / n, tolerance=1e-12).solve(design)
     model, store = PipelineModel([scaler, encoder, fit]), Store(spark, output_dir)
@@ -85,6 +87,6 @@ def category_premiums(spark: SparkSession, data_dir: str, alpha: float = 100.0)
     `matters`. Sizes are standardized and indicators are not, so a rare category needs a large
     premium to be kept.
     """
-    _, _, encoder, design = _EncodedHomes.read(spark, data_dir)
+    _, _, encoder, design = _EncodedHomes.read(spark, data_dir, alpha > 0)
     fit = VectorRegression(l1=alpha).solve(design)
     return encoder.describe(spark, fit.weights).withColumn("matters", F.col("weight") != 0)

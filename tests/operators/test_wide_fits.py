@@ -9,6 +9,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 
 from plumbline.operators.descent import ConvergenceWarning
+from plumbline.operators.design import Design
 from plumbline.operators.encoding import CategoryEncoder
 from plumbline.operators.missing import complete_rows
 from plumbline.operators.regression import ITERATIVE, Lasso, LeastSquares
@@ -138,6 +139,38 @@ def test_mllib_vectors_dense_and_sparse_alike_in_a_saved_pipeline(numbers, frame
     assert_close(values_of(scored, "yhat"), values_of(expected, "yhat"))
 
 
+def test_indicators_set_apart_get_the_weights_of_a_search_of_all(numbers, frame):
+    area = pd.Series(np.random.default_rng(4).geometric(0.15, len(frame)))
+    frame = frame.assign(county=area % 3, area=area.mask(frame.index % 9 == 0), tier=frame.d > 0)
+    df = numbers(**frame.assign(y=frame.y + area % 4))
+    encoder = CategoryEncoder(["county", "area", "tier"], ["a", "e"]).fit(df)
+    rows = encoder.transform(df)
+
+    whole, apart = (Design.of(rows, "features", "y", own) for own in (range(0), encoder.widest))
+
+    assert encoder.widest == range(5, 5 + frame.area.nunique())
+    for options in ({"l2": 0.0025}, {"l1": 0.02}, {"l2": 0.1, "l1": 0.005}):
+        expected, found = map(VectorRegression(**options).solve, (whole, apart))
+        assert np.any(np.take(found.weights, encoder.widest))
+        assert_close([found.intercept, *found.weights], [expected.intercept, *expected.weights])
+
+
+def test_only_exclusive_indicators_of_a_penalized_linear_fit_can_be_set_apart(spark):
+    x, y = np.array([[1, 0], [1, 0], [0, 1], [0, 0]]), np.array([1, 2, 7, 4])
+    df = small_table(spark, zip(range(4), x.tolist(), y.tolist()), ARRAYS)
+
+    design = Design.of(df, "features", "y", range(2))
+
+    model, (intercept, weights) = VectorRegression(l2=0.5).solve(design), brute_force.ridge(x, y, 2)
+    assert_close([model.intercept, *model.weights], [intercept, *weights])
+    for options in ({}, {"power": 1, "l2": 0.5}):
+        with pytest.raises(ValueError, match="only for squared errors with a penalty"):
+            VectorRegression(**options).solve(design)
+    for vector in ([1, 1], [2, 0]):
+        with pytest.raises(Exception, match="may hold one 1"):
+            Design.of(small_table(spark, [(0, vector, 1)], ARRAYS), "features", "y", range(2))
+
+
 def test_unusable_vectors_are_not_fitted_and_predict_null(spark):
     usable = [([0, 1], 3), ([1, 1], 5), ([2, 1], 7)]
     odd = [(None, 0), ([None, 1], 0), ([1, np.inf], 0), ([np.nan, 1], 0), ([4, 1], np.nan)]

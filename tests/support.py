@@ -1,7 +1,7 @@
 """Comparing results, and reading the same tables without Spark."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from pathlib import Path
 from uuid import uuid4
@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.definitions import sql_definition
@@ -87,6 +88,7 @@ class Traffic:
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     largest_result: int = 0
+    result_bytes: int = 0
 
 
 @contextmanager
@@ -99,13 +101,19 @@ def traffic(spark: SparkSession) -> Iterator[Traffic]:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker = context.statusTracker()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for number in {number for job in jobs for number in job.stageIds}:
-        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+    tracker, store, stages = context.statusTracker(), context._jsc.sc().statusStore(), []
+    jobs = tracker.getJobIdsForGroup(group)
+    for number in {number for job in jobs for number in tracker.getJobInfo(job).stageIds}:
+        # A long session forgets skipped stages first. They moved nothing; no other may be missing.
+        with suppress(Py4JJavaError):
+            stages.append(store.lastStageAttempt(number))
+    completed = sum(stage.status().toString() == "COMPLETE" for stage in stages)
+    assert completed == sum(store.job(job).numCompletedStages() for job in jobs)
+    for stage in stages:
         found.shuffled_rows += stage.shuffleWriteRecords()
         found.shuffled_bytes += stage.shuffleWriteBytes()
         found.largest_result = max(found.largest_result, stage.resultSize())
+        found.result_bytes += stage.resultSize()
 
 
 def table_of(spark: SparkSession, frame: pd.DataFrame, folder: Path, parts: int = 4) -> DataFrame:
